@@ -1,0 +1,53 @@
+"""A saved table that takes upserts at the cost of the batch, not of the table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from samefolk.runtime.frames import union_all
+from samefolk.runtime.skew import lookup_join
+from samefolk.sources.store import Store
+
+# After this many upserts the table is rewritten as one.
+MAX_VERSIONS = 16
+
+
+class KeyedTable:
+    """Upserts are appended as numbered versions, and each key's latest version counts.
+
+    A key may have many rows, such as a block's members; an upsert replaces all of them.
+    """
+
+    def __init__(self, store: Store, name: str, key: Sequence[str]) -> None:
+        self._store, self._name, self._key = store, name, list(key)
+
+    def exists(self) -> bool:
+        return self._store.has(self._name)
+
+    def upsert(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
+        """Replace the rows of the keys in ``rows``. Further keys in ``cleared`` lose theirs."""
+        version = f"{len(self._store.locations(self._name))} AS _version"
+        entries = [rows.selectExpr("*", version, "true AS _present")]
+        if cleared is not None:
+            entries.append(cleared.selectExpr(*self._key, version, "false AS _present"))
+        self._store.append(self._name, union_all(entries))
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, of all keys or of those in ``keys``."""
+        entries = self._store.read(self._name)
+        columns = entries.columns[:-2]
+        if keys is not None:
+            entries = lookup_join(entries, keys.select(*self._key), self._key, "left_semi")
+        if len(self._store.locations(self._name)) > 1:
+            newer = entries.where("_version > 0").groupBy(*self._key).agg(F.max("_version").alias("_latest"))
+            entries = lookup_join(entries, newer, self._key, "left").where("_version = coalesce(_latest, 0)")
+        return entries.where("_present").select(*columns)
+
+    def compact_if_due(self) -> None:
+        """Fold the versions into one. Their files stay for running readers until the next time."""
+        if len(self._store.locations(self._name)) >= MAX_VERSIONS:
+            self._store.erase_replaced(self._name)
+            self._store.replace(self._name, self.read().selectExpr("*", "0 AS _version", "true AS _present"))
