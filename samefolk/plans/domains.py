@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from samefolk.functions.text import digits, tidy
 from samefolk.operators import citations
 from samefolk.operators.partners import duplicate_summary
-from samefolk.operators.rules import Watchlist, strongest_rule
+from samefolk.operators.rules import strongest_rule
+from samefolk.plans.inputs import load_watchlist
 from samefolk.sources.tables import CORE_ATTRIBUTES, LINKAGE, as_table, party_records, read_table
 
 # The columns that must all be equal, from the strongest rule to the weakest.
@@ -21,11 +22,6 @@ CUSTOMER_RULES = {
 PRODUCT_ATTRIBUTES = ("p_name", "p_brand", "p_type", "p_size", "p_retailprice")
 
 
-def load_watchlist(spark: SparkSession, data_dir: str, min_columns: int = 3) -> Watchlist:
-    """The listed persons, whose aliases are other family names."""
-    return Watchlist(read_table(spark, data_dir, "watchlist"), CORE_ATTRIBUTES, "family_name", min_columns)
-
-
 def rule_cascade_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link customer records across parties by the strongest of several ranked rules."""
     cleaned = {

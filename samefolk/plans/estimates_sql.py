@@ -3,7 +3,7 @@
 from samefolk.plans.common_sql import unpivoted
 from samefolk.sources.tables import ATTRIBUTES
 
-FREQUENT_VALUES = f"""
+APPROX_FREQUENT_VALUES = f"""
 SELECT attribute_name, value AS frequent_value, count(*) AS est_count,
        (sum(count(*)) OVER (PARTITION BY attribute_name))::BIGINT AS n_values
 FROM {unpivoted("party_records", ATTRIBUTES)} WHERE value IS NOT NULL

@@ -1,0 +1,30 @@
+"""Prepared inputs that several jobs share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from samefolk.operators.prepare import linkage_match_values, positional_names
+from samefolk.operators.retrieval import unchecked_requests
+from samefolk.operators.rules import Watchlist
+from samefolk.sources.tables import ATTRIBUTES, CORE_ATTRIBUTES, party_records, read_table
+
+MATCH_COLUMNS = positional_names(5)
+
+
+def match_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of linkages with five match columns, with those values as ``c1`` to ``c5``."""
+    records, linkages = party_records(spark, data_dir), read_table(spark, data_dir, "linkages")
+    return linkage_match_values(records, linkages, ATTRIBUTES, len(MATCH_COLUMNS))
+
+
+def submitted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request with its right parties, valid or not."""
+    requests = read_table(spark, data_dir, "match_requests")
+    return unchecked_requests(requests, read_table(spark, data_dir, "request_parties"))
+
+
+def load_watchlist(spark: SparkSession, data_dir: str, min_columns: int = 3) -> Watchlist:
+    """The listed persons, whose aliases are other family names."""
+    entries = read_table(spark, data_dir, "watchlist")
+    return Watchlist(entries, CORE_ATTRIBUTES, "family_name", min_columns)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from samefolk.operators import retrieval
 from samefolk.operators.blocking import index_records, key_records
-from samefolk.plans.record_index import MATCH_COLUMNS, match_values, save_hashed_index
+from samefolk.plans.inputs import MATCH_COLUMNS, match_values, submitted_requests
+from samefolk.plans.record_index import save_hashed_index
 from samefolk.plans.upload_index import STATUS, IndexBuild
 from samefolk.runtime.frames import settings_table
 from samefolk.runtime.scratch import materialize
@@ -23,12 +24,6 @@ def _validated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.validate_requests(*[read_table(spark, data_dir, name) for name in names])
 
 
-def submitted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request with its right parties, valid or not."""
-    tables = [read_table(spark, data_dir, name) for name in ("match_requests", "request_parties")]
-    return retrieval.unchecked_requests(*tables)
-
-
 def validate_match_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or refuse each submitted request before any record is read."""
     return _validated_requests(spark, data_dir).select("request_id", "right_parties", "verdict", "repeat_of")

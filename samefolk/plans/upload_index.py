@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from samefolk.operators.blocking import BLOCK, group_blocks, index_records
-from samefolk.operators.prepare import positional_names
 from samefolk.operators.retrieval import distinct_members
+from samefolk.plans.inputs import MATCH_COLUMNS
 from samefolk.runtime.frames import add_up, settings_table
 from samefolk.runtime.scratch import materialize
 from samefolk.runtime.skew import lookup_join
@@ -27,7 +27,6 @@ from samefolk.sources.column_types import apply_inferred_types
 from samefolk.sources.store import Store
 from samefolk.sources.tables import LINKAGE, read_table, upload_lines
 
-MATCH_COLUMNS = positional_names(5)
 STATUS = "linkage_status"
 _STATUS_SCHEMA = "linkage_id long, status string, error_message string, index_path string"
 
