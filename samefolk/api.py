@@ -12,6 +12,7 @@ from samefolk.config import BALANCED, PRESETS, MatchingConfig
 from samefolk.operators import blocking, buckets, evaluation, prepare, retrieval
 from samefolk.runtime.frames import settings_table
 from samefolk.runtime.scratch import materialize
+from samefolk.sources.files import read_headerless_csv
 from samefolk.sources.store import Store
 
 
@@ -184,6 +185,25 @@ def resolve_entities(
     return resolve_records(*label_datasets(left, rights), config)
 
 
+def resolve_files(
+    spark: SparkSession,
+    left_path: str,
+    right_paths: Sequence[str],
+    output_dir: str | None = None,
+    config: MatchingConfig = BALANCED,
+) -> Resolution:
+    """Match headerless CSV datasets of an entity id and five attributes, and save the result.
+
+    Every line counts as a record of its own. The saved table ``records`` tells which id it got.
+    """
+    left, *rights = (read_headerless_csv(spark, path) for path in (left_path, *right_paths))
+    left, right, columns = label_datasets(left, rights, generate_ids=True)
+    store = Store(spark, output_dir)
+    with store.transaction():
+        store.replace("records", left.union(right))
+        return resolve_records(left, right, columns, config).save(store)
+
+
 def compare_presets(
     left: DataFrame, rights: Sequence[DataFrame], presets: Mapping[str, MatchingConfig] = PRESETS
 ) -> DataFrame:

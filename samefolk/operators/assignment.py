@@ -61,7 +61,7 @@ def _safe_pairs(free: DataFrame) -> DataFrame:
     rights = placed.where("NOT is_left").selectExpr(*seat, "id AS right_id", "rival AS other_left")
     contested = F.expr("min(if(other_right < right_id OR other_left < left_id, position, NULL))")
     return (
-        with_group_figures(materialize(lefts.join(rights, seat)), _BLOCK, contested=contested)
+        with_group_figures(materialize(lefts.join(rights, seat)), _BLOCK, "left_id", contested=contested)
         .where("contested IS NULL OR position < contested")
         .selectExpr("left_id", "right_origin", "right_id", "score AS matching_columns")
     )
@@ -171,7 +171,7 @@ def _optimal_pairs_of_large(members: DataFrame, top_score: int) -> DataFrame:
         "component", "id AS left_id", "right_id", "price + right_price AS matching_columns"
     )
     figures = {"group_id": F.min("left_id"), "group_total": F.sum("matching_columns")}
-    return with_group_figures(chosen, ["component"], **figures).drop("component")
+    return with_group_figures(chosen, ["component"], "left_id", **figures).drop("component")
 
 
 def optimal_pairs(left: DataFrame, right: DataFrame, columns: Sequence[str], min_score: int) -> DataFrame:

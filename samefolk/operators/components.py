@@ -27,23 +27,23 @@ COMPONENT_ROWS = 500_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each node ``id`` of a two-column edge list its ``component``: the smallest id in it.
 
-    Each step sends every edge to one of its ends, chosen by hash, and lets tasks contract the
-    edges they receive. A node that got different roots in different tasks links those roots, and
-    only such links go on to the next step. The graph shrinks geometrically whatever its diameter,
-    and the edges of a hub are spread over many tasks.
+    Each step sends every edge to one of its ends and lets tasks contract the edges they receive. A
+    node that got different roots in different tasks links those roots, and only such links go on
+    to the next step. The end is the first one at the start, and later chosen by a fresh hash, so
+    the graph shrinks geometrically whatever its diameter. A hub's edges are spread over many tasks.
     """
-    edges = edges.toDF("a", "b")
     contract = partial(kernels.contract_edges, max_edges=EDGES_IN_MEMORY)
-    steps = []
+    placed, steps = edges.toDF("a", "b").hint("rebalance", "a"), []
     for step in count():
-        homes = edges.selectExpr("*", f"greatest(xxhash64(a, {step}), xxhash64(b, {step})) AS home")
-        contracted = homes.hint("rebalance", "home").drop("home").mapInArrow(contract, "id long, root long")
+        contracted = placed.mapInArrow(contract, "id long, root long")
         roots = contracted.groupBy("id").agg(F.expr("sort_array(collect_set(root)) AS roots"))
-        roots, n_unsettled = materialize_counted(roots, F.size("roots") > 1)
+        roots, n_unsettled = materialize_counted(roots, F.expr("size(roots) > 1"))
         steps.append(roots.selectExpr("id", "roots[0] AS component"))
         if not n_unsettled:
             break
-        edges = roots.selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b")
+        links = roots.selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b")
+        home = F.expr(f"greatest(xxhash64(a, {step}), xxhash64(b, {step}))")
+        placed = links.repartitionByRange(home, "a", "b").sortWithinPartitions(home)
 
     labels = steps.pop()
     for earlier in reversed(steps):

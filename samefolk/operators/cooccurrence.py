@@ -25,8 +25,8 @@ def shared_twice(
 
     In both, ``first`` is the smallest of those several.
     """
-    counted = with_group_figures(holdings, [*scope, item], n_holders=F.count("*")).where("n_holders > 1")
-    counted = with_group_figures(materialize(counted), [*scope, holder], n_items=F.count("*"))
+    counted = with_group_figures(holdings, [*scope, item], holder, n_holders=F.count("*")).where("n_holders > 1")
+    counted = with_group_figures(materialize(counted), [*scope, holder], item, n_items=F.count("*"))
     counted = materialize(counted.where("n_items > 1"))
 
     def squares(corner: str, busy: str, middle: str, outranks_middle: str) -> DataFrame:
@@ -36,7 +36,7 @@ def shared_twice(
             .where(f"other_busy < {busy} OR other_busy = {busy} AND other < {corner}")
             .select(*scope, corner, "other", middle)
         )
-        sized = with_group_figures(paths, [*scope, corner, "other"], n=F.count("*"), first=F.min(middle))
+        sized = with_group_figures(paths, [*scope, corner, "other"], middle, n=F.count("*"), first=F.min(middle))
         return sized.where("n > 1").drop("n")
 
     return (

@@ -101,7 +101,9 @@ def evaluate_by_origin(
 
     labelled = also_overall(label_assignments(assigned, left, right))
     spread = cross_dataset_statistics(labelled, n_columns, F.count_if("is_true").alias("tp"))
-    return add_up([spread, also_overall(count_true_pairs(left, right))], ["right_origin"]).select(
+    overall = settings_table(left.sparkSession, [["all"]], "right_origin string")
+    truth = also_overall(count_true_pairs(left, right))
+    return add_up([overall, spread, truth], ["right_origin"]).select(
         F.col("right_origin").alias("origin"),
         *("n_pairs", "n_left", "tp", "ground_truth", "avg_similarity"),
         *quality_metrics(found="n_pairs", true="ground_truth"),

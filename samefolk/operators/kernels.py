@@ -129,7 +129,9 @@ def _augment(free: list[int], doors: dict, rooms: dict, holder: dict) -> tuple[s
             if room is None:
                 path.pop()
                 continue
-            rights.add(right := room.pop())
+            if (right := room.pop()) in rights:
+                continue
+            rights.add(right)
             if right in holder:
                 lefts.add(holder[right])
                 path.append((holder[right], right))

@@ -25,9 +25,9 @@ def pairs_per_pass(
     by_origin: bool = False,
 ) -> DataFrame:
     """Per ``pass_mask`` (and right ``origin``), the ``n_pairs`` that agree on all its columns."""
-    keyed = expand_passes(both_sides(left, right, ["origin", *scope, *columns]), columns, passes)
-    key = ["block_key", "pass_mask", *scope]
     by = ["origin"] if by_origin else []
+    keyed = expand_passes(both_sides(left, right, [*by, *scope, *columns]), columns, passes)
+    key = ["block_key", "pass_mask", *scope]
     holders = keyed.groupBy(*key, *by).agg(
         F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
     )

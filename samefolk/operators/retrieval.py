@@ -77,6 +77,7 @@ def validate_requests(
     compared = with_group_figures(
         with_right_parties(requests, request_parties),
         ["linkage_id", "left_party", "right_parties"],
+        member="request_id",
         earliest=F.expr("min(struct(created_at, request_id))"),
     )
     verdict = """CASE WHEN size(right_parties) = 0 THEN 'no_right_party'

@@ -9,7 +9,7 @@ from samefolk.functions.text import digits, tidy
 from samefolk.operators import citations
 from samefolk.operators.partners import duplicate_summary
 from samefolk.operators.rules import strongest_rule
-from samefolk.plans.inputs import load_watchlist
+from samefolk.sources.prepared import load_watchlist
 from samefolk.sources.tables import CORE_ATTRIBUTES, LINKAGE, as_table, party_records, read_table
 
 # The columns that must all be equal, from the strongest rule to the weakest.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from samefolk.operators import retrieval
 from samefolk.operators.blocking import index_records, key_records
-from samefolk.plans.inputs import MATCH_COLUMNS, match_values, submitted_requests
+from samefolk.sources.prepared import MATCH_COLUMNS, match_values, submitted_requests
 from samefolk.plans.record_index import save_hashed_index
 from samefolk.plans.upload_index import STATUS, IndexBuild
 from samefolk.runtime.frames import settings_table

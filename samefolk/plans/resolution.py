@@ -38,7 +38,7 @@ def threshold_buckets(spark: SparkSession, data_dir: str, config: MatchingConfig
     """Build overlapping buckets from every qualifying pair, and count the members that they share."""
     config = replace(config, strategy="threshold")
     assigned = materialize(buckets.assign(*study_sides(spark, data_dir), CORE_ATTRIBUTES, config))
-    assigned = with_group_figures(assigned, ["right_id"], n_buckets=F.count("*"))
+    assigned = with_group_figures(assigned, ["right_id"], "left_id", n_buckets=F.count("*"))
     shared = F.expr("count_if(n_buckets > 1) AS n_shared")
     return buckets.build_buckets(assigned, LEFT_DATASET, N_COLUMNS, shared).drop("members", "origins")
 

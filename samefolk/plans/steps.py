@@ -33,9 +33,10 @@ RIGHT_DATASETS = (2, 3)
 
 
 def _datasets(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
-    """Each labelled dataset as the table of a party of its own."""
+    """Each labelled dataset as the table of a party of its own, which may be empty."""
     table = read_table(spark, data_dir, "study_records")
-    return {n: table.where(f"dataset = {n}").drop("dataset") for (n,) in partitions_in(table, ["dataset"])}
+    numbers = {LEFT_DATASET, *RIGHT_DATASETS, *[n for (n,) in partitions_in(table, ["dataset"])]}
+    return {n: table.where(f"dataset = {n}").drop("dataset") for n in sorted(numbers)}
 
 
 def _study_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from samefolk.operators.blocking import BLOCK, group_blocks, index_records
 from samefolk.operators.retrieval import distinct_members
-from samefolk.plans.inputs import MATCH_COLUMNS
+from samefolk.sources.prepared import MATCH_COLUMNS
 from samefolk.runtime.frames import add_up, settings_table
 from samefolk.runtime.scratch import materialize
 from samefolk.runtime.skew import lookup_join

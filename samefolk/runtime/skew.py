@@ -25,38 +25,50 @@ MAX_TILES_PER_SIDE = 1_024
 PROBE_FRACTION = 0.01
 
 
+def _digest(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, keys))})"
+
+
 def _with_digest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.selectExpr("*", f"xxhash64({', '.join(map(quoted, keys))}) AS _digest")
+    return rows.selectExpr("*", f"{_digest(keys)} AS _digest")
 
 
-def _probe(digested: DataFrame) -> DataFrame:
-    return digested.select("_digest").sample(PROBE_FRACTION, seed=1)
+def _probe(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
+    """The key digests of a share of the rows, drawn by a hash that Spark pushes down to the scan."""
+    bound = math.ceil((2 * PROBE_FRACTION - 1) * 2**31)
+    return rows.where(f"hash({quoted(member)}) < {bound}").selectExpr(f"{_digest(keys)} AS _digest")
 
 
-def _hot_digests(digested: DataFrame) -> list[int]:
-    sizes = _probe(digested).groupBy("_digest").count()
+def hot_key_test(rows: DataFrame, keys: Sequence[str], member: str) -> str | None:
+    """A SQL condition that holds for the rows of hot keys, or None if there are none."""
+    sizes = _probe(rows, keys, member).groupBy("_digest").count()
     hot = sizes.where(f"count >= {HOT_GROUP_ROWS * PROBE_FRACTION}").orderBy(F.desc("count"))
-    return [row["_digest"] for row in hot.take(MAX_HOT_KEYS)]
+    digests = [str(row["_digest"]) for row in hot.take(MAX_HOT_KEYS)]
+    return f"{_digest(keys)} IN ({', '.join(digests)})" if digests else None
 
 
-def with_group_figures(rows: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
-    """Add aggregates of each row's group to the row. Keys must not be null.
+def with_group_figures(
+    rows: DataFrame, keys: Sequence[str], member: str = "id", **figures: Column
+) -> DataFrame:
+    """Add aggregates of each row's group to the row.
 
-    Ordinary groups take one shuffle and a window. The rows of hot groups are not shuffled at all:
-    they are aggregated where they lie, and their few totals are broadcast back.
+    Keys must not be null, and the column ``member`` must vary within a group. Ordinary groups take
+    one shuffle and a window. The rows of hot groups are not shuffled at all: they are aggregated
+    where they lie, and their few totals are broadcast back.
     """
-    digested = _with_digest(rows, keys)
-    group = Window.partitionBy("_digest", *keys)
-    windowed = [figure.over(group).alias(name) for name, figure in figures.items()]
-    hot_digests = _hot_digests(digested)
-    if not hot_digests:
-        return digested.select("*", *windowed).drop("_digest")
-
-    is_hot = f"_digest IN ({', '.join(map(str, hot_digests))})"
-    hot = digested.where(is_hot)
+
+    def windowed(ordinary: DataFrame) -> DataFrame:
+        # Sorting by a number first spares most comparisons of text.
+        group = Window.partitionBy(F.expr(_digest(keys)), *keys)
+        added = [figure.over(group).alias(name) for name, figure in figures.items()]
+        return ordinary.repartition(*keys).select("*", *added)
+
+    is_hot = hot_key_test(rows, keys, member)
+    if is_hot is None:
+        return windowed(rows)
+    hot = rows.where(is_hot)
     totals = hot.groupBy(*keys).agg(*[figure.alias(name) for name, figure in figures.items()])
-    ordinary = digested.where(f"NOT {is_hot}").select("*", *windowed)
-    return ordinary.unionByName(hot.join(F.broadcast(totals), list(keys))).drop("_digest")
+    return windowed(rows.where(f"NOT {is_hot}")).unionByName(hot.join(F.broadcast(totals), list(keys)))
 
 
 def lookup_join(
@@ -80,10 +92,11 @@ def shuffle_join(
     return lookup_join(rows, table.hint("merge"), keys, how)
 
 
-def _tile_grids(left: DataFrame, right: DataFrame) -> list[tuple[int, int, int]]:
+def _tile_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[tuple[int, int, int]]:
     """The digest, tile rows and tile columns of each key with more pairs than one tile holds."""
-    seen = _probe(left).selectExpr("*", "1 AS l").union(_probe(right).selectExpr("*", "0 AS l"))
-    sizes = seen.groupBy("_digest").agg(
+    lefts = _probe(left, keys, "left_id").selectExpr("*", "1 AS l")
+    rights = _probe(right, keys, "right_id").selectExpr("*", "0 AS l")
+    sizes = lefts.union(rights).groupBy("_digest").agg(
         F.expr(f"(sum(l) + 1) / {PROBE_FRACTION}D AS n_left"),
         F.expr(f"(sum(1 - l) + 1) / {PROBE_FRACTION}D AS n_right"),
     )
@@ -101,9 +114,9 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     rows are laid out on a grid instead: a left row joins one row of tiles, a right row one column,
     and each pair meets in exactly one tile.
     """
+    grids = _tile_grids(left, right, keys)
     left, right = _with_digest(left, keys), _with_digest(right, keys)
     place = ["_digest"]
-    grids = _tile_grids(left, right)
     if grids:
         grid = settings_table(left.sparkSession, grids, "_digest long, _rows int, _columns int")
 

@@ -93,7 +93,7 @@ class GrowingClusters(StreamJob):
 
     def _links(self, batch: DataFrame) -> DataFrame:
         """Edges from the batch's records to a holder of each of their keys; new keys are noted."""
-        holders = [key_records(batch, CORE_ATTRIBUTES, self._min_score).selectExpr(*_BLOCK, "id", "false AS old")]
+        holders = [key_records(batch, CORE_ATTRIBUTES, self._min_score).selectExpr(*_BLOCK, "id", "false AS old").distinct()]
         if self.store.has("anchors"):
             known = lookup_join(self.store.read("anchors"), holders[0], _BLOCK, "left_semi")
             holders.append(known.withColumn("old", F.lit(True)))
