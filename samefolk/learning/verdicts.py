@@ -35,20 +35,6 @@ def review_features(reviews: DataFrame, records: DataFrame, columns: Sequence[st
     return materialize(with_features(pairs, columns, [*listed.columns, "fold"]))
 
 
-def _information(pairs: DataFrame, size: int) -> np.ndarray:
-    """The Fisher information that the pairs' verdicts carry, on top of a unit prior."""
-    sums = (
-        pairs.selectExpr("x", "posexplode(x) AS (i, value)")
-        .where("value != 0")
-        .groupBy("i")
-        .agg(F.expr(f"array({', '.join(f'sum(value * x[{j}])' for j in range(size))}) AS products"))
-    )
-    information = np.identity(size)
-    for i, products in sums.collect():
-        information[i] += np.round(products, 6)
-    return information
-
-
 def most_informative(pairs: DataFrame, model: PairClassifier, n_batches: int, batch_size: int) -> DataFrame:
     """Choose batches of pairs without a verdict whose review would pin the model down most.
 
@@ -65,7 +51,7 @@ def most_informative(pairs: DataFrame, model: PairClassifier, n_batches: int, ba
     )
     # A pair that was listed twice is offered once, and not at all if it has a verdict already.
     weighted = materialize(first_rows(weighted, ["left_id", "right_id"], [F.isnull("label"), "review_id"], 1, "place"))
-    covariance = np.linalg.inv(_information(weighted.where("label IS NOT NULL"), len(model.features) + 1))
+    covariance = model.covariance(pairs)
 
     chosen = []
     for batch_no in range(1, n_batches + 1):

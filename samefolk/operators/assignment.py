@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from samefolk.operators import kernels
-from samefolk.operators.components import solve_each, split_by_size
+from samefolk.operators.components import solve_each, split_by_size, with_components
 from samefolk.operators.partners import KEY, both_sides, qualifying_keys
 from samefolk.runtime.frames import union_all
 from samefolk.runtime.scratch import materialize, materialize_counted
 from samefolk.runtime.skew import first_rows, lookup_join, with_group_figures, with_position
 
-_BLOCK = ("right_origin", "pass_mask", "anchor")
-_RECORD = ("right_origin", "id")
+_BLOCK = ("anchor", "pass_mask", "right_origin")
+_RECORD = ("id", "right_origin")
 
 
 def _shared_blocks(
@@ -40,59 +40,77 @@ def _shared_blocks(
     )
 
 
-def _safe_pairs(free: DataFrame) -> DataFrame:
-    """Pairs of one score that the greedy order is sure to keep; at least one, if any is possible.
+def _with_prospects(members: DataFrame) -> DataFrame:
+    """Add each member's ``position`` on its side of its block, and bounds on its partner there.
 
-    Each block pairs its free left and right records in id order, up to the first pair in which
-    either could get a smaller partner from another block.
+    A *loyal* member has no other block. Each loyal one ahead of a record uses up a partner, which
+    bounds the ``best`` id that the record can get. Loyal partners can't be taken by other blocks,
+    which bounds the ``worst``. A null bound stands for no partner.
     """
-    firsts = with_group_figures(
-        free,
-        _BLOCK,
-        first_left=F.expr("min(if(is_left, id, NULL))"),
-        first_right=F.expr("min(if(is_left, NULL, id))"),
+    side = [*_BLOCK, "is_left"]
+    loyal = F.count("*").over(Window.partitionBy(*_RECORD)) == 1
+    placed = with_position(members.withColumn("is_loyal", loyal), side, ["id"])
+    placed = materialize(with_position(placed, [*side, "is_loyal"], ["id"], "among_alike"))
+    opposite = placed.withColumn("is_left", F.expr("NOT is_left"))
+    bests = opposite.selectExpr(*side, "position AS loyal_ahead", "id AS best")
+    worsts = opposite.where("is_loyal").selectExpr(*side, "among_alike AS position", "id AS worst")
+    return materialize(
+        placed.withColumn("loyal_ahead", F.expr("if(is_loyal, among_alike, position - among_alike)"))
+        .join(bests, [*side, "loyal_ahead"], "left")
+        .join(worsts, [*side, "position"], "left")
+    )
+
+
+def _settle(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From blocks of one score: pairs that the greedy order must keep, and the members still useful.
+
+    Each block pairs its left and right records in id order, up to the first pair in which either
+    might get a smaller partner elsewhere. A record leaves the blocks whose best is no better than
+    its worst in another, so it stops holding them up.
+    """
+    record = Window.partitionBy(*_RECORD)
+    options = _with_prospects(members).withColumns(
+        {
+            "rival": F.array_min(F.array_remove(F.collect_list("best").over(record), F.col("best"))),
+            "assured": F.min("worst").over(record),
+        }
     )
-    offers = firsts.withColumn("offer", F.expr("if(is_left, first_right, first_left)")).dropna(subset="offer")
-    all_offers = F.collect_list("offer").over(Window.partitionBy(*_RECORD))
-    rivalled = offers.withColumn("rival", F.array_min(F.array_remove(all_offers, F.col("offer"))))
-    placed = with_position(rivalled, [*_BLOCK, "is_left"], ["id"])
     seat = [*_BLOCK, "score", "position"]
-    lefts = placed.where("is_left").selectExpr(*seat, "id AS left_id", "rival AS other_right")
-    rights = placed.where("NOT is_left").selectExpr(*seat, "id AS right_id", "rival AS other_left")
+    lefts = options.where("is_left").selectExpr(*seat, "id AS left_id", "rival AS other_right")
+    rights = options.where("NOT is_left").selectExpr(*seat, "id AS right_id", "rival AS other_left")
     contested = F.expr("min(if(other_right < right_id OR other_left < left_id, position, NULL))")
-    return (
+    pairs = (
         with_group_figures(materialize(lefts.join(rights, seat)), _BLOCK, "left_id", contested=contested)
         .where("contested IS NULL OR position < contested")
         .selectExpr("left_id", "right_origin", "right_id", "score AS matching_columns")
     )
+    return materialize(pairs), options.where("best <= coalesce(assured, best)").select(*members.columns)
 
 
-def _greedy_pairs_of_large(free: DataFrame, scores: Sequence[int]) -> list[DataFrame]:
-    kept = []
-    for score in scores:
-        while True:
-            pairs, n_pairs = materialize_counted(_safe_pairs(free.where(f"score = {score}")))
-            if not n_pairs:
-                break
-            kept.append(pairs)
-            taken = pairs.selectExpr("right_origin", "explode(array(left_id, right_id)) AS id")
-            free = materialize(free.join(taken, list(_RECORD), "left_anti"))
-    return kept
+def _still_open(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The unpaired members of the blocks that have some on both sides."""
+    taken = pairs.selectExpr("right_origin", "explode(array(left_id, right_id)) AS id")
+    free = materialize(members.join(taken, list(_RECORD), "left_anti"))
+    sides = with_group_figures(free, _BLOCK, all_left=F.min("is_left"), any_left=F.max("is_left"))
+    return materialize(sides.where("any_left AND NOT all_left").select(*free.columns))
 
 
 def greedy_pairs(left: DataFrame, right: DataFrame, columns: Sequence[str], min_score: int) -> DataFrame:
-    """Within each right origin, keep pairs best first (then by left and right id) while both are free."""
-    small, large = split_by_size(_shared_blocks(left, right, columns, min_score))
+    """Per right origin, keep pairs by score, left id and right id while both records are free."""
+    members = with_components(_shared_blocks(left, right, columns, min_score))
+    order = ["right_origin", "-score", "is_left", "id", "pass_mask", "anchor"]
     origin_type = right.schema["origin"].dataType.simpleString()
-    pairs = solve_each(
-        small,
-        ["right_origin", "-score", "is_left", "id", "pass_mask", "anchor"],
-        kernels.pair_best_first,
-        f"left_id long, right_origin {origin_type}, right_id long, matching_columns int",
-    )
-    if large is None:
-        return pairs
-    return union_all([pairs, *_greedy_pairs_of_large(large, range(len(columns), min_score - 1, -1))])
+    schema = f"left_id long, right_origin {origin_type}, right_id long, matching_columns int"
+    kept = []
+    while True:
+        small, large = split_by_size(members)
+        kept.append(solve_each(small, order, kernels.pair_best_first, schema))
+        if large is None:
+            return union_all(kept)
+        top_score = large.agg(F.max("score")).first()[0]
+        pairs, useful = _settle(large.where(f"score = {top_score}"))
+        kept.append(pairs)
+        members = _still_open(useful.unionByName(large.where(f"score < {top_score}")), pairs)
 
 
 def _tight_members(members: DataFrame, state: DataFrame) -> DataFrame:
@@ -109,9 +127,8 @@ def _tight_members(members: DataFrame, state: DataFrame) -> DataFrame:
 
 def _deal_rights(doors: DataFrame, rooms: DataFrame) -> DataFrame:
     """Share out each block's right records among the searches that enter it, free ones first."""
-    doors = materialize(with_position(doors, _BLOCK, ["id"]))
-    entered = doors.groupBy(*_BLOCK).count()
-    rooms = with_position(lookup_join(rooms, entered, _BLOCK), _BLOCK, ["mate", "id"])
+    entered = materialize(lookup_join(rooms, doors.groupBy(*_BLOCK).count(), _BLOCK))
+    doors, rooms = with_position(doors, _BLOCK, ["id"]), with_position(entered, _BLOCK, ["mate", "id"])
     turns = rooms.selectExpr(*_BLOCK, "position % count AS position", "id AS right_id", "mate")
     steps = lookup_join(turns, doors, [*_BLOCK, "position"]).selectExpr(
         "right_id", "mate", "start", "array_append(path, struct(id AS left_id, right_id)) AS path"
@@ -126,19 +143,22 @@ def _search(tight: DataFrame, state: DataFrame) -> tuple[DataFrame | None, DataF
     """
     no_steps = "CAST(array() AS array<struct<left_id long, right_id long>>) AS path"
     frontier = state.where("is_left AND mate IS NULL").selectExpr("id", "id AS start", no_steps)
-    reached = [frontier.select("id")]
+    reached, ends = [frontier.select("id")], []
     while True:
         doors = tight.where("is_left").select(*_BLOCK, "id").join(frontier, "id")
         rooms = tight.where("NOT is_left").join(union_all(reached), "id", "left_anti")
-        steps, n_steps = materialize_counted(_deal_rights(doors, rooms))
-        if not n_steps:
-            return None, union_all(reached)
-        ends = steps.where("mate IS NULL")
-        if not ends.isEmpty():
-            one_each = first_rows(ends, ["start"], ["right_id"], 1, "place")
-            return one_each.selectExpr("inline(path)"), union_all(reached)
+        doors, n_doors = materialize_counted(lookup_join(doors, rooms.select(*_BLOCK).distinct(), _BLOCK))
+        if not n_doors:
+            break
+        steps, n_ends = materialize_counted(_deal_rights(doors, rooms), F.isnull("mate"))
+        ends += [steps.where("mate IS NULL")] if n_ends else []
         reached.append(steps.selectExpr("explode(array(right_id, mate)) AS id"))
-        frontier = steps.selectExpr("mate AS id", "start", "path")
+        finished = steps.where("mate IS NULL").select("start").distinct()
+        frontier = lookup_join(steps, finished, ["start"], "left_anti").selectExpr("mate AS id", "start", "path")
+    if not ends:
+        return None, union_all(reached)
+    one_each = first_rows(union_all(ends), ["start"], ["right_id"], 1, "place")
+    return one_each.selectExpr("inline(path)"), union_all(reached)
 
 
 def _optimal_pairs_of_large(members: DataFrame, top_score: int) -> DataFrame:
@@ -181,7 +201,7 @@ def optimal_pairs(left: DataFrame, right: DataFrame, columns: Sequence[str], min
     is the smallest left id among the records connected to it, and ``group_total`` their score.
     """
     one_set = right.withColumn("origin", F.lit(0))
-    small, large = split_by_size(_shared_blocks(left, one_set, columns, min_score))
+    small, large = split_by_size(with_components(_shared_blocks(left, one_set, columns, min_score)))
     pairs = solve_each(
         small,
         ["is_left", "id", "score", "pass_mask", "anchor"],

@@ -141,7 +141,8 @@ def group_blocks(index: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
     This form is for export and inspection: a row holds a whole block. No job reads it.
     """
-    blocks = index.groupBy(*scope, *BLOCK).agg(F.expr("collect_list(struct(id, origin)) AS members"))
+    # Collecting sorts the rows, which is fastest with the most varied key first.
+    blocks = index.groupBy("block_key", "pass_id", *scope).agg(F.expr("collect_list(struct(id, origin)) AS members"))
     return blocks.selectExpr(
         *scope,
         *BLOCK,

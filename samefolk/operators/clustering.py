@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from samefolk.functions.metrics import ratio
 from samefolk.operators import kernels
 from samefolk.operators.blocking import anchor_blocks, key_records
-from samefolk.operators.components import label_components, solve_each, split_by_size
+from samefolk.operators.components import label_components, solve_each, split_by_size, with_components
 from samefolk.runtime.frames import add_up, attribute_values, union_all
 from samefolk.runtime.scratch import materialize, materialize_counted
 from samefolk.runtime.skew import lookup_join, with_group_figures
@@ -33,20 +33,22 @@ def with_cluster_size(clustered: DataFrame, cluster: str = "cluster_id") -> Data
     return lookup_join(clustered, sizes, [cluster]).select(*clustered.columns, "cluster_size")
 
 
+def _centres_of_small(members: DataFrame) -> DataFrame:
+    return solve_each(members, ["id", *_BLOCK], kernels.pick_centres, "id long, centre_id long")
+
+
 def _centres_of_large(members: DataFrame) -> DataFrame:
     """In each step, an undecided record that is first in all its blocks becomes their centre."""
-    undecided, n_undecided, claims = members, 1, []
-    while n_undecided:
+    undecided, centres = members, []
+    while undecided is not None:
         heads = with_group_figures(undecided, _BLOCK, head=F.min("id"))
-        centres = heads.groupBy("id").agg(
-            F.expr("bool_and(id = head) AS leads"), F.collect_list(F.struct(*_BLOCK)).alias("blocks")
-        )
-        claimed = materialize(centres.where("leads").selectExpr("id AS centre_id", "inline(blocks)"))
-        claims.append(claimed)
-        decided = lookup_join(undecided, claimed, _BLOCK, "left_semi").select("id")
-        undecided, n_undecided = materialize_counted(undecided.join(decided, "id", "left_anti"))
-    claimed = lookup_join(members, union_all(claims), _BLOCK)
-    return claimed.groupBy("id").agg(F.min("centre_id").alias("centre_id"))
+        leaders = heads.groupBy("id").agg(F.expr("bool_and(id = head) AS leads")).where("leads")
+        centres.append(materialize(leaders.select("id")))
+        decided = lookup_join(undecided, undecided.join(centres[-1], "id"), _BLOCK, "left_semi")
+        small, undecided = split_by_size(materialize(undecided.join(decided.select("id"), "id", "left_anti")))
+        centres.append(_centres_of_small(small).where("id = centre_id").select("id"))
+    claims = members.join(union_all(centres), "id").selectExpr(*_BLOCK, "id AS centre_id")
+    return lookup_join(members, claims, _BLOCK).groupBy("id").agg(F.min("centre_id").alias("centre_id"))
 
 
 def centre_clusters(
@@ -56,46 +58,40 @@ def centre_clusters(
 
     In id order, a record is a centre unless it matches an earlier centre.
     """
-    small, large = split_by_size(anchor_blocks(key_records(records, columns, min_score), scope))
-    centres = solve_each(small, ["id", *_BLOCK], kernels.pick_centres, "id long, centre_id long")
+    members = anchor_blocks(key_records(records, columns, min_score), scope)
+    small, large = split_by_size(with_components(members))
+    centres = _centres_of_small(small)
     if large is not None:
         centres = centres.unionByName(_centres_of_large(large))
     return records.join(centres, "id", "left").selectExpr("id", "coalesce(centre_id, id) AS centre_id")
 
 
-def _walk_large(members: DataFrame) -> DataFrame:
-    """Breadth-first search with one step per hop, through blocks instead of pairs."""
-    frontier = members.where("is_source").withColumn("source_id", F.col("id"))
-    unreached, layers = members.where("NOT is_source"), []
-    for hops in count(1):
-        entered = frontier.groupBy(*_BLOCK).agg(F.min("source_id").alias("source_id"))
-        arrivals = lookup_join(unreached, entered, _BLOCK).groupBy("id")
-        reached, n_reached = materialize_counted(
-            arrivals.agg(F.lit(hops).alias("hops"), F.min("source_id").alias("source_id"))
-        )
-        layers.append(reached)
-        if not n_reached:
-            return union_all(layers)
-        state = materialize(unreached.join(reached, "id", "left"))
-        frontier = state.where("hops IS NOT NULL")
-        unreached = state.where("hops IS NULL").select("id", *_BLOCK)
-
-
 def chain_distances(
     records: DataFrame, columns: Sequence[str], min_score: int, scope: Sequence[str] = ()
 ) -> DataFrame:
     """For each record connected to one marked ``is_source``: the fewest ``hops``, and from where.
 
-    ``source_id`` is the smallest source at that distance.
+    ``source_id`` is the smallest source at that distance. The search is breadth first, through
+    blocks instead of pairs.
     """
     members = anchor_blocks(key_records(records, columns, min_score), scope, keep=["is_source"])
-    small, large = split_by_size(members)
-    schema = "id long, hops int, source_id long"
-    parts = [
-        records.where("is_source").selectExpr("id", "0 AS hops", "id AS source_id"),
-        solve_each(small, ["id", "is_source", *_BLOCK], kernels.walk_from_sources, schema),
-    ]
-    return union_all(parts if large is None else [*parts, _walk_large(large)])
+    members = with_components(members).withColumn("source_id", F.expr("if(is_source, id, NULL)"))
+    found = [records.where("is_source").selectExpr("id", "0 AS hops", "id AS source_id")]
+    walk = ["coalesce(source_id, 0)", "source_id IS NOT NULL", "id", *_BLOCK]
+    for hops in count():
+        # Members with a source are the frontier, at this many hops. The others are unreached.
+        small, large = split_by_size(members)
+        rest = solve_each(small, walk, kernels.walk_from_frontier, "id long, hops int, source_id long")
+        found.append(rest.withColumn("hops", F.expr(f"hops + {hops}")))
+        if large is None:
+            return union_all(found)
+        entered = large.dropna(subset="source_id").groupBy(*_BLOCK).agg(F.min("source_id").alias("source_id"))
+        unreached = large.where("source_id IS NULL").drop("source_id")
+        arrivals = lookup_join(unreached, entered, _BLOCK).groupBy("id", "component")
+        reached = materialize(arrivals.agg(F.min("source_id").alias("source_id")))
+        found.append(reached.selectExpr("id", f"{hops + 1} AS hops", "source_id"))
+        reachable = lookup_join(unreached, reached.select("component").distinct(), ["component"])
+        members = materialize(reachable.join(reached.drop("component"), "id", "left"))
 
 
 def master_records(

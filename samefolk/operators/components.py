@@ -58,22 +58,25 @@ def label_components(records: DataFrame, edges: DataFrame, name: str = "cluster_
     return labelled.withColumn(name, F.coalesce("component", "id")).drop("component")
 
 
+def with_components(members: DataFrame) -> DataFrame:
+    """Add ``component`` to block members, which have an ``id`` and their block's ``anchor``."""
+    members = materialize(members)
+    return members.join(connected_components(members.where("id != anchor").select("id", "anchor")), "id")
+
+
 def split_by_size(members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Add ``component`` to block members (``id``, ``anchor``), and part small from large ones.
+    """The rows of the components that fit in a task, and those of larger ones, if there are any.
 
     Sequential rules, such as taking records in id order, need as many cluster-wide steps as the
-    longest chain has links. Small components avoid that through ``solve_each``. Large ones, if
-    there are any, are returned apart for an algorithm that spreads each over the cluster.
+    longest chain has links. Small components avoid that through ``solve_each``. Large ones take
+    such steps, spread over the cluster, until what is left of them is small.
     """
-    members = materialize(members)
-    components = connected_components(members.where("id != anchor").select("id", "anchor"))
-    labelled = members.join(components, "id")
-    sizes = labelled.groupBy("component").count()
+    sizes = members.groupBy("component").count()
     large, n_large = materialize_counted(sizes.where(f"count > {COMPONENT_ROWS}"))
     if not n_large:
-        return labelled, None
-    small = lookup_join(labelled, large, ["component"], "left_anti")
-    return small, materialize(lookup_join(labelled, large, ["component"], "left_semi"))
+        return members, None
+    small = lookup_join(members, large, ["component"], "left_anti")
+    return small, materialize(lookup_join(members, large, ["component"], "left_semi"))
 
 
 def solve_each(

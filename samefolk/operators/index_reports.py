@@ -17,7 +17,7 @@ def unmatched(
     records: DataFrame, columns: Sequence[str], scope: Sequence[str] = (), width: int = DEFAULT_WIDTH
 ) -> DataFrame:
     """The records that match no other party's, with the ``reason``."""
-    record = [*scope, "origin", "id"]
+    record = ["id", *scope, "origin"]
     met = index_records(records, columns, scope, width).groupBy(*record)
     reason = (
         F.when(len(columns) - F.bit_count(null_mask(columns)) < width, "too_sparse")
@@ -91,7 +91,7 @@ def key_collisions(
     records: DataFrame, columns: Sequence[str], scope: Sequence[str] = (), width: int = DEFAULT_WIDTH
 ) -> DataFrame:
     """The records that meet another party under ``compat`` keys but not under strict ones."""
-    record = [*scope, "origin", "id"]
+    record = ["id", *scope, "origin"]
     loose, strict = (
         index_records(records, columns, scope, width, mode).where("size(origins) > 1")
         for mode in ("compat", "strict")

@@ -79,14 +79,14 @@ def pick_centres(members: list[tuple]) -> Iterator[tuple]:
         yield record, centre
 
 
-def walk_from_sources(members: list[tuple]) -> Iterator[tuple]:
-    """From ``(id, is_source, *block)`` rows, give reachable other ids their hops and source."""
+def walk_from_frontier(members: list[tuple]) -> Iterator[tuple]:
+    """From sorted ``(source, is_reached, id, *block)`` rows, give further ids their hops and source."""
     blocks_of, unentered, frontier = defaultdict(list), defaultdict(list), {}
-    for row in members:
-        blocks_of[row[0]].append(row[2:])
-        unentered[row[2:]].append(row[0])
-        if row[1]:
-            frontier[row[0]] = (row[0], 0, row[0])
+    for source, is_reached, record, *block in members:
+        blocks_of[record].append(tuple(block))
+        unentered[tuple(block)].append(record)
+        if is_reached:
+            frontier[record] = (record, 0, source)
     # The queue stays ordered by hops and then source, so the first arrival anywhere is the best.
     queue, seen = deque(frontier.values()), set(frontier)
     while queue:
@@ -206,3 +206,23 @@ def quadratic_forms(vectors: pa.Array, matrix: np.ndarray) -> pa.Array:
     """``x @ matrix @ x`` for each vector ``x``."""
     rows = vectors.flatten().to_numpy().reshape(-1, len(matrix))
     return pa.array(((rows @ matrix) * rows).sum(axis=1).round(9))
+
+
+def logistic_sums(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A task's share of the information matrix and the gradient of several logistic models.
+
+    Rows hold a bit mask of the models that may use them, the label, and the features. The sums
+    are laid out flat; each model has its matrix followed by its gradient.
+    """
+    n_models, size = weights.shape
+    sums = np.zeros((n_models, size + 1, size))
+    for batch in batches:
+        usable, labels, *features = (column.to_numpy(False) for column in batch.columns)
+        rows = np.column_stack([np.ones(len(labels)), *features])
+        for model, own in enumerate(weights):
+            used = usable >> model & 1 == 1
+            x = rows[used]
+            chances = (1 + np.tanh(x @ own / 2)) / 2
+            sums[model, :size] += x.T * (chances * (1 - chances)) @ x
+            sums[model, size] += (labels[used] - chances) @ x
+    yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})

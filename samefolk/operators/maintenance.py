@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefolk.operators.blocking import BLOCK, drop_singleton_blocks, index_keys, size_blocks
+from samefolk.operators.blocking import BLOCK, index_keys
 from samefolk.runtime.frames import add_up
 from samefolk.runtime.scratch import materialize
 from samefolk.runtime.skew import first_rows, lookup_join
@@ -45,7 +45,8 @@ def recompute_blocks(
     """
     block = [*scope, *BLOCK]
     touched = materialize(moved.select(*block).distinct())
-    return touched, size_blocks(materialize(lookup_join(keyed.select(*block, "origin", "id"), touched, block, "left_semi")), scope)
+    members = lookup_join(keyed.select(*block, "origin", "id"), touched, block, "left_semi")
+    return touched, materialize(members)
 
 
 def patch_index(
@@ -53,7 +54,7 @@ def patch_index(
 ) -> DataFrame:
     """The index with the result of ``recompute_blocks`` in place of the touched blocks."""
     unchanged = lookup_join(index, touched, [*scope, *BLOCK], "left_anti")
-    return drop_singleton_blocks(members).unionByName(unchanged)
+    return index_keys(members, scope).unionByName(unchanged)
 
 
 def block_differences(
@@ -89,7 +90,7 @@ def lost_links(index: DataFrame, parties: DataFrame, scope: Sequence[str]) -> Da
     return (
         lookup_join(index.where("size(origins) > 1"), leaving, scope)
         .where("NOT array_contains(leaving, origin)")
-        .groupBy(*scope, "origin", "id", "leaving")
+        .groupBy("id", "origin", *scope, "leaving")
         .agg(F.expr("flatten(collect_set(origins)) AS met"))
         .where("arrays_overlap(met, leaving)")
         .selectExpr(

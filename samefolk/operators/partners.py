@@ -18,7 +18,7 @@ from samefolk.operators.blocking import expand_passes, passes_from
 from samefolk.runtime.frames import quoted
 from samefolk.runtime.skew import first_rows, shuffle_join, with_group_figures
 
-KEY = ("pass_mask", "block_key")
+KEY = ("block_key", "pass_mask")
 
 
 def qualifying_keys(records: DataFrame, columns: Sequence[str], min_score: int) -> DataFrame:
@@ -141,7 +141,7 @@ def top_partners(
     holders = qualifying_keys(candidates, columns, min_score).selectExpr(
         *KEY, "origin AS partner_origin", "id AS partner_id"
     )
-    leading = first_rows(holders, [*KEY[::-1], "partner_origin"], ["partner_id"], n, "place")
+    leading = first_rows(holders, [*KEY, "partner_origin"], ["partner_id"], n, "place")
     keyed = qualifying_keys(records, columns, min_score).selectExpr(*KEY, "origin", "id")
     scored = (
         shuffle_join(keyed, leading, KEY)

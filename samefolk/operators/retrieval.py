@@ -106,7 +106,7 @@ def requested_members(
     # A record is first reduced to the sets of parties it meets: at most one set per pass.
     records = (
         index.where("size(origins) > 1")
-        .groupBy(*scope, "origin", "id")
+        .groupBy("id", "origin", *scope)
         .agg(F.collect_set("origins").alias("met"))
     )
     asked = lookup_join(records, requests.select("request_id", *scope, "left_party", "right_parties"), scope)
@@ -127,14 +127,17 @@ def requested_members(
 
 def shared_with_all(keyed: DataFrame, requests: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The left party's records that match every right party, with their smallest ``partner_ids``."""
+    record = ["id", "left_party", *scope]
     partners = (
         other_origin_holders(keyed.selectExpr(*scope, *BLOCK, "origin", "id"), [*scope, *BLOCK])
-        .groupBy(*scope, F.col("origin").alias("left_party"), "id")
-        .agg(F.expr("collect_set(struct(partner_origin, partner_id)) AS partners"))
+        .withColumnRenamed("origin", "left_party")
+        .groupBy(*record, "partner_origin")
+        .agg(F.min("partner_id").alias("partner_id"))
+        .groupBy(*record)
+        .agg(F.expr("map_from_entries(collect_list(struct(partner_origin, partner_id))) AS partners"))
     )
-    smallest = "array_min(filter(partners, p -> p.partner_origin = party).partner_id)"
     return (
         lookup_join(partners, requests.where("size(right_parties) > 0"), [*scope, "left_party"])
-        .where("size(array_except(right_parties, partners.partner_origin)) = 0")
-        .selectExpr("request_id", "id", f"transform(right_parties, party -> {smallest}) AS partner_ids")
+        .where("size(array_except(right_parties, map_keys(partners))) = 0")
+        .selectExpr("request_id", "id", "transform(right_parties, party -> partners[party]) AS partner_ids")
     )

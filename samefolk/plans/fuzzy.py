@@ -63,9 +63,9 @@ def approx_fuzzy_join(spark: SparkSession, data_dir: str, min_similarity: float
     Every reported similarity is exact. A pair right at the minimum is missed 2 times in 100 at
     most, and more similar ones far less often.
     """
-    tokens = minhash.gram_tokens(F.lower(F.concat_ws(" ", *CORE_ATTRIBUTES)), 3).alias("tokens")
-    left, right = (side.select("id", tokens) for side in study_sides(spark, data_dir))
-    return minhash.similar_sets(left, right, jaccard, min_similarity, min_similarity)
+    text = F.concat_ws(" ", *CORE_ATTRIBUTES).alias("content")
+    left, right = (side.select("id", text) for side in study_sides(spark, data_dir))
+    return minhash.similar_sets(left, right, jaccard, min_similarity, min_jaccard=min_similarity, tokenize=lambda content: minhash.gram_tokens(F.lower(content), 3))
 
 
 def private_fuzzy_linkage(
@@ -83,7 +83,7 @@ def private_fuzzy_linkage(
     """
     left, right = study_sides(spark, data_dir, right_dataset=2)
     encoding = minhash.bloom_encoding(F.lower(F.concat_ws(" ", *IDENTITY)), salt_or_default(salt))
-    encoded = left.union(right).dropna(subset=list(IDENTITY)).select("origin", "id", encoding.alias("tokens"))
+    encoded = left.union(right).dropna(subset=list(IDENTITY)).select("origin", "id", encoding.alias("content"))
     encodings = Store(spark, output_dir).save("encodings", encoded, ["origin"])
     found = minhash.similar_sets(
         encodings.where("origin = 1"),

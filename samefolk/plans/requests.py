@@ -103,7 +103,7 @@ def answer_requests_named_parties(
     with store.transaction():
         saved.write_records(store, match_values(spark, data_dir))
         records = saved.read_records(store)
-        saved.write_index(store, index_records(records, MATCH_COLUMNS, LINKAGE))
+        saved.write_index(store, index_records(records, MATCH_COLUMNS, LINKAGE), records)
     members = retrieval.requested_members(saved.read_index(store), submitted_requests(spark, data_dir), LINKAGE)
     matches = retrieval.fetch_records(records, members, LINKAGE)
     return saved.write_matches(store, matches.selectExpr("request_id", "id AS record_id", "origin", *MATCH_COLUMNS))

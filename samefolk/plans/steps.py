@@ -132,7 +132,8 @@ def write_records(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def write_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save each linkage's index on the core attributes, and load it."""
     store = Store(spark, output_dir)
-    saved.write_index(store, blocking.index_records(party_records(spark, data_dir), CORE_ATTRIBUTES, LINKAGE))
+    records = party_records(spark, data_dir)
+    saved.write_index(store, blocking.index_records(records, CORE_ATTRIBUTES, LINKAGE), records)
     return saved.read_index(store)
 
 

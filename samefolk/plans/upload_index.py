@@ -177,7 +177,8 @@ class IndexBuild:
         records = self.store.read(saved.SNAPSHOTS, [(linkage_id,) for linkage_id in linkage_ids])
         if self._infer_types:
             records = apply_inferred_types(records, MATCH_COLUMNS, LINKAGE)
-        saved.write_index(self.store, index_records(records, MATCH_COLUMNS, LINKAGE, key_mode="compat"), linkage_ids)
+        index = index_records(records, MATCH_COLUMNS, LINKAGE, key_mode="compat")
+        saved.write_index(self.store, index, records, linkage_ids)
 
 
 def build_report(store: Store) -> DataFrame:

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from samefolk.runtime.frames import quoted, settings_table
 from samefolk.runtime.scratch import materialize
 
-HOT_GROUP_ROWS = 20_000
+HOT_GROUP_ROWS = 5_000
 TILE_ROWS = 2_000
 # Bounds what is collected and broadcast. Any further key holds under 0.01% of the work.
 MAX_HOT_KEYS = 10_000
 MAX_TILES_PER_SIDE = 1_024
+N_SALTS = 64
 # Key sizes are estimated from this share of the rows, as a range partitioner does.
 PROBE_FRACTION = 0.01
 
@@ -39,7 +40,7 @@ def _probe(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     return rows.where(f"hash({quoted(member)}) < {bound}").selectExpr(f"{_digest(keys)} AS _digest")
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str], member: str) -> str | None:
+def _hot_key_test(rows: DataFrame, keys: Sequence[str], member: str) -> str | None:
     """A SQL condition that holds for the rows of hot keys, or None if there are none."""
     sizes = _probe(rows, keys, member).groupBy("_digest").count()
     hot = sizes.where(f"count >= {HOT_GROUP_ROWS * PROBE_FRACTION}").orderBy(F.desc("count"))
@@ -47,28 +48,40 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str], member: str) -> str | Non
     return f"{_digest(keys)} IN ({', '.join(digests)})" if digests else None
 
 
+def hot_key_salt(rows: DataFrame, keys: Sequence[str], member: str = "id") -> Column | None:
+    """A value that varies within the keys that are hot in ``rows`` only, or None without any."""
+    is_hot = _hot_key_test(rows, keys, member)
+    return is_hot and F.expr(f"if({is_hot}, pmod(xxhash64({quoted(member)}), {N_SALTS}), 0)")
+
+
+def _windowed(rows: DataFrame, keys: Sequence[str], figures: dict[str, Column]) -> DataFrame:
+    # Sorting by a number first spares most comparisons of text.
+    group = Window.partitionBy(F.expr(_digest(keys)), *keys)
+    added = [figure.over(group).alias(name) for name, figure in figures.items()]
+    return rows.repartition(*keys).select("*", *added)
+
+
 def with_group_figures(
     rows: DataFrame, keys: Sequence[str], member: str = "id", **figures: Column
 ) -> DataFrame:
     """Add aggregates of each row's group to the row.
 
-    Keys must not be null, and the column ``member`` must vary within a group. Ordinary groups take
-    one shuffle and a window. The rows of hot groups are not shuffled at all: they are aggregated
-    where they lie, and their few totals are broadcast back.
+    Keys must not be null, and the column ``member`` must vary within a group. It takes one shuffle
+    and a window. The rows of a hot group are scattered over all tasks instead of gathered; their
+    few totals come from a partial aggregation and are broadcast.
     """
-
-    def windowed(ordinary: DataFrame) -> DataFrame:
-        # Sorting by a number first spares most comparisons of text.
-        group = Window.partitionBy(F.expr(_digest(keys)), *keys)
-        added = [figure.over(group).alias(name) for name, figure in figures.items()]
-        return ordinary.repartition(*keys).select("*", *added)
-
-    is_hot = hot_key_test(rows, keys, member)
+    is_hot = _hot_key_test(rows, keys, member)
     if is_hot is None:
-        return windowed(rows)
-    hot = rows.where(is_hot)
-    totals = hot.groupBy(*keys).agg(*[figure.alias(name) for name, figure in figures.items()])
-    return windowed(rows.where(f"NOT {is_hot}")).unionByName(hot.join(F.broadcast(totals), list(keys)))
+        return _windowed(rows, keys, figures)
+    salted = rows.withColumn("_salt", F.expr(f"if({is_hot}, hash({quoted(member)}), 0)"))
+    named = F.struct(*[figure.alias(name) for name, figure in figures.items()])
+    totals = rows.where(is_hot).groupBy(*keys).agg(named.alias("_totals"))
+    whole = [f"if(_totals IS NULL, {name}, _totals.{name}) AS {name}" for name in figures]
+    return (
+        _windowed(salted, [*keys, "_salt"], figures)
+        .join(F.broadcast(totals), list(keys), "left")
+        .selectExpr(*map(quoted, rows.columns), *whole)
+    )
 
 
 def lookup_join(
@@ -149,9 +162,12 @@ def with_position(
 ) -> DataFrame:
     """Number the rows of each group from 0 in a total ``order``, however large the group is.
 
-    The rows are cut into ranges of even size and numbered within each. A group that spans several
-    ranges then adds the sizes of its earlier parts.
+    Rows need an ``id``. If any group is hot, they are cut into ranges of even size and numbered
+    within each; a group that spans several ranges then adds the sizes of its earlier parts.
     """
+    if _hot_key_test(rows, keys, "id") is None:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn(name, place.cast("long") - 1)
     ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     ranges = materialize(ranges)
     part = [*keys, "_range"]

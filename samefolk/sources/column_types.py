@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samefolk.functions.text import iso_date
+from samefolk.runtime.scratch import materialize
 from samefolk.runtime.skew import lookup_join
 
 # One bit per type, in order of preference. A column takes the first type that fits all values.
@@ -60,5 +61,5 @@ def apply_inferred_types(
                            ELSE {c} END""")
         for c in columns
     }
-    typed = lookup_join(records, fits.withColumns(widened), party)
+    typed = lookup_join(records, materialize(fits.withColumns(widened)), party)
     return typed.withColumns(printed).select(*records.columns)

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from samefolk.runtime import folders
+from samefolk.runtime.skew import hot_key_salt
 from samefolk.sources.store import MissingTable, Partition, Store
 
 SNAPSHOTS = "snapshots"
@@ -31,7 +32,8 @@ def write_records(store: Store, records: DataFrame, only: Iterable[Partition] |
 
     ``only`` lists ``(linkage_id, origin)`` for single parties and ``(linkage_id,)`` for linkages.
     """
-    store.replace(SNAPSHOTS, records, ("linkage_id", "origin"), only)
+    party = ("linkage_id", "origin")
+    store.replace(SNAPSHOTS, records, party, only, hot_key_salt(records, party))
 
 
 def read_records(store: Store, parties: Iterable[Partition] | None = None) -> DataFrame:
@@ -49,9 +51,15 @@ def read_records(store: Store, parties: Iterable[Partition] | None = None) -> Da
     return store.read(SNAPSHOTS, wanted & present)
 
 
-def write_index(store: Store, index: DataFrame, linkage_ids: Iterable[int] | None = None) -> None:
-    """Save one index per linkage, in place of all earlier ones or those of ``linkage_ids``."""
-    store.replace(INDEX, index, ("linkage_id",), _as_partitions(linkage_ids))
+def write_index(
+    store: Store, index: DataFrame, records: DataFrame, linkage_ids: Iterable[int] | None = None
+) -> None:
+    """Save one index per linkage, in place of all earlier ones or those of ``linkage_ids``.
+
+    The indexed ``records`` tell which linkages are large enough to be written by many tasks.
+    """
+    linkage = ("linkage_id",)
+    store.replace(INDEX, index, linkage, _as_partitions(linkage_ids), hot_key_salt(records, linkage))
 
 
 def read_index(store: Store, linkage_ids: Iterable[int] | None = None) -> DataFrame:
@@ -70,5 +78,5 @@ def write_matches(
     A result is written in parallel unless ``single_file`` asks for one file per request.
     """
     only = _as_partitions(request_ids)
-    store.replace(MATCHES, matches, ("request_id",), only, single_file)
+    store.replace(MATCHES, matches, ("request_id",), only, single_files=single_file)
     return store.read(MATCHES, only)

@@ -16,7 +16,7 @@ import json
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,6 +49,18 @@ def _split(listed: list[str], only: Iterable[Partition] | None) -> tuple[list[st
     return inside, outside
 
 
+def _arranged(
+    rows: DataFrame, partition_by: Sequence[str], salt: Column | None, single_files: bool
+) -> DataFrame:
+    """Gather each partition's rows, so that a small one doesn't get a file from every task."""
+    if single_files:
+        return rows.repartition(*partition_by) if partition_by else rows.repartition(1)
+    if not partition_by:
+        return rows
+    salted = rows.withColumn("_salt", F.lit(0) if salt is None else salt)
+    return salted.hint("rebalance", *partition_by, "_salt").drop("_salt")
+
+
 class Store:
     """The tables under ``root``, or under a new folder in the cluster's shared folder.
 
@@ -124,15 +136,16 @@ class Store:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         only: Iterable[Partition] | None = None,
+        salt: Column | None = None,
         single_files: bool = False,
     ) -> None:
         """Save ``rows`` in place of the whole table, or of the partitions in ``only``.
 
-        An entry of ``only`` may name just the leading partition columns. With ``single_files``
-        each partition is written by one task as one file.
+        An entry of ``only`` may name just the leading partition columns. Rows of a partition go to
+        different tasks if it is large or their ``salt`` differs, unless ``single_files`` is asked for.
         """
         with self.transaction():
-            written = self._write(name, rows, partition_by, single_files)
+            written = self._write(name, _arranged(rows, partition_by, salt, single_files), partition_by)
             self.drop(name, only)
             table = self._state["tables"].setdefault(name, {"folders": [], "partial": []})
             table["schema"] = rows.schema.jsonValue()
@@ -156,16 +169,12 @@ class Store:
         self.replace(name, rows, partition_by)
         return self.read(name)
 
-    def _write(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str], single_files: bool
-    ) -> list[str]:
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
         path = self._own.make(f"{self.root}/{name}", "write=")
         write = path.rpartition("/")[2]
         if not partition_by:
-            (rows.repartition(1) if single_files else rows).write.parquet(path)
+            rows.write.parquet(path)
             return [write]
-        # Rebalancing gives small partitions one file each and splits large ones over many tasks.
-        rows = rows.repartition(*partition_by) if single_files else rows.hint("rebalance", *partition_by)
         rows.write.partitionBy(*partition_by).parquet(path)
         pattern = "/".join(f"{column}=*" for column in partition_by)
         return [f"{write}/{partition}" for partition in folders.find(self.spark, path, pattern)]

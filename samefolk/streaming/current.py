@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefolk.operators.blocking import BLOCK, DEFAULT_WIDTH, drop_singleton_blocks, key_records
+from samefolk.operators.blocking import BLOCK, DEFAULT_WIDTH, index_keys, key_records
 from samefolk.operators.components import connected_components
 from samefolk.operators.maintenance import latest_changes, recompute_blocks
 from samefolk.runtime.frames import union_all
@@ -68,7 +68,7 @@ class CurrentIndex(CurrentRecords):
             key_records(moved.where("NOT deleted"), CORE_ATTRIBUTES, self._width),
             LINKAGE,
         )
-        self._index.upsert(drop_singleton_blocks(members), cleared=touched)
+        self._index.upsert(index_keys(members, LINKAGE), cleared=touched)
 
     def result(self) -> DataFrame:
         return self._index.read()

@@ -25,7 +25,7 @@ class RequestService(StreamJob):
         super().__init__(store)
         self._request_parties = request_parties
         if not store.has(saved.INDEX):
-            saved.write_index(store, index_records(stored, CORE_ATTRIBUTES, LINKAGE))
+            saved.write_index(store, index_records(stored, CORE_ATTRIBUTES, LINKAGE), stored)
 
     def process(self, batch: DataFrame) -> None:
         asked = partitions_in(batch, ["request_id", "linkage_id"])

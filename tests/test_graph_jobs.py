@@ -80,6 +80,15 @@ def test_optimal_pairs(spark, awkward_dir, tmp_path, route):
         assert row.group_total == chosen == brute_force.best_total(group)
 
 
+def test_greedy_pairs_in_a_crowded_block_with_many_side_offers(spark, tmp_path, monkeypatch):
+    draw = random.Random(2)
+    rows = [(i, draw.choice([1, 2]), None, *draw.choices("?" * 14 + "abcdefgh", k=3), *draw.choices("0123456789", k=2)) for i in range(400)]
+    data_dir = write_tables(tmp_path, study_records=rows)
+    monkeypatch.setattr(components, "COMPONENT_ROWS", 60)
+    expected = brute_force.greedy_pairs(read_rows(data_dir, "study_records"))
+    assert bag(clusters.one_to_one_assignment(spark, data_dir)) == bag(expected)
+
+
 BLOCKS = st.tuples(
     st.integers(1, 5), st.sets(st.integers(0, 6), min_size=1, max_size=3), st.sets(st.integers(10, 16), min_size=1, max_size=3)
 )

@@ -97,7 +97,7 @@ def test_first_rows_are_cut_before_the_shuffle(spark):
 
 
 def test_positions_continue_across_ranges(unmerged):
-    rows = one_third_hot(unmerged, 3_000)
+    rows = one_third_hot(unmerged, 30_000)
     expected = rows.withColumn("position", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("id"))) - 1)
     assert bag(skew.with_position(rows, ["key"], [F.desc("id")]).select(*expected.columns)) == bag(expected)
 

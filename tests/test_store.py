@@ -20,7 +20,7 @@ def store(spark, tmp_path):
 
 def rows(spark, *values):
     listed = ", ".join(f"({linkage}L, {origin}L, '{name}')" for linkage, origin, name in values)
-    return spark.sql(f"SELECT * FROM VALUES {listed} AS t(linkage_id, origin, name)")
+    return spark.sql(f"SELECT * FROM VALUES {listed} AS t(linkage_id, origin, id)")
 
 
 def test_replacing_a_partition_leaves_the_others(spark, store):
