@@ -34,7 +34,9 @@ class BlockIndex:
         spark = self.index.sparkSession
         store = Store(spark, path)
         with store.transaction():
-            store.replace("parties", settings_table(spark, [[p] for p in self.parties], "origin long"))
+            store.replace(
+                "parties", settings_table(spark, [[p] for p in self.parties], "origin long")
+            )
             store.replace("index", self.index)
             if self.records is None:
                 store.drop("records")
@@ -51,7 +53,10 @@ class BlockIndex:
 
 
 def _party_records(
-    parties: Mapping[int, DataFrame], columns: Sequence[str], id_column: str | None, keep_types: bool
+    parties: Mapping[int, DataFrame],
+    columns: Sequence[str],
+    id_column: str | None,
+    keep_types: bool,
 ) -> DataFrame:
     if len(parties) < 2 or not all(isinstance(origin, int) for origin in parties):
         raise ValueError("a linkage needs two or more parties, identified by whole numbers")
@@ -128,7 +133,7 @@ def request_matches(
 
 @dataclass(frozen=True)
 class Resolution:
-    """The result of scored matching: flat ``assignments``, ``buckets`` and one row of ``metrics``."""
+    """Scored matching's flat ``assignments``, ``buckets`` and one row of ``metrics``."""
 
     assignments: DataFrame
     buckets: DataFrame
@@ -136,8 +141,7 @@ class Resolution:
 
     def save(self, store: Store) -> Resolution:
         """Save all three tables in one commit, and read them back."""
-        with store.transaction():
-            return Resolution(**{name: store.save(name, rows) for name, rows in vars(self).items()})
+        return Resolution(**store.save_all(**vars(self)))
 
 
 def resolve_records(

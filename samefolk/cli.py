@@ -26,7 +26,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The ready-made jobs by name: the public functions of ``plans`` that take a data folder."""
     found = {}
     for listed in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, job in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
+        for name, job in inspect.getmembers(
+            importlib.import_module(listed.name), inspect.isfunction
+        ):
             signature = inspect.signature(job)
             takes_tables = list(signature.parameters)[:2] == ["spark", "data_dir"]
             if takes_tables and job.__module__ == listed.name and not name.startswith("_"):
@@ -42,13 +44,22 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 def _job_settings(job: Callable[..., DataFrame], given: dict[str, str]) -> dict:
-    """Turn text into a job's arguments. The fields of a ``MatchingConfig`` count as arguments too."""
+    """Turn text into a job's arguments. Fields of a ``MatchingConfig`` count as arguments."""
     types = {name: p.annotation for name, p in list(inspect.signature(job).parameters.items())[2:]}
-    config_types = {f.name: f.type for f in dataclasses.fields(MatchingConfig)} if types.pop("config", None) else {}
+    config_types = (
+        {f.name: f.type for f in dataclasses.fields(MatchingConfig)}
+        if types.pop("config", None)
+        else {}
+    )
     types |= config_types
     if unknown := sorted(set(given) - set(types)):
-        raise ValueError(f"{job.__name__} has no setting {unknown[0]}; it has: {', '.join(types) or 'none'}")
-    settings = {name: text if types[name].startswith("str") else json.loads(text) for name, text in given.items()}
+        raise ValueError(
+            f"{job.__name__} has no setting {unknown[0]}; it has: {', '.join(types) or 'none'}"
+        )
+    settings = {
+        name: text if types[name].startswith("str") else json.loads(text)
+        for name, text in given.items()
+    }
     if config := {name: settings.pop(name) for name in config_types if name in settings}:
         settings["config"] = MatchingConfig(**config)
     return settings
@@ -70,26 +81,38 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _index(spark: SparkSession, args: argparse.Namespace) -> None:
-    parties = {int(party): files.read_dataset(spark, path, args.infer_types) for party, path in args.party}
+    parties = {
+        int(party): files.read_dataset(spark, path, args.infer_types) for party, path in args.party
+    }
     if len(parties) < len(args.party):
         raise ValueError("a party is named twice; put its files in one folder")
     if args.salt_file is None:
-        built = api.build_index(parties, args.columns, args.width, args.key_mode, args.id_column, args.infer_types)
+        built = api.build_index(
+            parties, args.columns, args.width, args.key_mode, args.id_column, args.infer_types
+        )
     elif args.id_column is None:
-        raise ValueError("a hashed index needs --id-column, as it keeps no records to look ids up in")
+        raise ValueError(
+            "a hashed index needs --id-column, as it keeps no records to look ids up in"
+        )
     else:
         with open(args.salt_file, encoding="utf-8") as salt:
-            built = api.build_hashed_index(parties, args.columns, salt.read().strip(), args.id_column, args.width)
+            built = api.build_hashed_index(
+                parties, args.columns, salt.read().strip(), args.id_column, args.width
+            )
     built.save(args.output)
 
 
 def _request(spark: SparkSession, args: argparse.Namespace) -> None:
     built = api.BlockIndex.load(spark, args.index)
-    _deliver(api.request_matches(built, args.left, args.right, args.reach, not args.no_ids), args.result)
+    _deliver(
+        api.request_matches(built, args.left, args.right, args.reach, not args.no_ids), args.result
+    )
 
 
 def _resolve(spark: SparkSession, args: argparse.Namespace) -> None:
-    config = MatchingConfig(args.threshold, args.min_columns, not args.no_phonetic, strategy=args.strategy)
+    config = MatchingConfig(
+        args.threshold, args.min_columns, not args.no_phonetic, strategy=args.strategy
+    )
     api.resolve_files(spark, args.left, args.right, args.output, config).metrics.show()
 
 
@@ -98,7 +121,9 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="samefolk", description="Multi-party record linkage on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="samefolk", description="Multi-party record linkage on Spark."
+    )
     pairs = {"type": _assignment, "action": "append", "default": []}
     parser.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **pairs)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -141,7 +166,9 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("table")
 
     for command in (run, request, show):
-        command.add_argument("--result", help="write the rows to this new Parquet folder, not the screen")
+        command.add_argument(
+            "--result", help="write the rows to this new Parquet folder, not the screen"
+        )
     return parser
 
 
@@ -157,7 +184,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     settings = {"spark.ui.enabled": "false", **dict(args.conf)}
     spark = SparkSession.builder.appName("samefolk").config(map=settings).getOrCreate()
-    actions = {"run": _run, "index": _index, "request": _request, "resolve": _resolve, "show": _show}
+    actions = {
+        "run": _run,
+        "index": _index,
+        "request": _request,
+        "resolve": _resolve,
+        "show": _show,
+    }
     try:
         with scratch_scope(spark):
             actions[args.command](spark, args)

@@ -36,7 +36,9 @@ class MatchingConfig:
     def min_score(self, n_columns: int) -> int:
         """The fewest equal columns, out of ``n_columns``, that pass both tests."""
         if self.min_columns > n_columns:
-            raise ValueError(f"min_columns is {self.min_columns}, but there are {n_columns} columns")
+            raise ValueError(
+                f"min_columns is {self.min_columns}, but there are {n_columns} columns"
+            )
         scores = range(self.min_columns, n_columns + 1)
         return next(score for score in scores if score / n_columns >= self.threshold)
 

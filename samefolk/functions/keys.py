@@ -28,7 +28,9 @@ def _key_parts(columns: Sequence[str], key_mode: str) -> tuple[str, list[str]]:
 
 def null_mask(columns: Sequence[str]) -> Column:
     """A number whose bit i is set when column i is null."""
-    return F.expr(" + ".join(f"if({quoted(c)} IS NULL, {1 << i}, 0)" for i, c in enumerate(columns)))
+    return F.expr(
+        " + ".join(f"if({quoted(c)} IS NULL, {1 << i}, 0)" for i, c in enumerate(columns))
+    )
 
 
 def block_key(columns: Sequence[str], key_mode: str = "strict") -> Column:

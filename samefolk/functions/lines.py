@@ -27,7 +27,10 @@ def csv_fields(line: Column) -> Column:
 
     def unquoted(field: Column) -> Column:
         inner = F.substring(field, 2, F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        return (
+            F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
+            .otherwise(field)
+        )
 
     written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
     return F.when(~line.contains('"'), F.split(line, ",")).when(

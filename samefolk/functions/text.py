@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 def _decomposed(text: Column) -> Column:
     """Unicode NFD, from the ICU library that ships with Spark. ASCII text needs none."""
-    nfd = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False))
+    nfd = F.java_method(
+        F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False)
+    )
     return F.when(F.octet_length(text) > F.length(text), nfd).otherwise(text)
 
 

@@ -9,7 +9,7 @@ from samefolk.learning.classifier import ALL_FOLDS, PairClassifier, fold_of
 from samefolk.learning.features import comparable, with_features
 from samefolk.operators.evaluation import LABEL
 from samefolk.operators.pairs import fetch_pairs
-from samefolk.operators.partners import both_sides, top_partners
+from samefolk.operators.partners import both_sides, partner_hits
 from samefolk.runtime.scratch import materialize
 from samefolk.runtime.skew import first_rows
 from samefolk.sources.tables import CORE_ATTRIBUTES
@@ -26,10 +26,12 @@ _COARSE = {
 }
 
 
-def candidate_features(left: DataFrame, right: DataFrame, n_candidates: int) -> DataFrame:
-    """The features, ``label`` and folds of each right record's best candidates by sound.
+def candidate_features(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The features, ``label`` and folds of each right record's candidates.
 
-    A record's fold follows from its label, so all records of an entity share one.
+    For every set of two or more coarse attributes on which it agrees with any left record, the
+    first such record is a candidate. A record's fold follows from its label, so all records of an
+    entity share one.
     """
     fold = F.when(F.isnull(LABEL), ALL_FOLDS).otherwise(fold_of(LABEL))
     records = both_sides(left, right, ["origin", "id", LABEL, *CORE_ATTRIBUTES])
@@ -37,9 +39,16 @@ def candidate_features(left: DataFrame, right: DataFrame, n_candidates: int) ->
     left, right = records.where("is_left"), records.where("NOT is_left")
 
     coarse = {name: F.expr(form) for name, form in _COARSE.items()}
-    ranked = top_partners(right.withColumns(coarse), left.withColumns(coarse), list(coarse), 2, n_candidates)
-    pairs = fetch_pairs(ranked.selectExpr("partner_id AS left_id", "id AS right_id"), left, right)
-    keep = ["left_id", "right_origin", "right_id", *FOLD_COLUMNS, f"left_{LABEL} = right_{LABEL} AS label"]
+    hits = partner_hits(right.withColumns(coarse), left.withColumns(coarse), list(coarse), 2)
+    listed = hits.selectExpr("partner_id AS left_id", "id AS right_id").distinct()
+    pairs = fetch_pairs(listed, left, right)
+    keep = [
+        "left_id",
+        "right_origin",
+        "right_id",
+        *FOLD_COLUMNS,
+        f"left_{LABEL} = right_{LABEL} AS label",
+    ]
     return materialize(with_features(pairs, CORE_ATTRIBUTES, keep))
 
 

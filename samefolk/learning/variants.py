@@ -25,7 +25,9 @@ def spelling_variants(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = items_held_together(held, LABEL, "value", ["attribute_name"])
     holders = held.groupBy("attribute_name", "value").count()
     for end in ("a", "b"):
-        pairs = lookup_join(pairs, holders.toDF("attribute_name", end, f"n_{end}"), ["attribute_name", end])
+        pairs = lookup_join(
+            pairs, holders.toDF("attribute_name", end, f"n_{end}"), ["attribute_name", end]
+        )
     return pairs.select(
         "attribute_name",
         F.expr("a AS value_a"),

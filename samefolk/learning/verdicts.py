@@ -26,16 +26,23 @@ def review_features(reviews: DataFrame, records: DataFrame, columns: Sequence[st
     All verdicts on a pair, in either order, fall into one fold.
     """
     named = reviews.selectExpr("explode(array(left_id, right_id)) AS id")
-    cleaned = materialize(comparable(records.select("id", *columns).join(named, "id", "left_semi"), columns))
+    cleaned = materialize(
+        comparable(records.select("id", *columns).join(named, "id", "left_semi"), columns)
+    )
     listed = reviews.selectExpr(
-        "review_id", "least(left_id, right_id) AS left_id", "greatest(left_id, right_id) AS right_id", "is_match AS label"
+        "review_id",
+        "least(left_id, right_id) AS left_id",
+        "greatest(left_id, right_id) AS right_id",
+        "is_match AS label",
     )
     fold = F.when(F.isnull("label"), ALL_FOLDS).otherwise(fold_of("left_id", "right_id"))
     pairs = fetch_pairs(listed.withColumn("fold", fold), cleaned, cleaned)
     return materialize(with_features(pairs, columns, [*listed.columns, "fold"]))
 
 
-def most_informative(pairs: DataFrame, model: PairClassifier, n_batches: int, batch_size: int) -> DataFrame:
+def most_informative(
+    pairs: DataFrame, model: PairClassifier, n_batches: int, batch_size: int
+) -> DataFrame:
     """Choose batches of pairs without a verdict whose review would pin the model down most.
 
     A pair is worth reviewing when the model is unsure of it and has seen few like it: this is
@@ -47,17 +54,27 @@ def most_informative(pairs: DataFrame, model: PairClassifier, n_batches: int, ba
     weighted = (
         pairs.withColumn("probability", model.probability())
         .withColumn("spread", F.expr("sqrt(probability * (1 - probability))"))
-        .selectExpr("review_id", "left_id", "right_id", "label", "probability", f"array({scaled}) AS x")
+        .selectExpr(
+            "review_id", "left_id", "right_id", "label", "probability", f"array({scaled}) AS x"
+        )
     )
     # A pair that was listed twice is offered once, and not at all if it has a verdict already.
-    weighted = materialize(first_rows(weighted, ["left_id", "right_id"], [F.isnull("label"), "review_id"], 1, "place"))
+    weighted = materialize(
+        first_rows(weighted, ["left_id", "right_id"], [F.isnull("label"), "review_id"], 1, "place")
+    )
     covariance = model.covariance(pairs)
 
     chosen = []
     for batch_no in range(1, n_batches + 1):
-        waiting = weighted.where(F.isnull("label") & ~F.col("review_id").isin([row[0] for row in chosen]))
+        waiting = weighted.where(
+            F.isnull("label") & ~F.col("review_id").isin([row[0] for row in chosen])
+        )
         gain = kernels.as_column(kernels.quadratic_forms, "x", "double", matrix=covariance)
-        shortlist = waiting.withColumn("gain", gain).orderBy(F.desc("gain"), "review_id").take(SHORTLIST_FACTOR * batch_size)
+        shortlist = (
+            waiting.withColumn("gain", gain)
+            .orderBy(F.desc("gain"), "review_id")
+            .take(SHORTLIST_FACTOR * batch_size)
+        )
         for _ in range(min(batch_size, len(shortlist))):
             vectors = np.array([row["x"] for row in shortlist])
             gains = np.einsum("ij,jk,ik->i", vectors, covariance, vectors).round(9)
@@ -66,5 +83,7 @@ def most_informative(pairs: DataFrame, model: PairClassifier, n_batches: int, ba
             covariance = covariance - np.outer(shift, shift) / (1 + gains.max())
             bits = round(float(np.log2(1 + gains.max()) / 2), 6)
             chosen.append((best["review_id"], batch_no, len(chosen) + 1, best["probability"], bits))
-    schema = "review_id long, batch_no int, pick_no int, probability double, information_bits double"
+    schema = (
+        "review_id long, batch_no int, pick_no int, probability double, information_bits double"
+    )
     return settings_table(pairs.sparkSession, chosen, schema)

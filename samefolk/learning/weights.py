@@ -18,23 +18,27 @@ from samefolk.operators.blocking import passes_of
 from samefolk.operators.evaluation import true_patterns
 from samefolk.operators.pairs import pass_join
 from samefolk.operators.patterns import pairs_per_pass
-from samefolk.runtime.frames import add_up, settings_table
+from samefolk.runtime.frames import add_up, for_each, settings_table
 
 _CLOSEST_TO_CERTAIN = 1e-12
 
 
 def labelled_weights(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: ``m`` and ``u`` from the labels, smoothed by one pair, and the weights in bits."""
-    bits = ", ".join(f"struct({name!r} AS attribute_name, {1 << i} AS bit)" for i, name in enumerate(columns))
-    each = ["*", f"inline(array({bits}))"]
-    every = pairs_per_pass(left, right, columns, passes_of(len(columns), 0, 1)).selectExpr(*each)
-    true = true_patterns(left, right, columns).selectExpr(*each)
+    """Per column: ``m`` and ``u`` from the labels, smoothed by one pair, and weights in bits."""
+    bits = [(name, 1 << i) for i, name in enumerate(columns)], "attribute_name string, bit int"
+    every = pairs_per_pass(left, right, columns, passes_of(len(columns), 0, 1))
     counts = [
-        settings_table(left.sparkSession, [[name] for name in columns], "attribute_name string"),
-        every.selectExpr(
-            "attribute_name", "if(pass_mask = bit, n_pairs, 0) AS all_agree", "if(pass_mask = 0, n_pairs, 0) AS all_pairs"
+        settings_table(left.sparkSession, *bits),
+        for_each(every, *bits).selectExpr(
+            "attribute_name",
+            "if(pass_mask = bit, n_pairs, 0) AS all_agree",
+            "if(pass_mask = 0, n_pairs, 0) AS all_pairs",
+        ),
+        for_each(true_patterns(left, right, columns), *bits).selectExpr(
+            "attribute_name",
+            "if(agreement & bit > 0, n_pairs, 0) AS true_agree",
+            "n_pairs AS true_pairs",
         ),
-        true.selectExpr("attribute_name", "if(agreement & bit > 0, n_pairs, 0) AS true_agree", "n_pairs AS true_pairs"),
     ]
     return add_up(counts, ["attribute_name"]).selectExpr(
         "attribute_name",
@@ -74,8 +78,14 @@ class Mixture:
         model = cls(0.001, np.full(n_columns, 0.9), np.full(n_columns, 0.01))
         for _ in range(iterations if patterns else 0):
             matches, others = (counts * share for share in model._posteriors(agrees))
-            fitted = matches.sum() / counts.sum(), matches @ agrees / matches.sum(), others @ agrees / others.sum()
-            model = cls(*[np.clip(value, _CLOSEST_TO_CERTAIN, 1 - _CLOSEST_TO_CERTAIN) for value in fitted])
+            fitted = (
+                matches.sum() / counts.sum(),
+                matches @ agrees / matches.sum(),
+                others @ agrees / others.sum(),
+            )
+            model = cls(
+                *[np.clip(value, _CLOSEST_TO_CERTAIN, 1 - _CLOSEST_TO_CERTAIN) for value in fitted]
+            )
         return model
 
 
@@ -86,6 +96,10 @@ def probable_pairs(
 
     The narrowest of the accepted masks serve as the blocking passes.
     """
-    passes = [mask for mask in accepted if not any(other != mask and mask & other == other for other in accepted)]
+    passes = [
+        mask
+        for mask in accepted
+        if not any(other != mask and mask & other == other for other in accepted)
+    ]
     table = settings_table(left.sparkSession, accepted.items(), "agreement int, probability double")
     return pass_join(left, right, columns, sorted(passes)).join(F.broadcast(table), "agreement")

@@ -15,7 +15,7 @@ from samefolk.operators import kernels
 from samefolk.operators.components import solve_each, split_by_size, with_components
 from samefolk.operators.partners import KEY, both_sides, qualifying_keys
 from samefolk.runtime.frames import union_all
-from samefolk.runtime.scratch import materialize, materialize_counted
+from samefolk.runtime.scratch import materialize
 from samefolk.runtime.skew import first_rows, lookup_join, with_group_figures, with_position
 
 _BLOCK = ("anchor", "pass_mask", "right_origin")
@@ -55,14 +55,16 @@ def _with_prospects(members: DataFrame) -> DataFrame:
     bests = opposite.selectExpr(*side, "position AS loyal_ahead", "id AS best")
     worsts = opposite.where("is_loyal").selectExpr(*side, "among_alike AS position", "id AS worst")
     return materialize(
-        placed.withColumn("loyal_ahead", F.expr("if(is_loyal, among_alike, position - among_alike)"))
+        placed.withColumn(
+            "loyal_ahead", F.expr("if(is_loyal, among_alike, position - among_alike)")
+        )
         .join(bests, [*side, "loyal_ahead"], "left")
         .join(worsts, [*side, "position"], "left")
     )
 
 
 def _settle(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """From blocks of one score: pairs that the greedy order must keep, and the members still useful.
+    """From blocks of one score: pairs that the greedy order must keep, and the useful members.
 
     Each block pairs its left and right records in id order, up to the first pair in which either
     might get a smaller partner elsewhere. A record leaves the blocks whose best is no better than
@@ -71,7 +73,9 @@ def _settle(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     record = Window.partitionBy(*_RECORD)
     options = _with_prospects(members).withColumns(
         {
-            "rival": F.array_min(F.array_remove(F.collect_list("best").over(record), F.col("best"))),
+            "rival": F.array_min(
+                F.array_remove(F.collect_list("best").over(record), F.col("best"))
+            ),
             "assured": F.min("worst").over(record),
         }
     )
@@ -80,11 +84,16 @@ def _settle(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     rights = options.where("NOT is_left").selectExpr(*seat, "id AS right_id", "rival AS other_left")
     contested = F.expr("min(if(other_right < right_id OR other_left < left_id, position, NULL))")
     pairs = (
-        with_group_figures(materialize(lefts.join(rights, seat)), _BLOCK, "left_id", contested=contested)
+        with_group_figures(
+            materialize(lefts.join(rights, seat)), _BLOCK, "left_id", contested=contested
+        )
         .where("contested IS NULL OR position < contested")
         .selectExpr("left_id", "right_origin", "right_id", "score AS matching_columns")
     )
-    return materialize(pairs), options.where("best <= coalesce(assured, best)").select(*members.columns)
+    return (
+        materialize(pairs),
+        options.where("best <= coalesce(assured, best)").select(*members.columns),
+    )
 
 
 def _still_open(members: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -95,7 +104,9 @@ def _still_open(members: DataFrame, pairs: DataFrame) -> DataFrame:
     return materialize(sides.where("any_left AND NOT all_left").select(*free.columns))
 
 
-def greedy_pairs(left: DataFrame, right: DataFrame, columns: Sequence[str], min_score: int) -> DataFrame:
+def greedy_pairs(
+    left: DataFrame, right: DataFrame, columns: Sequence[str], min_score: int
+) -> DataFrame:
     """Per right origin, keep pairs by score, left id and right id while both records are free."""
     members = with_components(_shared_blocks(left, right, columns, min_score))
     order = ["right_origin", "-score", "is_left", "id", "pass_mask", "anchor"]
@@ -121,14 +132,19 @@ def _tight_members(members: DataFrame, state: DataFrame) -> DataFrame:
         low_left=F.expr("min(if(is_left, price, NULL))"),
         low_right=F.expr("min(if(is_left, NULL, price))"),
     )
-    tight = lowest.where("low_left + low_right = score AND price = if(is_left, low_left, low_right)")
+    tight = lowest.where(
+        "low_left + low_right = score AND price = if(is_left, low_left, low_right)"
+    )
     return materialize(tight.select(*_BLOCK, "is_left", "id", "mate"))
 
 
 def _deal_rights(doors: DataFrame, rooms: DataFrame) -> DataFrame:
     """Share out each block's right records among the searches that enter it, free ones first."""
     entered = materialize(lookup_join(rooms, doors.groupBy(*_BLOCK).count(), _BLOCK))
-    doors, rooms = with_position(doors, _BLOCK, ["id"]), with_position(entered, _BLOCK, ["mate", "id"])
+    doors, rooms = (
+        with_position(doors, _BLOCK, ["id"]),
+        with_position(entered, _BLOCK, ["mate", "id"]),
+    )
     turns = rooms.selectExpr(*_BLOCK, "position % count AS position", "id AS right_id", "mate")
     steps = lookup_join(turns, doors, [*_BLOCK, "position"]).selectExpr(
         "right_id", "mate", "start", "array_append(path, struct(id AS left_id, right_id)) AS path"
@@ -147,15 +163,15 @@ def _search(tight: DataFrame, state: DataFrame) -> tuple[DataFrame | None, DataF
     while True:
         doors = tight.where("is_left").select(*_BLOCK, "id").join(frontier, "id")
         rooms = tight.where("NOT is_left").join(union_all(reached), "id", "left_anti")
-        doors, n_doors = materialize_counted(lookup_join(doors, rooms.select(*_BLOCK).distinct(), _BLOCK))
-        if not n_doors:
+        doors = materialize(lookup_join(doors, rooms.select(*_BLOCK).distinct(), _BLOCK))
+        if doors.isEmpty():
             break
-        steps, n_ends = materialize_counted(_deal_rights(doors, rooms), F.isnull("mate"))
-        ends += [steps.where("mate IS NULL")] if n_ends else []
+        steps = materialize(_deal_rights(doors, rooms))
         reached.append(steps.selectExpr("explode(array(right_id, mate)) AS id"))
-        finished = steps.where("mate IS NULL").select("start").distinct()
-        frontier = lookup_join(steps, finished, ["start"], "left_anti").selectExpr("mate AS id", "start", "path")
-    if not ends:
+        ends.append(steps.where("mate IS NULL"))
+        searching = lookup_join(steps, ends[-1].select("start").distinct(), ["start"], "left_anti")
+        frontier = searching.selectExpr("mate AS id", "start", "path")
+    if not ends or union_all(ends).isEmpty():
         return None, union_all(reached)
     one_each = first_rows(union_all(ends), ["start"], ["right_id"], 1, "place")
     return one_each.selectExpr("inline(path)"), union_all(reached)
@@ -170,7 +186,11 @@ def _optimal_pairs_of_large(members: DataFrame, top_score: int) -> DataFrame:
     nothing, the total score equals the total price, which no choice can exceed.
     """
     state = members.selectExpr(
-        "component", "is_left", "id", f"if(is_left, {top_score}, 0) AS price", "bigint(NULL) AS mate"
+        "component",
+        "is_left",
+        "id",
+        f"if(is_left, {top_score}, 0) AS price",
+        "bigint(NULL) AS mate",
     )
     state, free_price = materialize(state.distinct()), top_score
     while free_price:
@@ -194,7 +214,9 @@ def _optimal_pairs_of_large(members: DataFrame, top_score: int) -> DataFrame:
     return with_group_figures(chosen, ["component"], "left_id", **figures).drop("component")
 
 
-def optimal_pairs(left: DataFrame, right: DataFrame, columns: Sequence[str], min_score: int) -> DataFrame:
+def optimal_pairs(
+    left: DataFrame, right: DataFrame, columns: Sequence[str], min_score: int
+) -> DataFrame:
     """The one-to-one pairs with the largest total score, taking all right records as one set.
 
     Every left record with an allowed pair has a row, with nulls if it stays unpaired. ``group_id``
@@ -208,4 +230,6 @@ def optimal_pairs(left: DataFrame, right: DataFrame, columns: Sequence[str], min
         kernels.pair_optimally,
         "left_id long, right_id long, matching_columns int, group_id long, group_total long",
     )
-    return pairs if large is None else pairs.unionByName(_optimal_pairs_of_large(large, len(columns)))
+    return (
+        pairs if large is None else pairs.unionByName(_optimal_pairs_of_large(large, len(columns)))
+    )

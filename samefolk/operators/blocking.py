@@ -81,9 +81,6 @@ def key_by_linkage(
     if width < 1:
         raise ValueError(f"a pass needs at least one column, not {width}")
     slots = attribute_slots(linkages, attributes)
-    widest = slots.agg(F.max(F.size("slots"))).first()[0] or 0
-    passes_of(max(widest, width), width)
-
     places = [f"p{i}" for i in range(width)]
     for earlier, place in zip([-1, *places], places):
         slots = slots.selectExpr("*", f"posexplode(slots) AS ({place}, {place}_slot)")
@@ -107,12 +104,15 @@ def hash_keys(keyed: DataFrame, salt: str) -> DataFrame:
 
 def size_blocks(keyed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """An index of keyed records that still holds the blocks of a single member."""
-    return with_group_figures(
-        keyed.selectExpr(*scope, *BLOCK, "origin", "id"),
-        [*scope, *BLOCK],
-        block_size=F.count("*"),
-        origins=F.collect_set("origin"),
-    ).withColumn("origins", F.sort_array("origins"))
+    return (
+        with_group_figures(
+            keyed.selectExpr(*scope, *BLOCK, "origin", "id"),
+            [*scope, *BLOCK],
+            block_size=F.count("*"),
+            origins=F.collect_set("origin"),
+        )
+        .withColumn("origins", F.sort_array("origins"))
+    )
 
 
 def drop_singleton_blocks(blocks: DataFrame) -> DataFrame:
@@ -142,7 +142,9 @@ def group_blocks(index: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     This form is for export and inspection: a row holds a whole block. No job reads it.
     """
     # Collecting sorts the rows, which is fastest with the most varied key first.
-    blocks = index.groupBy("block_key", "pass_id", *scope).agg(F.expr("collect_list(struct(id, origin)) AS members"))
+    blocks = index.groupBy("block_key", "pass_id", *scope).agg(
+        F.expr("collect_list(struct(id, origin)) AS members")
+    )
     return blocks.selectExpr(
         *scope,
         *BLOCK,
@@ -152,7 +154,9 @@ def group_blocks(index: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def list_blocks(index: DataFrame, scope: Sequence[str] = (), width: int = DEFAULT_WIDTH) -> DataFrame:
+def list_blocks(
+    index: DataFrame, scope: Sequence[str] = (), width: int = DEFAULT_WIDTH
+) -> DataFrame:
     """One row per block of a strict index: its values, ``record_ids`` and ``n_parties``."""
     return group_blocks(index, scope).select(
         *scope,
@@ -168,11 +172,12 @@ def explode_members(blocks: DataFrame) -> DataFrame:
     return blocks.selectExpr("*", "inline(records)").drop("records")
 
 
-def anchor_blocks(keyed: DataFrame, scope: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+def anchor_blocks(
+    keyed: DataFrame, scope: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
     """The members of blocks of two or more, each with the block's smallest id as ``anchor``.
 
-    ``pass_id`` and ``anchor`` identify a block without its key. Linking members to their anchor
-    connects a block with one edge per member instead of one per pair.
+    ``pass_id`` and ``anchor`` identify a block without its key.
     """
     members = with_group_figures(
         keyed.selectExpr(*scope, *BLOCK, "id", *keep),
@@ -181,3 +186,8 @@ def anchor_blocks(keyed: DataFrame, scope: Sequence[str] = (), keep: Sequence[st
         anchor=F.min("id"),
     )
     return drop_singleton_blocks(members).selectExpr("id", "pass_id", "anchor", *keep)
+
+
+def anchor_edges(members: DataFrame) -> DataFrame:
+    """Link members to their anchor, which connects a block with one edge per member, not pair."""
+    return members.where("id != anchor").select("id", "anchor")

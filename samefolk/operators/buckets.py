@@ -27,7 +27,9 @@ def encode_sides(
     return phonetic_encode(left, encoded), phonetic_encode(right, encoded)
 
 
-def assign_best(left: DataFrame, right: DataFrame, columns: Sequence[str], min_score: int) -> DataFrame:
+def assign_best(
+    left: DataFrame, right: DataFrame, columns: Sequence[str], min_score: int
+) -> DataFrame:
     """Assign each right record to its best left record, the smallest id among ``n_tied``."""
     return partner_summary(right, left, columns, min_score).selectExpr(
         "partner_id AS left_id",
@@ -39,7 +41,9 @@ def assign_best(left: DataFrame, right: DataFrame, columns: Sequence[str], min_s
     )
 
 
-def assign_all(left: DataFrame, right: DataFrame, columns: Sequence[str], min_score: int) -> DataFrame:
+def assign_all(
+    left: DataFrame, right: DataFrame, columns: Sequence[str], min_score: int
+) -> DataFrame:
     """Assign each right record to every left record that it qualifies for."""
     return similarity_join(left, right, columns, min_score).select(*ASSIGNMENT)
 
@@ -53,7 +57,9 @@ def assign(
     return strategy(left, right, columns, config.min_score(len(columns))).select(*ASSIGNMENT)
 
 
-def build_buckets(assigned: DataFrame, left_origin: int, n_columns: int, *figures: Column) -> DataFrame:
+def build_buckets(
+    assigned: DataFrame, left_origin: int, n_columns: int, *figures: Column
+) -> DataFrame:
     """One row per left record with assignments, listing it and its right records.
 
     ``members`` holds each one's id and origin, and ``assigned_entities`` just the ids, ascending.

@@ -11,6 +11,7 @@ from samefolk.operators.components import label_components
 from samefolk.operators.cooccurrence import shared_twice
 from samefolk.operators.pairs import cross_origin_join, fetch_pairs
 from samefolk.operators.prepare import assign_ids
+from samefolk.runtime.frames import union_all
 from samefolk.runtime.scratch import materialize
 from samefolk.runtime.skew import lookup_join, with_group_figures
 
@@ -19,11 +20,28 @@ def _surname(author: Column) -> Column:
     return F.try_element_at(words(author), F.lit(-1))
 
 
+def _name_key(author: Column) -> Column:
+    """An author's first initial and surname, or null without any word."""
+    return F.concat(F.left(F.get(words(author), 0), F.lit(1)), F.lit(" "), _surname(author))
+
+
+def _rarest_words(entries: DataFrame, min_similarity: float) -> DataFrame:
+    """Each title's ``rarest`` words: enough of them that two similar titles must share one."""
+    uses = entries.selectExpr("id", "explode(words) AS word")
+    ordered = "sort_array(collect_list(struct(n_uses, word)))"
+    enough = f"int(count(*) - ceil(count(*) * {min_similarity!r}BD) + 1)"
+    return (
+        with_group_figures(uses, ["word"], n_uses=F.count("*"))
+        .groupBy("id")
+        .agg(F.expr(f"slice({ordered}, 1, {enough}) AS rarest"))
+    )
+
+
 def link_titles(citations: DataFrame, min_similarity: float, max_year_gap: int) -> DataFrame:
     """All pairs of different providers with similar titles, a shared surname and close years.
 
-    Titles this similar must share one of their rarest few words, so only entries that share such
-    a word and a surname are compared. The comparison is on the whole titles.
+    Only entries that share a surname and one of their rarest words are compared, which misses no
+    pair. The comparison is on the whole titles.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError(f"min_similarity must lie above 0 and at most at 1, not {min_similarity}")
@@ -35,52 +53,65 @@ def link_titles(citations: DataFrame, min_similarity: float, max_year_gap: int)
         F.array_distinct(F.array_compact(F.transform("authors", _surname))).alias("surnames"),
     )
     entries = materialize(entries).where("size(words) > 0 AND size(surnames) > 0")
-    uses = with_group_figures(entries.selectExpr("id", "explode(words) AS word"), ["word"], n_uses=F.count("*"))
-    n_rarest = f"int(count(*) - ceil(count(*) * {min_similarity!r}BD) + 1)"
-    rarest = uses.groupBy("id").agg(
-        F.expr(f"slice(sort_array(collect_list(struct(n_uses, word))), 1, {n_rarest}) AS rarest")
-    )
     keyed = materialize(
-        entries.join(rarest, "id")
-        .selectExpr("id", "origin", "year", "size(words) AS length", "surnames", "inline(rarest)")
+        entries.join(_rarest_words(entries, min_similarity), "id")
+        .selectExpr("id", "origin", "year", "size(words) AS size", "surnames", "inline(rarest)")
         .where("n_uses > 1")
-        .selectExpr("id", "origin", "year", "length", "word", "explode(surnames) AS surname")
+        .selectExpr("id", "origin", "year", "size", "word", "explode(surnames) AS surname")
     )
+    size_ratio = F.expr("least(left_size, right_size) / greatest(left_size, right_size)")
     candidates = (
         cross_origin_join(keyed, keyed, ["word", "surname"], "left_origin < right_origin")
         .where(f"coalesce(abs(left_year - right_year), 0) <= {max_year_gap:d}")
-        .where(f"least(left_length, right_length) / greatest(left_length, right_length) >= {min_similarity!r}")
-        .selectExpr("least(left_id, right_id) AS left_id", "greatest(left_id, right_id) AS right_id")
+        .where(size_ratio >= min_similarity)
+        .selectExpr(
+            "least(left_id, right_id) AS left_id", "greatest(left_id, right_id) AS right_id"
+        )
         .distinct()
     )
     texts = entries.select("id", "words", "surnames")
-    return fetch_pairs(candidates, texts, texts).select(
+    compared = fetch_pairs(candidates, texts, texts).select(
         "left_id",
         "right_id",
         jaccard("left_words", "right_words").alias("title_similarity"),
         shared_elements("left_surnames", "right_surnames").alias("shared_surnames"),
-    ).where(F.col("title_similarity") >= min_similarity)
+    )
+    return compared.where(F.col("title_similarity") >= min_similarity)
+
+
+def _mention_links(mentions: DataFrame) -> DataFrame:
+    """Links from a mention to the same name in an ``other`` citation, enough to connect persons."""
+    copies = mentions.where("citation_id != original").selectExpr(
+        "name_key", "citation_id", "original AS other"
+    )
+    originals = mentions.where("citation_id = original").select("citation_id", "name_key")
+    by_names, by_citations = shared_twice(originals, "citation_id", "name_key")
+    to_first = by_names.where("citation_id != first").selectExpr(
+        "explode(array(name_key, other)) AS name_key", "citation_id", "first AS other"
+    )
+    return union_all([copies, to_first.distinct(), by_citations.drop("first")])
 
 
 def cluster_authors(citations: DataFrame) -> DataFrame:
     """Group the mentions of a name (initial and surname) that shared co-authors connect."""
+    team = F.sort_array(F.array_distinct(F.array_compact(F.transform("authors", _name_key))))
+    teams = citations.dropna(subset="authors").select("citation_id", team.alias("team"))
+    # Citations of one team of several authors are all linked, so only the first is searched.
+    teams = with_group_figures(teams, ["team"], "citation_id", original=F.min("citation_id"))
     mentions = assign_ids(
-        citations.select("citation_id", F.explode("authors").alias("author"))
-        .select("citation_id", words("author").alias("words"))
-        .where("size(words) > 0")
-        .selectExpr("citation_id", "concat(left(words[0], 1), ' ', element_at(words, -1)) AS name_key")
-        .distinct()
-    )
-    by_names, by_citations = shared_twice(mentions.drop("id"), "citation_id", "name_key")
-    links = (
-        by_names.where("citation_id != first")
-        .selectExpr("explode(array(name_key, other)) AS name_key", "citation_id", "first AS other")
-        .union(by_citations.select("name_key", "citation_id", "other"))
-        .distinct()
+        teams.selectExpr(
+            "citation_id",
+            "if(size(team) > 1, original, NULL) AS original",
+            "explode(team) AS name_key",
+        )
     )
+    starts = _mention_links(mentions).join(mentions, ["name_key", "citation_id"])
     ends = mentions.selectExpr("name_key", "citation_id AS other", "id AS other_id")
-    edges = lookup_join(links.join(mentions, ["name_key", "citation_id"]), ends, ["name_key", "other"])
-    persons = label_components(mentions, edges.select("id", "other_id"), "person")
-    return with_group_figures(
-        persons, ["person"], first_citation=F.min("citation_id"), n_mentions=F.count("*")
-    ).select("citation_id", "name_key", "first_citation", "n_mentions")
+    edges = lookup_join(starts, ends, ["name_key", "other"]).select("id", "other_id")
+    persons = with_group_figures(
+        label_components(mentions, edges, "person"),
+        ["person"],
+        first_citation=F.min("citation_id"),
+        n_mentions=F.count("*"),
+    )
+    return persons.select("citation_id", "name_key", "first_citation", "n_mentions")

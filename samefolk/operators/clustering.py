@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 
 from samefolk.functions.metrics import ratio
 from samefolk.operators import kernels
-from samefolk.operators.blocking import anchor_blocks, key_records
-from samefolk.operators.components import label_components, solve_each, split_by_size, with_components
+from samefolk.operators.blocking import anchor_blocks, anchor_edges, key_records
+from samefolk.operators.components import (
+    label_components,
+    solve_each,
+    split_by_size,
+    with_components,
+)
 from samefolk.runtime.frames import add_up, attribute_values, union_all
-from samefolk.runtime.scratch import materialize, materialize_counted
+from samefolk.runtime.scratch import materialize
 from samefolk.runtime.skew import lookup_join, with_group_figures
 
 _BLOCK = ("pass_id", "anchor")
@@ -24,7 +29,7 @@ def transitive_clusters(
 ) -> DataFrame:
     """Add ``cluster_id``: the smallest id that a record reaches through any number of matches."""
     members = anchor_blocks(key_records(records, columns, min_score), scope)
-    return label_components(records, members.where("id != anchor").select("id", "anchor"))
+    return label_components(records, anchor_edges(members))
 
 
 def with_cluster_size(clustered: DataFrame, cluster: str = "cluster_id") -> DataFrame:
@@ -45,10 +50,16 @@ def _centres_of_large(members: DataFrame) -> DataFrame:
         leaders = heads.groupBy("id").agg(F.expr("bool_and(id = head) AS leads")).where("leads")
         centres.append(materialize(leaders.select("id")))
         decided = lookup_join(undecided, undecided.join(centres[-1], "id"), _BLOCK, "left_semi")
-        small, undecided = split_by_size(materialize(undecided.join(decided.select("id"), "id", "left_anti")))
+        small, undecided = split_by_size(
+            materialize(undecided.join(decided.select("id"), "id", "left_anti"))
+        )
         centres.append(_centres_of_small(small).where("id = centre_id").select("id"))
     claims = members.join(union_all(centres), "id").selectExpr(*_BLOCK, "id AS centre_id")
-    return lookup_join(members, claims, _BLOCK).groupBy("id").agg(F.min("centre_id").alias("centre_id"))
+    return (
+        lookup_join(members, claims, _BLOCK)
+        .groupBy("id")
+        .agg(F.min("centre_id").alias("centre_id"))
+    )
 
 
 def centre_clusters(
@@ -63,7 +74,9 @@ def centre_clusters(
     centres = _centres_of_small(small)
     if large is not None:
         centres = centres.unionByName(_centres_of_large(large))
-    return records.join(centres, "id", "left").selectExpr("id", "coalesce(centre_id, id) AS centre_id")
+    return records.join(centres, "id", "left").selectExpr(
+        "id", "coalesce(centre_id, id) AS centre_id"
+    )
 
 
 def chain_distances(
@@ -81,11 +94,17 @@ def chain_distances(
     for hops in count():
         # Members with a source are the frontier, at this many hops. The others are unreached.
         small, large = split_by_size(members)
-        rest = solve_each(small, walk, kernels.walk_from_frontier, "id long, hops int, source_id long")
+        rest = solve_each(
+            small, walk, kernels.walk_from_frontier, "id long, hops int, source_id long"
+        )
         found.append(rest.withColumn("hops", F.expr(f"hops + {hops}")))
         if large is None:
             return union_all(found)
-        entered = large.dropna(subset="source_id").groupBy(*_BLOCK).agg(F.min("source_id").alias("source_id"))
+        entered = (
+            large.dropna(subset="source_id")
+            .groupBy(*_BLOCK)
+            .agg(F.min("source_id").alias("source_id"))
+        )
         unreached = large.where("source_id IS NULL").drop("source_id")
         arrivals = lookup_join(unreached, entered, _BLOCK).groupBy("id", "component")
         reached = materialize(arrivals.agg(F.min("source_id").alias("source_id")))
@@ -116,7 +135,7 @@ def master_records(
 
 
 def measure_clusters(clustered: DataFrame, label: str = "entity_ref") -> DataFrame:
-    """One row: the number of clusters, the largest, and B-cubed and pairwise precision and recall."""
+    """One row: cluster count, largest size, and B-cubed and pairwise precision and recall."""
     cells = clustered.groupBy("cluster_id", label).count().withColumn(
         "n", F.expr(f"if({label} IS NULL, 0D, double(count))")
     )

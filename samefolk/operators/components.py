@@ -6,7 +6,7 @@ Nodes are 64-bit ids that are unique across all origins.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from samefolk.operators import kernels
-from samefolk.runtime.scratch import materialize, materialize_counted
+from samefolk.operators.blocking import anchor_edges
+from samefolk.runtime.scratch import materialize
 from samefolk.runtime.skew import lookup_join
 
 # The most edges that a task contracts at a time.
@@ -24,6 +25,12 @@ EDGES_IN_MEMORY = 2_000_000
 COMPONENT_ROWS = 500_000
 
 
+def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    """Replace each value of ``column`` that is an ``id`` in ``components`` by its component."""
+    joined = lookup_join(rows, components.toDF(column, "_merged"), [column], "left")
+    return joined.withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each node ``id`` of a two-column edge list its ``component``: the smallest id in it.
 
@@ -33,23 +40,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the graph shrinks geometrically whatever its diameter. A hub's edges are spread over many tasks.
     """
     contract = partial(kernels.contract_edges, max_edges=EDGES_IN_MEMORY)
-    placed, steps = edges.toDF("a", "b").hint("rebalance", "a"), []
+    # Edges are sorted so that a task which runs again contracts the same ones together.
+    placed = edges.toDF("a", "b").hint("rebalance", "a").sortWithinPartitions("a", "b")
+    steps = []
     for step in count():
-        contracted = placed.mapInArrow(contract, "id long, root long")
-        roots = contracted.groupBy("id").agg(F.expr("sort_array(collect_set(root)) AS roots"))
-        roots, n_unsettled = materialize_counted(roots, F.expr("size(roots) > 1"))
+        contracted = placed.mapInArrow(contract, "id long, root long").groupBy("id")
+        roots = materialize(contracted.agg(F.expr("sort_array(collect_set(root)) AS roots")))
         steps.append(roots.selectExpr("id", "roots[0] AS component"))
-        if not n_unsettled:
-            break
         links = roots.selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b")
-        home = F.expr(f"greatest(xxhash64(a, {step}), xxhash64(b, {step}))")
-        placed = links.repartitionByRange(home, "a", "b").sortWithinPartitions(home)
+        if links.isEmpty():
+            break
+        order = [F.expr(f"greatest(xxhash64(a, {step}), xxhash64(b, {step}))"), "a", "b"]
+        placed = links.repartitionByRange(*order).sortWithinPartitions(*order)
 
-    labels = steps.pop()
-    for earlier in reversed(steps):
-        merged = lookup_join(earlier, labels.toDF("component", "merged"), ["component"], "left")
-        labels = merged.selectExpr("id", "coalesce(merged, component) AS component")
-    return labels
+    return reduce(lambda later, earlier: relabel(earlier, "component", later), reversed(steps))
 
 
 def label_components(records: DataFrame, edges: DataFrame, name: str = "cluster_id") -> DataFrame:
@@ -61,7 +65,7 @@ def label_components(records: DataFrame, edges: DataFrame, name: str = "cluster_
 def with_components(members: DataFrame) -> DataFrame:
     """Add ``component`` to block members, which have an ``id`` and their block's ``anchor``."""
     members = materialize(members)
-    return members.join(connected_components(members.where("id != anchor").select("id", "anchor")), "id")
+    return members.join(connected_components(anchor_edges(members)), "id")
 
 
 def split_by_size(members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -72,8 +76,8 @@ def split_by_size(members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     such steps, spread over the cluster, until what is left of them is small.
     """
     sizes = members.groupBy("component").count()
-    large, n_large = materialize_counted(sizes.where(f"count > {COMPONENT_ROWS}"))
-    if not n_large:
+    large = materialize(sizes.where(f"count > {COMPONENT_ROWS}"))
+    if large.isEmpty():
         return members, None
     small = lookup_join(members, large, ["component"], "left_anti")
     return small, materialize(lookup_join(members, large, ["component"], "left_semi"))

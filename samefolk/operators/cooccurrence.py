@@ -25,7 +25,10 @@ def shared_twice(
 
     In both, ``first`` is the smallest of those several.
     """
-    counted = with_group_figures(holdings, [*scope, item], holder, n_holders=F.count("*")).where("n_holders > 1")
+    counted = (
+        with_group_figures(holdings, [*scope, item], holder, n_holders=F.count("*"))
+        .where("n_holders > 1")
+    )
     counted = with_group_figures(materialize(counted), [*scope, holder], item, n_items=F.count("*"))
     counted = materialize(counted.where("n_items > 1"))
 
@@ -36,7 +39,9 @@ def shared_twice(
             .where(f"other_busy < {busy} OR other_busy = {busy} AND other < {corner}")
             .select(*scope, corner, "other", middle)
         )
-        sized = with_group_figures(paths, [*scope, corner, "other"], middle, n=F.count("*"), first=F.min(middle))
+        sized = with_group_figures(
+            paths, [*scope, corner, "other"], middle, n=F.count("*"), first=F.min(middle)
+        )
         return sized.where("n > 1").drop("n")
 
     return (
@@ -52,9 +57,14 @@ def items_held_together(
     by_items, by_holders = shared_twice(holdings, holder, item, scope)
     common = by_holders.drop("first")
     also = common.withColumnRenamed(item, "b")
-    witnesses = by_items.selectExpr(*scope, f"least({item}, other) AS a", f"greatest({item}, other) AS b", holder).union(
-        shuffle_join(common, also, [*scope, holder, "other"])
-        .where(f"{item} < b")
-        .selectExpr(*scope, item, "b", f"explode(array({holder}, other))")
+    witnesses = (
+        by_items.selectExpr(
+            *scope, f"least({item}, other) AS a", f"greatest({item}, other) AS b", holder
+        )
+        .union(
+            shuffle_join(common, also, [*scope, holder, "other"])
+            .where(f"{item} < b")
+            .selectExpr(*scope, item, "b", f"explode(array({holder}, other))")
+        )
     )
     return witnesses.groupBy(*scope, "a", "b").agg(F.count_distinct(holder).alias("n_holders"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -28,15 +27,21 @@ def columns_in(columns: Sequence[str], mask: int) -> list[str]:
 def _digest(columns: Sequence[str]) -> str:
     """SQL for a 64-bit hash of the values, null if any of them is."""
     names = list(map(quoted, columns))
-    return f"if({' OR '.join(f'{name} IS NULL' for name in names)}, NULL, xxhash64({', '.join(names)}))"
+    any_null = " OR ".join(f"{name} IS NULL" for name in names)
+    return f"if({any_null}, NULL, xxhash64({', '.join(names)}))"
 
 
-def distinct_keys(records: DataFrame, columns: Sequence[str], width: int, scope: Sequence[str] = ()) -> DataFrame:
+def distinct_keys(
+    records: DataFrame, columns: Sequence[str], width: int, scope: Sequence[str] = ()
+) -> DataFrame:
     """Per pass: the exact ``n_keyed`` records and a HyperLogLog estimate of their distinct keys."""
     passes = passes_of(len(columns), width)
-    digests = records.selectExpr(*scope, *[f"{_digest(columns_in(columns, m))} AS key{m}" for m in passes])
+    digests = records.selectExpr(
+        *scope, *[f"{_digest(columns_in(columns, m))} AS key{m}" for m in passes]
+    )
     figures = ", ".join(
-        f"struct(count(key{m}), hll_sketch_estimate(hll_sketch_agg(key{m}, {SKETCH_LOG_SIZE})))" for m in passes
+        f"struct(count(key{m}), hll_sketch_estimate(hll_sketch_agg(key{m}, {SKETCH_LOG_SIZE})))"
+        for m in passes
     )
     return (
         digests.groupBy(*scope)
@@ -46,7 +51,9 @@ def distinct_keys(records: DataFrame, columns: Sequence[str], width: int, scope:
     )
 
 
-def identity_sketches(records: DataFrame, columns: Sequence[str], scope: Sequence[str]) -> DataFrame:
+def identity_sketches(
+    records: DataFrame, columns: Sequence[str], scope: Sequence[str]
+) -> DataFrame:
     """One theta ``sketch`` per party: the smallest hashes of its distinct complete identities."""
     identities = records.select(*scope, "origin", block_key(columns).alias("identity")).dropna()
     sketch = F.theta_sketch_agg("identity", SKETCH_LOG_SIZE).alias("sketch")
@@ -130,6 +137,8 @@ def rule_costs(
         else:
             doubtful.append(mask)
     if doubtful:
-        costs.update({mask: int(n) for mask, n in pairs_per_pass(left, right, columns, doubtful).collect()})
+        costs.update(
+            {mask: int(n) for mask, n in pairs_per_pass(left, right, columns, doubtful).collect()}
+        )
     rows = [("+".join(columns_in(columns, mask)), pairs) for mask, pairs in costs.items()]
     return settings_table(left.sparkSession, rows, "rule_columns string, est_pairs long")

@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 
 from samefolk.config import MatchingConfig
 from samefolk.functions.compare import agreement_mask, sides
-from samefolk.functions.metrics import quality_metrics, ratio
-from samefolk.operators.blocking import passes_of
+from samefolk.functions.metrics import quality_metrics
 from samefolk.operators.buckets import assign, cross_dataset_statistics
 from samefolk.operators.pairs import score_pairs
 from samefolk.operators.partners import both_sides
-from samefolk.operators.patterns import agreement_patterns, collect_patterns, pairs_per_pass
-from samefolk.operators.prepare import phonetic_encode
-from samefolk.runtime.frames import add_up, prefixed, settings_table, union_all
-from samefolk.runtime.scratch import materialize_counted
+from samefolk.operators.patterns import agreement_patterns
+from samefolk.runtime.frames import add_up, for_each, prefixed, settings_table, union_all
+from samefolk.runtime.scratch import materialize
 from samefolk.runtime.skew import lookup_join, tiled_join
 
 LABEL = "entity_ref"
@@ -50,32 +48,38 @@ def count_true_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
 def true_patterns(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``agreement`` mask, the number of true pairs that have it."""
     left, right = _labelled(left), _labelled(right)
-    crowded, n_crowded = materialize_counted(
+    crowded = materialize(
         both_sides(left, right, [LABEL])
         .groupBy(LABEL)
         .agg(F.expr("double(count_if(is_left)) * count_if(NOT is_left) AS n"))
         .where(f"n > {PAIRS_PER_ENTITY}")
     )
     parts = []
-    if n_crowded:
+    if not crowded.isEmpty():
         inside = [lookup_join(side, crowded, [LABEL], "left_semi") for side in (left, right)]
         parts.append(agreement_patterns(*inside, columns, [LABEL]))
         left, right = [lookup_join(side, crowded, [LABEL], "left_anti") for side in (left, right)]
     pairs = prefixed(left, "left_", [LABEL]).join(prefixed(right, "right_", [LABEL]), LABEL)
-    parts.append(pairs.select(agreement_mask(*sides(columns)).alias("agreement"), F.lit(1).alias("n_pairs")))
+    parts.append(
+        pairs.select(agreement_mask(*sides(columns)).alias("agreement"), F.lit(1).alias("n_pairs"))
+    )
     return add_up(parts, ["agreement"])
 
 
 def label_assignments(assigned: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """Add ``is_true`` to assignments. It is null when either record has no label."""
     left_labels = left.selectExpr("id AS left_id", f"{LABEL} AS left_label")
-    right_labels = right.selectExpr("origin AS right_origin", "id AS right_id", f"{LABEL} AS right_label")
-    labelled = lookup_join(assigned.join(right_labels, ["right_origin", "right_id"]), left_labels, ["left_id"])
+    right_labels = right.selectExpr(
+        "origin AS right_origin", "id AS right_id", f"{LABEL} AS right_label"
+    )
+    labelled = lookup_join(
+        assigned.join(right_labels, ["right_origin", "right_id"]), left_labels, ["left_id"]
+    )
     return labelled.selectExpr(*assigned.columns, "left_label = right_label AS is_true")
 
 
 def confusion_counts(assigned: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """One row: true pairs, correct (``tp``), wrong (``fp``) and missed (``fn``) pairs, and buckets."""
+    """One row: true, correct (``tp``), wrong (``fp``) and missed (``fn``) pairs, and buckets."""
     buckets = label_assignments(assigned, left, right).groupBy("left_id").agg(
         F.count("*").alias("n_pairs"), F.count_if("is_true").alias("tp")
     )
@@ -97,7 +101,9 @@ def evaluate_by_origin(
     """Spread and quality for each right origin, as text, and for ``all`` together."""
 
     def also_overall(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("right_origin", F.expr("explode(array(string(right_origin), 'all'))"))
+        return rows.withColumn(
+            "right_origin", F.expr("explode(array(string(right_origin), 'all'))")
+        )
 
     labelled = also_overall(label_assignments(assigned, left, right))
     spread = cross_dataset_statistics(labelled, n_columns, F.count_if("is_true").alias("tp"))
@@ -124,25 +130,20 @@ def compare_presets(
     if any(replace(config, **limits) != loosest for config in presets.values()):
         raise ValueError("presets may differ in threshold and min_columns only")
 
-    found = label_assignments(assign(left, right, columns, loosest), left, right).groupBy(
-        "matching_columns"
-    ).agg(F.count("*").alias("n_pairs"), F.count_if("is_true").alias("tp"))
-    truth = add_up([count_true_pairs(left, right).select("ground_truth")])
-    settings = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("preset"),
-                F.lit(float(config.threshold)).alias("threshold"),
-                F.lit(config.min_columns).alias("min_columns"),
-                F.lit(scores[name]).alias("min_score"),
-            )
-            for name, config in presets.items()
-        ]
+    found = (
+        label_assignments(assign(left, right, columns, loosest), left, right)
+        .groupBy("matching_columns")
+        .agg(F.count("*").alias("n_pairs"), F.count_if("is_true").alias("tp"))
     )
+    truth = add_up([count_true_pairs(left, right).select("ground_truth")])
+    settings = [(name, c.threshold, c.min_columns, scores[name]) for name, c in presets.items()]
     preset = ["preset", "threshold", "min_columns"]
     counted = (
-        union_all([found, truth])
-        .select("*", F.inline(settings))
+        for_each(
+            union_all([found, truth]),
+            settings,
+            "preset string, threshold double, min_columns int, min_score int",
+        )
         .where("ground_truth IS NOT NULL OR matching_columns >= min_score")
         .select(*preset, "n_pairs", "tp", "ground_truth")
     )
@@ -161,7 +162,9 @@ def explain_errors(
     ``left`` and ``right`` must hold the values that were compared.
     """
     pair = ["left_id", "right_origin", "right_id"]
-    truth = score_pairs(ground_truth(left, right), columns).selectExpr(*pair, "matching_columns AS true_score")
+    truth = score_pairs(ground_truth(left, right), columns).selectExpr(
+        *pair, "matching_columns AS true_score"
+    )
     kind = f"""CASE WHEN true_score < {min_score} THEN 'below_threshold'
                     WHEN true_score IS NOT NULL THEN 'outscored'
                     WHEN is_true IS NULL THEN 'unlabelled'
@@ -172,71 +175,3 @@ def explain_errors(
         .where("matching_columns IS NULL OR true_score IS NULL")
         .selectExpr(*pair, kind, "coalesce(matching_columns, true_score) AS matching_columns")
     )
-
-
-def sweep_thresholds(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The quality of accepting all pairs from each score upwards, without and with Soundex."""
-    n_columns = len(columns)
-    setting = ["phonetic", "min_columns"]
-    grid = [(phonetic, n) for phonetic in (False, True) for n in range(1, n_columns + 1)]
-    parts = [settings_table(left.sparkSession, grid, "phonetic boolean, min_columns int")]
-    reached = "if(bit_count(agreement) >= min_columns, n_pairs, 0)"
-    for phonetic in (False, True):
-        both = [phonetic_encode(side, columns if phonetic else []) for side in (left, right)]
-        each = ["*", f"{phonetic} AS phonetic", f"explode(sequence(1, {n_columns})) AS min_columns"]
-        every, true = agreement_patterns(*both, columns), true_patterns(*both, columns)
-        parts += [
-            every.selectExpr(*each).selectExpr(*setting, f"{reached} AS found"),
-            true.selectExpr(*each).selectExpr(*setting, f"{reached} AS correct", "n_pairs AS truth"),
-        ]
-    return add_up(parts, setting).select(
-        *setting,
-        F.expr("bigint(found) AS n_pairs"),
-        F.expr("bigint(correct) AS tp"),
-        *quality_metrics("correct", "found", "truth"),
-    )
-
-
-def pass_quality(left: DataFrame, right: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
-    """What each pass costs in candidate pairs, and how many true pairs it finds, alone or not."""
-    passes = passes_of(len(columns), width)
-    masks = f"array({', '.join(map(str, passes))})"
-    each = ["*", f"posexplode({masks}) AS (pass_id, mask)"]
-    costs = pairs_per_pass(left, right, columns, [0, *passes]).selectExpr(*each).selectExpr(
-        "pass_id", "if(pass_mask = mask, n_pairs, 0) AS found", "if(pass_mask = 0, n_pairs, 0) AS total"
-    )
-    gains = true_patterns(left, right, columns).selectExpr(*each).selectExpr(
-        "pass_id",
-        "if(agreement & mask = mask, n_pairs, 0) AS correct",
-        f"if(filter({masks}, m -> agreement & m = m) = array(mask), n_pairs, 0) AS unshared",
-        "n_pairs AS truth",
-    )
-    numbers = settings_table(left.sparkSession, [[i] for i in range(len(passes))], "pass_id int")
-    return add_up([numbers, costs, gains], ["pass_id"]).select(
-        "pass_id",
-        F.expr("bigint(found) AS n_candidates"),
-        F.expr("bigint(correct) AS n_true"),
-        F.expr("bigint(unshared) AS n_only_here"),
-        ratio("correct", "found").alias("pair_quality"),
-        ratio("correct", "truth").alias("pair_completeness"),
-        ratio("found", "total").alias("compared_share"),
-    )
-
-
-def rank_passes(left: DataFrame, right: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
-    """Order the passes greedily by the true pairs that each adds to those before it."""
-    unfound = collect_patterns(true_patterns(left, right, columns))
-    total = sum(unfound.values())
-    unpicked = dict(enumerate(passes_of(len(columns), width)))
-    picks = []
-    while unpicked:
-        gains = {
-            pass_id: sum(n for agreement, n in unfound.items() if agreement & mask == mask)
-            for pass_id, mask in unpicked.items()
-        }
-        best = max(gains, key=gains.get)
-        mask = unpicked.pop(best)
-        unfound = {agreement: n for agreement, n in unfound.items() if agreement & mask != mask}
-        recall = (total - sum(unfound.values())) / total if total else 0.0
-        picks.append((len(picks) + 1, best, gains[best], recall))
-    return settings_table(left.sparkSession, picks, "pick_no int, pass_id int, new_pairs long, recall double")

@@ -14,7 +14,10 @@ from samefolk.runtime.skew import first_rows
 
 
 def unmatched(
-    records: DataFrame, columns: Sequence[str], scope: Sequence[str] = (), width: int = DEFAULT_WIDTH
+    records: DataFrame,
+    columns: Sequence[str],
+    scope: Sequence[str] = (),
+    width: int = DEFAULT_WIDTH,
 ) -> DataFrame:
     """The records that match no other party's, with the ``reason``."""
     record = ["id", *scope, "origin"]
@@ -52,7 +55,10 @@ def party_overlap(records: DataFrame, index: DataFrame, scope: Sequence[str]) ->
 
 
 def block_size_profile(
-    records: DataFrame, columns: Sequence[str], scope: Sequence[str] = (), width: int = DEFAULT_WIDTH
+    records: DataFrame,
+    columns: Sequence[str],
+    scope: Sequence[str] = (),
+    width: int = DEFAULT_WIDTH,
 ) -> DataFrame:
     """Per pass: records without a key, blocks, their members, and the pairs that they imply."""
     blocks = (
@@ -72,7 +78,9 @@ def block_size_profile(
     )
     last_pass = len(passes_of(len(columns), width)) - 1
     everyone = records.groupBy(*scope).count()
-    everyone = everyone.selectExpr(*scope, f"explode(sequence(0, {last_pass})) AS pass_id", "count AS n_unkeyed")
+    everyone = everyone.selectExpr(
+        *scope, f"explode(sequence(0, {last_pass})) AS pass_id", "count AS n_unkeyed"
+    )
     return add_up([everyone, sums], [*scope, "pass_id"])
 
 
@@ -88,7 +96,10 @@ def largest_blocks(keyed: DataFrame, scope: Sequence[str], n: int) -> DataFrame:
 
 
 def key_collisions(
-    records: DataFrame, columns: Sequence[str], scope: Sequence[str] = (), width: int = DEFAULT_WIDTH
+    records: DataFrame,
+    columns: Sequence[str],
+    scope: Sequence[str] = (),
+    width: int = DEFAULT_WIDTH,
 ) -> DataFrame:
     """The records that meet another party under ``compat`` keys but not under strict ones."""
     record = ["id", *scope, "origin"]
@@ -101,4 +112,6 @@ def key_collisions(
         .groupBy(*record)
         .agg(F.expr("sort_array(collect_list(pass_id)) AS pass_ids"))
     )
-    return colliding.join(records.select(*record, F.bit_count(null_mask(columns)).alias("n_null")), record)
+    return colliding.join(
+        records.select(*record, F.bit_count(null_mask(columns)).alias("n_null")), record
+    )

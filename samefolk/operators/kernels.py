@@ -22,7 +22,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _OUTPUT_BATCH_ROWS = 10_000
 
 
-def as_column(kernel: Callable[..., pa.Array], column: Column | str, result_type: str, **settings) -> Column:
+def as_column(
+    kernel: Callable[..., pa.Array], column: Column | str, result_type: str, **settings
+) -> Column:
     """Apply a function of one Arrow array and fixed ``settings`` to a column, batch by batch."""
     return arrow_udf(lambda values: kernel(values, **settings), result_type)(column)
 
@@ -41,7 +43,7 @@ def _smallest_connected(edges: pa.Table) -> pa.RecordBatch:
 
 
 def contract_edges(batches: Iterator[pa.RecordBatch], max_edges: int) -> Iterator[pa.RecordBatch]:
-    """For each run of ``max_edges`` edges, map its nodes to the smallest node it connects them to."""
+    """Within each run of ``max_edges`` edges, map every node to the smallest connected to it."""
     held, n_held = [], 0
     for batch in batches:
         for start in range(0, batch.num_rows, max_edges):
@@ -55,10 +57,16 @@ def contract_edges(batches: Iterator[pa.RecordBatch], max_edges: int) -> Iterato
 
 
 def solve_components(
-    batches: Iterator[pa.RecordBatch], solve: Callable[[list[tuple]], Iterable[tuple]], schema: pa.Schema
+    batches: Iterator[pa.RecordBatch],
+    solve: Callable[[list[tuple]], Iterable[tuple]],
+    schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
     """Run ``solve`` on one component after another. The first column names the component."""
-    rows = (row for batch in batches for row in zip(*(c.to_numpy(False).tolist() for c in batch.columns)))
+    rows = (
+        row
+        for batch in batches
+        for row in zip(*(c.to_numpy(False).tolist() for c in batch.columns))
+    )
     results = (
         result
         for _, component in groupby(rows, itemgetter(0))
@@ -80,7 +88,7 @@ def pick_centres(members: list[tuple]) -> Iterator[tuple]:
 
 
 def walk_from_frontier(members: list[tuple]) -> Iterator[tuple]:
-    """From sorted ``(source, is_reached, id, *block)`` rows, give further ids their hops and source."""
+    """From sorted ``(source, is_reached, id, *block)`` rows, give other ids hops and source."""
     blocks_of, unentered, frontier = defaultdict(list), defaultdict(list), {}
     for source, is_reached, record, *block in members:
         blocks_of[record].append(tuple(block))
@@ -100,7 +108,7 @@ def walk_from_frontier(members: list[tuple]) -> Iterator[tuple]:
 
 
 def pair_best_first(members: list[tuple]) -> Iterator[tuple]:
-    """From sorted ``(origin, -score, is_left, id, *block)`` rows, pair greedily within each origin."""
+    """From sorted ``(origin, -score, is_left, id, *block)`` rows, pair greedily per origin."""
     taken, waiting = set(), defaultdict(deque)
     for (origin, minus_score, is_left, record), rows in groupby(members, itemgetter(0, 1, 2, 3)):
         if (origin, record) in taken:
@@ -119,7 +127,9 @@ def pair_best_first(members: list[tuple]) -> Iterator[tuple]:
 
 def _augment(free: list[int], doors: dict, rooms: dict, holder: dict) -> tuple[set, set]:
     """Search once from every free left record, re-pairing along each path to a free right one."""
-    waiting = {block: sorted(rights, key=lambda r: r not in holder) for block, rights in rooms.items()}
+    waiting = {
+        block: sorted(rights, key=lambda r: r not in holder) for block, rights in rooms.items()
+    }
     lefts, rights = set(free), set()
     for start in free:
         path = [(start, None)]
@@ -208,7 +218,9 @@ def quadratic_forms(vectors: pa.Array, matrix: np.ndarray) -> pa.Array:
     return pa.array(((rows @ matrix) * rows).sum(axis=1).round(9))
 
 
-def logistic_sums(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+def logistic_sums(
+    batches: Iterator[pa.RecordBatch], weights: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """A task's share of the information matrix and the gradient of several logistic models.
 
     Rows hold a bit mask of the models that may use them, the label, and the features. The sums

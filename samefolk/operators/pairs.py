@@ -28,7 +28,9 @@ def score_pairs(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def filter_pairs(pairs: DataFrame, threshold: float, min_columns: int) -> DataFrame:
     """The scored pairs that reach both the threshold and the minimum of equal columns."""
-    return pairs.where((F.col("similarity") >= threshold) & (F.col("matching_columns") >= min_columns))
+    return pairs.where(
+        (F.col("similarity") >= threshold) & (F.col("matching_columns") >= min_columns)
+    )
 
 
 def in_first_pass(joined: DataFrame, columns: Sequence[str], passes: Sequence[int]) -> DataFrame:
@@ -47,7 +49,7 @@ def in_first_pass(joined: DataFrame, columns: Sequence[str], passes: Sequence[in
 def pass_join(
     left: DataFrame, right: DataFrame, columns: Sequence[str], passes: Sequence[int]
 ) -> DataFrame:
-    """The pairs that agree on all columns of some pass, each once, with their ``agreement`` mask."""
+    """The pairs that agree on all columns of some pass, each once, with their ``agreement``."""
     joined = tiled_join(
         prefixed(expand_passes(left, columns, passes), "left_", BLOCK),
         prefixed(expand_passes(right, columns, passes), "right_", BLOCK),
@@ -57,7 +59,10 @@ def pass_join(
 
 
 def cross_origin_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], origins: str = "left_origin != right_origin"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    origins: str = "left_origin != right_origin",
 ) -> DataFrame:
     """The pairs with equal ``keys`` whose origins meet the condition ``origins``.
 
@@ -85,7 +90,7 @@ def exchanged_join(
     exchanged: tuple[str, str],
     min_score: int,
 ) -> DataFrame:
-    """The pairs that qualify, and score higher, once two of the right record's values swap places."""
+    """The pairs that qualify, and score higher, once two right values swap places."""
     first, second = exchanged
     swap = {first: second, second: first}
     # A score can only rise if one of the two columns agrees after the exchange.
@@ -93,9 +98,10 @@ def exchanged_join(
     passes = [mask for mask in passes_of(len(columns), min_score) if mask & either]
     pairs = pass_join(left, right.toDF(*[swap.get(c, c) for c in right.columns]), columns, passes)
     as_entered = matching_columns(sides(columns)[0], [f"right_{swap.get(c, c)}" for c in columns])
-    return pairs.withColumns(
-        {"plain_score": as_entered, "swapped_score": F.bit_count("agreement")}
-    ).where("swapped_score > plain_score")
+    return (
+        pairs.withColumns({"plain_score": as_entered, "swapped_score": F.bit_count("agreement")})
+        .where("swapped_score > plain_score")
+    )
 
 
 def fetch_pairs(listed: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
@@ -133,26 +139,25 @@ def weigh_by_rarity(pairs: DataFrame, population: DataFrame, columns: Sequence[s
 def neighbourhood_pairs(
     records: DataFrame, order: Sequence[Column | str], reach: int, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """The pairs that stand 1 to ``reach`` ``places_apart`` in a total order; the earlier is left."""
-    placed = with_position(records, scope, order)
+    """The pairs that are 1 to ``reach`` ``places_apart`` in a total order; the earlier is left."""
     # Each stretch of the order also gets the first records of the next, to look ahead into.
     length = 256 * reach
-    stretches = placed.selectExpr(
-        "*", f"explode(array_distinct(array(position DIV {length}, (position - {reach}) DIV {length}))) AS stretch"
+    own, behind = f"position DIV {length}", f"(position - {reach}) DIV {length}"
+    names = [name for name in records.columns if name not in scope]
+    stretches = with_position(records, scope, order).selectExpr(
+        *scope,
+        "position",
+        f"explode(array_distinct(array({own}, {behind}))) AS stretch",
+        f"struct({', '.join(map(quoted, names))}) AS record",
     )
-    values = [quoted(c) for c in records.columns if c not in scope]
-    ahead = Window.partitionBy(*scope, "stretch").orderBy("position")
+    ahead = Window.partitionBy("stretch", *scope).orderBy("position")
     later = F.array(*[F.lead("record", n).over(ahead) for n in range(1, reach + 1)])
+    left_names, right_names = sides(names)
     return (
-        stretches.withColumn("record", F.struct(*values))
-        .withColumn("later", later)
-        .where(f"stretch = position DIV {length}")
+        stretches.withColumn("later", later)
+        .where(f"stretch = {own}")
         .selectExpr(*scope, "record", "posexplode(later) AS (gap, neighbour)")
         .where("neighbour IS NOT NULL")
-        .selectExpr(
-            *scope,
-            "gap + 1 AS places_apart",
-            *[f"record.{quoted(c)} AS {quoted('left_' + c)}" for c in records.columns if c not in scope],
-            *[f"neighbour.{quoted(c)} AS {quoted('right_' + c)}" for c in records.columns if c not in scope],
-        )
+        .selectExpr(*scope, "gap + 1", "record.*", "neighbour.*")
+        .toDF(*scope, "places_apart", *left_names, *right_names)
     )

@@ -29,7 +29,9 @@ def qualifying_keys(records: DataFrame, columns: Sequence[str], min_score: int)
 def both_sides(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``columns`` of both sides in one table, told apart by ``is_left``."""
     names = list(map(quoted, columns))
-    return left.selectExpr("true AS is_left", *names).union(right.selectExpr("false AS is_left", *names))
+    return left.selectExpr("true AS is_left", *names).union(
+        right.selectExpr("false AS is_left", *names)
+    )
 
 
 def key_holders(keyed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,7 +69,9 @@ def summarize_hits(hits: DataFrame, by: Sequence[str], n_columns: int, min_score
     widths = range(n_columns, min_score - 1, -1)
 
     def at_widest(aggregate: str, value: str) -> str:
-        return f"coalesce({', '.join(f'{aggregate}(if(width = {w}, {value}, NULL))' for w in widths)})"
+        return (
+            f"coalesce({', '.join(f'{aggregate}(if(width = {w}, {value}, NULL))' for w in widths)})"
+        )
 
     return (
         hits.withColumn("width", F.bit_count("pass_mask"))
@@ -82,18 +86,28 @@ def summarize_hits(hits: DataFrame, by: Sequence[str], n_columns: int, min_score
     )
 
 
+def partner_hits(
+    records: DataFrame, candidates: DataFrame, columns: Sequence[str], min_score: int
+) -> DataFrame:
+    """Each key that a record shares with ``candidates``: its first holder and their number."""
+    both = both_sides(candidates, records, ["origin", "id", *columns])
+    return (
+        with_group_figures(
+            qualifying_keys(both, columns, min_score).selectExpr(*KEY, "is_left", "origin", "id"),
+            KEY,
+            partner_id=F.expr("min(if(is_left, id, NULL))"),
+            n_holders=F.expr("sum(int(is_left))"),
+        )
+        .where("NOT is_left AND n_holders > 0")
+    )
+
+
 def partner_summary(
     records: DataFrame, candidates: DataFrame, columns: Sequence[str], min_score: int
 ) -> DataFrame:
     """``summarize_hits`` for each record that has a partner among ``candidates``."""
-    keyed = qualifying_keys(both_sides(candidates, records, ["origin", "id", *columns]), columns, min_score)
-    hits = with_group_figures(
-        keyed.selectExpr(*KEY, "is_left", "origin", "id"),
-        KEY,
-        partner_id=F.expr("min(if(is_left, id, NULL))"),
-        n_holders=F.expr("sum(int(is_left))"),
-    ).where("NOT is_left AND n_holders > 0")
-    return summarize_hits(hits, ["origin", "id"], len(columns), min_score)
+    hits = partner_hits(records, candidates, columns, min_score)
+    return summarize_hits(hits, ["id", "origin"], len(columns), min_score)
 
 
 def _own_keys(
@@ -126,7 +140,9 @@ def earlier_duplicates(
         .where("first_id < id")
         .groupBy("id")
         .agg(F.expr("min(struct(first_id, -bit_count(pass_mask) AS score)) AS earliest"))
-        .selectExpr("id", "earliest.first_id AS duplicate_of", "-earliest.score AS matching_columns")
+        .selectExpr(
+            "id", "earliest.first_id AS duplicate_of", "-earliest.score AS matching_columns"
+        )
     )
 
 

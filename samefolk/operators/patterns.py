@@ -50,11 +50,15 @@ def agreement_patterns(
         at_least.selectExpr("*", "explode(sequence(0, pass_mask)) AS agreement")
         .where("agreement & pass_mask = agreement")
         .groupBy(*(["origin"] if by_origin else []), "agreement")
-        .agg(F.expr("sum(if(bit_count(pass_mask ^ agreement) & 1 = 0, n_pairs, -n_pairs)) AS n_pairs"))
+        .agg(
+            F.expr(
+                "sum(if(bit_count(pass_mask ^ agreement) & 1 = 0, n_pairs, -n_pairs)) AS n_pairs"
+            )
+        )
         .where("n_pairs > 0")
     )
 
 
 def collect_patterns(patterns: DataFrame) -> dict[int, int]:
-    """The pair counts by agreement mask: one number per set of columns, whatever the data's size."""
+    """The pair counts by agreement mask: one number per set of columns, at any scale."""
     return {row["agreement"]: int(row["n_pairs"]) for row in patterns.collect()}

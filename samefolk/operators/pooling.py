@@ -1,4 +1,4 @@
-"""Match and merge: groups pool their members' values and are matched again, until nothing merges."""
+"""Match and merge: groups pool their members' values and match again, until nothing merges."""
 
 from __future__ import annotations
 
@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefolk.functions.keys import masked_key
-from samefolk.operators.blocking import BLOCK, anchor_blocks, passes_of
+from samefolk.operators.blocking import anchor_blocks, anchor_edges, passes_of
 from samefolk.operators.clustering import transitive_clusters
-from samefolk.operators.components import connected_components
-from samefolk.runtime.frames import quoted
-from samefolk.runtime.scratch import materialize, materialize_counted
+from samefolk.operators.components import connected_components, relabel
+from samefolk.runtime.frames import for_each, quoted
+from samefolk.runtime.scratch import materialize
 from samefolk.runtime.skew import first_rows, lookup_join, shuffle_join
 
 # A group with more combinations of values than this is matched value by value instead.
@@ -23,62 +23,74 @@ _VALUE = ("slot", "value")
 
 def _combination_edges(pools: DataFrame, n_columns: int, min_shared: int) -> DataFrame:
     """Link groups by keying each under every combination of its values in every pass."""
-    slots = [f"v{slot}" for slot in range(n_columns)]
-    sets = pools.groupBy("id").agg(
-        *[F.expr(f"collect_list(if(slot = {slot}, value, NULL)) AS {name}") for slot, name in enumerate(slots)]
-    )
-    keyed = materialize(sets).select("*", F.posexplode(F.lit(passes_of(n_columns, min_shared))).alias("pass_id", "mask"))
-    for slot, name in enumerate(slots):
-        keyed = keyed.withColumn(name, F.expr(f"explode(if(mask & {1 << slot} = 0, array(NULL), {name}))"))
-    members = anchor_blocks(keyed.select("id", BLOCK[0], masked_key(slots, "mask").alias(BLOCK[1])))
-    return members.where("id != anchor").select("id", "anchor")
-
+    names = [f"v{slot}" for slot in range(n_columns)]
+    lists = [F.expr(f"collect_list(if(slot = {i}, value, NULL)) AS v{i}") for i in range(n_columns)]
+    passes = enumerate(passes_of(n_columns, min_shared))
+    keyed = for_each(materialize(pools.groupBy("id").agg(*lists)), passes, "pass_id int, mask int")
+    for slot, name in enumerate(names):
+        choices = F.expr(f"if(mask & {1 << slot} = 0, array(NULL), {name})")
+        keyed = keyed.withColumn(name, F.explode(choices))
+    return anchor_edges(anchor_blocks(keyed.withColumn("block_key", masked_key(names, "mask"))))
 
-def _value_edges(pools: DataFrame, wide: DataFrame, sizes: DataFrame, n_columns: int, min_shared: int) -> DataFrame:
-    """Link wide groups to all others by their single values.
 
-    A partner shares a value in one of any ``n_columns - min_shared + 1`` columns, so candidates
-    come from that many of the group's least common columns. Each candidate pair is then checked
-    from the side with fewer values.
-    """
+def _candidates(pools: DataFrame, wide: DataFrame, n_probed: int) -> DataFrame:
+    """Each wide group with every ``other`` that shares a value in its least common columns."""
     own = lookup_join(pools, wide, ["id"], "left_semi")
-    loads = own.join(pools.groupBy(*_VALUE).count(), list(_VALUE)).groupBy("id", "slot").sum("count")
-    rarest = first_rows(loads, ["id"], ["sum(count)", "slot"], n_columns - min_shared + 1, "place")
+    holders = pools.groupBy(*_VALUE).count()
+    loads = own.join(holders, list(_VALUE)).groupBy("id", "slot").agg(F.sum("count").alias("load"))
+    rarest = first_rows(loads, ["id"], ["load", "slot"], n_probed, "place")
     probes = lookup_join(own, rarest, ["id", "slot"], "left_semi")
-    candidates = shuffle_join(pools.withColumnRenamed("id", "other"), probes, _VALUE).where("id != other")
-    candidates = lookup_join(candidates.select("id", "other").distinct(), sizes.select("id", "n_values"), ["id"])
-    oriented = lookup_join(candidates, sizes.selectExpr("id AS other", "n_values AS n_other"), ["other"]).selectExpr(
+    met = shuffle_join(pools.withColumnRenamed("id", "other"), probes, _VALUE)
+    return met.where("id != other").select("id", "other").distinct()
+
+
+def _confirmed(
+    candidates: DataFrame, pools: DataFrame, sizes: DataFrame, min_shared: int
+) -> DataFrame:
+    """The candidates that share values in enough columns, checked from the smaller pool."""
+    sized = lookup_join(candidates, sizes.select("id", "n_values"), ["id"])
+    sized = lookup_join(sized, sizes.selectExpr("id AS other", "n_values AS n_other"), ["other"])
+    oriented = sized.selectExpr(
         "if(n_values < n_other, id, other) AS id", "if(n_values < n_other, other, id) AS larger"
     )
     offered = shuffle_join(oriented, pools, ["id"])
-    shared = shuffle_join(offered, pools.withColumnRenamed("id", "larger"), ["larger", *_VALUE], "left_semi")
-    counted = shared.groupBy("id", "larger").agg(F.expr("bit_count(bit_or(shiftleft(1, slot))) AS n"))
-    return counted.where(f"n >= {min_shared}").select("id", "larger")
+    held = pools.withColumnRenamed("id", "larger")
+    return (
+        shuffle_join(offered, held, ["larger", *_VALUE], "left_semi")
+        .groupBy("id", "larger")
+        .agg(F.expr("bit_count(bit_or(shiftleft(1, slot))) AS n_shared"))
+        .where(f"n_shared >= {min_shared}")
+        .select("id", "larger")
+    )
 
 
 def _pool_edges(pools: DataFrame, n_columns: int, min_shared: int) -> DataFrame:
     """Edges that connect the groups whose pools share values in ``min_shared`` columns."""
-    combinations = " * ".join(f"greatest(count_if(slot = {slot}), 1D)" for slot in range(n_columns))
-    sizes = pools.groupBy("id").agg(F.count("*").alias("n_values"), F.expr(f"{combinations} AS n"))
-    wide, n_wide = materialize_counted(sizes.where(f"n > {MAX_COMBINATIONS}").select("id"))
-    if not n_wide:
+    product = " * ".join(f"greatest(count_if(slot = {slot}), 1D)" for slot in range(n_columns))
+    sizes = pools.groupBy("id").agg(F.count("*").alias("n_values"), F.expr(f"{product} AS product"))
+    wide = materialize(sizes.where(f"product > {MAX_COMBINATIONS}").select("id"))
+    if wide.isEmpty():
         return _combination_edges(pools, n_columns, min_shared)
-    narrow = _combination_edges(lookup_join(pools, wide, ["id"], "left_anti"), n_columns, min_shared)
-    return narrow.union(_value_edges(pools, wide, sizes, n_columns, min_shared))
+    narrow = lookup_join(pools, wide, ["id"], "left_anti")
+    # A partner misses at most n_columns - min_shared columns, so one of any more must be shared.
+    candidates = _candidates(pools, wide, n_columns - min_shared + 1)
+    of_wide = _confirmed(candidates, pools, sizes, min_shared)
+    return _combination_edges(narrow, n_columns, min_shared).union(of_wide)
 
 
 def merge_closure(records: DataFrame, columns: Sequence[str], min_shared: int) -> DataFrame:
     """Add ``cluster_id``: the smallest id of the group that a record ends up in."""
     grouped = materialize(transitive_clusters(records, columns, min_shared))
+    grown = grouped.where("id != cluster_id").selectExpr("cluster_id AS id")
+    each_value = F.posexplode(F.array(*map(quoted, columns))).alias(*_VALUE)
     while True:
-        values = F.posexplode(F.array(*map(quoted, columns))).alias(*_VALUE)
-        pools = grouped.select(F.col("cluster_id").alias("id"), values).dropna().distinct()
-        # A value that no second group holds can't link anything.
-        shared = pools.groupBy(*_VALUE).count().where("count > 1")
-        pools = materialize(shuffle_join(pools, shared, _VALUE, "left_semi"))
-        edges, n_edges = materialize_counted(_pool_edges(pools, len(columns), min_shared))
-        if not n_edges:
+        # Any new link involves a group that has just grown, so only the values of those matter.
+        values = grouped.select(F.expr("cluster_id AS id"), each_value).dropna()
+        fresh = lookup_join(values, grown.distinct(), ["id"], "left_semi").select(*_VALUE)
+        pools = lookup_join(values, materialize(fresh.distinct()), _VALUE, "left_semi").distinct()
+        edges = materialize(_pool_edges(materialize(pools), len(columns), min_shared))
+        if edges.isEmpty():
             return grouped
-        merges = connected_components(edges).toDF("cluster_id", "merged")
-        merged = lookup_join(grouped, merges, ["cluster_id"], "left")
-        grouped = materialize(merged.withColumn("cluster_id", F.coalesce("merged", "cluster_id")).drop("merged"))
+        merges = connected_components(edges)
+        grouped = materialize(relabel(grouped, "cluster_id", merges))
+        grown = merges.selectExpr("component AS id")

@@ -31,7 +31,9 @@ def select_match_columns(
 
 def standardize_schema(table: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Keep the columns that ``mapping`` names, as text under their new names."""
-    return table.selectExpr(*[f"string({quoted(old)}) AS {quoted(new)}" for old, new in mapping.items()])
+    return table.selectExpr(
+        *[f"string({quoted(old)}) AS {quoted(new)}" for old, new in mapping.items()]
+    )
 
 
 def assign_ids(table: DataFrame) -> DataFrame:
@@ -89,5 +91,9 @@ def linkage_match_values(
     """
     slots = attribute_slots(linkages, attributes).where(f"size(slots) = {n_columns}")
     values = f"array({', '.join(map(quoted, attributes))})"
-    picked = [f"get({values}, slots[{i}]) AS {c}" for i, c in enumerate(positional_names(n_columns))]
-    return lookup_join(records, slots, ["linkage_id"]).selectExpr("linkage_id", "origin", "id", *picked)
+    picked = [
+        f"get({values}, slots[{i}]) AS {c}" for i, c in enumerate(positional_names(n_columns))
+    ]
+    return lookup_join(records, slots, ["linkage_id"]).selectExpr(
+        "linkage_id", "origin", "id", *picked
+    )

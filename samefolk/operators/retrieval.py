@@ -109,7 +109,9 @@ def requested_members(
         .groupBy("id", "origin", *scope)
         .agg(F.collect_set("origins").alias("met"))
     )
-    asked = lookup_join(records, requests.select("request_id", *scope, "left_party", "right_parties"), scope)
+    asked = lookup_join(
+        records, requests.select("request_id", *scope, "left_party", "right_parties"), scope
+    )
     members = asked.where(
         "exists(met, o -> array_contains(o, left_party) AND arrays_overlap(o, right_parties))"
     ).selectExpr(
@@ -126,7 +128,7 @@ def requested_members(
 
 
 def shared_with_all(keyed: DataFrame, requests: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """The left party's records that match every right party, with their smallest ``partner_ids``."""
+    """The requester's records that match every right party, with the smallest ``partner_ids``."""
     record = ["id", "left_party", *scope]
     partners = (
         other_origin_holders(keyed.selectExpr(*scope, *BLOCK, "origin", "id"), [*scope, *BLOCK])
@@ -134,10 +136,14 @@ def shared_with_all(keyed: DataFrame, requests: DataFrame, scope: Sequence[str])
         .groupBy(*record, "partner_origin")
         .agg(F.min("partner_id").alias("partner_id"))
         .groupBy(*record)
-        .agg(F.expr("map_from_entries(collect_list(struct(partner_origin, partner_id))) AS partners"))
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(partner_origin, partner_id))) AS partners")
+        )
     )
     return (
         lookup_join(partners, requests.where("size(right_parties) > 0"), [*scope, "left_party"])
         .where("size(array_except(right_parties, map_keys(partners))) = 0")
-        .selectExpr("request_id", "id", "transform(right_parties, party -> partners[party]) AS partner_ids")
+        .selectExpr(
+            "request_id", "id", "transform(right_parties, party -> partners[party]) AS partner_ids"
+        )
     )

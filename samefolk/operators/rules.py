@@ -50,11 +50,11 @@ class Watchlist:
         self, entries: DataFrame, columns: Sequence[str], alias_column: str, min_score: int
     ) -> None:
         self._columns, self._alias_column, self._min_score = columns, alias_column, min_score
-        names = f"array_union(array({alias_column}), transform(coalesce(aliases, array()), a -> lower(a)))"
+        aliases = F.expr("transform(coalesce(aliases, array()), name -> lower(name))")
         variants = (
             self._lowered(entries)
             .withColumn("own_name", F.col(alias_column))
-            .withColumn(alias_column, F.explode(F.expr(names)))
+            .withColumn(alias_column, F.explode(F.array_union(F.array(alias_column), aliases)))
         )
         keyed = key_records(variants, columns, min_score).drop("aliases", "pass_mask")
         self._keyed = materialize(prefixed(keyed, "entry_", ["entry_id", *BLOCK]))
@@ -70,12 +70,10 @@ class Watchlist:
         keyed = key_records(self._lowered(records), self._columns, self._min_score)
         score = matching_columns(self._columns, [f"entry_{name}" for name in self._columns])
         name = self._alias_column
+        by_alias = F.expr(f"({name} = entry_{name} AND NOT {name} <=> entry_own_name) IS TRUE")
         return (
             lookup_join(keyed, self._keyed, BLOCK)
             .where(condition)
             .groupBy(*by, "entry_id")
-            .agg(
-                F.max(score).alias("matching_columns"),
-                F.expr(f"count_if({name} = entry_{name} AND NOT {name} <=> entry_own_name) > 0 AS by_alias"),
-            )
+            .agg(F.max(score).alias("matching_columns"), F.bool_or(by_alias).alias("by_alias"))
         )

@@ -37,7 +37,7 @@ def _with_signatures(values: DataFrame) -> DataFrame:
 
 
 def _close_values(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column ``slot`` and left ``value``: hashes of the ``close`` right values, and their rows."""
+    """Per column ``slot`` and left ``value``: the ``close`` right values' hashes and rows."""
     values = materialize(
         both_sides(left, right, columns)
         .select("is_left", F.posexplode(F.array(*map(quoted, columns))).alias("slot", "value"))
@@ -59,7 +59,9 @@ def _close_values(left: DataFrame, right: DataFrame, columns: Sequence[str]) ->
     )
 
 
-def typo_join(left: DataFrame, right: DataFrame, columns: Sequence[str], min_close: int) -> DataFrame:
+def typo_join(
+    left: DataFrame, right: DataFrame, columns: Sequence[str], min_close: int
+) -> DataFrame:
     """All pairs with at least ``min_close`` columns at Levenshtein distance 0 or 1.
 
     Typos are resolved among distinct values first. If a pair may miss on d columns, then of any
@@ -78,22 +80,43 @@ def typo_join(left: DataFrame, right: DataFrame, columns: Sequence[str], min_clo
         .agg(F.expr("sort_array(collect_list(struct(n_right, slot, close))).close AS options"))
         .where(f"size(options) >= {min_close}")
         .selectExpr("*", f"explode(sequence(0, size(options) - {min_close})) AS couple")
-        .selectExpr("id", *names, "options[couple] AS ones", f"options[2 * (size(options) - {min_close}) + 1 - couple] AS twos")
+        .selectExpr(
+            "id",
+            *names,
+            "options[couple] AS ones",
+            f"options[2 * (size(options) - {min_close}) + 1 - couple] AS twos",
+        )
     )
     probes = (
         probes.selectExpr("*", "explode(ones) AS one")
         .selectExpr("*", "explode(twos) AS two")
         .selectExpr("id", *names, "one ^ two AS couple")
     )
-    hashes = [f"if({name} IS NULL, NULL, xxhash64({slot}, {name}))" for slot, name in enumerate(names)]
+    hashes = [
+        f"if({name} IS NULL, NULL, xxhash64({slot}, {name}))" for slot, name in enumerate(names)
+    ]
     couples = ", ".join(f"{a} ^ {b}" for a, b in combinations(hashes, 2))
-    targets = right.selectExpr("id", *names, f"explode(array({couples})) AS couple").dropna(subset="couple")
+    targets = (
+        right.selectExpr("id", *names, f"explode(array({couples})) AS couple")
+        .dropna(subset="couple")
+    )
 
     both = sides(columns)
-    close = " + ".join(f"if(levenshtein({quoted(a)}, {quoted(b)}, 1) >= 0, 1, 0)" for a, b in zip(*both))
+    close = " + ".join(
+        f"if(levenshtein({quoted(a)}, {quoted(b)}, 1) >= 0, 1, 0)" for a, b in zip(*both)
+    )
     return (
-        tiled_join(prefixed(probes, "left_", ["couple"]), prefixed(targets, "right_", ["couple"]), ["couple"])
-        .select("left_id", "right_id", F.expr(f"{close} AS close_columns"), matching_columns(*both).alias("equal_columns"))
+        tiled_join(
+            prefixed(probes, "left_", ["couple"]),
+            prefixed(targets, "right_", ["couple"]),
+            ["couple"],
+        )
+        .select(
+            "left_id",
+            "right_id",
+            F.expr(f"{close} AS close_columns"),
+            matching_columns(*both).alias("equal_columns"),
+        )
         .where(f"close_columns >= {min_close}")
         .distinct()
     )

@@ -24,7 +24,9 @@ def phonetic_encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give names and towns Soundex codes, so that spelling variants compare equal."""
     columns = ("given_name", "family_name", "town")
     encoded = phonetic_encode(read_table(spark, data_dir, "party_records"), columns)
-    return encoded.select("record_id", *columns).toDF("record_id", "given_code", "family_code", "town_code")
+    return encoded.select("record_id", *columns).toDF(
+        "record_id", "given_code", "family_code", "town_code"
+    )
 
 
 def entity_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,13 +40,19 @@ def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = (*CORE_ATTRIBUTES, "phone", "email")
     spellings = read_table(spark, data_dir, "spellings")
     records = cleaning.normalize(party_records(spark, data_dir).select("id", *columns), columns)
-    records = cleaning.standardize_values(records, "given_name", spellings.where("kind = 'given_name'"))
-    return as_table(cleaning.standardize_words(records, "street", spellings.where("kind = 'street'")))
+    records = cleaning.standardize_values(
+        records, "given_name", spellings.where("kind = 'given_name'")
+    )
+    return as_table(
+        cleaning.standardize_words(records, "street", spellings.where("kind = 'street'"))
+    )
 
 
 def profile_match_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how complete and how selective each attribute is per party, to choose match columns."""
-    return as_table(cleaning.profile_columns(party_records(spark, data_dir), ATTRIBUTES, [*LINKAGE, "origin"]))
+    return as_table(
+        cleaning.profile_columns(party_records(spark, data_dir), ATTRIBUTES, [*LINKAGE, "origin"])
+    )
 
 
 def dedupe_within_party(

@@ -8,7 +8,9 @@ SELECT record_id, {soundex("given_name")} AS given_code, {soundex("family_name")
        {soundex("town")} AS town_code
 FROM party_records"""
 
-ENTITY_KEY = f"array_to_string([coalesce(replace(replace(v, '%', '%25'), '|', '%7C'), '%00') FOR v IN [{CORE}]], '|')"
+ENTITY_KEY = (
+    f"array_to_string([coalesce(replace(replace(v, '%', '%25'), '|', '%7C'), '%00') FOR v IN [{CORE}]], '|')"
+)
 
 ENTITY_SIGNATURES = f"""
 SELECT record_id, {ENTITY_KEY} AS entity_key, count(*) OVER same AS n_same,

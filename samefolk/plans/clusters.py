@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from samefolk.operators import assignment, clustering
 from samefolk.operators.maintenance import apply_changes, latest_changes
 from samefolk.operators.pooling import merge_closure
 from samefolk.runtime.frames import union_all
-from samefolk.runtime.scratch import materialize
+from samefolk.runtime.scratch import materialize, side_by_side
 from samefolk.runtime.skew import lookup_join, with_group_figures
 from samefolk.sources.store import Store
 from samefolk.sources.tables import (
@@ -28,49 +30,58 @@ from samefolk.sources.tables import (
 def entity_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_columns: int = 3
 ) -> DataFrame:
-    """Give every record one entity id across all parties by following matches; saves ``clusters``."""
-    clustered = clustering.transitive_clusters(party_records(spark, data_dir), CORE_ATTRIBUTES, min_columns, LINKAGE)
+    """Give every record an entity id across parties by following matches; saves ``clusters``."""
+    clustered = clustering.transitive_clusters(
+        party_records(spark, data_dir), CORE_ATTRIBUTES, min_columns, LINKAGE
+    )
     sized = with_group_figures(
         clustered.select("id", "origin", "cluster_id"),
         ["cluster_id"],
         cluster_size=F.count("*"),
         origins=F.collect_set("origin"),
     )
-    clusters = sized.selectExpr("id AS record_id", "cluster_id", "cluster_size", "bigint(size(origins)) AS n_parties")
+    clusters = sized.selectExpr(
+        "id AS record_id", "cluster_id", "cluster_size", "bigint(size(origins)) AS n_parties"
+    )
     return Store(spark, output_dir).save("clusters", clusters)
 
 
 def golden_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_columns: int = 4
 ) -> DataFrame:
-    """Merge each entity's records into one by majority; saves ``masters`` and ``record_masters``."""
+    """Merge each entity's records by majority; saves ``masters`` and ``record_masters``."""
     records = party_records(spark, data_dir)
     clustered = clustering.transitive_clusters(records, CORE_ATTRIBUTES, min_columns, LINKAGE)
-    store = Store(spark, output_dir)
-    with store.transaction():
-        store.replace("record_masters", clustered.selectExpr("id AS record_id", "cluster_id"))
-        return store.save("masters", clustering.master_records(clustered, ATTRIBUTES, LINKAGE))
+    tables = Store(spark, output_dir).save_all(
+        masters=clustering.master_records(clustered, ATTRIBUTES, LINKAGE),
+        record_masters=clustered.selectExpr("id AS record_id", "cluster_id"),
+    )
+    return tables["masters"]
 
 
 def cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well transitive clusters recover the true entities, from 3, 4 and 5 equal columns."""
+    """Measure how well transitive clusters recover the true entities at 3, 4 and 5 columns."""
     records = study_records(spark, data_dir)
 
     def measured(min_columns: int) -> DataFrame:
         clustered = clustering.transitive_clusters(records, CORE_ATTRIBUTES, min_columns)
-        return clustering.measure_clusters(clustered).selectExpr(f"{min_columns} AS min_columns", "*")
+        return clustering.measure_clusters(clustered).selectExpr(
+            f"{min_columns} AS min_columns", "*"
+        )
 
-    return union_all(map(measured, (3, 4, 5)))
+    return union_all(side_by_side(spark, *[partial(measured, n) for n in (3, 4, 5)]))
 
 
 def centre_clusters(spark: SparkSession, data_dir: str, min_columns: int = 3) -> DataFrame:
     """Form clusters whose members all match their centre, so that chains can't merge strangers."""
-    centres = clustering.centre_clusters(party_records(spark, data_dir), CORE_ATTRIBUTES, min_columns, LINKAGE)
+    centres = clustering.centre_clusters(
+        party_records(spark, data_dir), CORE_ATTRIBUTES, min_columns, LINKAGE
+    )
     return as_table(clustering.with_cluster_size(materialize(centres), "centre_id"))
 
 
 def match_merge_closure(spark: SparkSession, data_dir: str, min_columns: int = 4) -> DataFrame:
-    """Merge matching records and match again on their pooled values, to find links no pair shows."""
+    """Merge matching records and match again on their pooled values, for links no pair shows."""
     records = study_records(spark, data_dir).select("id", *CORE_ATTRIBUTES)
     groups = merge_closure(records, CORE_ATTRIBUTES, min_columns).select("id", "cluster_id")
     return clustering.with_cluster_size(groups).toDF("record_id", "group_id", "group_size")
@@ -86,7 +97,9 @@ def optimal_assignment(
     spark: SparkSession, data_dir: str, right_dataset: int = 2, min_columns: int = 3
 ) -> DataFrame:
     """Pair two datasets one to one with the highest possible total of equal columns."""
-    return assignment.optimal_pairs(*study_sides(spark, data_dir, right_dataset), CORE_ATTRIBUTES, min_columns)
+    return assignment.optimal_pairs(
+        *study_sides(spark, data_dir, right_dataset), CORE_ATTRIBUTES, min_columns
+    )
 
 
 def link_chain_distance(spark: SparkSession, data_dir: str, min_columns: int = 3) -> DataFrame:
@@ -98,12 +111,16 @@ def link_chain_distance(spark: SparkSession, data_dir: str, min_columns: int = 3
 
 
 def cluster_lineage(spark: SparkSession, data_dir: str, min_columns: int = 3) -> DataFrame:
-    """Trace how entities merge, split, appear and vanish with the changes, to carry their ids over."""
+    """Trace how entities merge, split, appear and vanish with the changes, to carry ids over."""
     before = party_records(spark, data_dir).select("id", *LINKAGE, *CORE_ATTRIBUTES)
     after = materialize(apply_changes(before, latest_changes(record_changes(spark, data_dir))))
-    old, new = (
-        clustering.transitive_clusters(records, CORE_ATTRIBUTES, min_columns, LINKAGE).selectExpr("id", f"cluster_id AS {name}")
-        for name, records in (("old_cluster", before), ("new_cluster", after))
+
+    def labelled(records: DataFrame, name: str) -> DataFrame:
+        clustered = clustering.transitive_clusters(records, CORE_ATTRIBUTES, min_columns, LINKAGE)
+        return clustered.selectExpr("id", f"cluster_id AS {name}")
+
+    old, new = side_by_side(
+        spark, partial(labelled, before, "old_cluster"), partial(labelled, after, "new_cluster")
     )
     return (
         old.join(new, "id", "full")

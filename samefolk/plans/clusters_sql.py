@@ -7,9 +7,11 @@ ENTITY_CLUSTERS = f"""
 SELECT record_id, cluster_id, count(*) OVER entity AS cluster_size, count(DISTINCT party_id) OVER entity AS n_parties
 FROM party_records JOIN {clusters()} USING (record_id) WINDOW entity AS (PARTITION BY cluster_id)"""
 
-_WINNERS = ", ".join(
-    f"first(value ORDER BY n DESC, latest DESC NULLS LAST, value) FILTER (attribute_name = '{name}') AS {name}"
-    for name in ATTRIBUTES
+_WINNERS = (
+    ", ".join(
+        f"first(value ORDER BY n DESC, latest DESC NULLS LAST, value) FILTER (attribute_name = '{name}') AS {name}"
+        for name in ATTRIBUTES
+    )
 )
 
 GOLDEN_RECORDS = f"""
@@ -21,8 +23,11 @@ SELECT cluster_id, linkage_id, n_records, {_WINNERS}
 FROM (SELECT cluster_id, linkage_id, count(*) AS n_records FROM members GROUP BY ALL)
 LEFT JOIN votes USING (cluster_id) GROUP BY ALL"""
 
-CLUSTER_QUALITY = " UNION ALL ".join(
-    f"""SELECT {n} AS min_columns, count(DISTINCT cluster_id) AS n_clusters, coalesce(max(size), 0) AS max_size,
+_ONE_LINKAGE = "(SELECT *, 0 AS linkage_id, dataset AS party_id FROM study_records)"
+
+CLUSTER_QUALITY = (
+    " UNION ALL ".join(
+        f"""SELECT {n} AS min_columns, count(DISTINCT cluster_id) AS n_clusters, coalesce(max(size), 0) AS max_size,
                coalesce(avg(overlap / in_cluster) FILTER (labelled), 0) AS bcubed_precision,
                coalesce(avg(overlap / in_entity) FILTER (labelled), 0) AS bcubed_recall,
                {ratio("sum(overlap - 1) FILTER (labelled)", "sum(in_cluster - 1) FILTER (labelled)")} AS pair_precision,
@@ -32,8 +37,9 @@ CLUSTER_QUALITY = " UNION ALL ".join(
                      count(*) OVER (PARTITION BY entity_ref) AS in_entity,
                      count(*) OVER (PARTITION BY cluster_id, entity_ref) AS overlap
               FROM study_records
-              JOIN {clusters("(SELECT *, 0 AS linkage_id, dataset AS party_id FROM study_records)", n)} USING (record_id))"""
-    for n in (3, 4, 5)
+              JOIN {clusters(_ONE_LINKAGE, n)} USING (record_id))"""
+        for n in (3, 4, 5)
+    )
 )
 
 LINK_CHAIN_DISTANCE = f"""

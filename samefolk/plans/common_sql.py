@@ -29,8 +29,12 @@ def quality(tp: str, found: str, true: str) -> str:
 
 
 def soundex(text: str) -> str:
-    letters = f"regexp_replace(regexp_replace({text}[2:], '[HWhw]', '', 'g'), '[^A-Za-z]', 'A', 'g')"
-    coded = f"translate(upper({text}[1] || {letters}), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', '01230120022455012623010202')"
+    letters = (
+        f"regexp_replace(regexp_replace({text}[2:], '[HWhw]', '', 'g'), '[^A-Za-z]', 'A', 'g')"
+    )
+    coded = (
+        f"translate(upper({text}[1] || {letters}), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', '01230120022455012623010202')"
+    )
     single = rf"regexp_replace({coded}, '(1)1+|(2)2+|(3)3+|(4)4+|(5)5+|(6)6+', '\1\2\3\4\5\6', 'g')"
     code = f"upper({text}[1]) || rpad(replace(substr({single}, 2), '0', ''), 3, '0')"
     return f"if(regexp_matches({text}, '^[A-Za-z]'), {code}, {text})"
@@ -51,7 +55,9 @@ def passes(table: str, columns=CORE_ATTRIBUTES) -> str:
 
 def keyed(table: str, columns=CORE_ATTRIBUTES) -> str:
     """``passes`` without the rows that have a null in the pass."""
-    return f"(FROM {passes(table, columns)} WHERE v1 IS NOT NULL AND v2 IS NOT NULL AND v3 IS NOT NULL)"
+    return (
+        f"(FROM {passes(table, columns)} WHERE v1 IS NOT NULL AND v2 IS NOT NULL AND v3 IS NOT NULL)"
+    )
 
 
 def unpivoted(table: str, columns) -> str:

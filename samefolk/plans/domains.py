@@ -29,12 +29,16 @@ def rule_cascade_match(spark: SparkSession, data_dir: str) -> DataFrame:
         "phone": digits("phone"),
         "email": F.when(F.col("email").contains("@"), tidy("email")),
     }
-    return as_table(strongest_rule(party_records(spark, data_dir).withColumns(cleaned), CUSTOMER_RULES, LINKAGE))
+    return as_table(
+        strongest_rule(party_records(spark, data_dir).withColumns(cleaned), CUSTOMER_RULES, LINKAGE)
+    )
 
 
 def screen_watchlist(spark: SparkSession, data_dir: str, min_columns: int = 3) -> DataFrame:
     """Screen all parties' records against the watchlist, aliases included."""
-    return as_table(load_watchlist(spark, data_dir, min_columns).screen(party_records(spark, data_dir), ["id"]))
+    return as_table(
+        load_watchlist(spark, data_dir, min_columns).screen(party_records(spark, data_dir), ["id"])
+    )
 
 
 def dedupe_product_catalog(spark: SparkSession, data_dir: str, min_columns: int = 3) -> DataFrame:
@@ -43,11 +47,14 @@ def dedupe_product_catalog(spark: SparkSession, data_dir: str, min_columns: int
     price = F.expr("nanvl(if(p_retailprice = 0, 0, p_retailprice), NULL)")
     parts = read_table(spark, data_dir, "part", "p_partkey").withColumn("p_retailprice", price)
     parts = parts.withColumnRenamed("p_partkey", "id")
-    return parts.join(duplicate_summary(parts, PRODUCT_ATTRIBUTES, min_columns), "id", "left").selectExpr(
-        "id AS p_partkey",
-        "coalesce(n_partners, 0) AS n_matches",
-        "partner_id AS best_partkey",
-        "matching_columns",
+    return (
+        parts.join(duplicate_summary(parts, PRODUCT_ATTRIBUTES, min_columns), "id", "left")
+        .selectExpr(
+            "id AS p_partkey",
+            "coalesce(n_partners, 0) AS n_matches",
+            "partner_id AS best_partkey",
+            "matching_columns",
+        )
     )
 
 

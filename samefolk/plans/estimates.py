@@ -18,18 +18,26 @@ from samefolk.sources.tables import (
 )
 
 
-def approx_distinct_keys(spark: SparkSession, data_dir: str, width: int = DEFAULT_WIDTH) -> DataFrame:
+def approx_distinct_keys(
+    spark: SparkSession, data_dir: str, width: int = DEFAULT_WIDTH
+) -> DataFrame:
     """Estimate the distinct keys of every pass, to size an index before building it."""
     return estimates.distinct_keys(party_records(spark, data_dir), CORE_ATTRIBUTES, width, LINKAGE)
 
 
-def approx_party_overlap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_party_overlap(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimate how many people two parties share from small saved ``sketches`` of their data."""
     sketches = estimates.identity_sketches(party_records(spark, data_dir), IDENTITY, LINKAGE)
-    return as_table(estimates.sketch_overlaps(Store(spark, output_dir).save("sketches", sketches), LINKAGE))
+    return as_table(
+        estimates.sketch_overlaps(Store(spark, output_dir).save("sketches", sketches), LINKAGE)
+    )
 
 
-def approx_frequent_values(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
+def approx_frequent_values(
+    spark: SparkSession, data_dir: str, min_share: float = 0.005
+) -> DataFrame:
     """Spot the very common values and placeholders that would swell blocks."""
     return estimates.frequent_values(party_records(spark, data_dir), ATTRIBUTES, min_share)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samefolk import api
 from samefolk.config import BALANCED, PRESETS, MatchingConfig
-from samefolk.operators import evaluation
+from samefolk.operators import evaluation, tuning
 from samefolk.operators.blocking import DEFAULT_WIDTH
 from samefolk.operators.buckets import assign, encode_sides
 from samefolk.operators.pairs import score_pairs
@@ -36,7 +36,9 @@ def two_dataset_experiment(
     store = Store(spark, output_dir)
     left, right = study_sides(spark, data_dir, right_dataset)
     with store.transaction():
-        resolution = api.resolve_records(left, right, CORE_ATTRIBUTES, config, LEFT_DATASET).save(store)
+        resolution = (
+            api.resolve_records(left, right, CORE_ATTRIBUTES, config, LEFT_DATASET).save(store)
+        )
         seconds = time.monotonic() - started
         store.replace("run_time", settings_table(spark, [[seconds]], "seconds double"))
     log.info("the experiment took %.1f seconds", seconds)
@@ -52,12 +54,22 @@ def sampled_experiment(
     config: MatchingConfig = BALANCED,
 ) -> DataFrame:
     """Match and measure on a repeatable sample of entities, to try settings out quickly."""
-    left, right = (sample_records(side, fraction, seed) for side in study_sides(spark, data_dir, right_dataset))
+    left, right = (
+        sample_records(side, fraction, seed) for side in study_sides(spark, data_dir, right_dataset)
+    )
     metrics = evaluation.evaluate(assign(left, right, CORE_ATTRIBUTES, config), left, right)
-    return add_up([left.selectExpr("1 AS n_left"), right.selectExpr("1 AS n_right"), metrics.drop("n_buckets")])
+    return add_up(
+        [
+            left.selectExpr("1 AS n_left"),
+            right.selectExpr("1 AS n_right"),
+            metrics.drop("n_buckets"),
+        ]
+    )
 
 
-def multi_dataset_experiment(spark: SparkSession, data_dir: str, config: MatchingConfig = BALANCED) -> DataFrame:
+def multi_dataset_experiment(
+    spark: SparkSession, data_dir: str, config: MatchingConfig = BALANCED
+) -> DataFrame:
     """Match the first dataset against all others, and show spread and quality per origin."""
     left, right = study_sides(spark, data_dir)
     assigned = assign(left, right, CORE_ATTRIBUTES, config)
@@ -66,7 +78,9 @@ def multi_dataset_experiment(spark: SparkSession, data_dir: str, config: Matchin
 
 def compare_presets(spark: SparkSession, data_dir: str, right_dataset: int = 2) -> DataFrame:
     """Compare match quality under the conservative, balanced and liberal settings."""
-    return evaluation.compare_presets(*study_sides(spark, data_dir, right_dataset), CORE_ATTRIBUTES, PRESETS)
+    return evaluation.compare_presets(
+        *study_sides(spark, data_dir, right_dataset), CORE_ATTRIBUTES, PRESETS
+    )
 
 
 def ground_truth_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +89,9 @@ def ground_truth_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return truth.select("left_id", "right_id", "right_origin", "entity_ref", "matching_columns")
 
 
-def match_errors(spark: SparkSession, data_dir: str, config: MatchingConfig = BALANCED) -> DataFrame:
+def match_errors(
+    spark: SparkSession, data_dir: str, config: MatchingConfig = BALANCED
+) -> DataFrame:
     """List every wrong and every missed pair of a matching, with the cause."""
     sides = study_sides(spark, data_dir)
     errors = evaluation.explain_errors(
@@ -89,14 +105,25 @@ def match_errors(spark: SparkSession, data_dir: str, config: MatchingConfig = BA
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace precision and recall over every threshold, with and without phonetic codes."""
-    return evaluation.sweep_thresholds(*study_sides(spark, data_dir), CORE_ATTRIBUTES)
+    sides = study_sides(spark, data_dir)
+
+    def swept(phonetic: bool) -> DataFrame:
+        compared = encode_sides(*sides, CORE_ATTRIBUTES, MatchingConfig(phonetic=phonetic))
+        rows = tuning.sweep_thresholds(*compared, CORE_ATTRIBUTES)
+        return rows.selectExpr(f"{phonetic} AS phonetic", "*")
+
+    return swept(False).union(swept(True))
 
 
-def blocking_pass_quality(spark: SparkSession, data_dir: str, width: int = DEFAULT_WIDTH) -> DataFrame:
+def blocking_pass_quality(
+    spark: SparkSession, data_dir: str, width: int = DEFAULT_WIDTH
+) -> DataFrame:
     """Measure what each blocking pass costs and how many true pairs it finds."""
-    return evaluation.pass_quality(*study_sides(spark, data_dir), CORE_ATTRIBUTES, width)
+    return tuning.pass_quality(*study_sides(spark, data_dir), CORE_ATTRIBUTES, width)
 
 
-def select_blocking_passes(spark: SparkSession, data_dir: str, width: int = DEFAULT_WIDTH) -> DataFrame:
+def select_blocking_passes(
+    spark: SparkSession, data_dir: str, width: int = DEFAULT_WIDTH
+) -> DataFrame:
     """Rank the passes by the true pairs that each adds, to keep a smaller index of known recall."""
-    return evaluation.rank_passes(*study_sides(spark, data_dir), CORE_ATTRIBUTES, width)
+    return tuning.rank_passes(*study_sides(spark, data_dir), CORE_ATTRIBUTES, width)

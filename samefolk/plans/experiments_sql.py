@@ -36,10 +36,12 @@ counts AS (
     FROM scopes LEFT JOIN assigned ON origin IN (right_origin::VARCHAR, 'all') GROUP BY origin)
 SELECT *, {quality("tp", "n_pairs", "ground_truth")} FROM counts"""
 
-COMPARE_PRESETS = " UNION ALL ".join(
-    f"""SELECT '{preset}' AS preset, {n} / 5 AS threshold, {n} AS min_columns, * EXCLUDE (ground_truth, n_buckets)
+COMPARE_PRESETS = (
+    " UNION ALL ".join(
+        f"""SELECT '{preset}' AS preset, {n} / 5 AS threshold, {n} AS min_columns, * EXCLUDE (ground_truth, n_buckets)
         FROM {confusion(study_pairs(SOUNDS, "= 2"), n)}"""
-    for preset, n in (("conservative", 4), ("balanced", 3), ("liberal", 2))
+        for preset, n in (("conservative", 4), ("balanced", 3), ("liberal", 2))
+    )
 )
 
 GROUND_TRUTH_PAIRS = f"""
@@ -65,7 +67,9 @@ THRESHOLD_SWEEP = " UNION ALL ".join(
     for phonetic, table in (("false", "study_records"), ("true", SOUNDS))
 )
 
-_PASS_SHAPES = ["".join("1" if i in chosen else "_" for i in range(5)) for chosen in combinations(range(5), 3)]
+_PASS_SHAPES = [
+    "".join("1" if i in chosen else "_" for i in range(5)) for chosen in combinations(range(5), 3)
+]
 _FOUND_BY = f"[i - 1 FOR i IN range(1, 11) IF agreement LIKE {_PASS_SHAPES}[i]]"
 
 BLOCKING_PASS_QUALITY = f"""

@@ -11,7 +11,14 @@ from samefolk.functions.text import iso_date
 from samefolk.operators import minhash, pairs
 from samefolk.operators.typos import typo_join
 from samefolk.sources.store import Store
-from samefolk.sources.tables import CORE_ATTRIBUTES, IDENTITY, LINKAGE, party_records, read_table, study_sides
+from samefolk.sources.tables import (
+    CORE_ATTRIBUTES,
+    IDENTITY,
+    LINKAGE,
+    party_records,
+    read_table,
+    study_sides,
+)
 
 
 def typo_tolerant_join(spark: SparkSession, data_dir: str, min_close: int = 4) -> DataFrame:
@@ -32,12 +39,21 @@ def sorted_neighbourhood_pairs(spark: SparkSession, data_dir: str, reach: int =
     """Pair up different parties' records that lie close in name order, instead of using blocks."""
     records = party_records(spark, data_dir).where("family_name IS NOT NULL")
     records = records.select(*LINKAGE, "origin", "id", *CORE_ATTRIBUTES)
-    order = [F.lower("family_name"), F.lower("given_name").asc_nulls_last(), F.asc_nulls_last("birth_date"), "id"]
-    return pairs.neighbourhood_pairs(records, order, reach, LINKAGE).where("left_origin != right_origin").select(
-        F.expr("left_id AS first_id"),
-        F.expr("right_id AS second_id"),
-        "places_apart",
-        matching_columns(*sides(CORE_ATTRIBUTES)).alias("matching_columns"),
+    order = [
+        F.lower("family_name"),
+        F.lower("given_name").asc_nulls_last(),
+        F.asc_nulls_last("birth_date"),
+        "id",
+    ]
+    return (
+        pairs.neighbourhood_pairs(records, order, reach, LINKAGE)
+        .where("left_origin != right_origin")
+        .select(
+            F.expr("left_id AS first_id"),
+            F.expr("right_id AS second_id"),
+            "places_apart",
+            matching_columns(*sides(CORE_ATTRIBUTES)).alias("matching_columns"),
+        )
     )
 
 
@@ -65,7 +81,14 @@ def approx_fuzzy_join(spark: SparkSession, data_dir: str, min_similarity: float
     """
     text = F.concat_ws(" ", *CORE_ATTRIBUTES).alias("content")
     left, right = (side.select("id", text) for side in study_sides(spark, data_dir))
-    return minhash.similar_sets(left, right, jaccard, min_similarity, min_jaccard=min_similarity, tokenize=lambda content: minhash.gram_tokens(F.lower(content), 3))
+    return minhash.similar_sets(
+        left,
+        right,
+        jaccard,
+        min_similarity,
+        min_jaccard=min_similarity,
+        tokenize=lambda content: minhash.gram_tokens(F.lower(content), 3),
+    )
 
 
 def private_fuzzy_linkage(
@@ -83,7 +106,11 @@ def private_fuzzy_linkage(
     """
     left, right = study_sides(spark, data_dir, right_dataset=2)
     encoding = minhash.bloom_encoding(F.lower(F.concat_ws(" ", *IDENTITY)), salt_or_default(salt))
-    encoded = left.union(right).dropna(subset=list(IDENTITY)).select("origin", "id", encoding.alias("content"))
+    encoded = (
+        left.union(right)
+        .dropna(subset=list(IDENTITY))
+        .select("origin", "id", encoding.alias("content"))
+    )
     encodings = Store(spark, output_dir).save("encodings", encoded, ["origin"])
     found = minhash.similar_sets(
         encodings.where("origin = 1"),

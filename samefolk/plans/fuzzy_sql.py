@@ -14,11 +14,13 @@ def _within_one_edit(a: str, b: str) -> str:
 
 # One edit leaves the first or the last character as it was, unless the value is very short.
 _ENDS_AGREE = " + ".join(
-    f"if(a.{c}[1] = b.{c}[1] OR a.{c}[-1] = b.{c}[-1] OR length(a.{c}) < 2, 1, 0)" for c in CORE_ATTRIBUTES
+    f"if(a.{c}[1] = b.{c}[1] OR a.{c}[-1] = b.{c}[-1] OR length(a.{c}) < 2, 1, 0)"
+    for c in CORE_ATTRIBUTES
 )
 
 TYPO_TOLERANT_JOIN = f"""
-WITH lowered AS (SELECT record_id, dataset, {", ".join(f"lower({c}) AS {c}" for c in CORE_ATTRIBUTES)} FROM study_records),
+WITH lowered AS (
+    SELECT record_id, dataset, {", ".join(f"lower({c}) AS {c}" for c in CORE_ATTRIBUTES)} FROM study_records),
 likely AS MATERIALIZED (
     SELECT a, b FROM lowered a, lowered b WHERE a.dataset = 1 AND b.dataset != 1 AND {_ENDS_AGREE} >= 4)
 SELECT a.record_id AS left_id, b.record_id AS right_id,
@@ -47,14 +49,17 @@ WHERE places_apart BETWEEN 1 AND 4 AND a.party_id != b.party_id"""
 def _distance(column: str) -> str:
     """The edit distance in characters: each distinct character is first mapped to a single byte."""
     alphabet = f"list_sort(list_distinct(string_split(a.{column} || b.{column}, '')))"
+    ascii_range = "array_to_string([chr(i::INT) FOR i IN range(1, 128)], '')"
     recoded = [
-        f"translate({side}.{column}, array_to_string({alphabet}, ''), array_to_string([chr(i::INT) FOR i IN range(1, 128)], ''))"
+        f"translate({side}.{column}, array_to_string({alphabet}, ''), {ascii_range})"
         for side in "ab"
     ]
     return f"levenshtein({', '.join(recoded)})::INT"
 
 
-LISTED_PAIRS = "reviewed_pairs JOIN party_records a ON a.record_id = left_id JOIN party_records b ON b.record_id = right_id"
+LISTED_PAIRS = (
+    "reviewed_pairs JOIN party_records a ON a.record_id = left_id JOIN party_records b ON b.record_id = right_id"
+)
 
 SCORE_LISTED_PAIRS = f"""
 SELECT review_id, {score()} AS matching_columns, {score()} / 5 AS similarity,

@@ -24,11 +24,13 @@ def party_overlap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the size of the index, and the comparisons that it implies, per linkage and pass."""
-    return index_reports.block_size_profile(party_records(spark, data_dir), CORE_ATTRIBUTES, LINKAGE)
+    return index_reports.block_size_profile(
+        party_records(spark, data_dir), CORE_ATTRIBUTES, LINKAGE
+    )
 
 
 def hot_blocks(spark: SparkSession, data_dir: str, n_blocks: int = 20) -> DataFrame:
-    """List each linkage's largest blocks, to expose the placeholders and gaps that tie strangers."""
+    """List each linkage's largest blocks, to expose placeholders and gaps that tie strangers."""
     keyed = key_records(party_records(spark, data_dir), CORE_ATTRIBUTES, key_mode="compat")
     return index_reports.largest_blocks(keyed, LINKAGE, n_blocks)
 

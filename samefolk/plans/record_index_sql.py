@@ -4,7 +4,9 @@ from samefolk.config import PUBLIC_SALT
 from samefolk.plans.common_sql import EIGHT, MATCH_VALUES, POSITIONAL, keyed
 from samefolk.sources.tables import ATTRIBUTES
 
-STRICT_KEY = "array_to_string([replace(replace(v, '%', '%25'), '|', '%7C') FOR v IN [v1, v2, v3]], '|')"
+STRICT_KEY = (
+    "array_to_string([replace(replace(v, '%', '%25'), '|', '%7C') FOR v IN [v1, v2, v3]], '|')"
+)
 MEMBERS = "list(record_id ORDER BY record_id) AS record_ids, count(DISTINCT party_id) AS n_parties"
 
 BUILD_STRICT_INDEX = f"""

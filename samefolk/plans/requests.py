@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from samefolk.operators import retrieval
 from samefolk.operators.blocking import index_records, key_records
-from samefolk.sources.prepared import MATCH_COLUMNS, match_values, submitted_requests
 from samefolk.plans.record_index import save_hashed_index
 from samefolk.plans.upload_index import STATUS, IndexBuild
 from samefolk.runtime.frames import settings_table
 from samefolk.runtime.scratch import materialize
 from samefolk.sources import saved
+from samefolk.sources.prepared import MATCH_COLUMNS, match_values, submitted_requests
 from samefolk.sources.store import Store, partitions_in
 from samefolk.sources.tables import CORE_ATTRIBUTES, LINKAGE, as_table, party_records, read_table
 
@@ -26,33 +26,53 @@ def _validated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_match_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or refuse each submitted request before any record is read."""
-    return _validated_requests(spark, data_dir).select("request_id", "right_parties", "verdict", "repeat_of")
+    return _validated_requests(spark, data_dir).select(
+        "request_id", "right_parties", "verdict", "repeat_of"
+    )
 
 
 def _with_errors(requests: DataFrame, built: Store) -> DataFrame:
     """Add an ``error_message`` to the accepted requests that can't be answered from ``built``."""
-    indexed = built.read(STATUS).selectExpr("linkage_id", "status = 'COMPLETED' AS indexed")
-    with_snapshots = {linkage_id for linkage_id, _ in saved.present_partitions(built, saved.SNAPSHOTS)}
-    error = F.when(F.expr("indexed IS NOT TRUE"), "the linkage has no index").when(
-        ~F.col("linkage_id").isin(with_snapshots), "the linkage has no snapshots"
-    )
-    return requests.join(indexed, "linkage_id", "left").withColumn(
-        "error_message", F.when(F.expr("verdict = 'accepted'"), error)
+    listed = {values for values, _ in built.locations(saved.INDEX)}
+    lost = [values[0] for values in listed - saved.present_partitions(built, saved.INDEX)]
+    stocked = [values[0] for values in saved.present_partitions(built, saved.SNAPSHOTS)]
+    linkage = F.col("linkage_id")
+    error = (
+        F.when(F.col("verdict") != "accepted", None)
+        .when(F.expr("NOT status <=> 'COMPLETED'") | linkage.isin(lost), "the linkage has no index")
+        .when(~linkage.isin(set(stocked)), "the linkage has no snapshots")
     )
+    states = built.read(STATUS).select("linkage_id", "status")
+    return requests.join(states, "linkage_id", "left").withColumn("error_message", error)
+
+
+def _whole_blocks(built: Store, requests: DataFrame, participants: DataFrame) -> DataFrame:
+    """Per request, the values of all members of the blocks that it selects from a saved index."""
+    asked = participants.join(requests, "linkage_id", "left_semi")
+    invited = partitions_in(asked, ["linkage_id", "party_id"])
+    linkage_ids = {linkage_id for linkage_id, _ in invited}
+    uploaders = [party for party, _ in built.locations(saved.SNAPSHOTS) if party[0] in linkage_ids]
+    index = saved.read_index(built, linkage_ids)
+    members = retrieval.requested_members(index, requests, LINKAGE, reach="block")
+    records = saved.read_records(built, invited + uploaders)
+    return retrieval.fetch_records(records, members, LINKAGE).select("request_id", *MATCH_COLUMNS)
 
 
 def _record_requests(store: Store, requests: DataFrame) -> None:
     """Save each request's status and folder, keeping what is known of other requests."""
-    places = [(values[0], path) for values, path in store.locations(saved.MATCHES)]
-    status = requests.join(settings_table(store.spark, places, "request_id long, folder string"), "request_id", "left").selectExpr(
+    places = [(*values, path) for values, path in store.locations(saved.MATCHES)]
+    delivered = settings_table(store.spark, places, "request_id long, folder string")
+    status = requests.join(delivered, "request_id", "left").selectExpr(
         "request_id",
-        """CASE WHEN verdict != 'accepted' THEN 'REFUSED' WHEN error_message IS NOT NULL THEN 'FAILED'
+        """CASE WHEN verdict != 'accepted' THEN 'REFUSED'
+                WHEN error_message IS NOT NULL THEN 'FAILED'
                 ELSE 'COMPLETED' END AS status""",
         "coalesce(error_message, nullif(verdict, 'accepted')) AS error_message",
         "folder",
     )
     if store.has(REQUEST_STATUS):
-        status = status.unionByName(store.read(REQUEST_STATUS).join(requests, "request_id", "left_anti"))
+        others = store.read(REQUEST_STATUS).join(requests, "request_id", "left_anti")
+        status = status.unionByName(others)
     store.replace(REQUEST_STATUS, status)
 
 
@@ -79,18 +99,14 @@ def answer_match_requests(
         requests = requests.where(F.col("request_id") == request_id)
     requests = materialize(_with_errors(requests, built))
     answerable = requests.where("verdict = 'accepted' AND error_message IS NULL")
-
-    participants = read_table(spark, data_dir, "participants").join(answerable, "linkage_id", "left_semi")
-    parties = {*partitions_in(participants, ["linkage_id", "party_id"])}
-    linkage_ids = {linkage_id for linkage_id, _ in parties}
-    parties |= {values for values, _ in built.locations(saved.SNAPSHOTS) if values[0] in linkage_ids}
-    members = retrieval.requested_members(saved.read_index(built, linkage_ids), answerable, LINKAGE, "block")
-    matches = retrieval.fetch_records(saved.read_records(built, parties), members, LINKAGE)
+    matches = _whole_blocks(built, answerable, read_table(spark, data_dir, "participants"))
 
     store = Store(spark, output_dir)
     only = None if request_id is None else [request_id]
     with store.transaction():
-        delivered = saved.write_matches(store, matches.select("request_id", *MATCH_COLUMNS), only, single_file)
+        delivered = saved.write_matches(
+            store, matches.select("request_id", *MATCH_COLUMNS), only, single_file
+        )
         _record_requests(store, requests)
     return delivered
 
@@ -104,9 +120,13 @@ def answer_requests_named_parties(
         saved.write_records(store, match_values(spark, data_dir))
         records = saved.read_records(store)
         saved.write_index(store, index_records(records, MATCH_COLUMNS, LINKAGE), records)
-    members = retrieval.requested_members(saved.read_index(store), submitted_requests(spark, data_dir), LINKAGE)
+    members = retrieval.requested_members(
+        saved.read_index(store), submitted_requests(spark, data_dir), LINKAGE
+    )
     matches = retrieval.fetch_records(records, members, LINKAGE)
-    return saved.write_matches(store, matches.selectExpr("request_id", "id AS record_id", "origin", *MATCH_COLUMNS))
+    return saved.write_matches(
+        store, matches.selectExpr("request_id", "id AS record_id", "origin", *MATCH_COLUMNS)
+    )
 
 
 def answer_requests_hashed(
@@ -116,14 +136,18 @@ def answer_requests_hashed(
     store = Store(spark, output_dir)
     index = save_hashed_index(store, match_values(spark, data_dir), salt)
     members = retrieval.requested_members(index, submitted_requests(spark, data_dir), LINKAGE)
-    own = members.where("party_role = 'left'").selectExpr("request_id", "id AS record_id", "matched_parties")
+    own = members.where("party_role = 'left'").selectExpr(
+        "request_id", "id AS record_id", "matched_parties"
+    )
     return saved.write_matches(store, own)
 
 
 def count_matches_by_party(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per party the records that whole blocks would hand to each request."""
     index = index_records(party_records(spark, data_dir), CORE_ATTRIBUTES, LINKAGE)
-    members = retrieval.requested_members(index, submitted_requests(spark, data_dir), LINKAGE, "block")
+    members = retrieval.requested_members(
+        index, submitted_requests(spark, data_dir), LINKAGE, "block"
+    )
     counts = retrieval.count_by_origin(members, ["request_id", "party_role"])
     return as_table(counts).select("request_id", "party_id", "party_role", "n_records")
 

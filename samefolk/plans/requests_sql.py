@@ -29,7 +29,8 @@ members AS (
     SELECT request_id, linkage_id, unnest(records, recursive := true)
     FROM verdicts JOIN {blocks_of("snapshots")} USING (linkage_id)
     WHERE verdict = 'accepted' AND left_party IN origins AND list_has_any(origins, right_parties))
-SELECT request_id, c1, c2, c3, c4, c5 FROM (SELECT DISTINCT * FROM members) JOIN snapshots USING (linkage_id, origin, id)"""
+SELECT request_id, c1, c2, c3, c4, c5
+FROM (SELECT DISTINCT * FROM members) JOIN snapshots USING (linkage_id, origin, id)"""
 
 ANSWER_REQUESTS_HASHED = f"""
 SELECT request_id, record_id, list(DISTINCT right_party ORDER BY right_party) AS matched_parties
@@ -51,9 +52,11 @@ BLOCK_MEMBERS = f"""(
     FROM {keyed("party_records")} WINDOW block AS (PARTITION BY linkage_id, pass_id, v1, v2, v3))"""
 
 COUNT_MATCHES_BY_PARTY = f"""
-WITH requests AS (SELECT request_id, linkage_id, left_party, list(right_party) AS rights FROM {NAMED_PARTIES} GROUP BY ALL)
+WITH requests AS (
+    SELECT request_id, linkage_id, left_party, list(right_party) AS rights FROM {NAMED_PARTIES} GROUP BY ALL)
 SELECT request_id, party_id,
-       CASE WHEN party_id = left_party THEN 'left' WHEN party_id IN rights THEN 'right' ELSE 'unnamed' END AS party_role,
+       CASE WHEN party_id = left_party THEN 'left' WHEN party_id IN rights THEN 'right'
+            ELSE 'unnamed' END AS party_role,
        count(DISTINCT record_id) AS n_records
 FROM {BLOCK_MEMBERS} JOIN requests USING (linkage_id)
 WHERE left_party IN parties AND list_has_any(parties, rights) GROUP BY ALL"""

@@ -23,7 +23,10 @@ N_COLUMNS = len(CORE_ATTRIBUTES)
 
 
 def resolve_entities(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: MatchingConfig = BALANCED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: MatchingConfig = BALANCED,
 ) -> DataFrame:
     """Match by sound and similarity, and group the records into one bucket per entity.
 
@@ -34,27 +37,37 @@ def resolve_entities(
     return resolution.save(Store(spark, output_dir)).buckets.drop("members")
 
 
-def threshold_buckets(spark: SparkSession, data_dir: str, config: MatchingConfig = BALANCED) -> DataFrame:
-    """Build overlapping buckets from every qualifying pair, and count the members that they share."""
+def threshold_buckets(
+    spark: SparkSession, data_dir: str, config: MatchingConfig = BALANCED
+) -> DataFrame:
+    """Build overlapping buckets from every qualifying pair, and count the shared members."""
     config = replace(config, strategy="threshold")
     assigned = materialize(buckets.assign(*study_sides(spark, data_dir), CORE_ATTRIBUTES, config))
     assigned = with_group_figures(assigned, ["right_id"], "left_id", n_buckets=F.count("*"))
     shared = F.expr("count_if(n_buckets > 1) AS n_shared")
-    return buckets.build_buckets(assigned, LEFT_DATASET, N_COLUMNS, shared).drop("members", "origins")
+    return (
+        buckets.build_buckets(assigned, LEFT_DATASET, N_COLUMNS, shared).drop("members", "origins")
+    )
 
 
-def bucket_statistics(spark: SparkSession, data_dir: str, config: MatchingConfig = BALANCED) -> DataFrame:
+def bucket_statistics(
+    spark: SparkSession, data_dir: str, config: MatchingConfig = BALANCED
+) -> DataFrame:
     """Summarize the number, size and similarity of the buckets under both strategies."""
     left, right = study_sides(spark, data_dir)
 
     def under(strategy: str) -> DataFrame:
-        sizes = buckets.bucket_sizes(left, right, CORE_ATTRIBUTES, replace(config, strategy=strategy))
+        sizes = buckets.bucket_sizes(
+            left, right, CORE_ATTRIBUTES, replace(config, strategy=strategy)
+        )
         return buckets.bucket_statistics(sizes).select(F.lit(strategy).alias("strategy"), "*")
 
     return union_all(map(under, STRATEGIES))
 
 
-def dataset_overlap_patterns(spark: SparkSession, data_dir: str, config: MatchingConfig = BALANCED) -> DataFrame:
+def dataset_overlap_patterns(
+    spark: SparkSession, data_dir: str, config: MatchingConfig = BALANCED
+) -> DataFrame:
     """Count the left records by the exact combination of other datasets that they were found in."""
     left, right = study_sides(spark, data_dir)
     return buckets.overlap_patterns(buckets.assign(left, right, CORE_ATTRIBUTES, config), left)
@@ -84,13 +97,17 @@ def similarity_join(
 def assign_best_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every right record its best bucket under the liberal setting, and count the ties."""
     left, right = study_sides(spark, data_dir)
-    best = buckets.assign_best(left, right, CORE_ATTRIBUTES, PRESETS["liberal"].min_score(N_COLUMNS))
+    best = buckets.assign_best(
+        left, right, CORE_ATTRIBUTES, PRESETS["liberal"].min_score(N_COLUMNS)
+    )
     return right.selectExpr("id AS right_id").join(best, "right_id", "left").selectExpr(
         "right_id", "left_id AS bucket_id", "matching_columns", "coalesce(n_tied, 0) AS n_tied"
     )
 
 
-def top_candidates(spark: SparkSession, data_dir: str, n_candidates: int = 3, min_columns: int = 2) -> DataFrame:
+def top_candidates(
+    spark: SparkSession, data_dir: str, n_candidates: int = 3, min_columns: int = 2
+) -> DataFrame:
     """List each left record's best candidates in every other dataset, for checking by hand."""
     ranked = top_partners(*study_sides(spark, data_dir), CORE_ATTRIBUTES, min_columns, n_candidates)
     return ranked.selectExpr(
@@ -102,7 +119,9 @@ def top_candidates(spark: SparkSession, data_dir: str, n_candidates: int = 3, mi
     )
 
 
-def frequency_weighted_scores(spark: SparkSession, data_dir: str, min_columns: int = 3) -> DataFrame:
+def frequency_weighted_scores(
+    spark: SparkSession, data_dir: str, min_columns: int = 3
+) -> DataFrame:
     """Weigh matches so that agreeing on a rare value counts more than agreeing on a common one."""
     left, right = study_sides(spark, data_dir)
     found = pairs.similarity_join(left, right, CORE_ATTRIBUTES, min_columns)

@@ -17,11 +17,13 @@ SELECT left_id AS bucket_id, {_ENTITIES}, count(*) + 1 AS bucket_size, avg(score
        count(*) FILTER (n > 1) AS n_shared
 FROM (SELECT *, count(*) OVER (PARTITION BY right_id) AS n FROM {ALL_BY_SOUND}) GROUP BY left_id"""
 
-BUCKET_STATISTICS = " UNION ALL ".join(
-    f"""SELECT '{strategy}' AS strategy, count(*) AS n_buckets, min(size) AS min_size, max(size) AS max_size,
+BUCKET_STATISTICS = (
+    " UNION ALL ".join(
+        f"""SELECT '{strategy}' AS strategy, count(*) AS n_buckets, min(size) AS min_size, max(size) AS max_size,
                avg(size) AS mean_size, avg(similarity) AS mean_similarity
         FROM (SELECT count(*) + 1 AS size, avg(score / 5) AS similarity FROM {pairs} GROUP BY left_id)"""
-    for strategy, pairs in (("max_similarity", BEST_BY_SOUND), ("threshold", ALL_BY_SOUND))
+        for strategy, pairs in (("max_similarity", BEST_BY_SOUND), ("threshold", ALL_BY_SOUND))
+    )
 )
 
 DATASET_OVERLAP_PATTERNS = f"""
@@ -52,7 +54,8 @@ FROM {study_pairs()} WHERE score >= 2 QUALIFY candidate_rank <= 3"""
 FREQUENCY_WEIGHTED_SCORES = f"""
 WITH weighted AS (
     SELECT record_id, attribute_name, value,
-           log2(count(*) OVER (PARTITION BY attribute_name) / count(*) OVER (PARTITION BY attribute_name, value)) AS bits
+           log2(count(*) OVER (PARTITION BY attribute_name)
+                / count(*) OVER (PARTITION BY attribute_name, value)) AS bits
     FROM {unpivoted("study_records", CORE_ATTRIBUTES)} WHERE value IS NOT NULL),
 pairs AS MATERIALIZED ({SIMILARITY_JOIN})
 SELECT left_id, right_id, matching_columns, sum(if(a.value = b.value, a.bits, 0)) AS match_weight

@@ -43,9 +43,13 @@ def _study_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocking.index_records(study_records(spark, data_dir), CORE_ATTRIBUTES)
 
 
-def select_match_columns(spark: SparkSession, data_dir: str, columns: Sequence[str] = CORE_ATTRIBUTES) -> DataFrame:
+def select_match_columns(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = CORE_ATTRIBUTES
+) -> DataFrame:
     """Reduce the parties' records to their id and match columns, named by position."""
-    return prepare.select_match_columns(read_table(spark, data_dir, "party_records"), columns, "record_id")
+    return prepare.select_match_columns(
+        read_table(spark, data_dir, "party_records"), columns, "record_id"
+    )
 
 
 def standardize_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +67,16 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag each dataset's match columns with its origin, and put all of them in one table."""
     return prepare.union_parties(
-        prepare.tag_origin(prepare.select_match_columns(table, CORE_ATTRIBUTES, "record_id"), origin)
+        prepare.tag_origin(
+            prepare.select_match_columns(table, CORE_ATTRIBUTES, "record_id"), origin
+        )
         for origin, table in _datasets(spark, data_dir).items()
     )
 
 
-def sample_records(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+def sample_records(
+    spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42
+) -> DataFrame:
     """Draw a repeatable sample of whole entities from the labelled datasets."""
     return prepare.sample_records(read_table(spark, data_dir, "study_records"), fraction, seed)
 
@@ -92,21 +100,31 @@ def drop_singleton_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_index(spark: SparkSession, data_dir: str, key_mode: str = "strict") -> DataFrame:
     """Index the labelled datasets as separate parties, and list the blocks."""
-    return api.build_index(_datasets(spark, data_dir), CORE_ATTRIBUTES, key_mode=key_mode, id_column="record_id").blocks
+    return api.build_index(
+        _datasets(spark, data_dir), CORE_ATTRIBUTES, key_mode=key_mode, id_column="record_id"
+    ).blocks
 
 
 def filter_blocks(
-    spark: SparkSession, data_dir: str, left: int = LEFT_DATASET, rights: Sequence[int] = RIGHT_DATASETS
+    spark: SparkSession,
+    data_dir: str,
+    left: int = LEFT_DATASET,
+    rights: Sequence[int] = RIGHT_DATASETS,
 ) -> DataFrame:
     """Show the part of the index that links one dataset to any of some others."""
     return retrieval.filter_blocks(_study_index(spark, data_dir), left, rights)
 
 
 def count_by_origin(
-    spark: SparkSession, data_dir: str, left: int = LEFT_DATASET, rights: Sequence[int] = RIGHT_DATASETS
+    spark: SparkSession,
+    data_dir: str,
+    left: int = LEFT_DATASET,
+    rights: Sequence[int] = RIGHT_DATASETS,
 ) -> DataFrame:
     """Count each dataset's distinct records in the blocks that a request selects."""
-    return retrieval.count_by_origin(retrieval.distinct_members(filter_blocks(spark, data_dir, left, rights)))
+    return retrieval.count_by_origin(
+        retrieval.distinct_members(filter_blocks(spark, data_dir, left, rights))
+    )
 
 
 def request_matches(
@@ -137,11 +155,15 @@ def write_index(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return saved.read_index(store)
 
 
-def filter_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.6, min_columns: int = 3) -> DataFrame:
+def filter_pairs(
+    spark: SparkSession, data_dir: str, threshold: float = 0.6, min_columns: int = 3
+) -> DataFrame:
     """Score the pairs listed for review, and keep those that the settings would accept."""
     records = party_records(spark, data_dir)
     listed = pairs.fetch_pairs(read_table(spark, data_dir, "reviewed_pairs"), records, records)
-    accepted = pairs.filter_pairs(pairs.score_pairs(listed, CORE_ATTRIBUTES), threshold, min_columns)
+    accepted = pairs.filter_pairs(
+        pairs.score_pairs(listed, CORE_ATTRIBUTES), threshold, min_columns
+    )
     return accepted.select("review_id", "is_match", "matching_columns", "similarity")
 
 
@@ -155,12 +177,20 @@ def assign_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_best(spark, data_dir, MatchingConfig(strategy="threshold"))
 
 
-def cross_dataset_statistics(spark: SparkSession, data_dir: str, config: MatchingConfig = BALANCED) -> DataFrame:
+def cross_dataset_statistics(
+    spark: SparkSession, data_dir: str, config: MatchingConfig = BALANCED
+) -> DataFrame:
     """Show how the assignments are spread over the right datasets. This needs no labels."""
-    return buckets.cross_dataset_statistics(assign_best(spark, data_dir, config), len(CORE_ATTRIBUTES))
+    return buckets.cross_dataset_statistics(
+        assign_best(spark, data_dir, config), len(CORE_ATTRIBUTES)
+    )
 
 
-def quality_metrics(spark: SparkSession, data_dir: str, config: MatchingConfig = BALANCED) -> DataFrame:
-    """Count the correct, wrong and missed pairs over all datasets, with precision, recall and F1."""
-    counts = evaluation.confusion_counts(assign_best(spark, data_dir, config), *study_sides(spark, data_dir))
+def quality_metrics(
+    spark: SparkSession, data_dir: str, config: MatchingConfig = BALANCED
+) -> DataFrame:
+    """Count the correct, wrong and missed pairs of all datasets; add precision, recall and F1."""
+    counts = evaluation.confusion_counts(
+        assign_best(spark, data_dir, config), *study_sides(spark, data_dir)
+    )
     return counts.select("tp", "fp", "fn", *metrics.quality_metrics())

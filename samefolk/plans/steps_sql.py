@@ -16,7 +16,9 @@ SELECT p_partkey::VARCHAR AS id, p_name AS c1, p_brand AS c2, p_type AS c3, p_si
        replace(p_retailprice::VARCHAR, 'nan', 'NaN') AS c5
 FROM part"""
 
-UNION_PARTIES = f"SELECT dataset::BIGINT AS origin, record_id AS id, {_POSITIONAL} FROM study_records"
+UNION_PARTIES = (
+    f"SELECT dataset::BIGINT AS origin, record_id AS id, {_POSITIONAL} FROM study_records"
+)
 
 SAMPLE_RECORDS = f"FROM study_records WHERE {IN_SAMPLE}"
 
@@ -43,9 +45,13 @@ SELECT pass_id, block_key, list({{'origin': origin::BIGINT, 'id': id}} ORDER BY
        origins::BIGINT[] AS origins
 FROM ({DROP_SINGLETON_BLOCKS}) GROUP BY ALL"""
 
-FILTER_BLOCKS = f"FROM ({DROP_SINGLETON_BLOCKS}) WHERE 1 IN origins AND list_has_any(origins, [2, 3])"
+FILTER_BLOCKS = (
+    f"FROM ({DROP_SINGLETON_BLOCKS}) WHERE 1 IN origins AND list_has_any(origins, [2, 3])"
+)
 
-COUNT_BY_ORIGIN = f"SELECT origin, count(DISTINCT id) AS n_records FROM ({FILTER_BLOCKS}) GROUP BY ALL"
+COUNT_BY_ORIGIN = (
+    f"SELECT origin, count(DISTINCT id) AS n_records FROM ({FILTER_BLOCKS}) GROUP BY ALL"
+)
 
 REQUEST_MATCHES = f"""
 FROM ({UNION_PARTIES})
@@ -55,9 +61,11 @@ WRITE_RECORDS = f"""
 SELECT linkage_id, party_id AS origin, record_id AS id, {CORE}
 FROM party_records SEMI JOIN (FROM participants WHERE accepted) USING (linkage_id, party_id)"""
 
-WRITE_INDEX = _index(
-    f"SELECT *, party_id AS origin, record_id AS id, {STRICT_KEY} AS block_key FROM {keyed('party_records')}",
-    "linkage_id, pass_id, block_key",
+WRITE_INDEX = (
+    _index(
+        f"SELECT *, party_id AS origin, record_id AS id, {STRICT_KEY} AS block_key FROM {keyed('party_records')}",
+        "linkage_id, pass_id, block_key",
+    )
 )
 
 FILTER_PAIRS = f"""
@@ -74,4 +82,6 @@ CROSS_DATASET_STATISTICS = f"""
 SELECT right_origin, count(*) AS n_pairs, count(DISTINCT left_id) AS n_left, avg(score / 5) AS avg_similarity
 FROM {BEST_BY_SOUND} GROUP BY ALL"""
 
-QUALITY_METRICS = f"SELECT * EXCLUDE (ground_truth, n_buckets) FROM {confusion(study_pairs(SOUNDS))}"
+QUALITY_METRICS = (
+    f"SELECT * EXCLUDE (ground_truth, n_buckets) FROM {confusion(study_pairs(SOUNDS))}"
+)

@@ -1,13 +1,23 @@
 """The final results of the streaming jobs, stated in SQL over the whole feed."""
 
-from samefolk.plans.common_sql import EIGHT, LATEST_CHANGES, NAMED_PARTIES, clusters, keyed, matches, score
+from samefolk.plans.common_sql import (
+    EIGHT,
+    LATEST_CHANGES,
+    NAMED_PARTIES,
+    clusters,
+    keyed,
+    matches,
+    score,
+)
 from samefolk.plans.domains_sql import WATCHLIST, WATCHLIST_SCORE
 from samefolk.plans.record_index_sql import MEMBERS
 from samefolk.plans.requests_sql import BETWEEN_NAMED
 from samefolk.plans.uploads_sql import FILE, SPLIT_LINES
 
 _ARRIVALS = "(SELECT DISTINCT * FROM record_changes WHERE NOT deleted)"
-_TIMELY = f"(FROM {_ARRIVALS} WHERE epoch_us(arrived_at) - epoch_us(changed_at) BETWEEN 0 AND 48 * 3600e6)"
+_TIMELY = (
+    f"(FROM {_ARRIVALS} WHERE epoch_us(arrived_at) - epoch_us(changed_at) BETWEEN 0 AND 48 * 3600e6)"
+)
 _CURRENT = f"(FROM {LATEST_CHANGES} WHERE NOT deleted)"
 _STORED_MATCHES = f"""(
     SELECT change_id, b.record_id AS best_id, b.party_id AS best_party, {score()} AS matching_columns
@@ -24,7 +34,8 @@ FROM lines LEFT JOIN (FROM split WHERE file_format = 'csv' AND line_no > 0) body
 GROUP BY ALL"""
 
 STREAM_MATCH_ARRIVALS = f"""
-SELECT change_id, best_id, best_party, matching_columns FROM {_ARRIVALS} LEFT JOIN {_STORED_MATCHES} USING (change_id)"""
+SELECT change_id, best_id, best_party, matching_columns
+FROM {_ARRIVALS} LEFT JOIN {_STORED_MATCHES} USING (change_id)"""
 
 STREAM_PAIR_ARRIVALS = f"""
 SELECT a.change_id AS first_change, b.change_id AS second_change, linkage_id, {score()} AS matching_columns
@@ -32,7 +43,9 @@ FROM {_TIMELY} a JOIN {_TIMELY} b USING (linkage_id)
 WHERE first_change < second_change AND a.party_id != b.party_id AND matching_columns >= 3
       AND abs(epoch_us(a.changed_at) - epoch_us(b.changed_at)) <= 24 * 3600e6"""
 
-STREAM_UPSERT_SNAPSHOTS = f"SELECT record_id, change_id, linkage_id, party_id, {EIGHT} FROM {_CURRENT}"
+STREAM_UPSERT_SNAPSHOTS = (
+    f"SELECT record_id, change_id, linkage_id, party_id, {EIGHT} FROM {_CURRENT}"
+)
 
 STREAM_BLOCK_INDEX = f"""
 SELECT linkage_id, pass_id, v1, v2, v3, {MEMBERS} FROM {keyed(_CURRENT)} GROUP BY ALL HAVING count(*) > 1"""

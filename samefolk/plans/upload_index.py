@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from samefolk.operators.blocking import BLOCK, group_blocks, index_records
 from samefolk.operators.retrieval import distinct_members
-from samefolk.sources.prepared import MATCH_COLUMNS
 from samefolk.runtime.frames import add_up, settings_table
 from samefolk.runtime.scratch import materialize
 from samefolk.runtime.skew import lookup_join
 from samefolk.sources import saved, uploads
 from samefolk.sources.column_types import apply_inferred_types
+from samefolk.sources.prepared import MATCH_COLUMNS
 from samefolk.sources.store import Store
 from samefolk.sources.tables import LINKAGE, read_table, upload_lines
 
@@ -35,9 +35,13 @@ log = logging.getLogger(__name__)
 
 def _readiness(files: DataFrame, linkages: DataFrame, participants: DataFrame) -> DataFrame:
     """For each linkage with files, whether all parties are there, and else what is wrong."""
-    first_fault = "min(if(verdict = 'ok', NULL, concat(file_name, ' of party ', party_id, ': ', verdict)))"
+    first_fault = (
+        "min(if(verdict = 'ok', NULL, concat(file_name, ' of party ', party_id, ': ', verdict)))"
+    )
     faults = files.groupBy("linkage_id").agg(F.expr(f"{first_fault} AS fault"))
-    parties = participants.groupBy("linkage_id").agg(F.expr("count(*) > 1 AND bool_and(accepted) AS agreed"))
+    parties = participants.groupBy("linkage_id").agg(
+        F.expr("count(*) > 1 AND bool_and(accepted) AS agreed")
+    )
     n_columns = len(MATCH_COLUMNS)
     return linkages.join(faults, "linkage_id").join(parties, "linkage_id", "left").selectExpr(
         "linkage_id",
@@ -49,7 +53,9 @@ def _readiness(files: DataFrame, linkages: DataFrame, participants: DataFrame) -
 
 def _number_files(files: DataFrame) -> DataFrame:
     """Give each file a range of ids within its party, so that ids depend on the data alone."""
-    so_far = F.sum("last_line").over(Window.partitionBy("linkage_id", "party_id").orderBy("file_name"))
+    so_far = F.sum("last_line").over(
+        Window.partitionBy("linkage_id", "party_id").orderBy("file_name")
+    )
     return files.select(*uploads.FILE, "positions", (so_far - F.col("last_line")).alias("first_id"))
 
 
@@ -100,14 +106,18 @@ class IndexBuild:
         """Check the linkages, and save the snapshots of the sound ones, or just one party's."""
         files = materialize(uploads.check_files(self._lines, self._linkages, self._max_bytes))
         ready, refused = [], {}
-        for linkage_id, agreed, fault in _readiness(files, self._linkages, self._participants).collect():
+        for linkage_id, agreed, fault in _readiness(
+            files, self._linkages, self._participants
+        ).collect():
             if linkage_id in skip:
                 continue
             if agreed and not fault:
                 ready.append(linkage_id)
             else:
                 refused[linkage_id] = ("FAILED", fault) if agreed else ("PENDING", None)
-        self._set_aside({key: state for key, state in refused.items() if self._status.get(key) != state})
+        self._set_aside(
+            {key: state for key, state in refused.items() if self._status.get(key) != state}
+        )
         if ready or not self.store.has(saved.SNAPSHOTS):
             self._advance(ready, "RUNNING", lambda ids: self._save_snapshots(files, ids, party_id))
 
@@ -120,7 +130,9 @@ class IndexBuild:
     def _in_state(self, *states: str) -> list[int]:
         return [linkage_id for linkage_id, (status, _) in self._status.items() if status in states]
 
-    def _advance(self, linkage_ids: list[int], status: str, step: Callable[[list[int]], None]) -> None:
+    def _advance(
+        self, linkage_ids: list[int], status: str, step: Callable[[list[int]], None]
+    ) -> None:
         """Commit a step for all the linkages at once. If it fails, find out for which of them."""
         try:
             with self.store.transaction():
@@ -153,7 +165,9 @@ class IndexBuild:
         self.store.replace(STATUS, settings_table(self.store.spark, rows, _STATUS_SCHEMA))
         self._status = status
 
-    def _save_snapshots(self, files: DataFrame, linkage_ids: list[int], party_id: int | None) -> None:
+    def _save_snapshots(
+        self, files: DataFrame, linkage_ids: list[int], party_id: int | None
+    ) -> None:
         chosen = F.col("linkage_id").isin(linkage_ids)
         partitions = [(linkage_id,) for linkage_id in linkage_ids]
         # The old index names the ids of the old snapshots, so it goes in the same commit.
@@ -171,7 +185,9 @@ class IndexBuild:
             *uploads.picked_fields(MATCH_COLUMNS),
         )
         saved.write_records(self.store, records, partitions)
-        self.store.replace("malformed_lines", uploads.malformed(split), ("linkage_id", "party_id"), partitions)
+        self.store.replace(
+            "malformed_lines", uploads.malformed(split), ("linkage_id", "party_id"), partitions
+        )
 
     def _save_index(self, linkage_ids: list[int]) -> None:
         records = self.store.read(saved.SNAPSHOTS, [(linkage_id,) for linkage_id in linkage_ids])
@@ -184,9 +200,17 @@ class IndexBuild:
 def build_report(store: Store) -> DataFrame:
     """Each linkage's status, with the records and blocks that are really saved for it."""
     records, index = saved.read_records(store), saved.read_index(store)
-    indexed = distinct_members(index, LINKAGE).join(records, [*LINKAGE, "origin", "id"], "left_semi")
-    counted = {"n_records": records, "n_blocks": index.select(*LINKAGE, *BLOCK).distinct(), "n_indexed": indexed}
-    counts = add_up([rows.selectExpr(*LINKAGE, f"1 AS {name}") for name, rows in counted.items()], LINKAGE)
+    indexed = distinct_members(index, LINKAGE).join(
+        records, [*LINKAGE, "origin", "id"], "left_semi"
+    )
+    counted = {
+        "n_records": records,
+        "n_blocks": index.select(*LINKAGE, *BLOCK).distinct(),
+        "n_indexed": indexed,
+    }
+    counts = add_up(
+        [rows.selectExpr(*LINKAGE, f"1 AS {name}") for name, rows in counted.items()], LINKAGE
+    )
     report = store.read(STATUS).join(counts, "linkage_id", "left").fillna(0)
     return report.select("linkage_id", "status", *counted, "error_message")
 
@@ -217,7 +241,9 @@ def build_block_index(
     max_bytes: int = uploads.MAX_UPLOAD_BYTES,
 ) -> DataFrame:
     """Save snapshots and a three-of-five index for all linkages or one, and list the blocks."""
-    build = IndexBuild.from_tables(spark, data_dir, output_dir, linkage_id, infer_types=infer_types, max_bytes=max_bytes)
+    build = IndexBuild.from_tables(
+        spark, data_dir, output_dir, linkage_id, infer_types=infer_types, max_bytes=max_bytes
+    )
     build.run()
     return group_blocks(saved.read_index(build.store), LINKAGE)
 

@@ -4,7 +4,8 @@ from samefolk.plans.common_sql import POSITIONAL, passes
 from samefolk.plans.uploads_sql import CHECKED_FILES, FILE
 
 _VALUES = ", ".join(
-    f"nullif(fields[list_position(names, lower(match_columns[{i}]))], '') AS c{i}" for i in range(1, 6)
+    f"nullif(fields[list_position(names, lower(match_columns[{i}]))], '') AS c{i}"
+    for i in range(1, 6)
 )
 
 SNAPSHOTS = f"""{CHECKED_FILES},

@@ -9,7 +9,13 @@ from samefolk.runtime.folders import new_folder
 from samefolk.sources import files, uploads
 from samefolk.sources.column_types import fitting_types, type_name
 from samefolk.sources.store import Store
-from samefolk.sources.tables import ATTRIBUTES, CORE_ATTRIBUTES, read_table, study_records, upload_lines
+from samefolk.sources.tables import (
+    ATTRIBUTES,
+    CORE_ATTRIBUTES,
+    read_table,
+    study_records,
+    upload_lines,
+)
 from samefolk.sources.uploads import FILE, LINE
 
 
@@ -18,7 +24,9 @@ def validate_uploads(
 ) -> DataFrame:
     """Check each uploaded file's size, type and header before anything is built from it."""
     checked = uploads.check_files(
-        read_table(spark, data_dir, "upload_lines"), read_table(spark, data_dir, "linkages"), max_bytes
+        read_table(spark, data_dir, "upload_lines"),
+        read_table(spark, data_dir, "linkages"),
+        max_bytes,
     )
     return checked.select(*FILE, "n_lines", "size_bytes", "missing_columns", "verdict")
 
@@ -33,11 +41,10 @@ def read_mixed_format_uploads(
     lines = upload_lines(spark, data_dir)
     columns = (*CORE_ATTRIBUTES, "postcode")
     records, malformed = uploads.read_lines(lines, columns)
-    refused = lines.select(*FILE).distinct().where(~uploads.file_format().isin(*uploads.LINE_FORMATS))
-    store = Store(spark, output_dir)
-    with store.transaction():
-        store.replace("refused_files", refused)
-        store.replace("malformed_lines", malformed)
+    refused = (
+        lines.select(*FILE).distinct().where(~uploads.file_format().isin(*uploads.LINE_FORMATS))
+    )
+    Store(spark, output_dir).save_all(refused_files=refused, malformed_lines=malformed)
     return records.select(*LINE, uploads.file_format().alias("file_format"), *columns)
 
 
@@ -78,7 +85,7 @@ def infer_upload_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_headerless_datasets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each labelled dataset as headerless CSV in a new folder, and load it back by position."""
+    """Store each labelled dataset as headerless CSV in a new folder, and load it by position."""
     folder = output_dir or new_folder(spark, "datasets")
     files.write_headerless_datasets(
         study_records(spark, data_dir).select("origin", "entity_ref", *CORE_ATTRIBUTES), folder

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -57,26 +59,33 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that readers see whole or not at all. An existing file is an error."""
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` make a file or folder under a hidden name, and then give it the name ``path``.
+
+    Readers see it whole or not at all. It is an error if the path exists.
+    """
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    write(draft)
     file_system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(f"{path} was written by another job")
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """``publish`` a small text file."""
+
+    def write(draft: str) -> None:
+        file_system, location = _locate(spark, draft)
+        with closing(file_system.create(location)) as stream:
+            stream.write(text.encode())
+
+    publish(spark, path, write)
+
+
 class OwnFolders:
     """The folders that one run has made. They are the only ones that it can remove."""
 

@@ -31,11 +31,16 @@ def prefixed(rows: DataFrame, prefix: str, but: Sequence[str] = ()) -> DataFrame
     return rows.toDF(*[name if name in but else prefix + name for name in rows.columns])
 
 
-def settings_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A handful of parameter rows as a table whose small size the optimizer knows."""
+def for_each(rows: DataFrame, settings: Iterable[Sequence], schema: str) -> DataFrame:
+    """Repeat each row for each of a handful of parameter rows, whose columns ``schema`` names."""
     fields = StructType.fromDDL(schema)
-    text = json.dumps([dict(zip(fields.names, row)) for row in rows])
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), ArrayType(fields))))
+    text = json.dumps([dict(zip(fields.names, setting)) for setting in settings])
+    return rows.select("*", F.inline(F.from_json(F.lit(text), ArrayType(fields))))
+
+
+def settings_table(spark: SparkSession, settings: Iterable[Sequence], schema: str) -> DataFrame:
+    """A handful of parameter rows as a table whose small size the optimizer knows."""
+    return for_each(spark.range(0, 1, 1, 1).drop("id"), settings, schema)
 
 
 def add_up(frames: Iterable[DataFrame], by: Sequence[str] = ()) -> DataFrame:

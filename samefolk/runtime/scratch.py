@@ -13,8 +13,7 @@ from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from samefolk.runtime.folders import OwnFolders, shared_folder
 
@@ -39,29 +38,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and return them without their lineage, in their session or ``spark``."""
+    """Compute ``rows`` once and give them without lineage, in their own session or ``spark``."""
     spark = spark or rows.sparkSession
     path = (_open_scope.get() or OwnFolders(spark)).make(shared_folder(spark), "scratch-")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """Like ``materialize``, also counting the rows (that meet ``where``) as they are written.
-
-    A task that runs twice can be counted twice, so use the number to steer a job, never as a
-    result. It is 0 exactly when there are no such rows.
-    """
-    observation = Observation()
-    count = F.count("*") if where is None else F.count_if(where)
-    saved = materialize(rows.observe(observation, count.alias("n")))
-    return saved, observation.get["n"]
-
-
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps that start Spark jobs at the same time, and give their results."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
         ]
         return [step.result() for step in running]

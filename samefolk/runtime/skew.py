@@ -35,7 +35,7 @@ def _with_digest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _probe(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
-    """The key digests of a share of the rows, drawn by a hash that Spark pushes down to the scan."""
+    """The key digests of a share of the rows, by a hash that Spark pushes down to the scan."""
     bound = math.ceil((2 * PROBE_FRACTION - 1) * 2**31)
     return rows.where(f"hash({quoted(member)}) < {bound}").selectExpr(f"{_digest(keys)} AS _digest")
 
@@ -105,7 +105,9 @@ def shuffle_join(
     return lookup_join(rows, table.hint("merge"), keys, how)
 
 
-def _tile_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[tuple[int, int, int]]:
+def _tile_grids(
+    left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> list[tuple[int, int, int]]:
     """The digest, tile rows and tile columns of each key with more pairs than one tile holds."""
     lefts = _probe(left, keys, "left_id").selectExpr("*", "1 AS l")
     rights = _probe(right, keys, "right_id").selectExpr("*", "0 AS l")
@@ -173,7 +175,9 @@ def with_position(
     part = [*keys, "_range"]
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranges.groupBy(*part).count().select(*part, F.sum("count").over(earlier).alias("_at"))
-    numbered = ranges.withColumn(name, F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
+    numbered = ranges.withColumn(
+        name, F.row_number().over(Window.partitionBy(*part).orderBy(*order))
+    )
     return (
         numbered.join(offsets.where("_at IS NOT NULL"), part, "left")
         .withColumn(name, F.expr(f"coalesce(_at, 0) + {name} - 1"))

@@ -56,7 +56,7 @@ def read_headerless_csv(
 
 
 def write_headerless_datasets(rows: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
-    """Write all columns but ``origin`` as headerless CSV, in a folder ``origin=<n>`` per dataset."""
+    """Write all columns but ``origin`` as headerless CSV, in one folder per ``origin``."""
     writer = rows.write.options(**CSV_OPTIONS, quoteAll=True, maxRecordsPerFile=rows_per_file)
     writer.partitionBy("origin").csv(path, lineSep="\n")
 

@@ -27,7 +27,9 @@ def present_partitions(store: Store, name: str) -> set[Partition]:
     return {values for values, path in store.locations(name) if folders.exists(store.spark, path)}
 
 
-def write_records(store: Store, records: DataFrame, only: Iterable[Partition] | None = None) -> None:
+def write_records(
+    store: Store, records: DataFrame, only: Iterable[Partition] | None = None
+) -> None:
     """Save one snapshot per linkage and party, in place of all earlier ones or those in ``only``.
 
     ``only`` lists ``(linkage_id, origin)`` for single parties and ``(linkage_id,)`` for linkages.
@@ -59,7 +61,9 @@ def write_index(
     The indexed ``records`` tell which linkages are large enough to be written by many tasks.
     """
     linkage = ("linkage_id",)
-    store.replace(INDEX, index, linkage, _as_partitions(linkage_ids), hot_key_salt(records, linkage))
+    store.replace(
+        INDEX, index, linkage, _as_partitions(linkage_ids), hot_key_salt(records, linkage)
+    )
 
 
 def read_index(store: Store, linkage_ids: Iterable[int] | None = None) -> DataFrame:

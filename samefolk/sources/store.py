@@ -15,6 +15,7 @@ import copy
 import json
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from samefolk.runtime import folders
 from samefolk.runtime.frames import quoted
+from samefolk.runtime.scratch import side_by_side
 
 Partition = tuple[int, ...]
 
@@ -39,7 +41,7 @@ def _write_of(folder: str) -> str:
 
 
 def _split(listed: list[str], only: Iterable[Partition] | None) -> tuple[list[str], list[str]]:
-    """The folders whose partition starts with an entry of ``only`` (all, for None), and the rest."""
+    """The folders whose partition starts with an entry of ``only`` (None: all), and the rest."""
     starts = {()} if only is None else set(map(tuple, only))
     inside, outside = [], []
     for folder in listed:
@@ -123,8 +125,8 @@ class Store:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(*nulls).limit(0)
         # A write that is wanted in full is read by its one path, which is cheaper to list.
-        partial = {*table["partial"], *map(_write_of, others)}
-        paths = {folder if _write_of(folder) in partial else _write_of(folder) for folder in wanted}
+        in_part = {*table["partial"], *map(_write_of, others)}
+        paths = {folder if _write_of(folder) in in_part else _write_of(folder) for folder in wanted}
         base = f"{self.root}/{name}"
         reader = self.spark.read.schema(StructType(list(schema)).add("write", "string"))
         rows = reader.option("basePath", base).parquet(*[f"{base}/{p}" for p in sorted(paths)])
@@ -142,10 +144,12 @@ class Store:
         """Save ``rows`` in place of the whole table, or of the partitions in ``only``.
 
         An entry of ``only`` may name just the leading partition columns. Rows of a partition go to
-        different tasks if it is large or their ``salt`` differs, unless ``single_files`` is asked for.
+        different tasks if it is large or their ``salt`` differs, unless ``single_files`` is set.
         """
         with self.transaction():
-            written = self._write(name, _arranged(rows, partition_by, salt, single_files), partition_by)
+            written = self._write(
+                name, _arranged(rows, partition_by, salt, single_files), partition_by
+            )
             self.drop(name, only)
             table = self._state["tables"].setdefault(name, {"folders": [], "partial": []})
             table["schema"] = rows.schema.jsonValue()
@@ -157,8 +161,8 @@ class Store:
         if dropped:
             with self.transaction():
                 table = self._state["tables"][name]
-                partial = {*table["partial"], *map(_write_of, dropped)} & set(map(_write_of, kept))
-                table.update(folders=kept, partial=sorted(partial))
+                in_part = {*table["partial"], *map(_write_of, dropped)} & set(map(_write_of, kept))
+                table.update(folders=kept, partial=sorted(in_part))
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows`` to the table."""
@@ -169,6 +173,12 @@ class Store:
         self.replace(name, rows, partition_by)
         return self.read(name)
 
+    def save_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """``save`` several tables by name, at the same time and in one commit."""
+        with self.transaction():
+            saves = [partial(self.save, name, rows) for name, rows in tables.items()]
+            return dict(zip(tables, side_by_side(self.spark, *saves)))
+
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
         path = self._own.make(f"{self.root}/{name}", "write=")
         write = path.rpartition("/")[2]

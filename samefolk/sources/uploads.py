@@ -38,7 +38,9 @@ def of_format(lines: DataFrame, *formats: str) -> DataFrame:
 def _filled_lines(lines: DataFrame) -> DataFrame:
     """The lines that aren't blank, without the byte order mark at the start of a file."""
     text = F.when(F.expr("line_no = 0"), without_byte_order_mark("line_text"))
-    return lines.withColumn("line_text", F.coalesce(text, "line_text")).where(~is_blank("line_text"))
+    return (
+        lines.withColumn("line_text", F.coalesce(text, "line_text")).where(~is_blank("line_text"))
+    )
 
 
 def split_csv(lines: DataFrame) -> DataFrame:
@@ -98,7 +100,9 @@ def picked_fields(columns: Sequence[str]) -> list[Column]:
 def read_by_header(split: DataFrame, file_headers: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per data line with the fields that its own file's header calls ``columns``."""
     layouts = file_headers.select(*FILE, positions_of(F.lit(list(columns))))
-    return lookup_join(data_lines(split), layouts, FILE, "left").select(*LINE, *picked_fields(columns))
+    return (
+        lookup_join(data_lines(split), layouts, FILE, "left").select(*LINE, *picked_fields(columns))
+    )
 
 
 def rename_headers(file_headers: DataFrame, standards: DataFrame) -> DataFrame:
@@ -126,7 +130,7 @@ def read_lines(lines: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Dat
 def check_files(
     lines: DataFrame, linkages: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES
 ) -> DataFrame:
-    """One row per file with its size, its ``verdict`` and the ``positions`` of the match columns."""
+    """One row per file: its size, its ``verdict`` and the ``positions`` of the match columns."""
     files = lines.groupBy(*FILE).agg(
         F.count("*").alias("n_lines"),
         F.expr("sum(octet_length(line_text) + 1L) AS size_bytes"),

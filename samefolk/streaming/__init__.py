@@ -1 +1 @@
-"""Continuous linkage: Structured Streaming jobs that read a landing folder and keep saved tables."""
+"""Structured Streaming jobs that read a landing folder and keep saved tables."""

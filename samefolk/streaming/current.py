@@ -93,11 +93,17 @@ class GrowingClusters(StreamJob):
 
     def _links(self, batch: DataFrame) -> DataFrame:
         """Edges from the batch's records to a holder of each of their keys; new keys are noted."""
-        holders = [key_records(batch, CORE_ATTRIBUTES, self._min_score).selectExpr(*_BLOCK, "id", "false AS old").distinct()]
+        holders = [
+            key_records(batch, CORE_ATTRIBUTES, self._min_score)
+            .selectExpr(*_BLOCK, "id", "false AS old")
+            .distinct()
+        ]
         if self.store.has("anchors"):
             known = lookup_join(self.store.read("anchors"), holders[0], _BLOCK, "left_semi")
             holders.append(known.withColumn("old", F.lit(True)))
-        members = with_group_figures(union_all(holders), _BLOCK, anchor=F.min("id"), seen=F.max("old"))
+        members = with_group_figures(
+            union_all(holders), _BLOCK, anchor=F.min("id"), seen=F.max("old")
+        )
         members = materialize(members.where("id != anchor OR NOT seen"))
         self.store.append("anchors", members.where("id = anchor").select(*_BLOCK, "id").distinct())
         return members.where("id != anchor").select("id", "anchor")
@@ -107,11 +113,15 @@ class GrowingClusters(StreamJob):
         if not self._clusters.exists():
             self._clusters.upsert(connected_components(edges).toDF("id", "cluster_id"))
             return
-        placed = materialize(self._clusters.read(edges.selectExpr("explode(array(id, anchor)) AS id")))
+        placed = materialize(
+            self._clusters.read(edges.selectExpr("explode(array(id, anchor)) AS id"))
+        )
         merged = connected_components(edges.union(placed))
         newcomers = merged.join(batch, "id", "left_semi").join(placed, "id", "left_anti")
         renamed = merged.where("id != component").toDF("cluster_id", "component")
-        moved = lookup_join(self._clusters.read(), renamed, ["cluster_id"]).select("id", "component")
+        moved = (
+            lookup_join(self._clusters.read(), renamed, ["cluster_id"]).select("id", "component")
+        )
         self._clusters.upsert(newcomers.union(moved).toDF("id", "cluster_id"))
 
     def result(self) -> DataFrame:

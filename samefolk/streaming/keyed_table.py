@@ -42,12 +42,20 @@ class KeyedTable:
         if keys is not None:
             entries = lookup_join(entries, keys.select(*self._key), self._key, "left_semi")
         if len(self._store.locations(self._name)) > 1:
-            newer = entries.where("_version > 0").groupBy(*self._key).agg(F.max("_version").alias("_latest"))
-            entries = lookup_join(entries, newer, self._key, "left").where("_version = coalesce(_latest, 0)")
+            newer = (
+                entries.where("_version > 0")
+                .groupBy(*self._key)
+                .agg(F.max("_version").alias("_latest"))
+            )
+            entries = lookup_join(entries, newer, self._key, "left").where(
+                "_version = coalesce(_latest, 0)"
+            )
         return entries.where("_present").select(*columns)
 
     def compact_if_due(self) -> None:
         """Fold the versions into one. Their files stay for running readers until the next time."""
         if len(self._store.locations(self._name)) >= MAX_VERSIONS:
             self._store.erase_replaced(self._name)
-            self._store.replace(self._name, self.read().selectExpr("*", "0 AS _version", "true AS _present"))
+            self._store.replace(
+                self._name, self.read().selectExpr("*", "0 AS _version", "true AS _present")
+            )

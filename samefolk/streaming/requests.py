@@ -30,14 +30,18 @@ class RequestService(StreamJob):
     def process(self, batch: DataFrame) -> None:
         asked = partitions_in(batch, ["request_id", "linkage_id"])
         index = saved.read_index(self.store, {linkage_id for _, linkage_id in asked})
-        members = requested_members(index, unchecked_requests(batch, self._request_parties), LINKAGE)
+        members = requested_members(
+            index, unchecked_requests(batch, self._request_parties), LINKAGE
+        )
         delivered = saved.write_matches(
             self.store,
             members.selectExpr("request_id", "origin AS party_id", "id AS record_id", "party_role"),
             [request_id for request_id, _ in asked],
         )
         counts = delivered.selectExpr(
-            "request_id", "int(party_role = 'left') AS n_left", "int(party_role = 'right') AS n_right"
+            "request_id",
+            "int(party_role = 'left') AS n_left",
+            "int(party_role = 'right') AS n_right",
         )
         self.store.append("answers", add_up([batch.select("request_id"), counts], ["request_id"]))
 

@@ -23,13 +23,23 @@ class UploadIntake(StreamJob):
     def process(self, batch: DataFrame) -> None:
         split = uploads.split_csv(uploads.of_format(batch, "csv"))
         body = split.where("line_no > 0")
-        self.store.append("records", uploads.read_by_header(split, uploads.headers(split), ATTRIBUTES), _PARTY)
+        self.store.append(
+            "records", uploads.read_by_header(split, uploads.headers(split), ATTRIBUTES), _PARTY
+        )
         self.store.append("malformed_lines", uploads.malformed(body))
 
-        files = batch.select(*uploads.FILE).distinct().withColumn("is_read", uploads.file_format() == "csv")
+        files = (
+            batch.select(*uploads.FILE)
+            .distinct()
+            .withColumn("is_read", uploads.file_format() == "csv")
+        )
         counts = [
             files.selectExpr(*_PARTY, "int(is_read) AS n_files", "int(NOT is_read) AS n_refused"),
-            body.selectExpr(*_PARTY, "int(fields IS NOT NULL) AS n_records", "int(fields IS NULL) AS n_malformed"),
+            body.selectExpr(
+                *_PARTY,
+                "int(fields IS NOT NULL) AS n_records",
+                "int(fields IS NULL) AS n_malformed",
+            ),
         ]
         earlier = [self.result()] if self.store.has("account") else []
         self.store.replace("account", add_up([*counts, *earlier], _PARTY))

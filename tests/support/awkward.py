@@ -1,4 +1,4 @@
-"""Small tables full of ties, gaps and traps. All people and all broken lines are made up for the tests."""
+"""Small tables full of ties, gaps and traps. All people and lines are made up for the tests."""
 
 import random
 from datetime import UTC, datetime, timedelta
@@ -10,11 +10,66 @@ LONG_STREET = "9 " + "Winding " * 150
 
 # Few values per attribute, so that strangers agree by chance and keys collide.
 VALUES = {
-    "given_name": ["Ann", "ann", "Anne", "Lee", "Liz", "x_y", "x", "Zoë", "Zoe\N{COMBINING DIAERESIS}", " Bo", "", "UNKNOWN"],
-    "family_name": ["Lee", "Lea", "Ann", "Smith", "Smyth", "SMITH", "y_z", "z", "a|b", "a%7Cb", "Иванов", "N/A"],
-    "birth_date": ["1980-01-02", "02/01/1980", "19800102", "1980-02-01", "1980-02-30", "1900-01-01", "1980-1-2", "w"],
-    "street": ["1 Oak St.", "1 Oak Street", "2 Oak Street", "1 Elm  Rd", LONG_STREET, LONG_STREET[1:], "%00", "-"],
-    "town": ["Ashcraft", "Ashcroft", "Tymczak", "Pfister", "Köln", "Koln", 'a "b", c\\', "up\r\ndown\n", "😀a", "a"],
+    "given_name": [
+        "Ann",
+        "ann",
+        "Anne",
+        "Lee",
+        "Liz",
+        "x_y",
+        "x",
+        "Zoë",
+        "Zoe\N{COMBINING DIAERESIS}",
+        " Bo",
+        "",
+        "UNKNOWN",
+    ],
+    "family_name": [
+        "Lee",
+        "Lea",
+        "Ann",
+        "Smith",
+        "Smyth",
+        "SMITH",
+        "y_z",
+        "z",
+        "a|b",
+        "a%7Cb",
+        "Иванов",
+        "N/A",
+    ],
+    "birth_date": [
+        "1980-01-02",
+        "02/01/1980",
+        "19800102",
+        "1980-02-01",
+        "1980-02-30",
+        "1900-01-01",
+        "1980-1-2",
+        "w",
+    ],
+    "street": [
+        "1 Oak St.",
+        "1 Oak Street",
+        "2 Oak Street",
+        "1 Elm  Rd",
+        LONG_STREET,
+        LONG_STREET[1:],
+        "%00",
+        "-",
+    ],
+    "town": [
+        "Ashcraft",
+        "Ashcroft",
+        "Tymczak",
+        "Pfister",
+        "Köln",
+        "Koln",
+        'a "b", c\\',
+        "up\r\ndown\n",
+        "😀a",
+        "a",
+    ],
     "postcode": ["00123", "123", ""],
     "phone": ["+999 1-2", "(999) 12", "n/a", "999 13", "999 14"],
     "email": ["a@x.example", " A@X.example ", "b@x.example", "a@@x", "none", "", "c@x.example"],
@@ -36,8 +91,16 @@ UPLOADS = {
         "Cut,Short",
         HEADER,
     ],
-    (1, 1, "b v1.2.CSV"): ["town,street,birth_date,family_name,given_name,town", " Ely,,1980-01-02,Lee,Ann,Rye"],
-    (1, 2, "c.txt"): ['"given_name",family_name,birth_date,street,town', "x,y_z,w,9,9", "Ann,Lee,1980-01-02,,", ","],
+    (1, 1, "b v1.2.CSV"): [
+        "town,street,birth_date,family_name,given_name,town",
+        " Ely,,1980-01-02,Lee,Ann,Rye",
+    ],
+    (1, 2, "c.txt"): [
+        '"given_name",family_name,birth_date,street,town',
+        "x,y_z,w,9,9",
+        "Ann,Lee,1980-01-02,,",
+        ",",
+    ],
     (1, 3, "header only.csv"): [HEADER],
     (1, 9, "uninvited.csv"): [HEADER, "Ann,Lee,1980-01-02,2 Elm Rd,Rye"],
     (2, 1, "types.csv"): [
@@ -70,7 +133,11 @@ UPLOADS = {
 def _attributes(draw: random.Random, like=None) -> list:
     """A random person, or one that differs from ``like`` in a few attributes."""
     fresh = [None if draw.random() < 0.12 else draw.choice(VALUES[name]) for name in ATTRIBUTES]
-    return fresh if like is None else [old if draw.random() < 0.75 else new for old, new in zip(like, fresh)]
+    return (
+        fresh
+        if like is None
+        else [old if draw.random() < 0.75 else new for old, new in zip(like, fresh)]
+    )
 
 
 def _ids(draw: random.Random, n: int) -> list[int]:
@@ -82,8 +149,12 @@ def _record_tables(draw: random.Random) -> dict:
     people = [_attributes(draw) for _ in range(25)]
     stamps = [None, START, START - timedelta(days=1)]
     records = [
-        (i, draw.choice([1, 1, 1, 2, 3, 4, 99]), draw.randint(1, 4), *_attributes(draw, draw.choice(people)))
-        + ('say "hi",\nthen go', draw.choice(stamps))
+        (
+            i,
+            draw.choice([1, 1, 1, 2, 3, 4, 99]),
+            draw.randint(1, 4),
+            *_attributes(draw, draw.choice(people)),
+        ) + ('say "hi",\nthen go', draw.choice(stamps))
         for i in _ids(draw, 200)
     ]
     records += [(5000, 1, 1), (5001, 1, 2), (5002, 5, 1, "Solo")]
@@ -96,20 +167,43 @@ def _record_tables(draw: random.Random) -> dict:
         deleted = draw.random() < 0.15
         values = [None] * len(ATTRIBUTES) if deleted else _attributes(draw, draw.choice(people[:8]))
         record_id = draw.choice(record_ids[:50] + list(range(6000, 6030)))
-        changes.append((change_id, record_id, draw.choice([1, 1, 2]), draw.randint(1, 3), deleted, *values, made, made + delay))
+        changes.append(
+            (
+                change_id,
+                record_id,
+                draw.choice([1, 1, 2]),
+                draw.randint(1, 3),
+                deleted,
+                *values,
+                made,
+                made + delay,
+            )
+        )
     changes.append((7000, 5002, 5, 1, True, *[None] * len(ATTRIBUTES), START, START))
 
     study = []
     for i in _ids(draw, 130):
         person = draw.randrange(len(people))
         label = None if draw.random() < 0.1 else f"E{person}"
-        study.append((i, draw.choice([1, 1, 2, 2, 3, 5]), label, *_attributes(draw, people[person])[:5]))
+        study.append(
+            (i, draw.choice([1, 1, 2, 2, 3, 5]), label, *_attributes(draw, people[person])[:5])
+        )
     study += [(5000, 1), (5001, 2), (5002, 7, "")]
 
-    reviews = [(i, draw.choice(record_ids[:30] + [0]), draw.choice(record_ids[:30]), draw.choice([True, False, None])) for i in range(80)]
+    reviews = [
+        (
+            i,
+            draw.choice(record_ids[:30] + [0]),
+            draw.choice(record_ids[:30]),
+            draw.choice([True, False, None]),
+        )
+        for i in range(80)
+    ]
     listed = [
         (i, *_attributes(draw, draw.choice(people[:8]))[:5], aliases, START + timedelta(days=i - 4))
-        for i, aliases in enumerate([None, [], [None], ["LEE", "lee", None], ["Smith", "z", "Lea"]] * 2)
+        for i, aliases in enumerate(
+            [None, [], [None], ["LEE", "lee", None], ["Smith", "z", "Lea"]] * 2
+        )
     ]
     return {
         "party_records": records,
@@ -122,7 +216,19 @@ def _record_tables(draw: random.Random) -> dict:
 
 def _catalogue_tables(draw: random.Random) -> dict:
     words = ["on", "Linkage", "of", "récords", "records", "2"]
-    authors = ["A. Lee", "Ann LEE", "B Kim", "Wu", "C. O'Neil", "Д Иванов", "E Fox", "F Fox", "G Orr", "--", None]
+    authors = [
+        "A. Lee",
+        "Ann LEE",
+        "B Kim",
+        "Wu",
+        "C. O'Neil",
+        "Д Иванов",
+        "E Fox",
+        "F Fox",
+        "G Orr",
+        "--",
+        None,
+    ]
     citations = [
         (
             i,
@@ -135,10 +241,21 @@ def _catalogue_tables(draw: random.Random) -> dict:
         for i in _ids(draw, 60)
     ]
     crowd = [f"X Name{i}" for i in range(30)]
-    citations += [(5000, "a", "Big", crowd), (5001, "b", "big.", crowd[20:] + ["Wu"]), (5002, "c", "Big", crowd[:1])]
+    citations += [
+        (5000, "a", "Big", crowd),
+        (5001, "b", "big.", crowd[20:] + ["Wu"]),
+        (5002, "c", "Big", crowd[:1]),
+    ]
     prices = [0.0, -0.0, float("nan"), 9.5, None]
     parts = [
-        (i, draw.choice(["nut", "Nut", None]), draw.choice("AB"), draw.choice("xyz"), draw.choice([1, 2, None]), draw.choice(prices))
+        (
+            i,
+            draw.choice(["nut", "Nut", None]),
+            draw.choice("AB"),
+            draw.choice("xyz"),
+            draw.choice([1, 2, None]),
+            draw.choice(prices),
+        )
         for i in _ids(draw, 50)
     ]
     return {"citations": citations, "part": parts}
@@ -154,17 +271,47 @@ def tables(seed: int = 1) -> dict:
         5: list(CORE_ATTRIBUTES),
         6: [],
     }
-    invited = [(1, 1, True), (1, 2, True), (1, 3, True), (2, 1, True), (2, 2, True), (3, 1, True), (3, 2, True)]
+    invited = [
+        (1, 1, True),
+        (1, 2, True),
+        (1, 3, True),
+        (2, 1, True),
+        (2, 2, True),
+        (3, 1, True),
+        (3, 2, True),
+    ]
     invited += [(4, 1, True), (4, 2, False), (4, 3, False), (5, 1, True), (99, 1, False)]
-    asked = [(1, 1, [2]), (1, 1, [2, 2]), (1, 1, [3, 2]), (1, 1, [2, 3]), (1, 2, [1, 2]), (1, 1, []), (1, 1, [1])]
-    asked += [(1, 9, [1]), (1, 3, [4, 1]), (2, 1, [2]), (3, 2, [1]), (4, 1, [2, 3]), (6, 1, [2]), (99, 1, [2]), (98, 1, [2])]
+    asked = [
+        (1, 1, [2]),
+        (1, 1, [2, 2]),
+        (1, 1, [3, 2]),
+        (1, 1, [2, 3]),
+        (1, 2, [1, 2]),
+        (1, 1, []),
+        (1, 1, [1]),
+    ]
+    asked += [
+        (1, 9, [1]),
+        (1, 3, [4, 1]),
+        (2, 1, [2]),
+        (3, 2, [1]),
+        (4, 1, [2, 3]),
+        (6, 1, [2]),
+        (99, 1, [2]),
+        (98, 1, [2]),
+    ]
     return {
         "linkages": [(i, "trial", 1, columns, START) for i, columns in match_columns.items()],
         "participants": [(i, *row, START + timedelta(days=i % 2)) for i, row in enumerate(invited)],
-        "match_requests": [(-i, *row[:2], START + timedelta(hours=i // 3)) for i, row in enumerate(asked)],
+        "match_requests": [
+            (-i, *row[:2], START + timedelta(hours=i // 3)) for i, row in enumerate(asked)
+        ],
         "request_parties": [(-i, party) for i, row in enumerate(asked) for party in row[2]],
         "upload_lines": [
-            (*file, line_no, line) for file, lines in UPLOADS.items() for line_no, line in enumerate(lines) if line is not None
+            (*file, line_no, line)
+            for file, lines in UPLOADS.items()
+            for line_no, line in enumerate(lines)
+            if line is not None
         ],
         "spellings": [
             ("header", "surname", "family_name"),

@@ -13,7 +13,12 @@ def score(a: dict, b: dict) -> int:
 def allowed_pairs(study: list[dict], dataset: int) -> dict[tuple[int, int], int]:
     """The scores of the pairs between dataset 1 and another that reach 3."""
     lefts, rights = ([r for r in study if r["dataset"] == n] for n in (1, dataset))
-    return {(a["record_id"], b["record_id"]): n for a in lefts for b in rights if (n := score(a, b)) >= 3}
+    return {
+        (a["record_id"], b["record_id"]): n
+        for a in lefts
+        for b in rights
+        if (n := score(a, b)) >= 3
+    }
 
 
 def components(edges) -> dict[int, int]:
@@ -32,7 +37,9 @@ def _with_sizes(group_of: dict[int, int]) -> list[tuple]:
 def centre_clusters(records: list[dict]) -> list[tuple]:
     centres, centre_of = [], {}
     for record in sorted(records, key=lambda r: r["record_id"]):
-        matching = (c for c in centres if c["linkage_id"] == record["linkage_id"] and score(c, record) >= 3)
+        matching = (
+            c for c in centres if c["linkage_id"] == record["linkage_id"] and score(c, record) >= 3
+        )
         centre = next(matching, record)
         if centre is record:
             centres.append(record)
@@ -47,7 +54,9 @@ def merge_closure(study: list[dict]) -> list[tuple]:
         for a, b in combinations(sorted(pools), 2):
             if sum(bool(x & y) for x, y in zip(pools[a], pools[b])) >= 4:
                 pools[a] = [x | y for x, y in zip(pools[a], pools.pop(b))]
-                group_of = {record: a if group == b else group for record, group in group_of.items()}
+                group_of = {
+                    record: a if group == b else group for record, group in group_of.items()
+                }
                 break
         else:
             return _with_sizes(group_of)
@@ -57,7 +66,9 @@ def greedy_pairs(study: list[dict]) -> list[tuple]:
     kept = []
     for dataset in {r["dataset"] for r in study} - {1}:
         taken = set()
-        for (left, right), n in sorted(allowed_pairs(study, dataset).items(), key=lambda p: (-p[1], p[0])):
+        for (left, right), n in sorted(
+            allowed_pairs(study, dataset).items(), key=lambda p: (-p[1], p[0])
+        ):
             if not {left, right} & taken:
                 taken |= {left, right}
                 kept.append((right, left, dataset, n))

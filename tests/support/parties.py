@@ -55,6 +55,8 @@ def tables(spark, text: str) -> dict:
     schema = ", ".join(f"`{name}` string" for name in ["number", "entity", *COLUMNS])
     parties = sorted({row[0] for row in rows})
     return {
-        int(party): spark.createDataFrame([row[1:] for row in rows if row[0] == party], schema).coalesce(1)
+        int(party): spark.createDataFrame(
+            [row[1:] for row in rows if row[0] == party], schema
+        ).coalesce(1)
         for party in parties
     }

@@ -26,7 +26,9 @@ def write_rows(path: Path, table: str, rows) -> None:
     fields = [column.split() for column in SCHEMAS[table].split(", ")]
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path
+    )
 
 
 def write_tables(folder: Path, **rows) -> str:

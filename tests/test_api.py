@@ -63,11 +63,15 @@ def test_key_modes_on_a_saved_index(spark, traps, tmp_path, key_mode, expected_s
 
 def test_blocks_and_index_convert_into_each_other(traps):
     built = samefolk.build_index(traps, COLUMNS)
-    assert bag(blocking.explode_members(built.blocks).select(*built.index.columns)) == bag(built.index)
+    assert bag(
+        blocking.explode_members(built.blocks).select(*built.index.columns)
+    ) == bag(built.index)
 
 
 def test_results_without_ids_keep_equal_records_apart(spellings):
-    matches = samefolk.request_matches(samefolk.build_index(spellings, COLUMNS), 1, {2}, keep_ids=False)
+    matches = samefolk.request_matches(
+        samefolk.build_index(spellings, COLUMNS), 1, {2}, keep_ids=False
+    )
     assert matches.columns == ["c1", "c2", "c3", "c4", "c5"]
     assert bag(matches)["Peter", "Brown", "Pine", "Volos", "pilot"] == 2
 
@@ -85,12 +89,21 @@ def test_a_hashed_index_answers_alike_and_holds_no_values(traps, tmp_path):
 def test_types_are_widened_only_on_request(spark):
     tables = {1: spark.sql("SELECT 1 AS n, 5 AS size"), 2: spark.sql("SELECT 1 AS n, 5.0D AS size")}
     assert samefolk.build_index(tables, ["size"], 1, id_column="n").index.isEmpty()
-    assert samefolk.build_index(tables, ["size"], 1, id_column="n", keep_types=True).index.count() == 2
+    assert (
+        samefolk.build_index(tables, ["size"], 1, id_column="n", keep_types=True).index.count() == 2
+    )
 
 
 @pytest.mark.parametrize(
     "settings",
-    [{"columns": []}, {"columns": "town"}, {"width": 0}, {"width": 6}, {"key_mode": "loose"}, {"columns": COLUMNS * 4, "width": 9}],
+    [
+        {"columns": []},
+        {"columns": "town"},
+        {"width": 0},
+        {"width": 6},
+        {"key_mode": "loose"},
+        {"columns": COLUMNS * 4, "width": 9},
+    ],
 )
 def test_bad_index_settings_are_refused(spellings, settings):
     with pytest.raises(ValueError):
@@ -113,12 +126,16 @@ def test_sound_alike_spellings_are_resolved_perfectly(datasets):
     assert tuple(resolution.metrics.first()) == (7, 7, 0, 0, 1.0, 1.0, 1.0, 5)
     john = resolution.buckets.where("bucket_id = '1'").first()
     assert (john.origins, john.bucket_size, john.avg_similarity) == ([1, 2, 3], 3, 0.9)
-    assert tuple(buckets.bucket_statistics(resolution.buckets).first()) == pytest.approx((5, 2, 3, 2.4, 0.84))
+    assert tuple(
+        buckets.bucket_statistics(resolution.buckets).first()
+    ) == pytest.approx((5, 2, 3, 2.4, 0.84))
 
 
 @pytest.mark.parametrize("strategy", ["max_similarity", "threshold"])
 def test_without_phonetic_codes_one_pair_is_missed(datasets, strategy):
-    metrics = samefolk.resolve_entities(*datasets, MatchingConfig(phonetic=False, strategy=strategy)).metrics.first()
+    metrics = samefolk.resolve_entities(
+        *datasets, MatchingConfig(phonetic=False, strategy=strategy)
+    ).metrics.first()
     assert (metrics.precision, metrics.recall) == (1, 6 / 7)
 
 
@@ -132,7 +149,14 @@ def test_presets(datasets):
 
 
 @pytest.mark.parametrize(
-    "settings", [{"threshold": -0.1}, {"threshold": 1.1}, {"threshold": float("nan")}, {"min_columns": -1}, {"strategy": "first"}]
+    "settings",
+    [
+        {"threshold": -0.1},
+        {"threshold": 1.1},
+        {"threshold": float("nan")},
+        {"min_columns": -1},
+        {"strategy": "first"},
+    ],
 )
 def test_bad_matching_settings_are_refused(settings):
     with pytest.raises(ValueError):
@@ -140,7 +164,8 @@ def test_bad_matching_settings_are_refused(settings):
 
 
 @pytest.mark.parametrize(
-    ("threshold", "min_columns", "n_columns", "expected"), [(0.6, 3, 5, 3), (0.61, 3, 5, 4), (0.2, 4, 5, 4), (0.28, 1, 25, 7)]
+    ("threshold", "min_columns", "n_columns", "expected"),
+    [(0.6, 3, 5, 3), (0.61, 3, 5, 4), (0.2, 4, 5, 4), (0.28, 1, 25, 7)],
 )
 def test_both_limits_must_be_reached(threshold, min_columns, n_columns, expected):
     assert MatchingConfig(threshold, min_columns).min_score(n_columns) == expected

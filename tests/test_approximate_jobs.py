@@ -30,29 +30,42 @@ def test_distinct_keys(spark, data_dir):
     rows = estimates.approx_distinct_keys(spark, data_dir).collect()
     assert len(rows) == len(passes) * len({record["linkage_id"] for record in records})
     for row in rows:
-        keys = keys_of([r for r in records if r["linkage_id"] == row.linkage_id], passes[row.pass_id])
+        keys = keys_of(
+            [r for r in records if r["linkage_id"] == row.linkage_id], passes[row.pass_id]
+        )
         assert row.n_keyed == len(keys)
         assert row.est_keys == pytest.approx(len(set(keys)), rel=0.05, abs=2 if keys else 0)
 
 
 def test_party_overlap(spark, data_dir):
     held = defaultdict(set)
-    for linkage_id, party_id, *identity in keys_of(read_rows(data_dir, "party_records"), ("linkage_id", "party_id", *IDENTITY)):
+    for linkage_id, party_id, *identity in keys_of(
+        read_rows(data_dir, "party_records"), ("linkage_id", "party_id", *IDENTITY)
+    ):
         held[linkage_id, party_id].add(tuple(identity))
     expected = [
-        (*a, b[1], len(held[a] | held[b]), len(held[a] & held[b])) for a, b in combinations(sorted(held), 2) if a[0] == b[0]
+        (*a, b[1], len(held[a] | held[b]), len(held[a] & held[b]))
+        for a, b in combinations(sorted(held), 2)
+        if a[0] == b[0]
     ]
     assert bag(estimates.approx_party_overlap(spark, data_dir)) == bag(expected)
 
 
 def test_sketches_stay_small_and_close_beyond_their_capacity(spark):
-    parties = [spark.range(start, start + 300_000).selectExpr("1 AS scope", f"{start} AS origin", "id AS name") for start in (0, 200_000)]
+    parties = [
+        spark.range(start, start + 300_000).selectExpr(
+            "1 AS scope", f"{start} AS origin", "id AS name"
+        )
+        for start in (0, 200_000)
+    ]
     records = parties[0].union(parties[1])
     sketched = sketches.identity_sketches(records, ["name"], ["scope"])
     overlap = sketches.sketch_overlaps(sketched, ["scope"]).first()
     assert sketched.select(F.max(F.length("sketch"))).first()[0] < 300_000
     assert (overlap.est_union, overlap.est_shared) == pytest.approx((500_000, 100_000), abs=25_000)
-    assert sketches.distinct_keys(records, ["name"], 1).first().est_keys == pytest.approx(500_000, rel=0.05)
+    assert sketches.distinct_keys(records, ["name"], 1).first().est_keys == pytest.approx(
+        500_000, rel=0.05
+    )
 
 
 def test_candidate_pairs(spark, data_dir):
@@ -61,12 +74,16 @@ def test_candidate_pairs(spark, data_dir):
     assert len(found) == 15
     for rule, estimate in found.items():
         left = Counter(keys_of([r for r in study if r["dataset"] == 1], rule.split("+")))
-        cost = sum(left[key] for key in keys_of([r for r in study if r["dataset"] != 1], rule.split("+")))
+        cost = sum(
+            left[key] for key in keys_of([r for r in study if r["dataset"] != 1], rule.split("+"))
+        )
         assert abs(estimate - cost) <= 0.1 * cost + 0.02 * len(study)
 
 
 def test_a_rule_that_the_sketch_cannot_vouch_for_is_counted_exactly(spark):
-    left, right = (spark.range(400_000).selectExpr(f"concat('{side}', id DIV 400) AS town") for side in "LR")
+    left, right = (
+        spark.range(400_000).selectExpr(f"concat('{side}', id DIV 400) AS town") for side in "LR"
+    )
     assert sketches.rule_costs(left, right, ["town"], [1]).first().est_pairs == 0
 
 
@@ -89,7 +106,9 @@ def similarities(study, columns, size, is_right, measure):
 
 def test_fuzzy_join(spark, data_dir):
     study = read_rows(data_dir, "study_records")
-    exact = similarities(study, CORE_ATTRIBUTES, 3, lambda n: n != 1, lambda x, y: len(x & y) / len(x | y))
+    exact = similarities(
+        study, CORE_ATTRIBUTES, 3, lambda n: n != 1, lambda x, y: len(x & y) / len(x | y)
+    )
     wanted = bag((*pair, value) for pair, value in exact.items() if value >= 0.7)
     found = bag(fuzzy.approx_fuzzy_join(spark, data_dir))
     missed = wanted - found
@@ -100,13 +119,17 @@ def test_fuzzy_join(spark, data_dir):
 
 def test_private_linkage(spark, data_dir, tmp_path):
     study = [r for r in read_rows(data_dir, "study_records") if keys_of([r], IDENTITY)]
-    exact = similarities(study, IDENTITY, 2, lambda n: n == 2, lambda x, y: 2 * len(x & y) / (len(x) + len(y)))
+    exact = similarities(
+        study, IDENTITY, 2, lambda n: n == 2, lambda x, y: 2 * len(x & y) / (len(x) + len(y))
+    )
     # The salt is made up for the test.
     rows = fuzzy.private_fuzzy_linkage(spark, data_dir, str(tmp_path), salt="pepper").collect()
     found = {(row.left_id, row.right_id): row.est_similarity for row in rows}
     wanted = {pair for pair, value in exact.items() if value >= 0.9}
     assert len(found) == len(rows)
     assert len(wanted - set(found)) <= 0.05 * len(wanted)
-    assert all(0.85 <= value <= 1 and abs(value - exact[pair]) <= 0.1 for pair, value in found.items())
+    assert all(
+        0.85 <= value <= 1 and abs(value - exact[pair]) <= 0.1 for pair, value in found.items()
+    )
     assert all(found[pair] == 1 for pair in wanted if exact[pair] == 1)
     assert "string" not in Store(spark, str(tmp_path)).read("encodings").schema.simpleString()

@@ -32,7 +32,12 @@ def test_other_extensions_are_refused(spark):
 
 
 def test_inference_strips_leading_zeros(spark, tmp_path):
-    assert read_csv(spark, written(tmp_path, "a.csv", SAME_RECORD["a.CSV"]), infer_types=True).first().code == 123
+    assert (
+        read_csv(
+            spark, written(tmp_path, "a.csv", SAME_RECORD["a.CSV"]), infer_types=True
+        ).first().code
+        == 123
+    )
 
 
 def test_a_header_alone_gives_no_rows(spark, tmp_path):
@@ -45,16 +50,26 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
     names = {1: "big a+b.csv", 2: "small.csv"}
     lines = {1: [f"line {i}" if i % 7 else "" for i in range(400)], 2: ["only"]}
-    paths = {party: written(tmp_path, name, "\n".join(lines[party]) + "\n") for party, name in names.items()}
-    expected = [(9, party, name, *line) for party, name in names.items() for line in enumerate(lines[party])]
+    paths = {
+        party: written(tmp_path, name, "\n".join(lines[party]) + "\n")
+        for party, name in names.items()
+    }
+    expected = [
+        (9, party, name, *line) for party, name in names.items() for line in enumerate(lines[party])
+    ]
     assert bag(read_upload_lines(session, 9, paths)) == bag(expected)
 
 
 def party_files(folder, first_column, header):
     """A CSV file per hand-made party, from its column ``first_column`` on."""
     rows = [line.split(",") for line in parties.SPELLINGS.split()]
-    texts = {party: [",".join(row[first_column:]) for row in rows if row[0] == party] for party in "123"}
-    return {party: written(folder, f"{party}.csv", "\n".join(header + lines)) for party, lines in texts.items()}
+    texts = {
+        party: [",".join(row[first_column:]) for row in rows if row[0] == party] for party in "123"
+    }
+    return {
+        party: written(folder, f"{party}.csv", "\n".join(header + lines))
+        for party, lines in texts.items()
+    }
 
 
 def test_index_and_request(spark, tmp_path):
@@ -80,7 +95,10 @@ def test_run_passes_settings_to_a_job(spark, awkward_dir, tmp_path):
     assert set(bag(spark.read.parquet(result).select("matching_columns"))) == {(5,)}
 
 
-@pytest.mark.parametrize("arguments", [["nothing"], ["hot_blocks", "--set", "n=3"], ["assign_best", "--set", "threshold=2"]])
+@pytest.mark.parametrize(
+    "arguments",
+    [["nothing"], ["hot_blocks", "--set", "n=3"], ["assign_best", "--set", "threshold=2"]],
+)
 def test_run_refuses_what_it_does_not_know(spark, awkward_dir, arguments, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["run", *arguments, "--data", awkward_dir])

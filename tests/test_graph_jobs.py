@@ -62,7 +62,12 @@ def test_greedy_pairs(spark, awkward_dir, route):
 
 def test_optimal_pairs(spark, awkward_dir, tmp_path, route):
     # Pairing the two equal records would score 5, but pairing each with a lesser partner scores 6.
-    trap = [(9001, 1, None, *"abcde"), (9002, 2, None, *"abcde"), (9003, 2, None, *"abcxx"), (9004, 1, None, *"yycde")]
+    trap = [
+        (9001, 1, None, *"abcde"),
+        (9002, 2, None, *"abcde"),
+        (9003, 2, None, *"abcxx"),
+        (9004, 1, None, *"yycde"),
+    ]
     rows = [tuple(row.values()) for row in read_rows(awkward_dir, "study_records")]
     data_dir = write_tables(tmp_path, study_records=rows + trap)
     allowed = brute_force.allowed_pairs(read_rows(data_dir, "study_records"), 2)
@@ -73,16 +78,31 @@ def test_optimal_pairs(spark, awkward_dir, tmp_path, route):
     partners = [row.right_id for row in found if row.right_id is not None]
     assert len(partners) == len(set(partners))
     for row in found:
-        group = {pair: n for pair, n in allowed.items() if group_of[pair[0]] == group_of[row.left_id]}
-        chosen = sum(other.matching_columns or 0 for other in found if other.group_id == row.group_id)
-        assert row.matching_columns == (None if row.right_id is None else allowed[row.left_id, row.right_id])
+        group = {
+            pair: n for pair, n in allowed.items() if group_of[pair[0]] == group_of[row.left_id]
+        }
+        chosen = sum(
+            other.matching_columns or 0 for other in found if other.group_id == row.group_id
+        )
+        assert row.matching_columns == (
+            None if row.right_id is None else allowed[row.left_id, row.right_id]
+        )
         assert row.group_id == min(left for left, _ in group)
         assert row.group_total == chosen == brute_force.best_total(group)
 
 
 def test_greedy_pairs_in_a_crowded_block_with_many_side_offers(spark, tmp_path, monkeypatch):
     draw = random.Random(2)
-    rows = [(i, draw.choice([1, 2]), None, *draw.choices("?" * 14 + "abcdefgh", k=3), *draw.choices("0123456789", k=2)) for i in range(400)]
+    rows = [
+        (
+            i,
+            draw.choice([1, 2]),
+            None,
+            *draw.choices("?" * 14 + "abcdefgh", k=3),
+            *draw.choices("0123456789", k=2),
+        )
+        for i in range(400)
+    ]
     data_dir = write_tables(tmp_path, study_records=rows)
     monkeypatch.setattr(components, "COMPONENT_ROWS", 60)
     expected = brute_force.greedy_pairs(read_rows(data_dir, "study_records"))
@@ -90,7 +110,9 @@ def test_greedy_pairs_in_a_crowded_block_with_many_side_offers(spark, tmp_path,
 
 
 BLOCKS = st.tuples(
-    st.integers(1, 5), st.sets(st.integers(0, 6), min_size=1, max_size=3), st.sets(st.integers(10, 16), min_size=1, max_size=3)
+    st.integers(1, 5),
+    st.sets(st.integers(0, 6), min_size=1, max_size=3),
+    st.sets(st.integers(10, 16), min_size=1, max_size=3),
 )
 
 
@@ -112,7 +134,10 @@ def test_merge_closure(spark, awkward_dir, tmp_path, request, wide_groups):
     if wide_groups:
         request.getfixturevalue("small_is_hot")
     # The last two records match no other record, only the values that the others have pooled.
-    pooled = [(9000 + i, 1, None, *values) for i, values in enumerate(["abcde", "Abcde", "aBcde", "ABcdX", "ABYdX"])]
+    pooled = [
+        (9000 + i, 1, None, *values)
+        for i, values in enumerate(["abcde", "Abcde", "aBcde", "ABcdX", "ABYdX"])
+    ]
     rows = [tuple(row.values()) for row in read_rows(awkward_dir, "study_records")]
     data_dir = write_tables(tmp_path, study_records=rows + pooled)
     expected = brute_force.merge_closure(read_rows(data_dir, "study_records"))

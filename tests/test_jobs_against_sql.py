@@ -25,7 +25,9 @@ def run_selected(request, spark, data_dir):
         rows = JOBS[name](spark, data_dir)
         return rows.columns, bag(rows)
 
-    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    names = [
+        item.callspec.params["name"] for item in request.session.items if item.cls is request.cls
+    ]
     pool = ThreadPoolExecutor(6)
     yield data_dir, {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)

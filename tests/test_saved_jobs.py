@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from samefolk import Store
 from samefolk.operators.blocking import index_records
-from samefolk.plans import cleaning, experiments, maintenance, requests, requests_sql, upload_index, upload_index_sql, uploads
+from samefolk.plans import (
+    cleaning,
+    experiments,
+    maintenance,
+    requests,
+    requests_sql,
+    upload_index,
+    upload_index_sql,
+    uploads,
+)
 from samefolk.plans.upload_index import STATUS, IndexBuild
 from samefolk.sources import saved
 from samefolk.sources.tables import CORE_ATTRIBUTES, LINKAGE
@@ -29,13 +38,17 @@ def break_indexing_of(monkeypatch, linkage_id):
 
 
 def two_party_uploads(folder, files):
-    """Tables for linkages whose parties 1 and 2 have accepted, from ``{(linkage, party): lines}``."""
+    """Tables for linkages of the accepted parties 1 and 2, from ``{(linkage, party): lines}``."""
     linkage_ids = {linkage_id for linkage_id, _ in files}
     return write_tables(
         folder,
         linkages=[(i, "trial", 1, list(CORE_ATTRIBUTES)) for i in linkage_ids],
         participants=[(10 * i + party, i, party, True) for i in linkage_ids for party in (1, 2)],
-        upload_lines=[(*key, "a.csv", *line) for key, lines in files.items() for line in enumerate([HEADER, *lines])],
+        upload_lines=[
+            (*key, "a.csv", *line)
+            for key, lines in files.items()
+            for line in enumerate([HEADER, *lines])
+        ],
     )
 
 
@@ -55,7 +68,9 @@ def test_a_build_stopped_while_indexing_resumes(spark, awkward_dir, tmp_path, mo
     report = upload_index.resume_index_builds(spark, awkward_dir, str(tmp_path)).collect()
     assert bag(row[:5] for row in report) == sql_bag(awkward_dir, upload_index_sql.BUILD_COUNTS)
     assert all((row.status == "FAILED") == (row.error_message is not None) for row in report)
-    assert Store(spark, str(tmp_path)).locations(saved.SNAPSHOTS) == build.store.locations(saved.SNAPSHOTS)
+    assert Store(spark, str(tmp_path)).locations(saved.SNAPSHOTS) == build.store.locations(
+        saved.SNAPSHOTS
+    )
 
     files = set(tmp_path.rglob("*.parquet"))
     assert bag(upload_index.resume_index_builds(spark, awkward_dir, str(tmp_path))) == bag(report)
@@ -63,7 +78,9 @@ def test_a_build_stopped_while_indexing_resumes(spark, awkward_dir, tmp_path, mo
 
 
 def test_a_linkage_that_breaks_the_job_does_not_stop_the_others(spark, tmp_path, monkeypatch):
-    data_dir = two_party_uploads(tmp_path / "in", {(i, party): ["a,b,c,d,e"] for i in (1, 2) for party in (1, 2)})
+    data_dir = two_party_uploads(
+        tmp_path / "in", {(i, party): ["a,b,c,d,e"] for i in (1, 2) for party in (1, 2)}
+    )
     break_indexing_of(monkeypatch, 2)
     blocks = upload_index.build_block_index(spark, data_dir, str(tmp_path / "out"))
     assert bag(blocks.select("linkage_id")) == {(1,): 10}
@@ -83,27 +100,37 @@ def test_a_rerun_for_one_party_replaces_only_its_snapshot(spark, tmp_path):
 
 
 def test_inferred_types_make_numbers_meet(spark, tmp_path):
-    data_dir = two_party_uploads(tmp_path, {(1, 1): ["00123,5,TRUE,007,x"], (1, 2): ["123,5.0,true,007,y", ",,,text,"]})
+    data_dir = two_party_uploads(
+        tmp_path, {(1, 1): ["00123,5,TRUE,007,x"], (1, 2): ["123,5.0,true,007,y", ",,,text,"]}
+    )
     blocks = upload_index.build_index_inferred_types(spark, data_dir)
-    assert bag(blocks.select("pass_id", "block_key", "origins")) == bag([(0, "123_5.0_true", [1, 2])])
+    assert bag(
+        blocks.select("pass_id", "block_key", "origins")
+    ) == bag([(0, "123_5.0_true", [1, 2])])
 
 
 def test_the_size_limit_comes_before_other_verdicts(spark, awkward_dir):
     checked = uploads.validate_uploads(spark, awkward_dir, max_bytes=len(HEADER) + 1).collect()
-    assert all((row.verdict == "too_large") == (row.size_bytes > len(HEADER) + 1) for row in checked)
+    assert all(
+        (row.verdict == "too_large") == (row.size_bytes > len(HEADER) + 1) for row in checked
+    )
 
 
 def test_unreadable_uploads_are_set_aside(spark, awkward_dir, tmp_path):
     uploads.read_mixed_format_uploads(spark, awkward_dir, str(tmp_path))
     store = Store(spark, str(tmp_path))
     assert bag(store.read("refused_files")) == bag([(3, 2, "csv"), (4, 1, "old.csv.bak")])
-    assert bag(store.read("malformed_lines").select("file_name")) == {("a.csv",): 3, ("objects.json",): 7}
+    assert bag(
+        store.read("malformed_lines").select("file_name")
+    ) == {("a.csv",): 3, ("objects.json",): 7}
 
 
 def test_requests_are_delivered_to_folders_of_their_own(spark, awkward_dir, tmp_path):
     out = str(tmp_path)
     requests.answer_match_requests(spark, awkward_dir, out)
-    one = requests.answer_match_requests(spark, awkward_dir, out, index_dir=out, request_id=-1, single_file=True)
+    one = requests.answer_match_requests(
+        spark, awkward_dir, out, index_dir=out, request_id=-1, single_file=True
+    )
     expected = sql_bag(awkward_dir, requests_sql.ANSWER_MATCH_REQUESTS)
     assert bag(one) == {row: n for row, n in expected.items() if row[0] == -1} != {}
 
@@ -117,12 +144,16 @@ def test_requests_are_delivered_to_folders_of_their_own(spark, awkward_dir, tmp_
 
 def test_a_result_is_one_file_on_request(spark, tmp_path):
     store = Store(spark, str(tmp_path))
-    saved.write_matches(store, spark.range(0, 100, 1, 4).selectExpr("7L AS request_id", "id"), single_file=True)
+    saved.write_matches(
+        store, spark.range(0, 100, 1, 4).selectExpr("7L AS request_id", "id"), single_file=True
+    )
     [(_, folder)] = store.locations(saved.MATCHES)
     assert len(list(Path(folder.removeprefix("file:")).glob("*.parquet"))) == 1
 
 
-def test_a_refreshed_index_equals_a_rebuild_and_old_changes_do_nothing(spark, awkward_dir, tmp_path):
+def test_a_refreshed_index_equals_a_rebuild_and_old_changes_do_nothing(
+    spark, awkward_dir, tmp_path
+):
     out = str(tmp_path / "out")
     maintenance.refresh_index(spark, awkward_dir, out)
     store = Store(spark, out)
@@ -140,7 +171,9 @@ def test_adding_a_party_equals_a_rebuild(spark, awkward_dir, tmp_path):
     maintenance.add_party_to_index(spark, awkward_dir, str(tmp_path))
     store = Store(spark, str(tmp_path))
     assert saved.read_records(store).count() == len(read_rows(awkward_dir, "party_records"))
-    assert len(list(tmp_path.glob("snapshots/*/*/origin=*"))) == len(store.locations(saved.SNAPSHOTS))
+    assert len(
+        list(tmp_path.glob("snapshots/*/*/origin=*"))
+    ) == len(store.locations(saved.SNAPSHOTS))
     assert index_equals_a_rebuild(store)
 
 
@@ -155,7 +188,10 @@ def test_withdrawn_parties_leave_no_files_behind(spark, awkward_dir, tmp_path):
 
 
 def test_deduplicated_snapshots_lack_just_the_marked_records(spark, awkward_dir, tmp_path):
-    marked = {row.record_id for row in cleaning.dedupe_within_party(spark, awkward_dir, str(tmp_path)).collect()}
+    marked = {
+        row.record_id
+        for row in cleaning.dedupe_within_party(spark, awkward_dir, str(tmp_path)).collect()
+    }
     kept = {row.id for row in saved.read_records(Store(spark, str(tmp_path))).collect()}
     assert kept == {row["record_id"] for row in read_rows(awkward_dir, "party_records")} - marked
 

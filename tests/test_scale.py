@@ -65,7 +65,9 @@ def test_matching_needs_neither_products_nor_python(spark, awkward_dir, job):
 
 def test_group_figures_of_a_hot_key_stay_spread_out(unmerged):
     sized = skew.with_group_figures(one_third_hot(unmerged), ["key"], n=F.count("*"))
-    assert bag(sized.where("n > 4").groupBy("key", "n").count()) == bag([(-1, N_ROWS // 3, N_ROWS // 3)])
+    assert bag(
+        sized.where("n > 4").groupBy("key", "n").count()
+    ) == bag([(-1, N_ROWS // 3, N_ROWS // 3)])
     assert sized.count() == N_ROWS
     assert largest_share(sized.where("n > 0")) < 0.15
 
@@ -98,12 +100,18 @@ def test_first_rows_are_cut_before_the_shuffle(spark):
 
 def test_positions_continue_across_ranges(unmerged):
     rows = one_third_hot(unmerged, 30_000)
-    expected = rows.withColumn("position", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("id"))) - 1)
-    assert bag(skew.with_position(rows, ["key"], [F.desc("id")]).select(*expected.columns)) == bag(expected)
+    expected = rows.withColumn(
+        "position", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("id"))) - 1
+    )
+    assert bag(
+        skew.with_position(rows, ["key"], [F.desc("id")]).select(*expected.columns)
+    ) == bag(expected)
 
 
 def test_neighbours_are_found_across_stretches(unmerged):
-    found = pairs.neighbourhood_pairs(unmerged.range(3_000).selectExpr("1 AS scope", "id"), ["id"], 2, ["scope"])
+    found = pairs.neighbourhood_pairs(
+        unmerged.range(3_000).selectExpr("1 AS scope", "id"), ["id"], 2, ["scope"]
+    )
     expected = [(1, gap, i, i + gap) for i in range(3_000) for gap in (1, 2) if i + gap < 3_000]
     assert bag(found) == bag(expected)
 
@@ -112,7 +120,9 @@ def test_billions_of_equal_pairs_are_never_formed(spark):
     left, right = copies(spark, 1, 0), copies(spark, 2, N_ROWS)
     best = buckets.assign_best(left, right, CORE_ATTRIBUTES, 3)
     assert bag(best.groupBy("left_id", "n_tied").count()) == bag([(0, N_ROWS, N_ROWS)])
-    assert patterns.collect_patterns(patterns.agreement_patterns(left, right, CORE_ATTRIBUTES)) == {31: N_ROWS**2}
+    assert patterns.collect_patterns(
+        patterns.agreement_patterns(left, right, CORE_ATTRIBUTES)
+    ) == {31: N_ROWS**2}
     assert pairs.cross_origin_join(left, left, CORE_ATTRIBUTES).count() == 0
 
 

@@ -27,7 +27,9 @@ def test_replacing_a_partition_leaves_the_others(spark, store):
     saved.write_records(store, rows(spark, (1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (-3, 1, "d")))
     before = saved.read_records(store)
     saved.write_records(store, rows(spark, (1, 2, "B")), only=[(1, 2), (2,)])
-    assert bag(saved.read_records(Store(spark, store.root))) == bag([(1, 1, "a"), (1, 2, "B"), (-3, 1, "d")])
+    assert bag(
+        saved.read_records(Store(spark, store.root))
+    ) == bag([(1, 1, "a"), (1, 2, "B"), (-3, 1, "d")])
     assert before.count() == 4
 
 
@@ -36,7 +38,9 @@ def test_a_failed_transaction_leaves_the_last_commit(spark, store):
     with pytest.raises(Exception, match="disk lost"), store.transaction():
         store.replace("one", spark.range(5))
         assert Store(spark, store.root).read("one").count() == 1
-        store.replace("two", spark.range(5).selectExpr("if(id = 4, raise_error('disk lost'), id) AS id"))
+        store.replace(
+            "two", spark.range(5).selectExpr("if(id = 4, raise_error('disk lost'), id) AS id")
+        )
     for seen in (store, Store(spark, store.root)):
         assert seen.read("one").count() == 1
         assert not seen.has("two")

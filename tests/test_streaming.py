@@ -36,7 +36,9 @@ def test_order_and_batching_do_not_matter(spark, awkward_dir, tmp_path):
 
     results = side_by_side(spark, *[lambda job=job: fed_in_disorder(job) for job in ORDER_FREE])
     for job, rows in zip(ORDER_FREE, results):
-        assert rows == sql_bag(awkward_dir, getattr(streams_sql, job.__name__.upper())), job.__name__
+        assert rows == sql_bag(
+            awkward_dir, getattr(streams_sql, job.__name__.upper())
+        ), job.__name__
 
 
 class StopsBeforeCommit(UploadIntake):
@@ -55,11 +57,15 @@ class StopsAfterCommit(UploadIntake):
 def test_a_stopped_stream_takes_each_file_exactly_once(spark, awkward_dir, tmp_path, stopping):
     landing, out = tmp_path / "in", str(tmp_path / "out")
     lines = [tuple(row.values()) for row in read_rows(awkward_dir, "upload_lines")]
-    write_rows(landing / "first.parquet", "upload_lines", [line for line in lines if line[2] == "a.csv"])
+    write_rows(
+        landing / "first.parquet", "upload_lines", [line for line in lines if line[2] == "a.csv"]
+    )
     with pytest.raises(StreamingQueryException, match="power cut"):
         stopping(Store(spark, out)).drain(str(landing))
 
-    write_rows(landing / "second.parquet", "upload_lines", [line for line in lines if line[2] != "a.csv"])
+    write_rows(
+        landing / "second.parquet", "upload_lines", [line for line in lines if line[2] != "a.csv"]
+    )
     job = UploadIntake(Store(spark, out))
     account = job.drain(str(landing)).collect()
     assert bag(account) == sql_bag(awkward_dir, streams_sql.STREAM_INGEST_UPLOADS)
@@ -84,3 +90,10 @@ def test_arrivals_are_remembered_just_while_they_can_pair(spark, tmp_path):
     assert bag(pairs) == bag([(1, 4, 1, 5)])
     assert bag(job.store.read("recent").select("id")) == bag([(5,)])
     assert bag(job.store.read("untimely_changes").select("change_id")) == bag([(3,)])
+
+
+def test_a_backfill_that_runs_again_adds_nothing(spark, awkward_dir, tmp_path):
+    expected = sql_bag(awkward_dir, streams_sql.STREAM_INGEST_UPLOADS)
+    for _ in range(2):
+        account = streams.stream_ingest_uploads(spark, awkward_dir, str(tmp_path), deliveries=1)
+        assert bag(account) == expected
