@@ -184,7 +184,7 @@ class IndexBuild:
             F.expr("first_id + line_no - 1 AS id"),
             *uploads.picked_fields(MATCH_COLUMNS),
         )
-        saved.write_records(self.store, records, partitions)
+        saved.write_records(self.store, records, partitions, member="line_no")
         self.store.replace(
             "malformed_lines", uploads.malformed(split), ("linkage_id", "party_id"), partitions
         )

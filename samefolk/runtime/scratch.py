@@ -45,6 +45,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def over_all_cores(saved: DataFrame, *keys: str) -> DataFrame:
+    """Spread a saved table of few files before work that is costly per row.
+
+    Spark sizes tasks by bytes, and would leave such a table to one or two of them.
+    """
+    cores = saved.sparkSession.sparkContext.defaultParallelism
+    return saved.repartition(cores, *keys) if len(saved.inputFiles()) < cores else saved
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps that start Spark jobs at the same time, and give their results."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -28,14 +28,15 @@ def present_partitions(store: Store, name: str) -> set[Partition]:
 
 
 def write_records(
-    store: Store, records: DataFrame, only: Iterable[Partition] | None = None
+    store: Store, records: DataFrame, only: Iterable[Partition] | None = None, member: str = "id"
 ) -> None:
     """Save one snapshot per linkage and party, in place of all earlier ones or those in ``only``.
 
     ``only`` lists ``(linkage_id, origin)`` for single parties and ``(linkage_id,)`` for linkages.
+    A large party is written by many tasks, split by the column ``member``.
     """
     party = ("linkage_id", "origin")
-    store.replace(SNAPSHOTS, records, party, only, hot_key_salt(records, party))
+    store.replace(SNAPSHOTS, records, party, only, hot_key_salt(records, party, member))
 
 
 def read_records(store: Store, parties: Iterable[Partition] | None = None) -> DataFrame:
