@@ -11,6 +11,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from samefolk import api, plans
@@ -194,5 +195,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         with scratch_scope(spark):
             actions[args.command](spark, args)
-    except (ValueError, MissingTable) as error:
-        parser.exit(2, f"samefolk: {error}\n")
+    except (ValueError, MissingTable, AnalysisException) as error:
+        parser.exit(2, f"samefolk: {str(error).splitlines()[0]}\n")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from samefolk.functions.compare import matching_columns, sides
 from samefolk.operators.partners import both_sides
-from samefolk.runtime.frames import prefixed, quoted
+from samefolk.runtime.frames import once, prefixed, quoted
 from samefolk.runtime.scratch import materialize
 from samefolk.runtime.skew import lookup_join, shuffle_join, tiled_join
 
@@ -59,6 +59,38 @@ def _close_values(left: DataFrame, right: DataFrame, columns: Sequence[str]) ->
     )
 
 
+def _sought_couples(
+    left: DataFrame, close_values: DataFrame, columns: Sequence[str], min_close: int
+) -> DataFrame:
+    """Repeat each left record under the hash of every ``couple`` of right values that it seeks."""
+    record = ["id", *map(quoted, columns)]
+    slots = left.select(*record, F.posexplode(F.array(*record[1:])).alias("slot", "value"))
+    # Columns without any close value are misses already, and use up what a pair may spare.
+    spare = f"size(options) - {min_close}"
+    chosen = materialize(
+        lookup_join(slots, close_values, ["slot", "value"])
+        .groupBy(*record)
+        .agg(F.expr("sort_array(collect_list(struct(n_right, slot, close))).close AS options"))
+        .where(f"{spare} >= 0")
+        .selectExpr("*", f"explode(sequence(0, {spare})) AS i")
+        .selectExpr(*record, "options[i] AS ones", f"options[2 * ({spare}) + 1 - i] AS twos")
+    )
+    return (
+        chosen.selectExpr("*", "explode(ones) AS one")
+        .selectExpr("*", "explode(twos) AS two")
+        .selectExpr(*record, "one ^ two AS couple")
+    )
+
+
+def _held_couples(right: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Repeat each right record under the hash of every ``couple`` of its values."""
+    names = list(map(quoted, columns))
+    hashes = [f"if({name} IS NULL, NULL, xxhash64({i}, {name}))" for i, name in enumerate(names)]
+    couples = ", ".join(f"{a} ^ {b}" for a, b in combinations(hashes, 2))
+    keyed = right.selectExpr("id", *names, f"explode(array({couples})) AS couple")
+    return keyed.where("couple IS NOT NULL")
+
+
 def typo_join(
     left: DataFrame, right: DataFrame, columns: Sequence[str], min_close: int
 ) -> DataFrame:
@@ -72,51 +104,18 @@ def typo_join(
     n_columns = len(columns)
     if not n_columns / 2 + 1 <= min_close <= n_columns:
         raise ValueError(f"min_close must lie between {n_columns / 2 + 1} and {n_columns}")
-    names = list(map(quoted, columns))
-    slots = left.select("id", *names, F.posexplode(F.array(*names)).alias("slot", "value"))
-    probes = materialize(
-        lookup_join(slots, _close_values(left, right, columns), ["slot", "value"])
-        .groupBy("id", *names)
-        .agg(F.expr("sort_array(collect_list(struct(n_right, slot, close))).close AS options"))
-        .where(f"size(options) >= {min_close}")
-        .selectExpr("*", f"explode(sequence(0, size(options) - {min_close})) AS couple")
-        .selectExpr(
-            "id",
-            *names,
-            "options[couple] AS ones",
-            f"options[2 * (size(options) - {min_close}) + 1 - couple] AS twos",
-        )
+    sought = _sought_couples(left, _close_values(left, right, columns), columns, min_close)
+    candidates = tiled_join(
+        prefixed(sought, "left_", ["couple"]),
+        prefixed(_held_couples(right, columns), "right_", ["couple"]),
+        ["couple"],
     )
-    probes = (
-        probes.selectExpr("*", "explode(ones) AS one")
-        .selectExpr("*", "explode(twos) AS two")
-        .selectExpr("id", *names, "one ^ two AS couple")
-    )
-    hashes = [
-        f"if({name} IS NULL, NULL, xxhash64({slot}, {name}))" for slot, name in enumerate(names)
-    ]
-    couples = ", ".join(f"{a} ^ {b}" for a, b in combinations(hashes, 2))
-    targets = (
-        right.selectExpr("id", *names, f"explode(array({couples})) AS couple")
-        .dropna(subset="couple")
-    )
-
     both = sides(columns)
-    close = " + ".join(
-        f"if(levenshtein({quoted(a)}, {quoted(b)}, 1) >= 0, 1, 0)" for a, b in zip(*both)
-    )
-    return (
-        tiled_join(
-            prefixed(probes, "left_", ["couple"]),
-            prefixed(targets, "right_", ["couple"]),
-            ["couple"],
-        )
-        .select(
-            "left_id",
-            "right_id",
-            F.expr(f"{close} AS close_columns"),
-            matching_columns(*both).alias("equal_columns"),
-        )
-        .where(f"close_columns >= {min_close}")
-        .distinct()
+    close = [f"if(levenshtein({quoted(a)}, {quoted(b)}, 1) >= 0, 1, 0)" for a, b in zip(*both)]
+    compared = candidates.select(
+        "left_id",
+        "right_id",
+        once(F.expr(" + ".join(close))).alias("close_columns"),
+        matching_columns(*both).alias("equal_columns"),
     )
+    return compared.where(f"close_columns >= {min_close}").distinct()

@@ -74,6 +74,7 @@ class IndexBuild:
         self.store = store
         self._lines, self._linkages, self._participants = lines, linkages, participants
         self._infer_types, self._max_bytes = infer_types, max_bytes
+        self._errors: list[Exception] = []
         known = store.read(STATUS).collect() if store.has(STATUS) else []
         self._status = {row["linkage_id"]: (row["status"], row["error_message"]) for row in known}
 
@@ -96,28 +97,30 @@ class IndexBuild:
         """Build everything afresh, replacing earlier snapshots and indexes."""
         self.ingest()
         self.index()
+        self.raise_errors()
 
     def resume(self) -> None:
-        """Do whatever an earlier run left undone."""
+        """Do whatever an earlier run left undone or failed at."""
         self.ingest(skip=self._in_state("RUNNING", "COMPLETED"))
         self.index()
 
+    def raise_errors(self) -> None:
+        """Fail if Spark failed on a linkage, lest the others' rows be taken for the whole."""
+        if self._errors:
+            raise ExceptionGroup(f"some linkages failed; see the table {STATUS}", self._errors)
+
     def ingest(self, skip: Sequence[int] = (), party_id: int | None = None) -> None:
         """Check the linkages, and save the snapshots of the sound ones, or just one party's."""
         files = materialize(uploads.check_files(self._lines, self._linkages, self._max_bytes))
+        wanted = self._linkages.where(~F.col("linkage_id").isin(set(skip)))
         ready, refused = [], {}
-        for linkage_id, agreed, fault in _readiness(
-            files, self._linkages, self._participants
-        ).collect():
-            if linkage_id in skip:
-                continue
+        for linkage_id, agreed, fault in _readiness(files, wanted, self._participants).collect():
+            state = ("FAILED", fault) if agreed else ("PENDING", None)
             if agreed and not fault:
                 ready.append(linkage_id)
-            else:
-                refused[linkage_id] = ("FAILED", fault) if agreed else ("PENDING", None)
-        self._set_aside(
-            {key: state for key, state in refused.items() if self._status.get(key) != state}
-        )
+            elif self._status.get(linkage_id) != state:
+                refused[linkage_id] = state
+        self._set_aside(refused)
         if ready or not self.store.has(saved.SNAPSHOTS):
             self._advance(ready, "RUNNING", lambda ids: self._save_snapshots(files, ids, party_id))
 
@@ -143,6 +146,7 @@ class IndexBuild:
                 raise
             log.exception("the build failed for linkages %s", linkage_ids)
             if len(linkage_ids) == 1:
+                self._errors.append(error)
                 self._set_aside({linkage_ids[0]: ("FAILED", str(error).strip().partition("\n")[0])})
                 return
             middle = len(linkage_ids) // 2
@@ -229,6 +233,7 @@ def ingest_party_uploads(
     """
     build = IndexBuild.from_tables(spark, data_dir, output_dir, linkage_id)
     build.ingest(party_id=party_id)
+    build.raise_errors()
     return saved.read_records(build.store)
 
 

@@ -1,5 +1,7 @@
 """Two hand-made sets of parties with known answers. The people are made up for the tests."""
 
+from samefolk.runtime.frames import settings_table
+
 COLUMNS = ["first name", "last.name", "street", "town", "job"]
 
 # Party, id, entity and five attributes: six records each, with variant spellings.
@@ -53,10 +55,7 @@ def tables(spark, text: str) -> dict:
     """Each party's table, with the columns ``number``, ``entity`` and ``COLUMNS``."""
     rows = [[value or None for value in line.split(",")] for line in text.split()]
     schema = ", ".join(f"`{name}` string" for name in ["number", "entity", *COLUMNS])
-    parties = sorted({row[0] for row in rows})
     return {
-        int(party): spark.createDataFrame(
-            [row[1:] for row in rows if row[0] == party], schema
-        ).coalesce(1)
-        for party in parties
+        int(party): settings_table(spark, [row[1:] for row in rows if row[0] == party], schema)
+        for party in sorted({row[0] for row in rows})
     }

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from samefolk import Store
-from samefolk.operators.blocking import index_records
+from samefolk.operators.blocking import group_blocks, index_records
 from samefolk.plans import (
     cleaning,
     experiments,
@@ -82,9 +82,11 @@ def test_a_linkage_that_breaks_the_job_does_not_stop_the_others(spark, tmp_path,
         tmp_path / "in", {(i, party): ["a,b,c,d,e"] for i in (1, 2) for party in (1, 2)}
     )
     break_indexing_of(monkeypatch, 2)
-    blocks = upload_index.build_block_index(spark, data_dir, str(tmp_path / "out"))
-    assert bag(blocks.select("linkage_id")) == {(1,): 10}
-    done, failed = sorted(Store(spark, str(tmp_path / "out")).read(STATUS).collect())
+    with pytest.raises(ExceptionGroup):
+        upload_index.build_block_index(spark, data_dir, str(tmp_path / "out"))
+    store = Store(spark, str(tmp_path / "out"))
+    assert bag(group_blocks(saved.read_index(store), LINKAGE).select("linkage_id")) == {(1,): 10}
+    done, failed = sorted(store.read(STATUS).collect())
     assert done.status == "COMPLETED" and spark.read.parquet(done.index_path).count() == 20
     assert failed.status == "FAILED" and "disk lost" in failed.error_message
 
