@@ -25,18 +25,29 @@ _RECORD = ("id", "right_origin")
 def _shared_blocks(
     left: DataFrame, right: DataFrame, columns: Sequence[str], min_score: int
 ) -> DataFrame:
-    """The members of the blocks that have both sides, separately for each right origin."""
-    keyed = qualifying_keys(both_sides(left, right, ["origin", "id", *columns]), columns, min_score)
+    """The members of the blocks that have both sides, separately for each right origin.
+
+    A block is left out if its members agree on further columns, and so form a better block.
+    """
+    records = both_sides(left, right, ["origin", "id", *columns])
     members = with_group_figures(
-        keyed.selectExpr(*KEY, "is_left", "origin", "id"),
+        qualifying_keys(records, columns, min_score).selectExpr(*KEY, "is_left", "origin", "id"),
         KEY,
+        n=F.count("*"),
         anchor=F.expr("min(if(is_left, id, NULL))"),
         origins=F.expr("collect_set(if(is_left, NULL, origin))"),
     )
-    return members.where("anchor IS NOT NULL").selectExpr(
-        "explode(if(is_left, origins, array(origin))) AS right_origin",
-        *("pass_mask", "anchor", "is_left", "id"),
-        "bit_count(pass_mask) AS score",
+    better = "o.n = b.n AND o.pass_mask != b.pass_mask AND o.pass_mask & b.pass_mask = b.pass_mask"
+    return (
+        members.where("anchor IS NOT NULL AND size(origins) > 0")
+        .groupBy("id", "is_left", "origin")
+        .agg(F.expr("collect_list(struct(pass_mask, anchor, n, origins)) AS blocks"))
+        .selectExpr("*", f"inline(filter(blocks, b -> NOT exists(blocks, o -> {better})))")
+        .selectExpr(
+            "explode(if(is_left, origins, array(origin))) AS right_origin",
+            *("pass_mask", "anchor", "is_left", "id"),
+            "bit_count(pass_mask) AS score",
+        )
     )
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from samefolk.runtime.frames import add_up
+from samefolk.runtime.scratch import side_by_side
 from samefolk.sources import uploads
 from samefolk.sources.tables import ATTRIBUTES
 from samefolk.streaming.job import StreamJob
@@ -23,18 +26,20 @@ class UploadIntake(StreamJob):
     def process(self, batch: DataFrame) -> None:
         split = uploads.split_csv(uploads.of_format(batch, "csv"))
         body = split.where("line_no > 0")
-        self.store.append(
-            "records", uploads.read_by_header(split, uploads.headers(split), ATTRIBUTES), _PARTY
+        records = uploads.read_by_header(split, uploads.headers(split), ATTRIBUTES)
+        side_by_side(
+            self.spark,
+            partial(self.store.append, "records", records, _PARTY),
+            partial(self.store.append, "malformed_lines", uploads.malformed(body)),
+            partial(self.store.replace, "account", self._new_account(batch, body)),
         )
-        self.store.append("malformed_lines", uploads.malformed(body))
 
-        files = (
-            batch.select(*uploads.FILE)
-            .distinct()
-            .withColumn("is_read", uploads.file_format() == "csv")
-        )
+    def _new_account(self, batch: DataFrame, body: DataFrame) -> DataFrame:
+        files = batch.select(*uploads.FILE).distinct()
         counts = [
-            files.selectExpr(*_PARTY, "int(is_read) AS n_files", "int(NOT is_read) AS n_refused"),
+            files.withColumn("is_read", uploads.file_format() == "csv").selectExpr(
+                *_PARTY, "int(is_read) AS n_files", "int(NOT is_read) AS n_refused"
+            ),
             body.selectExpr(
                 *_PARTY,
                 "int(fields IS NOT NULL) AS n_records",
@@ -42,7 +47,7 @@ class UploadIntake(StreamJob):
             ),
         ]
         earlier = [self.result()] if self.store.has("account") else []
-        self.store.replace("account", add_up([*counts, *earlier], _PARTY))
+        return add_up([*counts, *earlier], _PARTY)
 
     def result(self) -> DataFrame:
         return self.store.read("account")
