@@ -8,6 +8,7 @@ from samefolk.api import (
     compare_presets,
     request_matches,
     resolve_entities,
+    resolve_files,
 )
 from samefolk.config import PRESETS, MatchingConfig
 from samefolk.runtime.scratch import scratch_scope
@@ -28,5 +29,6 @@ __all__ = [
     "read_headerless_csv",
     "request_matches",
     "resolve_entities",
+    "resolve_files",
     "scratch_scope",
 ]

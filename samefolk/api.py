@@ -65,8 +65,7 @@ def _party_records(
         for origin, table in parties.items()
     ]
     records = prepare.union_parties(tagged, keep_types)
-    if id_column is None:
-        records = prepare.assign_ids(records)
+    records = prepare.assign_ids(records) if id_column is None else prepare.check_ids(records)
     return records.select("origin", "id", *prepare.positional_names(len(columns)))
 
 
@@ -177,8 +176,7 @@ def label_datasets(
         for origin, dataset in enumerate([left, *rights], start=1)
     ]
     records = prepare.union_parties(tagged).withColumn(evaluation.LABEL, F.col("id"))
-    if generate_ids:
-        records = prepare.assign_ids(records.drop("id"))
+    records = prepare.assign_ids(records.drop("id")) if generate_ids else prepare.check_ids(records)
     return records.where("origin = 1"), records.where("origin > 1"), columns
 
 

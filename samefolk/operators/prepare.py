@@ -41,6 +41,17 @@ def assign_ids(table: DataFrame) -> DataFrame:
     return materialize(table.select(F.monotonically_increasing_id().alias("id"), "*"))
 
 
+def check_ids(records: DataFrame) -> DataFrame:
+    """The records, if every id is filled and unique within its origin. Otherwise an error."""
+    faulty = records.groupBy("id", "origin").count().where("id IS NULL OR count > 1").first()
+    if faulty is not None:
+        raise ValueError(
+            f"origin {faulty['origin']} has a missing or repeated id ({faulty['id']}); "
+            "have ids generated instead"
+        )
+    return records
+
+
 def tag_origin(table: DataFrame, origin: int) -> DataFrame:
     """Note on every row which party supplied it."""
     return table.select(F.lit(origin).cast("long").alias("origin"), "*")

@@ -1,6 +1,7 @@
 """The DataFrame API on hand-made parties."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import samefolk
 from samefolk import BlockIndex, MatchingConfig
@@ -110,6 +111,14 @@ def test_bad_index_settings_are_refused(spellings, settings):
         samefolk.build_index(spellings, **{"columns": COLUMNS, "id_column": "number", **settings})
 
 
+def test_repeated_and_missing_ids_are_refused(traps):
+    with pytest.raises(ValueError, match="origin 1 has a missing or repeated id"):
+        samefolk.build_index(traps, COLUMNS, id_column="entity")
+    without_id = traps[4].withColumn("number", F.lit(None).cast("string"))
+    with pytest.raises(ValueError, match="origin 2 has a missing or repeated id"):
+        samefolk.resolve_entities(traps[1], [without_id])
+
+
 def test_one_party_is_no_linkage(spellings):
     with pytest.raises(ValueError):
         samefolk.build_index({1: spellings[1]}, COLUMNS)

@@ -1,5 +1,6 @@
 """What the jobs save, and how they behave when they are stopped, repeated or given less."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -18,6 +19,7 @@ from samefolk.plans import (
     uploads,
 )
 from samefolk.plans.upload_index import STATUS, IndexBuild
+from samefolk.runtime import folders
 from samefolk.sources import saved
 from samefolk.sources.tables import CORE_ATTRIBUTES, LINKAGE
 from tests.support.awkward import HEADER, START
@@ -44,6 +46,8 @@ def two_party_uploads(folder, files):
         folder,
         linkages=[(i, "trial", 1, list(CORE_ATTRIBUTES)) for i in linkage_ids],
         participants=[(10 * i + party, i, party, True) for i in linkage_ids for party in (1, 2)],
+        match_requests=[(i, i, 1, START) for i in linkage_ids],
+        request_parties=[(i, 2) for i in linkage_ids],
         upload_lines=[
             (*key, "a.csv", *line)
             for key, lines in files.items()
@@ -144,6 +148,22 @@ def test_requests_are_delivered_to_folders_of_their_own(spark, awkward_dir, tmp_
     assert {row.request_id for row in status if row.folder} == {row[0] for row in expected}
 
 
+def test_a_request_fails_alone_when_its_index_or_snapshots_are_lost(spark, tmp_path, monkeypatch):
+    files = {(i, party): ["a,b,c,d,e"] for i in (1, 2, 3) for party in (1, 2)}
+    data_dir, out = two_party_uploads(tmp_path / "in", files), str(tmp_path / "out")
+    IndexBuild.from_tables(spark, data_dir, out).run()
+    lost = re.compile("/index/.*/linkage_id=2|/snapshots/.*/linkage_id=3")
+    monkeypatch.setattr(folders, "exists", lambda spark, path: not lost.search(path))
+    answers = requests.answer_match_requests(spark, data_dir, out, index_dir=out)
+    assert bag(answers) == {(1, *"abcde"): 2}
+    status = Store(spark, out).read(requests.REQUEST_STATUS).drop("folder")
+    assert sorted(status.collect()) == [
+        (1, "COMPLETED", None),
+        (2, "FAILED", "the linkage has no index"),
+        (3, "FAILED", "the linkage has no snapshots"),
+    ]
+
+
 def test_a_result_is_one_file_on_request(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     saved.write_matches(

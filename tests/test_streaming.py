@@ -7,9 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from samefolk import Store
+from samefolk.operators.blocking import list_blocks
 from samefolk.plans import streams, streams_sql
 from samefolk.runtime.scratch import side_by_side
+from samefolk.streaming import keyed_table
 from samefolk.streaming.arrivals import ArrivalPairing
+from samefolk.streaming.current import CurrentIndex
 from samefolk.streaming.uploads import UploadIntake
 from tests.support.awkward import START
 from tests.support.tables import bag, read_rows, sql_bag, write_rows
@@ -41,6 +44,24 @@ def test_order_and_batching_do_not_matter(spark, awkward_dir, tmp_path):
         ), job.__name__
 
 
+def test_a_running_stream_keeps_its_index_through_compactions(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(keyed_table, "MAX_VERSIONS", 2)
+    changes = [tuple(row.values()) for row in read_rows(awkward_dir, "record_changes")]
+    for part in range(3):
+        write_rows(tmp_path / "in" / f"{part}.parquet", "record_changes", changes[part::3])
+    job = CurrentIndex(Store(spark, str(tmp_path / "out")))
+    query = job.start(str(tmp_path / "in"), max_files=1, processingTime="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.store.last_batch == 2
+    expected = sql_bag(awkward_dir, streams_sql.STREAM_BLOCK_INDEX)
+    assert bag(list_blocks(job.result(), ["linkage_id"])) == expected
+
+
 class StopsBeforeCommit(UploadIntake):
     def process(self, batch):
         super().process(batch)
