@@ -46,16 +46,16 @@ def edit_similarity(left: str, right: str) -> Column:
     return F.expr(f"1 - try_divide(levenshtein({a}, {b}), greatest(length({a}), length({b})))")
 
 
-def shared_elements(left: str, right: str) -> Column:
-    return F.size(F.array_intersect(left, right))
+def set_counts(left: str, right: str) -> tuple[Column, Column]:
+    """The number of shared elements of two arrays without repeats, and the sum of their sizes."""
+    return F.size(F.array_intersect(left, right)), F.size(left) + F.size(right)
 
 
-def jaccard(left: str, right: str) -> Column:
-    """Shared over all elements, for two arrays without repeats."""
-    shared = shared_elements(left, right)
-    return F.try_divide(shared, F.size(left) + F.size(right) - shared)
+def jaccard(shared: Column, total: Column) -> Column:
+    """Shared over distinct elements, from ``set_counts``."""
+    return F.try_divide(shared, total - shared)
 
 
-def dice(left: str, right: str) -> Column:
-    """Twice the shared elements over the sum of both sizes, for two arrays without repeats."""
-    return F.try_divide(2 * shared_elements(left, right), F.size(left) + F.size(right))
+def dice(shared: Column, total: Column) -> Column:
+    """Twice the shared elements over the sum of both sizes, from ``set_counts``."""
+    return F.try_divide(2 * shared, total)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from samefolk.functions.compare import jaccard, shared_elements
+from samefolk.functions.compare import jaccard, set_counts
 from samefolk.functions.text import words
 from samefolk.operators.components import label_components
 from samefolk.operators.cooccurrence import shared_twice
@@ -73,8 +73,8 @@ def link_titles(citations: DataFrame, min_similarity: float, max_year_gap: int)
     compared = fetch_pairs(candidates, texts, texts).select(
         "left_id",
         "right_id",
-        jaccard("left_words", "right_words").alias("title_similarity"),
-        shared_elements("left_surnames", "right_surnames").alias("shared_surnames"),
+        jaccard(*set_counts("left_words", "right_words")).alias("title_similarity"),
+        F.size(F.array_intersect("left_surnames", "right_surnames")).alias("shared_surnames"),
     )
     return compared.where(F.col("title_similarity") >= min_similarity)
 
