@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from samefolk.learning.classifier import ALL_FOLDS, PairClassifier, fold_of
 from samefolk.learning.features import comparable, with_features
+from samefolk.operators.blocking import passes_of
 from samefolk.operators.evaluation import LABEL
-from samefolk.operators.pairs import fetch_pairs
-from samefolk.operators.partners import both_sides, partner_hits
-from samefolk.runtime.scratch import materialize
+from samefolk.operators.pairs import fetch_pairs, pass_join
+from samefolk.operators.partners import both_sides
+from samefolk.runtime.scratch import materialize, over_all_cores
 from samefolk.runtime.skew import first_rows
 from samefolk.sources.tables import CORE_ATTRIBUTES
 
 FOLD_COLUMNS = ("left_fold", "right_fold")
 
-# Forgiving forms of the attributes, on which candidates must agree twice.
+# Forgiving forms of the attributes, by which candidates are found.
 _COARSE = {
     "given_name": "soundex(given_name)",
     "family_name": "soundex(family_name)",
@@ -26,22 +27,32 @@ _COARSE = {
 }
 
 
+def _candidate_passes() -> list[int]:
+    """Any three coarse attributes, or birth date or street with a name or with each other."""
+    bit = {name: 1 << place for place, name in enumerate(_COARSE)}
+    telling, town = bit["birth_date"] | bit["street"], bit["town"]
+    twos = [mask for mask in passes_of(len(bit), 2) if mask & telling and not mask & town]
+    threes = passes_of(len(bit), 3)
+    return twos + [mask for mask in threes if not any(mask & two == two for two in twos)]
+
+
 def candidate_features(left: DataFrame, right: DataFrame) -> DataFrame:
     """The features, ``label`` and folds of each right record's candidates.
 
-    For every set of two or more coarse attributes on which it agrees with any left record, the
-    first such record is a candidate. A record's fold follows from its label, so all records of an
-    entity share one.
+    Every left record that agrees with it in one of the candidate passes is a candidate. Only left
+    records with the very same normalized values, which must score alike, are represented by their
+    smallest id. A record's fold follows from its label, so all records of an entity share one.
     """
     fold = F.when(F.isnull(LABEL), ALL_FOLDS).otherwise(fold_of(LABEL))
     records = both_sides(left, right, ["origin", "id", LABEL, *CORE_ATTRIBUTES])
     records = materialize(comparable(records, CORE_ATTRIBUTES).withColumn("fold", fold))
-    left, right = records.where("is_left"), records.where("NOT is_left")
+    left = materialize(first_rows(records.where("is_left"), CORE_ATTRIBUTES, ["id"], 1, "place"))
+    right = records.where("NOT is_left")
 
-    coarse = {name: F.expr(form) for name, form in _COARSE.items()}
-    hits = partner_hits(right.withColumns(coarse), left.withColumns(coarse), list(coarse), 2)
-    listed = hits.selectExpr("partner_id AS left_id", "id AS right_id").distinct()
-    pairs = fetch_pairs(listed, left, right)
+    forms = [f"{form} AS {name}" for name, form in _COARSE.items()]
+    coarse = (side.selectExpr("id", *forms) for side in (left, right))
+    listed = pass_join(*coarse, list(_COARSE), _candidate_passes()).select("left_id", "right_id")
+    pairs = fetch_pairs(over_all_cores(materialize(listed), "right_id"), left, right)
     keep = [
         "left_id",
         "right_origin",

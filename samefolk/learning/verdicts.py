@@ -16,7 +16,7 @@ from samefolk.runtime.frames import settings_table
 from samefolk.runtime.scratch import materialize
 from samefolk.runtime.skew import first_rows
 
-# A batch is chosen from this many times its size of the most informative pairs.
+# The most informative pairs are fetched this many batches at a time. It changes no choice.
 SHORTLIST_FACTOR = 10
 
 
@@ -64,25 +64,26 @@ def most_informative(
     )
     covariance = model.covariance(pairs)
 
-    chosen = []
-    for batch_no in range(1, n_batches + 1):
-        waiting = weighted.where(
-            F.isnull("label") & ~F.col("review_id").isin([row[0] for row in chosen])
-        )
-        gain = kernels.as_column(kernels.quadratic_forms, "x", "double", matrix=covariance)
-        shortlist = (
-            waiting.withColumn("gain", gain)
-            .orderBy(F.desc("gain"), "review_id")
-            .take(SHORTLIST_FACTOR * batch_size)
-        )
-        for _ in range(min(batch_size, len(shortlist))):
-            vectors = np.array([row["x"] for row in shortlist])
-            gains = np.einsum("ij,jk,ik->i", vectors, covariance, vectors).round(9)
-            best = shortlist.pop(gains.argmax())
-            shift = covariance @ best["x"]
-            covariance = covariance - np.outer(shift, shift) / (1 + gains.max())
-            bits = round(float(np.log2(1 + gains.max()) / 2), 6)
-            chosen.append((best["review_id"], batch_no, len(chosen) + 1, best["probability"], bits))
+    chosen, shortlist, cut = [], [], None
+    while len(chosen) < n_batches * batch_size:
+        vectors = np.array([row["x"] for row in shortlist]).reshape(-1, len(covariance))
+        gains = np.einsum("ij,jk,ik->i", vectors, covariance, vectors).round(9)
+        # Gains only fall, so a pair beyond the shortlist can't beat one that is above its cut.
+        if not shortlist or gains.max() <= cut:
+            gain = kernels.as_column(kernels.quadratic_forms, "x", "double", matrix=covariance)
+            waiting = weighted.where(F.isnull("label")).withColumn("gain", gain)
+            waiting = waiting.where(~F.col("review_id").isin([row[0] for row in chosen]))
+            size = SHORTLIST_FACTOR * batch_size
+            if not (shortlist := sorted(waiting.orderBy(F.desc("gain"), "review_id").take(size))):
+                break
+            gains = np.array([row["gain"] for row in shortlist])
+            cut = gains.min() if len(shortlist) == size else -1
+        best = shortlist.pop(gains.argmax())
+        shift = covariance @ best["x"]
+        covariance = covariance - np.outer(shift, shift) / (1 + gains.max())
+        bits = round(float(np.log2(1 + gains.max()) / 2), 6)
+        place = len(chosen) // batch_size + 1, len(chosen) + 1
+        chosen.append((best["review_id"], *place, best["probability"], bits))
     schema = (
         "review_id long, batch_no int, pick_no int, probability double, information_bits double"
     )

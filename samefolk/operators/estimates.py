@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -137,6 +138,7 @@ def rule_costs(
         else:
             doubtful.append(mask)
     if doubtful:
+        logging.getLogger(__name__).info("%d rules are counted exactly instead", len(doubtful))
         costs.update(
             {mask: int(n) for mask, n in pairs_per_pass(left, right, columns, doubtful).collect()}
         )
