@@ -6,11 +6,18 @@ and split with patterns instead.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field as RFC 4180 defines it. The quantifiers are possessive, so long lines need no stack.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# Everything from the last match up to the next JSON number outside a string, and that number.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
+)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -43,11 +50,16 @@ def json_members(line: Column) -> Column:
 
     ``from_json`` ignores whatever follows a complete value. The line is therefore read as the
     head of a list, and counts only if that list ends with the closing mark that we put after it.
+    It would also round numbers, so each is quoted between two such marks while it is parsed.
     """
-    mark = F.xxhash64(line).cast("string")
-    listed = F.concat(F.lit("[["), line, F.lit(',{"mark":"'), mark, F.lit('"}]]'))
+    mark = F.concat(F.lit("#"), F.hex(F.xxhash64(line)), F.lit("#"))
+    opening, closing = F.concat(F.lit('"'), mark), F.concat(mark, F.lit('"'))
+    quoted = F.regexp_replace(line, _NEXT_NUMBER, F.format_string("$1%s$2%s", opening, closing))
+    listed = F.concat(F.lit("[["), quoted, F.lit(',{"mark":"'), mark, F.lit('"}]]'))
     lists = F.from_json(listed, "array<array<map<string,string>>>", _STRICT_JSON)
     checked = F.transform(
         lists, lambda items: F.when(F.get(items, 1)["mark"] == mark, F.get(items, 0))
     )
-    return F.get(checked, 0)
+    return F.transform_values(
+        F.get(checked, 0), lambda _, text: reduce(F.replace, (opening, closing, mark), text)
+    )

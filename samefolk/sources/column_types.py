@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,9 @@ from samefolk.runtime.skew import lookup_join
 
 # One bit per type, in order of preference. A column takes the first type that fits all values.
 INT, BIGINT, DOUBLE, DATE, BOOLEAN = 1, 2, 4, 8, 16
+# Whole numbers of any length. They are a double by name, but keep all their digits in keys.
+WHOLE = 32
+_DOUBLE_DIGITS = 15
 _TYPE_NAMES = {INT: "int", BIGINT: "bigint", DOUBLE: "double", DATE: "date", BOOLEAN: "boolean"}
 
 
@@ -24,7 +28,7 @@ def fitting_types(value: Column) -> Column:
         .otherwise(DOUBLE)
     )
     return (
-        F.when(value.rlike(r"\A[+-]?\d+\z"), whole)
+        F.when(value.rlike(r"\A[+-]?\d+\z"), whole + WHOLE)
         .when(value.rlike(r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"), DOUBLE)
         .when(iso_date(value).isNotNull(), DATE)
         .when(value.rlike(r"\A(?i:true|false)\z"), BOOLEAN)
@@ -38,13 +42,29 @@ def type_name(bits: str) -> Column:
     return F.expr(f"CASE {cases} ELSE 'string' END")
 
 
+def _without_padding(number: Column) -> Column:
+    """A number's text without a plus, leading zeros, a zero's minus or a fraction's last zeros."""
+    number = F.regexp_replace(number, r"\A(?:\+|-(?=0++\z))?(-?)0*(?=\d)", "$1")
+    return F.regexp_replace(number, r"(?:(\.\d*[1-9])|\.)0*+\z", "$1")
+
+
+def _as_decimal(number: Column) -> Column:
+    """A number as a double prints it, unless a double would lose some of its digits."""
+    digits = F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))
+    value = number.try_cast("double")
+    in_range = F.abs(value).between(sys.float_info.min, sys.float_info.max) | (digits == "")
+    is_exact = in_range & (F.length(digits) <= _DOUBLE_DIGITS)
+    return F.when(is_exact, value.cast("string")).otherwise(_without_padding(number))
+
+
 def apply_inferred_types(
     records: DataFrame, columns: Sequence[str], scope: Sequence[str]
 ) -> DataFrame:
     """Rewrite values as their party's column type prints them, so that 00123 becomes 123.
 
     Whole numbers are widened when another party of the scope has decimals in that column, so 1
-    meets 1.0. A party whose column is text keeps its values as they are.
+    meets 1.0. A party whose column is text keeps its values as they are. Different numbers never
+    become equal, however many digits they have.
     """
     party = [*scope, "origin"]
     fits = records.groupBy(*party).agg(
@@ -55,10 +75,10 @@ def apply_inferred_types(
         for c in columns
     }
     printed = {
-        c: F.expr(f"""CASE WHEN {c}_fits & {DOUBLE} > 0 AND {c}_widened THEN string(double({c}))
-                           WHEN {c}_fits & {BIGINT} > 0 THEN string(bigint({c}))
-                           WHEN {c}_fits = {BOOLEAN} THEN lower({c})
-                           ELSE {c} END""")
+        c: F.when(F.expr(f"{c}_fits & {DOUBLE} > 0 AND {c}_widened"), _as_decimal(F.col(c)))
+        .when(F.expr(f"{c}_fits & {WHOLE} > 0"), _without_padding(F.col(c)))
+        .when(F.expr(f"{c}_fits = {BOOLEAN}"), F.lower(c))
+        .otherwise(F.col(c))
         for c in columns
     }
     typed = lookup_join(records, materialize(fits.withColumns(widened)), party)
