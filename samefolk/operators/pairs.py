@@ -110,6 +110,15 @@ def fetch_pairs(listed: DataFrame, left: DataFrame, right: DataFrame) -> DataFra
     return lookup_join(with_left, prefixed(right, "right_"), ["right_id"])
 
 
+def expand_copies(pairs: DataFrame, records: DataFrame, stand_in: str) -> DataFrame:
+    """Turn pairs of representatives into pairs of the ``records`` that they stand in for."""
+    lefts = records.where("is_left").selectExpr(f"{stand_in} AS _left", "id AS left_id")
+    rights = records.where("NOT is_left").selectExpr(f"{stand_in} AS _right", "id AS right_id")
+    found = pairs.withColumnsRenamed({"left_id": "_left", "right_id": "_right"})
+    half = materialize(lookup_join(lefts, found, ["_left"]))
+    return tiled_join(half, rights, ["_right"]).select(*pairs.columns)
+
+
 def weigh_by_rarity(pairs: DataFrame, population: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give scored pairs a ``match_weight``: the bits of surprise in the values they agree on."""
     value = ["attribute_name", "value"]

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefolk.functions.compare import matching_columns, sides
+from samefolk.functions.keys import entity_key
+from samefolk.operators.pairs import expand_copies
 from samefolk.operators.partners import both_sides
 from samefolk.runtime.frames import once, prefixed, quoted
 from samefolk.runtime.scratch import materialize
-from samefolk.runtime.skew import lookup_join, shuffle_join, tiled_join
+from samefolk.runtime.skew import lookup_join, shuffle_join, tiled_join, with_group_figures
 
 # Longer values are cut into this many segments, so their cost stays linear in their length.
 SEGMENTS = 32
@@ -99,11 +101,15 @@ def typo_join(
     Typos are resolved among distinct values first. If a pair may miss on d columns, then of any
     d + 1 separate couples of columns one is close in both. Each left record builds such couples
     from its rarest columns and looks up the right values close to them, so common values and
-    placeholders produce no candidates of their own.
+    placeholders produce no candidates of their own. Records with equal values are compared once.
     """
     n_columns = len(columns)
     if not n_columns / 2 + 1 <= min_close <= n_columns:
         raise ValueError(f"min_close must lie between {n_columns / 2 + 1} and {n_columns}")
+    records = both_sides(left, right, ["id", *columns]).withColumn("_values", entity_key(columns))
+    records = with_group_figures(records, ["is_left", "_values"], _first=F.min("id"))
+    records = materialize(records.drop("_values"))
+    left, right = (records.where(f"id = _first AND {side}") for side in ("is_left", "NOT is_left"))
     sought = _sought_couples(left, _close_values(left, right, columns), columns, min_close)
     candidates = tiled_join(
         prefixed(sought, "left_", ["couple"]),
@@ -118,4 +124,5 @@ def typo_join(
         once(F.expr(" + ".join(close))).alias("close_columns"),
         matching_columns(*both).alias("equal_columns"),
     )
-    return compared.where(f"close_columns >= {min_close}").distinct()
+    pairs = compared.where(f"close_columns >= {min_close}").distinct()
+    return expand_copies(pairs, records, "_first")

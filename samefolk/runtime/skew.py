@@ -145,6 +145,9 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
         left = on_tiles(left, "left_id", "_row", "_column")
         right = on_tiles(right, "right_id", "_column", "_row")
         place += ["_row", "_column"]
+        # A stated number of partitions keeps adaptive execution from merging the tiles again.
+        n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        left, right = (side.repartition(n_tasks, *place, *keys) for side in (left, right))
     return left.join(right.hint("merge"), [*place, *keys]).drop(*place)
 
 
