@@ -61,9 +61,11 @@ BALANCED = PRESETS["balanced"]
 PUBLIC_SALT = "public-trial-salt"
 
 
-def salt_or_default(salt: str | None) -> str:
-    """The given salt or, with a warning, the public one."""
-    if salt is None:
-        logging.getLogger(__name__).warning("no salt was given, so the hashes protect nothing")
-        return PUBLIC_SALT
-    return salt
+def salt_or_default(salt: str | None, output_dir: str | None) -> str:
+    """The given salt. Only a trial, which has no ``output_dir``, may go with the public one."""
+    if salt is not None:
+        return salt
+    if output_dir is not None:
+        raise ValueError("hashes that are kept in an output folder need a secret salt")
+    logging.getLogger(__name__).warning("no salt was given, so the hashes protect nothing")
+    return PUBLIC_SALT

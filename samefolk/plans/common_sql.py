@@ -105,14 +105,18 @@ def best(pairs: str, min_score: int = 3) -> str:
                 QUALIFY row_number() OVER (PARTITION BY right_id ORDER BY score DESC, left_id) = 1)"""
 
 
+def match_values(table: str) -> str:
+    """The records of linkages with five match columns, with those values as ``c1`` to ``c5``."""
+    slot = f"list_position({list(ATTRIBUTES)}, match_columns[{{}}])"
+    values = ", ".join(f"[{EIGHT}][{slot.format(i)}] AS c{i}" for i in range(1, 6))
+    return f"""(SELECT record_id, linkage_id, party_id, {values}
+                FROM {table} JOIN linkages USING (linkage_id) WHERE len(match_columns) = 5)"""
+
+
 SOUNDS = f"""(SELECT record_id, dataset, entity_ref, {", ".join(f"{soundex(c)} AS {c}" for c in CORE_ATTRIBUTES)}
               FROM study_records)"""
 
-MATCH_VALUES = f"""(
-    SELECT record_id, linkage_id, party_id, {", ".join(
-        f"[{EIGHT}][list_position({list(ATTRIBUTES)}, match_columns[{i}])] AS c{i}" for i in range(1, 6)
-    )}
-    FROM party_records JOIN linkages USING (linkage_id) WHERE len(match_columns) = 5)"""
+MATCH_VALUES = match_values("party_records")
 
 NAMED_PARTIES = """(
     SELECT DISTINCT request_id, linkage_id, left_party, party_id AS right_party

@@ -105,7 +105,8 @@ def private_fuzzy_linkage(
     ``min_similarity`` are looked for; as encodings only estimate it, ``margin`` less is accepted.
     """
     left, right = study_sides(spark, data_dir, right_dataset=2)
-    encoding = minhash.bloom_encoding(F.lower(F.concat_ws(" ", *IDENTITY)), salt_or_default(salt))
+    salt = salt_or_default(salt, output_dir)
+    encoding = minhash.bloom_encoding(F.lower(F.concat_ws(" ", *IDENTITY)), salt)
     encoded = (
         left.union(right)
         .dropna(subset=list(IDENTITY))

@@ -1,6 +1,8 @@
 """The results of the maintenance jobs, stated in SQL as if everything were rebuilt."""
 
 from samefolk.plans.common_sql import CHANGED_RECORDS, keyed, matches
+from samefolk.plans.record_index_sql import hashed_blocks
+from samefolk.plans.upload_index_sql import SNAPSHOTS, blocks_of
 
 MERGE_RECORD_CHANGES = f"FROM {CHANGED_RECORDS}"
 
@@ -33,3 +35,17 @@ links AS (
 SELECT record_id, linkage_id, list(DISTINCT other_party ORDER BY other_party) FILTER (lost) AS lost_parties,
        bool_or(NOT lost AND other_party != party_id) AS still_linked
 FROM links GROUP BY ALL HAVING bool_or(lost)"""
+
+MAINTAIN_HASHED_INDEX = f"""
+WITH remaining AS MATERIALIZED (
+    FROM {CHANGED_RECORDS}
+    ANTI JOIN (FROM participants WHERE NOT accepted) USING (linkage_id, party_id))
+{hashed_blocks("remaining")}"""
+
+UPDATE_UPLOAD_INDEX = f"""
+WITH {SNAPSHOTS},
+leavers AS (
+    SELECT linkage_id, first(party_id ORDER BY joined_at, party_id) AS origin
+    FROM participants GROUP BY linkage_id HAVING count(DISTINCT party_id) > 2),
+remaining AS (FROM snapshots ANTI JOIN leavers USING (linkage_id, origin))
+FROM {blocks_of("remaining")}"""

@@ -1,7 +1,7 @@
 """The indexes over the parties' record tables, stated in SQL."""
 
 from samefolk.config import PUBLIC_SALT
-from samefolk.plans.common_sql import EIGHT, MATCH_VALUES, POSITIONAL, keyed
+from samefolk.plans.common_sql import EIGHT, POSITIONAL, keyed, match_values
 from samefolk.sources.tables import ATTRIBUTES
 
 STRICT_KEY = (
@@ -23,7 +23,13 @@ FROM (SELECT *, [{EIGHT}] AS v FROM party_records) JOIN triples USING (linkage_i
 WHERE v1 IS NOT NULL AND v2 IS NOT NULL AND v3 IS NOT NULL
 GROUP BY ALL HAVING count(*) > 1"""
 
-BUILD_HASHED_INDEX = f"""
-SELECT linkage_id, pass_id, min(record_id) AS first_id,
-       sha256('{len(PUBLIC_SALT)}:{PUBLIC_SALT}' || min({STRICT_KEY})) AS key_hash, {MEMBERS}
-FROM {keyed(MATCH_VALUES, POSITIONAL)} GROUP BY linkage_id, pass_id, v1, v2, v3 HAVING count(*) > 1"""
+
+def hashed_blocks(table: str) -> str:
+    return f"""
+    SELECT linkage_id, pass_id, min(record_id) AS first_id,
+           sha256('{len(PUBLIC_SALT)}:{PUBLIC_SALT}' || min({STRICT_KEY})) AS key_hash, {MEMBERS}
+    FROM {keyed(match_values(table), POSITIONAL)}
+    GROUP BY linkage_id, pass_id, v1, v2, v3 HAVING count(*) > 1"""
+
+
+BUILD_HASHED_INDEX = hashed_blocks("party_records")

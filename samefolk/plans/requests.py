@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samefolk.config import salt_or_default
 from samefolk.operators import retrieval
 from samefolk.operators.blocking import index_records, key_records
 from samefolk.plans.record_index import save_hashed_index
@@ -13,6 +14,7 @@ from samefolk.runtime.frames import settings_table
 from samefolk.runtime.scratch import materialize
 from samefolk.sources import saved
 from samefolk.sources.prepared import MATCH_COLUMNS, match_values, submitted_requests
+from samefolk.sources.saved_index import IndexLayout, SavedIndex
 from samefolk.sources.store import Store, partitions_in
 from samefolk.sources.tables import CORE_ATTRIBUTES, LINKAGE, as_table, party_records, read_table
 
@@ -119,7 +121,7 @@ def answer_requests_named_parties(
     with store.transaction():
         saved.write_records(store, match_values(spark, data_dir))
         records = saved.read_records(store)
-        saved.write_index(store, index_records(records, MATCH_COLUMNS, LINKAGE), records)
+        SavedIndex.build(store, records, IndexLayout(MATCH_COLUMNS))
     members = retrieval.requested_members(
         saved.read_index(store), submitted_requests(spark, data_dir), LINKAGE
     )
@@ -133,8 +135,9 @@ def answer_requests_hashed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str | None = None
 ) -> DataFrame:
     """Tell each requester which of its own records the named parties hold, from hashes alone."""
-    store = Store(spark, output_dir)
-    index = save_hashed_index(store, match_values(spark, data_dir), salt)
+    store, linkages = Store(spark, output_dir), read_table(spark, data_dir, "linkages")
+    salt = salt_or_default(salt, output_dir)
+    index = save_hashed_index(store, party_records(spark, data_dir), linkages, salt)
     members = retrieval.requested_members(index, submitted_requests(spark, data_dir), LINKAGE)
     own = members.where("party_role = 'left'").selectExpr(
         "request_id", "id AS record_id", "matched_parties"

@@ -15,6 +15,7 @@ from samefolk.config import BALANCED, MatchingConfig
 from samefolk.functions import keys, metrics
 from samefolk.operators import blocking, buckets, evaluation, pairs, prepare, retrieval
 from samefolk.sources import saved
+from samefolk.sources.saved_index import IndexLayout, SavedIndex
 from samefolk.sources.store import Store, partitions_in
 from samefolk.sources.tables import (
     CORE_ATTRIBUTES,
@@ -151,8 +152,7 @@ def write_index(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Save each linkage's index on the core attributes, and load it."""
     store = Store(spark, output_dir)
     records = party_records(spark, data_dir)
-    saved.write_index(store, blocking.index_records(records, CORE_ATTRIBUTES, LINKAGE), records)
-    return saved.read_index(store)
+    return SavedIndex.build(store, records, IndexLayout(CORE_ATTRIBUTES)).read()
 
 
 def filter_pairs(

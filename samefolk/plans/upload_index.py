@@ -2,43 +2,82 @@
 
 All linkages are built together, in two steps that each commit on their own. The table
 ``linkage_status`` records how far each has come: ``PENDING`` while parties are missing, ``FAILED``
-with an ``error_message``, ``RUNNING`` once its snapshots are saved, and ``COMPLETED`` with its
-``index_path``.
+with an ``error_message``, ``RUNNING`` once the snapshots of ``parties`` are saved, and
+``COMPLETED`` with its ``index_path``.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+import os.path
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from samefolk.operators.blocking import BLOCK, group_blocks, index_records
+from samefolk.operators import blocking
+from samefolk.operators.blocking import BLOCK, group_blocks
 from samefolk.operators.retrieval import distinct_members
 from samefolk.runtime.frames import add_up, settings_table
-from samefolk.runtime.scratch import materialize
+from samefolk.runtime.scratch import materialize, scratch_scope, side_by_side
 from samefolk.runtime.skew import lookup_join
 from samefolk.sources import saved, uploads
-from samefolk.sources.column_types import apply_inferred_types
 from samefolk.sources.prepared import MATCH_COLUMNS
-from samefolk.sources.store import Store
+from samefolk.sources.saved_index import IndexLayout, SavedIndex
+from samefolk.sources.store import Partition, Store, among
 from samefolk.sources.tables import LINKAGE, read_table, upload_lines
 
 STATUS = "linkage_status"
-_STATUS_SCHEMA = "linkage_id long, status string, error_message string, index_path string"
+MALFORMED = "malformed_lines"
+_STATUS_SCHEMA = (
+    "linkage_id long, status string, error_message string, parties array<long>, index_path string"
+)
 
 log = logging.getLogger(__name__)
 
 
+class Progress(NamedTuple):
+    """How far a linkage's build has come, and whose files it has read."""
+
+    status: str = "PENDING"
+    error_message: str | None = None
+    parties: Sequence[int] = ()
+
+
+def _read_progress(store: Store) -> dict[int, Progress]:
+    rows = store.read(STATUS).collect() if store.has(STATUS) else []
+    return {key: Progress(status, error, tuple(parties)) for key, status, error, parties, _ in rows}
+
+
+def _write_progress(store: Store, progress: dict[int, Progress]) -> None:
+    buckets = defaultdict(list)
+    for (linkage_id, is_lone, _), path in store.locations(saved.INDEX):
+        buckets[linkage_id, is_lone].append(path)
+    rows = [
+        (key, *state, os.path.commonprefix(buckets[key, 0]).rpartition("/")[0] or None)
+        for key, state in sorted(progress.items())
+    ]
+    store.replace(STATUS, settings_table(store.spark, rows, _STATUS_SCHEMA))
+
+
+def note_index_paths(store: Store) -> None:
+    """After an update, let the linkages' status, if the store keeps one, name the new folders."""
+    if store.has(STATUS):
+        _write_progress(store, _read_progress(store))
+
+
 def _readiness(files: DataFrame, linkages: DataFrame, participants: DataFrame) -> DataFrame:
-    """For each linkage with files, whether all parties are there, and else what is wrong."""
+    """For each linkage with files, whether all have agreed, what is wrong, and who sent files."""
     first_fault = (
         "min(if(verdict = 'ok', NULL, concat(file_name, ' of party ', party_id, ': ', verdict)))"
     )
-    faults = files.groupBy("linkage_id").agg(F.expr(f"{first_fault} AS fault"))
+    faults = files.groupBy("linkage_id").agg(
+        F.expr(f"{first_fault} AS fault"), F.collect_set("party_id").alias("senders")
+    )
     parties = participants.groupBy("linkage_id").agg(
         F.expr("count(*) > 1 AND bool_and(accepted) AS agreed")
     )
@@ -48,6 +87,7 @@ def _readiness(files: DataFrame, linkages: DataFrame, participants: DataFrame) -
         "agreed IS TRUE AS agreed",
         f"""if(size(match_columns) = {n_columns}, fault,
                concat('needs {n_columns} match columns, not ', size(match_columns))) AS fault""",
+        "senders",
     )
 
 
@@ -75,8 +115,7 @@ class IndexBuild:
         self._lines, self._linkages, self._participants = lines, linkages, participants
         self._infer_types, self._max_bytes = infer_types, max_bytes
         self._errors: list[Exception] = []
-        known = store.read(STATUS).collect() if store.has(STATUS) else []
-        self._status = {row["linkage_id"]: (row["status"], row["error_message"]) for row in known}
+        self._status = _read_progress(store)
 
     @classmethod
     def from_tables(
@@ -93,15 +132,15 @@ class IndexBuild:
         tables = [read_table(spark, data_dir, name) for name in ("linkages", "participants")]
         return cls(Store(spark, output_dir), lines, *tables, **settings)
 
-    def run(self) -> None:
-        """Build everything afresh, replacing earlier snapshots and indexes."""
-        self.ingest()
+    def run(self, without: Collection[Partition] = ()) -> None:
+        """Build afresh, in place of earlier snapshots and indexes, from all parties but these."""
+        self.ingest(without=without)
         self.index()
         self.raise_errors()
 
     def resume(self) -> None:
         """Do whatever an earlier run left undone or failed at."""
-        self.ingest(skip=self._in_state("RUNNING", "COMPLETED"))
+        self.ingest(only_missing=True)
         self.index()
 
     def raise_errors(self) -> None:
@@ -109,77 +148,124 @@ class IndexBuild:
         if self._errors:
             raise ExceptionGroup(f"some linkages failed; see the table {STATUS}", self._errors)
 
-    def ingest(self, skip: Sequence[int] = (), party_id: int | None = None) -> None:
-        """Check the linkages, and save the snapshots of the sound ones, or just one party's."""
-        files = materialize(uploads.check_files(self._lines, self._linkages, self._max_bytes))
-        wanted = self._linkages.where(~F.col("linkage_id").isin(set(skip)))
-        ready, refused = [], {}
-        for linkage_id, agreed, fault in _readiness(files, wanted, self._participants).collect():
-            state = ("FAILED", fault) if agreed else ("PENDING", None)
-            if agreed and not fault:
-                ready.append(linkage_id)
-            elif self._status.get(linkage_id) != state:
-                refused[linkage_id] = state
-        self._set_aside(refused)
-        if ready or not self.store.has(saved.SNAPSHOTS):
-            self._advance(ready, "RUNNING", lambda ids: self._save_snapshots(files, ids, party_id))
+    def ingest(
+        self,
+        party_id: int | None = None,
+        without: Collection[Partition] = (),
+        only_missing: bool = False,
+    ) -> None:
+        """Check the linkages, and save the snapshots of the sound ones, or just one party's.
+
+        ``only_missing`` passes over the linkages in which the files of all parties have been read.
+        """
+        with scratch_scope(self.store.spark):
+            files, checked = self._check()
+            ready, refused = {}, {}
+            for linkage_id, agreed, fault, senders in checked:
+                before = self._status.get(linkage_id)
+                read = set(before.parties if before else ())
+                state = Progress("FAILED", fault) if agreed else Progress()
+                if only_missing and read >= set(senders):
+                    continue
+                if agreed and not fault:
+                    parties = set(senders) if party_id is None else read | {party_id} & set(senders)
+                    parties = sorted(p for p in parties if (linkage_id, p) not in without)
+                    ready[linkage_id] = Progress("RUNNING", None, parties)
+                elif before != state:
+                    refused[linkage_id] = state
+            self._set_aside(refused)
+
+            def save(linkage_ids: list[int]) -> None:
+                # The old index names the ids of the old snapshots, so it goes in the same commit.
+                self.store.drop(saved.INDEX, saved.as_partitions(linkage_ids))
+                own = () if party_id is None else (party_id,)
+                replaced = [(linkage_id, *own) for linkage_id in linkage_ids]
+                parties = [(i, party) for i in linkage_ids for party in own or ready[i].parties]
+                records, malformed = self._parse(files, parties)
+                side_by_side(
+                    self.store.spark,
+                    lambda: saved.write_records(self.store, records, replaced, member="line_no"),
+                    lambda: self.store.replace(MALFORMED, malformed, uploads.FILE[:2], replaced),
+                )
+
+            if ready or not self.store.has(saved.SNAPSHOTS):
+                self._advance(ready, save)
 
     def index(self) -> None:
         """Index the linkages whose snapshots are saved, from those snapshots."""
-        waiting = self._in_state("RUNNING")
+        waiting = {
+            linkage_id: state._replace(status="COMPLETED")
+            for linkage_id, state in self._status.items()
+            if state.status == "RUNNING"
+        }
         if waiting or not self.store.has(saved.INDEX):
-            self._advance(waiting, "COMPLETED", self._save_index)
+            self._advance(waiting, self._save_index)
+
+    def take_in(self, parties: Collection[Partition]) -> tuple[list[Partition], DataFrame]:
+        """Those of the parties that can join a finished index, and their records.
+
+        They are noted as read and their malformed lines saved, so use it within a transaction.
+        """
+        files, checked = self._check()
+        joining = {}
+        for linkage_id, agreed, fault, senders in checked:
+            late = {party for party in senders if (linkage_id, party) in parties}
+            if late and self._status.get(linkage_id, Progress()).status == "COMPLETED":
+                if agreed and not fault:
+                    joining[linkage_id] = late
+                else:
+                    log.warning("linkage %s stays as it is: %s", linkage_id, fault or "not agreed")
+        accepted = [(linkage_id, party) for linkage_id, late in joining.items() for party in late]
+        records, malformed = self._parse(files, accepted)
+        self.store.replace(MALFORMED, malformed, uploads.FILE[:2], accepted)
+        self._record(
+            {
+                key: self._status[key]._replace(parties=sorted({*self._status[key].parties, *late}))
+                for key, late in joining.items()
+            }
+        )
+        return accepted, records
 
-    def _in_state(self, *states: str) -> list[int]:
-        return [linkage_id for linkage_id, (status, _) in self._status.items() if status in states]
+    def _check(self) -> tuple[DataFrame, list]:
+        """The checked files, and one row of ``_readiness`` per linkage."""
+        files = materialize(uploads.check_files(self._lines, self._linkages, self._max_bytes))
+        return files, _readiness(files, self._linkages, self._participants).collect()
 
-    def _advance(
-        self, linkage_ids: list[int], status: str, step: Callable[[list[int]], None]
-    ) -> None:
+    def _advance(self, goals: dict[int, Progress], step: Callable[[list[int]], None]) -> None:
         """Commit a step for all the linkages at once. If it fails, find out for which of them."""
         try:
             with self.store.transaction():
-                step(linkage_ids)
-                self._record(dict.fromkeys(linkage_ids, (status, None)))
+                step(list(goals))
+                self._record(goals)
         except (PySparkException, Py4JJavaError) as error:
-            if not linkage_ids:
+            if not goals:
                 raise
-            log.exception("the build failed for linkages %s", linkage_ids)
-            if len(linkage_ids) == 1:
+            log.exception("the build failed for linkages %s", list(goals))
+            if len(goals) == 1:
                 self._errors.append(error)
-                self._set_aside({linkage_ids[0]: ("FAILED", str(error).strip().partition("\n")[0])})
+                message = str(error).strip().partition("\n")[0]
+                self._set_aside(dict.fromkeys(goals, Progress("FAILED", message)))
                 return
-            middle = len(linkage_ids) // 2
-            self._advance(linkage_ids[:middle], status, step)
-            self._advance(linkage_ids[middle:], status, step)
+            entries = list(goals.items())
+            self._advance(dict(entries[::2]), step)
+            self._advance(dict(entries[1::2]), step)
 
-    def _set_aside(self, states: dict[int, tuple[str, str | None]]) -> None:
+    def _set_aside(self, states: dict[int, Progress]) -> None:
         """Record why linkages can't be built, and stop offering what was saved for them before."""
         if not states:
             return
         with self.store.transaction():
             for table in (saved.SNAPSHOTS, saved.INDEX):
-                self.store.drop(table, [(linkage_id,) for linkage_id in states])
+                self.store.drop(table, saved.as_partitions(states))
             self._record(states)
 
-    def _record(self, states: dict[int, tuple[str, str | None]]) -> None:
-        paths = {values[0]: path for values, path in self.store.locations(saved.INDEX)}
-        status = {**self._status, **states}
-        rows = [(key, *state, paths.get(key)) for key, state in sorted(status.items())]
-        self.store.replace(STATUS, settings_table(self.store.spark, rows, _STATUS_SCHEMA))
-        self._status = status
+    def _record(self, states: dict[int, Progress]) -> None:
+        _write_progress(self.store, self._status | states)
+        self._status |= states
 
-    def _save_snapshots(
-        self, files: DataFrame, linkage_ids: list[int], party_id: int | None
-    ) -> None:
-        chosen = F.col("linkage_id").isin(linkage_ids)
-        partitions = [(linkage_id,) for linkage_id in linkage_ids]
-        # The old index names the ids of the old snapshots, so it goes in the same commit.
-        self.store.drop(saved.INDEX, partitions)
-        if party_id is not None:
-            chosen &= F.col("party_id") == party_id
-            partitions = [(linkage_id, party_id) for linkage_id in linkage_ids]
-        split = uploads.split_csv(self._lines.where(chosen))
+    def _parse(self, files: DataFrame, parties: list[Partition]) -> tuple[DataFrame, DataFrame]:
+        """The records and the malformed lines in the files of these parties."""
+        split = uploads.split_csv(self._lines.where(among(uploads.FILE[:2], parties)))
         records = lookup_join(uploads.data_lines(split), _number_files(files), uploads.FILE).select(
             "linkage_id",
             F.expr("party_id AS origin"),
@@ -188,17 +274,12 @@ class IndexBuild:
             F.expr("first_id + line_no - 1 AS id"),
             *uploads.picked_fields(MATCH_COLUMNS),
         )
-        saved.write_records(self.store, records, partitions, member="line_no")
-        self.store.replace(
-            "malformed_lines", uploads.malformed(split), ("linkage_id", "party_id"), partitions
-        )
+        return records, uploads.malformed(split)
 
     def _save_index(self, linkage_ids: list[int]) -> None:
-        records = self.store.read(saved.SNAPSHOTS, [(linkage_id,) for linkage_id in linkage_ids])
-        if self._infer_types:
-            records = apply_inferred_types(records, MATCH_COLUMNS, LINKAGE)
-        index = index_records(records, MATCH_COLUMNS, LINKAGE, key_mode="compat")
-        saved.write_index(self.store, index, records, linkage_ids)
+        records = self.store.read(saved.SNAPSHOTS, saved.as_partitions(linkage_ids))
+        layout = IndexLayout(MATCH_COLUMNS, key_mode="compat", infer_types=self._infer_types)
+        SavedIndex.build(self.store, records, layout, linkage_ids=linkage_ids)
 
 
 def build_report(store: Store) -> DataFrame:
@@ -219,6 +300,14 @@ def build_report(store: Store) -> DataFrame:
     return report.select("linkage_id", "status", *counted, "error_message")
 
 
+def trace_members(blocks: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per member of nested ``blocks``, or of a flat index, with its file and line."""
+    members = blocking.explode_members(blocks) if "records" in blocks.columns else blocks
+    return members.join(records, [*LINKAGE, "origin", "id"]).select(
+        *LINKAGE, *BLOCK, "block_size", "origin", "id", "file_name", "line_no"
+    )
+
+
 def ingest_party_uploads(
     spark: SparkSession,
     data_dir: str,
@@ -260,6 +349,20 @@ def build_index_inferred_types(
     return build_block_index(spark, data_dir, output_dir, infer_types=True)
 
 
+def explode_members(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """List the members of every block of an index of uploads, each with the line that it came from.
+
+    Reads what ``build_block_index`` saved in ``output_dir``, or builds that first.
+    """
+    build = IndexBuild.from_tables(spark, data_dir, output_dir)
+    if not build.store.has(saved.INDEX):
+        build.run()
+    blocks = group_blocks(saved.read_index(build.store), LINKAGE)
+    return trace_members(blocks, saved.read_records(build.store))
+
+
 def resume_index_builds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -269,8 +372,9 @@ def resume_index_builds(
     nothing but what the first saved.
     """
     first = IndexBuild.from_tables(spark, data_dir, output_dir)
+    infer_types = (IndexLayout.of(first.store) or IndexLayout()).infer_types
     if not first.store.has(STATUS):
         first.ingest()
-    second = IndexBuild.from_tables(spark, data_dir, first.store.root)
+    second = IndexBuild.from_tables(spark, data_dir, first.store.root, infer_types=infer_types)
     second.resume()
     return build_report(second.store)

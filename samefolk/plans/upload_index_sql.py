@@ -38,6 +38,13 @@ INGEST_PARTY_UPLOADS = f"WITH {SNAPSHOTS} FROM snapshots"
 
 BUILD_BLOCK_INDEX = f"WITH {SNAPSHOTS} FROM {blocks_of('snapshots')}"
 
+EXPLODE_MEMBERS = f"""
+WITH {SNAPSHOTS}
+SELECT linkage_id, pass_id, concat_ws('_', v1, v2, v3) AS block_key,
+       count(*) OVER (PARTITION BY linkage_id, pass_id, block_key) AS block_size,
+       origin, id, file_name, line_no
+FROM {passes("snapshots", POSITIONAL)} QUALIFY block_size > 1"""
+
 # The report of resumed builds, apart from its free-text error messages.
 BUILD_COUNTS = f"""
 WITH {SNAPSHOTS}, blocks AS {blocks_of("snapshots")}

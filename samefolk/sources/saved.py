@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from samefolk.operators.blocking import BLOCK
 from samefolk.runtime import folders
 from samefolk.runtime.skew import hot_key_salt
+from samefolk.sources.keyed_tables import bucket_of
 from samefolk.sources.store import MissingTable, Partition, Store
 
 SNAPSHOTS = "snapshots"
 INDEX = "index"
 MATCHES = "matches"
+APPLIED_CHANGES = "applied_changes"
 
 log = logging.getLogger(__name__)
 
 
-def _as_partitions(ids: Iterable[int] | None) -> list[Partition] | None:
+def as_partitions(ids: Iterable[int] | None) -> list[Partition] | None:
     return None if ids is None else [(value,) for value in ids]
 
 
@@ -54,22 +58,32 @@ def read_records(store: Store, parties: Iterable[Partition] | None = None) -> Da
     return store.read(SNAPSHOTS, wanted & present)
 
 
+def with_bucket(keyed: DataFrame, n_buckets: Mapping[int, int]) -> DataFrame:
+    """Add the ``bucket`` of each key, given the linkages' numbers of buckets; others have one."""
+    entries = ", ".join(f"{linkage_id}L, {n}" for linkage_id, n in n_buckets.items() if n > 1)
+    count = F.expr(f"coalesce(map({entries})[linkage_id], 1)" if entries else "1")
+    return keyed.withColumn("bucket", bucket_of(BLOCK, count))
+
+
 def write_index(
-    store: Store, index: DataFrame, records: DataFrame, linkage_ids: Iterable[int] | None = None
+    store: Store,
+    index: DataFrame,
+    n_buckets: Mapping[int, int],
+    only: Iterable[Partition] | None = None,
 ) -> None:
-    """Save one index per linkage, in place of all earlier ones or those of ``linkage_ids``.
+    """Save one index per linkage, in place of all earlier ones or of the partitions in ``only``.
 
-    The indexed ``records`` tell which linkages are large enough to be written by many tasks.
+    Partitions are ``(linkage_id, is_lone, bucket)``. Keys that one record holds alone are no
+    blocks, and lie apart: readers skip them, but a later record may match them.
     """
-    linkage = ("linkage_id",)
-    store.replace(
-        INDEX, index, linkage, _as_partitions(linkage_ids), hot_key_salt(records, linkage)
-    )
+    rows = with_bucket(index.withColumn("is_lone", F.expr("int(block_size < 2)")), n_buckets)
+    store.replace(INDEX, rows, ("linkage_id", "is_lone", "bucket"), only)
 
 
 def read_index(store: Store, linkage_ids: Iterable[int] | None = None) -> DataFrame:
     """The saved index of all linkages or the given ones. It is an error if none was ever saved."""
-    return store.read(INDEX, _as_partitions(linkage_ids))
+    rows = store.read(INDEX, as_partitions(linkage_ids))
+    return rows.where("is_lone = 0").drop("is_lone", "bucket")
 
 
 def write_matches(
@@ -82,6 +96,6 @@ def write_matches(
 
     A result is written in parallel unless ``single_file`` asks for one file per request.
     """
-    only = _as_partitions(request_ids)
+    only = as_partitions(request_ids)
     store.replace(MATCHES, matches, ("request_id",), only, single_files=single_file)
     return store.read(MATCHES, only)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import copy
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -27,6 +27,9 @@ from samefolk.runtime.scratch import side_by_side
 
 Partition = tuple[int, ...]
 
+# So many writes that each stand for equally many appends are merged into one.
+MERGE_FACTOR = 8
+
 
 class MissingTable(FileNotFoundError):
     """The store holds no committed table of that name."""
@@ -78,6 +81,28 @@ class Store:
         if commits := folders.find(spark, self.root, "_commits/*.json"):
             self._state = json.loads(folders.read_text(spark, f"{self.root}/{commits[-1]}"))
 
+    def reopen(self) -> Store:
+        """The store as its last commit describes it, for a later step of the same run."""
+        reopened = Store(self.spark, self.root)
+        reopened._own = self._own
+        return reopened
+
+    @property
+    def next_commit(self) -> int:
+        return self._state["commit"] + 1
+
+    @property
+    def table_names(self) -> list[str]:
+        return sorted(self._state["tables"])
+
+    def note(self, name: str) -> dict | None:
+        """Settings that were committed with the tables."""
+        return self._state.get("notes", {}).get(name)
+
+    def set_note(self, name: str, settings: dict) -> None:
+        with self.transaction():
+            self._state.setdefault("notes", {})[name] = settings
+
     @property
     def last_batch(self) -> int:
         """The last micro-batch that a stream committed here, or -1."""
@@ -118,9 +143,11 @@ class Store:
         """The table, or the partitions in ``only``, as of now: later writes don't change it."""
         if not self.has(name):
             raise MissingTable(f"no table {name!r} has been saved in {self.root}")
+        return self._read(name, *_split(self._folders(name), only))
+
+    def _read(self, name: str, wanted: list[str], others: list[str]) -> DataFrame:
         table = self._state["tables"][name]
         schema = StructType.fromJson(table["schema"]).toNullable()
-        wanted, others = _split(table["folders"], only)
         if not wanted:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(*nulls).limit(0)
@@ -166,7 +193,39 @@ class Store:
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows`` to the table."""
-        self.replace(name, rows, partition_by, only=[])
+        with self.transaction():
+            n_before = len(self._folders(name))
+            self.replace(name, rows, partition_by, only=[])
+            self._count_appends(name, self._folders(name)[n_before:], 1)
+
+    def _count_appends(self, name: str, written: list[str], n_appends: int) -> None:
+        table, live = self._state["tables"][name], set(map(_write_of, self._folders(name)))
+        counts = table.get("appends", {}) | dict.fromkeys(map(_write_of, written), n_appends)
+        table["appends"] = {write: n for write, n in counts.items() if write in live}
+
+    def merge_appends(
+        self, name: str, merge: Callable[[DataFrame, bool], DataFrame] = lambda rows, is_all: rows
+    ) -> None:
+        """Merge a table's latest appends where ``MERGE_FACTOR`` calls for it.
+
+        The number of writes, and of the times that a row is rewritten, thus grows only with the
+        logarithm of the appends. ``merge`` gets their rows, and whether these are all of the
+        table. The merged files stay for running readers until the next time.
+        """
+        while True:
+            counts = self._state["tables"][name].get("appends", {})
+            latest = dict(list(counts.items())[-MERGE_FACTOR:])
+            merged = [folder for folder in self._folders(name) if _write_of(folder) in latest]
+            if not merged or len(latest) < MERGE_FACTOR or len(set(latest.values())) > 1:
+                return
+            self.erase_replaced(name)
+            kept = [folder for folder in self._folders(name) if _write_of(folder) not in latest]
+            by = [level.partition("=")[0] for level in merged[0].split("/")[1:]]
+            rows = merge(self._read(name, merged, kept), not kept)
+            with self.transaction():
+                written = self._write(name, rows.hint("rebalance", *by), by)
+                self._state["tables"][name]["folders"] = kept + written
+                self._count_appends(name, written, sum(latest.values()))
 
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the whole table by ``rows``, and read it back."""
@@ -190,7 +249,7 @@ class Store:
         return [f"{write}/{partition}" for partition in folders.find(self.spark, path, pattern)]
 
     def erase_replaced(self, name: str) -> list[str]:
-        """Delete the folders of a table that no longer count, as far as this object wrote them.
+        """Delete the folders of a table that no longer count, as far as this run wrote them.
 
         Folders from earlier runs are never deleted. Their paths are returned, to be removed by
         whoever looks after the storage once no reader needs them.
@@ -215,6 +274,12 @@ class Store:
         return left_behind
 
 
+def among(columns: Sequence[str], partitions: Iterable[Partition]) -> Column:
+    """Whether a row's ``columns`` hold one of these partitions."""
+    names = ", ".join(f"'{'/'.join(f'{value:d}' for value in values)}'" for values in partitions)
+    return F.expr(f"concat_ws('/', {', '.join(columns)}) IN ({names})" if names else "false")
+
+
 def partitions_in(rows: DataFrame, columns: Sequence[str]) -> list[Partition]:
     """The partitions that ``rows`` fall into: one short tuple per folder."""
     return sorted(tuple(row) for row in rows.select(*columns).distinct().collect())

@@ -8,12 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefolk.operators.blocking import BLOCK, DEFAULT_WIDTH, index_keys, key_records
+from samefolk.operators.blocking import (
+    BLOCK,
+    DEFAULT_WIDTH,
+    drop_singleton_blocks,
+    key_records,
+    size_blocks,
+)
 from samefolk.operators.components import connected_components
-from samefolk.operators.maintenance import latest_changes, recompute_blocks
+from samefolk.operators.maintenance import latest_changes
 from samefolk.runtime.frames import union_all
-from samefolk.runtime.scratch import materialize
+from samefolk.runtime.scratch import materialize, side_by_side
 from samefolk.runtime.skew import lookup_join, with_group_figures
+from samefolk.sources.keyed_tables import KeyedTable, LookupTable
 from samefolk.sources.store import Store
 from samefolk.sources.tables import CORE_ATTRIBUTES, LINKAGE, as_records
 from samefolk.streaming.job import StreamJob
@@ -31,7 +38,7 @@ class CurrentRecords(StreamJob):
 
     def __init__(self, store: Store) -> None:
         super().__init__(store)
-        self._records = self.keyed_table("records", ["id"])
+        self._records = self.table(KeyedTable, "records", ["id"])
 
     def admit(self, stream: DataFrame) -> DataFrame:
         return as_records(stream).drop("arrived_at")
@@ -51,34 +58,45 @@ class CurrentRecords(StreamJob):
 
 
 class CurrentIndex(CurrentRecords):
-    """Also keeps an ``index`` of the records, rewriting only the blocks that a batch touches."""
+    """Also keeps an ``index`` of the records, rewriting only the blocks that a batch touches.
+
+    The saved table includes the keys that one record holds alone, which a later one may match.
+    """
 
     def __init__(self, store: Store, width: int = DEFAULT_WIDTH) -> None:
         super().__init__(store)
         self._width = width
-        self._index = self.keyed_table("index", _BLOCK)
+        self._index = self.table(KeyedTable, "index", _BLOCK)
 
     def process(self, batch: DataFrame) -> None:
-        latest = materialize(latest_changes(batch, self._known(batch)))
-        superseded = self._known(latest)
-        moved = latest if superseded is None else latest.unionByName(superseded)
-        self._records.upsert(latest)
-        touched, members = recompute_blocks(
-            key_records(self.records(), CORE_ATTRIBUTES, self._width),
-            key_records(moved.where("NOT deleted"), CORE_ATTRIBUTES, self._width),
-            LINKAGE,
+        known = self._known(batch)
+        latest = materialize(latest_changes(batch, known))
+        members, touched = self._keys(latest), None
+        if known is not None:
+            superseded = self._keys(known.join(latest, "id", "left_semi"))
+            touched = materialize(members.union(superseded).select(*_BLOCK).distinct())
+            staying = self._index.read(touched).join(latest, "id", "left_anti")
+            members = materialize(members.union(staying.select(*members.columns)))
+        side_by_side(
+            self.spark,
+            lambda: self._records.upsert(latest),
+            lambda: self._index.upsert(size_blocks(members, LINKAGE), cleared=touched),
         )
-        self._index.upsert(index_keys(members, LINKAGE), cleared=touched)
+
+    def _keys(self, changes: DataFrame) -> DataFrame:
+        keyed = key_records(changes.where("NOT deleted"), CORE_ATTRIBUTES, self._width)
+        return keyed.select(*_BLOCK, "origin", "id")
 
     def result(self) -> DataFrame:
-        return self._index.read()
+        return drop_singleton_blocks(self._index.read())
 
 
 class GrowingClusters(StreamJob):
     """Keeps in ``clusters`` the entity of every record, by all values that it ever arrived with.
 
     ``anchors`` remembers one holder of every key seen. A batch is linked to those, and only the
-    clusters that it touches are merged and written again.
+    clusters that it touches are merged and written again. ``members`` finds a cluster's records; a
+    cluster that is merged away keeps its rows there, but its id is never looked up again.
     """
 
     feed = "record_changes"
@@ -86,7 +104,9 @@ class GrowingClusters(StreamJob):
     def __init__(self, store: Store, min_score: int = DEFAULT_WIDTH) -> None:
         super().__init__(store)
         self._min_score = min_score
-        self._clusters = self.keyed_table("clusters", ["id"])
+        self._clusters = self.table(KeyedTable, "clusters", ["id"])
+        self._members = self.table(LookupTable, "members", ["cluster_id"])
+        self._anchors = self.table(LookupTable, "anchors", _BLOCK)
 
     def admit(self, stream: DataFrame) -> DataFrame:
         return as_records(stream.where("NOT deleted")).select(*LINKAGE, "id", *CORE_ATTRIBUTES)
@@ -98,20 +118,19 @@ class GrowingClusters(StreamJob):
             .selectExpr(*_BLOCK, "id", "false AS old")
             .distinct()
         ]
-        if self.store.has("anchors"):
-            known = lookup_join(self.store.read("anchors"), holders[0], _BLOCK, "left_semi")
-            holders.append(known.withColumn("old", F.lit(True)))
+        if self._anchors.exists():
+            holders.append(self._anchors.read(holders[0]).withColumn("old", F.lit(True)))
         members = with_group_figures(
             union_all(holders), _BLOCK, anchor=F.min("id"), seen=F.max("old")
         )
         members = materialize(members.where("id != anchor OR NOT seen"))
-        self.store.append("anchors", members.where("id = anchor").select(*_BLOCK, "id").distinct())
+        self._anchors.add(members.where("id = anchor").select(*_BLOCK, "id").distinct())
         return members.where("id != anchor").select("id", "anchor")
 
     def process(self, batch: DataFrame) -> None:
         edges = self._links(batch).union(batch.select("id", "id"))
         if not self._clusters.exists():
-            self._clusters.upsert(connected_components(edges).toDF("id", "cluster_id"))
+            self._place(connected_components(edges))
             return
         placed = materialize(
             self._clusters.read(edges.selectExpr("explode(array(id, anchor)) AS id"))
@@ -119,10 +138,15 @@ class GrowingClusters(StreamJob):
         merged = connected_components(edges.union(placed))
         newcomers = merged.join(batch, "id", "left_semi").join(placed, "id", "left_anti")
         renamed = merged.where("id != component").toDF("cluster_id", "component")
-        moved = (
-            lookup_join(self._clusters.read(), renamed, ["cluster_id"]).select("id", "component")
+        renamed = renamed.join(placed.select("cluster_id").distinct(), "cluster_id")
+        moved = lookup_join(self._members.read(renamed), renamed, ["cluster_id"])
+        self._place(newcomers.union(moved.select("id", "component")))
+
+    def _place(self, records: DataFrame) -> None:
+        placed = materialize(records.toDF("id", "cluster_id"))
+        side_by_side(
+            self.spark, lambda: self._clusters.upsert(placed), lambda: self._members.add(placed)
         )
-        self._clusters.upsert(newcomers.union(moved).toDF("id", "cluster_id"))
 
     def result(self) -> DataFrame:
         return self._clusters.read()

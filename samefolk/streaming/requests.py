@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from samefolk.operators.blocking import index_records
 from samefolk.operators.retrieval import requested_members, unchecked_requests
 from samefolk.runtime.frames import add_up
 from samefolk.sources import saved
+from samefolk.sources.saved_index import IndexLayout, SavedIndex
 from samefolk.sources.store import Store, partitions_in
 from samefolk.sources.tables import CORE_ATTRIBUTES, LINKAGE
 from samefolk.streaming.job import StreamJob
@@ -25,7 +25,7 @@ class RequestService(StreamJob):
         super().__init__(store)
         self._request_parties = request_parties
         if not store.has(saved.INDEX):
-            saved.write_index(store, index_records(stored, CORE_ATTRIBUTES, LINKAGE), stored)
+            SavedIndex.build(store, stored, IndexLayout(CORE_ATTRIBUTES))
 
     def process(self, batch: DataFrame) -> None:
         asked = partitions_in(batch, ["request_id", "linkage_id"])

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from samefolk import Store
+from samefolk.operators import blocking
 from samefolk.operators.blocking import group_blocks, index_records
 from samefolk.plans import (
     cleaning,
@@ -21,6 +22,7 @@ from samefolk.plans import (
 from samefolk.plans.upload_index import STATUS, IndexBuild
 from samefolk.runtime import folders
 from samefolk.sources import saved
+from samefolk.sources.column_types import apply_inferred_types
 from samefolk.sources.tables import CORE_ATTRIBUTES, LINKAGE
 from tests.support.awkward import HEADER, START
 from tests.support.tables import bag, read_rows, sql_bag, write_tables
@@ -32,11 +34,13 @@ def index_equals_a_rebuild(store):
 
 
 def break_indexing_of(monkeypatch, linkage_id):
-    def broken(records, *arguments, **settings):
+    size_blocks = blocking.size_blocks
+
+    def broken(keyed, scope):
         fault = F.expr(f"if(linkage_id = {linkage_id}, raise_error('disk lost'), block_size)")
-        return index_records(records, *arguments, **settings).withColumn("block_size", fault)
+        return size_blocks(keyed, scope).withColumn("block_size", fault)
 
-    monkeypatch.setattr(upload_index, "index_records", broken)
+    monkeypatch.setattr(blocking, "size_blocks", broken)
 
 
 def two_party_uploads(folder, files):
@@ -66,7 +70,7 @@ def test_a_build_stopped_while_indexing_resumes(spark, awkward_dir, tmp_path, mo
     monkeypatch.setattr(build, "_record", stop)
     with pytest.raises(KeyboardInterrupt):
         build.index()
-    assert list(tmp_path.glob("index/*/*/*.parquet"))
+    assert list(tmp_path.glob("index/**/*.parquet"))
     assert not Store(spark, str(tmp_path)).has(saved.INDEX)
 
     report = upload_index.resume_index_builds(spark, awkward_dir, str(tmp_path)).collect()
@@ -105,6 +109,39 @@ def test_a_rerun_for_one_party_replaces_only_its_snapshot(spark, tmp_path):
     assert bag(Store(spark, out).read("malformed_lines")) == bag([(1, 1, "a.csv", 2, '"open')])
 
 
+def test_resuming_after_one_partys_ingest_reads_the_other_parties(spark, tmp_path):
+    files = {(1, 1): ["a,b,c,d,e"], (1, 2): ["a,b,c,x,y", "f,g,h,i,j"]}
+    data_dir, out = two_party_uploads(tmp_path / "in", files), str(tmp_path / "out")
+    upload_index.ingest_party_uploads(spark, data_dir, out, linkage_id=1, party_id=1)
+    report = upload_index.resume_index_builds(spark, data_dir, out)
+    assert report.collect() == [(1, "COMPLETED", 3, 1, 2, None)]
+
+
+def test_inferred_types_keep_every_digit(spark):
+    rows = [
+        (1, "12345678901234567890", "12345678901234567890.50"),
+        (1, "+012345678901234567891", "1e400"),
+        (1, "-0", "-1.50"),
+        (2, "-007", "12345678901234567891"),
+        (2, "100", "0100"),
+    ]
+    records = spark.createDataFrame(rows, "origin long, whole string, mixed string")
+    assert bag(apply_inferred_types(records, ["whole", "mixed"], [])) == bag(
+        [
+            (1, "12345678901234567890", "12345678901234567890.5"),
+            (1, "12345678901234567891", "1e400"),
+            (1, "0", "-1.5"),
+            (2, "-7", "12345678901234567891"),
+            (2, "100", "100.0"),
+        ]
+    )
+
+
+def test_headerless_datasets_can_be_stored_again(spark, awkward_dir, tmp_path):
+    first = bag(uploads.read_headerless_datasets(spark, awkward_dir, str(tmp_path)))
+    assert bag(uploads.read_headerless_datasets(spark, awkward_dir, str(tmp_path))) == first != {}
+
+
 def test_inferred_types_make_numbers_meet(spark, tmp_path):
     data_dir = two_party_uploads(
         tmp_path, {(1, 1): ["00123,5,TRUE,007,x"], (1, 2): ["123,5.0,true,007,y", ",,,text,"]}

@@ -7,9 +7,8 @@ import pytest
 from samefolk import Store, scratch_scope
 from samefolk.runtime import folders
 from samefolk.runtime.scratch import materialize, side_by_side
-from samefolk.sources import saved
+from samefolk.sources import keyed_tables, saved
 from samefolk.sources.store import MissingTable
-from samefolk.streaming import keyed_table
 from tests.support.tables import bag
 
 
@@ -96,8 +95,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_upserts_survive_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_VERSIONS", 3)
-    table = keyed_table.KeyedTable(store, "blocks", ["linkage_id"])
+    monkeypatch.setattr("samefolk.sources.store.MERGE_FACTOR", 2)
+    table = keyed_tables.KeyedTable(store, "blocks", ["linkage_id"])
     expected = {}
     for step in range(6):
         key, cleared = step % 3, (step + 1) % 4
@@ -107,3 +106,24 @@ def test_upserts_survive_compaction(spark, store, monkeypatch):
         table.compact_if_due()
         assert bag(table.read()) == bag(row for listed in expected.values() for row in listed)
         assert len(store.locations("blocks")) < 3
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, store, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "BUCKET_ROWS", 100)
+    table = keyed_tables.KeyedTable(store, "values", ["id"])
+    table.upsert(spark.range(1600).selectExpr("id", "'old' AS value"), n_rows=1600)
+    table.upsert(spark.range(400).selectExpr("id", "'new' AS value"), n_rows=400)
+    assert len(store.locations("values")) == 16 + 4
+    found = table.read(spark.range(7, 8))
+    assert (found.collect(), len(found.inputFiles())) == ([(7, "new")], 2)
+    assert bag(table.read().select("value")) == {("old",): 1200, ("new",): 400}
+
+
+def test_many_appends_leave_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr("samefolk.sources.store.MERGE_FACTOR", 3)
+    for n in range(27):
+        store.append("log", spark.range(n, n + 1, 1, 1))
+        store.merge_appends("log")
+        assert len(store.locations("log")) <= 6
+    assert len(store.locations("log")) == 1
+    assert bag(store.read("log")) == bag(zip(range(27)))

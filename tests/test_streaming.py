@@ -5,17 +5,18 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from samefolk import Store
+from samefolk.cli import jobs
 from samefolk.operators.blocking import list_blocks
 from samefolk.plans import streams, streams_sql
 from samefolk.runtime.scratch import side_by_side
-from samefolk.streaming import keyed_table
 from samefolk.streaming.arrivals import ArrivalPairing
 from samefolk.streaming.current import CurrentIndex
 from samefolk.streaming.uploads import UploadIntake
 from tests.support.awkward import START
-from tests.support.tables import bag, read_rows, sql_bag, write_rows
+from tests.support.tables import bag, read_rows, sql_bag, write_rows, write_tables
 
 ORDER_FREE = (
     streams.stream_match_arrivals,
@@ -47,7 +48,8 @@ def test_order_and_batching_do_not_matter(spark, awkward_dir, tmp_path):
 def test_a_running_stream_keeps_its_index_through_compactions(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(keyed_table, "MAX_VERSIONS", 2)
+    monkeypatch.setattr("samefolk.sources.store.MERGE_FACTOR", 2)
+    monkeypatch.setattr("samefolk.sources.keyed_tables.BUCKET_ROWS", 100)
     changes = [tuple(row.values()) for row in read_rows(awkward_dir, "record_changes")]
     for part in range(3):
         write_rows(tmp_path / "in" / f"{part}.parquet", "record_changes", changes[part::3])
@@ -113,6 +115,37 @@ def test_arrivals_are_remembered_just_while_they_can_pair(spark, tmp_path):
     assert bag(job.store.read("untimely_changes").select("change_id")) == bag([(3,)])
 
 
+def test_a_change_delivered_out_of_order_is_counted_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "tables", party_records=[(9, 1, 1, *"abcde")])
+    first, last, delayed = change(1, 1, 0, 0), change(2, 1, 9, 9), change(3, 2, 1, 1)
+    for number, delivery in enumerate([[first], [last], [delayed, first], [delayed]]):
+        write_rows(tmp_path / "in" / f"{number}.parquet", "record_changes", delivery)
+        pairs, rates = (
+            job(spark, data_dir, str(tmp_path / job.__name__), str(tmp_path / "in"))
+            for job in (streams.stream_pair_arrivals, streams.stream_daily_match_rate)
+        )
+    assert bag(pairs) == bag([(1, 3, 1, 5), (2, 3, 1, 5)])
+    assert bag(rates) == bag([(1, START.date(), 3, 1, 1 / 3)])
+
+
+def test_an_arrival_whose_partners_may_be_forgotten_is_listed(spark, tmp_path):
+    for number, delivery in enumerate([change(1, 1, 500, 500), change(2, 2, 0, 0)]):
+        write_rows(tmp_path / "in" / f"{number}.parquet", "record_changes", [delivery])
+        job = ArrivalPairing(Store(spark, str(tmp_path / "out")))
+        job.drain(str(tmp_path / "in"))
+    assert job.store.read("late_arrivals").collect() == [(2,)]
+
+
+def test_streams_start_on_an_empty_folder_with_any_session_settings(spark, empty_dir, tmp_path):
+    again = SparkSession.builder.config("spark.driver.memory", "7g").getOrCreate()
+    runs = [
+        lambda job=job: job(again, empty_dir, landing_dir=str(tmp_path)).count()
+        for name, job in jobs().items()
+        if name.startswith("stream_")
+    ]
+    assert side_by_side(spark, *runs) == [0] * 9
+
+
 def test_a_backfill_that_runs_again_adds_nothing(spark, awkward_dir, tmp_path):
     expected = sql_bag(awkward_dir, streams_sql.STREAM_INGEST_UPLOADS)
     for _ in range(2):
