@@ -51,6 +51,23 @@ def _shared_blocks(
     )
 
 
+def _split_simple(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of the groups that have a single left record, and those of the other groups."""
+    group = ["component", "right_origin"]
+    is_simple = F.expr("min(id) = max(id) AS is_simple")
+    groups = members.where("is_left").groupBy(*group).agg(is_simple)
+    members = materialize(lookup_join(members, groups, group))
+    return tuple(members.where(f"is_simple = {is_so}").drop("is_simple") for is_so in (True, False))
+
+
+def _best_partners(simple: DataFrame) -> DataFrame:
+    """Without a rival, a left record takes its best right record, ties to the smallest id."""
+    offers = simple.where("NOT is_left").groupBy(F.col("anchor").alias("left_id"), "right_origin")
+    return offers.agg(
+        F.expr("min(struct(-score, id)).id AS right_id"), F.max("score").alias("matching_columns")
+    )
+
+
 def _with_prospects(members: DataFrame) -> DataFrame:
     """Add each member's ``position`` on its side of its block, and bounds on its partner there.
 
@@ -120,10 +137,11 @@ def greedy_pairs(
 ) -> DataFrame:
     """Per right origin, keep pairs by score, left id and right id while both records are free."""
     members = with_components(_shared_blocks(left, right, columns, min_score))
+    simple, members = _split_simple(members)
     order = ["right_origin", "-score", "is_left", "id", "pass_mask", "anchor"]
     origin_type = right.schema["origin"].dataType.simpleString()
     schema = f"left_id long, right_origin {origin_type}, right_id long, matching_columns int"
-    kept = []
+    kept = [_best_partners(simple)]
     while True:
         small, large = split_by_size(members)
         kept.append(solve_each(small, order, kernels.pair_best_first, schema))
@@ -234,13 +252,16 @@ def optimal_pairs(
     is the smallest left id among the records connected to it, and ``group_total`` their score.
     """
     one_set = right.withColumn("origin", F.lit(0))
-    small, large = split_by_size(with_components(_shared_blocks(left, one_set, columns, min_score)))
+    members = with_components(_shared_blocks(left, one_set, columns, min_score))
+    simple, members = _split_simple(members)
+    group = "left_id AS group_id", "bigint(matching_columns) AS group_total"
+    settled = _best_partners(simple).selectExpr("* EXCEPT (right_origin)", *group)
+    small, large = split_by_size(members)
     pairs = solve_each(
         small,
         ["is_left", "id", "score", "pass_mask", "anchor"],
         kernels.pair_optimally,
         "left_id long, right_id long, matching_columns int, group_id long, group_total long",
     )
-    return (
-        pairs if large is None else pairs.unionByName(_optimal_pairs_of_large(large, len(columns)))
-    )
+    of_large = [] if large is None else [_optimal_pairs_of_large(large, len(columns))]
+    return union_all([settled, pairs, *of_large])

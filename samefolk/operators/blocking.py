@@ -139,7 +139,7 @@ def index_records(
 def group_blocks(index: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per block, with its members in ``records``, ordered by id.
 
-    This form is for export and inspection: a row holds a whole block. No job reads it.
+    This form is for export and inspection: a row holds a whole block.
     """
     # Collecting sorts the rows, which is fastest with the most varied key first.
     blocks = index.groupBy("block_key", "pass_id", *scope).agg(
@@ -173,7 +173,7 @@ def explode_members(blocks: DataFrame) -> DataFrame:
 
 
 def anchor_blocks(
-    keyed: DataFrame, scope: Sequence[str] = (), keep: Sequence[str] = ()
+    keyed: DataFrame, scope: Sequence[str] = (), keep: Sequence[str] = (), with_size: bool = False
 ) -> DataFrame:
     """The members of blocks of two or more, each with the block's smallest id as ``anchor``.
 
@@ -185,7 +185,8 @@ def anchor_blocks(
         block_size=F.count("*"),
         anchor=F.min("id"),
     )
-    return drop_singleton_blocks(members).selectExpr("id", "pass_id", "anchor", *keep)
+    size = ["block_size"] if with_size else []
+    return drop_singleton_blocks(members).selectExpr("id", "pass_id", "anchor", *keep, *size)
 
 
 def anchor_edges(members: DataFrame) -> DataFrame:

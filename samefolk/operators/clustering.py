@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from samefolk.functions.metrics import ratio
@@ -67,11 +67,15 @@ def centre_clusters(
 ) -> DataFrame:
     """Give each ``id`` a ``centre_id`` that it matches directly, so chains can't join strangers.
 
-    In id order, a record is a centre unless it matches an earlier centre.
+    In id order, a record is a centre unless it matches an earlier centre. So a component's first
+    record is one, and takes all that it matches; that settles most records without a search.
     """
     members = anchor_blocks(key_records(records, columns, min_score), scope)
-    small, large = split_by_size(with_components(members))
-    centres = _centres_of_small(small)
+    near_first = F.min("anchor").over(Window.partitionBy("id")) == F.col("component")
+    members = materialize(with_components(members).withColumn("is_settled", near_first))
+    settled = members.where("is_settled").selectExpr("id", "component AS centre_id").distinct()
+    small, large = split_by_size(members.where("NOT is_settled"))
+    centres = settled.unionByName(_centres_of_small(small))
     if large is not None:
         centres = centres.unionByName(_centres_of_large(large))
     return records.join(centres, "id", "left").selectExpr(
@@ -85,21 +89,15 @@ def chain_distances(
     """For each record connected to one marked ``is_source``: the fewest ``hops``, and from where.
 
     ``source_id`` is the smallest source at that distance. The search is breadth first, through
-    blocks instead of pairs.
+    blocks instead of pairs. Its first step, which ends most searches, is taken by all together.
     """
     members = anchor_blocks(key_records(records, columns, min_score), scope, keep=["is_source"])
     members = with_components(members).withColumn("source_id", F.expr("if(is_source, id, NULL)"))
     found = [records.where("is_source").selectExpr("id", "0 AS hops", "id AS source_id")]
     walk = ["coalesce(source_id, 0)", "source_id IS NOT NULL", "id", *_BLOCK]
-    for hops in count():
-        # Members with a source are the frontier, at this many hops. The others are unreached.
-        small, large = split_by_size(members)
-        rest = solve_each(
-            small, walk, kernels.walk_from_frontier, "id long, hops int, source_id long"
-        )
-        found.append(rest.withColumn("hops", F.expr(f"hops + {hops}")))
-        if large is None:
-            return union_all(found)
+    large = members
+    for hops in count(1):
+        # Members with a source are the frontier. The others are unreached.
         entered = (
             large.dropna(subset="source_id")
             .groupBy(*_BLOCK)
@@ -108,23 +106,35 @@ def chain_distances(
         unreached = large.where("source_id IS NULL").drop("source_id")
         arrivals = lookup_join(unreached, entered, _BLOCK).groupBy("id", "component")
         reached = materialize(arrivals.agg(F.min("source_id").alias("source_id")))
-        found.append(reached.selectExpr("id", f"{hops + 1} AS hops", "source_id"))
-        reachable = lookup_join(unreached, reached.select("component").distinct(), ["component"])
-        members = materialize(reachable.join(reached.drop("component"), "id", "left"))
+        found.append(reached.selectExpr("id", f"{hops} AS hops", "source_id"))
+        members = materialize(unreached.join(reached.drop("component"), "id", "left"))
+        is_open = F.expr("count(source_id) BETWEEN 1 AND count(*) - 1 AS is_open")
+        unfinished = members.groupBy("component").agg(is_open).where("is_open")
+        small, large = split_by_size(lookup_join(members, unfinished, ["component"], "left_semi"))
+        rest = solve_each(
+            small, walk, kernels.walk_from_frontier, "id long, hops int, source_id long"
+        )
+        found.append(rest.withColumn("hops", F.expr(f"hops + {hops}")))
+        if large is None:
+            return union_all(found)
 
 
 def master_records(
-    clustered: DataFrame, attributes: Sequence[str], scope: Sequence[str] = ()
+    clustered: DataFrame,
+    attributes: Sequence[str],
+    scope: Sequence[str] = (),
+    recency: str | None = "updated_at",
 ) -> DataFrame:
     """One row per cluster, with ``n_records`` and each attribute's most common filled value.
 
-    Ties go to the value with the latest ``updated_at``, then to the smallest.
+    Ties go to the value with the latest time in ``recency``, if any, then to the smallest.
     """
     cluster = ["cluster_id", *scope]
+    timed = clustered.withColumn("_time", F.unix_micros(recency) if recency else F.lit(0))
     votes = (
-        attribute_values(clustered, [*cluster, "updated_at"], attributes)
+        attribute_values(timed, [*cluster, "_time"], attributes)
         .groupBy(*cluster, "attribute_name", "value")
-        .agg(F.count("*").alias("votes"), F.expr("unix_micros(max(updated_at)) AS latest"))
+        .agg(F.count("*").alias("votes"), F.max("_time").alias("latest"))
     )
     merit = F.expr("if(value != '', struct(-votes, latest IS NULL, -latest, value), NULL)")
     name = F.col("attribute_name")

@@ -107,6 +107,38 @@ def walk_from_frontier(members: list[tuple]) -> Iterator[tuple]:
                     yield queue[-1]
 
 
+def find_bridges(edges: list[tuple]) -> Iterator[tuple]:
+    """From a component's ``(left_id, right_id, a, b, a_size, b_size)`` edges, give its bridges.
+
+    Each comes with the smallest node, and the summed sizes on the side of ``a`` and of ``b``. This
+    is Tarjan's search: a tree edge is a bridge if nothing below it leads back above it.
+    """
+    exits, size = defaultdict(list), {}
+    for number, (_, _, a, b, size[a], size[b]) in enumerate(edges):
+        exits[a].append((b, number))
+        exits[b].append((a, number))
+    root, total = min(size), sum(size.values())
+    entered, earliest, path = {root: 0}, {root: 0}, [(root, None)]
+    while len(path) > 1 or exits[root]:
+        node, came_by = path[-1]
+        if exits[node]:
+            other, number = exits[node].pop()
+            if other not in entered:
+                entered[other] = earliest[other] = len(entered)
+                path.append((other, number))
+            elif number != came_by:
+                earliest[node] = min(earliest[node], entered[other])
+            continue
+        path.pop()
+        parent = path[-1][0]
+        earliest[parent] = min(earliest[parent], earliest[node])
+        size[parent] += size[node]
+        if earliest[node] > entered[parent]:
+            left_id, right_id, a, *_ = edges[came_by]
+            on_left = size[node] if node == a else total - size[node]
+            yield left_id, right_id, root, on_left, total - on_left
+
+
 def pair_best_first(members: list[tuple]) -> Iterator[tuple]:
     """From sorted ``(origin, -score, is_left, id, *block)`` rows, pair greedily per origin."""
     taken, waiting = set(), defaultdict(deque)

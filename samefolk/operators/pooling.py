@@ -13,7 +13,7 @@ from samefolk.operators.clustering import transitive_clusters
 from samefolk.operators.components import connected_components, relabel
 from samefolk.runtime.frames import for_each, quoted
 from samefolk.runtime.scratch import materialize
-from samefolk.runtime.skew import first_rows, lookup_join, shuffle_join
+from samefolk.runtime.skew import first_rows, lookup_join, shuffle_join, with_group_figures
 
 # A group with more combinations of values than this is matched value by value instead.
 MAX_COMBINATIONS = 1_000
@@ -79,18 +79,24 @@ def _pool_edges(pools: DataFrame, n_columns: int, min_shared: int) -> DataFrame:
 
 
 def merge_closure(records: DataFrame, columns: Sequence[str], min_shared: int) -> DataFrame:
-    """Add ``cluster_id``: the smallest id of the group that a record ends up in."""
+    """Add ``cluster_id``: the smallest id of the group that a record ends up in.
+
+    The loop works on the groups' pools of values, and only on values that several groups hold, as
+    no other can cause a match. Records are relabelled once, at the end.
+    """
     grouped = materialize(transitive_clusters(records, columns, min_shared))
     grown = grouped.where("id != cluster_id").selectExpr("cluster_id AS id")
     each_value = F.posexplode(F.array(*map(quoted, columns))).alias(*_VALUE)
+    held = grouped.select(F.expr("cluster_id AS id"), each_value).dropna()
+    held = with_group_figures(held, _VALUE, first=F.min("id"), last=F.max("id"))
+    values = shared = materialize(held.where("first < last").select("id", *_VALUE).distinct())
+    merged = None
     while True:
         # Any new link involves a group that has just grown, so only the values of those matter.
-        values = grouped.select(F.expr("cluster_id AS id"), each_value).dropna()
         fresh = lookup_join(values, grown.distinct(), ["id"], "left_semi").select(*_VALUE)
-        pools = lookup_join(values, materialize(fresh.distinct()), _VALUE, "left_semi").distinct()
+        pools = lookup_join(values, fresh.distinct(), _VALUE, "left_semi").distinct()
         edges = materialize(_pool_edges(materialize(pools), len(columns), min_shared))
         if edges.isEmpty():
-            return grouped
-        merges = connected_components(edges)
-        grouped = materialize(relabel(grouped, "cluster_id", merges))
-        grown = merges.selectExpr("component AS id")
+            return grouped if merged is None else relabel(grouped, "cluster_id", merged)
+        merged = connected_components(edges if merged is None else edges.union(merged))
+        values, grown = relabel(shared, "id", merged), relabel(edges.select("id"), "id", merged)

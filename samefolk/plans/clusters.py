@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samefolk.operators import assignment, clustering
+from samefolk.operators import assignment, bridges, clustering
 from samefolk.operators.maintenance import apply_changes, latest_changes
 from samefolk.operators.pooling import merge_closure
 from samefolk.runtime.frames import union_all
-from samefolk.runtime.scratch import materialize, side_by_side
-from samefolk.runtime.skew import lookup_join, with_group_figures
+from samefolk.runtime.scratch import materialize, scratch_scope, side_by_side
+from samefolk.runtime.skew import lookup_join
 from samefolk.sources.store import Store
 from samefolk.sources.tables import (
     ATTRIBUTES,
@@ -31,19 +31,15 @@ def entity_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_columns: int = 3
 ) -> DataFrame:
     """Give every record an entity id across parties by following matches; saves ``clusters``."""
-    clustered = clustering.transitive_clusters(
-        party_records(spark, data_dir), CORE_ATTRIBUTES, min_columns, LINKAGE
-    )
-    sized = with_group_figures(
-        clustered.select("id", "origin", "cluster_id"),
-        ["cluster_id"],
-        cluster_size=F.count("*"),
-        origins=F.collect_set("origin"),
-    )
-    clusters = sized.selectExpr(
-        "id AS record_id", "cluster_id", "cluster_size", "bigint(size(origins)) AS n_parties"
-    )
-    return Store(spark, output_dir).save("clusters", clusters)
+    records = party_records(spark, data_dir)
+    with scratch_scope(spark):
+        clustered = clustering.transitive_clusters(records, CORE_ATTRIBUTES, min_columns, LINKAGE)
+        clustered = materialize(clustered.selectExpr("id AS record_id", "origin", "cluster_id"))
+        sizes = clustered.groupBy("cluster_id").agg(
+            F.count("*").alias("cluster_size"), F.count_distinct("origin").alias("n_parties")
+        )
+        clusters = lookup_join(clustered, sizes, ["cluster_id"]).select("record_id", *sizes.columns)
+        return Store(spark, output_dir).save("clusters", clusters)
 
 
 def golden_records(
@@ -51,14 +47,20 @@ def golden_records(
 ) -> DataFrame:
     """Merge each entity's records by majority; saves ``masters`` and ``record_masters``."""
     records = party_records(spark, data_dir)
-    clustered = clustering.transitive_clusters(records, CORE_ATTRIBUTES, min_columns, LINKAGE)
-    tables = Store(spark, output_dir).save_all(
-        masters=clustering.master_records(clustered, ATTRIBUTES, LINKAGE),
-        record_masters=clustered.selectExpr("id AS record_id", "cluster_id"),
-    )
+    with scratch_scope(spark):
+        clustered = clustering.transitive_clusters(records, CORE_ATTRIBUTES, min_columns, LINKAGE)
+        tables = Store(spark, output_dir).save_all(
+            masters=clustering.master_records(clustered, ATTRIBUTES, LINKAGE),
+            record_masters=clustered.selectExpr("id AS record_id", "cluster_id"),
+        )
     return tables["masters"]
 
 
+def cluster_weak_links(spark: SparkSession, data_dir: str, min_columns: int = 3) -> DataFrame:
+    """Find the single matches that alone hold a cluster together, where strangers may be merged."""
+    return bridges.weak_links(party_records(spark, data_dir), CORE_ATTRIBUTES, min_columns, LINKAGE)
+
+
 def cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well transitive clusters recover the true entities at 3, 4 and 5 columns."""
     records = study_records(spark, data_dir)

@@ -97,3 +97,20 @@ def grams(values, size: int) -> set[str]:
 def area_under_roc(scored: list[tuple[float, bool]]) -> float:
     true, false = ([s for s, label in scored if label is wanted] for wanted in (True, False))
     return sum((t > f) + (t == f) / 2 for t in true for f in false) / (len(true) * len(false))
+
+
+def weak_links(records: list[dict]) -> list[tuple]:
+    """Remove each match in turn, and see whether its records come apart."""
+    ordered = sorted(records, key=lambda record: record["record_id"])
+    matches = {
+        (a["record_id"], b["record_id"]): n
+        for a, b in combinations(ordered, 2)
+        if a["linkage_id"] == b["linkage_id"] and (n := score(a, b)) >= 3
+    }
+    found = []
+    for (a, b), n in matches.items():
+        part = components([*(matches.keys() - {(a, b)}), (a, a), (b, b)])
+        if part[a] != part[b]:
+            sizes = Counter(part.values())
+            found.append((a, b, n, min(part[a], part[b]), sizes[part[a]], sizes[part[b]]))
+    return found

@@ -42,6 +42,17 @@ def test_centre_clusters(spark, awkward_dir, route):
     assert bag(clusters.centre_clusters(spark, awkward_dir)) == bag(expected)
 
 
+def test_weak_links(spark, awkward_dir, tmp_path, route):
+    rows = [tuple(row.values()) for row in read_rows(awkward_dir, "party_records")]
+    line = chain([*range(9006, 9000, -1), *range(9007, 9015)])
+    ring = ["KLMNO", "KLMno", "klMno", "klMNO", "klMNO", "klMNO", "KLxyO"]
+    rows += line + [(9100 + i, 1, 1, *values) for i, values in enumerate(ring)]
+    data_dir = write_tables(tmp_path, party_records=rows)
+    expected = brute_force.weak_links(read_rows(data_dir, "party_records"))
+    assert (9100, 9106, 3, 9100, 6, 1) in expected
+    assert bag(clusters.cluster_weak_links(spark, data_dir)) == bag(expected)
+
+
 def test_chain_distances_in_large_components(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(components, "COMPONENT_ROWS", 12)
     expected = sql_bag(awkward_dir, clusters_sql.LINK_CHAIN_DISTANCE)
