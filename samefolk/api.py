@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,10 +137,12 @@ class Resolution:
     assignments: DataFrame
     buckets: DataFrame
     metrics: DataFrame
+    records: DataFrame | None = None
 
     def save(self, store: Store) -> Resolution:
-        """Save all three tables in one commit, and read them back."""
-        return Resolution(**store.save_all(**vars(self)))
+        """Save all tables in one commit, and read them back."""
+        tables = {name: rows for name, rows in vars(self).items() if rows is not None}
+        return Resolution(**store.save_all(**tables))
 
 
 def resolve_records(
@@ -151,7 +153,7 @@ def resolve_records(
     left_origin: int = 1,
 ) -> Resolution:
     """Scored matching of records that have an ``origin``, an ``id`` and an ``entity_ref`` label."""
-    assigned = materialize(buckets.assign(left, right, columns, config))
+    assigned = materialize(buckets.assign(left, right, columns, config, with_ties=True))
     return Resolution(
         assigned,
         buckets.build_buckets(assigned, left_origin, len(columns)),
@@ -181,10 +183,17 @@ def label_datasets(
 
 
 def resolve_entities(
-    left: DataFrame, rights: Sequence[DataFrame], config: MatchingConfig = BALANCED
+    left: DataFrame,
+    rights: Sequence[DataFrame],
+    config: MatchingConfig = BALANCED,
+    generate_ids: bool = False,
 ) -> Resolution:
-    """Match one dataset against others and group them into buckets; see ``label_datasets``."""
-    return resolve_records(*label_datasets(left, rights), config)
+    """Match one dataset against others and group them into buckets; see ``label_datasets``.
+
+    The result's ``records`` tell which id each row has.
+    """
+    left, right, columns = label_datasets(left, rights, generate_ids)
+    return replace(resolve_records(left, right, columns, config), records=left.union(right))
 
 
 def resolve_files(
@@ -199,15 +208,15 @@ def resolve_files(
     Every line counts as a record of its own. The saved table ``records`` tells which id it got.
     """
     left, *rights = (read_headerless_csv(spark, path) for path in (left_path, *right_paths))
-    left, right, columns = label_datasets(left, rights, generate_ids=True)
-    store = Store(spark, output_dir)
-    with store.transaction():
-        store.replace("records", left.union(right))
-        return resolve_records(left, right, columns, config).save(store)
+    with scratch_scope(spark):
+        return resolve_entities(left, rights, config, True).save(Store(spark, output_dir))
 
 
 def compare_presets(
-    left: DataFrame, rights: Sequence[DataFrame], presets: Mapping[str, MatchingConfig] = PRESETS
+    left: DataFrame,
+    rights: Sequence[DataFrame],
+    presets: Mapping[str, MatchingConfig] = PRESETS,
+    generate_ids: bool = False,
 ) -> DataFrame:
     """The quality of ``resolve_entities`` under each preset, from a single matching."""
-    return evaluation.compare_presets(*label_datasets(left, rights), presets)
+    return evaluation.compare_presets(*label_datasets(left, rights, generate_ids), presets)

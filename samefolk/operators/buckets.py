@@ -49,12 +49,17 @@ def assign_all(
 
 
 def assign(
-    left: DataFrame, right: DataFrame, columns: Sequence[str], config: MatchingConfig
+    left: DataFrame,
+    right: DataFrame,
+    columns: Sequence[str],
+    config: MatchingConfig,
+    with_ties: bool = False,
 ) -> DataFrame:
-    """The assignments under all settings of ``config``."""
+    """The assignments under all settings of ``config``; ``with_ties`` keeps any ``n_tied``."""
     strategy = assign_best if config.strategy == "max_similarity" else assign_all
     left, right = encode_sides(left, right, columns, config)
-    return strategy(left, right, columns, config.min_score(len(columns))).select(*ASSIGNMENT)
+    assigned = strategy(left, right, columns, config.min_score(len(columns)))
+    return assigned if with_ties else assigned.select(*ASSIGNMENT)
 
 
 def build_buckets(
@@ -81,20 +86,22 @@ def build_buckets(
     )
 
 
+def summarize_buckets(assigned: DataFrame, n_columns: int) -> DataFrame:
+    """``bucket_size`` and ``avg_similarity`` of every bucket. Its members stay in ``assigned``."""
+    return assigned.groupBy(F.col("left_id").alias("bucket_id")).agg(
+        F.expr("count(*) + 1 AS bucket_size"),
+        F.expr(f"avg(matching_columns) / {n_columns} AS avg_similarity"),
+    )
+
+
 def bucket_sizes(
     left: DataFrame, right: DataFrame, columns: Sequence[str], config: MatchingConfig
 ) -> DataFrame:
     """``bucket_size`` and ``avg_similarity`` of every bucket, without listing pairs or members."""
-    if config.strategy == "threshold":
-        left, right = encode_sides(left, right, columns, config)
-        totals = partner_summary(left, right, columns, config.min_score(len(columns)))
-    else:
-        totals = (
-            assign(left, right, columns, config)
-            .groupBy(F.col("left_id").alias("id"))
-            .agg(F.count("*").alias("n_partners"), F.sum("matching_columns").alias("total_score"))
-        )
-    return totals.selectExpr(
+    if config.strategy != "threshold":
+        return summarize_buckets(assign(left, right, columns, config), len(columns))
+    left, right = encode_sides(left, right, columns, config)
+    return partner_summary(left, right, columns, config.min_score(len(columns))).selectExpr(
         "id AS bucket_id",
         "n_partners + 1 AS bucket_size",
         f"total_score / n_partners / {len(columns)} AS avg_similarity",

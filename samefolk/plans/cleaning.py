@@ -38,14 +38,9 @@ def entity_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove formatting differences, placeholders, nicknames and street abbreviations."""
     columns = (*CORE_ATTRIBUTES, "phone", "email")
+    records = party_records(spark, data_dir).select("id", *columns)
     spellings = read_table(spark, data_dir, "spellings")
-    records = cleaning.normalize(party_records(spark, data_dir).select("id", *columns), columns)
-    records = cleaning.standardize_values(
-        records, "given_name", spellings.where("kind = 'given_name'")
-    )
-    return as_table(
-        cleaning.standardize_words(records, "street", spellings.where("kind = 'street'"))
-    )
+    return as_table(cleaning.clean_records(records, columns, spellings))
 
 
 def profile_match_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ def _folded(column: str) -> str:
     return f"if({text} IN ('', 'unknown', 'n a'), NULL, {text}) AS {column}"
 
 
-NORMALIZE_RECORDS = rf"""
+def normalized(table: str) -> str:
+    return rf"""
 WITH folded AS (
     SELECT record_id, {", ".join(map(_folded, ("given_name", "family_name", "street", "town")))},
            CASE WHEN regexp_full_match(birth_date, '\d{{4}}-\d\d-\d\d') THEN try_strptime(birth_date, '%Y-%m-%d')
@@ -32,7 +33,7 @@ WITH folded AS (
            END::DATE AS born,
            nullif(regexp_replace(phone, '[^0-9]', '', 'g'), '') AS phone,
            if(len(string_split(email, '@')) = 2, trim(lower(email), ' '), NULL) AS email
-    FROM party_records),
+    FROM {table}),
 streets AS (
     SELECT record_id, string_agg(coalesce(standard, word), ' ' ORDER BY place) AS standard_street
     FROM (SELECT record_id, unnest(string_split(street, ' ')) AS word,
@@ -42,6 +43,9 @@ SELECT record_id, coalesce(standard, given_name) AS given_name, family_name,
        if(born > DATE '1900-01-01', born, NULL) AS birth_date, standard_street AS street, town, phone, email
 FROM folded LEFT JOIN streets USING (record_id) LEFT JOIN spellings ON kind = 'given_name' AND spelling = given_name"""
 
+
+NORMALIZE_RECORDS = normalized("party_records")
+
 PROFILE_MATCH_COLUMNS = f"""
 SELECT linkage_id, party_id, attribute_name, sum(n)::BIGINT AS n_records,
        sum(if(value IS NULL, n, 0))::BIGINT AS n_null, count(value) AS n_distinct,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +12,11 @@ from samefolk import api
 from samefolk.config import BALANCED, PRESETS, MatchingConfig
 from samefolk.operators import evaluation, tuning
 from samefolk.operators.blocking import DEFAULT_WIDTH
-from samefolk.operators.buckets import assign, encode_sides
+from samefolk.operators.buckets import assign, encode_sides, summarize_buckets
 from samefolk.operators.pairs import score_pairs
 from samefolk.operators.prepare import sample_records
 from samefolk.runtime.frames import add_up, settings_table
+from samefolk.runtime.scratch import scratch_scope
 from samefolk.sources.store import Store
 from samefolk.sources.tables import CORE_ATTRIBUTES, LEFT_DATASET, study_sides
 
@@ -30,15 +32,16 @@ def two_dataset_experiment(
 ) -> DataFrame:
     """Match all of the first dataset against one other, and measure the result.
 
-    Saves ``assignments``, ``buckets``, ``metrics`` and the ``run_time`` in seconds.
+    Saves ``assignments``, ``buckets``, ``metrics`` and the ``run_time`` in seconds. A bucket's
+    members are in ``assignments`` only, so no bucket has to fit in a row.
     """
     started = time.monotonic()
     store = Store(spark, output_dir)
     left, right = study_sides(spark, data_dir, right_dataset)
-    with store.transaction():
-        resolution = (
-            api.resolve_records(left, right, CORE_ATTRIBUTES, config, LEFT_DATASET).save(store)
-        )
+    with scratch_scope(spark), store.transaction():
+        resolution = api.resolve_records(left, right, CORE_ATTRIBUTES, config, LEFT_DATASET)
+        flat = summarize_buckets(resolution.assignments, len(CORE_ATTRIBUTES))
+        resolution = replace(resolution, buckets=flat).save(store)
         seconds = time.monotonic() - started
         store.replace("run_time", settings_table(spark, [[seconds]], "seconds double"))
     log.info("the experiment took %.1f seconds", seconds)

@@ -13,11 +13,12 @@ from samefolk.functions.compare import agreement_text
 from samefolk.operators import buckets, pairs
 from samefolk.operators.partners import top_partners
 from samefolk.operators.patterns import agreement_patterns
+from samefolk.operators.prepare import assign_ids
 from samefolk.runtime.frames import union_all
-from samefolk.runtime.scratch import materialize
-from samefolk.runtime.skew import with_group_figures
+from samefolk.runtime.scratch import materialize, scratch_scope
+from samefolk.runtime.skew import lookup_join, with_group_figures
 from samefolk.sources.store import Store
-from samefolk.sources.tables import CORE_ATTRIBUTES, LEFT_DATASET, study_sides
+from samefolk.sources.tables import CORE_ATTRIBUTES, LEFT_DATASET, study_records, study_sides
 
 N_COLUMNS = len(CORE_ATTRIBUTES)
 
@@ -33,8 +34,42 @@ def resolve_entities(
     Saves ``assignments``, ``buckets`` and ``metrics``.
     """
     left, right = study_sides(spark, data_dir)
-    resolution = api.resolve_records(left, right, CORE_ATTRIBUTES, config, LEFT_DATASET)
-    return resolution.save(Store(spark, output_dir)).buckets.drop("members")
+    with scratch_scope(spark):
+        resolution = api.resolve_records(left, right, CORE_ATTRIBUTES, config, LEFT_DATASET)
+        return resolution.save(Store(spark, output_dir)).buckets.drop("members")
+
+
+def resolve_without_ids(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = 0.6,
+    min_columns: int = 3,
+) -> DataFrame:
+    """Match datasets whose only identifier repeats or is missing, and give every row an id.
+
+    Each row comes with its bucket, if it is assigned to one. ``bucket_ref`` is that bucket's own
+    identifier, unless other buckets scored as well. Saves ``records``, ``assignments``, ``buckets``
+    and ``metrics``. For your own tables, use ``samefolk.resolve_entities`` with ``generate_ids``.
+    """
+    config = MatchingConfig(threshold, min_columns)
+    with scratch_scope(spark):
+        records = assign_ids(study_records(spark, data_dir).drop("id"))
+        sides = (records.where(f"origin {test} {LEFT_DATASET}") for test in ("=", "!="))
+        resolution = api.resolve_records(*sides, CORE_ATTRIBUTES, config, LEFT_DATASET)
+        resolution = replace(resolution, records=records).save(Store(spark, output_dir))
+    refs = resolution.records.selectExpr("id AS left_id", "entity_ref AS left_ref")
+    assigned = lookup_join(resolution.assignments, refs, ["left_id"])
+    return resolution.records.join(assigned, F.expr("id = right_id"), "left").selectExpr(
+        "id AS row_id",
+        "origin AS dataset",
+        "entity_ref",
+        *CORE_ATTRIBUTES,
+        "left_id AS bucket_id",
+        "if(n_tied = 1, left_ref, NULL) AS bucket_ref",
+        "matching_columns",
+        "coalesce(n_tied, 0) AS n_tied",
+    )
 
 
 def threshold_buckets(

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samefolk.operators.cleaning import standardize_elements
 from samefolk.runtime.folders import new_folder
+from samefolk.runtime.frames import settings_table
 from samefolk.sources import files, uploads
 from samefolk.sources.column_types import fitting_types, type_name
 from samefolk.sources.store import Store
@@ -41,9 +43,7 @@ def read_mixed_format_uploads(
     lines = upload_lines(spark, data_dir)
     columns = (*CORE_ATTRIBUTES, "postcode")
     records, malformed = uploads.read_lines(lines, columns)
-    refused = (
-        lines.select(*FILE).distinct().where(~uploads.file_format().isin(*uploads.LINE_FORMATS))
-    )
+    refused = uploads.refused_files(lines)
     Store(spark, output_dir).save_all(refused_files=refused, malformed_lines=malformed)
     return records.select(*LINE, uploads.file_format().alias("file_format"), *columns)
 
@@ -52,7 +52,7 @@ def standardize_upload_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring CSV uploads with their own column names, orders and extras into one schema."""
     split = uploads.split_csv(uploads.of_format(upload_lines(spark, data_dir), "csv"))
     standards = read_table(spark, data_dir, "spellings").where("kind = 'header'")
-    headers = uploads.rename_headers(uploads.headers(split), standards)
+    headers = standardize_elements(uploads.headers(split), "names", standards, FILE)
     return uploads.read_by_header(split, headers, ATTRIBUTES)
 
 
@@ -85,9 +85,14 @@ def infer_upload_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_headerless_datasets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each labelled dataset as headerless CSV in a new folder, and load it by position."""
-    folder = output_dir or new_folder(spark, "datasets")
+    """Store each labelled dataset as headerless CSV in a new folder, and load it by position.
+
+    The folder lies in ``output_dir``, and the table ``datasets`` there names the latest one.
+    """
+    store = Store(spark, output_dir)
+    folder = new_folder(spark, "datasets", store.root)
     files.write_headerless_datasets(
         study_records(spark, data_dir).select("origin", "entity_ref", *CORE_ATTRIBUTES), folder
     )
+    store.replace("datasets", settings_table(spark, [[folder]], "folder string"))
     return files.read_headerless_folders(spark, folder)

@@ -30,14 +30,13 @@ files AS (
     LEFT JOIN headers USING ({FILE}) LEFT JOIN linkages USING (linkage_id))"""
 
 
-def _named_fields(columns) -> str:
+def named_fields(columns) -> str:
     return ", ".join(f"nullif(fields[list_position(names, '{c}')], '') AS {c}" for c in columns)
 
 
 VALIDATE_UPLOADS = f"WITH {CHECKED_FILES} FROM files"
 
-READ_MIXED_FORMAT_UPLOADS = rf"""
-WITH {SPLIT_LINES},
+NAMED_LINES = rf"""{SPLIT_LINES},
 delimited AS (
     SELECT * REPLACE (if(file_format = 'txt', string_split(line, chr(9)), fields) AS fields)
     FROM split WHERE file_format IN ('csv', 'txt')),
@@ -49,8 +48,11 @@ named AS (
     LEFT JOIN (SELECT {FILE}, [lower(f) FOR f IN fields] AS names FROM delimited WHERE line_no = 0) USING ({FILE})
     WHERE line_no > 0 AND fields IS NOT NULL
     UNION ALL
-    SELECT {FILE}, line_no, file_format, line ->> '$.*', [lower(k) FOR k IN json_keys(line)] FROM objects)
-SELECT {FILE}, line_no, file_format, {_named_fields(ATTRIBUTES[:6])} FROM named"""
+    SELECT {FILE}, line_no, file_format, line ->> '$.*', [lower(k) FOR k IN json_keys(line)] FROM objects)"""
+
+READ_MIXED_FORMAT_UPLOADS = f"""
+WITH {NAMED_LINES}
+SELECT {FILE}, line_no, file_format, {named_fields(ATTRIBUTES[:6])} FROM named"""
 
 STANDARDIZE_UPLOAD_SCHEMAS = f"""
 WITH {SPLIT_LINES},
@@ -58,7 +60,7 @@ renamed AS (
     SELECT {FILE}, list(coalesce(standard, name) ORDER BY place) AS names
     FROM (SELECT {FILE}, unnest(names) AS name, generate_subscripts(names, 1) AS place FROM headers)
     LEFT JOIN spellings ON kind = 'header' AND spelling = name GROUP BY ALL)
-SELECT {FILE}, line_no, {_named_fields(ATTRIBUTES)}
+SELECT {FILE}, line_no, {named_fields(ATTRIBUTES)}
 FROM split LEFT JOIN renamed USING ({FILE})
 WHERE file_format = 'csv' AND line_no > 0 AND fields IS NOT NULL"""
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable
 from contextlib import closing
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on this one machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,13 +27,20 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="samefolk-"))
-    return spark.sparkContext.getCheckpointDir()
+    return f"file:{_local_folder()}"
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+@cache
+def _local_folder() -> str:
+    """A new folder for this process, which removes it when it ends."""
+    folder = tempfile.mkdtemp(prefix="samefolk-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
+def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """An unused path under ``parent``, or else under the shared folder."""
+    return f"{parent or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def _locate(spark: SparkSession, path: str):

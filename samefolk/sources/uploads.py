@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefolk.functions.lines import csv_fields, is_blank, json_members, without_byte_order_mark
+from samefolk.operators.cleaning import standardize_elements
 from samefolk.runtime.frames import once
 from samefolk.runtime.skew import lookup_join
 
@@ -105,25 +106,29 @@ def read_by_header(split: DataFrame, file_headers: DataFrame, columns: Sequence[
     )
 
 
-def rename_headers(file_headers: DataFrame, standards: DataFrame) -> DataFrame:
-    """Replace each header name that is a ``spelling`` in ``standards`` by its ``standard``."""
-    names = file_headers.select(*FILE, F.posexplode("names").alias("place", "spelling"))
-    renamed = names.join(standards, "spelling", "left").selectExpr(
-        *FILE, "struct(place, coalesce(standard, spelling) AS name) AS entry"
-    )
-    return renamed.groupBy(*FILE).agg(F.expr("sort_array(collect_list(entry)).name AS names"))
+def refused_files(lines: DataFrame) -> DataFrame:
+    """The files that ``read_lines`` leaves out for their type."""
+    return lines.select(*FILE).distinct().where(~file_format().isin(*LINE_FORMATS))
+
 
+def read_lines(
+    lines: DataFrame, columns: Sequence[str], standards: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Read CSV, tab-separated and JSON Lines files into records, and give the malformed lines.
 
-def read_lines(lines: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Read CSV, tab-separated and JSON Lines files into records, and give the malformed lines."""
+    A field name that is a ``spelling`` in ``standards`` counts as its ``standard``.
+    """
     delimited = split_csv(of_format(lines, "csv")).unionByName(split_tabs(of_format(lines, "txt")))
-    objects = split_json(of_format(lines, "json"))
+    file_headers, objects = headers(delimited), split_json(of_format(lines, "json"))
+    if standards is not None:
+        file_headers = standardize_elements(file_headers, "names", standards, FILE)
+        objects = standardize_elements(objects, "names", standards, LINE)
     from_objects = (
         well_formed(objects)
         .select("*", positions_of(F.lit(list(columns))))
         .select(*LINE, *picked_fields(columns))
     )
-    records = read_by_header(delimited, headers(delimited), columns).unionByName(from_objects)
+    records = read_by_header(delimited, file_headers, columns).unionByName(from_objects)
     return records, malformed(delimited.where("line_no > 0")).unionByName(malformed(objects))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from samefolk.operators import blocking, buckets, cooccurrence, pairs, patterns
-from samefolk.plans import experiments, index_reports, requests, resolution
+from samefolk.plans import cleaning, experiments, index_reports, requests, resolution
 from samefolk.runtime import skew
 from samefolk.sources.tables import CORE_ATTRIBUTES, party_records
 from tests.support.tables import bag
@@ -63,6 +63,11 @@ def test_matching_needs_neither_products_nor_python(spark, awkward_dir, job):
     assert not any(word in plan for word in ("Cartesian", "NestedLoop", "Python", "Arrow"))
 
 
+def test_normalizing_takes_no_shuffle(spark, awkward_dir):
+    plan = plan_of(cleaning.normalize_records(spark, awkward_dir))
+    assert not any(word in plan for word in ("Aggregate", "Exchange", "Join"))
+
+
 def test_group_figures_of_a_hot_key_stay_spread_out(unmerged):
     sized = skew.with_group_figures(one_third_hot(unmerged), ["key"], n=F.count("*"))
     assert bag(
@@ -72,9 +77,9 @@ def test_group_figures_of_a_hot_key_stay_spread_out(unmerged):
     assert largest_share(sized.where("n > 0")) < 0.15
 
 
-def test_the_pairs_of_a_hot_key_are_tiled(unmerged, monkeypatch):
+def test_the_pairs_of_a_hot_key_are_tiled(spark, monkeypatch):
     monkeypatch.setattr(skew, "TILE_ROWS", 300)
-    rows = one_third_hot(unmerged, 9_000).where("key = -1")
+    rows = one_third_hot(spark, 9_000).where("key = -1")
     joined = skew.tiled_join(rows.toDF("left_id", "key"), rows.toDF("right_id", "key"), ["key"])
     assert bag(joined.groupBy("left_id").count().select("count")) == {(3_000,): 3_000}
     assert largest_share(joined) < 0.3
