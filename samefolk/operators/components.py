@@ -38,6 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node that got different roots in different tasks links those roots, and only such links go on
     to the next step. The end is the first one at the start, and later chosen by a fresh hash, so
     the graph shrinks geometrically whatever its diameter. A hub's edges are spread over many tasks.
+    Once the links that are left fit in one task, it finishes them.
     """
     contract = partial(kernels.contract_edges, max_edges=EDGES_IN_MEMORY)
     # Edges are sorted so that a task which runs again contracts the same ones together.
@@ -48,12 +49,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = materialize(contracted.agg(F.expr("sort_array(collect_set(root)) AS roots")))
         steps.append(roots.selectExpr("id", "roots[0] AS component"))
         links = roots.selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b")
-        if links.isEmpty():
+        if not (n_links := links.count()):
             break
         order = [F.expr(f"greatest(xxhash64(a, {step}), xxhash64(b, {step}))"), "a", "b"]
-        placed = links.repartitionByRange(*order).sortWithinPartitions(*order)
+        links = links.repartitionByRange(*order) if n_links > EDGES_IN_MEMORY else links.coalesce(1)
+        placed = links.sortWithinPartitions(*order)
 
-    return reduce(lambda later, earlier: relabel(earlier, "component", later), reversed(steps))
+    labels = reduce(lambda later, earlier: relabel(earlier, "component", later), reversed(steps))
+    return materialize(labels) if step else labels
 
 
 def label_components(records: DataFrame, edges: DataFrame, name: str = "cluster_id") -> DataFrame:

@@ -184,7 +184,7 @@ class IndexBuild:
                 records, malformed = self._parse(files, parties)
                 side_by_side(
                     self.store.spark,
-                    lambda: saved.write_records(self.store, records, replaced, member="line_no"),
+                    lambda: saved.write_records(self.store, records, replaced),
                     lambda: self.store.replace(MALFORMED, malformed, uploads.FILE[:2], replaced),
                 )
 

@@ -21,7 +21,6 @@ TILE_ROWS = 2_000
 # Bounds what is collected and broadcast. Any further key holds under 0.01% of the work.
 MAX_HOT_KEYS = 10_000
 MAX_TILES_PER_SIDE = 1_024
-N_SALTS = 64
 # Key sizes are estimated from this share of the rows, as a range partitioner does.
 PROBE_FRACTION = 0.01
 
@@ -40,7 +39,7 @@ def _probe(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     return rows.where(f"hash({quoted(member)}) < {bound}").selectExpr(f"{_digest(keys)} AS _digest")
 
 
-def _hot_key_test(rows: DataFrame, keys: Sequence[str], member: str) -> str | None:
+def hot_key_test(rows: DataFrame, keys: Sequence[str], member: str) -> str | None:
     """A SQL condition that holds for the rows of hot keys, or None if there are none."""
     sizes = _probe(rows, keys, member).groupBy("_digest").count()
     hot = sizes.where(f"count >= {HOT_GROUP_ROWS * PROBE_FRACTION}").orderBy(F.desc("count"))
@@ -48,12 +47,6 @@ def _hot_key_test(rows: DataFrame, keys: Sequence[str], member: str) -> str | No
     return f"{_digest(keys)} IN ({', '.join(digests)})" if digests else None
 
 
-def hot_key_salt(rows: DataFrame, keys: Sequence[str], member: str = "id") -> Column | None:
-    """A value that varies within the keys that are hot in ``rows`` only, or None without any."""
-    is_hot = _hot_key_test(rows, keys, member)
-    return is_hot and F.expr(f"if({is_hot}, pmod(xxhash64({quoted(member)}), {N_SALTS}), 0)")
-
-
 def _windowed(rows: DataFrame, keys: Sequence[str], figures: dict[str, Column]) -> DataFrame:
     # Sorting by a number first spares most comparisons of text.
     group = Window.partitionBy(F.expr(_digest(keys)), *keys)
@@ -70,7 +63,7 @@ def with_group_figures(
     and a window. The rows of a hot group are scattered over all tasks instead of gathered; their
     few totals come from a partial aggregation and are broadcast.
     """
-    is_hot = _hot_key_test(rows, keys, member)
+    is_hot = hot_key_test(rows, keys, member)
     if is_hot is None:
         return _windowed(rows, keys, figures)
     salted = rows.withColumn("_salt", F.expr(f"if({is_hot}, hash({quoted(member)}), 0)"))
@@ -170,7 +163,7 @@ def with_position(
     Rows need an ``id``. If any group is hot, they are cut into ranges of even size and numbered
     within each; a group that spans several ranges then adds the sizes of its earlier parts.
     """
-    if _hot_key_test(rows, keys, "id") is None:
+    if hot_key_test(rows, keys, "id") is None:
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return rows.withColumn(name, place.cast("long") - 1)
     ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())

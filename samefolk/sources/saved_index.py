@@ -132,13 +132,20 @@ class SavedIndex:
         else:
             staying = self.store.read(saved.INDEX, only).join(moves, list(_MEMBER), "left_anti")
             members = staying.select(*_MEMBER).union(moves.where("is_added").select(*_MEMBER))
-            saved.write_index(self.store, blocking.size_blocks(members, LINKAGE), counts, only)
+            saved.write_index(self.store, self._sized(members), counts, only)
         return lookup_join(self.store.read(saved.INDEX, only), moves, _BLOCK, "left_semi")
 
+    def _sized(self, members: DataFrame) -> DataFrame:
+        """Add the figures of the blocks. Hashes are shuffled as bytes, at half their length."""
+        if not self.layout.salt_check:
+            return blocking.size_blocks(members, LINKAGE)
+        sized = blocking.size_blocks(members.withColumn("block_key", F.unhex("block_key")), LINKAGE)
+        return sized.withColumn("block_key", F.lower(F.hex("block_key")))
+
     def _rebuild(self, records: DataFrame, linkage_ids: Iterable[int] | None) -> None:
         columns = self.layout.columns or CORE_ATTRIBUTES
         n_passes = max(math.comb(len(columns), self.layout.width), 1)
         sizes = records.groupBy(*LINKAGE).count().collect()
         counts = {linkage_id: buckets_for(n * n_passes) for linkage_id, n in sizes}
-        members = blocking.size_blocks(self.keys(records), LINKAGE)
+        members = self._sized(self.keys(records))
         saved.write_index(self.store, members, counts, saved.as_partitions(linkage_ids))

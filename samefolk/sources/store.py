@@ -54,16 +54,14 @@ def _split(listed: list[str], only: Iterable[Partition] | None) -> tuple[list[st
     return inside, outside
 
 
-def _arranged(
-    rows: DataFrame, partition_by: Sequence[str], salt: Column | None, single_files: bool
-) -> DataFrame:
-    """Gather each partition's rows, so that a small one doesn't get a file from every task."""
+def _arranged(rows: DataFrame, partition_by: Sequence[str], single_files: bool) -> DataFrame:
+    """Gather each partition's rows, so that a small one doesn't get a file from every task.
+
+    Adaptive execution splits a large one over many tasks again.
+    """
     if single_files:
         return rows.repartition(*partition_by) if partition_by else rows.repartition(1)
-    if not partition_by:
-        return rows
-    salted = rows.withColumn("_salt", F.lit(0) if salt is None else salt)
-    return salted.hint("rebalance", *partition_by, "_salt").drop("_salt")
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
 class Store:
@@ -165,18 +163,15 @@ class Store:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         only: Iterable[Partition] | None = None,
-        salt: Column | None = None,
         single_files: bool = False,
     ) -> None:
         """Save ``rows`` in place of the whole table, or of the partitions in ``only``.
 
-        An entry of ``only`` may name just the leading partition columns. Rows of a partition go to
-        different tasks if it is large or their ``salt`` differs, unless ``single_files`` is set.
+        An entry of ``only`` may name just the leading partition columns. A large partition is
+        written by many tasks, unless ``single_files`` is set.
         """
         with self.transaction():
-            written = self._write(
-                name, _arranged(rows, partition_by, salt, single_files), partition_by
-            )
+            written = self._write(name, _arranged(rows, partition_by, single_files), partition_by)
             self.drop(name, only)
             table = self._state["tables"].setdefault(name, {"folders": [], "partial": []})
             table["schema"] = rows.schema.jsonValue()

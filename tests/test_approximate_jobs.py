@@ -117,6 +117,13 @@ def test_fuzzy_join(spark, data_dir):
     assert all(value < 1 for _, _, value in missed)
 
 
+@pytest.mark.parametrize("job", [fuzzy.approx_fuzzy_join, fuzzy.private_fuzzy_linkage])
+def test_crowded_bands_give_the_same_pairs_by_rare_tokens(spark, awkward_dir, request, job):
+    expected = bag(job(spark, awkward_dir))
+    request.getfixturevalue("small_is_hot")
+    assert bag(job(spark, awkward_dir)) == expected != {}
+
+
 def test_private_linkage(spark, data_dir, tmp_path):
     study = [r for r in read_rows(data_dir, "study_records") if keys_of([r], IDENTITY)]
     exact = similarities(
