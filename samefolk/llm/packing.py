@@ -29,14 +29,15 @@ from samefolk.operators.kernels import as_column
 from samefolk.runtime.scratch import materialize
 
 # A corpus is cut into FEW_RUNS runs, as far as their bytes of text stay within these bounds.
-FEW_RUNS = 12
-RUN_BYTES = (4 << 20, 64 << 20)
+FEW_RUNS = 6
+RUN_BYTES = (4 << 20, 24 << 20)
 # Bounds what is collected: one number per run. Beyond it, runs grow longer.
 MAX_RUNS = 200_000
 # A task holds about this many tokens of its run at a time, and then starts a fresh window.
 STRETCH_TOKENS = 2_000_000
 
-_ENCODED_BYTES = 4 << 20
+# Repeated words are encoded once within this much text.
+_ENCODED_BYTES = 13 << 20
 _PIECES = (
     "doc_id long, position long, start long, length long, doc_tokens long, sequence_id long, "
     "offset long, token_ids binary"

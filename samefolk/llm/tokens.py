@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 import os
-from itertools import batched, pairwise
+import string
+from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import Whitespace
 
 ID_TYPE = np.dtype("<u4")
-# The most words whose ids a task remembers, and the longest such word.
-MAX_KNOWN_WORDS = 1_000_000
-MAX_KNOWN_LENGTH = 64
 
 _SENTENCE_ENDS = (".", "!", "?")
-_WORDS_PER_CALL = 256
-_BETWEEN_WORDS = "\x00"
-_PROBE = "A probe,\tof  2 lines:\r\nit's \x0b\x0c déjà vu. "
+# The letters of ASCII and Latin-1.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PROBE = " ".join(
+    [
+        "A probe,\tof  2 lines:\r\nit's \x0b\x0c déjà vu.",
+        *(f"a{letter}b" for letter in _LETTERS),
+        *(f"Word{mark}{mark}" for mark in string.punctuation),
+    ]
+)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -26,21 +32,37 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _once_each(values: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    distinct = values.dictionary_encode()
+    return encode(distinct.dictionary).take(distinct.indices)
+
+
+def _encode_each(texts: pa.Array, ids_of: Callable[[str], list[int]]) -> pa.Array:
+    ids, ends = array("I"), [0]
+    for text in texts.to_numpy(zero_copy_only=False):
+        ids.fromlist(ids_of(text))
+        ends.append(len(ids))
+    buffers = np.array(ends, np.int32) * ID_TYPE.itemsize, np.array(ids, ID_TYPE)
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, *map(pa.py_buffer, buffers)])
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives, without adding special tokens.
 
-    A tokenizer that drops white space treats each word alone. Then every distinct word is encoded
-    only once, which is many times faster. Other tokenizers get the whole texts.
+    Some tokenizers drop white space, ignore case and part letters from punctuation. A probe finds
+    that out, and then each distinct word is encoded only once, and plain words go straight to the
+    tokenizer's model. That is many times faster. Other tokenizers get the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        whole, between, *words = self._encode_each([_PROBE, _BETWEEN_WORDS, *_PROBE.split()])
-        self._by_word = whole == b"".join(words) and len(between) == ID_TYPE.itemsize
-        self._between = np.frombuffer(between, ID_TYPE)
+        # A byte-level model knows a letter by the stand-ins of its bytes.
+        split = (self._tokenizer.pre_tokenizer or Whitespace()).pre_tokenize_str
+        self._spelling = {ord(letter): split(letter)[0][0] for letter in _LETTERS}
+        probe = pa.array([_PROBE])
+        self.by_word = self._word_by_word(probe).equals(self._whole(probe))
 
         vocabulary = self._tokenizer.get_vocab()
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
@@ -54,36 +76,31 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as an array of ``ID_TYPE``. A null text has none."""
-        texts = texts.fill_null("")
-        if not self._by_word:
-            return self._encode_each(texts.to_pylist())
+        encode = self._word_by_word if self.by_word else self._whole
+        return encode(texts.fill_null("")).to_pylist()
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        encode = self._tokenizer.encode
+        return _encode_each(texts, lambda text: encode(text, add_special_tokens=False).ids)
+
+    def _plain(self, words: pa.Array) -> pa.Array:
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+
+        def ids_of(word: str) -> list[int]:
+            return [t.id for t in tokenize(word if word.isascii() else word.translate(spelling))]
+
+        return _encode_each(words, ids_of)
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        """A plain word is letters and perhaps punctuation after them. Others are all ``rest``."""
+        rest = pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.ascii_ltrim(rest, string.punctuation), "")
+        letters = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, string.punctuation)), "")
+        rest = pc.if_else(is_plain, rest, words)
+        parts = _once_each(letters, self._plain), _once_each(rest, self._whole)
+        return pc.binary_join_element_wise(*parts, b"")
+
+    def _word_by_word(self, texts: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        ids = pa.array(self._look_up(words.dictionary.to_numpy(False).tolist()), pa.binary())
-        per_text = pa.ListArray.from_arrays(split.offsets, ids.take(words.indices))
-        return pc.binary_join(per_text, b"").to_pylist()
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-    def _encode_words(self, words: tuple[str, ...]) -> list[bytes]:
-        """Encode words as one text, which saves a call for each, unless one holds the separator."""
-        (ids,) = self._encode_each([f" {_BETWEEN_WORDS} ".join(["", *words, ""])])
-        marks = np.flatnonzero(np.frombuffer(ids, ID_TYPE) == self._between) * ID_TYPE.itemsize
-        if len(marks) != len(words) + 1:
-            return self._encode_each(list(words))
-        return [ids[start + ID_TYPE.itemsize : end] for start, end in pairwise(marks.tolist())]
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > MAX_KNOWN_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for places in batched(missing, _WORDS_PER_CALL):
-            new = tuple(words[place] for place in places)
-            for place, word, ids in zip(places, new, self._encode_words(new)):
-                found[place] = ids
-                if len(word) <= MAX_KNOWN_LENGTH:
-                    self._known[word] = ids
-        return found
+        ids = _once_each(split.flatten(), self._words)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")

@@ -43,9 +43,10 @@ def unpacked(ids):
 @pytest.mark.parametrize("name", [queries.VOCABULARY, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_tokenizers_own_ids(name):
     encoder = Encoder(Path(tokenizer_path(name)).read_text("utf-8"))
+    assert encoder.by_word == (name == queries.VOCABULARY)
 
     @settings(max_examples=60, deadline=None)
-    @given(st.lists(st.text(st.sampled_from("aZ'.s1 \n\x00́") | st.characters(codec="utf-8"))))
+    @given(st.lists(st.text(st.sampled_from("aZ'.s1Éß \n\x00́") | st.characters(codec="utf-8"))))
     def check(texts):
         texts = [*texts, *ODD_TEXTS]
         found = encoder.encode(pa.array(["skipped", *texts])[1:])
