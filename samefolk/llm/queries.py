@@ -130,3 +130,17 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
         "record_type",
         warc.page_id_of("refers_to").alias("refers_to"),
     )
+
+
+JOBS = (
+    packed_pieces,
+    curriculum_mix,
+    embedding_duplicates,
+    secret_report,
+    shard_manifest,
+    nearest_neighbours,
+    quality_sample,
+    pii_report,
+    text_duplicates,
+    archived_pages,
+)

@@ -6,31 +6,25 @@ import pytest
 
 import corpus_pipeline
 from samefolk.llm import queries
+from samefolk.llm.__main__ import main
 from samefolk.llm.tables import read_table
 from tests.llm.corpus import near_copy_components, prose, table, with_clashes, write_corpus
 from tests.support.tables import read_rows
 
-JOBS = [
-    queries.packed_pieces,
-    queries.curriculum_mix,
-    queries.embedding_duplicates,
-    queries.secret_report,
-    queries.shard_manifest,
-    queries.nearest_neighbours,
-    queries.quality_sample,
-    queries.pii_report,
-    queries.text_duplicates,
-    queries.archived_pages,
-    corpus_pipeline.run,
-]
 PERSONAL = r"@mail|\+1 \(\d{3}\)|\d{16}|\d+(\.\d+){3}"
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", [*queries.JOBS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
 
 
+def test_the_command_line_saves_a_jobs_rows(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, documents=[(1, "a"), (2, "bc")])
+    main(["shard_manifest", "--data", data_dir, "--result", str(tmp_path / "out")])
+    assert sorted(pq.read_table(tmp_path / "out")["size"].to_pylist()) == [2, 3]
+
+
 def test_every_stage_takes_effect(spark, small_dir, tmp_path):
     odd = [(900, None), (901, ""), (None, "no id"), *[(902, prose(0, 20_000))] * 2]
     docs = read_table(spark, small_dir, "documents")

@@ -81,6 +81,14 @@ def test_the_job_equals_brute_force(spark, small_dir):
     assert sorted(queries.text_duplicates(spark, small_dir).collect()) == expected_rows(texts)
 
 
+def test_groups_of_a_third_of_the_rows_are_joined_without_their_pairs(spark):
+    text = f"""CASE id % 3 WHEN 0 THEN '{numbered(0, 60)}' WHEN 1 THEN '{numbered(100, 160)} ' || id
+        ELSE 'text number ' || id END"""
+    docs = spark.range(90_000).selectExpr("id AS doc_id", f"{text} AS text")
+    sizes = text_dedup.near_duplicate_texts(docs).groupBy("component_id").count()
+    assert sorted(sizes.where("count > 1").collect()) == [(0, 30_000), (1, 30_000)]
+
+
 def test_dropping_keeps_one_id_of_each_group_and_all_columns(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A b"), (2, "A b"), (3, None), (4, None), (None, "a b")]
     docs = with_clashes(table(spark, rows, "documents"))

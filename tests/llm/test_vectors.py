@@ -42,6 +42,13 @@ def test_links_and_components_equal_brute_force(spark, block_rows):
     assert sorted(found) == [(i, degrees[i], root, i == root) for i, root in roots.items()]
 
 
+def test_a_label_of_mostly_copies_is_linked_without_its_pairs(spark):
+    drawn = "transform(sequence(1, 48), i -> float(hash(if(id % 3 = 0, id, -1), i)))"
+    vectors = spark.range(60_000).selectExpr("id AS vec_id", f"{drawn} AS embedding", "0 AS label")
+    found = near_duplicate_vectors(vectors).groupBy("n_links", "kept").count().collect()
+    assert sorted(found) == [(0, True, 20_000), (39_999, False, 39_999), (39_999, True, 1)]
+
+
 def test_pairs_at_the_threshold_are_found_as_often_as_asked():
     method, draw = CollisionCounting(recall=0.98), np.random.default_rng(1)
     a, other = (directions(draw.standard_normal((3000, 64))) for _ in range(2))
