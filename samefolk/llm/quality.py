@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefolk.llm.frames import maybe_listed, unlisted, with_running_total
+from samefolk.llm.frames import unlisted, with_running_total
 from samefolk.llm.hashing import GAMMA, WHITE_SPACE, scramble, slices, token_hashes
 from samefolk.runtime.scratch import materialize, side_by_side
 
@@ -157,10 +157,15 @@ def resample_documents(
     return gumbel_top_k(weights, k, seed)
 
 
-def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that have a label with ``quality`` 1, to serve as the target."""
+def labelled_good(docs: DataFrame, labels: DataFrame, max_documents: int = 1_000_000) -> DataFrame:
+    """The documents that have a label with ``quality`` 1, to fit the target model on.
+
+    Of more than ``max_documents`` such labels, that many are sampled by hash. Their ids can then be
+    broadcast, so that no text is shuffled.
+    """
     good = labels.where("quality = 1").select("doc_id")
-    return maybe_listed(docs, good, "doc_id").join(good, "doc_id", "left_semi")
+    sample = good.orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    return docs.join(F.broadcast(sample), "doc_id", "left_semi")
 
 
 def keep_resampled(docs: DataFrame, target: DataFrame, **settings) -> DataFrame:
