@@ -183,7 +183,7 @@ def near_duplicate_texts(docs: DataFrame, method: BitMinHash = BitMinHash()) ->
     first_pass = connected_components(_leader_links(members, worded, texts, method))
     placed = worded.selectExpr("doc_id", "load", "signature", "doc_id AS component")
     placed = members.drop("leader").join(relabel(placed, "component", first_pass), "doc_id")
-    links = _remaining_links(placed, texts, method)
+    links = materialize(_remaining_links(placed, texts, method))
     components = connected_components(first_pass.union(links))
 
     report = sketches.join(copies, ["doc_id", "fingerprint"], "left")
