@@ -122,8 +122,9 @@ def mix_sources(
     """
     if budget < 0 or max_epochs < 1 or not schedules:
         raise ValueError("a mix needs a schedule, a budget of 0 or more and at least one epoch")
-    sizes = docs.where("doc_id IS NOT NULL").groupBy("doc_id")
-    sizes = sizes.agg(F.min("source").alias("source"), F.sum(word_count("text")).alias("size"))
+    sizes = docs.select("doc_id", "source", word_count("text").alias("size"))
+    sizes = sizes.where("doc_id IS NOT NULL").groupBy("doc_id")
+    sizes = sizes.agg(F.min("source").alias("source"), F.sum("size").alias("size"))
     # Joins match no nulls, so the null source needs a key of its own.
     sizes = materialize(sizes.withColumn("key", F.expr("coalesce(concat(':', source), '')")))
 
