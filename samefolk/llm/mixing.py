@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -151,9 +152,13 @@ def mix_sources(
 def stored_order(docs: DataFrame) -> Column:
     """A number that rises along the rows of a sorted Parquet table, as Spark wrote and reread it.
 
-    It carries the training order from one job to the next without a column of its own.
+    It carries the training order from one job to the next without a column of its own. Rows that
+    don't come straight from files have no such order, and go by ``doc_id``.
     """
-    file = docs.metadataColumn("_metadata")
+    try:
+        file = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.col("doc_id")
 
     def number(pattern: str) -> Column:
         digits = F.regexp_extract(file["file_name"], pattern, 1)

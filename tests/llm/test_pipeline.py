@@ -3,6 +3,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from samefolk.llm import queries
@@ -25,6 +26,20 @@ def test_the_command_line_saves_a_jobs_rows(spark, tmp_path):
     assert sorted(pq.read_table(tmp_path / "out")["size"].to_pylist()) == [2, 3]
 
 
+def test_packing_takes_rows_wherever_they_come_from(spark, tmp_path):
+    rows = [(2, "b"), (1, "a")]
+    stored = read_table(spark, write_corpus(tmp_path, documents=rows), "documents")
+    expected = [
+        (stored, [2, 1]),
+        (stored.withColumn("_metadata", F.lit(0)).repartition(2), [2, 1]),
+        (stored.union(stored), [1, 1, 2, 2]),
+        (table(spark, rows, "documents"), [1, 2]),
+    ]
+    for docs, order in expected:
+        pieces = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).orderBy("offset")
+        assert [piece.doc_id for piece in pieces.collect()] == order
+
+
 def test_every_stage_takes_effect(spark, small_dir, tmp_path):
     odd = [(900, None), (901, ""), (None, "no id"), *[(902, prose(0, 20_000))] * 2]
     docs = read_table(spark, small_dir, "documents")
