@@ -52,8 +52,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     ``position`` tells the repeats of a document apart. A null text is just the end token.
     """
-    order = stored_order(docs) if docs.inputFiles() else "doc_id"
-    pieces = pack_documents(docs, tokenizer_path(VOCABULARY), order=order)
+    pieces = pack_documents(docs, tokenizer_path(VOCABULARY), order=stored_order(docs))
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
