@@ -194,9 +194,10 @@ def _spans_of_text(docs: DataFrame, model: PiiModel | None) -> Column:
 def find_pii(docs: DataFrame, model: PiiModel | None = None) -> DataFrame:
     """Add ``pii``, the ``pii_spans`` of each row's whole ``text``.
 
-    Without a ``model``, one is fitted on made-up examples. A null or empty text has no spans. Rows
-    are treated one by one, so repeated rows and null ids stay as they are, and no rows give no
-    rows. Other columns are kept; one called ``pii`` is replaced.
+    Without a ``model``, one is fitted on made-up examples. A null or empty text has no spans, and
+    one of any length is searched to its end. Equal candidates with equal scores go to the kind that
+    sorts first. Rows are treated one by one, so repeated rows and null ids stay as they are, and no
+    rows give no rows. Other columns are kept; one called ``pii`` is replaced.
     """
     return docs.withColumn("pii", _spans_of_text(docs, model))
 

@@ -129,8 +129,9 @@ def secret_spans(
 def scan_secrets(docs: DataFrame, **settings) -> DataFrame:
     """Add ``secrets``, the ``secret_spans`` of each row's whole ``text``.
 
-    A null or empty text has none. Rows are treated one by one, so repeated rows and null ids stay
-    as they are, and no rows give no rows. Other columns stay, but for one called ``secrets``.
+    A null or empty text has none, and one of any length is searched to its end. A run that is found
+    in several classes is reported once. Rows are treated one by one, so repeated rows and null ids
+    stay as they are, and no rows give no rows. Other columns stay, but for one called ``secrets``.
     """
     return docs.withColumn("secrets", secret_spans(F.col("text"), **settings))
 

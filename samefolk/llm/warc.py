@@ -142,9 +142,10 @@ def write_archives(pages: DataFrame, folder: str, archiving: Archiving = Archivi
     Gives ``path, n_records, n_bytes`` per file. Of pages with equal payloads, that with the
     smallest id is a response, and the others are revisits that refer to it and hold only headers.
 
-    A null html is empty. A null or empty url becomes ``about:blank``, and spaces and control
-    characters in one are percent-encoded. Rows without an id are left out, and a repeated row
-    repeats its record. Other columns are ignored, and no rows give no files.
+    A null html is empty, and a long one is never cut, even if it exceeds a file's size. A null or
+    empty url becomes ``about:blank``, and spaces and control characters in one are percent-encoded.
+    Rows without an id are left out, and a repeated row repeats its record. Other columns are
+    ignored, and no rows give no files.
     """
     folder = folders.qualified(pages.sparkSession, folder)
     if folders.exists(pages.sparkSession, folder):

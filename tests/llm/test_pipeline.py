@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from samefolk.llm import queries
 from samefolk.llm.__main__ import main
-from samefolk.llm.tables import read_table
+from samefolk.llm.tables import SCHEMAS, read_table
 from tests.llm.corpus import near_copy_components, prose, table, with_clashes, write_corpus
 from tests.support.tables import read_rows
 
@@ -20,6 +20,20 @@ def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("job", [*queries.JOBS, corpus_pipeline.run])
+def test_rows_of_nulls_have_a_defined_result(spark, tmp_path, job):
+    rows = job(spark, write_corpus(tmp_path, **dict.fromkeys(SCHEMAS, [(), (20,)]))).collect()
+    expected = {
+        queries.packed_pieces: [None, 20],
+        queries.secret_report: [None, 20],
+        queries.shard_manifest: [None, 20],
+        queries.pii_report: [None, 20],
+        queries.nearest_neighbours: [],
+        corpus_pipeline.run: [],
+    }
+    assert Counter(row[0] for row in rows) == Counter(expected.get(job, [20]))
+
+
 def test_the_command_line_saves_a_jobs_rows(spark, tmp_path):
     data_dir = write_corpus(tmp_path, documents=[(1, "a"), (2, "bc")])
     main(["shard_manifest", "--data", data_dir, "--result", str(tmp_path / "out")])
