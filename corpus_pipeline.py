@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is the Parquet table that the stage
 before it wrote and ``sf_dir`` holds ``documents`` and ``labels``. All but the last give the columns
-that they got, extra ones included. An empty table stays empty.
+that they got, extra ones included. An empty table stays empty, texts of any length count in full,
+and ties go to the smaller id.
 """
 
 from __future__ import annotations
