@@ -28,10 +28,9 @@ _COARSE = {
 
 
 def _candidate_passes() -> list[int]:
-    """Any three coarse attributes, or birth date or street with a name or with each other."""
+    """Any three coarse attributes, or birth date or street with any other."""
     bit = {name: 1 << place for place, name in enumerate(_COARSE)}
-    telling, town = bit["birth_date"] | bit["street"], bit["town"]
-    twos = [mask for mask in passes_of(len(bit), 2) if mask & telling and not mask & town]
+    twos = [mask for mask in passes_of(len(bit), 2) if mask & (bit["birth_date"] | bit["street"])]
     threes = passes_of(len(bit), 3)
     return twos + [mask for mask in threes if not any(mask & two == two for two in twos)]
 
