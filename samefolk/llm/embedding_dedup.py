@@ -8,11 +8,15 @@ wanted recall by the binomial law.
 Counting happens in tiles of bounded size, which give back one row per linked vector, never pairs.
 A large label is first dealt into cells by the signs of further projections, several times over,
 so that its work grows little faster than its size. The number of deals follows from the recall too.
+
+No dealing can part a crowd of near copies. So crowds are looked for in a sample first. Vectors
+within half the threshold's angle of a crowd's centre are all linked, and are counted, not compared.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -30,6 +34,11 @@ from samefolk.operators.kernels import contract_edges
 from samefolk.runtime.scratch import materialize
 from samefolk.runtime.skew import lookup_join
 
+# So many vectors are collected to look for crowds, and so many of them make one. That bounds the
+# number of crowds. Finding one or not changes the work, but loses no link.
+SAMPLE_VECTORS = 2048
+CROWD_VECTORS = 16
+
 
 @dataclass(frozen=True)
 class CollisionCounting:
@@ -97,13 +106,36 @@ class CollisionCounting:
         return counts
 
 
-def _deal(batches: Iterator[pa.RecordBatch], method: CollisionCounting) -> Iterator[pa.RecordBatch]:
+def _crowd_centres(distinct: DataFrame, threshold: float) -> list[tuple[object, np.ndarray]]:
+    """The label and mean direction of each crowd that a sample shows."""
+    sampled, centres = defaultdict(list), []
+    for row in distinct.orderBy(F.hash("first"), "first").take(SAMPLE_VECTORS):
+        sampled[row["label"], row["width"]].append(row["embedding"])
+    for (label, _), vectors in sampled.items():
+        units = directions(np.array(vectors))
+        is_near = units @ units.T >= threshold
+        while (crowd := is_near[is_near.sum(axis=1).argmax()].copy()).sum() >= CROWD_VECTORS:
+            centres.append((label, directions(units[crowd].sum(axis=0, keepdims=True))[0]))
+            is_near[crowd] = is_near[:, crowd] = False
+    return centres
+
+
+def _deal(
+    batches: Iterator[pa.RecordBatch], method: CollisionCounting, centres: list[tuple]
+) -> Iterator[pa.RecordBatch]:
+    """Add each vector's ``cells``, and the number of its ``crowd`` or -1."""
+    inside = math.cos(math.acos(method.threshold) / 2) + 1e-9
     for batch in batches:
         shapes = np.column_stack([batch["width"].to_numpy(), batch["n_signs"].to_numpy()])
-        for shape in np.unique(shapes, axis=0):
-            alike = batch.filter((shapes == shape).all(axis=1))
-            cells = method.cells(directions(as_matrix(alike["embedding"])), int(shape[1]))
-            yield alike.append_column("cells", as_lists(cells))
+        for width, n_signs in np.unique(shapes, axis=0).tolist():
+            alike = batch.filter((shapes == (width, n_signs)).all(axis=1))
+            units, crowds = directions(as_matrix(alike["embedding"])), np.full(len(alike), -1)
+            labels = alike["label"].to_numpy(zero_copy_only=False)
+            for number, (label, centre) in enumerate(centres):
+                if len(centre) == width:
+                    crowds[(crowds < 0) & (labels == label) & (units @ centre > inside)] = number
+            alike = alike.append_column("cells", as_lists(method.cells(units, n_signs)))
+            yield alike.append_column("crowd", pa.array(crowds))
 
 
 def _link_tile(tile: pa.Table, method: CollisionCounting) -> pa.Table:
@@ -113,6 +145,8 @@ def _link_tile(tile: pa.Table, method: CollisionCounting) -> pa.Table:
     left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
 
     passed = method.collisions(units[left], units[right]) >= method.min_collisions
+    crowds = tile["crowd"].to_numpy()
+    passed &= (crowds[left, None] != crowds[right]) | (crowds[right] < 0)
     if not sides.any():
         passed = np.triu(passed, 1)
     rows, columns = passed.any(axis=1), passed.any(axis=0)
@@ -131,21 +165,39 @@ def _link_tile(tile: pa.Table, method: CollisionCounting) -> pa.Table:
     return pa.table(roots).append_column("n_links", [by_id[by_id > 0]])
 
 
-def _tiles(distinct: DataFrame, method: CollisionCounting) -> DataFrame:
-    group, cell = ["label", "width"], ["label", "width", "deal", "cell"]
+def _dealt(distinct: DataFrame, method: CollisionCounting) -> DataFrame:
+    group = ["label", "width"]
     n_signs = f"int(least(30, greatest(0, log2(count / {method.block_rows})))) AS n_signs"
     groups = distinct.groupBy(*group).count().where("count > 1").selectExpr(*group, n_signs)
     sized = lookup_join(distinct, groups, group)
-    schema = sized.withColumn("cells", F.lit(None).cast("array<int>")).schema.toNullable()
-    dealt = materialize(sized.mapInArrow(partial(_deal, method=method), schema))
+    deal = partial(_deal, method=method, centres=_crowd_centres(distinct, method.threshold))
+    return sized.mapInArrow(deal, f"{sized.schema.toDDL()}, cells array<int>, crowd long")
+
 
+def _tiles(dealt: DataFrame, block_rows: int) -> DataFrame:
+    """The tiles of every cell. The members of a cell's largest crowd don't meet each other."""
+    cell = ["label", "width", "deal", "cell"]
     members = dealt.selectExpr("*", "posexplode(cells) AS (deal, cell)")
-    cells = members.groupBy(*cell).count().where("count > 1")
-    cells = cells.selectExpr(*cell, f"ceil(count / {method.block_rows}) AS n_blocks")
+    parts = members.groupBy(*cell, "crowd").count().selectExpr("*", "if(crowd < 0, 0, count) AS n")
+    cells = parts.groupBy(*cell).agg(
+        F.expr("max(struct(n, crowd)).crowd AS largest"),
+        F.expr(f"ceil(max(n) / {block_rows}) AS inner_blocks"),
+        F.expr(f"ceil((sum(count) - max(n)) / {block_rows}) AS outer_blocks"),
+        F.sum("count").alias("n_members"),
+    )
+    cells = cells.where("n_members > 1")
     members = members.withColumn("earlier_cells", F.expr("slice(cells, 1, deal)")).drop("cells")
-    block = F.expr("pmod(xxhash64(first), n_blocks)")
-    tiles = on_tiles(lookup_join(members, cells, cell), cell, block, F.col("n_blocks"))
-    return tiles.select("tile", "side", "first", "n_copies", "embedding", "earlier_cells")
+    is_inner = F.expr("crowd = largest AND crowd >= 0")
+    tiles = on_tiles(lookup_join(members, cells, cell), cell, "first", is_inner)
+    return tiles.select("tile", "side", "first", "n_copies", "crowd", "embedding", "earlier_cells")
+
+
+def _crowd_links(dealt: DataFrame) -> DataFrame:
+    """What ``_link_tile`` would give for the pairs within each crowd."""
+    members = dealt.where("crowd >= 0")
+    figures = F.min("first").alias("root"), F.sum("n_copies").alias("n")
+    crowds = F.broadcast(members.groupBy("crowd").agg(*figures))
+    return members.join(crowds, "crowd").selectExpr("first", "root", "n - n_copies")
 
 
 def near_duplicate_vectors(
@@ -172,9 +224,11 @@ def near_duplicate_vectors(
     figures = F.min("vec_id").alias("first"), F.count("*").alias("n_copies")
     distinct = usable.groupBy(*content).agg(*figures).withColumn("width", F.size("embedding"))
     distinct = materialize(distinct)
-    tiles = spread(_tiles(distinct, method), "tile").groupBy("tile")
+    dealt = materialize(_dealt(distinct, method))
+    tiles = spread(_tiles(dealt, method.block_rows), "tile").groupBy("tile")
     schema = "id long, root long, n_links long"
     links = materialize(tiles.applyInArrow(lambda tile: _link_tile(tile, method), schema))
+    links = links.union(_crowd_links(dealt))
 
     copies = lookup_join(usable, distinct.where("n_copies > 1"), content)
     report = rows.select("vec_id").join(copies, "vec_id", "left")

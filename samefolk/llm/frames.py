@@ -67,16 +67,20 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def on_tiles(rows: DataFrame, keys: Sequence[str], block: Column, n_partners: Column) -> DataFrame:
-    """Send each row of a group to the tiles where its block meets blocks 0 to ``n_partners - 1``.
+def on_tiles(rows: DataFrame, keys: Sequence[str], member: str, is_inner: Column) -> DataFrame:
+    """Send the rows of each group to tiles, so that any two meet in one unless both are inner.
 
+    Inner rows are those whose pairs need no comparing. They are dealt by ``member`` into the
+    group's ``inner_blocks``, and the others into its ``outer_blocks``; a tile holds two blocks.
     Adds ``tile`` and ``side``. Two rows of a tile are to be compared if their sides sum to 0: the
     sides are -1 and 1, or 0 where a block meets itself.
     """
-    met = rows.select("*", block.alias("_own"), F.explode(F.sequence(F.lit(0), n_partners - 1)))
-    own, other = F.col("_own").cast("long"), F.col("col").cast("long")
+    n_inner, n_outer, lot = F.col("inner_blocks"), F.col("outer_blocks"), F.xxhash64(member)
+    own = F.when(is_inner, n_outer + F.pmod(lot, n_inner)).otherwise(F.pmod(lot, n_outer))
+    n_met = F.when(is_inner, n_outer).otherwise(n_outer + n_inner).cast("long")
+    met = rows.where(n_outer > 0).withColumn("_other", F.explode(F.sequence(F.lit(0), n_met - 1)))
     return met.select(
-        F.xxhash64(*keys, F.least(own, other), F.greatest(own, other)).alias("tile"),
-        F.signum(own - other).cast("int").alias("side"),
+        F.xxhash64(*keys, F.least(own, "_other"), F.greatest(own, "_other")).alias("tile"),
+        F.signum(own - F.col("_other")).cast("int").alias("side"),
         *rows.columns,
     )

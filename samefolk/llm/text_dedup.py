@@ -137,13 +137,8 @@ def _remaining_links(members: DataFrame, texts: DataFrame, method: BitMinHash) -
         F.expr(f"ceil(max(load) / {BLOCK_BYTES}) AS inner_blocks"),
         F.expr(f"ceil((sum(load) - max(load)) / {BLOCK_BYTES}) AS outer_blocks"),
     )
-    # Blocks of the largest component are numbered last, and only meet the other blocks.
-    block = """if(component = largest,
-        outer_blocks + pmod(xxhash64(doc_id), inner_blocks),
-        pmod(xxhash64(doc_id), outer_blocks))"""
-    n_partners = "outer_blocks + if(component = largest, 0, inner_blocks)"
-    mixed = lookup_join(members, buckets.where("outer_blocks > 0"), ["bucket"])
-    tiles = on_tiles(mixed, ["bucket"], F.expr(block), F.expr(n_partners))
+    mixed = lookup_join(members, buckets, ["bucket"])
+    tiles = on_tiles(mixed, ["bucket"], "doc_id", F.expr("component = largest"))
     tiles = spread(tiles.select("tile", "side", "doc_id", "component", "signature"), "tile")
 
     # Only rows whose signature is near that of some opposite row need their text.

@@ -33,12 +33,12 @@ def test_a_crowded_id_filter_still_gives_exact_results(spark, monkeypatch):
     assert Counter(row["doc_id"] for row in rest.collect()) == Counter(expected)
 
 
-def test_every_pair_meets_in_exactly_one_tile(spark):
-    rows = spark.range(20).withColumn("g", F.lit(0))
-    placed = frames.on_tiles(rows, ["g"], F.col("id") % 4, F.lit(4)).collect()
+def test_every_pair_meets_in_exactly_one_tile_unless_both_rows_are_inner(spark):
+    rows = spark.range(20).selectExpr("id", "0 AS g", "3 AS outer_blocks", "2 AS inner_blocks")
+    placed = frames.on_tiles(rows, ["g"], "id", F.col("id") >= 12).collect()
     met = Counter(
         tuple(sorted((a["id"], b["id"])))
         for a, b in combinations(placed, 2)
         if a["tile"] == b["tile"] and a["side"] + b["side"] == 0
     )
-    assert met == Counter(combinations(range(20), 2))
+    assert met == Counter(pair for pair in combinations(range(20), 2) if pair[0] < 12)

@@ -20,7 +20,8 @@ def clustered_vectors():
     draw = np.random.default_rng(0)
     centres = draw.standard_normal((150, WIDTH))
     picked = np.r_[np.zeros(150, int), draw.integers(0, 150, 400)]
-    vectors = (centres[picked] + 0.25 * draw.standard_normal((550, WIDTH))).astype(np.float32)
+    noise = draw.uniform(0.1, 0.35, (550, 1)) * draw.standard_normal((550, WIDTH))
+    vectors = (centres[picked] + noise).astype(np.float32)
     vectors *= draw.lognormal(0, 0.5, (550, 1)).astype(np.float32)
     return [*vectors.tolist(), *[vectors[3].tolist()] * 30]
 
@@ -42,11 +43,13 @@ def test_links_and_components_equal_brute_force(spark, block_rows):
     assert sorted(found) == [(i, degrees[i], root, i == root) for i, root in roots.items()]
 
 
-def test_a_label_of_mostly_copies_is_linked_without_its_pairs(spark):
-    drawn = "transform(sequence(1, 48), i -> float(hash(if(id % 3 = 0, id, -1), i)))"
-    vectors = spark.range(60_000).selectExpr("id AS vec_id", f"{drawn} AS embedding", "0 AS label")
+@pytest.mark.parametrize("noise", [0, 0.1])
+def test_a_label_of_mostly_copies_is_linked_without_its_pairs(spark, noise):
+    component = f"if(id % 10 = 0, hash(id, i), hash(-1, i) + {noise}D * hash(id, i))"
+    drawn = f"transform(sequence(1, 48), i -> float({component})) AS embedding"
+    vectors = spark.range(200_000).selectExpr("id AS vec_id", drawn, "0 AS label")
     found = near_duplicate_vectors(vectors).groupBy("n_links", "kept").count().collect()
-    assert sorted(found) == [(0, True, 20_000), (39_999, False, 39_999), (39_999, True, 1)]
+    assert sorted(found) == [(0, True, 20_000), (179_999, False, 179_999), (179_999, True, 1)]
 
 
 def test_pairs_at_the_threshold_are_found_as_often_as_asked():
