@@ -34,10 +34,10 @@ RUN_BYTES = (4 << 20, 24 << 20)
 # Bounds what is collected: one number per run. Beyond it, runs grow longer.
 MAX_RUNS = 200_000
 # A task holds about this many tokens of its run at a time, and then starts a fresh window.
-STRETCH_TOKENS = 2_000_000
+STRETCH_TOKENS = 1_000_000
 
 # Repeated words are encoded once within this much text.
-_ENCODED_BYTES = 13 << 20
+_ENCODED_BYTES = 2 << 20
 _PIECES = (
     "doc_id long, position long, start long, length long, doc_tokens long, sequence_id long, "
     "offset long, token_ids binary"
@@ -150,6 +150,8 @@ def _pack_run(
             }
         )
         n_sequences += len(cuts) - 1
+    # The worker lives on, and would keep this memory from the tasks after it.
+    pa.default_memory_pool().release_unused()
 
 
 def _run_starts(texts: DataFrame) -> np.ndarray:
