@@ -3,7 +3,10 @@
 1. Texts with equal sets are collapsed into the one with the smallest id.
 2. The others fall into one bucket per band. Each is tried against the leaders of its buckets that
    it resembles most. This joins a group of near copies of any size with linear work.
-3. Buckets that still span several components are searched for the remaining links, in tiles of
+3. A template or passage that many different texts share leaves buckets crowded with components.
+   Their members' shingles are counted, and a text with too many of its own to reach the threshold
+   leaves the bucket. The others are tried against the member that has the fewest.
+4. Buckets that still span several components are searched for the remaining links, in tiles of
    bounded size. Pairs within a bucket's largest component can add nothing, and are never formed.
 
 So the components are those that comparing all pairs of every bucket would give, though no bucket
@@ -32,8 +35,10 @@ from samefolk.runtime.skew import first_rows, lookup_join, shuffle_join, with_gr
 # A block of a bucket holds about this many bytes, where a document counts for more than its text.
 BLOCK_BYTES = 4 << 20
 DOCUMENT_BYTES = 4 << 10
-# Leaders tried per document. This only saves work: step 3 finds whatever they don't.
+# Leaders tried per document. This only saves work: step 4 finds whatever they don't.
 LEADERS_TRIED = 2
+# A bucket with more components is crowded. Thinning it is cheaper than tiles, and loses no link.
+CROWD = 256
 
 _SKETCHES = (
     "doc_id long, load long, n_shingles long, fingerprint binary, signature array<long>, "
@@ -59,6 +64,16 @@ def _sketch(batches: Iterator[pa.RecordBatch], method: BitMinHash) -> Iterator[p
         )
 
 
+def _list_shingles(
+    batches: Iterator[pa.RecordBatch], method: BitMinHash
+) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        shingles, offsets = shingle_sets(batch["text"], method.shingle_words)
+        sets = pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))
+        sized = batch.select(["doc_id", "component"]).append_column("n", pa.array(np.diff(offsets)))
+        yield sized.append_column("shingles", sets)
+
+
 def _confirm_pairs(
     batches: Iterator[pa.RecordBatch], method: BitMinHash
 ) -> Iterator[pa.RecordBatch]:
@@ -129,15 +144,55 @@ def _leader_links(
     return both.mapInArrow(partial(_confirm_pairs, method=method), _LINKS)
 
 
-def _remaining_links(members: DataFrame, texts: DataFrame, method: BitMinHash) -> DataFrame:
-    """The links between members of one bucket that lie in different components."""
-    parts = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
+def _placed(members: DataFrame, sketches: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each member's ``load``, ``signature`` and ``component`` so far."""
+    alone = sketches.selectExpr("doc_id", "load", "signature", "doc_id AS component")
+    return members.drop("leader").join(relabel(alone, "component", components), "doc_id")
+
+
+def _mixed_buckets(placed: DataFrame) -> DataFrame:
+    """The buckets that span several components, with the ``largest`` and their block counts."""
+    parts = placed.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
     buckets = parts.groupBy("bucket").agg(
+        F.expr("count(*) AS n_components"),
         F.expr("max(struct(load, component)).component AS largest"),
         F.expr(f"ceil(max(load) / {BLOCK_BYTES}) AS inner_blocks"),
         F.expr(f"ceil((sum(load) - max(load)) / {BLOCK_BYTES}) AS outer_blocks"),
     )
-    mixed = lookup_join(members, buckets, ["bucket"])
+    return materialize(buckets.where("n_components > 1"))
+
+
+def _shingle_counts(placed: DataFrame, texts: DataFrame, method: BitMinHash) -> DataFrame:
+    """Per text that shares shingles with other components: ``n_common`` such, and ``n_own`` others.
+
+    For an id with several rows, the first count errs upwards and the second downwards.
+    """
+    docs = _with_text(materialize(placed.select("doc_id", "component").distinct()), texts)
+    schema = "doc_id long, component long, n long, shingles array<long>"
+    sets = materialize(docs.mapInArrow(partial(_list_shingles, method=method), schema))
+    held = sets.selectExpr("doc_id", "component", "n", "explode(shingles) AS shingle")
+    holders = held.groupBy("shingle").agg(F.expr("min(component) < max(component) AS is_common"))
+    common = materialize(holders.where("is_common").select("shingle"))
+    counts = F.count("*").alias("n_common"), F.expr("greatest(min(n) - count(*), 0) AS n_own")
+    return materialize(lookup_join(held, common, ["shingle"]).groupBy("doc_id").agg(*counts))
+
+
+def _thinned(crowded: DataFrame, texts: DataFrame, method: BitMinHash) -> DataFrame:
+    """``bucket, doc_id, leader`` for the members that may be near one of another component.
+
+    Two such texts share at most the common shingles of one, and their union holds all of that one's
+    and the other's own. So a member's best chance is the leader, which has the fewest of its own.
+    """
+    counts = _shingle_counts(crowded, texts, method)
+    counted = crowded.select("bucket", "doc_id").join(counts, "doc_id")
+    plainest = counted.groupBy("bucket").agg(F.expr("min(struct(n_own, doc_id)) AS leader"))
+    at_best = F.expr("n_common / (n_common + n_own + leader.n_own)")
+    hopeful = lookup_join(counted, plainest, ["bucket"]).where(at_best > method.threshold - 1e-6)
+    return materialize(hopeful.selectExpr("bucket", "doc_id", "leader.doc_id AS leader"))
+
+
+def _remaining_links(mixed: DataFrame, texts: DataFrame, method: BitMinHash) -> DataFrame:
+    """The links between members of one bucket that lie in different components."""
     tiles = on_tiles(mixed, ["bucket"], "doc_id", F.expr("component = largest"))
     tiles = spread(tiles.select("tile", "side", "doc_id", "component", "signature"), "tile")
 
@@ -152,6 +207,27 @@ def _remaining_links(members: DataFrame, texts: DataFrame, method: BitMinHash) -
     return doubtful.groupBy("tile").applyInArrow(lambda tile: _link_tile(tile, method), _LINKS)
 
 
+def _components(
+    members: DataFrame, sketches: DataFrame, texts: DataFrame, method: BitMinHash
+) -> DataFrame:
+    """``id, component`` for the texts that have a near copy in one of their buckets."""
+    components = connected_components(_leader_links(members, sketches, texts, method))
+    buckets = _mixed_buckets(_placed(members, sketches, components))
+
+    crowded = buckets.where(f"n_components > {CROWD}")
+    if not crowded.isEmpty():
+        crowd, others = (lookup_join(members, crowded, ["bucket"], how) for how in ("semi", "anti"))
+        hopeful = _thinned(_placed(crowd, sketches, components), texts, method)
+        links = _leader_links(hopeful, sketches, texts, method)
+        components = connected_components(components.union(links))
+        members = others.unionByName(hopeful)
+        buckets = _mixed_buckets(_placed(members, sketches, components))
+
+    mixed = _placed(lookup_join(members, buckets, ["bucket"]), sketches, components)
+    links = materialize(_remaining_links(mixed, texts, method))
+    return connected_components(components.union(links))
+
+
 def near_duplicate_texts(docs: DataFrame, method: BitMinHash = BitMinHash()) -> DataFrame:
     """Group documents that are connected through near copies.
 
@@ -174,13 +250,7 @@ def near_duplicate_texts(docs: DataFrame, method: BitMinHash = BitMinHash()) ->
     copies = materialize(copies.where("doc_id != first"))
     originals = unlisted(worded, copies, ["doc_id", "fingerprint"])
 
-    members = materialize(_shared_buckets(originals))
-    first_pass = connected_components(_leader_links(members, worded, texts, method))
-    placed = worded.selectExpr("doc_id", "load", "signature", "doc_id AS component")
-    placed = members.drop("leader").join(relabel(placed, "component", first_pass), "doc_id")
-    links = materialize(_remaining_links(placed, texts, method))
-    components = connected_components(first_pass.union(links))
-
+    components = _components(materialize(_shared_buckets(originals)), worded, texts, method)
     report = sketches.join(copies, ["doc_id", "fingerprint"], "left")
     report = report.selectExpr("doc_id", "n_shingles", "coalesce(first, doc_id) AS component_id")
     report = relabel(report, "component_id", components)

@@ -76,6 +76,30 @@ def test_components_equal_brute_force(spark, request, monkeypatch, in_small_bloc
     assert sorted(text_dedup.near_duplicate_texts(docs).collect()) == expected_rows(texts)
 
 
+def test_thinning_crowded_buckets_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(text_dedup, "CROWD", 1)
+    monkeypatch.setattr(text_dedup, "LEADERS_TRIED", 0)
+    texts = awkward_texts()
+    docs = table(spark, [*texts.items(), *list(texts.items())[::7]], "documents")
+    assert sorted(set(text_dedup.near_duplicate_texts(docs).collect())) == expected_rows(texts)
+
+
+def test_pages_of_one_template_are_told_apart_without_their_pairs(spark, monkeypatch):
+    n_tiled, search = [], text_dedup._remaining_links
+
+    def counting(mixed, *others):
+        n_tiled.append(mixed.count())
+        return search(mixed, *others)
+
+    monkeypatch.setattr(text_dedup, "_remaining_links", counting)
+    # Pages share 100 shingles and have 8 to 57 of their own, and near copies at most 33 in all.
+    own = "array_join(transform(sequence(1, 57 - id % 50), i -> id || '_' || i), ' ')"
+    docs = spark.range(20_000).selectExpr("id AS doc_id", f"'{numbered(0, 104)} ' || {own} AS text")
+    found = text_dedup.near_duplicate_texts(docs).select("doc_id", "component_id").collect()
+    assert dict(found) == {i: 32 if i % 50 >= 32 else i for i in range(20_000)}
+    assert n_tiled[0] < 20_000
+
+
 def test_the_job_equals_brute_force(spark, small_dir):
     texts = {row["doc_id"]: row["text"] for row in read_rows(small_dir, "documents")}
     assert sorted(queries.text_duplicates(spark, small_dir).collect()) == expected_rows(texts)
