@@ -16,10 +16,11 @@ from samefolk.llm.packing import pack_documents
 from samefolk.llm.pii import mask_pii
 from samefolk.llm.quality import keep_resampled, labelled_good
 from samefolk.llm.queries import CURRICULUM, VOCABULARY
+from samefolk.llm.stages import run_stages
 from samefolk.llm.tables import read_table
 from samefolk.llm.text_dedup import drop_near_duplicates
 from samefolk.llm.tokens import tokenizer_path
-from samefolk.runtime.scratch import materialize
+from samefolk.sources.store import Store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,9 +67,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each one's result is written as Parquet and read again.
+
+    The tables lie in ``work_dir``, where a stopped run can be resumed, or in the shared folder.
+    """
+    return run_stages(Store(spark, work_dir), STAGES, sf_dir)
