@@ -5,8 +5,10 @@ size, and in each segment every pivot has an inverted file of the vectors that l
 reads the files of its own pivots, ranks the segment by Spearman's footrule between the two lists,
 and computes true inner products for the best-ranked share only.
 
-Pivots see only directions, so a segment holds vectors of similar length. The share to rerank is
-measured on the data, against brute force, to reach the wanted recall.
+Pivots see only directions, so a segment holds vectors of similar length. Among those, vectors lie
+together by their *lead*, the first pivot of their list, and a query visits only the segments whose
+leads come early in its own list. How early, and what share to rerank, is measured on the data
+against brute force, to reach the wanted recall. Data without clusters needs all segments visited.
 """
 
 from __future__ import annotations
@@ -14,26 +16,32 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samefolk.llm.frames import spread, with_running_total
 from samefolk.llm.vectors import IS_USABLE, as_lists, as_matrix, directions, one_row_per_id
 from samefolk.operators.kernels import as_column
 from samefolk.runtime.scratch import materialize
-from samefolk.runtime.skew import first_rows
+from samefolk.runtime.skew import first_rows, lookup_join
+from samefolk.sources.store import Store
 
 # The most queries that one task holds, and the fewest that are worth a task.
 MAX_BLOCK_QUERIES = 8192
 MIN_BLOCK_QUERIES = 32
+MAX_PIVOTS = 2**15 - 1
 
 _ROWS_AT_ONCE = 1024
-_FOUND = "query_id long, vec_id long, score double, depth double"
+_FOUND = "query_id long, vec_id long, score double, depth double, reach long"
+# Vectors of one class differ in length by less than a fifth.
+_LENGTH_CLASS = "round(2 * log2(aggregate(embedding, 0D, (total, x) -> total + double(x) * x)))"
+
+log = logging.getLogger(__name__)
 
 
 def _nearest_pivots(embeddings: pa.Array, pivots: np.ndarray, n_listed: int) -> pa.Array:
@@ -55,11 +63,16 @@ class Segment:
         self.ids = rows["vec_id"].to_numpy()
         self.vectors = as_matrix(rows["embedding"]).astype(np.float64)
         listed = as_matrix(rows["pivots"])
+        self._is_lead = np.bincount(listed[:, 0], minlength=n_pivots) > 0
         postings = np.argsort(listed.ravel(), kind="stable")
         ends = np.cumsum(np.bincount(listed.ravel(), minlength=n_pivots))
         self._holders = np.split(postings // listed.shape[1], ends)
         self._places = np.split((postings % listed.shape[1]).astype(np.int16), ends)
 
+    def reach(self, pivots: np.ndarray) -> int:
+        """How many of a query's pivots it takes to lead here; one more than all if none does."""
+        return int(np.append(self._is_lead[pivots], True).argmax()) + 1
+
     def footrule(self, pivots: np.ndarray) -> np.ndarray:
         """Each vector's sum of differences in place; a pivot missing from a list of n has place n.
 
@@ -82,7 +95,7 @@ def _search_tile(
     rows: pa.Table, queries: pa.Table, n_pivots: int, k: int, share: float, skip_own: bool
 ) -> pa.Table:
     """Each query's best in one segment. ``depth`` is the share of it that ranks before them."""
-    found = [(np.empty(0, np.int64),) * 2 + (np.empty(0),) * 2]
+    found = [[np.empty(0, kind) for kind in (np.int64, np.int64, float, float, np.int64)]]
     if len(rows) and len(queries):
         segment = Segment(rows, n_pivots)
         last = min(max(math.ceil(share * len(rows)), k), len(rows) - 1)
@@ -93,11 +106,23 @@ def _search_tile(
             reranked = (distances <= ranked[last]) & ~(skip_own & (segment.ids == query_id))
             best, scores = segment.best(np.flatnonzero(reranked), vector, k)
             depths = np.searchsorted(ranked, distances[best]) / len(rows)
-            found.append((np.full(len(best), query_id), segment.ids[best], scores, depths))
-    names = ["query_id", "vec_id", "score", "depth"]
+            asker, reach = (np.full(len(best), n) for n in (query_id, segment.reach(pivots)))
+            found.append((asker, segment.ids[best], scores, depths, reach))
+    names = ["query_id", "vec_id", "score", "depth", "reach"]
     return pa.table([np.concatenate(column) for column in zip(*found)], names)
 
 
+def _calibrate(truth: DataFrame, recall: float) -> tuple[int, float]:
+    """The reach and the share to rerank that find the share ``recall`` of the true neighbours.
+
+    Skipping segments may cause half of the misses, and the ranking gets all that it doesn't.
+    """
+    reaches = F.expr(f"percentile_disc({(1 + recall) / 2}D) WITHIN GROUP (ORDER BY reach)")
+    reach = int(truth.agg(reaches).first()[0] or MAX_PIVOTS + 1)
+    depths = F.percentile(F.expr(f"if(reach > {reach}, 1D, depth)"), recall)
+    return reach, truth.agg(depths).first()[0] or 0.0
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     return one_row_per_id(vectors.select("vec_id", "embedding").where(IS_USABLE), "embedding")
 
@@ -131,37 +156,68 @@ class PermutationIndex:
         With ``skip_own``, a query doesn't find the vector of its own id. Queries are left out on
         the grounds on which ``build_index`` leaves out vectors.
 
-        Up to ``calibration_queries`` are first answered by brute force, which shows how deep into
-        the footrule ranking a search must go to find the share ``recall`` of the true neighbours.
+        Up to ``calibration_queries`` are first answered by brute force. That shows which segments a
+        search must visit, and how deep into their footrule ranking it must go, to find the share
+        ``recall`` of the true neighbours. A query that finds fewer than ``k`` visits all segments.
         """
         if k < 1 or not 0 < recall <= 1:
             raise ValueError("k must be positive, and recall above 0 and at most 1")
         queries = _usable(queries).where(F.size("embedding") == self.pivots.shape[1])
         queries = materialize(_with_pivots(queries, self.pivots, self.n_listed))
         search = partial(_search_tile, n_pivots=len(self.pivots), k=k, skip_own=skip_own)
-        n_queries = queries.count()
 
         sample = queries.orderBy(F.hash("vec_id"), "vec_id").limit(calibration_queries)
-        truth = self._nearest(sample, calibration_queries, partial(search, share=1.0), k)
-        share = truth.agg(F.percentile("depth", recall)).first()[0] or 0.0
-        logging.getLogger(__name__).info("reranking %.1f%% of each segment", 100 * share)
-
-        found = self._nearest(queries, n_queries, partial(search, share=share), k)
+        truth = self._nearest(self.visits(materialize(sample)), partial(search, share=1.0), k)
+        reach, share = _calibrate(materialize(truth), recall)
+        log.info("a query follows %d pivots and reranks %.1f%% of a segment", reach, 100 * share)
+
+        search = partial(search, share=share)
+        found = self._nearest(self.visits(queries, reach), search, k)
+        if self._skips_segments(reach):
+            found = materialize(found)
+            served = found.where(f"rank = {k:d}").select("query_id")
+            short = queries.join(served.toDF("vec_id"), "vec_id", "left_anti")
+            found = found.join(served, "query_id", "left_semi")
+            found = found.unionByName(self._nearest(self.visits(short), search, k))
         return found.select("query_id", "rank", "vec_id", "score")
 
-    def _nearest(self, queries: DataFrame, n_queries: int, search: Callable, k: int) -> DataFrame:
-        """Let every block of queries meet every segment, and keep each query's best of all."""
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        to_fill_cores = min(math.ceil(cores / self.n_segments), n_queries // MIN_BLOCK_QUERIES)
-        n_blocks = max(math.ceil(n_queries / MAX_BLOCK_QUERIES), to_fill_cores, 1)
-        rows = self.rows.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS block")
-        queries = queries.selectExpr(
-            "*",
-            f"pmod(xxhash64(vec_id), {n_blocks}) AS block",
-            f"explode(sequence(0L, {self.n_segments - 1})) AS segment",
-        )
+    def visits(self, queries: DataFrame, reach: int | None = None) -> DataFrame:
+        """Repeat each query for every ``segment`` that one of its first ``reach`` pivots leads.
+
+        Without a reach, or with one beyond the end of the lists, it visits all segments.
+        """
+        if not self._skips_segments(reach):
+            everywhere = f"explode(sequence(0L, {self.n_segments - 1})) AS segment"
+            return queries.selectExpr("*", everywhere)
+        leads = materialize(self.rows.selectExpr("pivots[0] AS lead", "segment").distinct())
+        followed = queries.selectExpr("vec_id", f"explode(slice(pivots, 1, {reach:d})) AS lead")
+        routes = lookup_join(followed, leads, ["lead"]).select("vec_id", "segment").distinct()
+        return queries.join(materialize(routes), "vec_id")
+
+    def save(self, folder: str) -> PermutationIndex:
+        """Keep the index in a folder for ``load_index``, in place of any that is there."""
+        store = Store(self.rows.sparkSession, folder)
+        pivots = {"pivot": np.arange(len(self.pivots)), "direction": as_lists(self.pivots)}
+        sizes = {"n_listed": self.n_listed, "n_segments": self.n_segments}
+        with store.transaction():
+            store.set_note("sizes", {"width": self.pivots.shape[1], **sizes})
+            store.replace("pivots", store.spark.createDataFrame(pa.table(pivots)))
+            return replace(self, rows=store.save("vectors", self.rows))
+
+    def _skips_segments(self, reach: int | None) -> bool:
+        return self.n_segments > 1 and reach is not None and reach <= self.n_listed
+
+    def _nearest(self, visits: DataFrame, search: Callable, k: int) -> DataFrame:
+        """Let every segment meet its visitors, in blocks, and keep each query's best of all."""
+        cores = visits.sparkSession.sparkContext.defaultParallelism
+        to_fill_cores = f"least(ceil({cores} / {self.n_segments}), count div {MIN_BLOCK_QUERIES})"
+        n_blocks = f"greatest(ceil(count / {MAX_BLOCK_QUERIES}), {to_fill_cores}) AS n_blocks"
+        visited = materialize(visits.groupBy("segment").count().selectExpr("segment", n_blocks))
+        rows, visits = (lookup_join(side, visited, ["segment"]) for side in (self.rows, visits))
+        rows = rows.selectExpr("*", "explode(sequence(0L, n_blocks - 1)) AS block")
+        visits = visits.selectExpr("*", "pmod(xxhash64(vec_id), n_blocks) AS block")
         tile = "segment", "block"
-        sides = [spread(side, *tile).groupBy(*tile) for side in (rows, queries)]
+        sides = [spread(side.drop("n_blocks"), *tile).groupBy(*tile) for side in (rows, visits)]
         found = sides[0].cogroup(sides[1]).applyInArrow(lambda a, b: search(a, b), _FOUND)
         return first_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
@@ -177,8 +233,8 @@ def build_index(
     the length that most have. Rows without an id are left out, and of rows that share an id the
     greatest counts. Other columns are ignored, and an empty index finds nothing.
     """
-    if not 0 < n_listed <= n_pivots < 2**15:
-        raise ValueError("n_listed must lie between 1 and n_pivots, and n_pivots below 32768")
+    if not 0 < n_listed <= n_pivots <= MAX_PIVOTS:
+        raise ValueError(f"n_listed must lie between 1 and n_pivots, which is at most {MAX_PIVOTS}")
     usable = materialize(_usable(vectors))
     widths = usable.groupBy(F.size("embedding").alias("width")).count()
     width, n_rows = widths.orderBy(F.desc("count"), "width").first() or (1, 0)
@@ -189,10 +245,18 @@ def build_index(
     pivots = np.unique(pivots, axis=0)
     n_listed = min(n_listed, math.ceil(len(pivots) / 2))
 
-    squared_length = F.expr("aggregate(embedding, 0D, (total, x) -> total + double(x) * x)")
-    placed = with_running_total(
-        usable.withColumn("norm", squared_length), "place", F.lit(1), ["norm", "vec_id"]
-    )
-    rows = placed.selectExpr(f"place div {segment_rows:d} AS segment", "vec_id", "embedding")
-    rows = materialize(_with_pivots(rows, pivots, n_listed))
+    listed = materialize(_with_pivots(usable, pivots, n_listed))
+    order = listed.selectExpr(f"{_LENGTH_CLASS} AS length_class", "pivots[0] AS lead", "vec_id")
+    placed = with_running_total(order, "place", F.lit(1), order.columns)
+    segments = placed.selectExpr("vec_id", f"place div {segment_rows:d} AS segment")
+    rows = materialize(listed.join(segments, "vec_id").select("segment", *listed.columns))
     return PermutationIndex(rows, pivots, n_listed, max(math.ceil(n_rows / segment_rows), 1))
+
+
+def load_index(spark: SparkSession, folder: str) -> PermutationIndex:
+    """The index that ``PermutationIndex.save`` last wrote to a folder."""
+    store = Store(spark, folder)
+    rows, sizes = store.read("vectors"), store.note("sizes")
+    pivots = [row["direction"] for row in store.read("pivots").orderBy("pivot").collect()]
+    pivots = np.array(pivots).reshape(-1, sizes["width"])
+    return PermutationIndex(rows, pivots, sizes["n_listed"], sizes["n_segments"])

@@ -5,10 +5,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from samefolk.llm import queries
+from samefolk.llm import neighbours, queries
 from samefolk.llm.embedding_dedup import CollisionCounting, near_duplicate_vectors
-from samefolk.llm.neighbours import Segment, build_index
+from samefolk.llm.neighbours import Segment, build_index, load_index
 from samefolk.llm.vectors import as_lists, directions
+from samefolk.runtime.scratch import scratch_scope
 from tests.llm.corpus import components, table, with_clashes
 from tests.support.tables import read_rows
 
@@ -105,6 +106,41 @@ def test_recall_holds_beyond_the_calibration_with_copies_and_unequal_lengths(spa
     assert recall_of(found, vectors, vectors, 5) >= 0.93
 
 
+def test_queries_in_clusters_visit_few_segments(spark, caplog):
+    draw = np.random.default_rng(2)
+    centres = directions(draw.standard_normal((60, WIDTH)))
+    around = centres[np.arange(3000) % 60] + 0.05 * draw.standard_normal((3000, WIDTH))
+    vectors = dict(enumerate(directions(around).astype(np.float32).tolist()))
+    rows = table(spark, vectors.items(), "embeddings")
+    index = build_index(rows, n_pivots=256, n_listed=16, segment_rows=100)
+    with caplog.at_level("INFO", neighbours.__name__):
+        found = index.search(rows.where("vec_id % 13 = 0"), k=10).collect()
+    assert recall_of(found, vectors, range(0, 3000, 13), 10) >= 0.95
+
+    [(reach, _)] = [entry.args for entry in caplog.records if entry.name == neighbours.__name__]
+    assert index.visits(index.rows, reach).count() < 0.3 * index.visits(index.rows).count()
+
+
+def test_a_query_that_finds_too_few_visits_all_segments(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_calibrate", lambda truth, recall: (1, 1.0))
+    drawn = np.random.default_rng(3).standard_normal((30, WIDTH)).astype(np.float32)
+    vectors = dict(enumerate(drawn.tolist()))
+    rows = table(spark, vectors.items(), "embeddings")
+    found = build_index(rows, segment_rows=4).search(rows, k=6).collect()
+    assert recall_of(found, vectors, vectors, 6) == 1
+
+
+@pytest.mark.parametrize("n_vectors", [0, 200])
+def test_a_saved_index_gives_the_same_answers(spark, tmp_path, n_vectors):
+    rows = table(spark, enumerate(clustered_vectors()[:n_vectors]), "embeddings")
+    with scratch_scope(spark):
+        index = build_index(rows, n_pivots=32, n_listed=8, segment_rows=50)
+        expected = sorted(index.search(rows, k=3).collect())
+        index.save(str(tmp_path))
+    assert len(expected) == 3 * n_vectors
+    assert sorted(load_index(spark, str(tmp_path)).search(rows, k=3).collect()) == expected
+
+
 @pytest.mark.parametrize("n_vectors", [1, 2, 6])
 def test_few_candidates_are_all_returned_with_ties_by_id(spark, n_vectors):
     rows = table(spark, [(i, [1.0, 2.0]) for i in range(n_vectors)], "embeddings")
