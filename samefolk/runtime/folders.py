@@ -102,7 +102,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 class OwnFolders:
-    """The folders that one run has made. They are the only ones that it can remove."""
+    """The folders and files that one run has made. They are the only ones that it can remove."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
@@ -114,6 +114,11 @@ class OwnFolders:
         self._made.add(path)
         return path
 
+    def publish_text(self, path: str, text: str) -> None:
+        """``publish`` a small text file. It counts as this run's only once that has succeeded."""
+        publish_text(self._spark, path, text)
+        self._made.add(path)
+
     def holds(self, path: str) -> bool:
         return any(path == made or path.startswith(f"{made}/") for made in self._made)
 

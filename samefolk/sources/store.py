@@ -6,7 +6,8 @@ table, so a job that stops at any point leaves the last commit intact::
     <root>/<table>/write=<id>/[<column>=<value>/...]part-*.parquet
     <root>/_commits/<number>.json
 
-One job writes to a store at a time; any number may read it.
+One job writes to a store at a time; any number may read it. A job that commits often, such as a
+stream, removes the older of the commit files that it wrote itself.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ Partition = tuple[int, ...]
 
 # So many writes that each stand for equally many appends are merged into one.
 MERGE_FACTOR = 8
+# A reader that has just listed the commits must still find the latest that it saw.
+KEPT_COMMITS = 16
 
 
 class MissingTable(FileNotFoundError):
@@ -76,8 +79,21 @@ class Store:
         self._own = folders.OwnFolders(spark)
         self._in_transaction = False
         self._state = {"commit": 0, "batch_id": -1, "tables": {}}
-        if commits := folders.find(spark, self.root, "_commits/*.json"):
-            self._state = json.loads(folders.read_text(spark, f"{self.root}/{commits[-1]}"))
+        if last := self._last_commit():
+            self._state = json.loads(folders.read_text(spark, self._commit_file(last)))
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:010d}.json"
+
+    def _last_commit(self) -> int:
+        names = folders.find(self.spark, f"{self.root}/_commits", "*.json")
+        return int(names[-1].removesuffix(".json")) if names else 0
+
+    def _commit(self) -> None:
+        if self._last_commit() != self._state["commit"]:
+            raise FileExistsError(f"another job has written to {self.root} in the meantime")
+        self._state["commit"] += 1
+        self._own.publish_text(self._commit_file(self._state["commit"]), json.dumps(self._state))
 
     def reopen(self) -> Store:
         """The store as its last commit describes it, for a later step of the same run."""
@@ -118,14 +134,14 @@ class Store:
             if batch_id is not None:
                 self._state["batch_id"] = batch_id
             yield
-            self._state["commit"] += 1
-            path = f"{self.root}/_commits/{self._state['commit']:010d}.json"
-            folders.publish_text(self.spark, path, json.dumps(self._state))
+            self._commit()
         except BaseException:
             self._state = before
             raise
         finally:
             self._in_transaction = False
+        if self._own.holds(outdated := self._commit_file(self._state["commit"] - KEPT_COMMITS)):
+            self._own.remove(outdated)
 
     def has(self, name: str) -> bool:
         return name in self._state["tables"]

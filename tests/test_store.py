@@ -52,6 +52,19 @@ def test_a_second_writer_is_refused(spark, store):
         other.replace("one", spark.range(2))
 
 
+def test_a_run_removes_only_its_own_old_commit_files(spark, store, monkeypatch):
+    monkeypatch.setattr("samefolk.sources.store.KEPT_COMMITS", 2)
+    store.set_note("step", {"n": 0})
+    later, stale = Store(spark, store.root), Store(spark, store.root)
+    for n in range(1, 6):
+        later.set_note("step", {"n": n})
+    files = folders.find(spark, f"{store.root}/_commits", "*.json")
+    assert [int(name.removesuffix(".json")) for name in files] == [1, 5, 6]
+    with pytest.raises(FileExistsError):
+        stale.set_note("step", {"n": -1})
+    assert Store(spark, store.root).note("step") == {"n": 5}
+
+
 def test_missing_snapshots_warn_and_then_fail(spark, store, caplog):
     with pytest.raises(MissingTable):
         saved.read_index(store)
