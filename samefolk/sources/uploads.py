@@ -136,11 +136,18 @@ def check_files(
     lines: DataFrame, linkages: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES
 ) -> DataFrame:
     """One row per file: its size, its ``verdict`` and the ``positions`` of the match columns."""
-    files = lines.groupBy(*FILE).agg(
+    # As part of the key, the header comes along in the same scan, and no line has to be sorted.
+    parts = lines.groupBy(*FILE, F.expr("if(line_no = 0, line_text, NULL) AS header")).agg(
         F.count("*").alias("n_lines"),
         F.expr("sum(octet_length(line_text) + 1L) AS size_bytes"),
         F.max("line_no").alias("last_line"),
     )
+    files = parts.groupBy(*FILE).agg(
+        *[F.sum(name).alias(name) for name in ("n_lines", "size_bytes")],
+        F.max("last_line").alias("last_line"),
+        F.max(without_byte_order_mark("header")).alias("header"),
+    )
+    names = F.transform(csv_fields(F.col("header")), lambda name: F.lower(name))
     missing = "filter(match_columns, c -> NOT coalesce(array_contains(names, lower(c)), false))"
     verdict = (
         F.when(F.col("size_bytes") > max_bytes, "too_large")
@@ -149,11 +156,11 @@ def check_files(
         .otherwise("ok")
     )
     return (
-        files.join(headers(split_csv(lines)), list(FILE), "left")
+        files.withColumn("names", F.when(~is_blank("header"), names))
         .join(linkages.select("linkage_id", "match_columns"), "linkage_id", "left")
         .withColumn("missing_columns", F.expr(f"coalesce({missing}, array())"))
         .select(
-            *files.columns,
+            *files.drop("header").columns,
             "missing_columns",
             verdict.alias("verdict"),
             positions_of(F.col("match_columns")),
