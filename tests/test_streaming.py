@@ -115,6 +115,18 @@ def test_arrivals_are_remembered_just_while_they_can_pair(spark, tmp_path):
     assert bag(job.store.read("untimely_changes").select("change_id")) == bag([(3,)])
 
 
+def test_pairing_reaches_across_days_and_rewrites_no_arrival(spark, tmp_path):
+    files = []
+    for number, hour in enumerate([23, 47, 71, 96]):
+        delivery = [change(number, number, hour, hour)]
+        write_rows(tmp_path / "in" / f"{number}.parquet", "record_changes", delivery)
+        job = ArrivalPairing(Store(spark, str(tmp_path / "out")))
+        pairs = job.drain(str(tmp_path / "in"))
+        files.append(set(job.store.read("recent").inputFiles()))
+    assert bag(pairs) == bag([(0, 1, 1, 5), (1, 2, 1, 5)])
+    assert files[0] < files[1] < files[2] < files[3]
+
+
 def test_a_change_delivered_out_of_order_is_counted_once(spark, tmp_path):
     data_dir = write_tables(tmp_path / "tables", party_records=[(9, 1, 1, *"abcde")])
     first, last, delayed = change(1, 1, 0, 0), change(2, 1, 9, 9), change(3, 2, 1, 1)
