@@ -35,6 +35,8 @@ from samefolk.sources.store import Store
 MAX_BLOCK_QUERIES = 8192
 MIN_BLOCK_QUERIES = 32
 MAX_PIVOTS = 2**15 - 1
+# A skipped segment may hold all of a query's neighbours, so skipping must save much to be worth it.
+MAX_VISITED = 0.5
 
 _ROWS_AT_ONCE = 1024
 _FOUND = "query_id long, vec_id long, score double, depth double, reach long"
@@ -167,8 +169,11 @@ class PermutationIndex:
         search = partial(_search_tile, n_pivots=len(self.pivots), k=k, skip_own=skip_own)
 
         sample = queries.orderBy(F.hash("vec_id"), "vec_id").limit(calibration_queries)
-        truth = self._nearest(self.visits(materialize(sample)), partial(search, share=1.0), k)
+        sample = materialize(sample)
+        truth = self._nearest(self.visits(sample), partial(search, share=1.0), k)
         reach, share = _calibrate(materialize(truth), recall)
+        if self.visits(sample, reach).count() > MAX_VISITED * self.visits(sample).count():
+            reach = self.n_listed + 1
         log.info("a query follows %d pivots and reranks %.1f%% of a segment", reach, 100 * share)
 
         search = partial(search, share=share)
