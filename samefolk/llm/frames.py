@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samefolk.runtime.scratch import materialize
+from samefolk.runtime.skew import lookup_join
 
 # A broadcast id filter has at most this many rows of 64 bits, however many ids it stands for.
 FILTER_WORDS = 1 << 20
+# With more ids than this, it would let through over a fifth of all other rows.
+FILTER_IDS = 16 * FILTER_WORDS
 
 
 def with_running_total(
@@ -62,6 +65,15 @@ def unlisted(rows: DataFrame, ids: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(bitmap, may_hold, "left_anti").unionByName(cleared)
 
 
+def with_listed(rows: DataFrame, saved: DataFrame, key: str) -> DataFrame:
+    """A left join to a ``saved`` table, in which rows that surely have no match aren't shuffled."""
+    if saved.count() > FILTER_IDS:
+        return lookup_join(rows, saved, [key], "left")
+    bitmap, may_hold = _id_filter(saved, f"xxhash64({key})")
+    doubtful = lookup_join(rows.join(bitmap, may_hold, "left_semi"), saved, [key], "left")
+    return doubtful.unionByName(rows.join(bitmap, may_hold, "left_anti"), allowMissingColumns=True)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` for work that is costly per byte, which Spark must not merge again."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

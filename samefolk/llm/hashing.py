@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -26,6 +26,20 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def chained(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The hash of one hashed thing followed by another."""
+    return scramble(first * GAMMA + second)
+
+
+def sliding(values: np.ndarray, width: int, combine: Callable = chained) -> np.ndarray:
+    """Every ``width`` consecutive values combined, by doubling. The last two parts may overlap."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values, reach = combine(values[:-step], values[step:]), reach + step
+    return values
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of several ranges, one range after another."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
@@ -42,6 +56,21 @@ def slices(
             yield batch.slice(start, end - start)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, n_rows: int) -> Iterator[pa.Table]:
+    """The same rows in tables of about ``n_rows``, cut only where the column ``key`` changes."""
+    held = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        keys = rows[key].to_numpy()
+        changes = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        cuts = [0, *changes[np.diff(changes // n_rows, prepend=0) > 0]]
+        for start, end in pairwise(cuts):
+            yield rows.slice(start, end - start)
+        held = rows.slice(cuts[-1]).to_batches()
+    if any(map(len, held)):
+        yield pa.Table.from_batches(held)
+
+
 def token_hashes(texts: pa.Array, classes: bytes) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every token, and the offsets at which each text's tokens start and end.
 

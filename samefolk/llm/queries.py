@@ -7,14 +7,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samefolk.llm import pii, secret_scan, warc
+from samefolk.llm import piece_table, pii, secret_scan, warc
 from samefolk.llm.embedding_dedup import near_duplicate_vectors
+from samefolk.llm.infill import FillInMiddle
 from samefolk.llm.mixing import mix_sources
 from samefolk.llm.neighbours import build_index
 from samefolk.llm.packing import pack_documents
 from samefolk.llm.quality import labelled_good, resample_documents
 from samefolk.llm.sharding import shard_documents
 from samefolk.llm.spans import Rule, listed, sort_by
+from samefolk.llm.spelling import spelling_variants
+from samefolk.llm.substring_dedup import remove_repeats
 from samefolk.llm.tables import read_table
 from samefolk.llm.text_dedup import near_duplicate_texts
 from samefolk.llm.tokens import tokenizer_path
@@ -132,6 +135,31 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeats of 35 words, and a digest of the rest."""
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}+|[\x09-\x0D]", " "))
+    digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each long word of the documents, with the common spelling that it is a variant of."""
+    return spelling_variants(read_table(spark, data_dir, "documents"))
+
+
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fill-in-the-middle cuts, with digests of its example and of that undone."""
+    method = FillInMiddle()
+    examples = method.transform(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    output = F.col("output")
+    return piece_table.with_hashes(
+        examples,
+        output_sha256=(F.col("pieces"), *method.buffers("text")),
+        restored_sha256=(method.restored_pieces(output, F.col("form")), output),
+    ).drop("text", "pieces", "output")
+
+
 JOBS = (
     packed_pieces,
     curriculum_mix,
@@ -143,4 +171,7 @@ JOBS = (
     pii_report,
     text_duplicates,
     archived_pages,
+    repeated_passages,
+    word_variants,
+    infill_examples,
 )

@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -39,6 +40,13 @@ def write_corpus(folder, **rows) -> str:
     return str(folder)
 
 
+def documents_sql(data_dir, statement):
+    """The sorted rows of a DuckDB statement over a data folder's documents."""
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        return sorted(connection.sql(statement).fetchall())
+
+
 def prose(seed, n_words, vocabulary=3000):
     """Sentences of invented words, of which a few are common and most are rare."""
     draw = random.Random(seed)
