@@ -2,7 +2,8 @@
 
 Fixed rules find the well-known forms. Keys of other forms give themselves away by looking random:
 a window slides over every long run of one character class, and the run is reported if the Shannon
-entropy of any window reaches that class's bound. An allow-list suppresses harmless runs.
+entropy of any window reaches that class's bound. An allow-list suppresses harmless runs, and takes
+the harmless parts out of others before they are measured.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ RULES = (
     Rule("hex", "[0-9a-f]{24,}"),
 )
 
-# Patterns of runs that are no secrets: numbers, words, names made of words, UUIDs, placeholders
-# from documentation, and recited alphabets.
+# Patterns of runs, or parts of runs, that are no secrets: numbers, words, names made of words,
+# UUIDs, placeholders from documentation, and recited alphabets.
 ALLOW_LIST = (
     r"^[0-9_/=+-]++$",
     r"^(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]{1,4}+)?+(?:[_/=+-]++|$))++$",
@@ -43,6 +44,9 @@ ALLOW_LIST = (
     r"(?i)example|placeholder|changeme|redacted|your[_-]|x{6}",
     r"(?i)abcdefgh|01234567|12345678",
 )
+_PART = "[^_/+-]++[_/+-]*+"
+# A long run is measured in overlapping stretches, so that few of its characters are held singly.
+_STRETCH_CHARS = 4096
 
 
 @dataclass(frozen=True)
@@ -67,48 +71,69 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
 
     A window's entropy is ``log2(window) - mass / window``, where the mass sums ``c * log2(c)`` over
     the counts of its characters. Each step changes two counts, and the mass by two table entries.
+    The counts are packed into a few numbers, since every step makes a copy of them.
     """
     masses = [count * math.log2(max(count, 1)) for count in range(window + 1)]
     gain = F.lit([after - before for before, after in pairwise(masses)])
+    bits = window.bit_length()
+    # A character's slot is 64 times the number that holds its count, plus the count's first bit.
+    # The last slot is that of a filler, which the window holds before the run begins.
+    slots = [64 * (i // (63 // bits)) + i % (63 // bits) * bits for i in range(len(alphabet) + 1)]
+    filler, one = slots[-1], F.lit(1).cast("long")
 
     def state(counts: Column, mass: Column, lowest: Column) -> Column:
         return F.struct(counts.alias("counts"), mass.alias("mass"), lowest.alias("lowest"))
 
     def slide(now: Column, step: Column) -> Column:
         counts, enters, leaves = now["counts"], step["enters"], step["leaves"]
-        lost = F.when(leaves >= 0, gain[counts[leaves] - 1]).otherwise(0.0)
-        mass = now["mass"] - lost + gain[counts[enters] - (enters == leaves).cast("int")]
-        counts = F.transform(
-            counts, lambda n, code: n + (code == enters).cast("int") - (code == leaves).cast("int")
-        )
-        return state(counts, mass, F.when(step["is_full"], F.least(now["lowest"], mass)))
-
-    def lowest_mass(codes: Column) -> Column:
-        steps = F.transform(
-            codes,
-            lambda code, i: F.struct(
-                code.alias("enters"),
-                F.when(i >= window, codes[i - window]).otherwise(-1).alias("leaves"),
-                (i >= window - 1).alias("is_full"),
-            ),
-        )
-        zeros = F.array_repeat(F.lit(0), len(alphabet))
-        empty = state(zeros, F.lit(0.0), F.lit(None).cast("double"))
-        return F.aggregate(steps, empty, slide)["lowest"]
-
-    codes = F.transform(F.split(run, ""), lambda char: F.instr(F.lit(alphabet), char) - 1)
-    return math.log2(window) - let(codes, lowest_mass) / window
+
+        def count(slot: Column) -> Column:
+            shifted = F.call_function("shiftright", counts[F.shiftright(slot, 6)], slot)
+            return shifted.bitwiseAND((1 << bits) - 1)
+
+        def unit(slot: Column, number: Column) -> Column:
+            shifted = F.call_function("shiftleft", one, slot)
+            return F.when(F.shiftright(slot, 6) == number, shifted).otherwise(0)
+
+        entering = count(enters) - (enters == leaves).cast("int")
+        mass = now["mass"] - gain[count(leaves) - 1] + gain[entering]
+        moved = F.transform(counts, lambda packed, i: packed - unit(leaves, i) + unit(enters, i))
+        return state(moved, mass, F.when(leaves != filler, F.least(now["lowest"], now["mass"])))
+
+    def lowest_mass(entering: Column) -> Column:
+        def step(slot: Column, i: Column) -> Column:
+            leaving = F.when(i >= window, entering[i - window]).otherwise(filler)
+            return F.struct(slot.alias("enters"), leaving.alias("leaves"))
+
+        fillers = F.lit([0] * (filler // 64) + [window << filler % 64]).cast("array<long>")
+        start = state(fillers, F.lit(masses[-1]), F.lit(None).cast("double"))
+        steps = F.transform(entering, step)
+        return F.aggregate(steps, start, slide, lambda end: F.least(end["lowest"], end["mass"]))
+
+    def of_stretch(stretch: Column) -> Column:
+        def slot_of(char: Column) -> Column:
+            return F.element_at(F.lit(slots), F.instr(F.lit(alphabet), char))
+
+        return let(F.transform(F.split(stretch, ""), slot_of), lowest_mass)
+
+    overlapping = f"(?s)(?=(.{{{window},{_STRETCH_CHARS + window - 1}}}+)).{{1,{_STRETCH_CHARS}}}+"
+    lowest = F.array_min(F.transform(F.regexp_extract_all(run, F.lit(overlapping), 1), of_stretch))
+    return math.log2(window) - lowest / window
 
 
 def _random_runs(text: Column, kind: CharacterClass, allow_list: Sequence[str]) -> Column:
     member = f"[{re.escape(kind.alphabet)}]"
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
+
+    def measured(run: Column) -> Column:
+        parts = F.regexp_extract_all(run["value"], F.lit(_PART), 0)
+        doubtful = F.array_join(F.filter(parts, lambda part: ~part.rlike(allowed)), "")
+        return as_finding(run, peak_entropy(doubtful, kind.alphabet, kind.window))
+
     pattern = f"(?<!{member}){member}{{{kind.window},}}+"
-    runs = Rule("entropy", pattern, check=lambda run: ~run.rlike(allowed)).matches(text)
-    measured = F.transform(
-        runs, lambda run: as_finding(run, peak_entropy(run["value"], kind.alphabet, kind.window))
-    )
-    return F.filter(measured, lambda finding: finding["score"] >= kind.min_bits)
+    runs = Rule("entropy", pattern, check=lambda run: ~run.rlike(rf"\A(?:{allowed})\z"))
+    findings = F.transform(runs.matches(text), measured)
+    return F.filter(findings, lambda finding: finding["score"] >= kind.min_bits)
 
 
 def secret_spans(
@@ -120,7 +145,9 @@ def secret_spans(
 
     Matches of ``RULES`` are always reported. A random-looking run is added whole, as the kind
     ``entropy`` and with its peak entropy as the score, unless another finding covers it or a
-    pattern of ``allow_list`` is found in it.
+    pattern of ``allow_list`` matches all of it. Parts of it, between ``_/+-``, in which a pattern
+    is found don't count: so neither is a path of words reported, nor a key hidden by a word before
+    it.
     """
     by_rule = F.transform(all_matches(text, RULES), lambda span: as_finding(span))
     return merge_findings(by_rule, F.concat(*[_random_runs(text, c, allow_list) for c in classes]))

@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 32
+# A text is cut into chunks of this length once, so that no piece is sought from its start.
+_CHUNK_CHARS = 256
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -128,9 +130,11 @@ def masked(text: Column, findings: Column) -> Column:
     Overlapping ones are masked together, under the kind of the first. Null stays null.
     """
 
-    def rebuild(spans: Column, reach: Column, chars: Column) -> Column:
+    def rebuild(spans: Column, reach: Column, chunks: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            kept = F.array_join(F.transform(F.sequence(start, end - 1), lambda i: chars[i]), "")
+            numbers = F.sequence(*[(at / _CHUNK_CHARS).cast("int") for at in (start, end - 1)])
+            around = F.array_join(F.transform(numbers, lambda i: chunks[i]), "")
+            kept = F.substring(around, start % _CHUNK_CHARS + 1, end - start)
             return F.when(start < end, kept).otherwise("")
 
         def up_to_mask(span: Column, i: Column) -> Column:
@@ -138,11 +142,12 @@ def masked(text: Column, findings: Column) -> Column:
             piece = F.concat(between(reach[i], span["start"]), mask)
             return F.when(span["start"] >= reach[i], piece)
 
-        rest = between(F.element_at(reach, -1), F.size(chars))
+        rest = between(F.element_at(reach, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to_mask), ""), rest)
 
     def rebuild_if_any(spans: Column, reach: Column) -> Column:
-        rebuilt = let(F.split(text, ""), lambda chars: rebuild(spans, reach, chars))
+        chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0)
+        rebuilt = let(chunks, lambda bound: rebuild(spans, reach, bound))
         return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
 
     return _with_reach(findings, rebuild_if_any)

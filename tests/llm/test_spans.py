@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from samefolk.llm import pii, queries, secret_scan
 from samefolk.llm.boosting import fit_boosted_trees
 from samefolk.llm.pii_examples import made_up_examples
+from samefolk.llm.spans import as_finding, masked
 from tests.llm.corpus import plan, prose, table, with_clashes, write_corpus
 from tests.support.tables import read_rows
 
@@ -84,7 +85,9 @@ def test_reports_equal_plain_regular_expressions(spark, tmp_path, texts, job, ru
         assert set(entries) <= set(row.spans.split(","))
 
 
-def test_incremental_entropy_equals_counting_every_window(spark):
+@pytest.mark.parametrize("stretch_chars", [7, 4096])
+def test_incremental_entropy_equals_counting_every_window(spark, monkeypatch, stretch_chars):
+    monkeypatch.setattr(secret_scan, "_STRETCH_CHARS", stretch_chars)
     draw, alphabet = random.Random(1), string.hexdigits
     runs = ["".join(draw.choices(alphabet[: 1 + n % 22], k=12 + n)) for n in range(60)]
     peak = secret_scan.peak_entropy(F.col("run"), alphabet, 12)
@@ -107,10 +110,12 @@ def test_random_keys_are_masked_and_harmless_runs_are_not(spark):
         "",
         "Donaudampfschifffahrtsgesellschaft getQuickBrownFoxJumpsOver lazy_quartz/judge-my_vow",
         "3f2b8c1e-9d47-4a65-b0f3-7e1c5a9d2b68 90817263545362718093746 wJalrXUtnFEMI7K7MDEXAMPLEKEY",
+        "https://en.wikipedia.org/wiki/World_War_II_in_1940s_Europe",
         prose(0, 5000),
     ]
     secrets = {
         "😀 ghx_u8Kq2LmZ7pR4vB9xT1nW6cY3 é": "😀 [ENTROPY] é",
+        "your_u8Kq2LmZ7pR4vB9xT1nW6cY3 example_u8Kq2LmZ7pR4vB9xT1nW6cY3": "[ENTROPY] [ENTROPY]",
         "a1" * 40 + "u8Kq2LmZ7pR4vB9xT1nW" + "a1" * 40: "[ENTROPY]",
         "9233A8ECF7C5B09FE594D719B6B82BC4, JBSW3DPE7HPK2PXQMZ5T.": "[ENTROPY], [ENTROPY].",
         'token = "04dbebab91ab85687d33eeaaf9ac699e" stays': '[ASSIGN]" stays',
@@ -119,6 +124,14 @@ def test_random_keys_are_masked_and_harmless_runs_are_not(spark):
     assert found == [*harmless, *secrets.values()]
 
 
+def test_a_text_of_forty_megabytes_is_masked(spark):
+    half = "repeat('sömething plain 😀 ', 1000000 + int(id))"
+    docs = spark.range(0, 1, 1, 1).selectExpr("id", f"{half} || 'token=abcdef ' || {half} AS text")
+    spans = F.transform(secret_scan.RULES[0].matches(F.col("text")), lambda span: as_finding(span))
+    is_right = masked(F.col("text"), spans) == F.expr(f"{half} || '[ASSIGN] ' || {half}")
+    assert docs.select(is_right).first()[0]
+
+
 def test_nearly_all_random_keys_are_found(spark):
     draw = random.Random(2)
     keys = ["".join(draw.choices(kind.alphabet, k=32)) for kind in secret_scan.CLASSES * 200]
@@ -175,6 +188,7 @@ def test_context_decides_what_is_masked(spark, model):
 
 
 def test_repeated_rows_and_null_ids_stay(spark, model):
-    docs = table(spark, [(None, "a@b.cd token=abcdef")] * 2, "doc_id long, text string, pii int")
+    schema = "doc_id long, text string, pii int, secrets int"
+    docs = table(spark, [(None, "a@b.cd token=abcdef")] * 2, schema)
     rows = secret_scan.scan_secrets(pii.find_pii(docs, model)).collect()
     assert [(row.pii[0].kind, row.secrets[0].kind) for row in rows] == [("email", "assign")] * 2
