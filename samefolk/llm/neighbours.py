@@ -16,7 +16,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from samefolk.llm.frames import spread, with_running_total
 from samefolk.llm.vectors import IS_USABLE, as_lists, as_matrix, directions, one_row_per_id
 from samefolk.operators.kernels import as_column
+from samefolk.runtime.frames import union_all
 from samefolk.runtime.scratch import materialize
 from samefolk.runtime.skew import first_rows, lookup_join
 from samefolk.sources.store import Store
@@ -35,8 +36,6 @@ from samefolk.sources.store import Store
 MAX_BLOCK_QUERIES = 8192
 MIN_BLOCK_QUERIES = 32
 MAX_PIVOTS = 2**15 - 1
-# A skipped segment may hold all of a query's neighbours, so skipping must save much to be worth it.
-MAX_VISITED = 0.5
 
 _ROWS_AT_ONCE = 1024
 _FOUND = "query_id long, vec_id long, score double, depth double, reach long"
@@ -136,7 +135,7 @@ def _with_pivots(rows: DataFrame, pivots: np.ndarray, n_listed: int) -> DataFram
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """``rows`` has ``segment, vec_id, embedding, pivots`` for every usable vector."""
+    """``rows`` has ``segment, vec_id, embedding, pivots`` for all usable vectors of one length."""
 
     rows: DataFrame
     pivots: np.ndarray
@@ -172,8 +171,6 @@ class PermutationIndex:
         sample = materialize(sample)
         truth = self._nearest(self.visits(sample), partial(search, share=1.0), k)
         reach, share = _calibrate(materialize(truth), recall)
-        if self.visits(sample, reach).count() > MAX_VISITED * self.visits(sample).count():
-            reach = self.n_listed + 1
         log.info("a query follows %d pivots and reranks %.1f%% of a segment", reach, 100 * share)
 
         search = partial(search, share=share)
@@ -199,15 +196,18 @@ class PermutationIndex:
         routes = lookup_join(followed, leads, ["lead"]).select("vec_id", "segment").distinct()
         return queries.join(materialize(routes), "vec_id")
 
-    def save(self, folder: str) -> PermutationIndex:
-        """Keep the index in a folder for ``load_index``, in place of any that is there."""
-        store = Store(self.rows.sparkSession, folder)
+    def save(self, store: Store) -> None:
+        width = self.pivots.shape[1]
         pivots = {"pivot": np.arange(len(self.pivots)), "direction": as_lists(self.pivots)}
-        sizes = {"n_listed": self.n_listed, "n_segments": self.n_segments}
-        with store.transaction():
-            store.set_note("sizes", {"width": self.pivots.shape[1], **sizes})
-            store.replace("pivots", store.spark.createDataFrame(pa.table(pivots)))
-            return replace(self, rows=store.save("vectors", self.rows))
+        store.set_note(f"sizes_{width}", {"n_listed": self.n_listed, "n_segments": self.n_segments})
+        store.replace(f"pivots_{width}", store.spark.createDataFrame(pa.table(pivots)))
+        store.replace(f"vectors_{width}", self.rows)
+
+    @classmethod
+    def load(cls, store: Store, width: int) -> PermutationIndex:
+        listed = store.read(f"pivots_{width}").orderBy("pivot").collect()
+        pivots = np.array([row["direction"] for row in listed]).reshape(-1, width)
+        return cls(store.read(f"vectors_{width}"), pivots, **store.note(f"sizes_{width}"))
 
     def _skips_segments(self, reach: int | None) -> bool:
         return self.n_segments > 1 and reach is not None and reach <= self.n_listed
@@ -227,25 +227,33 @@ class PermutationIndex:
         return first_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
 
-def build_index(
-    vectors: DataFrame, n_pivots: int = 1024, n_listed: int = 64, segment_rows: int = 16_384
-) -> PermutationIndex:
-    """Index every ``vec_id, embedding`` under its ``n_listed`` nearest pivots.
+@dataclass(frozen=True)
+class VectorIndex:
+    """One index for each number of components. Vectors of different lengths have no product."""
 
-    The pivots are a sample of at most ``n_pivots`` of the vectors; nothing else is collected.
+    parts: dict[int, PermutationIndex]
+
+    def search(self, queries: DataFrame, k: int = 20, **settings) -> DataFrame:
+        """``PermutationIndex.search`` for every query, among the vectors of its own length."""
+        return union_all(part.search(queries, k, **settings) for part in self.parts.values())
+
+    def save(self, folder: str) -> VectorIndex:
+        """Keep the index in a folder for ``load_index``, in place of any that is there."""
+        store = Store(next(iter(self.parts.values())).rows.sparkSession, folder)
+        with store.transaction():
+            store.set_note("parts", {"widths": list(self.parts)})
+            for part in self.parts.values():
+                part.save(store)
+        return load_index(store.spark, folder)
 
-    A vector takes no part if it is null or zero, has a null or non-finite component, or has not
-    the length that most have. Rows without an id are left out, and of rows that share an id the
-    greatest counts. Other columns are ignored, and an empty index finds nothing.
-    """
-    if not 0 < n_listed <= n_pivots <= MAX_PIVOTS:
-        raise ValueError(f"n_listed must lie between 1 and n_pivots, which is at most {MAX_PIVOTS}")
-    usable = materialize(_usable(vectors))
-    widths = usable.groupBy(F.size("embedding").alias("width")).count()
-    width, n_rows = widths.orderBy(F.desc("count"), "width").first() or (1, 0)
-    usable = usable.where(F.size("embedding") == width)
 
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").take(n_pivots)
+def _index_part(
+    usable: DataFrame, width: int, n_rows: int, n_pivots: int, n_listed: int, segment_rows: int
+) -> PermutationIndex:
+    usable, lot = usable.where(F.size("embedding") == width), F.xxhash64("vec_id")
+    # Each task would send its own first rows, so all but about four times enough are left behind.
+    is_early = lot / 2.0**64 + 0.5 <= (4 * n_pivots + 64) / max(n_rows, 1)
+    sample = usable.where(is_early).orderBy(lot, "vec_id").take(n_pivots)
     pivots = directions(np.array([row["embedding"] for row in sample]).reshape(-1, width))
     pivots = np.unique(pivots, axis=0)
     n_listed = min(n_listed, math.ceil(len(pivots) / 2))
@@ -258,10 +266,26 @@ def build_index(
     return PermutationIndex(rows, pivots, n_listed, max(math.ceil(n_rows / segment_rows), 1))
 
 
-def load_index(spark: SparkSession, folder: str) -> PermutationIndex:
-    """The index that ``PermutationIndex.save`` last wrote to a folder."""
+def build_index(
+    vectors: DataFrame, n_pivots: int = 1024, n_listed: int = 64, segment_rows: int = 16_384
+) -> VectorIndex:
+    """Index every ``vec_id, embedding`` under its ``n_listed`` nearest pivots.
+
+    Each length of vector gets its own index, whose pivots are a sample of at most ``n_pivots`` of
+    its vectors; nothing else is collected.
+
+    A vector takes no part if it is null or zero, or has a null or non-finite component. Rows
+    without an id are left out, and of rows that share an id the greatest counts. Other columns are
+    ignored, and an empty index finds nothing.
+    """
+    if not 0 < n_listed <= n_pivots <= MAX_PIVOTS:
+        raise ValueError(f"n_listed must lie between 1 and n_pivots, which is at most {MAX_PIVOTS}")
+    usable, sizes = materialize(_usable(vectors)), (n_pivots, n_listed, segment_rows)
+    counts = sorted(usable.groupBy(F.size("embedding")).count().collect()) or [(1, 0)]
+    return VectorIndex({width: _index_part(usable, width, n, *sizes) for width, n in counts})
+
+
+def load_index(spark: SparkSession, folder: str) -> VectorIndex:
+    """The index that ``VectorIndex.save`` last wrote to a folder."""
     store = Store(spark, folder)
-    rows, sizes = store.read("vectors"), store.note("sizes")
-    pivots = [row["direction"] for row in store.read("pivots").orderBy("pivot").collect()]
-    pivots = np.array(pivots).reshape(-1, sizes["width"])
-    return PermutationIndex(rows, pivots, sizes["n_listed"], sizes["n_segments"])
+    return VectorIndex({w: PermutationIndex.load(store, w) for w in store.note("parts")["widths"]})

@@ -101,18 +101,30 @@ def test_recall_holds_beyond_the_calibration_with_copies_and_unequal_lengths(spa
     rows = [*vectors.items(), *others, (7, vectors[7]), (None, vectors[7])]
     rows = with_clashes(table(spark, rows, "embeddings"))
     index = build_index(rows, n_pivots=128, n_listed=16, segment_rows=150)
-    assert index.rows.count() == len(vectors)
+    assert [part.rows.count() for part in index.parts.values()] == [1, len(vectors)]
     found = index.search(rows, k=5, calibration_queries=60).collect()
     assert recall_of(found, vectors, vectors, 5) >= 0.93
 
 
+def test_queries_of_every_length_are_answered(spark):
+    draw = np.random.default_rng(4)
+    short, long = (
+        dict(zip(ids, draw.standard_normal((len(ids), width)).astype(np.float32).tolist()))
+        for ids, width in [(range(51), 8), (range(51, 100), 16)]
+    )
+    rows = table(spark, (short | long).items(), "embeddings")
+    found = build_index(rows).search(rows.where("vec_id % 20 = 0")).collect()
+    for vectors, asked in [(short, [0, 20, 40]), (long, [60, 80])]:
+        assert recall_of([r for r in found if r.query_id in vectors], vectors, asked, 20) >= 0.9
+
+
 def test_queries_in_clusters_visit_few_segments(spark, caplog):
     draw = np.random.default_rng(2)
     centres = directions(draw.standard_normal((60, WIDTH)))
     around = centres[np.arange(3000) % 60] + 0.05 * draw.standard_normal((3000, WIDTH))
     vectors = dict(enumerate(directions(around).astype(np.float32).tolist()))
     rows = table(spark, vectors.items(), "embeddings")
-    index = build_index(rows, n_pivots=256, n_listed=16, segment_rows=100)
+    index = build_index(rows, n_pivots=256, n_listed=16, segment_rows=100).parts[WIDTH]
     with caplog.at_level("INFO", neighbours.__name__):
         found = index.search(rows.where("vec_id % 13 = 0"), k=10).collect()
     assert recall_of(found, vectors, range(0, 3000, 13), 10) >= 0.95
