@@ -89,18 +89,23 @@ class Mixture:
     """What a mix takes, and when.
 
     ``documents`` has ``doc_id, source, size, source_size, target`` for every document. ``draws``
-    has a row for each time that one is taken: ``doc_id, source, size, epoch, progress`` (from 0 to
-    1) and ``position``, the number of words that training has seen before.
+    has a row for each time that one is taken: ``doc_id, source, epoch``, the ``size`` taken,
+    whether that ``is_cut`` short, ``progress`` (from 0 to 1) and ``position``, the number of words
+    that training has seen before.
     """
 
     documents: DataFrame
     draws: DataFrame
 
     def in_training_order(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs``, unchanged, once per draw and range-sorted by position."""
-        positions = materialize(self.draws.select("doc_id", "position"))
+        """The rows of ``docs`` once per draw, range-sorted by position. Only cut texts change."""
+        cut_after = "if(is_cut, size, NULL) AS n_words"
+        positions = materialize(self.draws.selectExpr("doc_id", "position", cut_after))
         rows = maybe_listed(docs, positions, "doc_id").select("doc_id", F.struct("*").alias("row"))
-        return rows.join(positions, "doc_id").orderBy("position").select("row.*")
+        head = F.regexp_substr("row.text", F.format_string(r"\A(?:\s*+\S++){1,%d}+", "n_words"))
+        text = F.when(F.isnull("n_words"), F.col("row.text")).otherwise(head)
+        drawn = rows.join(positions, "doc_id").orderBy("position")
+        return drawn.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def mix_sources(
@@ -109,12 +114,15 @@ def mix_sources(
     budget: float = 1.0,
     max_epochs: int = 3,
     seed: int = 0,
+    cut_last: bool = False,
 ) -> Mixture:
     """Plan a mix of ``budget`` times the corpus's words, which takes no text over ``max_epochs``.
 
     ``schedules`` maps sources to their schedules, and a source that it leaves out gets nothing. A
     list is instead dealt to the sources in turn, by code point and with null last. Documents are
-    taken whole, so a source misses its target by at most half of one document. Reruns agree.
+    taken whole, so a source misses its target by at most half of one document. With ``cut_last``,
+    each source's last draw takes only the words still needed, and misses by at most half a word.
+    Reruns agree.
 
     The null source is a source like any other. A null or blank text has size 0 and is never drawn.
     Rows without an id are left out. Rows that share an id are one document, of their summed size
@@ -138,9 +146,12 @@ def mix_sources(
     queued = with_running_total(sizes.where("size > 0"), "ahead", "size", shuffled, ["key"])
     offers = lookup_join(queued, sources, ["key"])
     offers = offers.selectExpr("*", f"explode(sequence(0, {max_epochs - 1:d})) AS epoch")
-    offers = offers.selectExpr("*", "epoch * source_size + ahead + size / 2 AS demand")
+    before = "epoch * source_size + ahead"
+    taken = f"least(size, bigint(round(target)) - ({before}))" if cut_last else "size"
+    offers = offers.withColumns({"is_cut": F.expr(f"{taken} < size"), "size": F.expr(taken)})
+    offers = offers.where("size > 0").selectExpr("*", f"{before} + size / 2 AS demand")
     draws = offers.where("demand < target").selectExpr("*", "demand / target * weight AS area")
-    draws = _with_progress(draws).select("doc_id", "source", "size", "epoch", "progress")
+    draws = _with_progress(draws).select("doc_id", "source", "size", "is_cut", "epoch", "progress")
 
     documents = lookup_join(sizes, sources, ["key"])
     return Mixture(

@@ -120,13 +120,17 @@ def importance_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
     )
 
 
-def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
+def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0, temperature: float = 1.0) -> DataFrame:
     """Add ``gumbel_key``, ``draw`` (from 0, by falling key) and ``kept`` for the first ``k`` draws.
 
-    The noise is a hash of ``doc_id`` and ``seed``, so reruns and retried tasks agree.
+    Log weights are divided by ``temperature``: the higher it is, the more chance has a say. The
+    noise is a hash of ``doc_id`` and ``seed``, so reruns and retried tasks agree.
     """
+    if not temperature > 0:
+        raise ValueError(f"the temperature must be above 0, not {temperature}")
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / 2**52
-    keyed = weights.withColumn("gumbel_key", F.col("log_weight") - F.log(-F.log(uniform)))
+    key = F.col("log_weight") / temperature - F.log(-F.log(uniform))
+    keyed = weights.withColumn("gumbel_key", key)
     drawn = with_running_total(keyed, "draw", F.lit(1), [F.desc("gumbel_key"), "doc_id"])
     return drawn.withColumn("kept", F.col("draw") < k)
 
@@ -138,8 +142,10 @@ def resample_documents(
     min_ratio: float = 0.5,
     n_buckets: int = N_BUCKETS,
     seed: int = 0,
+    share: float | None = None,
+    temperature: float = 1.0,
 ) -> DataFrame:
-    """Draw ``k`` of ``docs`` so that they resemble the texts of ``target``.
+    """Draw ``k`` of ``docs``, or a ``share`` of them, so that they resemble ``target``.
 
     Gives ``doc_id, n_tokens, log_weight, gumbel_key, draw, kept`` for every document. By default
     ``k`` is the number of documents whose average token is at least ``min_ratio`` times as likely
@@ -152,9 +158,11 @@ def resample_documents(
     rows give no rows.
     """
     weights = materialize(importance_weights(docs, fit_log_ratios(docs, target, n_buckets)))
-    if k is None:
+    if k is None and share is not None:
+        k = round(share * weights.count())
+    elif k is None:
         k = weights.where(F.col("log_weight") >= STANDARD_TOKENS * math.log(min_ratio)).count()
-    return gumbel_top_k(weights, k, seed)
+    return gumbel_top_k(weights, k, seed, temperature)
 
 
 def labelled_good(docs: DataFrame, labels: DataFrame, max_documents: int = 1_000_000) -> DataFrame:

@@ -26,6 +26,8 @@ from samefolk.runtime.folders import new_folder
 VOCABULARY = "word_bpe_49k.json"
 # Sources weigh 1, 2 and 3 in turn over all of training. They start closer and end further apart.
 CURRICULUM = ((1.5, 0.5), (2.0, 2.0), (2.5, 3.5))
+# A document's weight then counts as the evidence of four tokens, so that doubtful ones are drawn.
+SAMPLING_TEMPERATURE = 32
 N_SHARDS = 8
 N_NEIGHBOURS = 20
 QUERY_EVERY = 20
@@ -43,7 +45,7 @@ def packed_pieces(
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, and where training first meets it."""
-    mixture = mix_sources(read_table(spark, data_dir, "documents"), CURRICULUM)
+    mixture = mix_sources(read_table(spark, data_dir, "documents"), CURRICULUM, cut_last=True)
     taken = mixture.draws.groupBy("doc_id").agg(
         F.sum("size").alias("taken"), F.min("position").alias("first_position")
     )
@@ -99,10 +101,15 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_index(vectors).search(queries, N_NEIGHBOURS)
 
 
-def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_sample(
+    spark: SparkSession, data_dir: str, share: float | None = None, seed: int = 0
+) -> DataFrame:
     """Each document's importance weight against those labelled good, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
-    return resample_documents(docs, labelled_good(docs, read_table(spark, data_dir, "labels")))
+    target = labelled_good(docs, read_table(spark, data_dir, "labels"))
+    return resample_documents(
+        docs, target, seed=seed, share=share, temperature=SAMPLING_TEMPERATURE
+    )
 
 
 def pii_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,20 +31,20 @@ def test_the_job_meets_reshared_targets(spark, tmp_path):
     found = {row.doc_id: row for row in queries.curriculum_mix(spark, data_dir).collect()}
     assert len(found) == len(rows)
 
-    sizes, taken, largest = Counter(), Counter(), Counter()
+    sizes, taken, n_cut = Counter(), Counter(), Counter()
     for doc_id, text, _, source in rows:
         size = len(words(text))
         assert found[doc_id].size == size
-        assert found[doc_id].taken in (0, size, 2 * size, 3 * size)
+        assert 0 <= found[doc_id].taken <= 3 * size
         sizes[source] += size
         taken[source] += found[doc_id].taken
-        largest[source] = max(largest[source], size)
+        n_cut[source] += found[doc_id].taken not in (0, size, 2 * size, 3 * size)
     targets = reshared_targets(sizes)
     assert targets["rare"] == taken["rare"] == 3 * sizes["rare"]
     for doc_id, _, _, source in rows:
         assert found[doc_id].source_size == sizes[source]
         assert found[doc_id].target == pytest.approx(targets[source])
-        assert abs(taken[source] - targets[source]) <= largest[source] / 2
+        assert abs(taken[source] - targets[source]) <= 0.5 and n_cut[source] <= 1
     assert set(queries.curriculum_mix(spark, data_dir).collect()) == set(found.values())
 
 
@@ -62,6 +62,15 @@ def test_each_source_follows_the_integral_of_its_schedule(spark):
         assert np.abs(np.cumsum([draw.source == source for draw in draws]) - demand).max() < 2
 
 
+def test_equal_times_go_by_id_and_only_last_draws_are_cut(spark):
+    text = " é\tone\n" + "word " * 5000
+    docs = table(spark, [(2, text, "en", "a"), (1, text, "en", "b")], "documents")
+    for cut_last, second in [(True, text[: 7 + 5 * 3499 - 1]), (False, text)]:
+        ordered = mix_sources(docs, [(1,)], 1.7, cut_last=cut_last).in_training_order(docs)
+        expected = [(1, text), (2, text), (1, second), (2, second)]
+        assert [row[:2] for row in ordered.collect()] == expected
+
+
 def test_the_training_order_survives_being_stored(spark, tmp_path):
     rows = [(i, prose(i, 8), "en", "ab"[i % 5 == 0]) for i in range(200)]
     docs = with_clashes(table(spark, [*rows, rows[0], (None, "no id", "en", "a")], "documents"))

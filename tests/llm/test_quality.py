@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from samefolk.llm import quality
+from samefolk.llm import quality, queries
 from samefolk.llm.tables import read_table
 from tests.llm.corpus import prose, table, with_clashes
 
@@ -39,10 +39,32 @@ def test_draws_follow_the_weights(spark):
     assert set(again) == set(drawn)
 
 
-def test_held_out_labels_are_predicted(spark, medium_dir):
+def test_draws_equal_a_plain_gumbel_top_k_with_ties_by_id(spark):
+    log_weight = "if(id % 10 = 0, -1e300, -id / 3) AS log_weight"
+    weights = spark.range(300).selectExpr("id AS doc_id", log_weight, "xxhash64(id, 5) AS lot")
+    keys = {
+        doc_id: weight / 8 - math.log(-math.log(((lot % 2**64 >> 12) + 0.5) / 2**52))
+        for doc_id, weight, lot in weights.collect()
+    }
+    order = sorted(keys, key=lambda doc_id: (-keys[doc_id], doc_id))
+    drawn = quality.gumbel_top_k(weights, 100, seed=5, temperature=8)
+    expected = [(n, doc_id, n < 100) for n, doc_id in enumerate(order)]
+    assert sorted(drawn.select("draw", "doc_id", "kept").collect()) == expected
+
+
+def test_another_seed_draws_another_sample_of_the_same_size(spark, medium_dir):
+    samples = [queries.quality_sample(spark, medium_dir, seed=n).where("kept") for n in (0, 1)]
+    first, second = ({row.doc_id for row in sample.collect()} for sample in samples)
+    assert first != second and len(first) == len(second)
+    assert queries.quality_sample(spark, medium_dir, share=0.25).where("kept").count() == 250
+
+
+@pytest.mark.parametrize("temperature", [1, queries.SAMPLING_TEMPERATURE])
+def test_held_out_labels_are_predicted(spark, medium_dir, temperature):
     docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
     target = quality.labelled_good(docs, labels.where("doc_id % 2 = 0"))
-    judged = quality.resample_documents(docs, target).join(labels.where("doc_id % 2 = 1"), "doc_id")
+    judged = quality.resample_documents(docs, target, temperature=temperature)
+    judged = judged.join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] >= 0.97
     assert kept[0] <= 0.15
