@@ -16,6 +16,7 @@ from samefolk.llm.packing import pack_documents
 from samefolk.llm.pii import mask_pii
 from samefolk.llm.quality import keep_resampled, labelled_good
 from samefolk.llm.queries import CURRICULUM, VOCABULARY
+from samefolk.llm.secret_scan import mask_secrets
 from samefolk.llm.stages import run_stages
 from samefolk.llm.tables import read_table
 from samefolk.llm.text_dedup import drop_near_duplicates
@@ -37,8 +38,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data in every row and count ``n_chars`` anew. A null text stays null."""
-    return mask_pii(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Mask credentials and personal data, and count ``n_chars`` anew. A null text stays null."""
+    return mask_pii(mask_secrets(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
