@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from samefolk.runtime.frames import quoted
 from samefolk.runtime.scratch import materialize
 from samefolk.runtime.skew import lookup_join
 
@@ -59,7 +60,9 @@ def maybe_listed(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
 
 
 def unlisted(rows: DataFrame, ids: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Exactly the rows whose ``keys`` are not in ``ids``. Only the doubtful ones are shuffled."""
+    """Exactly the rows whose ``keys`` aren't in saved ``ids``. Only doubtful ones are shuffled."""
+    if ids.count() > FILTER_IDS:
+        return rows.join(ids.select(*keys), [*keys], "left_anti").select(*map(quoted, rows.columns))
     bitmap, may_hold = _id_filter(ids, keys[0])
     cleared = rows.join(bitmap, may_hold, "left_semi").join(ids.select(*keys), [*keys], "left_anti")
     return rows.join(bitmap, may_hold, "left_anti").unionByName(cleared)

@@ -13,6 +13,7 @@ from tests.llm.corpus import near_copy_components, prose, table, with_clashes, w
 from tests.support.tables import read_rows
 
 PERSONAL = r"@mail|\+1 \(\d{3}\)|\d{16}|\d+(\.\d+){3}"
+PERSONAL += r"|(?i:password|secret|token|api_?key)\W*[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
 
 
 @pytest.mark.parametrize("job", [*queries.JOBS, corpus_pipeline.run])
@@ -28,7 +29,10 @@ def test_rows_of_nulls_have_a_defined_result(spark, tmp_path, job):
         queries.secret_report: [None, 20],
         queries.shard_manifest: [None, 20],
         queries.pii_report: [None, 20],
+        queries.repeated_passages: [None, 20],
+        queries.infill_examples: [None, 20],
         queries.nearest_neighbours: [],
+        queries.word_variants: [],
         corpus_pipeline.run: [],
     }
     assert Counter(row[0] for row in rows) == Counter(expected.get(job, [20]))
