@@ -2,71 +2,75 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samefolk.config import BALANCED, PRESETS, MatchingConfig
+from samefolk.kept_index import KeptIndex
 from samefolk.operators import blocking, buckets, evaluation, prepare, retrieval
-from samefolk.runtime.frames import settings_table
 from samefolk.runtime.scratch import materialize, scratch_scope
 from samefolk.sources.files import read_headerless_csv
+from samefolk.sources.saved_index import IndexLayout
 from samefolk.sources.store import Store
 
 
 @dataclass(frozen=True)
 class BlockIndex:
-    """All parties' ``records`` and the ``index`` over them. A hashed index has no records."""
+    """All parties' ``records`` and their ``keys``. A hashed index has no records."""
 
     parties: tuple[int, ...]
-    index: DataFrame
+    keys: DataFrame
     records: DataFrame | None
+    _keep: Callable[[Store], KeptIndex] | None = field(default=None, repr=False)
+
+    @cached_property
+    def index(self) -> DataFrame:
+        """One row per member of a block."""
+        return blocking.index_keys(self.keys)
 
     @property
     def blocks(self) -> DataFrame:
         """The index with one row per block."""
         return blocking.group_blocks(self.index)
 
-    def save(self, path: str) -> BlockIndex:
-        """Save the index in place of any earlier one at ``path``, and load it from there."""
-        spark = self.index.sparkSession
-        store = Store(spark, path)
-        with store.transaction():
-            store.replace(
-                "parties", settings_table(spark, [[p] for p in self.parties], "origin long")
-            )
-            store.replace("index", self.index)
-            if self.records is None:
-                store.drop("records")
-            else:
-                store.replace("records", self.records, ["origin"])
-        return BlockIndex.load(spark, path)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> BlockIndex:
-        store = Store(spark, path)
-        parties = tuple(row["origin"] for row in store.read("parties").collect())
-        records = store.read("records") if store.locations("records") else None
-        return cls(parties, store.read("index"), records)
-
-
-def _party_records(
+    def linking(self, left: int, rights: Collection[int]) -> DataFrame:
+        """The part of the index that a request selects."""
+        return retrieval.filter_blocks(self.index, left, rights)
+
+    def save(self, path: str) -> KeptIndex:
+        """Keep the index at ``path``, in place of any earlier one, to ask, probe and update it."""
+        return self._keep(Store(self.keys.sparkSession, path))
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> KeptIndex:
+        return KeptIndex(Store(spark, path))
+
+
+def _block_index(
     parties: Mapping[int, DataFrame],
     columns: Sequence[str],
     id_column: str | None,
-    keep_types: bool,
-) -> DataFrame:
+    width: int,
+    key_mode: str = "strict",
+    keep_types: bool = False,
+    salt: str | None = None,
+) -> BlockIndex:
     if len(parties) < 2 or not all(isinstance(origin, int) for origin in parties):
         raise ValueError("a linkage needs two or more parties, identified by whole numbers")
-    tagged = [
-        prepare.tag_origin(prepare.select_match_columns(table, columns, id_column), origin)
-        for origin, table in parties.items()
-    ]
-    records = prepare.union_parties(tagged, keep_types)
-    records = prepare.assign_ids(records) if id_column is None else prepare.check_ids(records)
-    return records.select("origin", "id", *prepare.positional_names(len(columns)))
+    records = prepare.records_of(parties, columns, id_column, keep_types)
+    layout = IndexLayout(records.columns[2:], width, key_mode, by_parties=True)
+    keys = blocking.key_records(records, layout.columns, width, key_mode)
+
+    def keep(store: Store) -> KeptIndex:
+        return KeptIndex.create(store, parties, records, columns, layout, salt, keep_types)
+
+    if salt is None:
+        return BlockIndex(tuple(parties), keys, records, keep)
+    return BlockIndex(tuple(parties), blocking.hash_keys(keys, salt), None, keep)
 
 
 def build_index(
@@ -82,9 +86,7 @@ def build_index(
     ``id_column`` must be unique within each party; without one, ids are generated. ``keep_types``
     widens the parties' column types to a common one before values are compared as text.
     """
-    records = _party_records(parties, columns, id_column, keep_types)
-    index = blocking.index_records(records, records.columns[2:], (), width, key_mode)
-    return BlockIndex(tuple(parties), index, records)
+    return _block_index(parties, columns, id_column, width, key_mode, keep_types)
 
 
 def build_hashed_index(
@@ -95,13 +97,11 @@ def build_hashed_index(
     width: int = blocking.DEFAULT_WIDTH,
 ) -> BlockIndex:
     """An index of parties, their own ids and salted key hashes, without any attribute value."""
-    records = _party_records(parties, columns, id_column, keep_types=False)
-    keyed = blocking.hash_keys(blocking.key_records(records, records.columns[2:], width), salt)
-    return BlockIndex(tuple(parties), blocking.index_keys(keyed), None)
+    return _block_index(parties, columns, id_column, width, salt=salt or "")
 
 
 def request_matches(
-    built: BlockIndex,
+    built: BlockIndex | KeptIndex,
     left: int,
     rights: Collection[int],
     reach: str = "requested",
@@ -120,7 +120,7 @@ def request_matches(
     if built.records is None and not keep_ids:
         raise ValueError("a hashed index can only answer with ids")
 
-    selected = retrieval.filter_blocks(built.index, left, rights)
+    selected = built.linking(left, rights)
     if reach == "requested":
         selected = retrieval.filter_origin(selected, {left, *rights})
     members = retrieval.distinct_members(selected)

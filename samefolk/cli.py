@@ -10,6 +10,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from samefolk import api, plans
 from samefolk.config import STRATEGIES, MatchingConfig
 from samefolk.functions.keys import KEY_MODES
+from samefolk.kept_index import make_probe
 from samefolk.operators.retrieval import REACHES
 from samefolk.runtime.scratch import scratch_scope
 from samefolk.sources import files
+from samefolk.sources.probes import Probe
+from samefolk.sources.rejects import read_checked
 from samefolk.sources.store import MissingTable, Store
+from samefolk.sources.withdrawals import Erasure, UnfinishedErasure, leftovers
+
+log = logging.getLogger(__name__)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -73,6 +80,10 @@ def _deliver(rows: DataFrame, path: str | None) -> None:
         rows.write.parquet(path)
 
 
+def _salt(args: argparse.Namespace) -> str | None:
+    return args.salt_file and Path(args.salt_file).read_text(encoding="utf-8").strip()
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = jobs().get(args.job)
     if job is None:
@@ -96,10 +107,9 @@ def _index(spark: SparkSession, args: argparse.Namespace) -> None:
             "a hashed index needs --id-column, as it keeps no records to look ids up in"
         )
     else:
-        with open(args.salt_file, encoding="utf-8") as salt:
-            built = api.build_hashed_index(
-                parties, args.columns, salt.read().strip(), args.id_column, args.width
-            )
+        built = api.build_hashed_index(
+            parties, args.columns, _salt(args), args.id_column, args.width
+        )
     built.save(args.output)
 
 
@@ -110,6 +120,35 @@ def _request(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def _add_party(spark: SparkSession, args: argparse.Namespace) -> None:
+    party, path = args.party
+    table = files.read_dataset(spark, path)
+    api.BlockIndex.load(spark, args.index).add_party(int(party), table, args.id_column, _salt(args))
+
+
+def _remove_party(spark: SparkSession, args: argparse.Namespace) -> None:
+    api.BlockIndex.load(spark, args.index).remove_party(args.party).check()
+
+
+def _hash(spark: SparkSession, args: argparse.Namespace) -> None:
+    table = files.read_dataset(spark, args.path)
+    make_probe(table, args.columns, _salt(args), args.id_column, args.width).save(args.output)
+
+
+def _probe(spark: SparkSession, args: argparse.Namespace) -> None:
+    probe = Probe.load(spark, args.hashes)
+    _deliver(api.BlockIndex.load(spark, args.index).probe(probe), args.result)
+
+
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+    checked = read_checked(spark, args.path, args.columns, args.multi_line)
+    checked.save(Store(spark, args.output)).report.show(truncate=False)
+
+
+def _leftovers(spark: SparkSession, args: argparse.Namespace) -> None:
+    Erasure(leftovers(Store(spark, args.folder))).check()
+
+
 def _resolve(spark: SparkSession, args: argparse.Namespace) -> None:
     config = MatchingConfig(
         args.threshold, args.min_columns, not args.no_phonetic, strategy=args.strategy
@@ -147,12 +186,41 @@ def _parser() -> argparse.ArgumentParser:
     index.add_argument("--output", required=True)
 
     request = commands.add_parser("request", help="get the records that link a party to others")
-    request.add_argument("--index", required=True, help="the output of the command 'index'")
     request.add_argument("--left", type=int, required=True)
     request.add_argument("--right", type=int, nargs="+", required=True)
     request.add_argument("--reach", choices=REACHES, default="requested")
     request.add_argument("--no-ids", action="store_true", help="withhold parties and ids")
 
+    add = commands.add_parser("add-party", help="add a party to an index, or replace its records")
+    add.add_argument("--party", metavar="ID=PATH", type=_assignment, required=True)
+    add.add_argument("--id-column", help="the party's own record id")
+    add.add_argument("--salt-file", help="the salt of a hashed index")
+
+    remove = commands.add_parser("remove-party", help="erase a party from an index for good")
+    remove.add_argument("--party", type=int, required=True)
+
+    hashes = commands.add_parser("hash", help="reduce a file to ids and hashes, for 'probe'")
+    hashes.add_argument("path")
+    hashes.add_argument("--columns", nargs="+", required=True, help="the index's match columns")
+    hashes.add_argument("--width", type=int, default=3, help="the index's width")
+    for option in ("--id-column", "--salt-file", "--output"):
+        hashes.add_argument(option, required=True)
+
+    probe = commands.add_parser("probe", help="find hashed records in an index without joining it")
+    probe.add_argument("--hashes", required=True, help="the output of the command 'hash'")
+
+    for command in (request, add, remove, probe):
+        command.add_argument("--index", required=True, help="the output of the command 'index'")
+
+    check = commands.add_parser("check", help="part text files into records and rejected lines")
+    check.add_argument("path")
+    check.add_argument("--columns", nargs="+", help="leave out for headerless six-column CSV")
+    check.add_argument("--multi-line", action="store_true", help="CSV values may hold line breaks")
+    check.add_argument("--output", required=True)
+
+    old = commands.add_parser("leftovers", help="list a folder's replaced files; fails if any")
+    old.add_argument("folder")
+
     resolve = commands.add_parser("resolve", help="match headerless six-column CSV datasets")
     resolve.add_argument("--left", required=True)
     resolve.add_argument("--right", nargs="+", required=True)
@@ -166,7 +234,7 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("folder")
     show.add_argument("table")
 
-    for command in (run, request, show):
+    for command in (run, request, probe, show):
         command.add_argument(
             "--result", help="write the rows to this new Parquet folder, not the screen"
         )
@@ -189,11 +257,22 @@ def main(argv: Sequence[str] | None = None) -> None:
         "run": _run,
         "index": _index,
         "request": _request,
+        "add-party": _add_party,
+        "remove-party": _remove_party,
+        "hash": _hash,
+        "probe": _probe,
+        "check": _check,
+        "leftovers": _leftovers,
         "resolve": _resolve,
         "show": _show,
     }
     try:
         with scratch_scope(spark):
             actions[args.command](spark, args)
+        if vars(args).get("output") and (old := leftovers(Store(spark, args.output))):
+            log.warning("%d replaced folders remain; the command 'leftovers' lists them", len(old))
+    except UnfinishedErasure as unfinished:
+        print(*unfinished.paths, sep="\n")
+        parser.exit(3, f"samefolk: {unfinished}\n")
     except (ValueError, MissingTable, AnalysisException) as error:
         parser.exit(2, f"samefolk: {str(error).splitlines()[0]}\n")

@@ -47,6 +47,12 @@ def masked_key(columns: Sequence[str], mask: str, key_mode: str = "strict") -> C
     return F.expr(f"concat_ws('{separator}', {', '.join(chosen)})")
 
 
+def masked_digest(columns: Sequence[str], mask: str) -> Column:
+    """A 64-bit hash of what ``masked_key`` would hold. Different keys can share it."""
+    chosen = [f"if({mask} & {1 << i} = 0, NULL, {quoted(c)})" for i, c in enumerate(columns)]
+    return F.expr(f"xxhash64({mask}, {', '.join(chosen)})")
+
+
 def key_values(key: str, width: int) -> list[Column]:
     """The values inside a strict key, as columns ``v1`` to ``v<width>``."""
     return [
@@ -61,6 +67,13 @@ def entity_key(columns: Sequence[str]) -> Column:
     return F.expr(f"concat_ws('|', {', '.join(parts)})")
 
 
+def masked_part(values: str, n_columns: int, mask: str) -> Column:
+    """The strict key of the columns in ``mask``, from an ``entity_key`` split into ``values``."""
+    chosen = [f"if({mask} & {1 << i} = 0, NULL, {values}[{i}])" for i in range(n_columns)]
+    key = f"concat_ws('|', {', '.join(chosen)})"
+    return F.expr(f"if('%00' IN ({', '.join(chosen)}), NULL, {key})")
+
+
 def salted_hash(value: Column, salt: str) -> Column:
     """SHA-256 of the salt and the value, in hexadecimal."""
     if not salt:

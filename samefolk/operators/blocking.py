@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 from samefolk.functions.keys import block_key, key_values, masked_key, null_mask, salted_hash
 from samefolk.operators.prepare import attribute_slots
 from samefolk.runtime.frames import quoted
-from samefolk.runtime.skew import lookup_join, with_group_figures
+from samefolk.runtime.skew import lookup_join, with_group_figures, with_position
 
 BLOCK = ("pass_id", "block_key")
 DEFAULT_WIDTH = 3
 # Every record is keyed once per pass, so settings with more passes than this are refused.
 MAX_PASSES = 1024
 MAX_COLUMNS = 31
+CHUNK_MEMBERS = 1_000
+
+_RECORDS = "transform(sort_array(members), m -> struct(m.origin AS origin, m.id AS id)) AS records"
 
 
 def passes_of(n_columns: int, *widths: int) -> list[int]:
@@ -46,6 +49,21 @@ def passes_from(n_columns: int, min_width: int) -> list[int]:
     return passes_of(n_columns, min_width, *range(min_width + 1, n_columns + 1))
 
 
+def covering_passes(ranked: Sequence[int], min_score: int, width: int) -> list[int] | None:
+    """Few passes of ``width`` columns, such that any ``min_score`` columns contain one of them.
+
+    The columns, ``ranked`` from the most telling, are dealt into groups, and passes stay within a
+    group. There are so few groups that ``min_score`` columns can't put under ``width`` in each,
+    even after taking the least telling ones, which are left out. Gives None beyond ``MAX_PASSES``.
+    """
+    n_groups, n_spare = divmod(min_score - 1, width - 1) if width > 1 else (1, min_score - 1)
+    groups = [ranked[first : len(ranked) - n_spare : n_groups] for first in range(n_groups)]
+    if sum(math.comb(len(group), width) for group in groups) > MAX_PASSES:
+        return None
+    choices = (choice for group in groups for choice in combinations(group, width))
+    return [sum(1 << i for i in choice) for choice in choices]
+
+
 def expand_passes(
     records: DataFrame,
     columns: Sequence[str],
@@ -102,12 +120,18 @@ def hash_keys(keyed: DataFrame, salt: str) -> DataFrame:
     return keyed.withColumn("block_key", salted_hash(F.col("block_key"), salt))
 
 
-def size_blocks(keyed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """An index of keyed records that still holds the blocks of a single member."""
+def size_blocks(
+    keyed: DataFrame, scope: Sequence[str] = (), hot: Sequence[int] | None = None
+) -> DataFrame:
+    """An index of keyed records that still holds the blocks of a single member.
+
+    ``hot`` has the digests of the hot keys, if a ``KeySketch`` has found them already.
+    """
     return (
         with_group_figures(
             keyed.selectExpr(*scope, *BLOCK, "origin", "id"),
             [*scope, *BLOCK],
+            hot=hot,
             block_size=F.count("*"),
             origins=F.collect_set("origin"),
         )
@@ -139,7 +163,7 @@ def index_records(
 def group_blocks(index: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per block, with its members in ``records``, ordered by id.
 
-    This form is for export and inspection: a row holds a whole block.
+    This form is for inspection: a row holds a whole block. ``chunk_blocks`` has no such limit.
     """
     # Collecting sorts the rows, which is fastest with the most varied key first.
     blocks = index.groupBy("block_key", "pass_id", *scope).agg(
@@ -148,7 +172,7 @@ def group_blocks(index: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return blocks.selectExpr(
         *scope,
         *BLOCK,
-        "transform(sort_array(members), m -> struct(m.origin AS origin, m.id AS id)) AS records",
+        _RECORDS,
         "bigint(size(members)) AS block_size",
         "sort_array(array_distinct(members.origin)) AS origins",
     )
@@ -167,9 +191,44 @@ def list_blocks(
     )
 
 
+def chunk_blocks(
+    index: DataFrame, scope: Sequence[str] = (), max_members: int = CHUNK_MEMBERS
+) -> DataFrame:
+    """``group_blocks`` in rows of at most ``max_members``, however large a block is.
+
+    Taken by ``chunk_no``, from 0, a block's ``n_chunks`` rows list its members in order. Each has
+    the ``block_size`` and ``origins`` of the whole. Only blocks of several chunks are numbered, and
+    that is spread over many tasks.
+    """
+    if max_members < 1:
+        raise ValueError(f"a chunk holds at least one member, not {max_members}")
+    is_large = F.col("block_size") > max_members
+    numbered = with_position(index.where(is_large), [*scope, *BLOCK], ["id", "origin"])
+    members = numbered.unionByName(index.where(~is_large).withColumn("position", F.lit(0)))
+    chunk_no = F.expr(f"position DIV {max_members:d} AS chunk_no")
+    chunks = members.groupBy("block_key", "pass_id", *scope, chunk_no, "block_size", "origins")
+    return chunks.agg(F.expr("collect_list(struct(id, origin)) AS members")).selectExpr(
+        *scope,
+        *BLOCK,
+        "chunk_no",
+        f"(block_size - 1) DIV {max_members:d} + 1 AS n_chunks",
+        _RECORDS,
+        "block_size",
+        "origins",
+    )
+
+
+def incomplete_blocks(chunks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The blocks of an export that has lost or repeated some of their chunks."""
+    blocks = chunks.groupBy(*scope, *BLOCK, "n_chunks", "block_size").agg(
+        F.count_distinct("chunk_no").alias("n_found"), F.sum(F.size("records")).alias("n_members")
+    )
+    return blocks.where("n_found != n_chunks OR n_members != block_size")
+
+
 def explode_members(blocks: DataFrame) -> DataFrame:
-    """Turn the rows of ``group_blocks`` back into an index."""
-    return blocks.selectExpr("*", "inline(records)").drop("records")
+    """Turn the rows of ``group_blocks`` or ``chunk_blocks`` back into an index."""
+    return blocks.selectExpr("*", "inline(records)").drop("records", "chunk_no", "n_chunks")
 
 
 def anchor_blocks(

@@ -7,14 +7,18 @@ An *assignment* is a row of ``left_id``, ``right_origin``, ``right_id``, ``match
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefolk.config import MatchingConfig
+from samefolk.operators.blocking import MAX_COLUMNS, MAX_PASSES
 from samefolk.operators.pairs import similarity_join
 from samefolk.operators.partners import partner_summary
 from samefolk.operators.prepare import phonetic_encode
+from samefolk.runtime.frames import quoted
+from samefolk.runtime.scratch import materialize
 
 ASSIGNMENT = ("left_id", "right_origin", "right_id", "matching_columns", "similarity")
 
@@ -27,11 +31,29 @@ def encode_sides(
     return phonetic_encode(left, encoded), phonetic_encode(right, encoded)
 
 
+def _best_of_pairs(
+    right: DataFrame, left: DataFrame, columns: Sequence[str], min_score: int
+) -> DataFrame:
+    """The best partners in tables too wide for ``partner_summary``. Left copies pair up once."""
+    distinct = left.groupBy("origin", *map(quoted, columns))
+    distinct = materialize(distinct.agg(F.min("id").alias("id"), F.count("*").alias("_copies")))
+    levels = (
+        similarity_join(distinct, right, columns, min_score)
+        .groupBy(F.expr("right_id AS id"), F.expr("right_origin AS origin"), "matching_columns")
+        .agg(F.min("left_id").alias("partner_id"), F.sum("left__copies").alias("n_tied"))
+    )
+    best = F.expr("max(struct(matching_columns, partner_id, n_tied)) AS best")
+    return levels.groupBy("id", "origin").agg(best).select("id", "origin", "best.*")
+
+
 def assign_best(
     left: DataFrame, right: DataFrame, columns: Sequence[str], min_score: int
 ) -> DataFrame:
     """Assign each right record to its best left record, the smallest id among ``n_tied``."""
-    return partner_summary(right, left, columns, min_score).selectExpr(
+    n_keys = sum(comb(len(columns), width) for width in range(min_score, len(columns) + 1))
+    is_wide = len(columns) > MAX_COLUMNS or n_keys > MAX_PASSES
+    summarize = _best_of_pairs if is_wide else partner_summary
+    return summarize(right, left, columns, min_score).selectExpr(
         "partner_id AS left_id",
         "origin AS right_origin",
         "id AS right_id",

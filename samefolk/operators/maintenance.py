@@ -34,17 +34,16 @@ def apply_changes(records: DataFrame, latest: DataFrame) -> DataFrame:
     return untouched.unionByName(latest.where("NOT deleted").select(*records.columns))
 
 
-def block_differences(
-    old: DataFrame, new: DataFrame, members: DataFrame, scope: Sequence[str]
-) -> DataFrame:
-    """The blocks whose members differ, given the changed records' ``old`` and ``new`` keys."""
+def block_differences(moves: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The blocks whose ids differ, from members' ``step`` of 1 or -1 and the new ``block_size``."""
     block = [*scope, *BLOCK]
-    steps = [old.selectExpr(*block, "id", "-1 AS step"), new.selectExpr(*block, "id", "1 AS step")]
-    moves = add_up(steps, [*block, "id"]).selectExpr(
-        *block, "int(step > 0) AS n_joined", "int(step < 0) AS n_left"
+    sized = [*block, "size_after"]
+    steps = moves.selectExpr(*block, "block_size AS size_after", "id", "step")
+    by_record = add_up([steps], [*sized, "id"]).selectExpr(
+        *sized, "int(step > 0) AS n_joined", "int(step < 0) AS n_left"
     )
     return (
-        add_up([moves, members.selectExpr(*block, "1 AS size_after")], block)
+        add_up([by_record], sized)
         .withColumn("size_before", F.expr("size_after - n_joined + n_left"))
         .where("n_joined + n_left > 0 AND greatest(size_before, size_after) > 1")
         .selectExpr(
@@ -56,6 +55,18 @@ def block_differences(
     )
 
 
+def row_differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that turn ``old`` into ``new``: ``key``, ``change_kind`` and the new values.
+
+    A row is ``added``, ``removed`` or ``changed``. Two nulls are equal.
+    """
+    values = F.struct(*[name for name in new.columns if name not in key])
+    before, after = old.select(*key, values.alias("old")), new.select(*key, values.alias("new"))
+    kind = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
+    differing = before.join(after, list(key), "full").where("NOT old <=> new")
+    return differing.selectExpr(*key, f"{kind} AS change_kind", "new.*")
+
+
 def lost_links(index: DataFrame, parties: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The staying records that match a leaving party: ``lost_parties`` and ``still_linked``."""
     leaving = parties.groupBy(*scope).agg(F.expr("sort_array(collect_set(origin)) AS leaving"))

@@ -7,16 +7,25 @@ of the inputs. A pair row holds both records' columns, prefixed ``left_`` and ``
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import comb
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samefolk.functions.compare import agreement_mask, matching_columns, sides, similarity
+from samefolk.operators import signatures
 from samefolk.operators.blocking import BLOCK, expand_passes, passes_of
+from samefolk.operators.prepare import positional_names
 from samefolk.runtime.frames import attribute_values, once, prefixed, quoted
-from samefolk.runtime.scratch import materialize
+from samefolk.runtime.scratch import materialize, over_all_cores
 from samefolk.runtime.skew import lookup_join, shuffle_join, tiled_join, with_position
 
+# With more columns or choices of them, a few narrower passes on hashes and a check are cheaper.
+NARROW_COLUMNS = 10
+NARROW_PASSES = 64
+
+_SIDES = ("left_", "right_")
+
 
 def score_pairs(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``matching_columns`` and ``similarity``."""
@@ -74,12 +83,41 @@ def cross_origin_join(
     return tiled_join(aimed, right, [*keys, "right_origin"])
 
 
+def wide_join(
+    left: DataFrame,
+    right: DataFrame,
+    columns: Sequence[str],
+    min_score: int,
+    scope: Sequence[str] = (),
+) -> DataFrame:
+    """``similarity_join`` within ``scope`` for many columns, through ``signatures``.
+
+    Only ids and short hashes of the values are keyed and shuffled. The pairs with enough equal
+    hashes then fetch their records, and are scored on the values themselves.
+    """
+    codes, record = positional_names(len(columns)), [*scope, "origin", "id"]
+    hashed = [materialize(signatures.coded(side, columns, record)) for side in (left, right)]
+    passes, keys = signatures.cheapest_passes(*hashed, codes, min_score, scope), [*scope, *BLOCK]
+    # Columns are renamed first: Spark's planner would try every mix of old and new names in a mask.
+    named = [prefixed(over_all_cores(side), prefix, scope) for side, prefix in zip(hashed, _SIDES)]
+    met = tiled_join(*map(signatures.signed, named, sides(codes), [passes] * 2), keys)
+    met = in_first_pass(met.where(matching_columns(*sides(codes)) >= min_score), codes, passes)
+    pairs = materialize(met.select(*scope, "left_origin", "left_id", "right_origin", "right_id"))
+    for side, prefix in zip((left, right), _SIDES):
+        own = [*scope, f"{prefix}origin", f"{prefix}id"]
+        pairs = lookup_join(pairs, prefixed(side, prefix, scope), own)
+    scored = score_pairs(pairs.withColumn("agreement", agreement_mask(*sides(columns))), columns)
+    return scored.where(F.col("matching_columns") >= min_score)
+
+
 def similarity_join(
     left: DataFrame, right: DataFrame, columns: Sequence[str], min_score: int
 ) -> DataFrame:
-    """All scored pairs with at least ``min_score`` equal columns."""
+    """All scored pairs with at least ``min_score`` equal columns, of up to 63."""
     if min_score < 1:
         raise ValueError("a minimum of 0 accepts every pair; count them with agreement_patterns")
+    if len(columns) > NARROW_COLUMNS or comb(len(columns), min_score) > NARROW_PASSES:
+        return wide_join(left, right, columns, min_score)
     return score_pairs(pass_join(left, right, columns, passes_of(len(columns), min_score)), columns)
 
 

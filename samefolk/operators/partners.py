@@ -11,12 +11,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import comb
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from samefolk.operators.blocking import expand_passes, passes_from
-from samefolk.runtime.frames import quoted
-from samefolk.runtime.skew import first_rows, shuffle_join, with_group_figures
+from samefolk.functions.keys import entity_key, masked_digest, masked_part, null_mask
+from samefolk.operators.blocking import covering_passes, expand_passes, passes_from, passes_of
+from samefolk.runtime.frames import once, quoted
+from samefolk.runtime.skew import (
+    first_rows,
+    hot_key_test,
+    over_groups,
+    shuffle_join,
+    with_group_figures,
+)
 
 KEY = ("block_key", "pass_mask")
 
@@ -86,20 +93,56 @@ def summarize_hits(hits: DataFrame, by: Sequence[str], n_columns: int, min_score
     )
 
 
+def _with_key_figures(
+    records: DataFrame, columns: Sequence[str], min_score: int, **figures: Column
+) -> DataFrame:
+    """``qualifying_keys`` with aggregates over each key's holders, at a fraction of the shuffle.
+
+    Every key contains one of a few pairs of columns, its *route*. A record is shuffled once per
+    route, as one packed text under a code of that pair's values, and gets the route's keys only
+    where it arrives: four rows travel in place of sixteen. Those with a hot code go key by key.
+    """
+    routes = covering_passes(range(len(columns)), min_score, 2) if min_score > 1 else []
+    passes, kept = passes_from(len(columns), min_score), records.drop(*columns).columns
+    if not 0 < 2 * len(routes) <= len(passes):
+        keyed = qualifying_keys(records, columns, min_score)
+        return with_group_figures(keyed.select(*KEY, *kept), KEY, **figures)
+    route_of = {mask: next(r for r in routes if mask & r == r) for mask in passes}
+    carried = [", ".join(str(mask) for mask in passes if route_of[mask] == r) for r in routes]
+
+    def keyed(routed: DataFrame) -> DataFrame:
+        masks = f"array({', '.join(f'array({listed})' for listed in carried)})"
+        rows = routed.selectExpr("*", r"split(_packed, '\\|') AS _values")
+        rows = rows.selectExpr("*", f"explode({masks}[int(_code % {len(routes)})]) AS pass_mask")
+        key = masked_part("_values", len(columns), "pass_mask")
+        return rows.withColumn("block_key", once(key)).where("block_key IS NOT NULL")
+
+    as_text = records.withColumns({c: F.col(quoted(c)).cast("string") for c in columns})
+    routed = as_text.withColumn("_packed", entity_key(columns))
+    routed = routed.select("*", F.posexplode(F.lit(routes)).alias("_route", "_pair"))
+    routed = routed.where(F.col("_pair").bitwiseAND(null_mask(columns)) == 0)
+    code = F.shiftrightunsigned(masked_digest(columns, "_pair"), 34) * len(routes) + F.col("_route")
+    routed = routed.select(*kept, "_packed", code.alias("_code"))
+    is_hot = hot_key_test(routed, ["_code"], "id")
+    arrived = keyed(routed.where(f"NOT ({is_hot or False})").repartition("_code"))
+    counted = over_groups(arrived.select(*KEY, *kept, "_code"), [*KEY, "_code"], figures)
+    if is_hot is None:
+        return counted.drop("_code")
+    crowds = with_group_figures(keyed(routed.where(is_hot)).select(*KEY, *kept), KEY, **figures)
+    return counted.drop("_code").unionByName(crowds)
+
+
 def partner_hits(
     records: DataFrame, candidates: DataFrame, columns: Sequence[str], min_score: int
 ) -> DataFrame:
     """Each key that a record shares with ``candidates``: its first holder and their number."""
-    both = both_sides(candidates, records, ["origin", "id", *columns])
-    return (
-        with_group_figures(
-            qualifying_keys(both, columns, min_score).selectExpr(*KEY, "is_left", "origin", "id"),
-            KEY,
-            partner_id=F.expr("min(if(is_left, id, NULL))"),
-            n_holders=F.expr("sum(int(is_left))"),
-        )
-        .where("NOT is_left AND n_holders > 0")
-    )
+    return _with_key_figures(
+        both_sides(candidates, records, ["origin", "id", *columns]),
+        columns,
+        min_score,
+        partner_id=F.expr("min(if(is_left, id, NULL))"),
+        n_holders=F.expr("sum(int(is_left))"),
+    ).where("NOT is_left AND n_holders > 0")
 
 
 def partner_summary(
@@ -167,3 +210,39 @@ def top_partners(
     )
     order = [F.desc("matching_columns"), "partner_id"]
     return first_rows(scored, ["id", "origin", "partner_origin"], order, n, "candidate_rank")
+
+
+def _widened(hashed: DataFrame, record: Sequence[str], n_columns: int, width: int) -> DataFrame:
+    """From the hashed keys of one width, those of that and every greater one.
+
+    Records agree on a set of columns exactly if they share the keys of some passes that cover it.
+    """
+    pass_ids = {mask: i for i, mask in enumerate(passes_of(n_columns, width))}
+
+    def wider(mask: int) -> str:
+        bits = [1 << i for i in range(n_columns) if mask >> i & 1]
+        firsts = [*range(0, len(bits) - width, width), len(bits) - width]
+        parts = [f"hashes[{pass_ids[sum(bits[first : first + width])]}]" for first in firsts]
+        return f"struct(concat({', '.join(parts)}) AS block_key, {mask} AS pass_mask)"
+
+    by_pass = "map_from_entries(collect_list(struct(pass_id, unhex(left(block_key, 32)))))"
+    keys = f"inline(array({', '.join(map(wider, passes_from(n_columns, width)))}))"
+    records = hashed.groupBy(*record).agg(F.expr(by_pass).alias("hashes"))
+    return records.selectExpr(*record, keys).where("block_key IS NOT NULL")
+
+
+def best_by_origin(
+    hashed: DataFrame, candidates: DataFrame, n_columns: int, width: int, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Each record's best partner in every origin of ``candidates``, from hashed keys alone.
+
+    Gives ``scope``, ``id``, ``partner_origin``, ``partner_id`` and ``matching_columns``. Ties go to
+    the smaller id. Of the candidates, only the keys that ``hashed`` has as well are needed.
+    """
+    own = _widened(hashed, [*scope, "id"], n_columns, width)
+    others = _widened(candidates, [*scope, "origin", "id"], n_columns, width)
+    hits = shuffle_join(own, key_holders(others, [*scope, *KEY]), [*scope, *KEY])
+    best = F.expr("min(struct(-bit_count(pass_mask) AS minus_score, partner_id)) AS best")
+    pair = [*scope, "id", "partner_origin"]
+    score = "-best.minus_score AS matching_columns"
+    return hits.groupBy(*pair).agg(best).selectExpr(*pair, "best.partner_id", score)

@@ -71,6 +71,22 @@ def union_parties(parties: Iterable[DataFrame], keep_types: bool = False) -> Dat
     return as_text(union_all(parties)) if keep_types else union_all(map(as_text, parties))
 
 
+def records_of(
+    parties: Mapping[int, DataFrame],
+    columns: Sequence[str],
+    id_column: str | None,
+    keep_types: bool = False,
+) -> DataFrame:
+    """The parties' tables as ``origin``, a checked or generated ``id``, and the match values."""
+    tagged = [
+        tag_origin(select_match_columns(table, columns, id_column), origin)
+        for origin, table in parties.items()
+    ]
+    records = union_parties(tagged, keep_types)
+    records = assign_ids(records) if id_column is None else check_ids(records)
+    return records.select("origin", "id", *positional_names(len(columns)))
+
+
 def phonetic_encode(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace the values of ``columns`` by their Soundex codes, so that Smith equals Smyth."""
     return records.withColumns({c: F.expr(f"soundex({quoted(c)})") for c in columns})

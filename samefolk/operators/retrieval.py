@@ -7,16 +7,25 @@ selects the blocks that hold a record of the left party and one of any right par
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefolk.operators.blocking import BLOCK
 from samefolk.operators.partners import other_origin_holders
+from samefolk.runtime.frames import any_of
 from samefolk.runtime.skew import lookup_join, with_group_figures
 
+ASKED = ("request_id", "linkage_id")
 # Whose records a request receives: only those of the parties it involves, or whole blocks.
 REACHES = ("requested", "block")
+# Bounds on the sets of parties that are collected, and on the ranges of them in one filter.
+MAX_PARTY_SETS = 10_000
+MAX_RANGES = 128
+
+# A prime, so that party ids in regular steps get different bits.
+_PARTY_BITS = 61
 
 
 def check_reach(reach: str) -> None:
@@ -30,6 +39,28 @@ def filter_blocks(index: DataFrame, left: int, rights: Collection[int]) -> DataF
     return index.where(F.array_contains("origins", left) & F.arrays_overlap("origins", named))
 
 
+def party_set() -> Column:
+    """A block's ``origins`` as a number with a bit for each, or 0 if there is only one.
+
+    Files can be sorted and skipped by a number, but not by an array. Parties may share a bit.
+    """
+    bit = f"shiftleft(1L, int(pmod(party, {_PARTY_BITS})))"
+    code = f"aggregate(origins, 0L, (code, party) -> code | {bit})"
+    return F.expr(f"if(size(origins) < 2, 0L, {code})")
+
+
+def linking_sets(index: DataFrame, left: int, rights: Collection[int]) -> Column:
+    """Ranges of the index's ``party_set`` that hold all blocks of ``filter_blocks``."""
+    own, named = 1 << left % _PARTY_BITS, sum({1 << right % _PARTY_BITS for right in rights})
+    present = index.where(f"party_set >= {own}").select("party_set").distinct()
+    codes = sorted(code for (code,) in present.take(MAX_PARTY_SETS + 1))
+    by_fit = groupby(codes, lambda code: bool(code & own and code & named))
+    runs = [list(run) for fits, run in by_fit if fits]
+    if len(codes) > MAX_PARTY_SETS or len(runs) > MAX_RANGES:
+        return F.col("party_set") >= own
+    return any_of([f"party_set BETWEEN {run[0]}L AND {run[-1]}L" for run in runs])
+
+
 def filter_origin(members: DataFrame, origins: Collection[int]) -> DataFrame:
     """The members that belong to the given parties."""
     return members.where(F.col("origin").isin(list(origins)))

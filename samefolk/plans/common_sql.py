@@ -122,11 +122,21 @@ NAMED_PARTIES = """(
     SELECT DISTINCT request_id, linkage_id, left_party, party_id AS right_party
     FROM match_requests JOIN request_parties USING (request_id) WHERE party_id != left_party)"""
 
-LATEST_CHANGES = """(FROM record_changes
-    QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY changed_at DESC, change_id DESC) = 1)"""
-
-CHANGED_RECORDS = f"""(
-    SELECT record_id, linkage_id, party_id, {EIGHT}, NULL::BIGINT AS last_change_id
-    FROM party_records ANTI JOIN record_changes USING (record_id)
-    UNION ALL
-    SELECT record_id, linkage_id, party_id, {EIGHT}, change_id FROM {LATEST_CHANGES} WHERE NOT deleted)"""
+
+def latest_changes(changes: str = "record_changes") -> str:
+    return f"""(FROM {changes}
+        QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY changed_at DESC, change_id DESC) = 1)"""
+
+
+def changed_records(records: str = "party_records", changes: str = "record_changes") -> str:
+    return f"""(
+        SELECT record_id, linkage_id, party_id, {EIGHT}, NULL::BIGINT AS last_change_id
+        FROM {records} ANTI JOIN {changes} USING (record_id)
+        UNION ALL
+        SELECT record_id, linkage_id, party_id, {EIGHT}, change_id
+        FROM {latest_changes(changes)} WHERE NOT deleted)"""
+
+
+LATEST_CHANGES = latest_changes()
+
+CHANGED_RECORDS = changed_records()

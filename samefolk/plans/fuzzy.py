@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samefolk.config import salt_or_default
-from samefolk.functions.compare import dice, jaccard, matching_columns, sides
+from samefolk.functions.compare import agreement_text, dice, jaccard, matching_columns, sides
+from samefolk.functions.parts import PARTS, field_parts
 from samefolk.functions.text import iso_date
 from samefolk.operators import minhash, pairs
 from samefolk.operators.typos import typo_join
-from samefolk.sources.store import Store
+from samefolk.runtime.scratch import materialize
+from samefolk.sources.store import Store, among, partitions_in
 from samefolk.sources.tables import (
     CORE_ATTRIBUTES,
     IDENTITY,
     LINKAGE,
+    PARTY,
     party_records,
     read_table,
     study_sides,
@@ -28,6 +31,22 @@ def typo_tolerant_join(spark: SparkSession, data_dir: str, min_close: int = 4) -
     return typo_join(left, right, CORE_ATTRIBUTES, min_close)
 
 
+def match_on_field_parts(spark: SparkSession, data_dir: str, min_parts: int = 12) -> DataFrame:
+    """Pair each founder's records with other parties' by twenty parts of their eight attributes.
+
+    This finds people whose fields nearly all have some small error. ``agreement`` has a digit for
+    each of ``functions.parts.PARTS``.
+    """
+    founders = partitions_in(read_table(spark, data_dir, "linkages"), ["linkage_id", "created_by"])
+    records = materialize(party_records(spark, data_dir).select(*PARTY, "id", *field_parts()))
+    left, right = records.where(among(PARTY, founders)), records.where(~among(PARTY, founders))
+    return pairs.wide_join(left, right, list(PARTS), min_parts, LINKAGE).select(
+        *("linkage_id", "left_id", "right_id", "right_origin"),
+        F.col("matching_columns").alias("matching_parts"),
+        agreement_text("agreement", len(PARTS)).alias("agreement"),
+    )
+
+
 def swapped_name_matches(spark: SparkSession, data_dir: str, min_columns: int = 3) -> DataFrame:
     """Find the pairs that agree better once given and family name change places."""
     names = ("given_name", "family_name")

@@ -1,5 +1,6 @@
 """The exact results among the fuzzy jobs, stated in SQL."""
 
+from samefolk.functions.parts import PARTS
 from samefolk.plans.common_sql import iso_date, score
 from samefolk.sources.tables import CORE_ATTRIBUTES
 
@@ -67,3 +68,18 @@ SELECT review_id, {score()} AS matching_columns, {score()} / 5 AS similarity,
        {_distance("street")} AS street_distance,
        abs({iso_date("a.birth_date")} - {iso_date("b.birth_date")})::INT AS days_apart
 FROM {LISTED_PAIRS}"""
+
+_PARTS = ", ".join(
+    f"nullif(regexp_extract(lower({attribute}), '{pattern}', 1), '') AS {name}"
+    for name, (attribute, pattern) in PARTS.items()
+)
+
+MATCH_ON_FIELD_PARTS = f"""
+WITH parts AS MATERIALIZED (
+    SELECT linkage_id, party_id, record_id, party_id = created_by AS is_founder, {_PARTS}
+    FROM party_records JOIN linkages USING (linkage_id))
+SELECT linkage_id, a.record_id AS left_id, b.record_id AS right_id, b.party_id AS right_origin,
+       {score(PARTS)} AS matching_parts,
+       {" || ".join(f"if(a.{name} = b.{name}, '1', '0')" for name in PARTS)} AS agreement
+FROM parts a JOIN parts b USING (linkage_id)
+WHERE a.is_founder AND NOT b.is_founder AND matching_parts >= 12"""

@@ -1,6 +1,6 @@
 """The results of the maintenance jobs, stated in SQL as if everything were rebuilt."""
 
-from samefolk.plans.common_sql import CHANGED_RECORDS, keyed, matches
+from samefolk.plans.common_sql import CHANGED_RECORDS, changed_records, keyed, matches
 from samefolk.plans.record_index_sql import hashed_blocks
 from samefolk.plans.upload_index_sql import SNAPSHOTS, blocks_of
 
@@ -36,6 +36,23 @@ SELECT record_id, linkage_id, list(DISTINCT other_party ORDER BY other_party) FI
        bool_or(NOT lost AND other_party != party_id) AS still_linked
 FROM links GROUP BY ALL HAVING bool_or(lost)"""
 
+ENFORCE_WITHDRAWALS = f"""
+WITH gone AS (SELECT DISTINCT linkage_id, party_id, true AS withdrawn FROM participants WHERE NOT accepted),
+staying AS (FROM party_records ANTI JOIN gone USING (linkage_id, party_id)),
+admitted AS (FROM record_changes ANTI JOIN gone USING (linkage_id, party_id)),
+remaining AS MATERIALIZED {changed_records("staying", "admitted")},
+facts AS (
+    SELECT linkage_id, party_id, 'supplied' AS kind, record_id AS id FROM party_records
+    UNION SELECT linkage_id, party_id, 'change', change_id FROM record_changes
+    UNION SELECT linkage_id, party_id, 'invited', 0 FROM participants
+    UNION SELECT linkage_id, party_id, 'saved', record_id FROM remaining
+    UNION SELECT linkage_id, party_id, 'indexed', record_id FROM {matches("remaining")})
+SELECT linkage_id, party_id, gone.withdrawn IS NOT NULL AS withdrawn,
+       count(gone.withdrawn) FILTER (kind = 'supplied') AS n_erased,
+       count(gone.withdrawn) FILTER (kind = 'change') AS n_refused,
+       count(*) FILTER (kind = 'saved') AS n_records, count(*) FILTER (kind = 'indexed') AS n_indexed
+FROM facts LEFT JOIN gone USING (linkage_id, party_id) GROUP BY ALL"""
+
 MAINTAIN_HASHED_INDEX = f"""
 WITH remaining AS MATERIALIZED (
     FROM {CHANGED_RECORDS}

@@ -1,7 +1,7 @@
 """The indexes over the parties' record tables, stated in SQL."""
 
 from samefolk.config import PUBLIC_SALT
-from samefolk.plans.common_sql import EIGHT, POSITIONAL, keyed, match_values
+from samefolk.plans.common_sql import EIGHT, MATCH_VALUES, POSITIONAL, keyed, match_values, matches
 from samefolk.sources.tables import ATTRIBUTES
 
 STRICT_KEY = (
@@ -33,3 +33,9 @@ def hashed_blocks(table: str) -> str:
 
 
 BUILD_HASHED_INDEX = hashed_blocks("party_records")
+
+PROBE_HASHED_INDEX = f"""
+SELECT record_id, linkage_id, other_party, other_id AS best_id, score AS matching_columns
+FROM {matches(MATCH_VALUES, columns=POSITIONAL)} JOIN linkages USING (linkage_id)
+WHERE party_id = created_by AND other_party != created_by
+QUALIFY row_number() OVER (PARTITION BY record_id, other_party ORDER BY score DESC, other_id) = 1"""

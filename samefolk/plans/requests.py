@@ -14,11 +14,12 @@ from samefolk.runtime.frames import settings_table
 from samefolk.runtime.scratch import materialize
 from samefolk.sources import saved
 from samefolk.sources.prepared import MATCH_COLUMNS, match_values, submitted_requests
+from samefolk.sources.saved import REQUEST_STATUS
 from samefolk.sources.saved_index import IndexLayout, SavedIndex
-from samefolk.sources.store import Store, partitions_in
+from samefolk.sources.store import Partition, Store
 from samefolk.sources.tables import CORE_ATTRIBUTES, LINKAGE, as_table, party_records, read_table
 
-REQUEST_STATUS = "request_status"
+NAMED_LAYOUT = IndexLayout(MATCH_COLUMNS, by_parties=True)
 
 
 def _validated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +49,19 @@ def _with_errors(requests: DataFrame, built: Store) -> DataFrame:
     return requests.join(states, "linkage_id", "left").withColumn("error_message", error)
 
 
-def _whole_blocks(built: Store, requests: DataFrame, participants: DataFrame) -> DataFrame:
+def _whole_blocks(
+    built: Store, requests: DataFrame, asked: list[Partition], participants: DataFrame
+) -> DataFrame:
     """Per request, the values of all members of the blocks that it selects from a saved index."""
-    asked = participants.join(requests, "linkage_id", "left_semi")
-    invited = partitions_in(asked, ["linkage_id", "party_id"])
-    linkage_ids = {linkage_id for linkage_id, _ in invited}
+    linkage_ids = {linkage_id for _, linkage_id in asked}
+    participants = participants.where(F.col("linkage_id").isin(linkage_ids))
+    invited = [tuple(row) for row in participants.select("linkage_id", "party_id").collect()]
     uploaders = [party for party, _ in built.locations(saved.SNAPSHOTS) if party[0] in linkage_ids]
-    index = saved.read_index(built, linkage_ids)
+    if len(asked) == 1:
+        request = requests.select("linkage_id", "left_party", "right_parties").first()
+        index = saved.read_for_request(built, *request)
+    else:
+        index = saved.read_index(built, linkage_ids)
     members = retrieval.requested_members(index, requests, LINKAGE, reach="block")
     records = saved.read_records(built, invited + uploaders)
     return retrieval.fetch_records(records, members, LINKAGE).select("request_id", *MATCH_COLUMNS)
@@ -101,34 +108,38 @@ def answer_match_requests(
         requests = requests.where(F.col("request_id") == request_id)
     requests = materialize(_with_errors(requests, built))
     answerable = requests.where("verdict = 'accepted' AND error_message IS NULL")
-    matches = _whole_blocks(built, answerable, read_table(spark, data_dir, "participants"))
+    asked = answerable.select(*retrieval.ASKED).collect()
+    matches = _whole_blocks(built, answerable, asked, read_table(spark, data_dir, "participants"))
 
     store = Store(spark, output_dir)
     only = None if request_id is None else [request_id]
     with store.transaction():
-        delivered = saved.write_matches(
-            store, matches.select("request_id", *MATCH_COLUMNS), only, single_file
-        )
+        delivered = saved.write_matches(store, matches, only, single_file, asked)
         _record_requests(store, requests)
     return delivered
 
 
+def named_party_results(store: Store, requests: DataFrame) -> DataFrame:
+    """Per request, the ids and values of its own parties' matching records in a store."""
+    members = retrieval.requested_members(saved.read_index(store), requests, LINKAGE)
+    matches = retrieval.fetch_records(saved.read_records(store), members, LINKAGE)
+    return matches.selectExpr("request_id", "id AS record_id", "origin", *MATCH_COLUMNS)
+
+
+def deliver_to_named_parties(store: Store, records: DataFrame, requests: DataFrame) -> DataFrame:
+    """Save snapshots, their index and the ``named_party_results`` in one commit."""
+    with store.transaction():
+        SavedIndex.build_with_snapshots(store, records, NAMED_LAYOUT)
+        asked = requests.select(*retrieval.ASKED).collect()
+        return saved.write_matches(store, named_party_results(store, requests), asked=asked)
+
+
 def answer_requests_named_parties(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Answer requests with ids and values, giving away nothing of parties that weren't named."""
-    store = Store(spark, output_dir)
-    with store.transaction():
-        saved.write_records(store, match_values(spark, data_dir))
-        records = saved.read_records(store)
-        SavedIndex.build(store, records, IndexLayout(MATCH_COLUMNS))
-    members = retrieval.requested_members(
-        saved.read_index(store), submitted_requests(spark, data_dir), LINKAGE
-    )
-    matches = retrieval.fetch_records(records, members, LINKAGE)
-    return saved.write_matches(
-        store, matches.selectExpr("request_id", "id AS record_id", "origin", *MATCH_COLUMNS)
-    )
+    records, requests = match_values(spark, data_dir), submitted_requests(spark, data_dir)
+    return deliver_to_named_parties(Store(spark, output_dir), records, requests)
 
 
 def answer_requests_hashed(
@@ -138,11 +149,12 @@ def answer_requests_hashed(
     store, linkages = Store(spark, output_dir), read_table(spark, data_dir, "linkages")
     salt = salt_or_default(salt, output_dir)
     index = save_hashed_index(store, party_records(spark, data_dir), linkages, salt)
-    members = retrieval.requested_members(index, submitted_requests(spark, data_dir), LINKAGE)
+    requests = submitted_requests(spark, data_dir)
+    members = retrieval.requested_members(index, requests, LINKAGE)
     own = members.where("party_role = 'left'").selectExpr(
         "request_id", "id AS record_id", "matched_parties"
     )
-    return saved.write_matches(store, own)
+    return saved.write_matches(store, own, asked=requests.select(*retrieval.ASKED).collect())
 
 
 def count_matches_by_party(spark: SparkSession, data_dir: str) -> DataFrame:

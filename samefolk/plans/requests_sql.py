@@ -40,12 +40,17 @@ WHERE party_id = left_party AND other_party = right_party GROUP BY ALL"""
 BETWEEN_NAMED = """(party_id = left_party AND other_party = right_party
                     OR party_id = right_party AND other_party = left_party)"""
 
-ANSWER_REQUESTS_NAMED_PARTIES = f"""
-SELECT request_id, record_id, party_id AS origin, c1, c2, c3, c4, c5
-FROM (SELECT DISTINCT request_id, record_id
-      FROM {matches(MATCH_VALUES, columns=POSITIONAL)} JOIN {NAMED_PARTIES} USING (linkage_id)
-      WHERE {BETWEEN_NAMED})
-JOIN {MATCH_VALUES} USING (record_id)"""
+
+def named_party_answers(values: str) -> str:
+    return f"""
+    SELECT request_id, record_id, party_id AS origin, c1, c2, c3, c4, c5
+    FROM (SELECT DISTINCT request_id, record_id
+          FROM {matches(values, columns=POSITIONAL)} JOIN {NAMED_PARTIES} USING (linkage_id)
+          WHERE {BETWEEN_NAMED})
+    JOIN {values} USING (record_id)"""
+
+
+ANSWER_REQUESTS_NAMED_PARTIES = named_party_answers(MATCH_VALUES)
 
 BLOCK_MEMBERS = f"""(
     SELECT *, list(party_id) OVER block AS parties, count(*) OVER block AS block_size

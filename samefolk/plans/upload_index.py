@@ -9,8 +9,6 @@ with an ``error_message``, ``RUNNING`` once the snapshots of ``parties`` are sav
 from __future__ import annotations
 
 import logging
-import os.path
-from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
@@ -27,12 +25,15 @@ from samefolk.runtime.scratch import materialize, scratch_scope, side_by_side
 from samefolk.runtime.skew import lookup_join
 from samefolk.sources import saved, uploads
 from samefolk.sources.prepared import MATCH_COLUMNS
-from samefolk.sources.saved_index import IndexLayout, SavedIndex
+from samefolk.sources.saved_index import IndexLayout, KeyProfile, SavedIndex
 from samefolk.sources.store import Partition, Store, among
 from samefolk.sources.tables import LINKAGE, read_table, upload_lines
+from samefolk.sources.updates import BLOCK_CHUNKS
+from samefolk.sources.withdrawals import withdrawn
 
-STATUS = "linkage_status"
-MALFORMED = "malformed_lines"
+STATUS = saved.LINKAGE_STATUS
+_PROFILE = "key_profile"
+_SENDER = ("linkage_id", "party_id")
 _STATUS_SCHEMA = (
     "linkage_id long, status string, error_message string, parties array<long>, index_path string"
 )
@@ -54,22 +55,11 @@ def _read_progress(store: Store) -> dict[int, Progress]:
 
 
 def _write_progress(store: Store, progress: dict[int, Progress]) -> None:
-    buckets = defaultdict(list)
-    for (linkage_id, is_lone, _), path in store.locations(saved.INDEX):
-        buckets[linkage_id, is_lone].append(path)
-    rows = [
-        (key, *state, os.path.commonprefix(buckets[key, 0]).rpartition("/")[0] or None)
-        for key, state in sorted(progress.items())
-    ]
+    paths = saved.index_paths(store)
+    rows = [(key, *state, paths.get(key)) for key, state in sorted(progress.items())]
     store.replace(STATUS, settings_table(store.spark, rows, _STATUS_SCHEMA))
 
 
-def note_index_paths(store: Store) -> None:
-    """After an update, let the linkages' status, if the store keeps one, name the new folders."""
-    if store.has(STATUS):
-        _write_progress(store, _read_progress(store))
-
-
 def _readiness(files: DataFrame, linkages: DataFrame, participants: DataFrame) -> DataFrame:
     """For each linkage with files, whether all have agreed, what is wrong, and who sent files."""
     first_fault = (
@@ -113,7 +103,10 @@ class IndexBuild:
     ) -> None:
         self.store = store
         self._lines, self._linkages, self._participants = lines, linkages, participants
-        self._infer_types, self._max_bytes = infer_types, max_bytes
+        self._max_bytes = max_bytes
+        self._layout = IndexLayout(
+            MATCH_COLUMNS, key_mode="compat", infer_types=infer_types, by_parties=True
+        )
         self._errors: list[Exception] = []
         self._status = _read_progress(store)
 
@@ -182,11 +175,13 @@ class IndexBuild:
                 replaced = [(linkage_id, *own) for linkage_id in linkage_ids]
                 parties = [(i, party) for i in linkage_ids for party in own or ready[i].parties]
                 records, malformed = self._parse(files, parties)
-                side_by_side(
+                profile, _ = side_by_side(
                     self.store.spark,
-                    lambda: saved.write_records(self.store, records, replaced),
-                    lambda: self.store.replace(MALFORMED, malformed, uploads.FILE[:2], replaced),
+                    lambda: self._layout.write_records(self.store, records, replaced),
+                    lambda: self.store.replace(saved.MALFORMED, malformed, _SENDER, replaced),
                 )
+                covered = linkage_ids if profile and not own else []
+                self.store.set_note(_PROFILE, {"linkage_ids": covered, "profile": profile})
 
             if ready or not self.store.has(saved.SNAPSHOTS):
                 self._advance(ready, save)
@@ -217,7 +212,7 @@ class IndexBuild:
                     log.warning("linkage %s stays as it is: %s", linkage_id, fault or "not agreed")
         accepted = [(linkage_id, party) for linkage_id, late in joining.items() for party in late]
         records, malformed = self._parse(files, accepted)
-        self.store.replace(MALFORMED, malformed, uploads.FILE[:2], accepted)
+        self.store.replace(saved.MALFORMED, malformed, _SENDER, accepted)
         self._record(
             {
                 key: self._status[key]._replace(parties=sorted({*self._status[key].parties, *late}))
@@ -264,8 +259,9 @@ class IndexBuild:
         self._status |= states
 
     def _parse(self, files: DataFrame, parties: list[Partition]) -> tuple[DataFrame, DataFrame]:
-        """The records and the malformed lines in the files of these parties."""
-        split = uploads.split_csv(self._lines.where(among(uploads.FILE[:2], parties)))
+        """The records and the malformed lines of these parties, unless they have withdrawn."""
+        parties = set(parties) - set(withdrawn(self.store))
+        split = uploads.split_csv(self._lines.where(among(_SENDER, parties)))
         records = lookup_join(uploads.data_lines(split), _number_files(files), uploads.FILE).select(
             "linkage_id",
             F.expr("party_id AS origin"),
@@ -278,8 +274,10 @@ class IndexBuild:
 
     def _save_index(self, linkage_ids: list[int]) -> None:
         records = self.store.read(saved.SNAPSHOTS, saved.as_partitions(linkage_ids))
-        layout = IndexLayout(MATCH_COLUMNS, key_mode="compat", infer_types=self._infer_types)
-        SavedIndex.build(self.store, records, layout, linkage_ids=linkage_ids)
+        noted, profile = self.store.note(_PROFILE), None
+        if noted and noted["profile"] and set(linkage_ids) <= set(noted["linkage_ids"]):
+            profile = KeyProfile(*noted["profile"])
+        SavedIndex.build(self.store, records, self._layout, None, None, linkage_ids, profile)
 
 
 def build_report(store: Store) -> DataFrame:
@@ -349,18 +347,39 @@ def build_index_inferred_types(
     return build_block_index(spark, data_dir, output_dir, infer_types=True)
 
 
+def _built(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
+    build = IndexBuild.from_tables(spark, data_dir, output_dir)
+    if not build.store.has(saved.INDEX):
+        build.run()
+    return build.store
+
+
 def explode_members(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """List the members of every block of an index of uploads, each with the line that it came from.
 
-    Reads what ``build_block_index`` saved in ``output_dir``, or builds that first.
+    Reads what ``build_block_index`` saved in ``output_dir``, or builds that first. For nested
+    blocks, whole or in chunks, call ``trace_members``.
     """
-    build = IndexBuild.from_tables(spark, data_dir, output_dir)
-    if not build.store.has(saved.INDEX):
-        build.run()
-    blocks = group_blocks(saved.read_index(build.store), LINKAGE)
-    return trace_members(blocks, saved.read_records(build.store))
+    store = _built(spark, data_dir, output_dir)
+    return trace_members(saved.read_index(store), saved.read_records(store))
+
+
+def export_block_chunks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_members: int = blocking.CHUNK_MEMBERS,
+) -> DataFrame:
+    """Export the index with nested members, in rows of bounded size however large a block is.
+
+    Reads the index in ``output_dir``, or builds one of the uploads first. Saves ``block_chunks``.
+    """
+    store = _built(spark, data_dir, output_dir)
+    with scratch_scope(spark):
+        chunks = blocking.chunk_blocks(saved.read_index(store), LINKAGE, max_members)
+        return store.save(BLOCK_CHUNKS, chunks, LINKAGE)
 
 
 def resume_index_builds(

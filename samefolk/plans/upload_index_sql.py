@@ -1,5 +1,6 @@
 """The results of building indexes from uploads, stated in SQL."""
 
+from samefolk.operators.blocking import CHUNK_MEMBERS
 from samefolk.plans.common_sql import POSITIONAL, passes
 from samefolk.plans.uploads_sql import CHECKED_FILES, FILE
 
@@ -45,6 +46,13 @@ SELECT linkage_id, pass_id, concat_ws('_', v1, v2, v3) AS block_key,
        origin, id, file_name, line_no
 FROM {passes("snapshots", POSITIONAL)} QUALIFY block_size > 1"""
 
+EXPORT_BLOCK_CHUNKS = f"""
+WITH {SNAPSHOTS},
+blocks AS (SELECT *, (block_size - 1) // {CHUNK_MEMBERS} + 1 AS n_chunks FROM {blocks_of("snapshots")})
+SELECT linkage_id, pass_id, block_key, chunk_no, n_chunks,
+       records[chunk_no * {CHUNK_MEMBERS} + 1:(chunk_no + 1) * {CHUNK_MEMBERS}] AS records, block_size, origins
+FROM (SELECT *, unnest(range(n_chunks)) AS chunk_no FROM blocks)"""
+
 # The report of resumed builds, apart from its free-text error messages.
 BUILD_COUNTS = f"""
 WITH {SNAPSHOTS}, blocks AS {blocks_of("snapshots")}

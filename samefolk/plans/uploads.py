@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from samefolk.operators.cleaning import standardize_elements
 from samefolk.runtime.folders import new_folder
 from samefolk.runtime.frames import settings_table
+from samefolk.runtime.scratch import scratch_scope
 from samefolk.sources import files, uploads
 from samefolk.sources.column_types import fitting_types, type_name
+from samefolk.sources.rejects import check_lines
 from samefolk.sources.store import Store
 from samefolk.sources.tables import (
     ATTRIBUTES,
@@ -48,6 +50,19 @@ def read_mixed_format_uploads(
     return records.select(*LINE, uploads.file_format().alias("file_format"), *columns)
 
 
+def list_rejected_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Tell each party which of its uploaded lines can't be read as whole records, and why.
+
+    Saves ``records``, ``rejects`` and a ``report`` in which each file's lines add up. For your own
+    files, use ``samefolk.read_checked``.
+    """
+    with scratch_scope(spark):
+        checked = check_lines(upload_lines(spark, data_dir), ATTRIBUTES)
+        return checked.save(Store(spark, output_dir)).rejects
+
+
 def standardize_upload_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring CSV uploads with their own column names, orders and extras into one schema."""
     split = uploads.split_csv(uploads.of_format(upload_lines(spark, data_dir), "csv"))

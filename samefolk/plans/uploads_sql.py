@@ -54,6 +54,25 @@ READ_MIXED_FORMAT_UPLOADS = f"""
 WITH {NAMED_LINES}
 SELECT {FILE}, line_no, file_format, {named_fields(ATTRIBUTES[:6])} FROM named"""
 
+LIST_REJECTED_LINES = rf"""
+WITH {NAMED_LINES},
+judged AS (
+    SELECT {FILE}, line_no, n_fields, n_expected,
+           CASE WHEN file_format NOT IN ('csv', 'txt', 'json') THEN 'unsupported_type'
+                WHEN replace(line, ' ', '') = '' THEN 'blank'
+                WHEN file_format = 'json' THEN if(is_object, NULL, 'bad_json')
+                WHEN n_expected IS NULL THEN 'no_header' WHEN n_fields IS NULL THEN 'bad_quoting'
+                WHEN n_fields < n_expected THEN 'too_few_fields'
+                WHEN n_fields > n_expected THEN 'too_many_fields' END AS reason
+    FROM lines
+    LEFT JOIN (SELECT {FILE}, line_no, true AS is_object FROM objects) USING ({FILE}, line_no)
+    LEFT JOIN (SELECT {FILE}, line_no, len(fields)::INT AS n_fields FROM delimited) USING ({FILE}, line_no)
+    LEFT JOIN (SELECT {FILE}, len(fields)::INT AS n_expected FROM delimited WHERE line_no = 0) USING ({FILE})
+    WHERE line_no != 0 OR file_format NOT IN ('csv', 'txt'))
+SELECT {FILE}, line_no, line_text, reason, if(reason LIKE 'too%', n_fields, NULL) AS n_fields,
+       if(reason LIKE 'too%', n_expected, NULL) AS n_expected
+FROM judged JOIN upload_lines USING ({FILE}, line_no) WHERE reason IS NOT NULL"""
+
 STANDARDIZE_UPLOAD_SCHEMAS = f"""
 WITH {SPLIT_LINES},
 renamed AS (

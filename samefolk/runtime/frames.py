@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +26,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def in_halves[T](combine: Callable[[T, T], T], parts: Sequence[T]) -> T:
+    """Combine many parts as a balanced tree. A chain of them would be too deep for Spark."""
+    if len(parts) == 1:
+        return parts[0]
+    half = len(parts) // 2
+    return combine(in_halves(combine, parts[:half]), in_halves(combine, parts[half:]))
+
+
+def any_of(conditions: Sequence[str]) -> Column:
+    """Whether any of these SQL conditions holds."""
+    return F.expr(in_halves("({} OR {})".format, conditions or ["false"]))
+
+
 def prefixed(rows: DataFrame, prefix: str, but: Sequence[str] = ()) -> DataFrame:
     """Put ``prefix`` before every column name except those in ``but``."""
     return rows.toDF(*[name if name in but else prefix + name for name in rows.columns])

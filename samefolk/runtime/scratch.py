@@ -37,10 +37,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folders.remove_all()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder, which the open ``scratch_scope``, if any, will remove."""
+    return (_open_scope.get() or OwnFolders(spark)).make(shared_folder(spark), "scratch-")
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and give them without lineage, in their own session or ``spark``."""
     spark = spark or rows.sparkSession
-    path = (_open_scope.get() or OwnFolders(spark)).make(shared_folder(spark), "scratch-")
+    path = scratch_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -7,10 +7,11 @@ processed, and a key that isn't recognised as hot merely stays in one task.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from samefolk.runtime.frames import quoted, settings_table
@@ -23,6 +24,8 @@ MAX_HOT_KEYS = 10_000
 MAX_TILES_PER_SIDE = 1_024
 # Key sizes are estimated from this share of the rows, as a range partitioner does.
 PROBE_FRACTION = 0.01
+# A sketch counts so many keys at a time, and misses none that has a five-hundredth of its rows.
+SKETCHED_KEYS = 2_000
 
 
 def _digest(keys: Sequence[str]) -> str:
@@ -33,29 +36,80 @@ def _with_digest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", f"{_digest(keys)} AS _digest")
 
 
+def _is_probed(member: str) -> str:
+    return f"hash({quoted(member)}) < {math.ceil((2 * PROBE_FRACTION - 1) * 2**31)}"
+
+
 def _probe(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     """The key digests of a share of the rows, by a hash that Spark pushes down to the scan."""
-    bound = math.ceil((2 * PROBE_FRACTION - 1) * 2**31)
-    return rows.where(f"hash({quoted(member)}) < {bound}").selectExpr(f"{_digest(keys)} AS _digest")
+    return rows.where(_is_probed(member)).selectExpr(f"{_digest(keys)} AS _digest")
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str], member: str) -> str | None:
-    """A SQL condition that holds for the rows of hot keys, or None if there are none."""
-    sizes = _probe(rows, keys, member).groupBy("_digest").count()
-    hot = sizes.where(f"count >= {HOT_GROUP_ROWS * PROBE_FRACTION}").orderBy(F.desc("count"))
-    digests = [str(row["_digest"]) for row in hot.take(MAX_HOT_KEYS)]
-    return f"{_digest(keys)} IN ({', '.join(digests)})" if digests else None
+class KeySketch:
+    """Finds hot keys while ``rows`` are written, so that nothing has to read them for that alone.
 
+    A row has an ``id``, and one key for each list of columns in ``keys``. The rows of each value of
+    ``group`` are counted too. Write ``self.rows`` once, and then ask for the figures.
+    """
 
-def _windowed(rows: DataFrame, keys: Sequence[str], figures: dict[str, Column]) -> DataFrame:
+    def __init__(self, rows: DataFrame, keys: Sequence[Sequence[Column | str]], group: str) -> None:
+        def commonest(values: Column) -> Column:
+            return F.call_function("approx_top_k", values, *[F.lit(SKETCHED_KEYS)] * 2)
+
+        digests = [F.when(F.expr(_is_probed("id")), F.xxhash64(*key)) for key in keys]
+        counted = F.flatten(F.array(*map(commonest, digests)))
+        hot = F.filter(counted, lambda key: key["count"] >= HOT_GROUP_ROWS * PROBE_FRACTION)
+        self._observed = Observation()
+        figures = F.struct(hot.alias("hot"), commonest(F.col(group)).alias("sizes"))
+        self.rows = rows.observe(self._observed, F.to_json(figures).alias("figures"))
+
+    def _figure(self, name: str) -> list:
+        # Spark observes nothing of rows that it knows to be none.
+        if not self._observed._jo.getRow().length():
+            return []
+        return json.loads(self._observed.get["figures"])[name]
+
+    def hot_digests(self) -> list[int]:
+        """What ``with_group_figures`` takes as ``hot``."""
+        hottest = sorted(self._figure("hot"), key=lambda entry: -entry["count"])
+        return [entry["item"] for entry in hottest if entry.get("item")][:MAX_HOT_KEYS]
+
+    def group_sizes(self) -> list[tuple[int, int]]:
+        """The larger groups with their approximate numbers of rows."""
+        return [(entry["item"], entry["count"]) for entry in self._figure("sizes")]
+
+
+def hot_key_test(
+    rows: DataFrame, keys: Sequence[str], member: str, hot: Sequence[int] | None = None
+) -> str | None:
+    """A SQL condition that holds for the rows of hot keys, or None if there are none.
+
+    Unless the digests of the ``hot`` keys are known, a share of the rows is read to find them.
+    """
+    if hot is None:
+        sizes = _probe(rows, keys, member).groupBy("_digest").count()
+        large = sizes.where(f"count >= {HOT_GROUP_ROWS * PROBE_FRACTION}").orderBy(F.desc("count"))
+        hot = [row["_digest"] for row in large.take(MAX_HOT_KEYS)]
+    return f"{_digest(keys)} IN ({', '.join(map(str, hot))})" if hot else None
+
+
+def over_groups(rows: DataFrame, keys: Sequence[str], figures: dict[str, Column]) -> DataFrame:
+    """Add aggregates of each row's group, to rows that are partitioned by some of the ``keys``."""
     # Sorting by a number first spares most comparisons of text.
     group = Window.partitionBy(F.expr(_digest(keys)), *keys)
-    added = [figure.over(group).alias(name) for name, figure in figures.items()]
-    return rows.repartition(*keys).select("*", *added)
+    return rows.select("*", *[figure.over(group).alias(name) for name, figure in figures.items()])
+
+
+def _windowed(rows: DataFrame, keys: Sequence[str], figures: dict[str, Column]) -> DataFrame:
+    return over_groups(rows.repartition(*keys), keys, figures)
 
 
 def with_group_figures(
-    rows: DataFrame, keys: Sequence[str], member: str = "id", **figures: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    member: str = "id",
+    hot: Sequence[int] | None = None,
+    **figures: Column,
 ) -> DataFrame:
     """Add aggregates of each row's group to the row.
 
@@ -63,7 +117,7 @@ def with_group_figures(
     and a window. The rows of a hot group are scattered over all tasks instead of gathered; their
     few totals come from a partial aggregation and are broadcast.
     """
-    is_hot = hot_key_test(rows, keys, member)
+    is_hot = hot_key_test(rows, keys, member, hot)
     if is_hot is None:
         return _windowed(rows, keys, figures)
     salted = rows.withColumn("_salt", F.expr(f"if({is_hot}, hash({quoted(member)}), 0)"))

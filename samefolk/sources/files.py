@@ -68,16 +68,20 @@ def read_headerless_folders(spark: SparkSession, path: str, n_attributes: int =
     return rows.select(origin.cast("int").alias("origin"), *headerless_columns(n_attributes))
 
 
-def read_upload_lines(spark: SparkSession, linkage_id: int, paths: Mapping[int, str]) -> DataFrame:
+def read_upload_lines(
+    spark: SparkSession, linkage_id: int, paths: Mapping[int, str], by_path: bool = False
+) -> DataFrame:
     """Turn each party's uploaded text files (a file, folder or glob) into numbered lines.
 
     Large files are read in splits. Lines are numbered within their split, and each split then
-    adds the lengths of those before it.
+    adds the lengths of those before it. Where names repeat in different folders, name files
+    ``by_path``.
     """
+    name = "_metadata.file_path" if by_path else "_metadata.file_name"
     lines = union_all(
         spark.read.text(path).select(
             F.lit(party).cast("long").alias("party_id"),
-            F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
+            F.expr(f"url_decode(replace({name}, '+', '%2B')) AS file_name"),
             F.expr("_metadata.file_block_start AS split"),
             F.monotonically_increasing_id().alias("serial"),
             F.expr("value AS line_text"),

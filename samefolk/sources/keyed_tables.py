@@ -1,38 +1,19 @@
 """Saved tables that take lookups and updates at the cost of the batch, not of the table.
 
-Rows lie in folders by the hash of their key. Every write chooses a power of two of such buckets
-to suit its own size, and numbers n buckets from n to 2n - 1. So a bucket's number tells which
-hashes it holds, and a lookup opens only the folders that can hold its keys.
+Their files are laid out by the hash of the key, as ``sorted_files`` describes.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefolk.runtime.frames import union_all
 from samefolk.runtime.skew import lookup_join
-from samefolk.sources.store import Store, partitions_in
-
-BUCKET_ROWS = 2_000_000
-MAX_BUCKETS = 4096
-
-
-def buckets_for(n_rows: int) -> int:
-    """How many buckets to use for so many rows."""
-    return min(1 << max(math.ceil(n_rows / BUCKET_ROWS) - 1, 0).bit_length(), MAX_BUCKETS)
-
-
-def buckets_beside(bucket: int) -> int:
-    """How many buckets the write had that ``bucket`` belongs to."""
-    return 1 << (bucket.bit_length() - 1)
-
-
-def bucket_of(key: Sequence[str], n_buckets: Column) -> Column:
-    return (n_buckets + F.pmod(F.xxhash64(*key), n_buckets)).cast("int")
+from samefolk.sources.sorted_files import HASH, bucket_of, buckets_for, by_hash, seek
+from samefolk.sources.store import Store
 
 
 class LookupTable:
@@ -46,30 +27,28 @@ class LookupTable:
 
     def add(self, rows: DataFrame, n_rows: int = 0) -> None:
         """Save more rows. For a large load, ``n_rows`` should tell their number roughly."""
-        self._store.append(self.name, self._in_buckets(rows, n_rows), ["bucket"])
+        sorting = by_hash(self._key, bloom=bool(self._store.locations(self.name)))
+        self._store.append(self.name, self._in_buckets(rows, n_rows), ["bucket"], sorting)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The rows of all keys, or of those in ``keys``."""
-        rows = self._store.read(self.name)
         if keys is None:
-            return rows.drop("bucket")
-        keys = keys.select(*[F.col(name).cast(rows.schema[name].dataType) for name in self._key])
-        counts = {buckets_beside(bucket) for (bucket,), _ in self._store.locations(self.name)}
-        if max(counts, default=1) > 1:
-            finest = keys.select(bucket_of(self._key, F.lit(max(counts))).alias("bucket"))
-            touched = partitions_in(finest, ["bucket"])
-            rows = self._store.read(self.name, {(n + b % n,) for (b,) in touched for n in counts})
-        return lookup_join(rows, keys, self._key, "left_semi").select(*rows.columns[:-1])
+            return self._store.read(self.name).drop(HASH, "bucket")
+        schema = self._store.read(self.name, []).drop(HASH, "bucket").schema
+        keys = keys.select(*[F.col(name).cast(schema[name].dataType) for name in self._key])
+        rows = seek(self._store, self.name, keys.select(F.xxhash64(*self._key).alias(HASH)))
+        return lookup_join(rows, keys, self._key, "left_semi").select(*schema.names)
 
     def compact_if_due(self) -> None:
         """Merge small writes, as ``Store.merge_appends`` describes."""
-        self._store.merge_appends(self.name, self._merged)
+        self._store.merge_appends(self.name, self._merged, by_hash(self._key, bloom=True))
 
     def _merged(self, rows: DataFrame, is_all: bool) -> DataFrame:
         return self._in_buckets(rows, rows.count())
 
     def _in_buckets(self, rows: DataFrame, n_rows: int) -> DataFrame:
-        return rows.withColumn("bucket", bucket_of(self._key, F.lit(buckets_for(n_rows))))
+        hashed = rows.withColumn(HASH, F.xxhash64(*self._key))
+        return hashed.withColumn("bucket", bucket_of(buckets_for(n_rows)))
 
 
 class KeyedTable(LookupTable):

@@ -1,22 +1,45 @@
-"""The saved form of a linkage: parties' snapshots, the block index and delivered matches."""
+"""The saved form of a linkage: parties' snapshots, the block index and delivered matches.
+
+Changes to single records are not written into snapshots and index, but appended as *patches*: rows
+with a ``_version`` that are ``_present`` or mark a removal. The readers here lay them over the
+table, and whatever replaces a part of the table also drops its patches.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+import os.path
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefolk.operators.blocking import BLOCK
+from samefolk.operators.blocking import BLOCK, drop_singleton_blocks
+from samefolk.operators.retrieval import linking_sets, party_set
 from samefolk.runtime import folders
-from samefolk.sources.keyed_tables import bucket_of
+from samefolk.runtime.frames import settings_table
+from samefolk.runtime.skew import first_rows, lookup_join
+from samefolk.sources.sorted_files import HASH, bucket_of, buckets_for, by_hash, seek
 from samefolk.sources.store import MissingTable, Partition, Store
+from samefolk.sources.tables import LINKAGE, PARTY
+from samefolk.sources.withdrawals import admitted, withdrawn
 
 SNAPSHOTS = "snapshots"
+SNAPSHOT_PATCHES = "snapshot_patches"
 INDEX = "index"
-MATCHES = "matches"
+INDEX_PATCHES = "index_patches"
+RECORD_KEYS = "record_keys"
 APPLIED_CHANGES = "applied_changes"
+MATCHES = "matches"
+MALFORMED = "malformed_lines"
+LINKAGE_STATUS = "linkage_status"
+REQUEST_STATUS = "request_status"
+
+MEMBER = (*LINKAGE, *BLOCK, "origin", "id")
+FIGURES = ("block_size", "origins")
+_UNIQUE = ("block_key", "id")
+_DELIVERED = "delivered"
 
 log = logging.getLogger(__name__)
 
@@ -30,57 +53,186 @@ def present_partitions(store: Store, name: str) -> set[Partition]:
     return {values for values, path in store.locations(name) if folders.exists(store.spark, path)}
 
 
+def _patched(rows: DataFrame, patches: DataFrame, identity: Sequence[str]) -> DataFrame:
+    latest = first_rows(patches, identity, [F.desc("_version"), F.desc("_present")], 1, "_place")
+    untouched = rows.join(patches, list(identity), "left_anti")
+    return latest.where("_present").select(*rows.columns).unionByName(untouched)
+
+
 def write_records(
-    store: Store, records: DataFrame, only: Iterable[Partition] | None = None
+    store: Store, records: DataFrame, only: Collection[Partition] | None = None
 ) -> None:
     """Save one snapshot per linkage and party, in place of all earlier ones or those in ``only``.
 
     ``only`` lists ``(linkage_id, origin)`` for single parties and ``(linkage_id,)`` for linkages.
+    A party that has withdrawn gets none.
     """
-    store.replace(SNAPSHOTS, records, ("linkage_id", "origin"), only)
+    with store.transaction():
+        store.replace(SNAPSHOTS, admitted(store, records), PARTY, only)
+        store.drop(SNAPSHOT_PATCHES, only)
+        store.forget(RECORD_KEYS)
+
+
+def patch_records(store: Store, gone: DataFrame, added: DataFrame) -> None:
+    """Take records out of the snapshots by party and id, and put whole ones in."""
+    added = added.to(store.read(SNAPSHOTS, []).schema).selectExpr("*", "true AS _present")
+    rows = added.unionByName(gone.selectExpr(*PARTY, "id", "false AS _present"), True)
+    store.append(SNAPSHOT_PATCHES, rows.withColumn("_version", F.lit(store.next_commit)), PARTY)
+
+
+def fold_record_patches(store: Store) -> None:
+    """Write the snapshots that have patches anew, without any."""
+    parties = {party for party, _ in store.locations(SNAPSHOT_PATCHES)}
+    with store.transaction():
+        store.replace(SNAPSHOTS, current_records(store, parties), PARTY, parties)
+        store.drop(SNAPSHOT_PATCHES)
+
+
+def current_records(store: Store, only: Collection[Partition] | None = None) -> DataFrame:
+    """The saved records of all linkages, or of the linkages and parties in ``only``."""
+    records = store.read(SNAPSHOTS, only)
+    if not store.locations(SNAPSHOT_PATCHES, only):
+        return records
+    return _patched(records, store.read(SNAPSHOT_PATCHES, only), ["id", *PARTY])
 
 
 def read_records(store: Store, parties: Iterable[Partition] | None = None) -> DataFrame:
-    """All snapshots, or those of the given ``(linkage_id, origin)``.
+    """All snapshots, or those of the given ``(linkage_id, origin)`` that have not withdrawn.
 
     A party without a snapshot is skipped with a warning. It is an error if none is left.
     """
     if parties is None:
-        return store.read(SNAPSHOTS)
-    wanted, present = set(parties), present_partitions(store, SNAPSHOTS)
+        return current_records(store)
+    wanted = set(parties) - set(withdrawn(store))
+    present = present_partitions(store, SNAPSHOTS) | present_partitions(store, SNAPSHOT_PATCHES)
     for linkage_id, origin in sorted(wanted - present):
         log.warning("party %s has no snapshot in linkage %s", origin, linkage_id)
     if wanted and not wanted & present:
         raise MissingTable(f"none of the parties has a snapshot in {store.root}")
-    return store.read(SNAPSHOTS, wanted & present)
+    return current_records(store, wanted & present)
+
 
+def with_hash(keyed: DataFrame) -> DataFrame:
+    """Add the ``key_hash`` under which a key is filed in its linkage."""
+    return keyed.withColumn(HASH, F.xxhash64(*BLOCK))
 
-def with_bucket(keyed: DataFrame, n_buckets: Mapping[int, int]) -> DataFrame:
-    """Add the ``bucket`` of each key, given the linkages' numbers of buckets; others have one."""
-    entries = ", ".join(f"{linkage_id}L, {n}" for linkage_id, n in n_buckets.items() if n > 1)
+
+def _in_buckets(keyed: DataFrame, n_rows: Mapping[int, int]) -> DataFrame:
+    counts = {linkage_id: buckets_for(n) for linkage_id, n in n_rows.items()}
+    entries = ", ".join(f"{linkage_id}L, {n}" for linkage_id, n in counts.items() if n > 1)
     count = F.expr(f"coalesce(map({entries})[linkage_id], 1)" if entries else "1")
-    return keyed.withColumn("bucket", bucket_of(BLOCK, count))
+    return with_hash(keyed).withColumn("bucket", bucket_of(count))
+
+
+def rows_by_linkage(rows: DataFrame) -> dict[int, int]:
+    return dict(rows.groupBy(*LINKAGE).count().collect())
 
 
 def write_index(
     store: Store,
     index: DataFrame,
-    n_buckets: Mapping[int, int],
-    only: Iterable[Partition] | None = None,
+    n_rows: Mapping[int, int],
+    linkage_ids: Collection[int] | None = None,
+    by_parties: bool = False,
 ) -> None:
-    """Save one index per linkage, in place of all earlier ones or of the partitions in ``only``.
+    """Save one index per linkage, in place of all earlier ones or of those of ``linkage_ids``.
 
-    Partitions are ``(linkage_id, is_lone, bucket)``. Keys that one record holds alone are no
-    blocks, and lie apart: readers skip them, but a later record may match them.
+    ``n_rows`` tells the linkages' sizes roughly. Partitions are ``(linkage_id, is_lone, bucket)``.
+    Keys that one record holds alone are no blocks, and lie apart: readers skip them, but a later
+    record may match them. Files are in hash order, which suits changes. Ordered ``by_parties``
+    first, they let a request skip the blocks of other parties instead.
     """
-    rows = with_bucket(index.withColumn("is_lone", F.expr("int(block_size < 2)")), n_buckets)
-    store.replace(INDEX, rows, ("linkage_id", "is_lone", "bucket"), only)
+    only, first = as_partitions(linkage_ids), {"party_set": party_set()} if by_parties else {}
+    rows = index.withColumns({"is_lone": F.expr("int(block_size < 2)"), **first})
+    levels, sorting = (*LINKAGE, "is_lone", "bucket"), by_hash(_UNIQUE, list(first))
+    with store.transaction():
+        store.replace(INDEX, _in_buckets(rows, n_rows), levels, only, sorting=sorting)
+        store.drop(INDEX_PATCHES, only)
+
+
+def patch_index(store: Store, moved: DataFrame) -> None:
+    """Save members that are now ``_present`` or not, each with the new figures of its block."""
+    rows = moved.selectExpr(*MEMBER, *FIGURES, "_present", f"{store.next_commit} AS _version")
+    rows, sorting = _in_buckets(rows, rows_by_linkage(rows)), by_hash(_UNIQUE, bloom=True)
+    store.append(INDEX_PATCHES, rows, (*LINKAGE, "bucket"), sorting)
+
+
+def merge_patches(store: Store) -> None:
+    """Merge the small writes of patches, as ``Store.merge_appends`` describes."""
+    if store.has(SNAPSHOT_PATCHES):
+        store.merge_appends(SNAPSHOT_PATCHES)
+    if store.has(INDEX_PATCHES):
+        store.merge_appends(
+            INDEX_PATCHES,
+            lambda rows, is_all: _in_buckets(rows, rows_by_linkage(rows)),
+            by_hash(_UNIQUE, bloom=True),
+        )
+
+
+def _patched_index(rows: DataFrame, patches: DataFrame) -> DataFrame:
+    """A block's figures are those of its latest patch, so its other members needn't be written."""
+    block = [*LINKAGE, *BLOCK]
+    figures = patches.groupBy(*block).agg(F.max_by(F.struct(*FIGURES), "_version").alias("now"))
+    members = lookup_join(_patched(rows, patches, MEMBER), figures, block, "left")
+    return members.selectExpr(*MEMBER, *[f"coalesce(now.{f}, {f}) AS {f}" for f in FIGURES])
+
+
+def read_keys(store: Store, linkage_ids: Collection[int] | None = None) -> DataFrame:
+    """``read_index`` with the keys that one record holds alone."""
+    only = as_partitions(linkage_ids)
+    rows = store.read(INDEX, only).select(*MEMBER, *FIGURES)
+    if not store.locations(INDEX_PATCHES, only):
+        return rows
+    return _patched_index(rows, store.read(INDEX_PATCHES, only))
+
+
+def look_up_keys(store: Store, wanted: DataFrame) -> DataFrame:
+    """The rows of ``read_keys`` with a ``linkage_id`` and ``key_hash`` that are ``wanted``."""
+    rows = seek(store, INDEX, wanted, LINKAGE).select(*MEMBER, *FIGURES)
+    if store.locations(INDEX_PATCHES):
+        rows = _patched_index(rows, seek(store, INDEX_PATCHES, wanted, LINKAGE))
+    place = [*LINKAGE, HASH]
+    return lookup_join(with_hash(rows), wanted.select(*place).distinct(), place, "left_semi")
 
 
 def read_index(store: Store, linkage_ids: Iterable[int] | None = None) -> DataFrame:
     """The saved index of all linkages or the given ones. It is an error if none was ever saved."""
-    rows = store.read(INDEX, as_partitions(linkage_ids))
-    return rows.where("is_lone = 0").drop("is_lone", "bucket")
+    only = as_partitions(linkage_ids)
+    rows = store.read(INDEX, only).where("is_lone = 0").select(*MEMBER, *FIGURES)
+    if not store.locations(INDEX_PATCHES, only):
+        return rows
+    return drop_singleton_blocks(_patched_index(rows, store.read(INDEX_PATCHES, only)))
+
+
+def read_for_request(
+    store: Store, linkage_id: int, left: int, rights: Collection[int]
+) -> DataFrame:
+    """The blocks of a linkage that link ``left`` to any of ``rights``, and perhaps others.
+
+    Others are skipped unread if the index is ordered by parties, and no patch has changed those.
+    """
+    rows = store.read(INDEX, [(linkage_id, 0)])
+    if "party_set" not in rows.columns or store.locations(INDEX_PATCHES, [(linkage_id,)]):
+        return read_index(store, [linkage_id])
+    return rows.where(linking_sets(rows, left, rights)).select(*MEMBER, *FIGURES)
+
+
+def index_paths(store: Store) -> dict[int, str]:
+    """The folder of each linkage's blocks, for other tools. It doesn't hold their patches."""
+    buckets = defaultdict(list)
+    for (linkage_id, is_lone, _), path in store.locations(INDEX):
+        if not is_lone:
+            buckets[linkage_id].append(path)
+    return {key: os.path.commonprefix(paths).rpartition("/")[0] for key, paths in buckets.items()}
+
+
+def note_index_paths(store: Store) -> None:
+    """After an update, let the linkages' status, if the store keeps one, name the new folders."""
+    if store.has(LINKAGE_STATUS):
+        schema = "linkage_id long, index_path string"
+        paths = settings_table(store.spark, index_paths(store).items(), schema)
+        status = store.read(LINKAGE_STATUS).drop("index_path")
+        store.replace(LINKAGE_STATUS, status.join(paths, "linkage_id", "left"))
 
 
 def write_matches(
@@ -88,11 +240,28 @@ def write_matches(
     matches: DataFrame,
     request_ids: Iterable[int] | None = None,
     single_file: bool = False,
+    asked: Iterable[Partition] = (),
 ) -> DataFrame:
     """Deliver each request's rows to a folder of its own, and read them back.
 
-    A result is written in parallel unless ``single_file`` asks for one file per request.
+    A result is written in parallel unless ``single_file`` asks for one file per request. ``asked``
+    lists ``(request_id, linkage_id)``, so that a withdrawal can tell which results it concerns.
     """
-    only = as_partitions(request_ids)
-    store.replace(MATCHES, matches, ("request_id",), only, single_files=single_file)
+    only, linkage_of = as_partitions(request_ids), {str(key): value for key, value in asked}
+    with store.transaction():
+        store.replace(MATCHES, matches, ("request_id",), only, single_files=single_file)
+        store.set_note(_DELIVERED, (store.note(_DELIVERED) or {}) | linkage_of)
     return store.read(MATCHES, only)
+
+
+def revoke_matches(store: Store, linkage_ids: Collection[int]) -> None:
+    """Stop offering the results of these linkages, and any whose linkage isn't known."""
+    linkage_of, concerned = store.note(_DELIVERED) or {}, {None, *linkage_ids}
+    delivered = [request_id for (request_id,), _ in store.locations(MATCHES)]
+    revoked = [key for key in delivered if linkage_of.get(str(key)) in concerned]
+    store.drop(MATCHES, as_partitions(revoked))
+    if revoked and store.has(REQUEST_STATUS):
+        values = {"status": "FAILED", "error_message": "a party has withdrawn", "folder": None}
+        is_revoked = F.col("request_id").isin(revoked)
+        changed = {name: F.when(is_revoked, v).otherwise(F.col(name)) for name, v in values.items()}
+        store.replace(REQUEST_STATUS, store.read(REQUEST_STATUS).withColumns(changed))

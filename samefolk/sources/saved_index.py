@@ -4,26 +4,40 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from samefolk.functions.keys import block_key
 from samefolk.operators import blocking
 from samefolk.runtime.frames import union_all
 from samefolk.runtime.scratch import materialize
-from samefolk.runtime.skew import lookup_join
+from samefolk.runtime.skew import KeySketch, lookup_join
 from samefolk.sources import saved
 from samefolk.sources.column_types import apply_inferred_types
-from samefolk.sources.keyed_tables import buckets_beside, buckets_for
-from samefolk.sources.store import MissingTable, Store, partitions_in
-from samefolk.sources.tables import ATTRIBUTES, CORE_ATTRIBUTES, LINKAGE
+from samefolk.sources.sorted_files import HASH
+from samefolk.sources.store import MissingTable, Partition, Store, among, partitions_in
+from samefolk.sources.tables import ATTRIBUTES, CORE_ATTRIBUTES, LINKAGE, PARTY
+from samefolk.sources.withdrawals import admitted
 
 MATCH_COLUMNS_TABLE = "match_columns"
 _LAYOUT = "index_layout"
 _BLOCK = (*LINKAGE, *blocking.BLOCK)
-_MEMBER = (*_BLOCK, "origin", "id")
+
+
+def _salt_check(salt: str | None) -> str | None:
+    return salt and hashlib.pbkdf2_hmac("sha256", salt.encode(), _LAYOUT.encode(), 50_000).hex()[:8]
+
+
+class KeyProfile(NamedTuple):
+    """What indexing must know of its records beforehand: the linkages' sizes and the hot keys."""
+
+    n_records: list[tuple[int, int]]
+    hot: list[int] | None = None
 
 
 @dataclass(frozen=True)
@@ -32,6 +46,7 @@ class IndexLayout:
 
     Without ``columns``, each linkage has its own. A hashed index has a ``salt_check``, by which a
     later run's salt is recognised; it tells no more of the salt than any hashed key does.
+    ``by_parties`` orders the files for requests and not for changes; both work either way.
     """
 
     columns: Sequence[str] | None = None
@@ -39,15 +54,52 @@ class IndexLayout:
     key_mode: str = "strict"
     infer_types: bool = False
     salt_check: str | None = None
+    by_parties: bool = False
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "columns", self.columns and list(self.columns))
 
     @classmethod
     def of(cls, store: Store) -> IndexLayout | None:
         """The layout of a store's index, if it has one."""
         return cls(**note) if (note := store.note(_LAYOUT)) else None
 
+    def save(self, store: Store, linkages: DataFrame | None) -> None:
+        """Note the layout in a store, with the ``match_columns`` of any ``linkages``."""
+        store.set_note(_LAYOUT, asdict(self))
+        if linkages is not None:
+            store.replace(MATCH_COLUMNS_TABLE, linkages.select("linkage_id", "match_columns"))
 
-def _salt_check(salt: str | None) -> str | None:
-    return salt and hashlib.pbkdf2_hmac("sha256", salt.encode(), _LAYOUT.encode(), 50_000).hex()[:8]
+    def salted(self, salt: str | None) -> IndexLayout:
+        """This layout with keys hashed by ``salt``, or plain without one."""
+        if salt == "":
+            raise ValueError("the salt must not be empty")
+        return replace(self, salt_check=_salt_check(salt))
+
+    def keys(self, records: DataFrame, linkages: DataFrame | None, salt: str | None) -> DataFrame:
+        """The rows that ``records`` have in such an index, without the figures of their blocks."""
+        if self.salt_check and self.salt_check != _salt_check(salt):
+            raise ValueError("the index was hashed with another salt")
+        if self.infer_types:
+            records = apply_inferred_types(records, self.columns, LINKAGE)
+        if self.columns:
+            keyed = blocking.key_records(records, self.columns, self.width, self.key_mode)
+        else:
+            keyed = blocking.key_by_linkage(records, linkages, ATTRIBUTES, self.width)
+        keyed = keyed.select(*saved.MEMBER)
+        return blocking.hash_keys(keyed, salt) if self.salt_check else keyed
+
+    def write_records(
+        self, store: Store, records: DataFrame, only: Collection[Partition] | None = None
+    ) -> KeyProfile | None:
+        """Save snapshots, and profile their keys on the way if each record alone decides them."""
+        if self.infer_types or self.salt_check or not self.columns:
+            return saved.write_records(store, records, only)
+        passes = enumerate(combinations(self.columns, self.width))
+        keys = [(*LINKAGE, F.lit(i), block_key(columns, self.key_mode)) for i, columns in passes]
+        sketch = KeySketch(records, keys, *LINKAGE)
+        saved.write_records(store, sketch.rows, only)
+        return KeyProfile(sketch.group_sizes(), sketch.hot_digests())
 
 
 class SavedIndex:
@@ -66,87 +118,134 @@ class SavedIndex:
         layout: IndexLayout,
         linkages: DataFrame | None = None,
         salt: str | None = None,
-        linkage_ids: Iterable[int] | None = None,
+        linkage_ids: Collection[int] | None = None,
+        profile: KeyProfile | None = None,
     ) -> SavedIndex:
         """Index ``records`` in place of all linkages or ``linkage_ids``; hashed, given a ``salt``.
 
-        ``linkages`` has the ``match_columns`` for a layout that names no columns.
+        ``linkages`` has the ``match_columns`` for a layout that names no columns. Without their
+        ``profile``, the records are read beforehand to make one. Withdrawn parties are left out.
         """
-        if salt == "":
-            raise ValueError("the salt must not be empty")
-        columns = layout.columns and list(layout.columns)
-        layout = replace(layout, columns=columns, salt_check=_salt_check(salt))
+        layout = layout.salted(salt)
         with store.transaction():
-            store.drop(saved.INDEX, saved.as_partitions(linkage_ids))
-            if store.locations(saved.INDEX) and IndexLayout.of(store) != layout:
-                raise ValueError(f"the other linkages in {store.root} are keyed in another way")
-            store.set_note(_LAYOUT, asdict(layout))
-            if linkages is not None:
-                store.replace(MATCH_COLUMNS_TABLE, linkages.select("linkage_id", "match_columns"))
+            for name in (saved.INDEX, saved.INDEX_PATCHES):
+                store.drop(name, saved.as_partitions(linkage_ids))
+                if store.locations(name) and IndexLayout.of(store) != layout:
+                    raise ValueError(f"the other linkages in {store.root} are keyed in another way")
+            layout.save(store, linkages)
             if not store.has(saved.SNAPSHOTS):
                 store.drop(saved.APPLIED_CHANGES)
             index = cls(store, salt)
-            index._rebuild(records, linkage_ids)
+            index._rebuild(records, linkage_ids, profile)
         return index
 
-    def read(self, linkage_ids: Iterable[int] | None = None) -> DataFrame:
+    @classmethod
+    def build_with_snapshots(
+        cls,
+        store: Store,
+        records: DataFrame,
+        layout: IndexLayout,
+        linkages: DataFrame | None = None,
+    ) -> SavedIndex:
+        """Save ``records`` as snapshots and index those, in place of all earlier ones."""
+        with store.transaction():
+            profile = layout.write_records(store, records)
+            store.drop(saved.APPLIED_CHANGES)
+            return cls.build(store, saved.read_records(store), layout, linkages, profile=profile)
+
+    @property
+    def linkages(self) -> DataFrame | None:
+        """Each linkage's ``match_columns``, if they were given."""
+        return self.store.read(MATCH_COLUMNS_TABLE) if self.store.has(MATCH_COLUMNS_TABLE) else None
+
+    def read(self, linkage_ids: Collection[int] | None = None) -> DataFrame:
         return saved.read_index(self.store, linkage_ids)
 
     def keys(self, records: DataFrame) -> DataFrame:
-        """The rows that ``records`` have in this index, without the figures of their blocks."""
-        layout = self.layout
-        if layout.salt_check and layout.salt_check != _salt_check(self._salt):
-            raise ValueError(f"the index in {self.store.root} was hashed with another salt")
-        if layout.infer_types:
-            records = apply_inferred_types(records, layout.columns, LINKAGE)
-        if layout.columns:
-            keyed = blocking.key_records(records, layout.columns, layout.width, layout.key_mode)
-        else:
-            linkages = self.store.read(MATCH_COLUMNS_TABLE)
-            keyed = blocking.key_by_linkage(records, linkages, ATTRIBUTES, layout.width)
-        keyed = keyed.select(*_MEMBER)
-        return blocking.hash_keys(keyed, self._salt) if layout.salt_check else keyed
-
-    def saved_keys(
-        self, choose: Callable[[DataFrame], DataFrame], linkage_ids: Iterable[int] | None = None
-    ) -> DataFrame:
-        """The present ``keys`` of the records that ``choose`` picks by linkage, origin or id."""
-        only = saved.as_partitions(linkage_ids)
-        if self.store.has(saved.SNAPSHOTS) and not self.layout.salt_check:
-            return self.keys(choose(self.store.read(saved.SNAPSHOTS, only)))
-        return choose(self.store.read(saved.INDEX, only)).select(*_MEMBER)
+        """The rows that ``records`` get in this index. Those of withdrawn parties get none."""
+        return self.layout.keys(admitted(self.store, records), self.linkages, self._salt)
 
-    def update(self, gone: DataFrame, added: DataFrame) -> DataFrame:
-        """Take some ``keys`` out and put others in, and give all members of their blocks now.
+    def patch(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Give some records their ``new`` keys, in place of the ``old`` ones that hashes name.
 
-        Only the buckets that hold those keys are read and written. Inferred types depend on all of
-        a linkage's values, so there it is indexed anew from its snapshots, which must be current.
+        Both have party, id and ``key_hash``. Only the blocks that a record joins or leaves are
+        read, and only the members that move are written, however large their block is. Gives those
+        with a ``step`` of 1 or -1 and the new figures of their block.
+        """
+        held = [*PARTY, "id", HASH]
+        compared = new.join(old.selectExpr(*held, "true AS was_held"), held, "full")
+        moves = materialize(compared.where("was_held IS NULL OR pass_id IS NULL"))
+        before = saved.look_up_keys(self.store, moves)
+        before = before.join(moves.where("was_held").selectExpr(*held, "-1 AS step"), held, "left")
+        joining = moves.where("was_held IS NULL").selectExpr(*saved.MEMBER, "1 AS step")
+        members = union_all([joining, before.select(*saved.MEMBER, "step", "block_size")])
+        members = materialize(members.fillna(0, "step").withColumn("_present", F.expr("step >= 0")))
+
+        figures = members.groupBy(*_BLOCK).agg(
+            F.expr("count_if(_present) AS block_size"),
+            F.expr("sort_array(collect_set(if(_present, origin, NULL))) AS origins"),
+        )
+        # A record that was alone is written again, since readers skip the folder that it lies in.
+        moved = members.where("step != 0 OR block_size = 1").drop("block_size")
+        moved = materialize(lookup_join(moved, figures, _BLOCK))
+        saved.patch_index(self.store, moved)
+        return moved.where("step != 0")
+
+    def fold_patches(self) -> None:
+        """Write the linkages that have patches anew, with as many buckets as they need now."""
+        linkage_ids = {values[0] for values, _ in self.store.locations(saved.INDEX_PATCHES)}
+        n_rows = saved.rows_by_linkage(self._written(linkage_ids))
+        members = saved.read_keys(self.store, linkage_ids)
+        saved.write_index(self.store, members, n_rows, linkage_ids, self.layout.by_parties)
+
+    def replace_parties(self, parties: Collection[Partition], records: DataFrame | None) -> None:
+        """Give ``(linkage_id, origin)`` parties the keys of ``records``, or none.
+
+        Their linkages are written anew, so no current file keeps an old key. Inferred types depend
+        on all of a linkage's values, so there the snapshots are indexed again; update them first.
         """
-        sides = gone.selectExpr("*", "false AS is_added"), added.selectExpr("*", "true AS is_added")
-        counts = {p[0]: buckets_beside(p[-1]) for p, _ in self.store.locations(saved.INDEX)}
-        moves = materialize(saved.with_bucket(union_all(sides), counts))
-        touched = partitions_in(moves, [*LINKAGE, "bucket"])
-        only = [(linkage_id, lone, bucket) for linkage_id, bucket in touched for lone in (0, 1)]
+        is_replaced = among(PARTY, parties)
+        written = self._written({linkage_id for linkage_id, _ in parties})
+        added = [] if records is None else [self.keys(records).to(written.schema)]
+        concerned = written.where(is_replaced), *([] if records is None else [records])
+        linkage_ids = [key for (key,) in partitions_in(union_all(concerned), LINKAGE)]
         if self.layout.infer_types:
-            only = saved.as_partitions({linkage_id for linkage_id, _ in touched})
-            self._rebuild(self.store.read(saved.SNAPSHOTS, only), [i for (i,) in only])
-        else:
-            staying = self.store.read(saved.INDEX, only).join(moves, list(_MEMBER), "left_anti")
-            members = staying.select(*_MEMBER).union(moves.where("is_added").select(*_MEMBER))
-            saved.write_index(self.store, self._sized(members), counts, only)
-        return lookup_join(self.store.read(saved.INDEX, only), moves, _BLOCK, "left_semi")
-
-    def _sized(self, members: DataFrame) -> DataFrame:
-        """Add the figures of the blocks. Hashes are shuffled as bytes, at half their length."""
-        if not self.layout.salt_check:
-            return blocking.size_blocks(members, LINKAGE)
-        sized = blocking.size_blocks(members.withColumn("block_key", F.unhex("block_key")), LINKAGE)
-        return sized.withColumn("block_key", F.lower(F.hex("block_key")))
-
-    def _rebuild(self, records: DataFrame, linkage_ids: Iterable[int] | None) -> None:
+            only = saved.as_partitions(linkage_ids)
+            self._rebuild(saved.current_records(self.store, only), linkage_ids)
+        elif linkage_ids:
+            staying = saved.read_keys(self.store, linkage_ids).where(~is_replaced)
+            n_rows = saved.rows_by_linkage(union_all([written.where(~is_replaced), *added]))
+            self._write(union_all([staying, *added]), n_rows, linkage_ids)
+
+    def _written(self, linkage_ids: Collection[int]) -> DataFrame:
+        """All members in the linkages' files, also those that a patch has taken out."""
+        names = [name for name in (saved.INDEX, saved.INDEX_PATCHES) if self.store.has(name)]
+        only = saved.as_partitions(linkage_ids)
+        return union_all(self.store.read(name, only).select(*saved.MEMBER) for name in names)
+
+    def _write(
+        self,
+        members: DataFrame,
+        n_rows: dict[int, int],
+        linkage_ids: Collection[int] | None,
+        hot: list[int] | None = None,
+    ) -> None:
+        """Save keys with the figures of their blocks. Hashes are shuffled as bytes."""
+        if self.layout.salt_check:
+            members = members.withColumn("block_key", F.unhex("block_key"))
+        sized = blocking.size_blocks(members, LINKAGE, hot)
+        if self.layout.salt_check:
+            sized = sized.withColumn("block_key", F.lower(F.hex("block_key")))
+        saved.write_index(self.store, sized, n_rows, linkage_ids, self.layout.by_parties)
+        self.store.forget(saved.RECORD_KEYS)
+
+    def _rebuild(
+        self,
+        records: DataFrame,
+        linkage_ids: Collection[int] | None,
+        profile: KeyProfile | None = None,
+    ) -> None:
         columns = self.layout.columns or CORE_ATTRIBUTES
         n_passes = max(math.comb(len(columns), self.layout.width), 1)
-        sizes = records.groupBy(*LINKAGE).count().collect()
-        counts = {linkage_id: buckets_for(n * n_passes) for linkage_id, n in sizes}
-        members = self._sized(self.keys(records))
-        saved.write_index(self.store, members, counts, saved.as_partitions(linkage_ids))
+        sizes, hot = profile or KeyProfile(list(saved.rows_by_linkage(records).items()))
+        self._write(self.keys(records), {key: n * n_passes for key, n in sizes}, linkage_ids, hot)

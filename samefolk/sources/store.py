@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import copy
 import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,13 @@ class MissingTable(FileNotFoundError):
     """The store holds no committed table of that name."""
 
 
+class Sorting(NamedTuple):
+    """The order of the rows within each file, and the Parquet options to write them with."""
+
+    columns: Sequence[str] = ()
+    options: Mapping[str, object] = {}
+
+
 def _partition_of(folder: str) -> Partition:
     return tuple(int(level.partition("=")[2]) for level in folder.split("/")[1:])
 
@@ -109,6 +117,11 @@ class Store:
     def table_names(self) -> list[str]:
         return sorted(self._state["tables"])
 
+    @property
+    def written_names(self) -> list[str]:
+        """The tables that have files here, whether or not a commit lists them."""
+        return sorted(set(map(_write_of, folders.find(self.spark, self.root, "*/write=*"))))
+
     def note(self, name: str) -> dict | None:
         """Settings that were committed with the tables."""
         return self._state.get("notes", {}).get(name)
@@ -149,9 +162,17 @@ class Store:
     def _folders(self, name: str) -> list[str]:
         return self._state["tables"][name]["folders"] if self.has(name) else []
 
-    def locations(self, name: str) -> list[tuple[Partition, str]]:
-        """The partition values and the path of each folder of a table."""
-        return [(_partition_of(f), f"{self.root}/{name}/{f}") for f in self._folders(name)]
+    def locations(
+        self, name: str, only: Iterable[Partition] | None = None
+    ) -> list[tuple[Partition, str]]:
+        """The partition values and the path of each folder of a table, or of those in ``only``."""
+        wanted, _ = _split(self._folders(name), only)
+        return [(_partition_of(folder), f"{self.root}/{name}/{folder}") for folder in wanted]
+
+    def size_in_bytes(self, name: str) -> int:
+        """The size of the writes that a table still uses."""
+        writes = set(map(_write_of, self._folders(name)))
+        return sum(folders.size_in_bytes(self.spark, f"{self.root}/{name}/{w}") for w in writes)
 
     def read(self, name: str, only: Iterable[Partition] | None = None) -> DataFrame:
         """The table, or the partitions in ``only``, as of now: later writes don't change it."""
@@ -180,6 +201,7 @@ class Store:
         partition_by: Sequence[str] = (),
         only: Iterable[Partition] | None = None,
         single_files: bool = False,
+        sorting: Sorting = Sorting(),
     ) -> None:
         """Save ``rows`` in place of the whole table, or of the partitions in ``only``.
 
@@ -187,7 +209,8 @@ class Store:
         written by many tasks, unless ``single_files`` is set.
         """
         with self.transaction():
-            written = self._write(name, _arranged(rows, partition_by, single_files), partition_by)
+            arranged = _arranged(rows, partition_by, single_files)
+            written = self._write(name, arranged, partition_by, sorting)
             self.drop(name, only)
             table = self._state["tables"].setdefault(name, {"folders": [], "partial": []})
             table["schema"] = rows.schema.jsonValue()
@@ -202,11 +225,23 @@ class Store:
                 in_part = {*table["partial"], *map(_write_of, dropped)} & set(map(_write_of, kept))
                 table.update(folders=kept, partial=sorted(in_part))
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def forget(self, name: str) -> None:
+        """Drop a table as if it had never been saved. No file is deleted."""
+        if self.has(name):
+            with self.transaction():
+                del self._state["tables"][name]
+
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        sorting: Sorting = Sorting(),
+    ) -> None:
         """Add ``rows`` to the table."""
         with self.transaction():
             n_before = len(self._folders(name))
-            self.replace(name, rows, partition_by, only=[])
+            self.replace(name, rows, partition_by, only=[], sorting=sorting)
             self._count_appends(name, self._folders(name)[n_before:], 1)
 
     def _count_appends(self, name: str, written: list[str], n_appends: int) -> None:
@@ -215,7 +250,10 @@ class Store:
         table["appends"] = {write: n for write, n in counts.items() if write in live}
 
     def merge_appends(
-        self, name: str, merge: Callable[[DataFrame, bool], DataFrame] = lambda rows, is_all: rows
+        self,
+        name: str,
+        merge: Callable[[DataFrame, bool], DataFrame] = lambda rows, is_all: rows,
+        sorting: Sorting = Sorting(),
     ) -> None:
         """Merge a table's latest appends where ``MERGE_FACTOR`` calls for it.
 
@@ -234,7 +272,7 @@ class Store:
             by = [level.partition("=")[0] for level in merged[0].split("/")[1:]]
             rows = merge(self._read(name, merged, kept), not kept)
             with self.transaction():
-                written = self._write(name, rows.hint("rebalance", *by), by)
+                written = self._write(name, rows.hint("rebalance", *by), by, sorting)
                 self._state["tables"][name]["folders"] = kept + written
                 self._count_appends(name, written, sum(latest.values()))
 
@@ -249,13 +287,16 @@ class Store:
             saves = [partial(self.save, name, rows) for name, rows in tables.items()]
             return dict(zip(tables, side_by_side(self.spark, *saves)))
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], sorting: Sorting
+    ) -> list[str]:
         path = self._own.make(f"{self.root}/{name}", "write=")
         write = path.rpartition("/")[2]
+        if sorting.columns:
+            rows = rows.sortWithinPartitions(*partition_by, *sorting.columns)
+        rows.write.options(**sorting.options).parquet(path, partitionBy=list(partition_by) or None)
         if not partition_by:
-            rows.write.parquet(path)
             return [write]
-        rows.write.partitionBy(*partition_by).parquet(path)
         pattern = "/".join(f"{column}=*" for column in partition_by)
         return [f"{write}/{partition}" for partition in folders.find(self.spark, path, pattern)]
 
@@ -286,9 +327,16 @@ class Store:
 
 
 def among(columns: Sequence[str], partitions: Iterable[Partition]) -> Column:
-    """Whether a row's ``columns`` hold one of these partitions."""
-    names = ", ".join(f"'{'/'.join(f'{value:d}' for value in values)}'" for values in partitions)
-    return F.expr(f"concat_ws('/', {', '.join(columns)}) IN ({names})" if names else "false")
+    """Whether a row's ``columns`` hold one of these partitions.
+
+    Each column is also tested on its own, as only such tests reach the files.
+    """
+    listed = [[f"{value:d}" for value in values] for values in sorted(partitions)]
+    if not listed:
+        return F.lit(False)
+    names = ", ".join(f"'{'/'.join(values)}'" for values in listed)
+    tests = [f"{c} IN ({', '.join(dict.fromkeys(vs))})" for c, vs in zip(columns, zip(*listed))]
+    return F.expr(" AND ".join([*tests, f"concat_ws('/', {', '.join(columns)}) IN ({names})"]))
 
 
 def partitions_in(rows: DataFrame, columns: Sequence[str]) -> list[Partition]:

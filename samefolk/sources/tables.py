@@ -15,6 +15,7 @@ ATTRIBUTES = (*CORE_ATTRIBUTES, "postcode", "phone", "email")
 IDENTITY = ("given_name", "family_name", "birth_date")
 # Records are only ever matched within their linkage.
 LINKAGE = ("linkage_id",)
+PARTY = (*LINKAGE, "origin")
 LEFT_DATASET = 1
 
 _CORE = ", ".join(f"{name} string" for name in CORE_ATTRIBUTES)
@@ -43,6 +44,7 @@ SCHEMAS = {
     ),
     "study_records": f"record_id long, dataset int, entity_ref string, {_CORE}",
     "reviewed_pairs": "review_id long, left_id long, right_id long, is_match boolean",
+    "later_verdicts": "review_id long, is_match boolean",
     "watchlist": f"entry_id long, {_CORE}, aliases array<string>, listed_at timestamp",
     "spellings": "kind string, spelling string, standard string",
     "citations": (

@@ -5,6 +5,8 @@ None of these jobs depends on the order of the feed, or drops a change for being
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,9 @@ from samefolk.operators.maintenance import latest_changes
 from samefolk.runtime.frames import union_all
 from samefolk.runtime.scratch import materialize, side_by_side
 from samefolk.runtime.skew import lookup_join, with_group_figures
+from samefolk.sources import withdrawals
 from samefolk.sources.keyed_tables import KeyedTable, LookupTable
-from samefolk.sources.store import Store
+from samefolk.sources.store import Partition, Store
 from samefolk.sources.tables import CORE_ATTRIBUTES, LINKAGE, as_records
 from samefolk.streaming.job import StreamJob
 
@@ -39,13 +42,29 @@ class CurrentRecords(StreamJob):
     def __init__(self, store: Store) -> None:
         super().__init__(store)
         self._records = self.table(KeyedTable, "records", ["id"])
+        self.table(LookupTable, withdrawals.REFUSED_CHANGES, ["change_id"])
 
     def admit(self, stream: DataFrame) -> DataFrame:
         return as_records(stream).drop("arrived_at")
 
     def process(self, batch: DataFrame) -> None:
+        batch = withdrawals.screen_changes(self.store, batch)
         self._records.upsert(latest_changes(batch, self._known(batch)))
 
+    def withdraw(self, parties: Collection[Partition]) -> withdrawals.Erasure:
+        """Erase ``(linkage_id, origin)`` parties and refuse their changes. Stop the stream first.
+
+        The files that landed are the feed's own, and are neither deleted nor listed.
+        """
+        if parties := set(parties) - set(withdrawals.withdrawn(self.store)):
+            with self.store.transaction():
+                withdrawals.note_withdrawals(self.store, parties, self.records())
+                self._erase_withdrawn()
+        return withdrawals.finish_erasure(self.store)
+
+    def _erase_withdrawn(self) -> None:
+        self._records.rewrite(withdrawals.admitted(self.store, self._records.read()))
+
     def _known(self, changes: DataFrame) -> DataFrame | None:
         return self._records.read(changes) if self._records.exists() else None
 
@@ -69,6 +88,7 @@ class CurrentIndex(CurrentRecords):
         self._index = self.table(KeyedTable, "index", _BLOCK)
 
     def process(self, batch: DataFrame) -> None:
+        batch = withdrawals.screen_changes(self.store, batch)
         known = self._known(batch)
         latest = materialize(latest_changes(batch, known))
         members, touched = self._keys(latest), None
@@ -83,6 +103,10 @@ class CurrentIndex(CurrentRecords):
             lambda: self._index.upsert(size_blocks(members, LINKAGE), cleared=touched),
         )
 
+    def _erase_withdrawn(self) -> None:
+        super()._erase_withdrawn()
+        self._index.rewrite(size_blocks(self._keys(self._records.read()), LINKAGE))
+
     def _keys(self, changes: DataFrame) -> DataFrame:
         keyed = key_records(changes.where("NOT deleted"), CORE_ATTRIBUTES, self._width)
         return keyed.select(*_BLOCK, "origin", "id")

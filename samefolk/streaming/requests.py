@@ -37,6 +37,7 @@ class RequestService(StreamJob):
             self.store,
             members.selectExpr("request_id", "origin AS party_id", "id AS record_id", "party_role"),
             [request_id for request_id, _ in asked],
+            asked=asked,
         )
         counts = delivered.selectExpr(
             "request_id",

@@ -36,9 +36,9 @@ def index_equals_a_rebuild(store):
 def break_indexing_of(monkeypatch, linkage_id):
     size_blocks = blocking.size_blocks
 
-    def broken(keyed, scope):
+    def broken(keyed, *settings):
         fault = F.expr(f"if(linkage_id = {linkage_id}, raise_error('disk lost'), block_size)")
-        return size_blocks(keyed, scope).withColumn("block_size", fault)
+        return size_blocks(keyed, *settings).withColumn("block_size", fault)
 
     monkeypatch.setattr(blocking, "size_blocks", broken)
 
@@ -222,7 +222,7 @@ def test_a_refreshed_index_equals_a_rebuild_and_old_changes_do_nothing(
     before_deletion = (6999, 5002, 5, 1, False, *"abcdefgh", START, START)
     data_dir = write_tables(tmp_path / "in", record_changes=[*again, before_deletion])
     assert maintenance.refresh_index(spark, data_dir, out).isEmpty()
-    for table in (saved.SNAPSHOTS, saved.INDEX):
+    for table in (saved.SNAPSHOTS, saved.SNAPSHOT_PATCHES, saved.INDEX, saved.INDEX_PATCHES):
         assert Store(spark, out).locations(table) == store.locations(table)
 
 

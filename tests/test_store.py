@@ -7,7 +7,7 @@ import pytest
 from samefolk import Store, scratch_scope
 from samefolk.runtime import folders
 from samefolk.runtime.scratch import materialize, side_by_side
-from samefolk.sources import keyed_tables, saved
+from samefolk.sources import keyed_tables, saved, sorted_files
 from samefolk.sources.store import MissingTable
 from tests.support.tables import bag
 
@@ -122,7 +122,7 @@ def test_upserts_survive_compaction(spark, store, monkeypatch):
 
 
 def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, store, monkeypatch):
-    monkeypatch.setattr(keyed_tables, "BUCKET_ROWS", 100)
+    monkeypatch.setattr(sorted_files, "BUCKET_ROWS", 100)
     table = keyed_tables.KeyedTable(store, "values", ["id"])
     table.upsert(spark.range(1600).selectExpr("id", "'old' AS value"), n_rows=1600)
     table.upsert(spark.range(400).selectExpr("id", "'new' AS value"), n_rows=400)
