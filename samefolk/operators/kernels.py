@@ -107,6 +107,43 @@ def walk_from_frontier(members: list[tuple]) -> Iterator[tuple]:
                     yield queue[-1]
 
 
+def merge_unless_rejected(rows: list[tuple], rejected: int) -> Iterator[tuple]:
+    """From sorted ``(pass_id, anchor, id)`` rows, give each id one member of its cluster.
+
+    The first rows, of the pass ``rejected``, are pairs that must stay apart. Then each member of
+    each block joins the first of the block's clusters so far that it may.
+    """
+    parent, enemies = {}, defaultdict(set)
+
+    def root(node: int) -> int:
+        while parent.setdefault(node, node) != node:
+            parent[node] = node = parent[parent[node]]
+        return node
+
+    def merge(a: int, b: int) -> None:
+        absorbed, kept = sorted((a, b), key=lambda node: len(enemies[node]))
+        parent[absorbed] = kept
+        for enemy in enemies.pop(absorbed):
+            enemies[enemy].remove(absorbed)
+            enemies[enemy].add(kept)
+            enemies[kept].add(enemy)
+
+    for (pass_id, anchor), members in groupby(rows, itemgetter(0, 1)):
+        apart = []
+        for _, _, record in members:
+            own = root(record)
+            if pass_id == rejected:
+                enemies[own].add(root(anchor))
+                enemies[anchor].add(own)
+                continue
+            host = next((other for other in map(root, apart) if other not in enemies[own]), None)
+            if host is None:
+                apart.append(own)
+            elif host != own:
+                merge(host, own)
+    return ((node, root(node)) for node in parent)
+
+
 def find_bridges(edges: list[tuple]) -> Iterator[tuple]:
     """From a component's ``(left_id, right_id, a, b, a_size, b_size)`` edges, give its bridges.
 

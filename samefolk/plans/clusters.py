@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samefolk.operators import assignment, bridges, clustering
+from samefolk.operators import assignment, bridges, clustering, constraints
 from samefolk.operators.maintenance import apply_changes, latest_changes
 from samefolk.operators.pooling import merge_closure
 from samefolk.runtime.frames import union_all
@@ -42,6 +42,28 @@ def entity_clusters(
         return Store(spark, output_dir).save("clusters", clusters)
 
 
+def apply_review_verdicts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_columns: int = 3
+) -> DataFrame:
+    """Correct the entities by reviewers' verdicts: join confirmed pairs and part rejected ones.
+
+    A pair's last verdict counts. Saves ``clusters``, and as ``overruled_pairs`` the confirmed pairs
+    that had to be parted because verdicts contradict each other.
+    """
+    records, store = party_records(spark, data_dir), Store(spark, output_dir)
+    with scratch_scope(spark):
+        reviews = read_table(spark, data_dir, "reviewed_pairs")
+        verdicts = materialize(constraints.standing_verdicts(reviews, records, LINKAGE))
+        found = constraints.reviewed_clusters(
+            records, verdicts, CORE_ATTRIBUTES, min_columns, LINKAGE
+        )
+        found = materialize(found)
+        return store.save_all(
+            clusters=as_table(clustering.with_cluster_size(found)),
+            overruled_pairs=constraints.overruled_confirmations(verdicts, found),
+        )["clusters"]
+
+
 def golden_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_columns: int = 4
 ) -> DataFrame:
