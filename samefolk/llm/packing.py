@@ -4,8 +4,8 @@ The documents' tokens form one stream, which is cut into windows. A cut is free
 has a small penalty after a sentence and a large one inside a sentence, and every unused place in a
 window costs 1. The cheapest cuts are found exactly, in linear time, with a monotone queue.
 
-The stream is shared out in runs of consecutive documents, one per task. Runs follow from the data
-alone, so the result doesn't depend on the partitioning or the cluster.
+The stream is shared out in runs of consecutive documents, and each run is one unbroken programme.
+Runs have a fixed size, so the cuts depend neither on the cluster nor on how much text follows.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -28,13 +30,11 @@ from samefolk.llm.tokens import ID_TYPE, Encoder
 from samefolk.operators.kernels import as_column
 from samefolk.runtime.scratch import materialize
 
-# A corpus is cut into FEW_RUNS runs, as far as their bytes of text stay within these bounds.
-FEW_RUNS = 6
-RUN_BYTES = (4 << 20, 24 << 20)
-# Bounds what is collected: one number per run. Beyond it, runs grow longer.
-MAX_RUNS = 200_000
-# A task holds about this many tokens of its run at a time, and then starts a fresh window.
-STRETCH_TOKENS = 1_000_000
+# A task takes up to so many runs in turn, if that leaves FEW_TASKS.
+TASK_RUNS = 3
+FEW_TASKS = 6
+# Bounds what is collected: two numbers per task. Beyond it, tasks take more runs.
+MAX_TASKS = 200_000
 
 # Repeated words are encoded once within this much text.
 _ENCODED_BYTES = 2 << 20
@@ -49,6 +49,8 @@ class Packing:
     """Sequences hold at most ``window`` tokens, and ``end_id`` follows each document.
 
     The penalties are in tokens of padding. A sentence can be cut after every ``stride`` tokens.
+    A run has the documents that begin within the same ``run_bytes`` of text, and a task holds the
+    tokens of one at a time.
     """
 
     window: int = 2048
@@ -56,10 +58,11 @@ class Packing:
     sentence_penalty: int = 32
     truncation_penalty: int = 256
     stride: int = 64
+    run_bytes: int = 6 << 20
 
     def __post_init__(self) -> None:
-        if not 0 < self.stride <= self.window:
-            raise ValueError("stride must lie between 1 and the window")
+        if not 0 < self.stride <= self.window or self.run_bytes < 1:
+            raise ValueError("stride must lie between 1 and the window, and runs need a size")
 
     def possible_cuts(
         self, document_ends: np.ndarray, sentence_ends: np.ndarray
@@ -99,30 +102,24 @@ def cheapest_cuts(places: list[int], penalties: list[int], window: int) -> list[
     return cuts[::-1]
 
 
-def _stretches(
-    batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int
-) -> Iterator[list[tuple]]:
-    """Lists of ``(run, doc_id, position, ids)`` that end once they reach ``STRETCH_TOKENS``."""
-    end = np.array([end_id], ID_TYPE).tobytes()
-    held, n_tokens = [], 0
+def _encoded(
+    batches: Iterator[pa.RecordBatch], encoder: Encoder, packing: Packing, offsets: np.ndarray
+) -> Iterator[tuple]:
+    """``(run, task, doc_id, position, ids)`` per document, given the bytes before each task."""
+    end, n_bytes = np.array([packing.end_id], ID_TYPE).tobytes(), 0
     for batch in slices(batches, "text", max_bytes=_ENCODED_BYTES):
-        keys = (batch[name].to_pylist() for name in ("run", "doc_id", "position"))
-        for *key, ids in zip(*keys, encoder.encode(batch["text"])):
-            held.append((*key, ids + end))
-            n_tokens += len(ids) // ID_TYPE.itemsize + 1
-            if n_tokens >= STRETCH_TOKENS:
-                yield held
-                held, n_tokens = [], 0
-    if held:
-        yield held
-
-
-def _pack_run(
-    batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, packing: Packing
+        keys = (batch[name].to_pylist() for name in ("size", "task", "doc_id", "position"))
+        for size, task, *key, ids in zip(*keys, encoder.encode(batch["text"])):
+            yield (offsets[task] + n_bytes) // packing.run_bytes, task, *key, ids + end
+            n_bytes += size
+
+
+def _pack_runs(
+    batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, packing: Packing, offsets: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     encoder, n_sequences = Encoder(vocabulary.value), 0
-    for stretch in _stretches(batches, encoder, packing.end_id):
-        runs, doc_ids, positions, documents = zip(*stretch)
+    for _, run in groupby(_encoded(batches, encoder, packing, offsets), itemgetter(0)):
+        _, tasks, doc_ids, positions, documents = zip(*run)
         stream = b"".join(documents)
         doc_tokens = np.array([len(ids) for ids in documents]) // ID_TYPE.itemsize
         doc_ends = np.cumsum(doc_tokens)
@@ -142,7 +139,7 @@ def _pack_run(
                 "start": starts - (doc_ends - doc_tokens)[document],
                 "length": np.diff(bounds),
                 "doc_tokens": doc_tokens[document],
-                "sequence_id": (runs[0] << 32) + n_sequences + sequence,
+                "sequence_id": (tasks[0] << 32) + n_sequences + sequence,
                 "offset": starts - cuts[sequence],
                 "token_ids": pa.Array.from_buffers(
                     pa.binary(), len(starts), [None, *map(pa.py_buffer, buffers)]
@@ -154,20 +151,23 @@ def _pack_run(
     pa.default_memory_pool().release_unused()
 
 
-def _run_starts(texts: DataFrame) -> np.ndarray:
-    """The position at which each run but the first begins."""
-    sizes = texts.selectExpr("position", "coalesce(octet_length(text), 0) + 1L AS size")
-    sizes = materialize(sizes.where("position IS NOT NULL"))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    run_bytes = max(int(np.clip(total // FEW_RUNS, *RUN_BYTES)), total // MAX_RUNS) + 1
-    if total <= run_bytes:
-        return np.array([], np.int64)
-    placed = with_running_total(sizes, "before", "size", ["position"])
-    runs = placed.groupBy(F.expr(f"before div {run_bytes}")).agg(F.min("position").alias("start"))
-    return np.unique([row["start"] for row in runs.collect()])[1:]
+def _task_starts(texts: DataFrame, run_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The position at which each task but the first begins, and the bytes before every task."""
+    earliest = f"coalesce(position, {np.iinfo(np.int64).min}L) AS position"
+    sizes = materialize(texts.selectExpr(earliest, "size"))
+    n_runs = (sizes.agg(F.sum("size")).first()[0] or 0) // run_bytes + 1
+    task_bytes = max(min(n_runs // FEW_TASKS, TASK_RUNS), n_runs // MAX_TASKS + 1) * run_bytes
+    firsts = [(0, 0)]
+    if n_runs > 1:
+        placed = with_running_total(sizes, "before", "size", ["position"])
+        tasks = placed.groupBy(F.expr(f"before div {task_bytes}"))
+        firsts = sorted(row[1:] for row in tasks.min("position", "before").collect())
+    positions, offsets = np.array(firsts, np.int64).T
+    positions, distinct = np.unique(positions, return_index=True)
+    return positions[1:], offsets[distinct]
 
 
-def _run_of(positions: pa.Array, starts: np.ndarray) -> pa.Array:
+def _task_of(positions: pa.Array, starts: np.ndarray) -> pa.Array:
     known = positions.fill_null(np.iinfo(np.int64).min).to_numpy()
     return pa.array(np.searchsorted(starts, known, "right"), pa.int32())
 
@@ -190,13 +190,15 @@ def pack_documents(
     ties go by id and then by a hash of the text. Other columns are ignored, and no rows give none.
     """
     position = (F.col(order) if isinstance(order, str) else order).cast("long").alias("position")
-    texts = docs.select(F.col("doc_id").cast("long"), position, "text")
-    starts = _run_starts(texts)
-    runs = texts.withColumn("run", as_column(_run_of, "position", "int", starts=starts))
-    runs = runs.repartitionById(len(starts) + 1, "run")
-    runs = runs.sortWithinPartitions("position", "doc_id", F.xxhash64("text"))
+    size = F.expr("coalesce(octet_length(text), 0) + 1L AS size")
+    texts = docs.select(F.col("doc_id").cast("long"), position, size, "text")
+    starts, offsets = _task_starts(texts, packing.run_bytes)
+    tasks = texts.withColumn("task", as_column(_task_of, "position", "int", starts=starts))
+    tasks = tasks.repartitionById(len(offsets), "task")
+    tasks = tasks.sortWithinPartitions("position", "doc_id", F.xxhash64("text"))
     vocabulary = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    return runs.mapInArrow(partial(_pack_run, vocabulary=vocabulary, packing=packing), _PIECES)
+    pack = partial(_pack_runs, vocabulary=vocabulary, packing=packing, offsets=offsets)
+    return tasks.mapInArrow(pack, _PIECES)
 
 
 def padded_sequences(pieces: DataFrame, window: int = Packing.window, pad_id: int = 0) -> DataFrame:

@@ -80,12 +80,24 @@ def test_documents_are_preferred_to_sentences_and_these_to_other_places():
     assert cheapest_cuts(places.tolist(), penalties.tolist(), 10) == [0, 8, 17, 26]
 
 
-def test_the_sequences_spell_out_the_documents_in_order(spark, monkeypatch):
-    monkeypatch.setattr(packing, "RUN_BYTES", (8000, 8000))
-    monkeypatch.setattr(packing, "STRETCH_TOKENS", 1500)
+def test_cuts_depend_neither_on_the_tasks_nor_on_later_runs(spark, monkeypatch):
+    rows = [(n, prose(n, 300)[:999]) for n in range(80)]
+    file, method = tokenizer_path(queries.VOCABULARY), Packing(window=700, run_bytes=10_000)
+
+    def cuts(rows):
+        pieces = pack_documents(table(spark, rows, "documents"), file, method)
+        return sorted(pieces.select("doc_id", "start", "length", "offset").collect())
+
+    found = cuts(rows)
+    assert [piece for piece in found if 30 <= piece.doc_id < 40] == cuts(rows[30:40])
+    monkeypatch.setattr(packing, "MAX_TASKS", 2)
+    assert cuts(rows) == found
+
+
+def test_the_sequences_spell_out_the_documents_in_order(spark):
     texts = [*ODD_TEXTS, prose(0, 20_000), *(prose(n, 5 * n) for n in range(60))]
     rows = [(None, "no id"), (-1, "twice"), (-1, "twice"), *enumerate(texts)]
-    file, method = tokenizer_path(queries.VOCABULARY), Packing(window=128)
+    file, method = tokenizer_path(queries.VOCABULARY), Packing(window=128, run_bytes=8000)
 
     pieces = pack_documents(with_clashes(table(spark, rows, "documents")), file, method)
     stream = []
