@@ -91,6 +91,18 @@ def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), "/:@"))
 
 
+def _check_reachable(path: str) -> None:
+    """Fail before any work is done if tasks will not be able to open such a path."""
+    try:
+        file_system, location = _locate(path)
+        file_system.get_file_info(location)
+    except (OSError, pa.ArrowException) as error:
+        raise ValueError(
+            f"archives are opened by PyArrow, which can't reach {path}; "
+            "it knows neither Hadoop's own file systems nor the session's credentials"
+        ) from error
+
+
 def _member(page: dict, archiving: Archiving) -> bytes:
     record_id = partial(_RECORD_ID.format, crawl=archiving.crawl)
     url = re.sub(r"[\x00-\x20\x7f]", lambda char: quote(char[0]), page["url"] or "about:blank")
@@ -148,6 +160,7 @@ def write_archives(pages: DataFrame, folder: str, archiving: Archiving = Archivi
     ignored, and no rows give no files.
     """
     folder = folders.qualified(pages.sparkSession, folder)
+    _check_reachable(folder)
     if folders.exists(pages.sparkSession, folder):
         raise FileExistsError(f"{folder} exists already")
     rows = pages.where("page_id IS NOT NULL")
@@ -198,6 +211,7 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of every ``.warc.gz`` file under a folder."""
+    _check_reachable(folders.qualified(spark, folder))
     options = {"pathGlobFilter": "*.warc.gz", "recursiveFileLookup": "true"}
     return spark.read.load(folder, "binaryFile", **options).select("path")
 

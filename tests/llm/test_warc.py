@@ -83,3 +83,10 @@ def test_records_of_other_writers_are_understood():
     assert unpack_record(unzipped)[2] == b"hi"
     with pytest.raises(DamagedRecord, match="payload-digest"):
         unpack_record(record("0" * 64))
+
+
+def test_a_folder_that_only_hadoop_reaches_is_refused_at_the_start(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.trial.link./archives"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    with pytest.raises(ValueError, match="can't reach viewfs:"):
+        warc.write_archives(table(spark, [], "pages"), "viewfs://trial/archives/new")
