@@ -76,7 +76,7 @@ KINDS = tuple(dict.fromkeys(rule.kind for rule in (*RULES, *GENERATORS)))
 _ANY_HINT = r"[0-9@:(\[]"
 
 # Words that announce a phone, a card, an address, a social security number, a birth date, a
-# reference number and a version.
+# reference number, a version, a way to reach someone and a moment.
 CUES = (
     "call|phone|tel|telefon|teléfono|téléphone|tél|mobile|cell|fax",
     "card|visa|mastercard|amex|karte|carte|tarjeta",
@@ -85,10 +85,21 @@ CUES = (
     "born|birth|birthday|dob|geboren|né|née|nacido|nacida",
     "order|invoice|tracking|serial|ref|part|ticket|isbn|sku",
     "version|release|build|section",
+    "(?:my|her|his|our|their|home|work) number|ring|reach|text|dial",
+    "time|timestamp|ts|epoch|created|updated",
 )
 _SURPLUS_CHARS = 4
 _COUNTED = ("0-9", r"\p{L}", " ", ".", r"\-", ":", "/", "()")
-_SHAPES = (r"^\+", "^0", "^97[89]", r"[.\])] ?\p{L}{2,}$", r"(?i)\.(?:png|jpe?g|gif|svg|js|css)$")
+# Beginnings of phone numbers, ISBNs and Unix times, a decimal fraction, a domain and a file name.
+_SHAPES = (
+    r"^\+",
+    "^0",
+    "^97[89]",
+    "^1[0-9]++$",
+    r"^[0-9]++\.[0-9]++$",
+    r"[.\])] ?\p{L}{2,}$",
+    r"(?i)\.(?:png|jpe?g|gif|svg|js|css)$",
+)
 
 
 def candidate_features(span: Column) -> Column:

@@ -6,6 +6,8 @@ real ones do, so the model has to learn when the words before a value decide.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from samefolk.runtime.frames import for_each
@@ -25,6 +27,7 @@ FAMILIES = (
         "|+49 ### #######|0# ## ## ## ##|+33 # ## ## ## ##|+###########",
         "||call|phone:|tel.|mobile|fax",
     ),
+    ("phone", "0## #### ####|0### ### ###|0##########", "|my number is|ring|reach me at|text|call"),
     ("phone", "##########|###-####|0### #######", "call|phone:|tel.|mobile|Telefon|teléfono"),
     (
         "card",
@@ -44,6 +47,7 @@ FAMILIES = (
         "order|invoice no.|tracking number|serial|ref.|part|ticket",
     ),
     (None, "#######|########|#########|##########|############|#############", "||order|total|id"),
+    (None, "##.############|0.###########|1" + "#" * 15 + "|1" + "#" * 18, "||is|at|timestamp"),
     (None, "978-#-####-####-#|978##########|#-###-#####-#", "|ISBN|isbn:"),
     (None, "#.#.#|#.##.#|#.#.####.###|##.#.#####.#|#.#.#.#.#", "||version|release|build|section"),
     (None, "#.###.###|## ### ###|#######.##|#.########|19##-20##|## ## ## ##", "||total|about|EUR"),
@@ -59,11 +63,13 @@ def _any_of(choices: str, salt: int) -> str:
     return f"{choices}[int(pmod(xxhash64(seed, {salt}), size({choices})))]"
 
 
-def made_up_examples(spark: SparkSession, per_layout: int = 80) -> DataFrame:
+def made_up_examples(
+    spark: SparkSession, per_layout: int = 80, families: Sequence[tuple] = FAMILIES
+) -> DataFrame:
     """``text`` and its personal ``spans`` (``start, end, kind``), the same on every call."""
     layouts = [
         (kind, layout, cues.split("|"), _OPENINGS, _CLOSINGS)
-        for kind, family, cues in FAMILIES
+        for kind, family, cues in families
         for layout in family.split("|")
     ]
     lists = ", ".join(f"{name} array<string>" for name in ("cues", "openings", "closings"))

@@ -169,6 +169,30 @@ def test_the_model_is_accurate_on_unseen_examples(spark, model):
     assert np.mean([any(not f.by_rule for f in row.pii) for row in rows if not row.spans]) <= 0.01
 
 
+# Layouts that the default model is neither trained nor calibrated on.
+HELD_OUT = (
+    ("email", "~~_~~~~@~~~~~.co.uk|~~~~[at]~~~~~[dot]io", "|mail|send it to"),
+    ("phone", "0#### ######|+81 #-####-####|(0#) #### ####|### ### ####", "|dial|cell|number:"),
+    ("card", "4### #### #### #|5###-####-####-####", "|mastercard|charged to"),
+    ("ip", "2##.#.##.#|fd00:%%%%::%%:%", "|server|address"),
+    ("iban", "NL## ^^^^ #### #### ##|BE##############", "|account"),
+    ("birth", "#/#/19##|19##.0#.2#", "birthday|nacido el"),
+    (None, "#.###############|###.######|17###########|16##############", "|equals|epoch"),
+    (None, "20##/0#/1#|#.#.##.###.#|###-###|##-######-##|## ### ### ###", "|item|sku|dated"),
+)
+
+
+def test_the_model_carries_over_to_other_layouts(spark, model):
+    rows = pii.find_pii(made_up_examples(spark, 40, HELD_OUT), model).collect()
+    is_covered = [
+        any(found.start <= span.start and span.end <= found.end for found in row.pii)
+        for row in rows
+        for span in row.spans
+    ]
+    recall, precision = np.mean(is_covered), np.mean([bool(row.spans) for row in rows if row.pii])
+    assert (recall, precision) == pytest.approx((0.91, 0.89), abs=0.03)
+
+
 def test_context_decides_what_is_masked(spark, model):
     expected = {
         None: None,
@@ -181,6 +205,8 @@ def test_context_decides_what_is_masked(spark, model):
         "call (202) 555-0147 from 10.1.2.3": "call [PHONE] from [IP]",
         "+1 (017) 555-7713 97.51.17.173 9807915762804491 x": "[PHONE] [IP] [CARD] x",
         "Version 2.0.1 of 1999-2004 at 12:30:45": "Version 2.0.1 of 1999-2004 at 12:30:45",
+        "pi: 3.141592653589793 at 1718040000123456": "pi: 3.141592653589793 at 1718040000123456",
+        "My number is 07700 900123": "My number is [PHONE]",
         "é a@b.cd " * 2000: "é [EMAIL] " * 2000,
     }
     found = masked_texts(spark, lambda docs: pii.mask_pii(docs, model), expected)
