@@ -11,14 +11,16 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from samefolk.runtime.folders import OwnFolders, shared_folder
+from samefolk.runtime.folders import OwnFolders, shared_folder, size_in_bytes
 
 T = TypeVar("T")
 
+_FEW_FILES = 64
 _open_scope: ContextVar[OwnFolders | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -59,6 +61,13 @@ def over_all_cores(saved: DataFrame, *keys: str) -> DataFrame:
     return saved.repartition(cores, *keys) if len(saved.inputFiles()) < cores else saved
 
 
+def reads_under(rows: DataFrame, n_bytes: int) -> bool:
+    """Whether ``rows`` are known to come from a few files of under so many bytes in all."""
+    files = rows.inputFiles()
+    sizes = (size_in_bytes(rows.sparkSession, unquote(file)) for file in files)
+    return 0 < len(files) <= _FEW_FILES and sum(sizes) < n_bytes
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps that start Spark jobs at the same time, and give their results."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -10,12 +10,13 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from samefolk.runtime.frames import quoted, settings_table
-from samefolk.runtime.scratch import materialize
+from samefolk.runtime.scratch import materialize, reads_under
 
 HOT_GROUP_ROWS = 5_000
 TILE_ROWS = 2_000
@@ -24,6 +25,8 @@ MAX_HOT_KEYS = 10_000
 MAX_TILES_PER_SIDE = 1_024
 # Key sizes are estimated from this share of the rows, as a range partitioner does.
 PROBE_FRACTION = 0.01
+# One task could group all of so small an input, such as a micro-batch, so it isn't probed.
+UNPROBED_BYTES = 8 << 20
 # A sketch counts so many keys at a time, and misses none that has a five-hundredth of its rows.
 SKETCHED_KEYS = 2_000
 
@@ -60,23 +63,26 @@ class KeySketch:
         counted = F.flatten(F.array(*map(commonest, digests)))
         hot = F.filter(counted, lambda key: key["count"] >= HOT_GROUP_ROWS * PROBE_FRACTION)
         self._observed = Observation()
-        figures = F.struct(hot.alias("hot"), commonest(F.col(group)).alias("sizes"))
+        sizes = commonest(F.col(group)).alias("sizes")
+        figures = F.struct(hot.alias("hot"), sizes, F.count("*").alias("n_rows"))
         self.rows = rows.observe(self._observed, F.to_json(figures).alias("figures"))
 
-    def _figure(self, name: str) -> list:
+    @cached_property
+    def _figures(self) -> dict:
         # Spark observes nothing of rows that it knows to be none.
         if not self._observed._jo.getRow().length():
-            return []
-        return json.loads(self._observed.get["figures"])[name]
+            return {"hot": [], "sizes": [], "n_rows": 0}
+        return json.loads(self._observed.get["figures"])
 
     def hot_digests(self) -> list[int]:
         """What ``with_group_figures`` takes as ``hot``."""
-        hottest = sorted(self._figure("hot"), key=lambda entry: -entry["count"])
+        hottest = sorted(self._figures["hot"], key=lambda entry: -entry["count"])
         return [entry["item"] for entry in hottest if entry.get("item")][:MAX_HOT_KEYS]
 
-    def group_sizes(self) -> list[tuple[int, int]]:
-        """The larger groups with their approximate numbers of rows."""
-        return [(entry["item"], entry["count"]) for entry in self._figure("sizes")]
+    def group_sizes(self) -> list[tuple[int, int]] | None:
+        """Each group with its number of rows, or None if there were too many groups to count."""
+        sizes = [(entry["item"], entry["count"]) for entry in self._figures["sizes"]]
+        return sizes if sum(n for _, n in sizes) == self._figures["n_rows"] else None
 
 
 def hot_key_test(
@@ -86,7 +92,7 @@ def hot_key_test(
 
     Unless the digests of the ``hot`` keys are known, a share of the rows is read to find them.
     """
-    if hot is None:
+    if hot is None and not reads_under(rows, UNPROBED_BYTES):
         sizes = _probe(rows, keys, member).groupBy("_digest").count()
         large = sizes.where(f"count >= {HOT_GROUP_ROWS * PROBE_FRACTION}").orderBy(F.desc("count"))
         hot = [row["_digest"] for row in large.take(MAX_HOT_KEYS)]

@@ -12,7 +12,7 @@ import os.path
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefolk.operators.blocking import BLOCK, drop_singleton_blocks
@@ -20,8 +20,8 @@ from samefolk.operators.retrieval import linking_sets, party_set
 from samefolk.runtime import folders
 from samefolk.runtime.frames import settings_table
 from samefolk.runtime.skew import first_rows, lookup_join
-from samefolk.sources.sorted_files import HASH, bucket_of, buckets_for, by_hash, seek
-from samefolk.sources.store import MissingTable, Partition, Store
+from samefolk.sources.sorted_files import HASH, bucket_of, buckets_for, by_hash, file_of, seek
+from samefolk.sources.store import MissingTable, Partition, Store, among, partitions_in
 from samefolk.sources.tables import LINKAGE, PARTY
 from samefolk.sources.withdrawals import admitted, withdrawn
 
@@ -59,6 +59,11 @@ def _patched(rows: DataFrame, patches: DataFrame, identity: Sequence[str]) -> Da
     return latest.where("_present").select(*rows.columns).unionByName(untouched)
 
 
+def _is_named(only: Collection[Partition]) -> Column:
+    linkages, parties = ([values for values in only if len(values) == n] for n in (1, 2))
+    return among(LINKAGE, linkages) | among(PARTY, parties)
+
+
 def write_records(
     store: Store, records: DataFrame, only: Collection[Partition] | None = None
 ) -> None:
@@ -69,31 +74,40 @@ def write_records(
     """
     with store.transaction():
         store.replace(SNAPSHOTS, admitted(store, records), PARTY, only)
-        store.drop(SNAPSHOT_PATCHES, only)
         store.forget(RECORD_KEYS)
+        if only is None:
+            store.forget(SNAPSHOT_PATCHES)
+        elif store.has(SNAPSHOT_PATCHES):
+            store.replace(SNAPSHOT_PATCHES, store.read(SNAPSHOT_PATCHES).where(~_is_named(only)))
 
 
 def patch_records(store: Store, gone: DataFrame, added: DataFrame) -> None:
     """Take records out of the snapshots by party and id, and put whole ones in."""
     added = added.to(store.read(SNAPSHOTS, []).schema).selectExpr("*", "true AS _present")
     rows = added.unionByName(gone.selectExpr(*PARTY, "id", "false AS _present"), True)
-    store.append(SNAPSHOT_PATCHES, rows.withColumn("_version", F.lit(store.next_commit)), PARTY)
+    rows = rows.hint("rebalance")
+    store.append(SNAPSHOT_PATCHES, rows.withColumn("_version", F.lit(store.next_commit)))
+
+
+def _patched_parties(store: Store) -> list[Partition]:
+    return partitions_in(store.read(SNAPSHOT_PATCHES), PARTY) if store.has(SNAPSHOT_PATCHES) else []
 
 
 def fold_record_patches(store: Store) -> None:
     """Write the snapshots that have patches anew, without any."""
-    parties = {party for party, _ in store.locations(SNAPSHOT_PATCHES)}
+    parties = _patched_parties(store)
     with store.transaction():
         store.replace(SNAPSHOTS, current_records(store, parties), PARTY, parties)
-        store.drop(SNAPSHOT_PATCHES)
+        store.forget(SNAPSHOT_PATCHES)
 
 
 def current_records(store: Store, only: Collection[Partition] | None = None) -> DataFrame:
     """The saved records of all linkages, or of the linkages and parties in ``only``."""
     records = store.read(SNAPSHOTS, only)
-    if not store.locations(SNAPSHOT_PATCHES, only):
+    if not store.has(SNAPSHOT_PATCHES):
         return records
-    return _patched(records, store.read(SNAPSHOT_PATCHES, only), ["id", *PARTY])
+    patches = store.read(SNAPSHOT_PATCHES).where(F.lit(True) if only is None else _is_named(only))
+    return _patched(records, patches, ["id", *PARTY])
 
 
 def read_records(store: Store, parties: Iterable[Partition] | None = None) -> DataFrame:
@@ -104,7 +118,7 @@ def read_records(store: Store, parties: Iterable[Partition] | None = None) -> Da
     if parties is None:
         return current_records(store)
     wanted = set(parties) - set(withdrawn(store))
-    present = present_partitions(store, SNAPSHOTS) | present_partitions(store, SNAPSHOT_PATCHES)
+    present = present_partitions(store, SNAPSHOTS) | set(_patched_parties(store))
     for linkage_id, origin in sorted(wanted - present):
         log.warning("party %s has no snapshot in linkage %s", origin, linkage_id)
     if wanted and not wanted & present:
@@ -145,6 +159,7 @@ def write_index(
     only, first = as_partitions(linkage_ids), {"party_set": party_set()} if by_parties else {}
     rows = index.withColumns({"is_lone": F.expr("int(block_size < 2)"), **first})
     levels, sorting = (*LINKAGE, "is_lone", "bucket"), by_hash(_UNIQUE, list(first))
+    sorting = sorting._replace(file=file_of(max(n_rows.values(), default=0), "block_size", "id"))
     with store.transaction():
         store.replace(INDEX, _in_buckets(rows, n_rows), levels, only, sorting=sorting)
         store.drop(INDEX_PATCHES, only)

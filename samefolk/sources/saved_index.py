@@ -36,7 +36,7 @@ def _salt_check(salt: str | None) -> str | None:
 class KeyProfile(NamedTuple):
     """What indexing must know of its records beforehand: the linkages' sizes and the hot keys."""
 
-    n_records: list[tuple[int, int]]
+    n_records: list[tuple[int, int]] | None = None
     hot: list[int] | None = None
 
 
@@ -247,5 +247,6 @@ class SavedIndex:
     ) -> None:
         columns = self.layout.columns or CORE_ATTRIBUTES
         n_passes = max(math.comb(len(columns), self.layout.width), 1)
-        sizes, hot = profile or KeyProfile(list(saved.rows_by_linkage(records).items()))
+        sizes, hot = profile or KeyProfile()
+        sizes = saved.rows_by_linkage(records).items() if sizes is None else sizes
         self._write(self.keys(records), {key: n * n_passes for key, n in sizes}, linkage_ids, hot)

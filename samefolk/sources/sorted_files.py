@@ -47,6 +47,18 @@ def bucket_of(n_buckets: Column | int) -> Column:
     return (within + n_buckets).cast("int").alias("bucket")
 
 
+def file_of(n_rows: int, key_rows: str, member: str) -> Column:
+    """Which of its bucket's files a row goes to, in a table of at most ``n_rows``.
+
+    A lookup reads a page of each file, so there is just one as a rule. A key with very many
+    ``key_rows`` is spread by ``member``, and so is a table that outgrows the most buckets by hash.
+    """
+    n_ranges = math.ceil(n_rows / BUCKET_ROWS)
+    spread = f"pmod(xxhash64({member}), {key_rows} DIV {BUCKET_ROWS} + 1)"
+    in_range = f"shiftright(shiftrightunsigned({HASH}, 32) * {n_ranges}, 32)"
+    return F.expr(f"{spread} + if(bucket < {MAX_BUCKETS}, 0, {in_range})")
+
+
 def by_hash(unique: Iterable[str], first: Sequence[str] = (), bloom: bool = False) -> Sorting:
     """The layout for ``seek``, with hashes in order wherever the columns ``first`` are equal.
 

@@ -40,10 +40,14 @@ class MissingTable(FileNotFoundError):
 
 
 class Sorting(NamedTuple):
-    """The order of the rows within each file, and the Parquet options to write them with."""
+    """The order of the rows within each file, and the Parquet options to write them with.
+
+    With ``file``, a partition gets at most one file for each of its values, however large it is.
+    """
 
     columns: Sequence[str] = ()
     options: Mapping[str, object] = {}
+    file: Column | None = None
 
 
 def _partition_of(folder: str) -> Partition:
@@ -65,11 +69,15 @@ def _split(listed: list[str], only: Iterable[Partition] | None) -> tuple[list[st
     return inside, outside
 
 
-def _arranged(rows: DataFrame, partition_by: Sequence[str], single_files: bool) -> DataFrame:
+def _arranged(
+    rows: DataFrame, partition_by: Sequence[str], single_files: bool, file: Column | None
+) -> DataFrame:
     """Gather each partition's rows, so that a small one doesn't get a file from every task.
 
     Adaptive execution splits a large one over many tasks again.
     """
+    if file is not None:
+        return rows.repartition(*partition_by, file)
     if single_files:
         return rows.repartition(*partition_by) if partition_by else rows.repartition(1)
     return rows.hint("rebalance", *partition_by) if partition_by else rows
@@ -209,7 +217,7 @@ class Store:
         written by many tasks, unless ``single_files`` is set.
         """
         with self.transaction():
-            arranged = _arranged(rows, partition_by, single_files)
+            arranged = _arranged(rows, partition_by, single_files, sorting.file)
             written = self._write(name, arranged, partition_by, sorting)
             self.drop(name, only)
             table = self._state["tables"].setdefault(name, {"folders": [], "partial": []})

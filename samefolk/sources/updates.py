@@ -86,7 +86,10 @@ def apply_changes(store: Store, changes: DataFrame, salt: str | None = None) ->
 
     with scratch_scope(store.spark), store.transaction():
         (latest, keys), tracked = side_by_side(store.spark, effective, lambda: track_records(store))
-        before, n_rows = materialize(tracked.read(latest)), latest.count()
+        if not (n_rows := latest.count()) and (not index or store.has(BLOCK_CHANGES)):
+            store.drop(BLOCK_CHANGES)
+            return
+        before = materialize(tracked.read(latest))
         records = latest.where("NOT deleted").withColumn("last_change_id", F.col("change_id"))
         side_by_side(
             store.spark,

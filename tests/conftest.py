@@ -54,6 +54,7 @@ def empty_dir(tmp_path_factory):
 def treat_small_as_hot(patch: pytest.MonkeyPatch) -> None:
     """Lower the size limits, so that a few rows take the routes meant for huge groups."""
     patch.setattr(skew, "PROBE_FRACTION", 1.0)
+    patch.setattr(skew, "UNPROBED_BYTES", 0)
     patch.setattr(skew, "HOT_GROUP_ROWS", 4)
     patch.setattr(skew, "TILE_ROWS", 3)
     patch.setattr(components, "EDGES_IN_MEMORY", 100)

@@ -122,6 +122,7 @@ def test_hot_keys_are_found_while_snapshots_are_written(spark, tmp_path, awkward
     assert bag(zip(profile.hot)) == bag(hot.select(F.xxhash64(*block))) != {}
     assert profile.n_records == [(1, 60_000)]
 
+    monkeypatch.setattr(skew, "UNPROBED_BYTES", 0)
     monkeypatch.setattr(skew, "_probe", None)
     monkeypatch.setattr(saved, "rows_by_linkage", None)
     assert upload_index.build_block_index(spark, awkward_dir).count() > 0
