@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from samefolk.config import BALANCED, PRESETS, MatchingConfig
 from samefolk.kept_index import KeptIndex
 from samefolk.operators import blocking, buckets, evaluation, prepare, retrieval
+from samefolk.runtime.frames import union_all
 from samefolk.runtime.scratch import materialize, scratch_scope
-from samefolk.sources.files import read_headerless_csv
+from samefolk.sources.files import headerless_columns, read_headerless_csv
+from samefolk.sources.rejects import read_checked
 from samefolk.sources.saved_index import IndexLayout
 from samefolk.sources.store import Store
 
@@ -202,14 +204,23 @@ def resolve_files(
     right_paths: Sequence[str],
     output_dir: str | None = None,
     config: MatchingConfig = BALANCED,
+    strict: bool = False,
 ) -> Resolution:
     """Match headerless CSV datasets of an entity id and five attributes, and save the result.
 
-    Every line counts as a record of its own. The saved table ``records`` tells which id it got.
+    Every line counts as a record of its own. The saved table ``records`` tells which id it got. If
+    ``strict``, lines that aren't six well-formed fields go to the table ``rejects`` instead.
     """
-    left, *rights = (read_headerless_csv(spark, path) for path in (left_path, *right_paths))
-    with scratch_scope(spark):
-        return resolve_entities(left, rights, config, True).save(Store(spark, output_dir))
+    store, paths = Store(spark, output_dir), (left_path, *right_paths)
+    with scratch_scope(spark), store.transaction():
+        if strict:
+            checked = [read_checked(spark, path) for path in paths]
+            store.replace("rejects", union_all(lines.rejects for lines in checked))
+            left, *rights = (lines.records.select(*headerless_columns()) for lines in checked)
+        else:
+            store.forget("rejects")
+            left, *rights = (read_headerless_csv(spark, path) for path in paths)
+        return resolve_entities(left, rights, config, True).save(store)
 
 
 def compare_presets(

@@ -153,7 +153,7 @@ def _resolve(spark: SparkSession, args: argparse.Namespace) -> None:
     config = MatchingConfig(
         args.threshold, args.min_columns, not args.no_phonetic, strategy=args.strategy
     )
-    api.resolve_files(spark, args.left, args.right, args.output, config).metrics.show()
+    api.resolve_files(spark, args.left, args.right, args.output, config, args.strict).metrics.show()
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -227,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     resolve.add_argument("--threshold", type=float, default=MatchingConfig.threshold)
     resolve.add_argument("--min-columns", type=int, default=MatchingConfig.min_columns)
     resolve.add_argument("--no-phonetic", action="store_true")
+    resolve.add_argument("--strict", action="store_true", help="set broken lines aside as rejects")
     resolve.add_argument("--strategy", choices=STRATEGIES, default=MatchingConfig.strategy)
     resolve.add_argument("--output", required=True)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from samefolk.functions.keys import block_key, key_values, masked_key, null_mask, salted_hash
 from samefolk.operators.prepare import attribute_slots
 from samefolk.runtime.frames import quoted
-from samefolk.runtime.skew import lookup_join, with_group_figures, with_position
+from samefolk.runtime.skew import known_hot, lookup_join, with_group_figures, with_position
 
 BLOCK = ("pass_id", "block_key")
 DEFAULT_WIDTH = 3
@@ -131,7 +131,7 @@ def size_blocks(
         with_group_figures(
             keyed.selectExpr(*scope, *BLOCK, "origin", "id"),
             [*scope, *BLOCK],
-            hot=hot,
+            hot=known_hot(keyed) if hot is None else hot,
             block_size=F.count("*"),
             origins=F.collect_set("origin"),
         )
@@ -241,6 +241,7 @@ def anchor_blocks(
     members = with_group_figures(
         keyed.selectExpr(*scope, *BLOCK, "id", *keep),
         [*scope, *BLOCK],
+        hot=known_hot(keyed),
         block_size=F.count("*"),
         anchor=F.min("id"),
     )

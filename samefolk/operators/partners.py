@@ -20,6 +20,7 @@ from samefolk.runtime.frames import once, quoted
 from samefolk.runtime.skew import (
     first_rows,
     hot_key_test,
+    known_hot,
     over_groups,
     shuffle_join,
     with_group_figures,
@@ -106,7 +107,7 @@ def _with_key_figures(
     passes, kept = passes_from(len(columns), min_score), records.drop(*columns).columns
     if not 0 < 2 * len(routes) <= len(passes):
         keyed = qualifying_keys(records, columns, min_score)
-        return with_group_figures(keyed.select(*KEY, *kept), KEY, **figures)
+        return with_group_figures(keyed.select(*KEY, *kept), KEY, hot=known_hot(records), **figures)
     route_of = {mask: next(r for r in routes if mask & r == r) for mask in passes}
     carried = [", ".join(str(mask) for mask in passes if route_of[mask] == r) for r in routes]
 
@@ -123,7 +124,7 @@ def _with_key_figures(
     routed = routed.where(F.col("_pair").bitwiseAND(null_mask(columns)) == 0)
     code = F.shiftrightunsigned(masked_digest(columns, "_pair"), 34) * len(routes) + F.col("_route")
     routed = routed.select(*kept, "_packed", code.alias("_code"))
-    is_hot = hot_key_test(routed, ["_code"], "id")
+    is_hot = hot_key_test(routed, ["_code"], "id", known_hot(records))
     arrived = keyed(routed.where(f"NOT ({is_hot or False})").repartition("_code"))
     counted = over_groups(arrived.select(*KEY, *kept, "_code"), [*KEY, "_code"], figures)
     if is_hot is None:

@@ -17,6 +17,16 @@ FROM {keyed("party_records")} a FULL JOIN {keyed("changed")} b USING (linkage_id
 GROUP BY linkage_id, pass_id, v1, v2, v3
 HAVING n_joined + n_left > 0 AND (size_before > 1 OR size_after > 1)"""
 
+PATCH_INDEX_DAILY = f"""
+WITH changed AS MATERIALIZED {CHANGED_RECORDS},
+members AS {keyed("changed")},
+blocks AS (
+    SELECT linkage_id, pass_id, v1, v2, v3, count(*) AS block_size,
+           list(DISTINCT party_id ORDER BY party_id) AS origins
+    FROM members GROUP BY ALL HAVING block_size > 1)
+SELECT linkage_id, pass_id, v1, v2, v3, party_id, record_id, block_size, origins
+FROM members NATURAL JOIN blocks"""
+
 ADD_PARTY_TO_INDEX = f"""
 WITH newcomers AS (
     SELECT linkage_id, first(party_id ORDER BY joined_at DESC, party_id DESC) AS newcomer

@@ -14,6 +14,7 @@ from samefolk import api
 from samefolk.config import BALANCED, MatchingConfig
 from samefolk.functions import keys, metrics
 from samefolk.operators import blocking, buckets, evaluation, pairs, prepare, retrieval
+from samefolk.runtime.folders import new_folder
 from samefolk.sources import saved
 from samefolk.sources.saved_index import IndexLayout, SavedIndex
 from samefolk.sources.store import Store, partitions_in
@@ -140,6 +141,24 @@ def request_matches(
     return api.request_matches(built, left, rights, reach)
 
 
+def request_from_kept_index(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    left: int = LEFT_DATASET,
+    rights: Sequence[int] = RIGHT_DATASETS,
+) -> DataFrame:
+    """Keep an index of the other datasets, let one join it, and answer that one's request.
+
+    The request reads only the blocks that hold its parties.
+    """
+    others = _datasets(spark, data_dir)
+    own, folder = others.pop(left), output_dir or new_folder(spark, "output")
+    kept = api.build_index(others, CORE_ATTRIBUTES, id_column="record_id").save(folder)
+    kept.add_party(left, own, "record_id")
+    return api.request_matches(kept, left, rights)
+
+
 def write_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save a snapshot per linkage and party, and load those of the parties that accepted."""
     store = Store(spark, output_dir)

@@ -57,6 +57,8 @@ REQUEST_MATCHES = f"""
 FROM ({UNION_PARTIES})
 WHERE id IN (SELECT unnest([left_id, right_id]) FROM {study_pairs(right="IN (2, 3)")} WHERE score >= 3)"""
 
+REQUEST_FROM_KEPT_INDEX = REQUEST_MATCHES
+
 WRITE_RECORDS = f"""
 SELECT linkage_id, party_id AS origin, record_id AS id, {CORE}
 FROM party_records SEMI JOIN (FROM participants WHERE accepted) USING (linkage_id, party_id)"""

@@ -152,7 +152,7 @@ class IndexBuild:
         ``only_missing`` passes over the linkages in which the files of all parties have been read.
         """
         with scratch_scope(self.store.spark):
-            files, checked = self._check()
+            files, checked = self._check(self._lines)
             ready, refused = {}, {}
             for linkage_id, agreed, fault, senders in checked:
                 before = self._status.get(linkage_id)
@@ -201,7 +201,7 @@ class IndexBuild:
 
         They are noted as read and their malformed lines saved, so use it within a transaction.
         """
-        files, checked = self._check()
+        files, checked = self._check(self._lines.where(among(_SENDER, parties)))
         joining = {}
         for linkage_id, agreed, fault, senders in checked:
             late = {party for party in senders if (linkage_id, party) in parties}
@@ -221,9 +221,9 @@ class IndexBuild:
         )
         return accepted, records
 
-    def _check(self) -> tuple[DataFrame, list]:
+    def _check(self, lines: DataFrame) -> tuple[DataFrame, list]:
         """The checked files, and one row of ``_readiness`` per linkage."""
-        files = materialize(uploads.check_files(self._lines, self._linkages, self._max_bytes))
+        files = materialize(uploads.check_files(lines, self._linkages, self._max_bytes))
         return files, _readiness(files, self._linkages, self._participants).collect()
 
     def _advance(self, goals: dict[int, Progress], step: Callable[[list[int]], None]) -> None:

@@ -120,7 +120,7 @@ class OwnFolders:
         self._made.add(path)
 
     def holds(self, path: str) -> bool:
-        return any(path == made or path.startswith(f"{made}/") for made in self._made)
+        return path in self._made or any(path.startswith(f"{made}/") for made in self._made)
 
     def remove(self, path: str) -> None:
         if not self.holds(path):

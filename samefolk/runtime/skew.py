@@ -25,7 +25,7 @@ MAX_HOT_KEYS = 10_000
 MAX_TILES_PER_SIDE = 1_024
 # Key sizes are estimated from this share of the rows, as a range partitioner does.
 PROBE_FRACTION = 0.01
-# One task could group all of so small an input, such as a micro-batch, so it isn't probed.
+# One task could group all of so small an input, such as a micro-batch, so it needs no probe.
 UNPROBED_BYTES = 8 << 20
 # A sketch counts so many keys at a time, and misses none that has a five-hundredth of its rows.
 SKETCHED_KEYS = 2_000
@@ -85,6 +85,11 @@ class KeySketch:
         return sizes if sum(n for _, n in sizes) == self._figures["n_rows"] else None
 
 
+def known_hot(rows: DataFrame) -> list[int] | None:
+    """No ``hot`` keys if the input is too small for any to matter, or else None for unknown."""
+    return [] if reads_under(rows, UNPROBED_BYTES) else None
+
+
 def hot_key_test(
     rows: DataFrame, keys: Sequence[str], member: str, hot: Sequence[int] | None = None
 ) -> str | None:
@@ -92,7 +97,7 @@ def hot_key_test(
 
     Unless the digests of the ``hot`` keys are known, a share of the rows is read to find them.
     """
-    if hot is None and not reads_under(rows, UNPROBED_BYTES):
+    if hot is None:
         sizes = _probe(rows, keys, member).groupBy("_digest").count()
         large = sizes.where(f"count >= {HOT_GROUP_ROWS * PROBE_FRACTION}").orderBy(F.desc("count"))
         hot = [row["_digest"] for row in large.take(MAX_HOT_KEYS)]

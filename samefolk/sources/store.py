@@ -306,7 +306,9 @@ class Store:
         if not partition_by:
             return [write]
         pattern = "/".join(f"{column}=*" for column in partition_by)
-        return [f"{write}/{partition}" for partition in folders.find(self.spark, path, pattern)]
+        if not (partitions := folders.find(self.spark, path, pattern)):
+            self._own.remove(path)
+        return [f"{write}/{partition}" for partition in partitions]
 
     def erase_replaced(self, name: str) -> list[str]:
         """Delete the folders of a table that no longer count, as far as this run wrote them.

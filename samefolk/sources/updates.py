@@ -162,6 +162,7 @@ def erase_parties(store: Store, parties: Collection[Partition]) -> withdrawals.E
             saved.revoke_matches(store, linkage_ids)
             store.drop(saved.MALFORMED, parties)
             store.drop(BLOCK_CHUNKS, saved.as_partitions(linkage_ids))
+            store.forget(saved.RECORD_KEYS)
             store.drop(BLOCK_CHANGES)
             store.drop(RESULT_CHANGES)
             if (applied := _applied(store)).exists():

@@ -1,6 +1,6 @@
 """Every line of a file is a header, a record or a reject. The broken lines are made up."""
 
-from samefolk import Store, read_checked
+from samefolk import Store, read_checked, resolve_files
 from samefolk.cli import main
 from samefolk.plans import uploads
 from tests.support.tables import bag, read_rows
@@ -67,6 +67,13 @@ def test_headerless_files_through_the_command(spark, tmp_path):
     assert bag(store.read("rejects").select("line_no", "n_fields")) == bag([(1, 3), (3, 7)])
 
 
+def test_strict_matching_sets_cut_lines_aside(spark, tmp_path):
+    write(tmp_path, {"left.csv": ["1,a,b,c,d,e"], "right.csv": ["1,a,b,c,d,x", "2,a,b,c"]})
+    paths = f"{tmp_path}/left.csv", [f"{tmp_path}/right.csv"], f"{tmp_path}/out"
+    assert resolve_files(spark, *paths, strict=True).records.count() == 2
+    assert Store(spark, paths[2]).read("rejects").first().line_text == "2,a,b,c"
+
+
 def test_values_with_line_breaks(spark, tmp_path):
     (tmp_path / "a.csv").write_text('name,note,town\nAnn,"two\nlines",Ely\nBo,cut\nCy,x,y,z\n')
     checked = read_checked(spark, f"{tmp_path}/a.csv", ["name", "note"], multi_line=True)
