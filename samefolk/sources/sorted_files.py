@@ -26,7 +26,8 @@ BUCKET_ROWS = 2_000_000
 MAX_BUCKETS = 4096
 GROUP_ROWS = 131_072
 PAGE_ROWS = 256
-# About what one key's pages cost. A table that is smaller than all of them is simply scanned.
+# What seeking costs, in bytes of a scan: to set out, and per key. A smaller table is scanned.
+SEEK_START_BYTES = 32 << 20
 SEEK_BYTES = 4096
 # Bounds the hashes that are collected for one lookup. A larger batch scans its buckets.
 MAX_SOUGHT = 50_000
@@ -90,8 +91,8 @@ def seek(store: Store, name: str, wanted: DataFrame, scope: Sequence[str] = ())
         return store.read(name, {part for bucket in buckets for part in by_bucket.get(bucket, ())})
 
     wanted = wanted.select(*scope, bucket_of(MAX_BUCKETS), HASH)
-    limit = min(store.size_in_bytes(name) // SEEK_BYTES, MAX_SOUGHT)
-    if limit >= _HASHES_PER_SCAN and len(sought := wanted.distinct().take(limit + 1)) <= limit:
+    limit = min((store.size_in_bytes(name) - SEEK_START_BYTES) // SEEK_BYTES, MAX_SOUGHT)
+    if limit > 0 and len(sought := wanted.distinct().take(limit + 1)) <= limit:
         scans = [holding([])]
         for _, rows in groupby(sorted(sought), lambda row: row[: len(scope)]):
             for chunk in batched(rows, _HASHES_PER_SCAN):

@@ -16,7 +16,7 @@ import copy
 import json
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,6 +93,7 @@ class Store:
         self.spark = spark
         self.root = folders.qualified(spark, root or folders.new_folder(spark, "output"))
         self._own = folders.OwnFolders(spark)
+        self._size_of = cache(partial(folders.size_in_bytes, spark))
         self._in_transaction = False
         self._state = {"commit": 0, "batch_id": -1, "tables": {}}
         if last := self._last_commit():
@@ -180,7 +181,7 @@ class Store:
     def size_in_bytes(self, name: str) -> int:
         """The size of the writes that a table still uses."""
         writes = set(map(_write_of, self._folders(name)))
-        return sum(folders.size_in_bytes(self.spark, f"{self.root}/{name}/{w}") for w in writes)
+        return sum(self._size_of(f"{self.root}/{name}/{write}") for write in writes)
 
     def read(self, name: str, only: Iterable[Partition] | None = None) -> DataFrame:
         """The table, or the partitions in ``only``, as of now: later writes don't change it."""

@@ -45,8 +45,8 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and the rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         relation = connection.sql(statement)
         return list(relation.columns), relation.fetchall()
 

@@ -49,7 +49,7 @@ def test_a_running_stream_keeps_its_index_through_compactions(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
     monkeypatch.setattr("samefolk.sources.store.MERGE_FACTOR", 2)
-    monkeypatch.setattr("samefolk.sources.keyed_tables.BUCKET_ROWS", 100)
+    monkeypatch.setattr("samefolk.sources.sorted_files.BUCKET_ROWS", 100)
     changes = [tuple(row.values()) for row in read_rows(awkward_dir, "record_changes")]
     for part in range(3):
         write_rows(tmp_path / "in" / f"{part}.parquet", "record_changes", changes[part::3])

@@ -22,6 +22,11 @@ from tests.test_saved_jobs import index_equals_a_rebuild
 from tests.test_scale import plan_of
 
 
+@pytest.fixture(autouse=True)
+def small_tables_are_sought(monkeypatch):
+    monkeypatch.setattr(sorted_files, "SEEK_START_BYTES", 0)
+
+
 def people(spark, n_records, n_parties=4):
     """Each person is held by two parties that vary."""
     values = [f"string(hash(id DIV 2, '{name}')) AS {name}" for name in CORE_ATTRIBUTES]
