@@ -19,6 +19,7 @@ def measured(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+    # In a long session Spark forgets skipped stages at once; they have done nothing.
+    for stage_id in filter(tracker.getStageInfo, {i for job in jobs for i in job.stageIds}):
         stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
         totals.update({name: getattr(stage, name)() for name in FIGURES})
