@@ -127,8 +127,13 @@ def read_records(store: Store, parties: Iterable[Partition] | None = None) -> Da
 
 
 def with_hash(keyed: DataFrame) -> DataFrame:
-    """Add the ``key_hash`` under which a key is filed in its linkage."""
-    return keyed.withColumn(HASH, F.xxhash64(*BLOCK))
+    """Add the ``key_hash`` under which a key is filed.
+
+    It is the number by which sizing the blocks sorts them, so the rows reach their files nearly in
+    order. For that, a salted hash counts as the bytes that it is shuffled as.
+    """
+    key = "coalesce(if(octet_length(block_key) = 64, unhex(block_key), NULL), binary(block_key))"
+    return keyed.withColumn(HASH, F.expr(f"xxhash64(bigint(linkage_id), pass_id, {key})"))
 
 
 def _in_buckets(keyed: DataFrame, n_rows: Mapping[int, int]) -> DataFrame:

@@ -84,13 +84,13 @@ def seek(store: Store, name: str, wanted: DataFrame, scope: Sequence[str] = ())
     by_bucket = defaultdict(set)
     for partition, _ in store.locations(name):
         by_bucket[*partition[: len(scope)], partition[-1]].add(partition)
+    shifts = range(max((bucket.bit_length() for *_, bucket in by_bucket), default=1))
 
     def holding(finest: Iterable[Partition]) -> DataFrame:
-        shifts = range(MAX_BUCKETS.bit_length())
         buckets = {(*values, bucket >> shift) for *values, bucket in finest for shift in shifts}
         return store.read(name, {part for bucket in buckets for part in by_bucket.get(bucket, ())})
 
-    wanted = wanted.select(*scope, bucket_of(MAX_BUCKETS), HASH)
+    wanted = wanted.select(*scope, bucket_of(1 << shifts[-1]), HASH)
     limit = min((store.size_in_bytes(name) - SEEK_START_BYTES) // SEEK_BYTES, MAX_SOUGHT)
     if limit > 0 and len(sought := wanted.distinct().take(limit + 1)) <= limit:
         scans = [holding([])]
@@ -100,6 +100,6 @@ def seek(store: Store, name: str, wanted: DataFrame, scope: Sequence[str] = ())
                 is_sought = any_of([f"{HASH} IN ({', '.join(hashes)})" for hashes in lists])
                 scans.append(holding(row[:-1] for row in chunk).where(is_sought))
         return materialize(in_halves(DataFrame.union, scans))
-    if all(bucket == 1 for *_, bucket in by_bucket) and not scope:
+    if len(shifts) == 1 and not scope:
         return store.read(name)
     return holding(partitions_in(wanted, [*scope, "bucket"]))
