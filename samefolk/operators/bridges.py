@@ -3,6 +3,11 @@
 A match inside a block of three or more always has a way around it. So records connected through
 such blocks are first merged into one weighted node, and only blocks of two remain as edges. That
 keeps the graph linear in the records, however many of them are alike.
+
+In a cluster too large for one task, every edge marks both its nodes with a hash, and a node's size
+and marks are its *load*. On one side of an edge of a spanning tree the marks of all inner edges
+cancel, so that edge is a bridge if its own mark alone remains. Tree and sums come from contracting
+the cluster, in a number of steps that grows with the logarithm of its size, whatever its shape.
 """
 
 from __future__ import annotations
@@ -19,10 +24,11 @@ from samefolk.operators.components import connected_components, relabel, solve_e
 from samefolk.operators.pairs import fetch_pairs
 from samefolk.runtime.frames import union_all
 from samefolk.runtime.scratch import materialize
-from samefolk.runtime.skew import first_rows, lookup_join
+from samefolk.runtime.skew import lookup_join
 
 _PAIR = ("left_id", "right_id")
 _BRIDGES = "left_id long, right_id long, cluster_id long, left_size long, right_size long"
+_TREE = "left_id long, right_id long, size long, marks long"
 
 
 def _node_edges(members: DataFrame) -> DataFrame:
@@ -39,53 +45,103 @@ def _node_edges(members: DataFrame) -> DataFrame:
     return lookup_join(edges, clusters.toDF("a", "component"), ["a"])
 
 
-def _bridges_of_large(edges: DataFrame) -> DataFrame:
-    """Grow a breadth-first tree, and sum its subtrees from the leaves up, one level per step.
+def _arcs(edges: DataFrame) -> DataFrame:
+    """Each edge as seen from either ``node``."""
+    return edges.selectExpr("*", "stack(2, a, b, b, a) AS (node, other)")
+
+
+def _summed(loads: DataFrame, *by: str) -> DataFrame:
+    return loads.groupBy(*by).agg(F.sum("size").alias("size"), F.bit_xor("marks").alias("marks"))
+
+
+def _leaves(edges: DataFrame, step: int) -> DataFrame:
+    """Let every node draw one of its edges, and give the leaves of that forest, one per edge."""
+    lot = f"xxhash64(left_id, right_id, {step})"
+    drawn = F.expr(f"min(struct({lot}, left_id, right_id, a, b)) AS edge")
+    forest = _arcs(edges).groupBy("node").agg(drawn).select("edge.*").distinct()
+    only = F.expr("count(*) AS degree"), F.expr("min(struct(left_id, right_id, a, b)) AS edge")
+    ends = _arcs(forest).groupBy("node").agg(*only).where("degree = 1").select("node", "edge.*")
+    return ends.groupBy(*_PAIR, "a", "b").agg(F.max("node").alias("node"))
+
+
+def _absorb(edges: DataFrame, loads: DataFrame, leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge each leaf into its neighbour. A tree needs only one of several parallel edges."""
+    hosts = leaves.selectExpr("node", "if(node = a, b, a)")
+    outer = relabel(relabel(edges, "a", hosts), "b", hosts).where("a != b")
+    parallel = outer.groupBy(F.least("a", "b"), F.greatest("a", "b"))
+    edges = parallel.agg(F.min(F.struct(*edges.columns)).alias("edge")).select("edge.*")
+    return materialize(edges), materialize(_summed(relabel(loads, "node", hosts), "node"))
+
+
+def _leaf_edges(
+    edges: DataFrame, loads: DataFrame, leaves: DataFrame, later: DataFrame
+) -> DataFrame:
+    """A leaf's edge carries the leaf's load, and all that ``later`` edges of the tree bring it."""
+    brought = _arcs(edges.join(later, list(_PAIR)))
+    brought = brought.selectExpr("node", "if(node = b, size, -size) AS size", "marks")
+    carried = leaves.join(_summed(loads.unionByName(brought), "node"), "node")
+    return carried.selectExpr(*_PAIR, "if(node = a, size, -size) AS size", "marks")
+
 
-    Every edge marks both its nodes with a hash. Within a subtree the marks of inner edges cancel,
-    so the edge to its parent is a bridge if that edge's mark alone remains.
+def _spanning_trees(edges: DataFrame, loads: DataFrame) -> DataFrame:
+    """The edges of a tree over each component, each with the summed loads on the side of ``a``.
+
+    The sizes in a component must add up to 0, so that the two sides of an edge are opposites.
     """
-    both_ways = "stack(2, a, b, a_size, true, b, a, b_size, false) AS (node, other, size, is_left)"
-    arcs = edges.selectExpr("component", *_PAIR, "xxhash64(left_id, right_id) AS mark", both_ways)
-    own = arcs.groupBy("component", "node").agg(
-        F.max("size").alias("size"), F.bit_xor("mark").alias("marks")
+    steps, finished = [], []
+    while edges is not None:
+        steps.append((edges, loads, materialize(_leaves(edges, len(steps)))))
+        edges, loads = _absorb(*steps[-1])
+        small, edges = split_by_size(edges)
+        for end in "ab":
+            small = lookup_join(small, loads.toDF(end, f"{end}_size", f"{end}_marks"), [end])
+        edge = [*_PAIR, "a", "b", "a_size", "b_size", "a_marks", "b_marks"]
+        finished.append(solve_each(small, edge, kernels.sum_over_tree, _TREE))
+
+    tree = []
+    for step, in_tasks in zip(reversed(steps), reversed(finished)):
+        tree.append(materialize(in_tasks))
+        tree.append(materialize(_leaf_edges(*step, union_all(tree))))
+    return union_all(tree)
+
+
+def _bridges_of_large(edges: DataFrame) -> DataFrame:
+    mark = "xxhash64(left_id, right_id)"
+    nodes = _arcs(edges).groupBy("component", "node").agg(
+        F.expr("max(if(node = a, a_size, b_size)) AS size"), F.expr(f"bit_xor({mark}) AS marks")
     )
-    own = materialize(own)
-
-    roots = own.where("node = component").select("node")
-    levels = [roots.limit(0), roots]
-    while not levels[-1].isEmpty():
-        entering = lookup_join(arcs, levels[-1].selectExpr("node AS other"), ["other"])
-        known = union_all(level.select("node") for level in levels[-2:])
-        entering = lookup_join(entering, known, ["node"], "left_anti").drop("size")
-        levels.append(materialize(first_rows(entering, ["node"], _PAIR, 1, "place")))
-
-    subtrees = []
-    for level in reversed(levels[2:-1]):
-        children = [below.selectExpr("other AS node", "size", "marks") for below in subtrees[-1:]]
-        parts = union_all([own.join(level, "node", "left_semi"), *children])
-        sums = F.sum("size").alias("size"), F.bit_xor("marks").alias("marks")
-        subtrees.append(materialize(level.join(parts.groupBy("node").agg(*sums), "node")))
-
-    totals = own.groupBy("component").agg(F.sum("size").alias("total"))
-    return lookup_join(union_all(subtrees).where("marks = mark"), totals, ["component"]).selectExpr(
+    nodes = materialize(nodes)
+    totals = nodes.groupBy("component").agg(F.sum("size").alias("total"))
+    balanced = "size - if(node = component, total, 0) AS size"
+    loads = lookup_join(nodes, totals, ["component"]).selectExpr("node", balanced, "marks")
+    bridges = _spanning_trees(edges.select("component", *_PAIR, "a", "b"), materialize(loads))
+    bridges = bridges.where(f"marks = {mark}").join(edges, list(_PAIR))
+    return lookup_join(bridges, totals, ["component"]).selectExpr(
         *_PAIR,
         "component AS cluster_id",
-        "if(is_left, size, total - size) AS left_size",
-        "if(is_left, total - size, size) AS right_size",
+        "pmod(size, total) AS left_size",
+        "pmod(-size, total) AS right_size",
     )
 
 
+def find_bridges(edges: DataFrame) -> DataFrame:
+    """The bridges among ``left_id, right_id, a, b, a_size, b_size, component`` edges.
+
+    The two ids name an edge between the nodes ``a`` and ``b``, and a component is named after its
+    smallest node. Each bridge comes with the summed sizes on the side of ``a`` and of ``b``.
+    """
+    small, large = split_by_size(edges)
+    edge = [*_PAIR, "a", "b", "a_size", "b_size"]
+    found = solve_each(small, edge, kernels.find_bridges, _BRIDGES)
+    return found if large is None else found.unionByName(_bridges_of_large(large))
+
+
 def weak_links(
     records: DataFrame, columns: Sequence[str], min_score: int, scope: Sequence[str] = ()
 ) -> DataFrame:
     """The matches that alone connect two parts of a cluster, with the sizes of those parts."""
     members = anchor_blocks(key_records(records, columns, min_score), scope, with_size=True)
-    small, large = split_by_size(_node_edges(materialize(members)))
-    edge = [*_PAIR, "a", "b", "a_size", "b_size"]
-    found = solve_each(small, edge, kernels.find_bridges, _BRIDGES)
-    if large is not None:
-        found = found.unionByName(_bridges_of_large(large))
+    found = find_bridges(_node_edges(materialize(members)))
     values = records.select("id", *columns)
     score = matching_columns(*sides(columns)).alias("matching_columns")
     return fetch_pairs(found, values, values).select(*_PAIR, score, *found.columns[2:])

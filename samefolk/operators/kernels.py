@@ -176,6 +176,31 @@ def find_bridges(edges: list[tuple]) -> Iterator[tuple]:
             yield left_id, right_id, root, on_left, total - on_left
 
 
+def sum_over_tree(edges: list[tuple]) -> Iterator[tuple]:
+    """From ``(left_id, right_id, a, b, a_size, b_size, a_marks, b_marks)``, give a spanning tree.
+
+    Each of its edges comes with the sum of the sizes and the exclusive or of the marks on the side
+    of ``a``. Over the whole component, both must be 0.
+    """
+    exits, size, marks = defaultdict(list), {}, {}
+    for number, (_, _, a, b, size[a], size[b], marks[a], marks[b]) in enumerate(edges):
+        exits[a].append((b, number))
+        exits[b].append((a, number))
+    order = [min(size)]
+    came_from = dict.fromkeys(order)
+    for node in order:
+        for other, number in exits[node]:
+            if other not in came_from:
+                came_from[other] = node, number
+                order.append(other)
+    for node in reversed(order[1:]):
+        parent, number = came_from[node]
+        size[parent] += size[node]
+        marks[parent] ^= marks[node]
+        left_id, right_id, a, *_ = edges[number]
+        yield left_id, right_id, size[node] if node == a else -size[node], marks[node]
+
+
 def pair_best_first(members: list[tuple]) -> Iterator[tuple]:
     """From sorted ``(origin, -score, is_left, id, *block)`` rows, pair greedily per origin."""
     taken, waiting = set(), defaultdict(deque)
