@@ -18,8 +18,12 @@ from samefolk.runtime.frames import union_all
 from samefolk.runtime.scratch import materialize
 from samefolk.runtime.skew import first_rows, lookup_join, with_group_figures, with_position
 
+# Forced pairs are taken out of large components for as long as that shrinks them by this share.
+WORTHWHILE_SHRINKING = 0.1
+
 _BLOCK = ("anchor", "pass_mask", "right_origin")
 _RECORD = ("id", "right_origin")
+_CHOSEN = ("left_id", "right_id", "matching_columns")
 
 
 def _shared_blocks(
@@ -206,7 +210,7 @@ def _search(tight: DataFrame, state: DataFrame) -> tuple[DataFrame | None, DataF
     return one_each.selectExpr("inline(path)"), union_all(reached)
 
 
-def _optimal_pairs_of_large(members: DataFrame, top_score: int) -> DataFrame:
+def _pair_by_prices(members: DataFrame, top_score: int) -> DataFrame:
     """The Hungarian method as Spark jobs.
 
     Every record has a price, and the prices of an allowed pair add up to at least its score. Only
@@ -215,11 +219,7 @@ def _optimal_pairs_of_large(members: DataFrame, top_score: int) -> DataFrame:
     nothing, the total score equals the total price, which no choice can exceed.
     """
     state = members.selectExpr(
-        "component",
-        "is_left",
-        "id",
-        f"if(is_left, {top_score}, 0) AS price",
-        "bigint(NULL) AS mate",
+        "is_left", "id", f"if(is_left, {top_score}, 0) AS price", "bigint(NULL) AS mate"
     )
     state, free_price = materialize(state.distinct()), top_score
     while free_price:
@@ -236,11 +236,77 @@ def _optimal_pairs_of_large(members: DataFrame, top_score: int) -> DataFrame:
 
     right_prices = state.where("NOT is_left").selectExpr("id AS right_id", "price AS right_price")
     lefts = state.where("is_left").withColumnRenamed("mate", "right_id")
-    chosen = lookup_join(lefts, right_prices, ["right_id"], "left").selectExpr(
-        "component", "id AS left_id", "right_id", "price + right_price AS matching_columns"
+    return lefts.join(right_prices, "right_id").selectExpr(
+        "id AS left_id", "right_id", "price + right_price AS matching_columns"
+    )
+
+
+def _forced_pairs(members: DataFrame) -> DataFrame:
+    """Pairs that can all be chosen together without lowering the best total.
+
+    A *loyal* member has no other block. Two loyal ones of a block may pair, as any partners that
+    they would have had can take each other. And where one side's loyal members are enough for the
+    whole other side, one of them is left for each record there that scores no better elsewhere.
+    The loyal members beyond that number are needed by nobody, and come with a null partner.
+    """
+    record = Window.partitionBy(*_RECORD)
+    marks = {
+        "is_loyal": F.count("*").over(record) == 1,
+        "is_best": F.max("score").over(record) == F.col("score"),
+    }
+    counted = with_group_figures(
+        materialize(members.withColumns(marks)),
+        _BLOCK,
+        n_left=F.count_if("is_left"),
+        n_right=F.expr("count_if(NOT is_left)"),
+        loyal_left=F.expr("count_if(is_loyal AND is_left)"),
+        loyal_right=F.expr("count_if(is_loyal AND NOT is_left)"),
     )
+    is_provided_for = "if(is_left, loyal_right >= n_left, loyal_left >= n_right)"
+    ready = counted.where(f"is_loyal OR is_best AND {is_provided_for}")
+    ready = materialize(first_rows(ready, _RECORD, _BLOCK, 1, "place"))
+    seated = with_position(ready, [*_BLOCK, "is_left"], [F.desc("is_loyal"), "id"])
+    seats = seated.groupBy(*_BLOCK, "position").agg(
+        F.expr("max(if(is_left, id, NULL)) AS left_id"),
+        F.expr("max(if(is_left, NULL, id)) AS right_id"),
+        F.expr("max(score) AS matching_columns"),
+        F.expr("count(*) = 2 OR position >= min(least(n_left, n_right)) AS is_settled"),
+    )
+    return seats.where("is_settled").select("right_origin", *_CHOSEN)
+
+
+def _regrouped(members: DataFrame) -> DataFrame:
+    """Name blocks and components after the members that they still have."""
+    named = with_group_figures(members, _BLOCK, first=F.expr("min(if(is_left, id, NULL))"))
+    return with_components(named.withColumn("anchor", F.col("first")).drop("first", "component"))
+
+
+def _optimal_pairs_of_small(members: DataFrame) -> DataFrame:
+    return solve_each(
+        members,
+        ["is_left", "id", "score", "pass_mask", "anchor"],
+        kernels.pair_optimally,
+        "left_id long, right_id long, matching_columns int, group_id long, group_total long",
+    )
+
+
+def _optimal_pairs_of_large(members: DataFrame, top_score: int) -> DataFrame:
+    """Take out forced pairs until the rest falls into small parts, and search only what doesn't."""
+    chosen, large = [], members
+    while large is not None:
+        n_before = large.count()
+        chosen.append(materialize(_forced_pairs(large)))
+        small, large = split_by_size(_regrouped(_still_open(large, chosen[-1])))
+        chosen.append(_optimal_pairs_of_small(small))
+        if large is not None and large.count() > (1 - WORTHWHILE_SHRINKING) * n_before:
+            chosen.append(_pair_by_prices(large, top_score))
+            break
+
+    pairs = union_all(part.select(*_CHOSEN) for part in chosen).dropna()
+    lefts = members.where("is_left").selectExpr("component", "id AS left_id").distinct()
+    lefts = materialize(lefts.join(pairs, "left_id", "left"))
     figures = {"group_id": F.min("left_id"), "group_total": F.sum("matching_columns")}
-    return with_group_figures(chosen, ["component"], "left_id", **figures).drop("component")
+    return with_group_figures(lefts, ["component"], "left_id", **figures).drop("component")
 
 
 def optimal_pairs(
@@ -257,11 +323,5 @@ def optimal_pairs(
     group = "left_id AS group_id", "bigint(matching_columns) AS group_total"
     settled = _best_partners(simple).selectExpr("* EXCEPT (right_origin)", *group)
     small, large = split_by_size(members)
-    pairs = solve_each(
-        small,
-        ["is_left", "id", "score", "pass_mask", "anchor"],
-        kernels.pair_optimally,
-        "left_id long, right_id long, matching_columns int, group_id long, group_total long",
-    )
     of_large = [] if large is None else [_optimal_pairs_of_large(large, len(columns))]
-    return union_all([settled, pairs, *of_large])
+    return union_all([settled, _optimal_pairs_of_small(small), *of_large])

@@ -1,12 +1,14 @@
 """Clustering and pairing equal brute force, on the routes for small and for large components."""
 
 import random
+from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from samefolk.operators import components, kernels
+from samefolk.operators import assignment, bridges, components, kernels
 from samefolk.plans import clusters, clusters_sql
 from tests.support import brute_force
 from tests.support.tables import bag, read_rows, sql_bag, write_tables
@@ -53,6 +55,21 @@ def test_weak_links(spark, awkward_dir, tmp_path, route):
     assert bag(clusters.cluster_weak_links(spark, data_dir)) == bag(expected)
 
 
+def test_bridges_of_a_deep_graph_are_found_in_few_steps(spark, monkeypatch):
+    draw = random.Random(5)
+    links = [(i, i + 1) for i in range(3000)] + [(1500, 4000 + i) for i in range(500)]
+    links += [(i + draw.randint(1, 9), i) for i in draw.sample(range(2990), 150)]
+    sizes = {node: draw.randint(1, 4) for link in links for node in link}
+    edges = [(n, -n, a, b, sizes[a], sizes[b]) for n, (a, b) in enumerate(links)]
+    schema = "left_id long, right_id long, a long, b long, a_size long, b_size long"
+    rows = spark.createDataFrame(edges, schema).selectExpr("*", "0L AS component")
+
+    monkeypatch.setattr(components, "COMPONENT_ROWS", 250)
+    with patch.object(bridges, "_leaves", wraps=bridges._leaves) as steps:
+        assert bag(bridges.find_bridges(rows)) == bag(kernels.find_bridges(edges))
+    assert 2 <= steps.call_count <= 5
+
+
 def test_chain_distances_in_large_components(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(components, "COMPONENT_ROWS", 12)
     expected = sql_bag(awkward_dir, clusters_sql.LINK_CHAIN_DISTANCE)
@@ -71,6 +88,26 @@ def test_greedy_pairs(spark, awkward_dir, route):
     assert bag(clusters.one_to_one_assignment(spark, awkward_dir)) == bag(expected)
 
 
+def assert_optimal(spark, data_dir):
+    allowed = brute_force.allowed_pairs(read_rows(data_dir, "study_records"), 2)
+    group_of = brute_force.components(allowed)
+
+    found = clusters.optimal_assignment(spark, data_dir).collect()
+    assert sorted(row.left_id for row in found) == sorted({left for left, _ in allowed})
+    partners = [row.right_id for row in found if row.right_id is not None]
+    assert len(partners) == len(set(partners))
+    for name in {group_of[row.left_id] for row in found}:
+        group = {pair: n for pair, n in allowed.items() if group_of[pair[0]] == name}
+        rows = [row for row in found if group_of[row.left_id] == name]
+        chosen = sum(row.matching_columns or 0 for row in rows)
+        assert chosen == brute_force.best_total(group)
+        for row in rows:
+            assert row.matching_columns == (
+                None if row.right_id is None else allowed[row.left_id, row.right_id]
+            )
+            assert (row.group_id, row.group_total) == (min(left for left, _ in group), chosen)
+
+
 def test_optimal_pairs(spark, awkward_dir, tmp_path, route):
     # Pairing the two equal records would score 5, but pairing each with a lesser partner scores 6.
     trap = [
@@ -80,26 +117,24 @@ def test_optimal_pairs(spark, awkward_dir, tmp_path, route):
         (9004, 1, None, *"yycde"),
     ]
     rows = [tuple(row.values()) for row in read_rows(awkward_dir, "study_records")]
-    data_dir = write_tables(tmp_path, study_records=rows + trap)
-    allowed = brute_force.allowed_pairs(read_rows(data_dir, "study_records"), 2)
-    group_of = brute_force.components(allowed)
+    assert_optimal(spark, write_tables(tmp_path, study_records=rows + trap))
+
+
+def test_a_crowd_under_one_placeholder_is_paired_without_a_search(spark, tmp_path, monkeypatch):
+    crowd = [(i, 1 + (i % 3 == 0), None, "?", "?", "?", f"s{i}", f"t{i}") for i in range(21)]
+    twins = [(100 + i, 1, None, *crowd[i][3:]) for i in range(0, 12, 3)]
+    monkeypatch.setattr(components, "COMPONENT_ROWS", 26)
+    with patch.object(assignment, "_pair_by_prices", side_effect=AssertionError):
+        assert_optimal(spark, write_tables(tmp_path, study_records=crowd + twins))
 
-    found = clusters.optimal_assignment(spark, data_dir).collect()
-    assert sorted(row.left_id for row in found) == sorted({left for left, _ in allowed})
-    partners = [row.right_id for row in found if row.right_id is not None]
-    assert len(partners) == len(set(partners))
-    for row in found:
-        group = {
-            pair: n for pair, n in allowed.items() if group_of[pair[0]] == group_of[row.left_id]
-        }
-        chosen = sum(
-            other.matching_columns or 0 for other in found if other.group_id == row.group_id
-        )
-        assert row.matching_columns == (
-            None if row.right_id is None else allowed[row.left_id, row.right_id]
-        )
-        assert row.group_id == min(left for left, _ in group)
-        assert row.group_total == chosen == brute_force.best_total(group)
+
+def test_a_component_without_forced_pairs_is_searched(spark, tmp_path, monkeypatch):
+    values = ["abcde", "abcxy", "abcxe", "abcdy"]
+    rows = [(10 * side + i, side, None, *row) for i, row in enumerate(values) for side in (1, 2)]
+    monkeypatch.setattr(components, "COMPONENT_ROWS", 4)
+    with patch.object(assignment, "_pair_by_prices", wraps=assignment._pair_by_prices) as search:
+        assert_optimal(spark, write_tables(tmp_path, study_records=rows[1:-1]))
+    assert search.called
 
 
 def test_greedy_pairs_in_a_crowded_block_with_many_side_offers(spark, tmp_path, monkeypatch):
@@ -140,6 +175,31 @@ def test_pairing_within_a_task_is_optimal(blocks):
     assert sum(score for _, _, score in chosen) == brute_force.best_total(allowed)
 
 
+def test_forced_pairs_never_lower_the_best_total(spark):
+    draw, members, cases = random.Random(8), [], []
+    for first in range(0, 40_000, 100):
+        allowed = {}
+        for number in range(draw.randint(1, 5)):
+            score = draw.randint(3, 5)
+            lefts, rights = (
+                draw.sample(range(start, start + 8), draw.randint(1, 5))
+                for start in (first, first + 10)
+            )
+            members += [(0, number, min(lefts), i in lefts, i, score) for i in lefts + rights]
+            allowed |= {(a, b): max(score, allowed.get((a, b), 0)) for a in lefts for b in rights}
+        cases.append(allowed)
+    schema = "right_origin int, pass_mask int, anchor long, is_left boolean, id long, score int"
+    settled = assignment._forced_pairs(spark.createDataFrame(members, schema)).collect()
+    taken = Counter(i for row in settled for i in (row.left_id, row.right_id) if i is not None)
+    assert set(taken.values()) == {1} and len(taken) > 1000
+
+    forced = {(row.left_id, row.right_id): row.matching_columns for row in settled}
+    for allowed in cases:
+        rest = {pair: n for pair, n in allowed.items() if not any(map(taken.get, pair))}
+        total = sum(forced.get(pair, 0) for pair in allowed) + brute_force.best_total(rest)
+        assert total == brute_force.best_total(allowed)
+
+
 @pytest.mark.parametrize("wide_groups", [False, True])
 def test_merge_closure(spark, awkward_dir, tmp_path, request, wide_groups):
     if wide_groups:
