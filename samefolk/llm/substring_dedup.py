@@ -39,7 +39,7 @@ from samefolk.llm.hashing import (
     whole_groups,
 )
 from samefolk.runtime.scratch import materialize
-from samefolk.runtime.skew import lookup_join, with_group_figures
+from samefolk.runtime.skew import lookup_join
 
 # Longer phrases recur less often by chance, but give more and shorter stretches.
 ANCHOR_WORDS = 12
@@ -155,6 +155,28 @@ def _search_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         yield pa.record_batch([digests, starts, ends], ["digest", "start", "end"])
 
 
+def _with_recurring_anchors(texts: DataFrame) -> DataFrame:
+    """Keep those ``stretches`` of numbered texts whose anchor recurs, and the texts that have any.
+
+    Counting an anchor that occurs once also tells its place. Only such places are sent back, so the
+    holders of a common anchor are added up where they lie, and never meet in a task.
+    """
+    placed = texts.selectExpr("number", "n", "posexplode(stretches) AS (place, stretch)")
+    anchors = placed.groupBy("stretch.anchor").agg(
+        F.expr("sum(if(stretch.is_periodic, 2, n)) AS total"),
+        F.min("number").alias("number"),
+        F.min("place").alias("place"),
+    )
+    lone = anchors.where("total = 1").select("number", "place").repartition("number")
+    lone = lone.groupBy("number").agg(F.collect_list("place").alias("lone"))
+    joined = texts.join(lone.hint("merge"), "number", "left")
+    others = "array_except(sequence(0, size(stretches) - 1), coalesce(lone, array()))"
+    fields = ", ".join(f"stretches[i].{name} AS {name}" for name in ("start", "n_words", "anchor"))
+    return joined.where("lone IS NULL OR size(lone) < size(stretches)").selectExpr(
+        "digest", "n", f"transform({others}, i -> struct({fields})) AS stretches"
+    )
+
+
 def _suspect_stretches(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
     """The stretches whose anchor recurs, each with the digest of its ``owner`` and its place."""
     listing = partial(_list_stretches, window=window, anchor_words=anchor_words)
@@ -162,14 +184,7 @@ def _suspect_stretches(texts: DataFrame, window: int, anchor_words: int) -> Data
     distinct = listed.where("size(stretches) > 0").groupBy("digest")
     distinct = distinct.agg(F.sum("n").alias("n"), F.first("stretches").alias("stretches"))
     distinct = materialize(distinct.withColumn("number", F.monotonically_increasing_id()))
-
-    stretches = distinct.selectExpr("number", "n", "inline(stretches)").selectExpr(
-        "anchor", "number", "start", "n_words", "if(n > 1 OR is_periodic, 2, 1) AS weight"
-    )
-    counted = with_group_figures(stretches, ["anchor"], "number", total=F.sum("weight"))
-    in_order = F.expr("sort_array(collect_list(struct(start, n_words, anchor))) AS stretches")
-    wanted = counted.where("total > 1").groupBy("number").agg(in_order).hint("merge")
-    wanted = materialize(wanted.join(distinct.drop("stretches"), "number").drop("number"))
+    wanted = materialize(_with_recurring_anchors(distinct))
 
     holders = maybe_listed(texts.drop("n"), wanted, "xxhash64(digest)").dropDuplicates(["digest"])
     schema = "owner binary, offset long, anchor long, text binary, n long"
