@@ -97,15 +97,21 @@ class Mixture:
     documents: DataFrame
     draws: DataFrame
 
-    def in_training_order(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs`` once per draw, range-sorted by position. Only cut texts change."""
+    def in_training_order(self, docs: DataFrame, position: str | None = None) -> DataFrame:
+        """The rows of ``docs`` once per draw, range-sorted by position. Only cut texts change.
+
+        Name a column as ``position`` to keep the order through compaction or any other shuffle. It
+        takes the place of a column of that name, and can be packing's ``order``.
+        """
         cut_after = "if(is_cut, size, NULL) AS n_words"
         positions = materialize(self.draws.selectExpr("doc_id", "position", cut_after))
         rows = maybe_listed(docs, positions, "doc_id").select("doc_id", F.struct("*").alias("row"))
         head = F.regexp_substr("row.text", F.format_string(r"\A(?:\s*+\S++){1,%d}+", "n_words"))
         text = F.when(F.isnull("n_words"), F.col("row.text")).otherwise(head)
         drawn = rows.join(positions, "doc_id").orderBy("position")
-        return drawn.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+        row = F.col("row").withField("text", text)
+        row = row.withField(position, F.col("position")) if position else row
+        return drawn.select(row.alias("row")).select("row.*")
 
 
 def mix_sources(

@@ -85,6 +85,9 @@ def test_the_training_order_survives_being_stored(spark, tmp_path):
     assert found == [doc_id for doc_id in drawn for _ in range(2 if doc_id == 0 else 1)]
     assert max(Counter(drawn).values()) == 3
 
+    compacted = mixture.in_training_order(docs, "seen_before").repartition(2, "text")
+    assert [row[1] for row in sorted(compacted.select("seen_before", "doc_id").collect())] == found
+
 
 @pytest.mark.parametrize("schedules", [[], [()], [(1, -1)], {"a": (float("nan"),)}])
 def test_bad_schedules_are_refused(spark, schedules):
