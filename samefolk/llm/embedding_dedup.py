@@ -1,4 +1,4 @@
-"""Near-duplicate embeddings by collision counting on sorted projections (Huang et al., 2015).
+"""Near-duplicate embeddings by collision counting on sorted projections.
 
 Vectors are projected on random lines, and each line is sorted. Two vectors collide on a line if
 one lies in a window centred on the other. Near vectors collide on most lines and unrelated ones on
@@ -6,8 +6,9 @@ few, so only pairs with enough collisions have their cosine computed. That count
 wanted recall by the binomial law.
 
 Counting happens in tiles of bounded size, which give back one row per linked vector, never pairs.
-A large label is first dealt into cells by the signs of further projections, several times over,
-so that its work grows little faster than its size. The number of deals follows from the recall too.
+One window holds a third of all unrelated vectors, so a tile takes only vectors that lie in the same
+stretch of several lines. Such cells are dealt several times over. The lines per deal follow from a
+label's size and spread, starting at none, and the number of deals follows from the recall.
 
 No dealing can part a crowd of near copies. So crowds are looked for in a sample first. Vectors
 within half the threshold's angle of a crowd's centre are all linked, and are counted, not compared.
@@ -18,16 +19,15 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefolk.llm.frames import on_tiles, spread
+from samefolk.llm.collisions import CollisionCounting
+from samefolk.llm.frames import hash_sample, on_tiles, spread
 from samefolk.llm.vectors import IS_USABLE, as_lists, as_matrix, directions, one_row_per_id
 from samefolk.operators.components import connected_components, relabel
 from samefolk.operators.kernels import contract_edges
@@ -38,78 +38,16 @@ from samefolk.runtime.skew import lookup_join
 # number of crowds. Finding one or not changes the work, but loses no link.
 SAMPLE_VECTORS = 2048
 CROWD_VECTORS = 16
+# The spread of a label is measured along so many lines. It too only changes the work.
+SPREAD_LINES = 8
 
-
-@dataclass(frozen=True)
-class CollisionCounting:
-    """Vectors are linked from a cosine of ``threshold``.
-
-    A pair right at the threshold is found with probability ``recall`` at least, and nearer pairs
-    more surely. A window reaches ``reach`` times that pair's distance to either side. A tile
-    compares two blocks of about ``block_rows`` vectors.
-    """
-
-    threshold: float = 0.93
-    recall: float = 0.9999
-    n_lines: int = 48
-    reach: float = 1.5
-    block_rows: int = 1024
-    seed: int = 0
-
-    def __post_init__(self) -> None:
-        if not (0 < self.threshold < 1 and 0 < self.recall < 1):
-            raise ValueError("threshold and recall must lie strictly between 0 and 1")
-
-    @property
-    def allowed_misses(self) -> float:
-        """Dealing and counting may each lose half of what the recall leaves."""
-        return (1 - self.recall) / 2
-
-    @property
-    def half_window(self) -> float:
-        return self.reach * math.sqrt(2 - 2 * self.threshold)
-
-    @property
-    def min_collisions(self) -> int:
-        """The highest count that a pair at the threshold still reaches often enough."""
-        n, p = self.n_lines, math.erf(self.reach / math.sqrt(2))
-        at_most = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1))
-        return sum(chance <= self.allowed_misses for chance in at_most)
-
-    def n_deals(self, n_signs: int) -> int:
-        """How often to deal by ``n_signs`` signs until a pair at the threshold shares a cell."""
-        together = (1 - math.acos(self.threshold) / math.pi) ** n_signs
-        return math.ceil(math.log(self.allowed_misses) / math.log1p(-together)) if n_signs else 1
-
-    def cells(self, units: np.ndarray, n_signs: int) -> np.ndarray:
-        """Each vector's cell in each deal. There is one cell where dealing would save nothing."""
-        if self.n_deals(n_signs) >= 2**n_signs:
-            return np.zeros((len(units), 1), np.int32)
-        shape = self.n_deals(n_signs), units.shape[1], n_signs
-        deals = np.random.default_rng([self.seed, 1]).standard_normal(shape)
-        values = 1 << np.arange(n_signs, dtype=np.int32)
-        return np.column_stack([(units @ lines > 0) @ values for lines in deals])
-
-    def collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """For each query and other vector, the lines on which the query's window holds it."""
-        shape = self.n_lines, queries.shape[1]
-        lines = np.random.default_rng([self.seed, 0]).standard_normal(shape)
-        counts = np.zeros((len(queries), len(others)), np.min_scalar_type(self.n_lines))
-        place = np.empty(len(others), np.min_scalar_type(2 * len(others)))
-        for centres, values in zip(lines @ queries.T, lines @ others.T):
-            order = np.argsort(values)
-            place[order] = np.arange(len(others))
-            ends = centres - self.half_window, centres + self.half_window
-            first, beyond = np.searchsorted(values[order], ends).astype(place.dtype)[:, :, None]
-            # Places before the window wrap around to large numbers.
-            counts += (place - first < beyond - first).view(np.uint8)
-        return counts
+_GROUP = ["label", "width"]
 
 
 def _crowd_centres(distinct: DataFrame, threshold: float) -> list[tuple[object, np.ndarray]]:
     """The label and mean direction of each crowd that a sample shows."""
     sampled, centres = defaultdict(list), []
-    for row in distinct.orderBy(F.hash("first"), "first").take(SAMPLE_VECTORS):
+    for row in hash_sample(distinct, "first", SAMPLE_VECTORS).collect():
         sampled[row["label"], row["width"]].append(row["embedding"])
     for (label, _), vectors in sampled.items():
         units = directions(np.array(vectors))
@@ -120,42 +58,66 @@ def _crowd_centres(distinct: DataFrame, threshold: float) -> list[tuple[object,
     return centres
 
 
-def _deal(
+def _alike(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple[list, pa.RecordBatch]]:
+    """The parts of the batches in which some numeric columns are equal, each with those values."""
+    for batch in batches:
+        values = np.column_stack([batch[name].to_numpy() for name in names])
+        for shared in np.unique(values, axis=0).tolist():
+            yield shared, batch.filter((values == shared).all(axis=1))
+
+
+def _mark(
     batches: Iterator[pa.RecordBatch], method: CollisionCounting, centres: list[tuple]
 ) -> Iterator[pa.RecordBatch]:
-    """Add each vector's ``cells``, and the number of its ``crowd`` or -1."""
+    """Add the number of each vector's ``crowd`` or -1, and its ``places`` on the first lines.
+
+    A vector ``is_loose`` unless it is in its label's largest crowd, which is the first.
+    """
     inside = math.cos(math.acos(method.threshold) / 2) + 1e-9
-    for batch in batches:
-        shapes = np.column_stack([batch["width"].to_numpy(), batch["n_signs"].to_numpy()])
-        for width, n_signs in np.unique(shapes, axis=0).tolist():
-            alike = batch.filter((shapes == (width, n_signs)).all(axis=1))
-            units, crowds = directions(as_matrix(alike["embedding"])), np.full(len(alike), -1)
-            labels = alike["label"].to_numpy(zero_copy_only=False)
-            for number, (label, centre) in enumerate(centres):
-                if len(centre) == width:
-                    crowds[(crowds < 0) & (labels == label) & (units @ centre > inside)] = number
-            alike = alike.append_column("cells", as_lists(method.cells(units, n_signs)))
-            yield alike.append_column("crowd", pa.array(crowds))
+    for (width,), rows in _alike(batches, "width"):
+        units = directions(as_matrix(rows["embedding"]))
+        labels = rows["label"].to_numpy(zero_copy_only=False)
+        crowds, largest = np.full((2, len(rows)), -1)
+        for number, (label, centre) in enumerate(centres):
+            if len(centre) == width:
+                largest[(largest < 0) & (labels == label)] = number
+                crowds[(crowds < 0) & (labels == label) & (units @ centre > inside)] = number
+        rows = rows.append_column("crowd", pa.array(crowds))
+        rows = rows.append_column("is_loose", pa.array((crowds < 0) | (crowds != largest)))
+        yield rows.append_column("places", as_lists(units @ method.lines(width)[:SPREAD_LINES].T))
+
+
+def _deal(batches: Iterator[pa.RecordBatch], method: CollisionCounting) -> Iterator[pa.RecordBatch]:
+    """Add each vector's ``cells``."""
+    for (_, n_loose, hundredths), rows in _alike(batches, "width", "n_loose", "hundredths"):
+        depth, n_cells = method.depth(n_loose, hundredths / 100), method.n_cells(n_loose)
+        cells = method.cells(directions(as_matrix(rows["embedding"])), depth, n_cells)
+        yield rows.append_column("cells", as_lists(cells))
+
+
+def _cosines(units: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The cosines of pairs of rows, where ``a`` is sorted."""
+    rows, starts = np.unique(a, return_index=True)
+    parts = [units[others] @ units[row] for row, others in zip(rows, np.split(b, starts[1:]))]
+    return np.concatenate([np.empty(0), *parts])
 
 
 def _link_tile(tile: pa.Table, method: CollisionCounting) -> pa.Table:
     """For each vector linked in a tile: the smallest id that it reaches there, and its links."""
     ids, sides, n_copies = (tile[name].to_numpy() for name in ("first", "side", "n_copies"))
-    units, earlier = directions(as_matrix(tile["embedding"])), as_matrix(tile["earlier_cells"])
+    units, crowds = directions(as_matrix(tile["embedding"])), tile["crowd"].to_numpy()
     left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
 
-    passed = method.collisions(units[left], units[right]) >= method.min_collisions
-    crowds = tile["crowd"].to_numpy()
-    passed &= (crowds[left, None] != crowds[right]) | (crowds[right] < 0)
-    if not sides.any():
-        passed = np.triu(passed, 1)
-    rows, columns = passed.any(axis=1), passed.any(axis=0)
-    left, right, passed = left[rows], right[columns], passed[rows][:, columns]
-    # A pair counts in the first deal that brings it together.
-    for cells in earlier.T:
-        passed &= cells[left, None] != cells[right]
-    a, b = np.nonzero(passed & (units[left] @ units[right].T >= method.threshold))
+    a, b = method.candidates(units[left], units[right])
     a, b = left[a], right[b]
+    is_open = ((a < b) | (sides[a] != 0)) & ((crowds[a] != crowds[b]) | (crowds[a] < 0))
+    a, b = a[is_open], b[is_open]
+    # A pair counts in the first deal that brings it together.
+    for cells in as_matrix(tile["earlier_cells"]).T:
+        were_apart = cells[a] != cells[b]
+        a, b = a[were_apart], b[were_apart]
+    is_near = _cosines(units, a, b) >= method.threshold
+    a, b = a[is_near], b[is_near]
     if not len(a):
         return pa.table([a, a, a], ["id", "root", "n_links"])
 
@@ -166,17 +128,29 @@ def _link_tile(tile: pa.Table, method: CollisionCounting) -> pa.Table:
 
 
 def _dealt(distinct: DataFrame, method: CollisionCounting) -> DataFrame:
-    group = ["label", "width"]
-    n_signs = f"int(least(30, greatest(0, log2(count / {method.block_rows})))) AS n_signs"
-    groups = distinct.groupBy(*group).count().where("count > 1").selectExpr(*group, n_signs)
-    sized = lookup_join(distinct, groups, group)
-    deal = partial(_deal, method=method, centres=_crowd_centres(distinct, method.threshold))
-    return sized.mapInArrow(deal, f"{sized.schema.toDDL()}, cells array<int>, crowd long")
+    """The vectors that aren't alone in their label, with their ``crowd`` and ``cells``."""
+    mark = partial(_mark, method=method, centres=_crowd_centres(distinct, method.threshold))
+    added = "crowd long, is_loose boolean, places array<double>"
+    marked = distinct.mapInArrow(mark, f"{distinct.schema.toDDL()}, {added}")
+
+    # Labels of at most a block are dealt alike, so that a task can take many of them at once.
+    n_lines, block = min(SPREAD_LINES, method.n_lines), method.block_rows
+    variance = " + ".join(f"var_pop(places[{i}]) FILTER (WHERE is_loose)" for i in range(n_lines))
+    usual_distance = f"if(count_if(is_loose) > {block}, sqrt(2 * ({variance}) / {n_lines}), 0)"
+    groups = marked.groupBy(*_GROUP).agg(
+        F.count("*").alias("n"),
+        F.expr(f"ceil(count_if(is_loose) / {block}) * {block} AS n_loose"),
+        F.expr(f"bigint(100 * {usual_distance}) AS hundredths"),
+    )
+    groups = materialize(groups.where("n > 1").drop("n"))
+    sized = lookup_join(marked.drop("is_loose", "places"), groups, _GROUP)
+    schema = f"{sized.schema.toDDL()}, cells array<int>"
+    return sized.mapInArrow(partial(_deal, method=method), schema)
 
 
 def _tiles(dealt: DataFrame, block_rows: int) -> DataFrame:
     """The tiles of every cell. The members of a cell's largest crowd don't meet each other."""
-    cell = ["label", "width", "deal", "cell"]
+    cell = [*_GROUP, "deal", "cell"]
     members = dealt.selectExpr("*", "posexplode(cells) AS (deal, cell)")
     parts = members.groupBy(*cell, "crowd").count().selectExpr("*", "if(crowd < 0, 0, count) AS n")
     cells = parts.groupBy(*cell).agg(

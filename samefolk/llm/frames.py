@@ -42,6 +42,16 @@ def with_running_total(
     return ranges.join(starts, part).select(*rows.columns, total.alias(name))
 
 
+def hash_sample(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """The ``n`` rows whose unique ``key`` has the least hash.
+
+    Each task would send its own first rows, so all but about twice enough are left behind.
+    """
+    lot = F.xxhash64(key)
+    is_early = lot / 2.0**64 + 0.5 <= (2 * n + 64) / max(rows.count(), 1)
+    return rows.where(is_early).orderBy(lot, key).limit(n)
+
+
 def _id_filter(ids: DataFrame, key: str) -> tuple[DataFrame, Column]:
     """A bitmap of whole-number ids, and the join condition under which it may hold a row's id."""
     word = F.expr(f"pmod(xxhash64(bigint({key})), {FILTER_WORDS})")

@@ -6,7 +6,8 @@ import pyarrow as pa
 import pytest
 
 from samefolk.llm import neighbours, queries
-from samefolk.llm.embedding_dedup import CollisionCounting, near_duplicate_vectors
+from samefolk.llm.collisions import CollisionCounting
+from samefolk.llm.embedding_dedup import near_duplicate_vectors
 from samefolk.llm.neighbours import Segment, build_index, load_index
 from samefolk.llm.vectors import as_lists, directions
 from samefolk.runtime.scratch import scratch_scope
@@ -58,12 +59,49 @@ def test_pairs_at_the_threshold_are_found_as_often_as_asked():
     a, other = (directions(draw.standard_normal((3000, 64))) for _ in range(2))
     across = directions(other - a * (a * other).sum(axis=1, keepdims=True))
     b = 0.93 * a + np.sqrt(1 - 0.93**2) * across
-    passed = method.collisions(a, b) >= method.min_collisions
-    together = (method.cells(a, 10) == method.cells(b, 10)).any(axis=1)
+    passed = np.zeros((3000, 3000), bool)
+    passed[method.candidates(a, b)] = True
+    together = (method.cells(a, 10, 2**30) == method.cells(b, 10, 2**30)).any(axis=1)
     assert (passed.diagonal() & together).mean() >= 0.975
     assert passed.mean() < 0.001
 
 
+@pytest.mark.parametrize("n_queries, n_others", [(0, 5), (5, 0), (1, 1), (70, 64), (200, 333)])
+@pytest.mark.parametrize("n_lines", [8, 27, 48])
+def test_candidates_are_the_pairs_with_enough_collisions(n_queries, n_others, n_lines):
+    method = CollisionCounting(n_lines=n_lines)
+    units = directions(np.random.default_rng(2).standard_normal((533, 4)))
+    queries, others = units[:n_queries], units[200 : 200 + n_others]
+    gaps = np.abs((queries[:, None] - others) @ method.lines(4).T)
+    counts = (gaps <= method.reach * method.distance).sum(axis=2)
+    expected = np.nonzero(counts >= method.min_collisions)
+    assert np.array_equal(method.candidates(queries, others), expected)
+
+
+def off_centre_vectors(n):
+    """Unrelated ones have a cosine of about 0.7."""
+    noise = directions(np.random.default_rng(3).standard_normal((n, 64)))
+    return directions(np.sqrt(0.7) * np.eye(64)[0] + np.sqrt(0.3) * noise)
+
+
+def test_dealing_parts_vectors_that_lie_off_centre():
+    method, n = CollisionCounting(), 1_000_000
+    depth = method.depth(n, np.sqrt(0.6))
+    cells = method.cells(off_centre_vectors(2000), depth, method.n_cells(n))
+    sizes = np.concatenate([np.bincount(deal) for deal in cells.T])
+    assert (sizes * (sizes - 1)).sum() / (2000 * 1999) < 0.4
+
+
+def test_dealt_vectors_off_centre_equal_brute_force(spark):
+    units, method = off_centre_vectors(3000), CollisionCounting(threshold=0.99, block_rows=64)
+    units[:300] = directions(units[300:600] + 0.17 * (units[600:900] - units[900:1200]))
+    assert method.depth(len(units), np.sqrt(0.6)) > 1
+    vectors = spark.createDataFrame(list(enumerate(units.tolist())), ["vec_id", "embedding"])
+    found = sorted(near_duplicate_vectors(vectors, method, within=None).collect())
+    degrees = (units @ units.T >= 0.99).sum(axis=1) - 1
+    assert [row.n_links for row in found] == degrees.tolist() and 100 < degrees.sum() < 600
+
+
 def test_inverted_files_give_spearmans_footrule():
     lists = np.array([np.random.default_rng(n).permutation(30)[:6] for n in range(50)], np.int16)
     columns = {"vec_id": np.arange(50), "embedding": as_lists(lists), "pivots": as_lists(lists)}
