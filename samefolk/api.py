@@ -68,7 +68,8 @@ def _block_index(
     keys = blocking.key_records(records, layout.columns, width, key_mode)
 
     def keep(store: Store) -> KeptIndex:
-        return KeptIndex.create(store, parties, records, columns, layout, salt, keep_types)
+        own_ids = id_column is not None
+        return KeptIndex.create(store, parties, records, columns, layout, salt, keep_types, own_ids)
 
     if salt is None:
         return BlockIndex(tuple(parties), keys, records, keep)

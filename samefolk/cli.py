@@ -130,6 +130,17 @@ def _remove_party(spark: SparkSession, args: argparse.Namespace) -> None:
     api.BlockIndex.load(spark, args.index).remove_party(args.party).check()
 
 
+def _update_party(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables = [path and files.read_dataset(spark, path) for path in (args.changed, args.deleted)]
+    kept = api.BlockIndex.load(spark, args.index)
+    _deliver(kept.update_party(args.party, args.id_column, *tables, _salt(args)), args.result)
+
+
+def _erase_records(spark: SparkSession, args: argparse.Namespace) -> None:
+    named = files.read_dataset(spark, args.path)
+    api.BlockIndex.load(spark, args.index).erase_records(args.party, args.id_column, named).check()
+
+
 def _hash(spark: SparkSession, args: argparse.Namespace) -> None:
     table = files.read_dataset(spark, args.path)
     make_probe(table, args.columns, _salt(args), args.id_column, args.width).save(args.output)
@@ -197,7 +208,19 @@ def _parser() -> argparse.ArgumentParser:
     add.add_argument("--salt-file", help="the salt of a hashed index")
 
     remove = commands.add_parser("remove-party", help="erase a party from an index for good")
-    remove.add_argument("--party", type=int, required=True)
+
+    update = commands.add_parser("update-party", help="add, correct and delete single records")
+    update.add_argument("--changed", help="a file of whole new or corrected records")
+    update.add_argument("--deleted", help="a file with the ids of deleted records")
+    update.add_argument("--salt-file", help="the salt of a hashed index")
+
+    erase = commands.add_parser("erase-records", help="erase single records from an index for good")
+    erase.add_argument("path", help="a file with their ids")
+
+    for command in (remove, update, erase):
+        command.add_argument("--party", type=int, required=True)
+    for command in (update, erase):
+        command.add_argument("--id-column", required=True, help="the party's own record id")
 
     hashes = commands.add_parser("hash", help="reduce a file to ids and hashes, for 'probe'")
     hashes.add_argument("path")
@@ -209,7 +232,7 @@ def _parser() -> argparse.ArgumentParser:
     probe = commands.add_parser("probe", help="find hashed records in an index without joining it")
     probe.add_argument("--hashes", required=True, help="the output of the command 'hash'")
 
-    for command in (request, add, remove, probe):
+    for command in (request, add, remove, update, erase, probe):
         command.add_argument("--index", required=True, help="the output of the command 'index'")
 
     check = commands.add_parser("check", help="part text files into records and rejected lines")
@@ -235,7 +258,7 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("folder")
     show.add_argument("table")
 
-    for command in (run, request, probe, show):
+    for command in (run, request, update, probe, show):
         command.add_argument(
             "--result", help="write the rows to this new Parquet folder, not the screen"
         )
@@ -260,6 +283,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         "request": _request,
         "add-party": _add_party,
         "remove-party": _remove_party,
+        "update-party": _update_party,
+        "erase-records": _erase_records,
         "hash": _hash,
         "probe": _probe,
         "check": _check,

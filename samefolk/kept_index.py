@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samefolk.operators import blocking, prepare, retrieval
-from samefolk.runtime.frames import settings_table
+from samefolk.runtime.frames import quoted, settings_table
 from samefolk.runtime.scratch import scratch_scope
 from samefolk.sources import saved, updates, withdrawals
 from samefolk.sources.probes import Probe
 from samefolk.sources.saved_index import IndexLayout, SavedIndex
-from samefolk.sources.store import MissingTable, Store
+from samefolk.sources.store import MissingTable, Store, partitions_in
 
 # Such an index is saved like that of the ready-made jobs, as their only linkage.
 _LINKAGE_ID = 0
@@ -24,11 +24,20 @@ def _in_linkage(records: DataFrame) -> DataFrame:
     return records.select(F.lit(_LINKAGE_ID).cast("long").alias("linkage_id"), "*")
 
 
+def _ids_of(party: int, table: DataFrame, id_column: str) -> DataFrame:
+    return prepare.tag_origin(table.selectExpr(f"{quoted(id_column)} AS id"), party)
+
+
 def _linkage(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
     schema = "linkage_id long, match_columns array<string>"
     return settings_table(spark, [(_LINKAGE_ID, list(columns))], schema)
 
 
+def _allow_generated_ids(store: Store) -> None:
+    if withdrawals.erased_records(store).exists():
+        raise ValueError("erased records are kept out by their ids, so tables need their own")
+
+
 def make_probe(
     table: DataFrame,
     columns: Sequence[str],
@@ -60,11 +69,15 @@ class KeptIndex:
         layout: IndexLayout,
         salt: str | None = None,
         keep_types: bool = False,
+        own_ids: bool = True,
     ) -> KeptIndex:
         """Index the parties' records in place of whatever the store held; hashed, given a salt."""
         records, linkages = _in_linkage(records), _linkage(store.spark, columns)
+        members = {"parties": list(parties), "keep_types": keep_types}
+        if not own_ids:
+            _allow_generated_ids(store)
         with store.transaction():
-            store.set_note(_MEMBERS, {"parties": list(parties), "keep_types": keep_types})
+            store.set_note(_MEMBERS, members | {"with_own_ids": list(parties) if own_ids else []})
             if salt is None:
                 SavedIndex.build_with_snapshots(store, records, layout, linkages)
             else:
@@ -123,12 +136,59 @@ class KeptIndex:
             raise ValueError("types that were widened over all parties take a rebuild to add one")
         if layout.salt_check and id_column is None:
             raise ValueError("a hashed index keeps no records, so it needs the party's own ids")
+        if id_column is None:
+            _allow_generated_ids(self.store)
         with scratch_scope(self.store.spark), self.store.transaction():
-            records = _in_linkage(prepare.records_of({party: table}, self.columns, id_column))
-            records = records.withColumn("id", F.col("id").cast(self.index.schema["id"].dataType))
+            records = self._as_saved(prepare.records_of({party: table}, self.columns, id_column))
             updates.replace_parties(self.store, [(_LINKAGE_ID, party)], records, salt)
             parties = list(dict.fromkeys([*members["parties"], party]))
-            self.store.set_note(_MEMBERS, members | {"parties": parties})
+            own = [other for other in members.get("with_own_ids", ()) if other != party]
+            own += [] if id_column is None else [party]
+            self.store.set_note(_MEMBERS, members | {"parties": parties, "with_own_ids": own})
+
+    def update_party(
+        self,
+        party: int,
+        id_column: str,
+        changed: DataFrame | None = None,
+        deleted: DataFrame | None = None,
+        salt: str | None = None,
+    ) -> DataFrame:
+        """Take in a party's new and ``changed`` rows, and drop those whose ids are in ``deleted``.
+
+        Its other records stay as they are. See ``correct`` for the result and the cost.
+        """
+        records = changed and prepare.records_of({party: changed}, self.columns, id_column)
+        return self.correct(records, deleted and _ids_of(party, deleted, id_column), salt)
+
+    def correct(
+        self, records: DataFrame | None, deleted: DataFrame | None = None, salt: str | None = None
+    ) -> DataFrame:
+        """Update any parties at once, and give the blocks that were added, changed or removed.
+
+        ``records`` are whole ones as ``prepare.records_of`` makes them, and ``deleted`` has
+        ``origin`` and ``id``. A record in both is deleted. Only the members that move are written,
+        so a deleted record may come again and its old values stay in the files: to be rid of one,
+        use ``erase_records``. A hashed index needs its ``salt``.
+        """
+        if self.store.note(_MEMBERS)["keep_types"]:
+            raise ValueError("types that were widened over all parties take a rebuild to update")
+        values = [f"string(NULL) AS {name}" for name in IndexLayout.of(self.store).columns]
+        none = self.store.read(saved.INDEX, []).selectExpr("origin", "id", *values)
+        records = self._as_saved((records or none).select(*none.columns))
+        deleted = self._as_saved((deleted or none).select("origin", "id"))
+        origins = records.select("origin").union(deleted.select("origin"))
+        self._check_own_ids({party for (party,) in partitions_in(origins, ["origin"])})
+        updates.correct_records(self.store, records, deleted, salt)
+        return self.store.read(updates.BLOCK_CHANGES).drop("linkage_id")
+
+    def erase_records(self, party: int, id_column: str, named: DataFrame) -> withdrawals.Erasure:
+        """Erase for good a party's records whose ids are in ``named``, and refuse them from now on.
+
+        The outcome tells which files of earlier runs still hold them.
+        """
+        self._check_own_ids({party})
+        return updates.erase_records(self.store, self._as_saved(_ids_of(party, named, id_column)))
 
     def remove_party(self, party: int) -> withdrawals.Erasure:
         """Erase a party for good. The outcome tells which files of earlier runs still hold it."""
@@ -139,3 +199,15 @@ class KeptIndex:
     def readmit(self, party: int) -> None:
         """Allow a removed party to be added again."""
         withdrawals.readmit(self.store, [(_LINKAGE_ID, party)])
+
+    def _as_saved(self, records: DataFrame) -> DataFrame:
+        schema = self.store.read(saved.INDEX, []).schema
+        typed = {name: F.col(name).cast(schema[name].dataType) for name in ("origin", "id")}
+        return _in_linkage(records).withColumns(typed)
+
+    def _check_own_ids(self, parties: set[int]) -> None:
+        members = self.store.note(_MEMBERS)
+        if unknown := sorted(parties - set(members["parties"])):
+            raise ValueError(f"parties {unknown} are not in the index")
+        if generated := sorted(parties - set(members.get("with_own_ids", ()))):
+            raise ValueError(f"parties {generated} gave no ids of their own to name records by")

@@ -18,13 +18,19 @@ from samefolk.runtime.skew import first_rows, lookup_join
 VERSION = ("changed_at", "change_id")
 
 
-def latest_changes(changes: DataFrame, applied: DataFrame | None = None) -> DataFrame:
-    """Each record's latest change, unless ``applied`` holds the same or a later one for it."""
-    latest = first_rows(changes, ["id"], [F.desc(c) for c in VERSION], 1, "place").drop("place")
+def latest_changes(
+    changes: DataFrame, applied: DataFrame | None = None, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Each record's latest change, unless ``applied`` holds the same or a later one for it.
+
+    With a ``scope``, an id names a record only among the rows that are equal in those columns.
+    """
+    record = ["id", *scope]
+    latest = first_rows(changes, record, [F.desc(c) for c in VERSION], 1, "place").drop("place")
     if applied is None:
         return latest
     version = f"struct({', '.join(VERSION)})"
-    compared = latest.join(applied.selectExpr("id", f"{version} AS known"), "id", "left")
+    compared = latest.join(applied.selectExpr(*record, f"{version} AS known"), record, "left")
     return compared.where(f"known IS NULL OR known < {version}").drop("known")
 
 

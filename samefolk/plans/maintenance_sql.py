@@ -17,8 +17,7 @@ FROM {keyed("party_records")} a FULL JOIN {keyed("changed")} b USING (linkage_id
 GROUP BY linkage_id, pass_id, v1, v2, v3
 HAVING n_joined + n_left > 0 AND (size_before > 1 OR size_after > 1)"""
 
-PATCH_INDEX_DAILY = f"""
-WITH changed AS MATERIALIZED {CHANGED_RECORDS},
+_MEMBERS_OF_CHANGED = f"""
 members AS {keyed("changed")},
 blocks AS (
     SELECT linkage_id, pass_id, v1, v2, v3, count(*) AS block_size,
@@ -27,6 +26,14 @@ blocks AS (
 SELECT linkage_id, pass_id, v1, v2, v3, party_id, record_id, block_size, origins
 FROM members NATURAL JOIN blocks"""
 
+PATCH_INDEX_DAILY = f"WITH changed AS MATERIALIZED {CHANGED_RECORDS}, {_MEMBERS_OF_CHANGED}"
+
+ERASE_DELETED_RECORDS = f"""
+WITH gone AS (FROM record_changes WHERE deleted),
+staying AS (FROM party_records ANTI JOIN gone USING (linkage_id, party_id, record_id)),
+admitted AS (FROM record_changes ANTI JOIN gone USING (linkage_id, party_id, record_id)),
+changed AS MATERIALIZED {changed_records("staying", "admitted")}, {_MEMBERS_OF_CHANGED}"""
+
 ADD_PARTY_TO_INDEX = f"""
 WITH newcomers AS (
     SELECT linkage_id, first(party_id ORDER BY joined_at DESC, party_id DESC) AS newcomer

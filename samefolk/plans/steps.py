@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from samefolk import api
 from samefolk.config import BALANCED, MatchingConfig
 from samefolk.functions import keys, metrics
+from samefolk.kept_index import KeptIndex
 from samefolk.operators import blocking, buckets, evaluation, pairs, prepare, retrieval
+from samefolk.operators.maintenance import latest_changes
 from samefolk.runtime.folders import new_folder
+from samefolk.runtime.scratch import materialize, scratch_scope
 from samefolk.sources import saved
 from samefolk.sources.saved_index import IndexLayout, SavedIndex
 from samefolk.sources.store import Store, partitions_in
@@ -26,6 +29,7 @@ from samefolk.sources.tables import (
     as_records,
     party_records,
     read_table,
+    record_changes,
     study_records,
     study_sides,
 )
@@ -159,6 +163,27 @@ def request_from_kept_index(
     return api.request_matches(kept, left, rights)
 
 
+def correct_kept_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep one index of all parties' records, and correct it by each party's latest changes.
+
+    A party can only change its own records, whatever ids others use. Gives the index's members.
+    """
+    names = prepare.positional_names(len(CORE_ATTRIBUTES))
+    renamed = dict(zip(CORE_ATTRIBUTES, names))
+    records = party_records(spark, data_dir).select(*_RECORD).withColumnsRenamed(renamed)
+    changes = record_changes(spark, data_dir).withColumnsRenamed(renamed)
+    origins = records.select("origin").union(changes.select("origin"))
+    parties = [party for (party,) in partitions_in(origins, ["origin"])]
+    layout = IndexLayout(names, by_parties=True)
+    kept = KeptIndex.create(Store(spark, output_dir), parties, records, CORE_ATTRIBUTES, layout)
+    with scratch_scope(spark):
+        latest = materialize(latest_changes(changes, scope=["origin"]))
+        kept.correct(latest.where("NOT deleted").select(*records.columns), latest.where("deleted"))
+    return kept.index
+
+
 def write_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save a snapshot per linkage and party, and load those of the parties that accepted."""
     store = Store(spark, output_dir)

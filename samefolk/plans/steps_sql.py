@@ -59,6 +59,19 @@ WHERE id IN (SELECT unnest([left_id, right_id]) FROM {study_pairs(right="IN (2,
 
 REQUEST_FROM_KEPT_INDEX = REQUEST_MATCHES
 
+_CORRECTED = f"""(
+    SELECT party_id AS origin, record_id AS id, {CORE}
+    FROM party_records ANTI JOIN record_changes USING (party_id, record_id)
+    UNION ALL
+    SELECT party_id, record_id, {CORE}
+    FROM (FROM record_changes
+          QUALIFY row_number() OVER (PARTITION BY party_id, record_id ORDER BY changed_at DESC, change_id DESC) = 1)
+    WHERE NOT deleted)"""
+
+CORRECT_KEPT_INDEX = f"""
+WITH corrected AS MATERIALIZED {_CORRECTED}
+{_index(f"SELECT *, {STRICT_KEY} AS block_key FROM {keyed('corrected')}", "pass_id, block_key")}"""
+
 WRITE_RECORDS = f"""
 SELECT linkage_id, party_id AS origin, record_id AS id, {CORE}
 FROM party_records SEMI JOIN (FROM participants WHERE accepted) USING (linkage_id, party_id)"""

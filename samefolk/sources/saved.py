@@ -16,11 +16,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefolk.operators.blocking import BLOCK, drop_singleton_blocks
-from samefolk.operators.retrieval import linking_sets, party_set
+from samefolk.operators.retrieval import filter_blocks, linking_sets, party_set
 from samefolk.runtime import folders
 from samefolk.runtime.frames import settings_table
 from samefolk.runtime.skew import first_rows, lookup_join
-from samefolk.sources.sorted_files import HASH, bucket_of, buckets_for, by_hash, file_of, seek
+from samefolk.sources.sorted_files import (
+    HASH,
+    bucket_of,
+    buckets_for,
+    by_hash,
+    file_of,
+    seek,
+    seek_limit,
+)
 from samefolk.sources.store import MissingTable, Partition, Store, among, partitions_in
 from samefolk.sources.tables import LINKAGE, PARTY
 from samefolk.sources.withdrawals import admitted, withdrawn
@@ -229,12 +237,23 @@ def read_for_request(
 ) -> DataFrame:
     """The blocks of a linkage that link ``left`` to any of ``rights``, and perhaps others.
 
-    Others are skipped unread if the index is ordered by parties, and no patch has changed those.
+    Others are skipped unread if the index is ordered by parties. A patch may have given a block
+    other parties than it is filed under, so the patched blocks that link are sought by their keys.
     """
-    rows = store.read(INDEX, [(linkage_id, 0)])
-    if "party_set" not in rows.columns or store.locations(INDEX_PATCHES, [(linkage_id,)]):
+    rows, only = store.read(INDEX, [(linkage_id, 0)]), [(linkage_id,)]
+    if "party_set" not in rows.columns:
         return read_index(store, [linkage_id])
-    return rows.where(linking_sets(rows, left, rights)).select(*MEMBER, *FIGURES)
+    rows = rows.where(linking_sets(rows, left, rights)).select(*MEMBER, *FIGURES)
+    if not store.locations(INDEX_PATCHES, only):
+        return rows
+
+    patches, block = store.read(INDEX_PATCHES, only), [*LINKAGE, *BLOCK]
+    linking = filter_blocks(patches, left, rights).select(*block, HASH).distinct()
+    if linking.count() > seek_limit(store, INDEX):
+        return read_index(store, [linkage_id])
+    touched = lookup_join(look_up_keys(store, linking), linking, block, "left_semi").drop(HASH)
+    untouched = lookup_join(rows, patches.select(*block).distinct(), block, "left_anti")
+    return untouched.unionByName(drop_singleton_blocks(touched))
 
 
 def index_paths(store: Store) -> dict[int, str]:

@@ -162,8 +162,12 @@ class SavedIndex:
         return saved.read_index(self.store, linkage_ids)
 
     def keys(self, records: DataFrame) -> DataFrame:
-        """The rows that ``records`` get in this index. Those of withdrawn parties get none."""
-        return self.layout.keys(admitted(self.store, records), self.linkages, self._salt)
+        """The rows that ``records`` get in this index. Those that aren't admitted get none."""
+        return self.batch_keys(admitted(self.store, records))
+
+    def batch_keys(self, records: DataFrame) -> DataFrame:
+        """``keys`` for records that have been admitted already."""
+        return self.layout.keys(records, self.linkages, self._salt)
 
     def patch(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """Give some records their ``new`` keys, in place of the ``old`` ones that hashes name.
@@ -217,6 +221,12 @@ class SavedIndex:
             n_rows = saved.rows_by_linkage(union_all([written.where(~is_replaced), *added]))
             self._write(union_all([staying, *added]), n_rows, linkage_ids)
 
+    def drop_erased(self, linkage_ids: Collection[int]) -> None:
+        """Write linkages anew without the keys of erased records. That takes no salt."""
+        staying = admitted(self.store, saved.read_keys(self.store, linkage_ids))
+        n_rows = saved.rows_by_linkage(self._written(linkage_ids))
+        self._write(staying.select(*saved.MEMBER), n_rows, linkage_ids)
+
     def _written(self, linkage_ids: Collection[int]) -> DataFrame:
         """All members in the linkages' files, also those that a patch has taken out."""
         names = [name for name in (saved.INDEX, saved.INDEX_PATCHES) if self.store.has(name)]

@@ -76,6 +76,11 @@ def by_hash(unique: Iterable[str], first: Sequence[str] = (), bloom: bool = Fals
     return Sorting((*first, HASH), options)
 
 
+def seek_limit(store: Store, name: str) -> int:
+    """The most hashes for which seeking a table's pages costs less than scanning its buckets."""
+    return max(min((store.size_in_bytes(name) - SEEK_START_BYTES) // SEEK_BYTES, MAX_SOUGHT), 0)
+
+
 def seek(store: Store, name: str, wanted: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The rows of a table with a ``key_hash`` that is ``wanted``, and perhaps others.
 
@@ -91,7 +96,7 @@ def seek(store: Store, name: str, wanted: DataFrame, scope: Sequence[str] = ())
         return store.read(name, {part for bucket in buckets for part in by_bucket.get(bucket, ())})
 
     wanted = wanted.select(*scope, bucket_of(1 << shifts[-1]), HASH)
-    limit = min((store.size_in_bytes(name) - SEEK_START_BYTES) // SEEK_BYTES, MAX_SOUGHT)
+    limit = seek_limit(store, name)
     if limit > 0 and len(sought := wanted.distinct().take(limit + 1)) <= limit:
         scans = [holding([])]
         for _, rows in groupby(sorted(sought), lambda row: row[: len(scope)]):

@@ -19,7 +19,7 @@ from samefolk.sources import saved, withdrawals
 from samefolk.sources.keyed_tables import KeyedTable, LookupTable
 from samefolk.sources.saved_index import SavedIndex
 from samefolk.sources.sorted_files import HASH
-from samefolk.sources.store import Partition, Store, among
+from samefolk.sources.store import MissingTable, Partition, Store, among, partitions_in
 from samefolk.sources.tables import LINKAGE, PARTY
 
 BLOCK_CHANGES = "block_changes"
@@ -29,6 +29,8 @@ BLOCK_CHUNKS = "block_chunks"
 FOLD_SHARE = 0.25
 FOLD_BYTES = 64 << 20
 
+_RECORD = [*PARTY, "id"]
+
 log = logging.getLogger(__name__)
 
 
@@ -58,26 +60,33 @@ def track_records(store: Store) -> KeyedTable:
     return table
 
 
+def check_record_ids(store: Store) -> None:
+    """Refuse a store whose records have other ids than those that the feed of changes names."""
+    if not store.has(saved.SNAPSHOTS):
+        return
+    if "last_change_id" not in store.read(saved.SNAPSHOTS, []).columns:
+        raise ValueError(
+            f"the snapshots in {store.root} don't hold whole records under the ids that changes "
+            "name; replace a party's records instead"
+        )
+
+
 def apply_changes(store: Store, changes: DataFrame, salt: str | None = None) -> None:
     """Patch a store's snapshots and index with changes, and save the ``block_changes`` they cause.
 
     After ``track_records``, which the first batch brings about, the cost follows the batch and not
     the store. Each record's last change is remembered, so a repeated or outdated one has no effect.
-    The changes of withdrawn parties have none either, and are listed in ``refused_changes``.
+    Nor have those of withdrawn parties and erased records, which are listed in ``refused_changes``.
     """
+    check_record_ids(store)
     has_records = store.has(saved.SNAPSHOTS)
-    if has_records and "last_change_id" not in store.read(saved.SNAPSHOTS, []).columns:
-        raise ValueError(
-            f"the snapshots in {store.root} don't hold whole records under the ids that changes "
-            "name; replace a party's records instead"
-        )
     applied, index = _applied(store), SavedIndex(store, salt) if store.has(saved.INDEX) else None
 
     def effective() -> tuple[DataFrame, DataFrame | None]:
         admitted = withdrawals.screen_changes(store, changes)
         known = applied.read(admitted) if applied.exists() else None
         latest = materialize(latest_changes(admitted, known))
-        keys = index and materialize(saved.with_hash(index.keys(latest.where("NOT deleted"))))
+        keys = index and materialize(saved.with_hash(index.batch_keys(latest.where("NOT deleted"))))
         return latest, keys
 
     def patch_index() -> None:
@@ -101,6 +110,43 @@ def apply_changes(store: Store, changes: DataFrame, salt: str | None = None) ->
     _compact(store, index, tracked, applied, withdrawals.refused_changes(store))
 
 
+def correct_records(
+    store: Store, records: DataFrame, deleted: DataFrame, salt: str | None = None
+) -> None:
+    """Put whole ``records`` in, take ``deleted`` ones out, and save the ``block_changes``.
+
+    Both are named by linkage, origin and id, so parties may use the same ids. Unlike changes they
+    carry no time: the later call counts, and within one call a deletion does. Unknown deletions and
+    records that aren't admitted are ignored. The cost is that of ``apply_changes``.
+    """
+    index, deleted = SavedIndex(store, salt), deleted.select(*_RECORD).dropna()
+
+    def effective() -> tuple[DataFrame, DataFrame, DataFrame]:
+        staying = withdrawals.admitted(store, records, is_batch=True)
+        staying = materialize(staying.join(deleted, _RECORD, "left_anti"))
+        named = materialize(staying.select(*_RECORD).union(deleted).distinct())
+        return staying, named, materialize(saved.with_hash(index.batch_keys(staying)))
+
+    def patch_index() -> None:
+        moves = index.patch(before.selectExpr(*_RECORD, f"explode(hashes) AS {HASH}"), keys)
+        moves = moves.withColumn("id", F.struct("origin", "id"))
+        store.replace(BLOCK_CHANGES, block_differences(moves, LINKAGE))
+
+    with scratch_scope(store.spark), store.transaction():
+        batch, tracked = side_by_side(store.spark, effective, lambda: track_records(store))
+        added, named, keys = batch
+        # Records are filed by id alone, so other parties' with the same id are filed again.
+        filed = materialize(tracked.read(named))
+        before, others = (filed.join(named, _RECORD, how) for how in ("left_semi", "left_anti"))
+        side_by_side(
+            store.spark,
+            patch_index,
+            lambda: store.has(saved.SNAPSHOTS) and saved.patch_records(store, before, added),
+            lambda: tracked.upsert(_filed(added, keys).unionByName(others), named, named.count()),
+        )
+    _compact(store, index, tracked)
+
+
 def _compact(store: Store, index: SavedIndex | None, *tables: LookupTable) -> None:
     def is_due(name: str, patches: str) -> bool:
         size = store.size_in_bytes(patches)
@@ -144,6 +190,43 @@ def replace_parties(
     return refused
 
 
+def _drop_derived(store: Store, linkage_ids: Collection[int]) -> None:
+    """Give up whatever else may hold the values or keys of what was just erased."""
+    saved.revoke_matches(store, linkage_ids)
+    store.drop(BLOCK_CHUNKS, saved.as_partitions(linkage_ids))
+    store.forget(saved.RECORD_KEYS)
+    store.drop(BLOCK_CHANGES)
+    store.drop(RESULT_CHANGES)
+    if (applied := _applied(store)).exists():
+        applied.rewrite(withdrawals.admitted(store, applied.read()))
+
+
+def erase_records(store: Store, named: DataFrame) -> withdrawals.Erasure:
+    """Take single records out of a store for good, as ``erase_parties`` does whole parties.
+
+    They are ``named`` by linkage, origin and an id that is the party's own, not a generated one. A
+    record needn't be there yet to be kept out. Patches would leave the values in the files, so the
+    parties' snapshots and their linkages' indexes are written anew: gather requests into batches.
+    """
+    if not (store.has(saved.SNAPSHOTS) or store.has(saved.INDEX)):
+        raise MissingTable(f"neither snapshots nor an index have been saved in {store.root}")
+    with scratch_scope(store.spark):
+        named = named.select(*_RECORD).dropna().distinct()
+        named = materialize(withdrawals.admitted(store, named, is_batch=True))
+        if parties := partitions_in(named, PARTY):
+            linkage_ids = {linkage_id for linkage_id, _ in parties}
+            with store.transaction():
+                withdrawals.note_erased(store, named)
+                if store.has(saved.SNAPSHOTS):
+                    saved.write_records(store, saved.current_records(store, parties), parties)
+                if store.has(saved.INDEX):
+                    SavedIndex(store).drop_erased(linkage_ids)
+                    saved.note_index_paths(store)
+                _drop_derived(store, linkage_ids)
+            withdrawals.erased_records(store).compact_if_due()
+    return withdrawals.finish_erasure(store)
+
+
 def erase_parties(store: Store, parties: Collection[Partition]) -> withdrawals.Erasure:
     """Take parties out of a store for good, and delete the replaced files as far as this run may.
 
@@ -159,12 +242,6 @@ def erase_parties(store: Store, parties: Collection[Partition]) -> withdrawals.E
         with scratch_scope(store.spark), store.transaction():
             withdrawals.note_withdrawals(store, parties, records)
             _replace(store, parties, None, None)
-            saved.revoke_matches(store, linkage_ids)
             store.drop(saved.MALFORMED, parties)
-            store.drop(BLOCK_CHUNKS, saved.as_partitions(linkage_ids))
-            store.forget(saved.RECORD_KEYS)
-            store.drop(BLOCK_CHANGES)
-            store.drop(RESULT_CHANGES)
-            if (applied := _applied(store)).exists():
-                applied.rewrite(withdrawals.admitted(store, applied.read()))
+            _drop_derived(store, linkage_ids)
     return withdrawals.finish_erasure(store)

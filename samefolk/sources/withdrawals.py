@@ -1,7 +1,7 @@
-"""Parties that have withdrawn from a linkage, and whether their data has really gone.
+"""Parties and single records that were withdrawn, and whether their data has really gone.
 
-The list of withdrawals is committed together with the erasure. Every later write to the store
-consults it, so neither an old delivery nor a rebuild brings a party back.
+Both are listed in the commit that erases them. Every later write to the store consults the lists,
+so neither an old delivery nor a rebuild brings a party or a record back.
 """
 
 from __future__ import annotations
@@ -11,16 +11,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from samefolk.runtime.frames import settings_table
+from samefolk.runtime.frames import quoted, settings_table, union_all
 from samefolk.sources.keyed_tables import LookupTable
 from samefolk.sources.store import Partition, Store, among
 from samefolk.sources.tables import PARTY
 
 TO_ERASE = "to_erase"
 REFUSED_CHANGES = "refused_changes"
+ERASED_RECORDS = "erased_records"
 # Tables that hold neither values nor keys of records. Their old copies do no harm.
-_HARMLESS = (TO_ERASE, REFUSED_CHANGES, "linkage_status", "request_status", "match_columns")
+_HARMLESS = (
+    *(TO_ERASE, REFUSED_CHANGES, ERASED_RECORDS),
+    *("linkage_status", "request_status", "match_columns"),
+)
 _WITHDRAWN = "withdrawn"
+_ERASED = (*PARTY, "erased_id")
 
 
 class UnfinishedErasure(RuntimeError):
@@ -90,23 +95,55 @@ def readmit(store: Store, parties: Collection[Partition]) -> None:
     _save(store, {party: n for party, n in withdrawn(store).items() if party not in parties})
 
 
-def admitted(store: Store, rows: DataFrame) -> DataFrame:
-    """The rows whose ``linkage_id`` and ``origin`` have not withdrawn."""
-    parties = withdrawn(store)
-    return rows.where(~among(PARTY, parties)) if parties else rows
+def erased_records(store: Store) -> LookupTable:
+    """The single records that were erased for good. Ids are text here, whatever type they had."""
+    return LookupTable(store, ERASED_RECORDS, _ERASED)
+
+
+def _named(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("erased_id", rows["id"].cast("string"))
+
+
+def _joined(rows: DataFrame, erased: DataFrame, how: str) -> DataFrame:
+    return _named(rows).join(erased, list(_ERASED), how).select(*map(quoted, rows.columns))
+
+
+def note_erased(store: Store, records: DataFrame) -> None:
+    """List records by linkage, origin and id. Erase them in the same commit."""
+    erased_records(store).add(_named(records).select(*_ERASED), records.count())
+
+
+def admitted(store: Store, rows: DataFrame, is_batch: bool = False) -> DataFrame:
+    """The rows whose party has not withdrawn, and whose record has not been erased.
+
+    For a batch, only its own ids are looked up among the erased.
+    """
+    if parties := withdrawn(store):
+        rows = rows.where(~among(PARTY, parties))
+    if (erased := erased_records(store)).exists():
+        rows = _joined(rows, erased.read(_named(rows) if is_batch else None), "left_anti")
+    return rows
 
 
 def refused_changes(store: Store) -> LookupTable:
-    """The ``change_id``, linkage and origin of each change that came from a withdrawn party."""
+    """The ``change_id``, linkage and origin of each change that was not ``admitted``."""
     return LookupTable(store, REFUSED_CHANGES, ["change_id"])
 
 
 def screen_changes(store: Store, changes: DataFrame) -> DataFrame:
     """The ``admitted`` changes. Each of the others is listed once, however often it comes."""
+    others = []
     if parties := withdrawn(store):
+        others.append(changes.where(among(PARTY, parties)))
+        changes = changes.where(~among(PARTY, parties))
+    if erased_records(store).exists():
+        erased = erased_records(store).read(_named(changes))
+        others.append(_joined(changes, erased, "left_semi"))
+        changes = _joined(changes, erased, "left_anti")
+    if others:
         listed = refused_changes(store)
-        refused = changes.where(among(PARTY, parties)).select("change_id", *PARTY).distinct()
+        refused = union_all(others).select("change_id", *PARTY).distinct()
         if listed.exists():
             refused = refused.join(listed.read(refused), "change_id", "left_anti")
         listed.add(refused)
-    return admitted(store, changes)
+    return changes
