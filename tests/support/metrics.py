@@ -3,6 +3,9 @@
 import uuid
 from collections import Counter
 from contextlib import contextmanager
+from unittest.mock import patch
+
+from pyspark.sql import DataFrameWriter
 
 FIGURES = ("inputBytes", "inputRecords", "outputBytes", "outputRecords", "shuffleWriteBytes")
 
@@ -23,3 +26,17 @@ def measured(spark):
     for stage_id in filter(tracker.getStageInfo, {i for job in jobs for i in job.stageIds}):
         stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
         totals.update({name: getattr(stage, name)() for name in FIGURES})
+
+
+@contextmanager
+def planned_broadcasts():
+    """Gives a list that gets the broadcast joins planned for every table written in the block."""
+    joins, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *args, **options):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        joins.extend(line for line in plan.splitlines() if "BroadcastHashJoin" in line)
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", noting):
+        yield joins
