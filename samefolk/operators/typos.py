@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefolk.functions.compare import matching_columns, sides
 from samefolk.functions.keys import entity_key
-from samefolk.operators.pairs import expand_copies
+from samefolk.operators.pairs import expand_copies, fetch_pairs
 from samefolk.operators.partners import both_sides
 from samefolk.runtime.frames import once, prefixed, quoted
-from samefolk.runtime.scratch import materialize
-from samefolk.runtime.skew import lookup_join, shuffle_join, tiled_join, with_group_figures
+from samefolk.runtime.scratch import materialize, over_all_cores
+from samefolk.runtime.skew import shuffle_join, tiled_hash_join, with_group_figures
 
 # Longer values are cut into this many segments, so their cost stays linear in their length.
 SEGMENTS = 32
@@ -38,8 +38,45 @@ def _with_signatures(values: DataFrame) -> DataFrame:
     )
 
 
+def _head(value: str) -> str:
+    return f"left({value}, int(length({value}) DIV 2))"
+
+
+def _halves(slot: int | str, value: str) -> tuple[str, str]:
+    """SQL for the hashes of a value's two halves. One edit leaves one of them as it is."""
+    tail = f"substr({value}, int(length({value}) DIV 2) + 1)"
+    return f"xxhash64({slot}, 0, {_head(value)})", f"xxhash64({slot}, 1, {tail})"
+
+
+def _sketch_width(n_columns: int) -> int:
+    return max(63 // n_columns, 1)
+
+
+def _sketch(columns: Sequence[str]) -> Column:
+    """A number with some bits for each column, of which each character of its value flips one."""
+    width = _sketch_width(len(columns))
+
+    def bits(slot: int, name: str) -> str:
+        flip = f"shiftleft(1L, {slot * width} + pmod(ascii(letter), {width}))"
+        flipped = f"aggregate(split({quoted(name)}, ''), 0L, (bits, letter) -> bits ^ {flip})"
+        return f"coalesce({flipped}, 0L)"
+
+    return F.expr(" | ".join(bits(slot, name) for slot, name in enumerate(columns)))
+
+
+def _most_close(n_columns: int) -> Column:
+    """An upper bound of a pair's close columns, as one edit flips at most two bits of a sketch."""
+    width = _sketch_width(n_columns)
+    masks = (f"shiftleft({(1 << width) - 1}L, {slot * width})" for slot in range(n_columns))
+    tests = (f"int(bit_count((left_sketch ^ right_sketch) & {mask}) <= 2)" for mask in masks)
+    return F.expr(" + ".join(tests))
+
+
 def _close_values(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column ``slot`` and left ``value``: the ``close`` right values' hashes and rows."""
+    """One row per left value and close right one, as the hashes ``code`` and ``other``.
+
+    With them come the ``half`` that the two share, and the right one's rows as ``n_right``.
+    """
     values = materialize(
         both_sides(left, right, columns)
         .select("is_left", F.posexplode(F.array(*map(quoted, columns))).alias("slot", "value"))
@@ -49,48 +86,76 @@ def _close_values(left: DataFrame, right: DataFrame, columns: Sequence[str]) ->
     )
     lefts = _with_signatures(values.where("on_left").select("slot", "value"))
     rights = _with_signatures(values.where("n_right > 0").drop("on_left"))
+    head, tail = _halves("slot", "other")
+    hashed = [
+        "xxhash64(slot, value) AS code",
+        "xxhash64(slot, other) AS other",
+        f"if(startswith(value, {_head('other')}), {head}, {tail}) AS half",
+        "n_right",
+    ]
     different = (
-        shuffle_join(lefts, rights.withColumnRenamed("value", "other"), ["slot", "signature"])
+        lefts.join(rights.withColumnRenamed("value", "other").hint("merge"), ["signature", "slot"])
         .where("value != other AND levenshtein(value, other, 1) = 1")
-        .select("slot", "value", "other", "n_right")
+        .selectExpr(*hashed)
         .distinct()
     )
-    same = values.where("on_left AND n_right > 0").select("slot", "value", "value", "n_right")
-    return different.union(same).groupBy("slot", "value").agg(
-        F.expr("collect_list(xxhash64(slot, other)) AS close"), F.sum("n_right").alias("n_right")
-    )
+    same = values.where("on_left AND n_right > 0").withColumn("other", F.col("value"))
+    return materialize(different.union(same.selectExpr(*hashed)))
 
 
 def _sought_couples(
     left: DataFrame, close_values: DataFrame, columns: Sequence[str], min_close: int
 ) -> DataFrame:
-    """Repeat each left record under the hash of every ``couple`` of right values that it seeks."""
-    record = ["id", *map(quoted, columns)]
-    slots = left.select(*record, F.posexplode(F.array(*record[1:])).alias("slot", "value"))
+    """Repeat each left id under every ``couple`` of a right value and a half that it seeks.
+
+    However many values are close to one, they share at most four halves with it. So the couples
+    grow with the close values of one column, and not with the product of two.
+    """
+    record = ["id", "sketch", "values"]
+    slots = left.select(
+        "id",
+        F.col("_sketch").alias("sketch"),
+        F.hash(entity_key(columns)).alias("values"),
+        F.posexplode(F.array(*map(quoted, columns))).alias("slot", "value"),
+    )
+    slots = slots.where("value IS NOT NULL").withColumn("code", F.xxhash64("slot", "value"))
+    reach = close_values.groupBy("code").agg(
+        F.collect_set("half").alias("halves"), F.sum("n_right").alias("n_right")
+    )
     # Columns without any close value are misses already, and use up what a pair may spare.
     spare = f"size(options) - {min_close}"
     chosen = materialize(
-        lookup_join(slots, close_values, ["slot", "value"])
+        shuffle_join(slots, reach, ["code"])
         .groupBy(*record)
-        .agg(F.expr("sort_array(collect_list(struct(n_right, slot, close))).close AS options"))
+        .agg(F.expr("sort_array(collect_set(struct(n_right, slot, code, halves))) AS options"))
         .where(f"{spare} >= 0")
         .selectExpr("*", f"explode(sequence(0, {spare})) AS i")
-        .selectExpr(*record, "options[i] AS ones", f"options[2 * ({spare}) + 1 - i] AS twos")
+        .selectExpr(
+            *("id", "sketch", "options[i].code AS code"),
+            f"options[2 * ({spare}) + 1 - i].halves AS halves",
+        )
     )
     return (
-        chosen.selectExpr("*", "explode(ones) AS one")
-        .selectExpr("*", "explode(twos) AS two")
-        .selectExpr(*record, "one ^ two AS couple")
+        shuffle_join(chosen, close_values.select("code", "other"), ["code"])
+        .selectExpr("id", "sketch", "other", "explode(halves) AS half")
+        .selectExpr("id", "sketch", "other ^ half AS couple")
     )
 
 
 def _held_couples(right: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Repeat each right record under the hash of every ``couple`` of its values."""
-    names = list(map(quoted, columns))
-    hashes = [f"if({name} IS NULL, NULL, xxhash64({i}, {name}))" for i, name in enumerate(names)]
-    couples = ", ".join(f"{a} ^ {b}" for a, b in combinations(hashes, 2))
-    keyed = right.selectExpr("id", *names, f"explode(array({couples})) AS couple")
-    return keyed.where("couple IS NOT NULL")
+    """Repeat each right id under every ``couple`` of one of its values and half of another."""
+    hashes = [
+        f"if({name} IS NULL, NULL, {code}) AS part_{slot}_{part}"
+        for slot, name in enumerate(map(quoted, columns))
+        for part, code in enumerate([f"xxhash64({slot}, {name})", *_halves(slot, name)])
+    ]
+    orders = permutations(range(len(columns)), 2)
+    couples = ", ".join(f"part_{a}_0 ^ part_{b}_{half}" for a, b in orders for half in (1, 2))
+    return (
+        right.selectExpr("id", "_sketch AS sketch", *hashes)
+        .selectExpr("id", "sketch", f"explode(array({couples})) AS couple")
+        .where("couple IS NOT NULL")
+    )
 
 
 def typo_join(
@@ -100,22 +165,26 @@ def typo_join(
 
     Typos are resolved among distinct values first. If a pair may miss on d columns, then of any
     d + 1 separate couples of columns one is close in both. Each left record builds such couples
-    from its rarest columns and looks up the right values close to them, so common values and
-    placeholders produce no candidates of their own. Records with equal values are compared once.
+    from its rarest columns. It looks up the right values close to the rarer one together with the
+    intact half of the other, so common values and placeholders produce no candidates of their own.
+    Only ids and sketches are joined, and records with equal values are compared once.
     """
     n_columns = len(columns)
     if not n_columns / 2 + 1 <= min_close <= n_columns:
         raise ValueError(f"min_close must lie between {n_columns / 2 + 1} and {n_columns}")
     records = both_sides(left, right, ["id", *columns]).withColumn("_values", entity_key(columns))
     records = with_group_figures(records, ["is_left", "_values"], _first=F.min("id"))
-    records = materialize(records.drop("_values"))
+    records = materialize(records.drop("_values").withColumn("_sketch", _sketch(columns)))
     left, right = (records.where(f"id = _first AND {side}") for side in ("is_left", "NOT is_left"))
     sought = _sought_couples(left, _close_values(left, right, columns), columns, min_close)
-    candidates = tiled_join(
+    met = tiled_hash_join(
         prefixed(sought, "left_", ["couple"]),
         prefixed(_held_couples(right, columns), "right_", ["couple"]),
         ["couple"],
+        records.count() * 2 * n_columns * (n_columns - 1),
     )
+    listed = met.where(_most_close(n_columns) >= min_close).select("left_id", "right_id").distinct()
+    candidates = fetch_pairs(over_all_cores(materialize(listed), "right_id"), left, right)
     both = sides(columns)
     close = [f"if(levenshtein({quoted(a)}, {quoted(b)}, 1) >= 0, 1, 0)" for a, b in zip(*both)]
     compared = candidates.select(
