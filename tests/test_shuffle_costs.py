@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from samefolk.learning import representation
 from samefolk.operators import typos
 from tests.support.metrics import measured
 from tests.support.tables import bag
@@ -36,3 +37,12 @@ def test_the_close_values_of_two_columns_are_not_multiplied(shuffling):
         if (one[0] == other[0] or one[1] == other[1]) and sum(map(str.__eq__, one, other)) >= 4
     )
     assert moved(cost) < 100e6
+
+
+def test_a_search_writes_no_copies_of_the_representations(shuffling):
+    bands = "transform(sequence(1, 200), band -> xxhash64(id, band)) AS bands"
+    records = shuffling.range(2000).selectExpr("id", "0 AS fold", bands)
+    with measured(shuffling) as cost:
+        found = bag(representation.nearest(records, records, 5))
+    assert found == bag((i, [i]) for i in range(2000))
+    assert cost["outputBytes"] < 1.5 * 2000 * 200 * 8
