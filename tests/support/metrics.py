@@ -7,7 +7,10 @@ from unittest.mock import patch
 
 from pyspark.sql import DataFrameWriter
 
-FIGURES = ("inputBytes", "inputRecords", "outputBytes", "outputRecords", "shuffleWriteBytes")
+FIGURES = (
+    *("inputBytes", "inputRecords", "outputBytes", "outputRecords"),
+    *("shuffleWriteBytes", "shuffleWriteRecords"),
+)
 
 
 @contextmanager
