@@ -21,7 +21,7 @@ from samefolk.operators.components import connected_components
 from samefolk.operators.maintenance import latest_changes
 from samefolk.runtime.frames import union_all
 from samefolk.runtime.scratch import materialize, side_by_side
-from samefolk.runtime.skew import lookup_join, with_group_figures
+from samefolk.runtime.skew import shuffle_join, with_group_figures
 from samefolk.sources import withdrawals
 from samefolk.sources.keyed_tables import KeyedTable, LookupTable
 from samefolk.sources.store import Partition, Store
@@ -137,13 +137,10 @@ class GrowingClusters(StreamJob):
 
     def _links(self, batch: DataFrame) -> DataFrame:
         """Edges from the batch's records to a holder of each of their keys; new keys are noted."""
-        holders = [
-            key_records(batch, CORE_ATTRIBUTES, self._min_score)
-            .selectExpr(*_BLOCK, "id", "false AS old")
-            .distinct()
-        ]
+        keyed = key_records(batch, CORE_ATTRIBUTES, self._min_score)
+        holders = [keyed.selectExpr(*_BLOCK, "id", "false AS old").distinct()]
         if self._anchors.exists():
-            holders.append(self._anchors.read(holders[0]).withColumn("old", F.lit(True)))
+            holders.append(materialize(self._anchors.read(keyed)).withColumn("old", F.lit(True)))
         members = with_group_figures(
             union_all(holders), _BLOCK, anchor=F.min("id"), seen=F.max("old")
         )
@@ -160,10 +157,12 @@ class GrowingClusters(StreamJob):
             self._clusters.read(edges.selectExpr("explode(array(id, anchor)) AS id"))
         )
         merged = connected_components(edges.union(placed))
-        newcomers = merged.join(batch, "id", "left_semi").join(placed, "id", "left_anti")
+        arrived = shuffle_join(merged, batch.select("id"), ["id"], "left_semi")
+        newcomers = shuffle_join(arrived, placed, ["id"], "left_anti")
         renamed = merged.where("id != component").toDF("cluster_id", "component")
-        renamed = renamed.join(placed.select("cluster_id").distinct(), "cluster_id")
-        moved = lookup_join(self._members.read(renamed), renamed, ["cluster_id"])
+        earlier = placed.select("cluster_id").distinct()
+        renamed = materialize(shuffle_join(renamed, earlier, ["cluster_id"]))
+        moved = shuffle_join(self._members.sought(renamed), renamed, ["cluster_id"])
         self._place(newcomers.union(moved.select("id", "component")))
 
     def _place(self, records: DataFrame) -> None:

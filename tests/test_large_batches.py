@@ -38,3 +38,10 @@ def test_the_keys_of_arrivals_are_not_broadcast(spark, awkward_dir):
         found = streams.stream_match_arrivals(spark, awkward_dir, deliveries=1)
     assert bag(found) == sql_bag(awkward_dir, streams_sql.STREAM_MATCH_ARRIVALS)
     assert not [join for join in joins if "block_key" in join]
+
+
+def test_growing_clusters_broadcast_neither_keys_nor_records(spark, awkward_dir):
+    with planned_broadcasts() as joins:
+        found = streams.stream_entity_clusters(spark, awkward_dir, deliveries=2)
+    assert bag(found) == sql_bag(awkward_dir, streams_sql.STREAM_ENTITY_CLUSTERS)
+    assert not [join for join in joins if "block_key" in join or "id#" in join]
