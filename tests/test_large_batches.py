@@ -6,8 +6,10 @@ from samefolk import Store
 from samefolk.plans import streams, streams_sql
 from samefolk.runtime import sieve
 from samefolk.sources.keyed_tables import LookupTable
+from samefolk.streaming.arrivals import DailyMatchRate
 from tests.support.metrics import measured, planned_broadcasts
 from tests.support.tables import bag, sql_bag
+from tests.test_update_costs import people
 
 
 @pytest.mark.parametrize("max_rows", [1, sieve.MAX_ROWS])
@@ -45,3 +47,16 @@ def test_growing_clusters_broadcast_neither_keys_nor_records(spark, awkward_dir)
         found = streams.stream_entity_clusters(spark, awkward_dir, deliveries=2)
     assert bag(found) == sql_bag(awkward_dir, streams_sql.STREAM_ENTITY_CLUSTERS)
     assert not [join for join in joins if "block_key" in join or "id#" in join]
+
+
+def test_stored_keys_are_shuffled_once(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    with measured(spark) as cost:
+        DailyMatchRate(store, people(spark, 2000).where("id % 2 = 0"))
+    assert store.read("stored_keys").count() == 10_000
+    assert cost["shuffleWriteRecords"] < 11_000
+
+
+def test_daily_rates_count_the_holders_of_hot_keys(spark, awkward_dir, small_is_hot):
+    rates = streams.stream_daily_match_rate(spark, awkward_dir, deliveries=1)
+    assert bag(rates) == sql_bag(awkward_dir, streams_sql.STREAM_DAILY_MATCH_RATE)
