@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from samefolk.functions.compare import jaccard
 from samefolk.learning import representation
-from samefolk.operators import typos
+from samefolk.operators import minhash, typos
 from tests.support.metrics import measured
 from tests.support.tables import bag
 
@@ -46,3 +47,13 @@ def test_a_search_writes_no_copies_of_the_representations(shuffling):
         found = bag(representation.nearest(records, records, 5))
     assert found == bag((i, [i]) for i in range(2000))
     assert cost["outputBytes"] < 1.5 * 2000 * 200 * 8
+
+
+def test_similar_texts_are_found_without_moving_their_tokens(shuffling):
+    texts = shuffling.range(2000).selectExpr("id", "sha2(string(id), 512) AS content")
+    with measured(shuffling) as cost:
+        found = minhash.similar_sets(
+            texts, texts, jaccard, 0.99, 0.99, lambda text: minhash.gram_tokens(text, 8)
+        )
+        assert bag(found) == bag((i, i, 1.0) for i in range(2000))
+    assert moved(cost) < 4000 * 1500
