@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from samefolk import Store
 from samefolk.operators import blocking
 from samefolk.sources import saved, sorted_files, updates
+from samefolk.sources.probes import Probe
 from samefolk.sources.saved_index import IndexLayout, SavedIndex
-from samefolk.sources.tables import CORE_ATTRIBUTES, LINKAGE
+from samefolk.sources.tables import ATTRIBUTES, CORE_ATTRIBUTES, LINKAGE
 from tests.support.metrics import measured
 from tests.support.tables import bag
 from tests.test_update_costs import as_changes, people
@@ -49,3 +50,18 @@ def test_a_block_larger_than_a_bucket_is_written_by_several_tasks(store, small_i
     index = SavedIndex.build(store, records, IndexLayout(["town"], width=1)).read()
     assert bag(index.select("block_size", "origins")) == {(500, (0, 1, 2, 3)): 500}
     assert len(index.inputFiles()) > 3
+
+
+def test_a_probe_does_not_shuffle_the_index(store):
+    others = {name: F.lit(None).cast("string") for name in ATTRIBUTES[len(CORE_ATTRIBUTES) :]}
+    records = people(store.spark, N_RECORDS).withColumns(others)
+    columns = F.lit(list(CORE_ATTRIBUTES)).alias("match_columns")
+    linkages = store.spark.range(1, 2).select(F.col("id").alias("linkage_id"), columns)
+    is_probing = F.expr("id < 200 AND id % 2 = 0")
+    SavedIndex.build(store, records.where(~is_probing), IndexLayout(), linkages, SALT)
+    folder = Probe.of(records.where(is_probing), IndexLayout(), linkages, SALT).save()
+    with measured(store.spark) as cost:
+        found = Probe.load(store.spark, folder).against(store)
+        found = bag(found.select("id", "best_id", "matching_columns"))
+    assert found == bag((i, i + 1, 5) for i in range(0, 200, 2))
+    assert cost["shuffleWriteRecords"] < N_KEYS / 10
