@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from samefolk.functions.compare import jaccard
 from samefolk.learning import representation
-from samefolk.operators import minhash, typos
+from samefolk.operators import minhash, partners, typos
 from tests.support.metrics import measured
 from tests.support.tables import bag
 
@@ -57,3 +57,11 @@ def test_similar_texts_are_found_without_moving_their_tokens(shuffling):
         )
         assert bag(found) == bag((i, i, 1.0) for i in range(2000))
     assert moved(cost) < 4000 * 1500
+
+
+def test_the_holders_of_a_key_are_not_shuffled_again(shuffling):
+    keyed = shuffling.range(4000).selectExpr("id", "id % 2 AS origin", "id DIV 2 AS key")
+    with measured(shuffling) as cost:
+        found = bag(partners.other_origin_holders(keyed, ["key"]).select("id", "partner_id"))
+    assert found == bag((i, i ^ 1) for i in range(4000))
+    assert cost["shuffleWriteRecords"] < 2.1 * 4000
