@@ -18,7 +18,13 @@ from samefolk.operators.blocking import BLOCK, expand_passes, passes_of
 from samefolk.operators.prepare import positional_names
 from samefolk.runtime.frames import attribute_values, once, prefixed, quoted
 from samefolk.runtime.scratch import materialize, over_all_cores
-from samefolk.runtime.skew import lookup_join, shuffle_join, tiled_join, with_position
+from samefolk.runtime.skew import (
+    lookup_join,
+    shuffle_join,
+    tiled_hash_join,
+    tiled_join,
+    with_position,
+)
 
 # With more columns or choices of them, a few narrower passes on hashes and a check are cheaper.
 NARROW_COLUMNS = 10
@@ -92,17 +98,23 @@ def wide_join(
 ) -> DataFrame:
     """``similarity_join`` within ``scope`` for many columns, through ``signatures``.
 
-    Only ids and short hashes of the values are keyed and shuffled. The pairs with enough equal
-    hashes then fetch their records, and are scored on the values themselves.
+    Only ids and a few bits of each value are shuffled with the keys. The pairs in which enough of
+    those are equal then fetch their records, and are scored on the values themselves.
     """
     codes, record = positional_names(len(columns)), [*scope, "origin", "id"]
     hashed = [materialize(signatures.coded(side, columns, record)) for side in (left, right)]
-    passes, keys = signatures.cheapest_passes(*hashed, codes, min_score, scope), [*scope, *BLOCK]
-    # Columns are renamed first: Spark's planner would try every mix of old and new names in a mask.
-    named = [prefixed(over_all_cores(side), prefix, scope) for side, prefix in zip(hashed, _SIDES)]
-    met = tiled_join(*map(signatures.signed, named, sides(codes), [passes] * 2), keys)
-    met = in_first_pass(met.where(matching_columns(*sides(codes)) >= min_score), codes, passes)
-    pairs = materialize(met.select(*scope, "left_origin", "left_id", "right_origin", "right_id"))
+    passes = signatures.cheapest_passes(*hashed, codes, min_score, scope)
+    keys, n_rows = ["block_key", *scope], len(passes) * sum(side.count() for side in hashed)
+
+    def keyed(side: DataFrame, prefix: str) -> DataFrame:
+        prints = signatures.prints(codes, is_left=prefix == _SIDES[0])
+        signed = signatures.signed(over_all_cores(side).withColumns(prints), codes, passes)
+        return prefixed(signed.select("block_key", *record, *prints), prefix, keys)
+
+    met = tiled_hash_join(*map(keyed, hashed, _SIDES), keys, n_rows)
+    met = met.where(signatures.equal_prints(len(codes)) >= min_score)
+    pairs = met.select(*scope, "left_origin", "left_id", "right_origin", "right_id")
+    pairs = materialize(pairs.distinct())
     for side, prefix in zip((left, right), _SIDES):
         own = [*scope, f"{prefix}origin", f"{prefix}id"]
         pairs = lookup_join(pairs, prefixed(side, prefix, scope), own)

@@ -10,8 +10,9 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefolk.functions.keys import masked_digest, null_mask
@@ -22,6 +23,9 @@ from samefolk.runtime.frames import quoted
 
 MAX_WIDE_COLUMNS = 63
 
+_PRINT_BITS = 9
+_PRINTS_PER_WORD = 63 // _PRINT_BITS
+
 log = logging.getLogger(__name__)
 
 
@@ -71,3 +75,25 @@ def signed(records: DataFrame, codes: Sequence[str], passes: Sequence[int]) -> D
     keyed = keyed.selectExpr("*", f"posexplode({masks}) AS (pass_id, pass_mask)")
     keyed = keyed.where("pass_mask & _nulls = 0").drop("_nulls")
     return keyed.withColumn("block_key", masked_digest(codes, "pass_mask")).drop("pass_mask")
+
+
+def prints(codes: Sequence[str], is_left: bool) -> dict[str, Column]:
+    """A few bits of each code, packed into numbers. A null's equal none of the other side."""
+
+    def bits(place: int, code: str) -> str:
+        short = f"coalesce(pmod({code}, {(1 << _PRINT_BITS) - 2}) + 2L, {is_left:d})"
+        return f"shiftleft({short}, {place * _PRINT_BITS})"
+
+    return {
+        f"print_{i}": F.expr(" | ".join(bits(place, code) for place, code in enumerate(word)))
+        for i, word in enumerate(batched(codes, _PRINTS_PER_WORD))
+    }
+
+
+def equal_prints(n_columns: int) -> Column:
+    """How many ``prints`` of a pair are equal: never fewer than its values."""
+    tests = []
+    for word, place in (divmod(i, _PRINTS_PER_WORD) for i in range(n_columns)):
+        mask = ((1 << _PRINT_BITS) - 1) << place * _PRINT_BITS
+        tests.append(f"int((left_print_{word} ^ right_print_{word}) & {mask}L = 0)")
+    return F.expr(" + ".join(tests))

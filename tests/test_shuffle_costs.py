@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from samefolk.functions.compare import jaccard
 from samefolk.learning import representation
-from samefolk.operators import minhash, partners, typos
+from samefolk.operators import minhash, pairs, partners, typos
 from tests.support.metrics import measured
 from tests.support.tables import bag
 
@@ -65,3 +65,14 @@ def test_the_holders_of_a_key_are_not_shuffled_again(shuffling):
         found = bag(partners.other_origin_holders(keyed, ["key"]).select("id", "partner_id"))
     assert found == bag((i, i ^ 1) for i in range(4000))
     assert cost["shuffleWriteRecords"] < 2.1 * 4000
+
+
+def test_a_wide_join_shuffles_few_bits_of_each_column_with_its_keys(shuffling):
+    columns = [f"part{i}" for i in range(20)]
+    values = [f"pmod(hash(id, '{name}'), 50) AS {name}" for name in columns]
+    records = shuffling.range(10_000).selectExpr("1 AS origin", "id", *values)
+    shuffling.conf.set("spark.sql.shuffle.partitions", "64")
+    with measured(shuffling) as cost:
+        found = bag(pairs.wide_join(records, records, columns, 12).select("left_id", "right_id"))
+    assert found == bag((i, i) for i in range(10_000))
+    assert cost["shuffleWriteBytes"] < 20_000 * 1500
