@@ -7,13 +7,66 @@ agree on exactly that set. Counts are decimals, since pairs outgrow 64 bits long
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from samefolk.functions.keys import masked_digest, masked_key, null_mask
 from samefolk.operators.blocking import expand_passes, passes_from
 from samefolk.operators.partners import both_sides
+from samefolk.runtime.frames import quoted, union_all
+from samefolk.runtime.skew import hot_key_test, known_hot, spread
+
+# So many keys are counted by one task without spilling.
+TASK_KEYS = 1_000_000
+
+
+def _routes(passes: Sequence[int]) -> dict[int, list[int]]:
+    """The passes of two or more columns, under the mask of their first two."""
+    routes = defaultdict(list)
+    for mask in passes:
+        bits = [1 << i for i in range(mask.bit_length()) if mask >> i & 1]
+        if len(bits) > 1:
+            routes[bits[0] | bits[1]].append(mask)
+    return routes
+
+
+def _keys_by_route(
+    records: DataFrame, columns: Sequence[str], routes: Mapping[int, list[int]]
+) -> list[DataFrame]:
+    """The keys of all passes of ``routes``, with a ``_code`` that equal keys share.
+
+    A record is shuffled once per route, with the columns that it needs there, and gets its keys
+    where it arrives. The rows of hot codes are given apart, unshuffled.
+    """
+    listed = ", ".join(
+        f"struct({i} AS _route, {pair} AS _pair, {reduce(int.__or__, masks)} AS _needed)"
+        for i, (pair, masks) in enumerate(routes.items())
+    )
+    routed = records.selectExpr("*", f"inline(array({listed}))")
+    routed = routed.where(F.col("_pair").bitwiseAND(null_mask(columns)) == 0)
+    carried = {
+        f"_value{i}": F.expr(f"if(_needed & {1 << i} = 0, NULL, string({quoted(name)}))")
+        for i, name in enumerate(columns)
+    }
+    values = list(carried)
+    code = F.shiftrightunsigned(masked_digest(values, "_pair"), 40)
+    routed = routed.withColumns(carried).withColumn("_code", code)
+    masks = ", ".join(f"array({', '.join(map(str, masks))})" for masks in routes.values())
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        rows = rows.selectExpr("*", f"explode(array({masks})[_route]) AS pass_mask")
+        rows = rows.where(F.col("pass_mask").bitwiseAND(null_mask(values)) == 0)
+        return rows.withColumn("block_key", masked_key(values, "pass_mask"))
+
+    numbered = routed.withColumn("_number", F.monotonically_increasing_id())
+    is_hot = hot_key_test(numbered, ["_code"], "_number", known_hot(records))
+    min_tasks = records.count() * sum(map(len, routes.values())) // TASK_KEYS
+    ordinary = keyed(spread(routed.where(f"NOT ({is_hot or False})"), min_tasks, "_code"))
+    return [ordinary] if is_hot is None else [ordinary, keyed(routed.where(is_hot))]
 
 
 def pairs_per_pass(
@@ -26,13 +79,23 @@ def pairs_per_pass(
 ) -> DataFrame:
     """Per ``pass_mask`` (and right ``origin``), the ``n_pairs`` that agree on all its columns."""
     by = ["origin"] if by_origin else []
-    keyed = expand_passes(both_sides(left, right, [*by, *scope, *columns]), columns, passes)
-    key = ["block_key", "pass_mask", *scope]
-    holders = keyed.groupBy(*key, *by).agg(
-        F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
-    )
-    if by_origin:
-        holders = holders.withColumn("n_left", F.sum("n_left").over(Window.partitionBy(*key)))
+    records, routes = both_sides(left, right, [*by, *scope, *columns]), _routes(passes)
+
+    def counted(keyed: DataFrame, *within: str) -> DataFrame:
+        key = ["block_key", "pass_mask", *scope, *within]
+        holders = keyed.groupBy(*key, *by).agg(
+            F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
+        )
+        if by_origin:
+            holders = holders.withColumn("n_left", F.sum("n_left").over(Window.partitionBy(*key)))
+        return holders.select(*by, "pass_mask", "n_left", "n_right")
+
+    if 0 < 2 * len(routes) <= sum(map(len, routes.values())):
+        narrow = expand_passes(records, columns, [mask for mask in passes if mask.bit_count() < 2])
+        wide = [counted(keyed, "_code") for keyed in _keys_by_route(records, columns, routes)]
+        holders = union_all([counted(narrow), *wide])
+    else:
+        holders = counted(expand_passes(records, columns, passes))
     n_pairs = F.expr("sum(CAST(n_left AS decimal(19)) * n_right) AS n_pairs")
     return holders.where("n_left > 0 AND n_right > 0").groupBy(*by, "pass_mask").agg(n_pairs)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from samefolk.functions.compare import jaccard
 from samefolk.learning import representation
-from samefolk.operators import minhash, pairs, partners, typos
+from samefolk.operators import minhash, pairs, partners, patterns, typos
 from tests.support.metrics import measured
 from tests.support.tables import bag
 
@@ -76,3 +76,13 @@ def test_a_wide_join_shuffles_few_bits_of_each_column_with_its_keys(shuffling):
         found = bag(pairs.wide_join(records, records, columns, 12).select("left_id", "right_id"))
     assert found == bag((i, i) for i in range(10_000))
     assert cost["shuffleWriteBytes"] < 20_000 * 1500
+
+
+def test_all_patterns_are_counted_with_half_a_row_for_each(shuffling):
+    values = [f"string(hash(id, '{name}')) AS {name}" for name in "abcde"]
+    left = shuffling.range(2000).selectExpr(*values)
+    right = left.withColumn("b", F.lit("other"))
+    with measured(shuffling) as cost:
+        found = patterns.collect_patterns(patterns.agreement_patterns(left, right, "abcde"))
+    assert found == {0b11101: 2000, 0: 2000 * 1999}
+    assert cost["shuffleWriteRecords"] < 4000 * 16
