@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from samefolk import Store
 from samefolk.operators import blocking
+from samefolk.plans import record_index
 from samefolk.sources import saved, sorted_files, updates
 from samefolk.sources.probes import Probe
 from samefolk.sources.saved_index import IndexLayout, SavedIndex
@@ -65,3 +66,13 @@ def test_a_probe_does_not_shuffle_the_index(store):
         found = bag(found.select("id", "best_id", "matching_columns"))
     assert found == bag((i, i + 1, 5) for i in range(0, 200, 2))
     assert cost["shuffleWriteRecords"] < N_KEYS / 10
+
+
+def test_hashed_blocks_are_gathered_under_the_bytes_of_their_hash(spark):
+    members = spark.range(20_000).selectExpr(
+        "1 AS linkage_id", "0 AS pass_id", "sha2(string(id), 256) AS block_key", "1 AS origin", "id"
+    )
+    with measured(spark) as cost:
+        listed = bag(record_index.list_hashed_blocks(members).select("first_id", "key_hash"))
+    assert listed == bag(members.select("id", "block_key"))
+    assert cost["shuffleWriteBytes"] < 20_000 * 60
