@@ -86,3 +86,12 @@ def test_all_patterns_are_counted_with_half_a_row_for_each(shuffling):
         found = patterns.collect_patterns(patterns.agreement_patterns(left, right, "abcde"))
     assert found == {0b11101: 2000, 0: 2000 * 1999}
     assert cost["shuffleWriteRecords"] < 4000 * 16
+
+
+def test_the_keys_of_top_partners_are_shuffled_once(shuffling):
+    values = [f"string(hash(id, '{name}')) AS {name}" for name in "abcde"]
+    records = shuffling.range(2000).selectExpr("id", "2 AS origin", *values)
+    with measured(shuffling) as cost:
+        found = partners.top_partners(records.where("id < 10"), records, "abcde", 2, 3)
+        assert bag(found.select("id", "partner_id")) == bag((i, i) for i in range(10))
+    assert cost["shuffleWriteRecords"] < 1.1 * 2000 * 26
