@@ -9,7 +9,7 @@ from samefolk.plans import record_index
 from samefolk.sources import saved, sorted_files, updates
 from samefolk.sources.probes import Probe
 from samefolk.sources.saved_index import IndexLayout, SavedIndex
-from samefolk.sources.tables import ATTRIBUTES, CORE_ATTRIBUTES, LINKAGE
+from samefolk.sources.tables import ATTRIBUTES, CORE_ATTRIBUTES, LINKAGE, as_table, party_records
 from tests.support.metrics import measured
 from tests.support.tables import bag
 from tests.test_update_costs import as_changes, people
@@ -76,3 +76,11 @@ def test_hashed_blocks_are_gathered_under_the_bytes_of_their_hash(spark):
         listed = bag(record_index.list_hashed_blocks(members).select("first_id", "key_hash"))
     assert listed == bag(members.select("id", "block_key"))
     assert cost["shuffleWriteBytes"] < 20_000 * 60
+
+
+def test_records_in_enough_files_are_read_without_a_shuffle(spark, tmp_path):
+    records = as_table(people(spark, N_RECORDS)).repartition(spark.sparkContext.defaultParallelism)
+    records.write.parquet(str(tmp_path / "party_records.parquet"))
+    with measured(spark) as cost:
+        assert len(party_records(spark, str(tmp_path)).select("id").collect()) == N_RECORDS
+    assert cost["shuffleWriteBytes"] == 0
