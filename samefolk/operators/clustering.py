@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samefolk.functions.metrics import ratio
@@ -17,9 +17,9 @@ from samefolk.operators.components import (
     split_by_size,
     with_components,
 )
-from samefolk.runtime.frames import add_up, attribute_values, union_all
+from samefolk.runtime.frames import add_up, quoted, union_all
 from samefolk.runtime.scratch import materialize
-from samefolk.runtime.skew import lookup_join, with_group_figures
+from samefolk.runtime.skew import gather_ordinary, lookup_join, with_group_figures
 
 _BLOCK = ("pass_id", "anchor")
 
@@ -127,21 +127,31 @@ def master_records(
 ) -> DataFrame:
     """One row per cluster, with ``n_records`` and each attribute's most common filled value.
 
-    Ties go to the value with the latest time in ``recency``, if any, then to the smallest.
+    Ties go to the value with the latest time in ``recency``, if any, then to the smallest. Records
+    need an ``id``, and are shuffled whole; only those of huge clusters travel value by value.
     """
     cluster = ["cluster_id", *scope]
     timed = clustered.withColumn("_time", F.unix_micros(recency) if recency else F.lit(0))
-    votes = (
-        attribute_values(timed, [*cluster, "_time"], attributes)
-        .groupBy(*cluster, "attribute_name", "value")
-        .agg(F.count("*").alias("votes"), F.max("_time").alias("latest"))
-    )
     merit = F.expr("if(value != '', struct(-votes, latest IS NULL, -latest, value), NULL)")
     name = F.col("attribute_name")
-    return votes.groupBy(*cluster).agg(
-        F.expr(f"sum(votes) DIV {len(attributes)} AS n_records"),
-        *[F.min(F.when(name == a, merit))["value"].alias(a) for a in attributes],
-    )
+
+    def elected(records: DataFrame) -> DataFrame:
+        votes = (
+            records.select(*cluster, "_time", F.inline(F.array(*map(named, attributes))))
+            .groupBy(*cluster, "attribute_name", "value")
+            .agg(F.count("*").alias("votes"), F.max("_time").alias("latest"))
+        )
+        return votes.groupBy(*cluster).agg(
+            F.expr(f"sum(votes) DIV {len(attributes)} AS n_records"),
+            *[F.min(F.when(name == a, merit))["value"].alias(a) for a in attributes],
+        )
+
+    def named(attribute: str) -> Column:
+        value = F.col(quoted(attribute)).alias("value")
+        return F.struct(F.lit(attribute).alias("attribute_name"), value)
+
+    ordinary, hot = gather_ordinary(cluster, timed)
+    return union_all(map(elected, [*ordinary, *hot]))
 
 
 def measure_clusters(clustered: DataFrame, label: str = "entity_ref") -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from samefolk.functions.compare import jaccard
 from samefolk.learning import representation
-from samefolk.operators import minhash, pairs, partners, patterns, typos
+from samefolk.operators import clustering, minhash, pairs, partners, patterns, typos
 from tests.support.metrics import measured
 from tests.support.tables import bag
 
@@ -95,3 +95,12 @@ def test_the_keys_of_top_partners_are_shuffled_once(shuffling):
         found = partners.top_partners(records.where("id < 10"), records, "abcde", 2, 3)
         assert bag(found.select("id", "partner_id")) == bag((i, i) for i in range(10))
     assert cost["shuffleWriteRecords"] < 1.1 * 2000 * 26
+
+
+def test_master_records_shuffle_each_record_once(shuffling):
+    values = [f"concat('{name}', id DIV 2) AS {name}" for name in "abcde"]
+    records = shuffling.range(2000).selectExpr("id", "id DIV 2 AS cluster_id", *values)
+    with measured(shuffling) as cost:
+        found = bag(clustering.master_records(records, "abcde", recency=None))
+    assert found == bag((i, 2, *[f"{name}{i}" for name in "abcde"]) for i in range(1000))
+    assert cost["shuffleWriteRecords"] < 1.1 * 2000
