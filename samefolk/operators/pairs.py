@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samefolk.functions.compare import agreement_mask, matching_columns, sides, similarity
+from samefolk.functions.keys import masked_digest
 from samefolk.operators import signatures
 from samefolk.operators.blocking import BLOCK, expand_passes, passes_of
 from samefolk.operators.prepare import positional_names
@@ -30,6 +31,8 @@ from samefolk.runtime.skew import (
 NARROW_COLUMNS = 10
 NARROW_PASSES = 64
 
+# A row with a record's values takes about as much memory as so many rows of a few numbers.
+_RECORD_WEIGHT = 5
 _SIDES = ("left_", "right_")
 
 
@@ -61,15 +64,33 @@ def in_first_pass(joined: DataFrame, columns: Sequence[str], passes: Sequence[in
     )
 
 
+def _under_numbers(records: DataFrame, columns: Sequence[str], passes: Sequence[int]) -> DataFrame:
+    """Each record once per pass. Its ``block_key`` is a hash, with the pass as remainder."""
+    codes = {
+        f"_code{i}": F.expr(f"nvl2({quoted(c)}, xxhash64(string({quoted(c)})), NULL)")
+        for i, c in enumerate(columns)
+    }
+    digest = F.shiftright(masked_digest(list(codes), "pass_mask"), len(passes).bit_length())
+    key = (digest * len(passes) + F.col("pass_id")).alias("block_key")
+    keyed = expand_passes(records.withColumns(codes), list(codes), passes)
+    return keyed.select(*map(quoted, records.columns), key)
+
+
 def pass_join(
     left: DataFrame, right: DataFrame, columns: Sequence[str], passes: Sequence[int]
 ) -> DataFrame:
-    """The pairs that agree on all columns of some pass, each once, with their ``agreement``."""
-    joined = tiled_join(
-        prefixed(expand_passes(left, columns, passes), "left_", BLOCK),
-        prefixed(expand_passes(right, columns, passes), "right_", BLOCK),
-        BLOCK,
+    """The pairs that agree on all columns of some pass, each once, with their ``agreement``.
+
+    Records meet under one number per pass, in as many tasks as sort them without spilling. Their
+    values are then compared, so keys that share a number by chance give no pair.
+    """
+    keyed = (
+        prefixed(_under_numbers(side, columns, passes), prefix, BLOCK)
+        for side, prefix in zip((left, right), _SIDES)
     )
+    n_rows = len(passes) * left.select().union(right.select()).count()
+    joined = tiled_hash_join(*keyed, ["block_key"], n_rows * _RECORD_WEIGHT)
+    joined = joined.withColumn("pass_id", F.pmod("block_key", F.lit(max(len(passes), 1))))
     return in_first_pass(joined, columns, passes)
 
 
