@@ -53,3 +53,18 @@ def test_erasing_keeps_earlier_patches_and_gathers_scattered_files(store, record
     monkeypatch.setattr(sorted_files, "MAX_COPIED_FILES", 1)
     updates.erase_records(store, records.where("id = 1")).check()
     assert len(store.read(saved.INDEX).inputFiles()) == len(store.locations(saved.INDEX))
+
+
+def test_large_batches_of_changes_do_not_file_every_key_by_id(store, records):
+    moved = records.where("id % 50 = 0").withColumn("town", F.lit("Elsewhere"))
+    with measured(store.spark) as cost:
+        updates.apply_changes(store, as_changes(moved))
+    assert cost["outputRecords"] < 2 * N_RECORDS
+
+    for day, is_gone in enumerate(["id % 100 = 0", "id = 50"], 1):
+        assert not store.has(saved.RECORD_KEYS)
+        gone = as_changes(records.where(is_gone), deleted=True)
+        updates.apply_changes(store, gone.withColumn("changed_at", F.col("id") + day))
+    assert store.has(saved.RECORD_KEYS)
+    staying = moved.where("id % 100 != 0 AND id != 50")
+    assert_holds(store, records.where("id % 50 != 0").union(staying))
