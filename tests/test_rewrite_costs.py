@@ -68,3 +68,16 @@ def test_large_batches_of_changes_do_not_file_every_key_by_id(store, records):
     assert store.has(saved.RECORD_KEYS)
     staying = moved.where("id % 100 != 0 AND id != 50")
     assert_holds(store, records.where("id % 50 != 0").union(staying))
+
+
+def with_small_party(records):
+    return records.withColumn("origin", F.expr("if(id % 100 = 0, 9, origin)"))
+
+
+def test_a_withdrawal_shuffles_only_the_blocks_of_the_party(records, tmp_path):
+    records = with_small_party(records)
+    store = filled(records.sparkSession, tmp_path, records)
+    with measured(store.spark) as cost:
+        updates.erase_parties(store, [(1, 9)]).check()
+    assert_holds(store, records.where("origin != 9"))
+    assert cost["shuffleWriteRecords"] < N_KEYS / 10
