@@ -81,3 +81,13 @@ def test_a_withdrawal_shuffles_only_the_blocks_of_the_party(records, tmp_path):
         updates.erase_parties(store, [(1, 9)]).check()
     assert_holds(store, records.where("origin != 9"))
     assert cost["shuffleWriteRecords"] < N_KEYS / 10
+
+
+def test_many_corrections_spare_the_filing_and_other_parties_with_the_same_ids(records, tmp_path):
+    records = records.withColumns({"origin": F.expr("id % 2"), "id": F.expr("id DIV 2")})
+    store = filled(records.sparkSession, tmp_path, records)
+    is_moved, is_gone = (F.expr(f"origin = 1 AND id % 50 = {rest}") for rest in (0, 1))
+    moved = records.where(is_moved).withColumn("town", F.lit("Elsewhere"))
+    updates.correct_records(store, moved, records.where(is_gone))
+    assert_holds(store, records.where(~is_moved & ~is_gone).union(moved))
+    assert not store.has(saved.RECORD_KEYS)
