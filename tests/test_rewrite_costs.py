@@ -91,3 +91,13 @@ def test_many_corrections_spare_the_filing_and_other_parties_with_the_same_ids(r
     updates.correct_records(store, moved, records.where(is_gone))
     assert_holds(store, records.where(~is_moved & ~is_gone).union(moved))
     assert not store.has(saved.RECORD_KEYS)
+
+
+def test_a_patch_sizes_its_blocks_in_one_shuffle(records, tmp_path):
+    index = SavedIndex(store := filled(records.sparkSession, tmp_path, records.where("id = 1")))
+    new = saved.with_hash(index.batch_keys(records.where("id % 2 = 0")))
+    with measured(store.spark) as cost:
+        index.patch(new.limit(0), new)
+    assert store.read(saved.INDEX_PATCHES).where("block_size = 2").count() == 20
+    # A new key is shuffled twice to look up its block, once to size it and once to be filed.
+    assert cost["shuffleWriteRecords"] < 5 * new.count()
