@@ -10,7 +10,8 @@ from samefolk.operators.maintenance import apply_changes, latest_changes, row_di
 from samefolk.operators.prepare import linkage_match_values
 from samefolk.operators.retrieval import ASKED
 from samefolk.plans.requests import NAMED_LAYOUT, deliver_to_named_parties, named_party_results
-from samefolk.runtime.scratch import materialize, scratch_scope, side_by_side
+from samefolk.runtime.frames import add_up
+from samefolk.runtime.scratch import materialize, scratch_scope
 from samefolk.sources import saved
 from samefolk.sources.prepared import MATCH_COLUMNS, match_values, submitted_requests
 from samefolk.sources.saved_index import IndexLayout, SavedIndex
@@ -27,11 +28,16 @@ from samefolk.sources.updates import BLOCK_CHUNKS, RESULT_CHANGES
 from samefolk.sources.withdrawals import Erasure, admitted, finish_erasure
 
 
-def _fingerprints(records: DataFrame) -> set[tuple]:
-    """One row per linkage that changes with any of its records, but not with their order."""
-    digests = records.withColumn("hex", F.sha2(entity_key(sorted(records.columns)), 256))
-    parts = [f"CAST(conv(substr(hex, {at}, 16), 16, 10) AS decimal(28))" for at in (1, 17)]
-    return set(digests.groupBy(*LINKAGE).agg(*[F.sum(F.expr(part)) for part in parts]).collect())
+def _differing_ids(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Linkage and id of the records that one side holds more often, by 128 bits of their hash."""
+
+    def counted(records: DataFrame, step: int) -> DataFrame:
+        digest = F.unhex(F.substring(F.sha2(entity_key(sorted(records.columns)), 256), 1, 32))
+        return records.select(*LINKAGE, "id", digest.alias("digest"), F.lit(step).alias("step"))
+
+    # The two sides never meet before the shuffle, so adding up there would only fill the memory.
+    both = counted(new, 1).union(counted(old, -1)).repartition("digest")
+    return add_up([both], [*LINKAGE, "id", "digest"]).where("step != 0").select(*LINKAGE, "id")
 
 
 def redeliver(store: Store, records: DataFrame, requests: DataFrame) -> Erasure:
@@ -45,14 +51,10 @@ def redeliver(store: Store, records: DataFrame, requests: DataFrame) -> Erasure:
         raise ValueError(f"{store.root} doesn't hold what answer_requests_named_parties saves")
     with scratch_scope(store.spark), store.transaction():
         records, before = materialize(admitted(store, records)), saved.read_records(store)
-        new, old = side_by_side(
-            store.spark, lambda: _fingerprints(records), lambda: _fingerprints(before)
-        )
-        if linkage_ids := {linkage_id for linkage_id, *_ in new ^ old}:
-            only = saved.as_partitions(linkage_ids)
+        differing = materialize(_differing_ids(records, before))
+        if only := partitions_in(differing, LINKAGE):
             profile = NAMED_LAYOUT.write_records(store, records.where(among(LINKAGE, only)), only)
-            records = saved.current_records(store, only)
-            SavedIndex.build(store, records, NAMED_LAYOUT, linkage_ids=linkage_ids, profile=profile)
+            SavedIndex(store).follow_snapshots([key for (key,) in only], differing, profile)
             store.drop(BLOCK_CHUNKS, only)
 
         results = materialize(named_party_results(store, requests))

@@ -3,10 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from samefolk import Store
 from samefolk.operators import blocking
+from samefolk.plans import redelivery, requests
 from samefolk.sources import saved, sorted_files, updates
+from samefolk.sources.prepared import MATCH_COLUMNS
 from samefolk.sources.saved_index import SavedIndex
-from samefolk.sources.tables import LINKAGE
+from samefolk.sources.tables import CORE_ATTRIBUTES, LINKAGE
 from tests.support.metrics import measured
 from tests.support.tables import bag
 from tests.test_update_costs import as_changes, filled, people
@@ -101,3 +104,26 @@ def test_a_patch_sizes_its_blocks_in_one_shuffle(records, tmp_path):
     assert store.read(saved.INDEX_PATCHES).where("block_size = 2").count() == 20
     # A new key is shuffled twice to look up its block, once to size it and once to be filed.
     assert cost["shuffleWriteRecords"] < 5 * new.count()
+
+
+def test_a_new_delivery_sizes_only_the_blocks_that_differ(records, tmp_path, monkeypatch):
+    records = records.withColumnsRenamed(dict(zip(CORE_ATTRIBUTES, MATCH_COLUMNS)))
+    store = Store(records.sparkSession, str(tmp_path))
+    asked = store.spark.range(1).selectExpr(
+        "id AS request_id", "1L AS linkage_id", "0L AS left_party", "array(1L) AS right_parties"
+    )
+    requests.deliver_to_named_parties(store, records.where("id % 300 != 0"), asked)
+    last = MATCH_COLUMNS[-1]
+    anew = records.where("id % 300 != 10").union(records.where("id = 4"))
+    anew = anew.withColumn(last, F.expr(f"if(id % 300 = 20, NULL, {last})"))
+
+    size_blocks, n_sized = blocking.size_blocks, []
+
+    def counting(keyed, *settings):
+        n_sized.append(keyed.count())
+        return size_blocks(keyed, *settings)
+
+    monkeypatch.setattr(blocking, "size_blocks", counting)
+    redelivery.redeliver(store, anew, asked).check()
+    assert 0 < sum(n_sized) < N_KEYS / 10
+    assert_holds(store, anew)
