@@ -8,7 +8,7 @@ from samefolk.operators import blocking
 from samefolk.plans import redelivery, requests
 from samefolk.sources import saved, sorted_files, updates
 from samefolk.sources.prepared import MATCH_COLUMNS
-from samefolk.sources.saved_index import SavedIndex
+from samefolk.sources.saved_index import IndexLayout, SavedIndex
 from samefolk.sources.tables import CORE_ATTRIBUTES, LINKAGE
 from tests.support.metrics import measured
 from tests.support.tables import bag
@@ -127,3 +127,21 @@ def test_a_new_delivery_sizes_only_the_blocks_that_differ(records, tmp_path, mon
     redelivery.redeliver(store, anew, asked).check()
     assert 0 < sum(n_sized) < N_KEYS / 10
     assert_holds(store, anew)
+
+
+def test_a_newcomer_shuffles_only_the_blocks_that_it_joins(records, tmp_path):
+    records = with_small_party(records)
+    store = filled(records.sparkSession, tmp_path, records.where("origin != 9"))
+    with measured(store.spark) as cost:
+        updates.replace_parties(store, [(1, 9)], records)
+    assert_holds(store, records)
+    assert cost["shuffleWriteRecords"] < N_KEYS / 10
+
+
+def test_a_newcomer_joins_the_copied_blocks_of_a_hashed_index(records, tmp_path):
+    records, store = with_small_party(records), Store(records.sparkSession, str(tmp_path))
+    salt = "pepper"  # Made up for the test.
+    layout = IndexLayout(CORE_ATTRIBUTES)
+    index = SavedIndex.build(store, records.where("origin != 9"), layout, salt=salt)
+    updates.replace_parties(store, [(1, 9)], records, salt)
+    assert bag(saved.read_keys(store)) == bag(blocking.size_blocks(index.keys(records), LINKAGE))
