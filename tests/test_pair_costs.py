@@ -1,7 +1,9 @@
-"""Listing pairs takes narrow rows and enough tasks. The people are made up."""
+"""What it costs to list pairs and to learn from them. The people are made up."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from samefolk.learning.classifier import PairClassifier, tally
 from samefolk.operators import pairs
 from samefolk.runtime import skew
 from samefolk.sources.tables import CORE_ATTRIBUTES
@@ -29,3 +31,17 @@ def test_keys_with_one_hash_neither_add_nor_repeat_pairs(spark, monkeypatch):
     monkeypatch.setattr(pairs, "masked_digest", lambda columns, mask: F.lit(-(2**63)))
     found = pairs.similarity_join(*two_sides(spark, 40), CORE_ATTRIBUTES, 3)
     assert bag(found.select("left_id", "right_id")) == bag((i, i + 1) for i in range(0, 40, 2))
+
+
+def test_pairs_that_are_alike_are_learned_from_as_one_counted_row(spark):
+    features = ["name_equal", "name_alike"]
+    listed = spark.range(0, 6_000, 1, 2).selectExpr(
+        "int(id % 3) AS fold",
+        "double(id % 2) AS name_equal",
+        "id % 5 / 4 AS name_alike",
+        "if(id % 97 = 0, NULL, pmod(hash(id), 10) < 1 + 3 * (id % 2) + id % 5) AS label",
+    )
+    counted = tally(listed, features, ["fold"])
+    assert counted.count() == 60
+    fits = [PairClassifier.fit(rows, features).weights for rows in (listed, counted)]
+    assert np.array_equal(*fits)
